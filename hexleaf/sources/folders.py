@@ -1,0 +1,52 @@
+"""Small control files, on whichever file system Spark resolves a path to."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on local disk, HDFS or an object store. It can list, read and add files, but never deletes."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_type(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def count(self, pattern: str) -> int:
+        return len(self._glob(pattern))
+
+    def names(self, pattern: str) -> list[str]:
+        return sorted(status.getPath().getName() for status in self._glob(pattern))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def add_text(self, name: str, text: str) -> None:
+        """Add a file that appears whole or not at all. An existing file is never replaced."""
+        draft, target = self._child(f".draft-{uuid4().hex}"), self._child(name)
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(target.toString())
+
+    def _child(self, name: str):
+        return self._path_type(self._path, name)
+
+    def _glob(self, pattern: str):
+        return self._fs.globStatus(self._child(pattern)) or []
