@@ -88,6 +88,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.block_size < 2 or self.block_size % 2:
             raise ValueError("block_size must be even, so that halving a raster never crosses a block")
+        if not 1 <= self.h3_resolution <= 12:
+            raise ValueError("h3_resolution must be from 1 to 12")
         if self.as_of.tzinfo is None:
             raise ValueError("as_of needs a time zone")
         if self.base_year >= self.target_year:

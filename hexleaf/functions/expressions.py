@@ -48,3 +48,14 @@ def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
     result = frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
     steps = [name for name in expressions if name.startswith("_")]
     return result.drop(*steps) if steps else result
+
+
+def derive_fenced(frame: DataFrame, /, **expressions: str) -> DataFrame:
+    """`derive` for long chains of steps that each use the ones before several times.
+
+    To push a later filter or join key down, Spark would write the whole chain out as one expression, of
+    exponential size. Passing the results through a one-row generator stops that, and stays in generated code.
+    """
+    results = ", ".join(name for name in expressions if not name.startswith("_"))
+    chained = frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+    return chained.selectExpr(f"* EXCEPT ({', '.join(expressions)})", f"inline(array(struct({results})))")

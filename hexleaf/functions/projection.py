@@ -1,7 +1,7 @@
 """UTM to and from WGS84 degrees, in generated JVM code.
 
 The method is Krueger's series to sixth order, as given in C. F. F. Karney, "Transverse Mercator with an
-accuracy of a few nanometers", J. Geodesy 85 (2011). Each conversion is a chain of steps for `derive`.
+accuracy of a few nanometers", J. Geodesy 85 (2011). Each conversion is a chain of steps for `derive_fenced`.
 """
 
 from collections.abc import Sequence

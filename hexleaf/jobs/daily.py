@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from hexleaf.config import Interval
 from hexleaf.jobs import catalog, checks, ingest, silver, warehouse
+from hexleaf.jobs.grid import Grid, delivered_grid
 from hexleaf.jobs.lake import Lake
-from hexleaf.operators.grid import cell_neighbours
 from hexleaf.sources.inputs import Inputs
 from hexleaf.sources.run_log import MANUAL_RUN
 
@@ -25,23 +25,13 @@ class Feeds:
     items: DataFrame
     georefs: DataFrame
     provider: ingest.Provider
-    zones: DataFrame
-    cells: DataFrame
-    neighbours: DataFrame
+    grid: Grid
     earlier_log: DataFrame | None = None
 
     @classmethod
     def from_inputs(cls, inputs: Inputs, earlier_log: DataFrame | None = None) -> "Feeds":
-        cells = inputs.read("grid_cells")
-        return cls(
-            inputs.read("catalog_items"),
-            inputs.read("tile_georefs"),
-            ingest.from_table(inputs.read("source_blocks")),
-            inputs.read("zone_blocks"),
-            cells,
-            cell_neighbours(cells),
-            earlier_log,
-        )
+        items, georefs, source = map(inputs.read, ("catalog_items", "tile_georefs", "source_blocks"))
+        return cls(items, georefs, ingest.from_table(source), delivered_grid(inputs), earlier_log)
 
 
 def adopt_history(lake: Lake, inputs: Inputs, with_fact: bool = True) -> None:
@@ -104,13 +94,14 @@ class _Run:
 
 def _process(run: _Run, feeds: Feeds, interval: Interval | None, full_refresh: bool, cutoff: date | None) -> None:
     lake = run.lake
+    cells, zones, neighbours = feeds.grid
 
     def build_models() -> None:
         lines = lake.log.lines() if feeds.earlier_log is None else feeds.earlier_log.union(lake.log.lines())
-        warehouse.build_models(lake, feeds.cells, feeds.neighbours, lines, full_refresh, cutoff)
+        warehouse.build_models(lake, cells, neighbours, lines, full_refresh, cutoff)
 
     run.stage("ingest", lambda: ingest.ingest(lake, feeds.provider, interval))
-    computed = run.stage("silver_compute", lambda: silver.compute(lake, feeds.zones, feeds.cells, interval))
+    computed = run.stage("silver_compute", lambda: silver.compute(lake, zones, cells, interval))
     # Another run may have staged its rows since this one stopped, so a resumed merge asks for its own.
     run.stage("silver_merge", lambda: silver.merge_staged(lake, computed.get("staging_version")))
     run.stage("models", build_models)

@@ -1,26 +1,95 @@
-"""Building the grid of a tile. It is done once, and every scene of the tile then shares the result."""
+"""Building the grid of a tile. It is done once, and every scene of the tile then shares the result.
+
+A build replaces the earlier grid of the tiles that it is given, and leaves all other tiles as they are.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from hexleaf.functions.expressions import derive
 from hexleaf.jobs.lake import Lake
 from hexleaf.jobs.merging import replace_groups
-from hexleaf.operators import grid
+from hexleaf.operators import global_grid, grid
+from hexleaf.operators.ordering import running_totals
+from hexleaf.operators.polygons import map_edges
+from hexleaf.sources.inputs import Inputs
 from hexleaf.sources.scratch import checkpointed
 
 
-def build_grid(lake: Lake, georefs: DataFrame, manifest: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Store cells, zone raster and neighbours for the tiles of `georefs`, and return all stored cells.
+class Grid(NamedTuple):
+    """What measuring and modelling need of a grid: cells with a `cell_idx`, zone blocks and neighbour pairs."""
+
+    cells: DataFrame
+    zones: DataFrame
+    neighbours: DataFrame
+
 
-    These tiles lose their earlier grid, and all other tiles keep theirs. `blocks` are sound bronze blocks.
-    """
+def build_grid(lake: Lake, georefs: DataFrame, manifest: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Store a grid of regular hexagons on each tile's map, and return all stored cells. `blocks` is sound bronze."""
     settings = lake.settings
-    tiles = georefs.select("tile")
     hexagons = checkpointed(grid.covering_hexagons(georefs, settings))
-    raster = grid.zone_raster(grid.hexagon_edges(hexagons, settings), georefs, settings.block_size)
     pairs = grid.adjacent_pairs(hexagons, "zone_no").withColumnRenamed("neighbour", "neighbour_no")
+    cells, edges = grid.hexagon_geography(hexagons, settings), grid.hexagon_edges(hexagons, settings)
+    return _store(lake, georefs, manifest, blocks, cells, edges, pairs)
+
+
+def build_global_grid(lake: Lake, georefs: DataFrame, manifest: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Like `build_grid`, but with H3 cells, whose ids match across tiles and with other data sets."""
+    cells = checkpointed(global_grid.covering_cells(georefs, lake.settings))
+    edges = map_edges(cells.selectExpr("tile", "zone_no AS polygon_id", "boundary AS ring"), georefs)
+    return _store(lake, georefs, manifest, blocks, cells.drop("neighbours"), edges, global_grid.adjacent_zones(cells))
+
+
+def delivered_grid(inputs: Inputs) -> Grid:
+    cells = inputs.read("grid_cells")
+    return Grid(cells, inputs.read("zone_blocks"), grid.cell_neighbours(cells))
+
+
+def stored_grid(lake: Lake) -> Grid:
+    """The grid that was built in this lake. A cell's id is its tile's number, which never changes, and its zone."""
+    first_ids = _tile_numbers(lake).selectExpr("tile", "shiftleft(tile_no, 32) AS first_id")
+    cells = derive(lake.grid("cells").read().join(first_ids, "tile"), cell_idx="first_id + zone_no")
+    pairs = lake.grid("neighbours").read().join(first_ids, "tile")
+    return Grid(
+        cells.selectExpr("cell_idx", "* EXCEPT (cell_idx, first_id)"),
+        lake.grid("zones").read(),
+        pairs.selectExpr("first_id + zone_no AS cell_idx", "first_id + neighbour_no AS neighbour_idx"),
+    )
+
+
+def _store(
+    lake: Lake,
+    georefs: DataFrame,
+    manifest: DataFrame,
+    blocks: DataFrame,
+    cells: DataFrame,
+    edges: DataFrame,
+    pairs: DataFrame,
+) -> DataFrame:
+    def store(part: str, rows: DataFrame) -> DataFrame:
+        return replace_groups(lake.grid(part), rows, georefs.select("tile"))
+
     zones, cells, _ = lake.together(
-        lambda: replace_groups(lake.grid("zones"), raster, tiles),
-        lambda: checkpointed(grid.hexagon_geography(hexagons, settings)),
-        lambda: replace_groups(lake.grid("neighbours"), pairs, tiles),
+        lambda: checkpointed(grid.zone_raster(edges, georefs, lake.settings.block_size)),
+        lambda: checkpointed(cells),
+        lambda: store("neighbours", pairs),
+    )
+    scenes = manifest.join(georefs, "tile", "left_semi")
+    stored_cells, _ = lake.together(
+        lambda: store("cells", grid.with_pixels_and_water(cells, zones, scenes, blocks)),
+        lambda: store("zones", zones),
     )
-    return replace_groups(lake.grid("cells"), grid.with_pixels_and_water(cells, zones, manifest, blocks), tiles)
+    return stored_cells
+
+
+def _tile_numbers(lake: Lake) -> DataFrame:
+    """Every gridded tile with its number. Tiles that are new get the next free numbers."""
+    register = lake.table("grid/tile_numbers")
+    tiles = lake.grid("cells").read().select("tile").distinct()
+    known = register.read() if register.exists() else tiles.limit(0)
+    new = checkpointed(tiles.join(known, "tile", "left_anti"))
+    if register.exists() and new.isEmpty():
+        return known
+    numbered = running_totals(new, [], "left(tile, 3)", ["tile"], place="1")
+    return register.append(numbered.selectExpr("tile", f"{known.count()} + place - 1 AS tile_no"))

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame
 
 from hexleaf.config import DEFAULTS, Settings
-from hexleaf.functions.expressions import derive, literal, named
+from hexleaf.functions.expressions import derive, derive_fenced, literal, named
 from hexleaf.functions.georeference import footprint, map_x, map_y
 from hexleaf.functions.numbers import percent
 from hexleaf.functions.projection import utm_to_lonlat
@@ -34,9 +34,9 @@ def pixel_coordinates(georefs: DataFrame, size: int) -> DataFrame:
         pixel_col=f"{size} * block_col + i % width",
         x=map_x("pixel_row + 0.5D", "pixel_col + 0.5D"),
         y=map_y("pixel_row + 0.5D", "pixel_col + 0.5D"),
-        **utm_to_lonlat(),
     )
-    return pixels.selectExpr("tile", "pixel_row", "pixel_col", "x", "y", "lon", "lat")
+    located = derive_fenced(pixels, **utm_to_lonlat())
+    return located.selectExpr("tile", "pixel_row", "pixel_col", "x", "y", "lon", "lat")
 
 
 def adjacent_pairs(cells: DataFrame, name: str) -> DataFrame:
@@ -98,11 +98,11 @@ def hexagon_edges(hexagons: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 def hexagon_geography(hexagons: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each hexagon's centre and boundary in degrees."""
-    corners = derive(hexagon_edges(hexagons, settings), **utm_to_lonlat())
+    corners = derive_fenced(hexagon_edges(hexagons, settings), **utm_to_lonlat())
     boundaries = corners.groupBy(*ZONE).agg(
         *named(boundary="sort_array(collect_list(struct(i, struct(lon, lat) AS vertex))).vertex")
     )
-    centres = derive(hexagons, **utm_to_lonlat()).selectExpr(*ZONE, "hex_q", "hex_r", "lat", "lon", "area_km2")
+    centres = derive_fenced(hexagons, **utm_to_lonlat()).selectExpr(*ZONE, "hex_q", "hex_r", "lat", "lon", "area_km2")
     return centres.join(boundaries, ZONE)
 
 

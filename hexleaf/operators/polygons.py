@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from hexleaf.functions.expressions import array_of, derive, literal, named
+from hexleaf.functions.expressions import array_of, derive, derive_fenced, literal, named
 from hexleaf.functions.projection import is_utm, lonlat_to_utm, utm_to_lonlat
 from hexleaf.operators.change import IS_LOSS, LOSS_ORDER
 from hexleaf.operators.ordering import summarise
@@ -29,7 +29,7 @@ def map_edges(polygons: DataFrame, georefs: DataFrame) -> DataFrame:
     placed = polygons.select("polygon_id", "tile", "ring").join(georefs.where(is_utm()), "tile")
     vertices = placed.selectExpr("* EXCEPT (ring)", "posexplode(ring) AS (i, vertex)")
     around = "OVER (PARTITION BY tile, polygon_id ORDER BY i)"
-    return derive(vertices, **lonlat_to_utm("vertex.lon", "vertex.lat")).selectExpr(
+    return derive_fenced(vertices, **lonlat_to_utm("vertex.lon", "vertex.lat")).selectExpr(
         "* EXCEPT (i, vertex)",
         *(f"first({axis}) {around} AS first_{axis}" for axis in "xy"),
         *(f"coalesce(lead({axis}) {around}, first({axis}) {around}) AS next_{axis}" for axis in "xy"),
@@ -54,7 +54,7 @@ def polygon_geometry(polygons: DataFrame, georefs: DataFrame) -> DataFrame:
         for axis in "xy"
     }
     measured = edges.groupBy("tile", "polygon_id", "epsg").agg(*named(**measures, **centre))
-    located = derive(measured, **utm_to_lonlat("centre_x", "centre_y"))
+    located = derive_fenced(measured, **utm_to_lonlat("centre_x", "centre_y"))
     return polygons.join(located, ["tile", "polygon_id"], "left").selectExpr(
         "polygon_id", "tile", "epsg IS NOT NULL AS is_usable", *measures, "lon AS centroid_lon", "lat AS centroid_lat"
     )

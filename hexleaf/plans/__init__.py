@@ -3,3 +3,16 @@
 A query that stores tables makes a new lake for them in the cluster's shared folder. To work on a lasting lake,
 call the same functions of `hexleaf.jobs` and `hexleaf.streaming` directly, or use the command line.
 """
+
+import inspect
+
+from pyspark.sql import DataFrame
+
+from hexleaf.plans import catalog, history, learning, loading, quality, rasters, series, spatial, streams, warehouse
+
+QUERIES = {
+    name: function
+    for module in (catalog, history, learning, loading, quality, rasters, series, spatial, streams, warehouse)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if "data_dir" in function.__annotations__ and function.__annotations__["return"] is DataFrame
+}

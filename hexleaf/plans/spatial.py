@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hexleaf.config import DEFAULTS, Settings
 from hexleaf.jobs.grid import build_grid
 from hexleaf.jobs.lake import BY_TILE_SHARD, Lake
-from hexleaf.operators import grid, patches, polygons, scanline, zonal
+from hexleaf.operators import global_grid, grid, patches, polygons, scanline, zonal
 from hexleaf.plans.views import Views
 
 
@@ -16,6 +16,11 @@ def grid_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return cells.drop("boundary")
 
 
+def global_hex_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The H3 cells that cover each tile, with their global ids, centres, areas, boundaries and neighbours."""
+    return global_grid.covering_cells(Views(spark, data_dir, settings).georefs, settings)
+
+
 def cell_neighbours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the pairs of adjacent cells, in both directions."""
     return Lake.scratch(spark, settings).model("stg_neighbours").replace(Views(spark, data_dir, settings).neighbours)

@@ -24,8 +24,10 @@ class Folder:
     def count(self, pattern: str) -> int:
         return len(self._glob(pattern))
 
-    def names(self, pattern: str) -> list[str]:
-        return sorted(status.getPath().getName() for status in self._glob(pattern))
+    def find(self, pattern: str) -> list[str]:
+        """The sorted paths, relative to this folder, that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in self._glob(pattern))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

@@ -55,8 +55,8 @@ class RunLog:
 
     def last_entries(self) -> dict[str, dict]:
         """The latest entry of each stage of this run."""
-        names = self._folder.names(f"{self._run_folder}/*.jsonl")
-        entries = (json.loads(self._folder.read_text(f"{self._run_folder}/{name}")) for name in names)
+        names = self._folder.find(f"{self._run_folder}/*.jsonl")
+        entries = (json.loads(self._folder.read_text(name)) for name in names)
         return {entry["stage"]: entry for entry in entries}
 
     def lines(self) -> DataFrame:

@@ -70,6 +70,12 @@ class Table:
         """The latest versions, newest first."""
         return [self.version(number) for number in range(self.version().number, -1, -1)[:latest]]
 
+    def unused_folders(self) -> list[str]:
+        """Data folders outside the current version. Removing them, and earlier versions with them, is left to you."""
+        used = {folder for folders in self.version().folders.values() for folder in folders}
+        stored = self._folder.find("data/write=*/*=*" if self.partitioning else "data/write=*")
+        return [f"{self.path}/{folder}" for folder in stored if folder not in used]
+
     def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of one version, by default the current one. Later writes do not change them."""
         return self._scan(self.version(version), partitions)
@@ -136,7 +142,7 @@ class Table:
         rows.write.partitionBy(*levels).parquet(f"{self.path}/{folder}", compression="zstd")
         if not levels:
             return {_WHOLE_TABLE: [folder]}
-        return {name.split("=")[1]: [f"{folder}/{name}"] for name in self._folder.names(f"{folder}/*=*")}
+        return {subfolder.rpartition("=")[2]: [subfolder] for subfolder in self._folder.find(f"{folder}/*=*")}
 
     def _publish(
         self, current: Version, operation: str, metrics: dict, schema: StructType, kept: dict, written: dict
