@@ -53,8 +53,8 @@ def running_totals(
         *(f"sum({name}) OVER ({group}) AS {name}_total" for name in amounts),
     )
     local = derive(bucketed, **{name: f"sum({sql}) OVER ({in_bucket})" for name, sql in amounts.items()})
-    chained = derive(local.join(offsets, bucket_key), **{name: f"{name} + {name}_offset" for name in amounts})
-    return chained.drop("bucket", *(f"{name}_offset" for name in amounts))
+    chained = (sql for name in amounts for sql in (f"{name} + {name}_offset AS {name}", f"{name}_total"))
+    return local.join(offsets, bucket_key).selectExpr(*rows.columns, *chained)
 
 
 def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:

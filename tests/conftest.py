@@ -5,6 +5,8 @@ import pytest
 
 from hexleaf.jobs.lake import Lake
 from hexleaf.session import build_session
+from tests.builders import deliver
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +36,11 @@ def larger_data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def odd_data_dir(spark, tmp_path_factory) -> str:
+    return deliver(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

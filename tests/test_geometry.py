@@ -29,7 +29,7 @@ def star(random, lon, lat, vertices, radius) -> list[dict]:
 
 
 @pytest.fixture(scope="module")
-def world(tmp_path_factory):
+def world(spark, tmp_path_factory):
     """Tiles of all kinds, with concave, crossed, closed, copied, huge and unusable rings, and two scenes."""
     random = np.random.default_rng(5)
     rings = [star(random, random.uniform(-79.8, -79.4), random.uniform(44.1, 44.3), n, 0.09) for n in (3, 5, 9, 40, 300)]
