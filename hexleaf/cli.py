@@ -17,10 +17,13 @@ from hexleaf.jobs.daily import Feeds
 from hexleaf.jobs.grid import Grid
 from hexleaf.jobs.ingest import Provider
 from hexleaf.jobs.lake import Lake
+from hexleaf.operators.catalog import Selection
+from hexleaf.operators.silver import cell_series
 from hexleaf.session import build_session
 from hexleaf.sources.catalog_files import read_stac_items
 from hexleaf.sources.inputs import Inputs
 from hexleaf.sources.run_log import MANUAL_RUN
+from hexleaf.streaming.arrivals import follow_new_scenes
 from hexleaf.streaming.catalog import follow_late_scenes, follow_manifest
 from hexleaf.streaming.change import follow_measurements
 from hexleaf.streaming.health import follow_run_log
@@ -43,9 +46,12 @@ _OPTIONS = {
     "--target-mb": {"type": int, "default": compaction.TARGET_FILE_BYTES >> 20, "help": "size of a compacted file"},
     "--every": {"help": "keep running at this interval, such as '10 minutes'"},
     "--out": {"help": "write the result to this new Parquet folder instead of printing its first rows"},
+    "--version": {"type": int, "help": "a version that the command `history` lists"},
+    "cell": {"type": int, "help": "a cell_idx"},
+    "year": {"type": int},
     "folder": {"help": "where to write the files"},
     "statement": {"help": "Spark SQL that names models like tables"},
-    "stream": {"choices": ["manifest", "late-scenes", "uploads", "blocks", "measurements", "run-log"]},
+    "stream": {"choices": ["manifest", "late-scenes", "uploads", "blocks", "measurements", "run-log", "new-scenes"]},
     "query": {"choices": sorted(plans.QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
 }
 
@@ -98,7 +104,7 @@ class Commands:
     @_takes("--start", "--end", "--limit", "--geotiffs")
     def ingest(self) -> None:
         """Land missing bands in bronze."""
-        ingest.ingest(self.lake, self._provider(), self._interval(), self.arguments.limit)
+        ingest.ingest(self.lake, self._provider(), self._selection())
 
     @_takes("--h3", "--tile")
     def grid(self) -> None:
@@ -107,12 +113,12 @@ class Commands:
         manifest = self.lake.manifest.read()
         build = grid.build_global_grid if self.arguments.h3 else grid.build_grid
         chosen = georefs.where(georefs.tile.isin(tiles)) if tiles else georefs
-        build(self.lake, chosen, manifest, self.lake.bronze_near(manifest))
+        build(self.lake, chosen, manifest, self.lake.bronze.read())
 
     @_takes("--start", "--end", "--limit")
     def measure(self) -> None:
         """Measure complete scenes into staging."""
-        silver.compute(self.lake, self._grid.zones, self._grid.cells, self._interval(), self.arguments.limit)
+        silver.compute(self.lake, self._grid.zones, self._grid.cells, self._selection())
 
     @_takes()
     def merge(self) -> None:
@@ -143,6 +149,12 @@ class Commands:
         """Answer a SQL query over the warehouse."""
         self._deliver(warehouse.sql(self.lake, self.arguments.statement))
 
+    @_takes("cell", "year", "--version", "--out")
+    def series(self) -> None:
+        """List one cell's readings of a year, from the current or an earlier version of silver."""
+        rows = self.lake.silver.read(version=self.arguments.version)
+        self._deliver(cell_series(rows, self.arguments.cell, self.arguments.year))
+
     @_takes("--target-mb", "--out")
     def compact(self) -> None:
         """Compact silver and cluster it by cell."""
@@ -161,7 +173,7 @@ class Commands:
         """Write bronze bands and zone rasters as GeoTIFF files."""
         ingest.export_rasters(self.lake, self._georefs, self._grid.zones, self.arguments.folder)
 
-    @_takes("stream", "--every")
+    @_takes("stream", "--every", "--geotiffs")
     def follow(self) -> None:
         """Run a streaming job from where it last stopped."""
         lake, stream, every = self.lake, self.inputs.stream, self.arguments.every
@@ -176,6 +188,9 @@ class Commands:
                 lake, stream("measurement_loads"), self._grid.cells, self._grid.neighbours, every
             ),
             "run-log": lambda: follow_run_log(lake, stream("stage_log"), every),
+            "new-scenes": lambda: follow_new_scenes(
+                lake, Feeds(stream("catalog_items"), self._georefs, self._provider(), self._grid), every
+            ),
         }
         starters[self.arguments.stream]().awaitTermination()
 
@@ -196,6 +211,9 @@ class Commands:
         archive = self.lake.settings.archive
         return Interval(self.arguments.start or archive.start, self.arguments.end or archive.end)
 
+    def _selection(self) -> Selection:
+        return Selection(self._interval(), self.arguments.limit)
+
     def _items(self) -> DataFrame:
         dump = self.arguments.stac
         return read_stac_items(self.lake.spark, dump) if dump else self.inputs.read("catalog_items")

@@ -17,9 +17,27 @@ def rounded_percent(part: str, whole: str) -> str:
 
 
 def settled(value: str) -> str:
-    """Round away the noise that summation order leaves, before a value meets a threshold or is ranked."""
+    """Remove the noise that summation order leaves, before a value meets a threshold or is ranked."""
     return f"round({value}, 9)"
 
 
 def weighted_mean(value: str, weight: str) -> str:
     return f"try_divide(sum(({value}) * {weight}), sum({weight}))"
+
+
+def quantile(value: str, fraction: float) -> str:
+    """An aggregate for the exact, linearly interpolated quantile of a group that is known to be small.
+
+    It equals Spark's `percentile`, whose hash table per group costs several times more when groups are many.
+    For groups without a bound on their size, use `ordering.summarise`.
+    """
+    values = f"sort_array(collect_list({value}))"
+    position = f"({fraction}D * (size({values}) - 1))"
+    below, above = (f"get({values}, int({side}({position})))" for side in ("floor", "ceil"))
+    return f"({below} + ({above} - {below}) * ({position} % 1))"
+
+
+def median(value: str) -> str:
+    """`quantile` at one half."""
+    values = f"sort_array(collect_list({value}))"
+    return f"((get({values}, shiftright(size({values}) - 1, 1)) + get({values}, shiftright(size({values}), 1))) / 2)"

@@ -14,6 +14,7 @@ from hexleaf.config import Interval
 from hexleaf.jobs import catalog, checks, ingest, silver, warehouse
 from hexleaf.jobs.grid import Grid, delivered_grid
 from hexleaf.jobs.lake import Lake
+from hexleaf.operators.catalog import ALL_SCENES, Selection
 from hexleaf.sources.inputs import Inputs
 from hexleaf.sources.run_log import MANUAL_RUN
 
@@ -47,11 +48,13 @@ def adopt_history(lake: Lake, inputs: Inputs, with_fact: bool = True) -> None:
 
 def run_interval(lake: Lake, feeds: Feeds, interval: Interval, cutoff: date | None = None) -> checks.Outcome | None:
     """Process the scenes captured in an interval and check the warehouse. Gives None if there were no scenes."""
-    run = _Run(lake)
-    run.stage("catalog", lambda: catalog.refresh_manifest(lake, feeds.items, feeds.georefs))
+    if lake.run_id != MANUAL_RUN:
+        # Only an attempt at the same days may be resumed.
+        lake = replace(lake, run_id=f"{lake.run_id}_{interval.start}_{interval.end}")
+    _once(lake, "catalog", lambda: catalog.refresh_manifest(lake, feeds.items, feeds.georefs))
     if not catalog.has_work(lake, interval):
         return None
-    _process(run, feeds, interval, full_refresh=False, cutoff=cutoff)
+    process(lake, feeds, Selection(interval), cutoff=cutoff)
     return checks.run_checks(lake)
 
 
@@ -61,47 +64,37 @@ def run_day_by_day(lake: Lake, feeds: Feeds, interval: Interval) -> dict[date, c
     The lookback is measured once, at the start, so the result equals that of one run over the whole interval.
     """
     cutoff = warehouse.lookback_cutoff(lake)
-    outcomes = {}
-    for day in interval.days():
-        run_id = MANUAL_RUN if lake.run_id == MANUAL_RUN else f"{lake.run_id}_{day.start}"
-        outcomes[day.start] = run_interval(replace(lake, run_id=run_id), feeds, day, cutoff)
-    return outcomes
+    return {day.start: run_interval(lake, feeds, day, cutoff) for day in interval.days()}
 
 
 def backfill(lake: Lake, feeds: Feeds) -> DataFrame:
     """Process the scenes of every date, refresh the warehouse in full, and return the change table."""
-    run = _Run(lake)
-    run.stage("catalog", lambda: catalog.refresh_manifest(lake, feeds.items, feeds.georefs))
-    _process(run, feeds, None, full_refresh=True, cutoff=None)
+    _once(lake, "catalog", lambda: catalog.refresh_manifest(lake, feeds.items, feeds.georefs))
+    process(lake, feeds, ALL_SCENES, full_refresh=True)
     return lake.model("vegetation_change").read()
 
 
-class _Run:
-    """Skips the stages that an earlier attempt of this run finished, up to the first that it did not."""
-
-    def __init__(self, lake: Lake) -> None:
-        self.lake = lake
-        self._earlier = {} if lake.run_id == MANUAL_RUN else lake.log.last_entries()
-
-    def stage(self, name: str, work: Callable[[], object]) -> dict:
-        """Gives the earlier attempt's log entry if the stage was skipped, and an empty one if it ran."""
-        if self._earlier.get(name, {}).get("status") == "ok":
-            return self._earlier[name]
-        self._earlier = {}
-        work()
-        return {}
-
-
-def _process(run: _Run, feeds: Feeds, interval: Interval | None, full_refresh: bool, cutoff: date | None) -> None:
-    lake = run.lake
+def process(
+    lake: Lake, feeds: Feeds, selection: Selection, full_refresh: bool = False, cutoff: date | None = None
+) -> None:
+    """Land, measure and merge some scenes of the stored manifest, and bring the warehouse up to date."""
     cells, zones, neighbours = feeds.grid
 
     def build_models() -> None:
         lines = lake.log.lines() if feeds.earlier_log is None else feeds.earlier_log.union(lake.log.lines())
         warehouse.build_models(lake, cells, neighbours, lines, full_refresh, cutoff)
 
-    run.stage("ingest", lambda: ingest.ingest(lake, feeds.provider, interval))
-    computed = run.stage("silver_compute", lambda: silver.compute(lake, zones, cells, interval))
+    _once(lake, "ingest", lambda: ingest.ingest(lake, feeds.provider, selection))
+    computed = _once(lake, "silver_compute", lambda: silver.compute(lake, zones, cells, selection))
     # Another run may have staged its rows since this one stopped, so a resumed merge asks for its own.
-    run.stage("silver_merge", lambda: silver.merge_staged(lake, computed.get("staging_version")))
-    run.stage("models", build_models)
+    _once(lake, "silver_merge", lambda: silver.merge_staged(lake, computed.get("staging_version")))
+    _once(lake, "models", build_models)
+
+
+def _once(lake: Lake, stage: str, work: Callable[[], object]) -> dict:
+    """Run a stage unless an earlier attempt of this run finished it. Gives that attempt's log entry, if any."""
+    earlier = {} if lake.run_id == MANUAL_RUN else lake.log.last_entries().get(stage, {})
+    if earlier.get("status") == "ok":
+        return earlier
+    work()
+    return {}

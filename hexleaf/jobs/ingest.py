@@ -4,20 +4,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from hexleaf.config import Interval
 from hexleaf.functions.expressions import derive, named, one_of
 from hexleaf.functions.georeference import AFFINE
 from hexleaf.functions.spectral import REFLECTANCE_BANDS
 from hexleaf.jobs.lake import Lake
 from hexleaf.jobs.merging import add_missing
 from hexleaf.operators.blocks import BLOCK_KEY, RASTER, defect, distinct_blocks, sound_blocks
-from hexleaf.operators.catalog import pick_scenes
+from hexleaf.operators.catalog import ALL_SCENES, Selection
 from hexleaf.operators.inventory import wanted_bands
 from hexleaf.operators.joins import Lookup
-from hexleaf.operators.resample import halve_blocks, join_quarters, trim_halves
+from hexleaf.operators.resample import halve_blocks, join_quarters, raster_extents, trim_halves
 from hexleaf.operators.zonal import UNASSIGNED
 from hexleaf.sources import geotiff
-from hexleaf.sources.scratch import checkpointed, staged
+from hexleaf.sources.scratch import checkpointed, temporarily_staged
 
 # Gives the provider's blocks, of a given size, for the missing (scene_id, band, href).
 Provider = Callable[[DataFrame, int], DataFrame]
@@ -44,23 +43,23 @@ def from_links(missing: DataFrame, size: int) -> DataFrame:
     return geotiff.read_blocks(missing.selectExpr(*RASTER, "href AS path"), size)
 
 
-def adopt_bronze(lake: Lake, blocks: DataFrame) -> DataFrame:
+def adopt_bronze(lake: Lake, blocks: DataFrame) -> None:
     """Start bronze from rasters that were landed elsewhere."""
-    return lake.bronze.replace(distinct_blocks(sound_blocks(blocks, lake.settings.block_size)))
+    lake.bronze.replace(distinct_blocks(sound_blocks(blocks, lake.settings.block_size)))
 
 
-def ingest(lake: Lake, provider: Provider, interval: Interval | None = None, limit: int | None = None) -> DataFrame:
+def ingest(lake: Lake, provider: Provider, selection: Selection = ALL_SCENES) -> DataFrame:
     """Land the bands that bronze lacks, and return per scene how many were written, skipped or unavailable.
 
     A band that has landed is never fetched or changed again. All new bands appear in one step, so a stopped run
     leaves no half-written band behind.
     """
-    with lake.log.stage("ingest", interval) as entry:
-        scenes = pick_scenes(lake.manifest.read(), interval, limit)
-        landed = lake.bronze_near(scenes).selectExpr(*RASTER, "true AS is_skipped").distinct()
+    with lake.log.stage("ingest", selection.interval) as entry:
+        scenes = selection.of(lake.manifest.read())
+        landed = lake.bronze.read(near=scenes).selectExpr(*RASTER, "true AS is_skipped").distinct()
         bands = checkpointed(wanted_bands(scenes).select(*RASTER, "href").join(landed, RASTER, "left"))
-        fetched = _land(lake, provider(bands.where("is_skipped IS NULL"), lake.settings.block_size))
-        outcomes = bands.join(fetched.selectExpr(*RASTER, "true AS is_written").distinct(), RASTER, "left")
+        written = _land(lake, provider(bands.where("is_skipped IS NULL"), lake.settings.block_size))
+        outcomes = bands.join(derive(written, is_written="true"), RASTER, "left")
         counts = named(
             written="count(is_written)",
             skipped="count(is_skipped)",
@@ -92,21 +91,21 @@ def export_rasters(lake: Lake, georefs: DataFrame, zones: DataFrame, folder: str
 
 
 def _land(lake: Lake, delivered: DataFrame) -> DataFrame:
-    """Add delivered blocks to bronze, or to the quarantine, and return the sound ones.
+    """Add delivered blocks to bronze, or to the quarantine, and return the (scene_id, band) that landed.
 
     The provider is read exactly once, and reflectance is halved on the way, before it is stored or shuffled.
     """
     size = lake.settings.block_size
-    fetched = staged(halve_blocks(derive(delivered, defect=defect(size)), f"defect IS NULL AND {_IS_FINE}"))
-    sound = fetched.where("defect IS NULL").drop("defect")
 
-    def append() -> None:
-        reflectance = join_quarters(trim_halves(sound.where(_IS_FINE), size), size)
-        lake.bronze.append(reflectance.unionByName(distinct_blocks(sound.where(f"NOT {_IS_FINE}"))))
-
-    unsound = distinct_blocks(fetched.where("defect IS NOT NULL"))
-    lake.together(
-        lambda: sound.isEmpty() or append(),
-        lambda: add_missing(lake.quarantine("source_blocks"), unsound, BLOCK_KEY),
-    )
-    return sound
+    def append(sound: DataFrame) -> DataFrame:
+        extents = raster_extents(sound, size)
+        if extents.count:
+            reflectance = join_quarters(trim_halves(sound.where(_IS_FINE), extents, size), size)
+            lake.bronze.append(reflectance.unionByName(distinct_blocks(sound.where(f"NOT {_IS_FINE}"))))
+        return extents.rows.select(*RASTER)
+
+    halved = halve_blocks(derive(delivered, defect=defect(size)), f"defect IS NULL AND {_IS_FINE}")
+    with temporarily_staged(halved) as fetched:
+        # The quarantine comes first: once a band has landed, no later run looks at its source again.
+        add_missing(lake.quarantine("source_blocks"), distinct_blocks(fetched.where("defect IS NOT NULL")), BLOCK_KEY)
+        return append(fetched.where("defect IS NULL").drop("defect"))

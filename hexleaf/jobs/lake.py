@@ -5,19 +5,17 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from hexleaf.config import DEFAULTS, Settings
-from hexleaf.functions.keys import scene_month
 from hexleaf.operators.silver import MONTH
-from hexleaf.sources.inputs import BAND_BLOCKS
+from hexleaf.sources.block_store import BlockStore
 from hexleaf.sources.run_log import MANUAL_RUN, RunLog
 from hexleaf.sources.scratch import new_folder
 from hexleaf.sources.tables import Partitioning, Table
 
 # Tables are partitioned for their writes: a day's scenes touch one month, and a new tile touches one shard.
 BY_MONTH = Partitioning("year_month", MONTH)
-BY_SCENE_MONTH = Partitioning("scene_month", scene_month("scene_id"))
 BY_TILE_SHARD = Partitioning("tile_shard", "string(pmod(hash(tile), 16))")
 
 
@@ -47,9 +45,9 @@ class Lake:
         return self.table("manifest")
 
     @property
-    def bronze(self) -> Table:
-        """Sound, distinct blocks on the tile's pixel grid, sorted so that a scan can skip to a scene and band."""
-        return self.table("bronze", BY_SCENE_MONTH, "scene_id", "band")
+    def bronze(self) -> BlockStore:
+        """The landed bands, all on the pixel grid of their tile."""
+        return BlockStore(self.spark, f"{self.root}/bronze")
 
     @property
     def staging(self) -> Table:
@@ -76,13 +74,6 @@ class Lake:
             return self.silver
         return self.table(f"warehouse/{name}", BY_MONTH if name == "fact_measurement" else None)
 
-    def bronze_near(self, scenes: DataFrame) -> DataFrame:
-        """The months of bronze that can hold these scenes, so that a daily run never lists the archive."""
-        bronze = self.bronze
-        if not bronze.exists():
-            return self.spark.createDataFrame([], BAND_BLOCKS).limit(0)
-        return bronze.read(bronze.partitions_of(scenes))
-
     def together(self, *jobs: Callable[[], object]) -> list:
         """Run independent jobs at the same time, so that small ones do not leave the cluster idle."""
         with ThreadPoolExecutor(len(jobs)) as pool:

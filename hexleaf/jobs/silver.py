@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from hexleaf.config import Interval
 from hexleaf.jobs.lake import Lake
 from hexleaf.jobs.merging import MergeCounts, merge_into
 from hexleaf.operators.blocks import sound_blocks
-from hexleaf.operators.catalog import pick_scenes
+from hexleaf.operators.catalog import ALL_SCENES, Selection
 from hexleaf.operators.silver import MEASUREMENT_KEY, current_silver
 from hexleaf.operators.zonal import measure_scenes, scenes_on_hand, work_list
 
@@ -21,13 +20,11 @@ def stage_loads(lake: Lake, loads: DataFrame) -> DataFrame:
     return lake.staging.replace(current_silver(loads))
 
 
-def compute(
-    lake: Lake, zones: DataFrame, cells: DataFrame, interval: Interval | None = None, limit: int | None = None
-) -> DataFrame:
+def compute(lake: Lake, zones: DataFrame, cells: DataFrame, selection: Selection = ALL_SCENES) -> DataFrame:
     """Measure and stage the scenes of the lake's manifest that are complete in its bronze."""
     manifest = lake.manifest.read()
-    bronze = lake.bronze_near(pick_scenes(manifest, interval))
-    return stage_scenes(lake, manifest, bronze, sound_blocks(zones, lake.settings.block_size), cells, interval, limit)
+    bronze = lake.bronze.read(near=selection._replace(limit=None).of(manifest))
+    return stage_scenes(lake, manifest, bronze, sound_blocks(zones, lake.settings.block_size), cells, selection)
 
 
 def stage_scenes(
@@ -36,12 +33,11 @@ def stage_scenes(
     blocks: DataFrame,
     zones: DataFrame,
     cells: DataFrame,
-    interval: Interval | None = None,
-    limit: int | None = None,
+    selection: Selection = ALL_SCENES,
 ) -> DataFrame:
     """Replace staging with the measurements of the scenes that have all four bands among these sound blocks."""
-    with lake.log.stage("silver_compute", interval) as entry:
-        scenes = work_list(pick_scenes(scenes_on_hand(manifest, blocks), interval, limit))
+    with lake.log.stage("silver_compute", selection.interval) as entry:
+        scenes = work_list(selection.of(scenes_on_hand(manifest, blocks)))
         staging = lake.staging
         rows = staging.replace(measure_scenes(scenes, blocks, zones, cells))
         entry.update(scenes=scenes.count, rows_out=rows.count(), staging_version=staging.version().number)

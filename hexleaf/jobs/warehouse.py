@@ -70,7 +70,7 @@ def update_fact(lake: Lake, silver: DataFrame, full_refresh: bool = False, cutof
     were reprocessed, and keeps a row that has lost its last valid pixel. A full refresh mends both.
     """
     fact = lake.model("fact_measurement")
-    cutoff = None if full_refresh else cutoff or lookback_cutoff(lake)
+    cutoff = None if full_refresh or not fact.exists() else cutoff or lookback_cutoff(lake)
     if cutoff is None:
         return fact.replace(star.fact_measurement(silver))
     recent = silver.where(f"year_month >= '{cutoff:%Y-%m}' AND observed_on >= {literal(cutoff)}")

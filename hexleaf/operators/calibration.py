@@ -33,7 +33,8 @@ def label_confusion(changes: DataFrame, checks: DataFrame) -> DataFrame:
     checked = changes.selectExpr("cell_idx", "label AS rule_label").join(reviewed_labels(checks), "cell_idx")
     pair = ["rule_label", "reviewed_label"]
     labels = f"explode({array_of(LABELS)})"
-    all_pairs = changes.sparkSession.sql(f"SELECT {labels} AS rule_label").selectExpr("*", f"{labels} AS reviewed_label")
+    rule_labels = changes.sparkSession.sql(f"SELECT {labels} AS rule_label")
+    all_pairs = rule_labels.selectExpr("*", f"{labels} AS reviewed_label")
     matrix = all_pairs.join(checked.groupBy(*pair).agg(*named(n_cells="count(*)")), pair, "left").fillna(0)
     return derive(
         matrix,

@@ -1,5 +1,7 @@
 """From the provider's catalog to the manifest: the scenes that are worth processing."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from hexleaf.config import DEFAULTS, Box, Interval, Settings
@@ -24,6 +26,23 @@ _FIELDS = {
 }
 
 
+class Selection(NamedTuple):
+    """The scenes that a stage works on. Every part is optional; a limit keeps the earliest scenes."""
+
+    interval: Interval | None = None
+    limit: int | None = None
+    scene_ids: DataFrame | None = None
+
+    def of(self, manifest: DataFrame) -> DataFrame:
+        scenes = manifest.where(within(CAPTURE_DAY, self.interval)) if self.interval else manifest
+        if self.scene_ids is not None:
+            scenes = scenes.join(self.scene_ids, "scene_id", "left_semi")
+        return scenes.orderBy("captured_at", "scene_id").limit(self.limit) if self.limit else scenes
+
+
+ALL_SCENES = Selection()
+
+
 def flatten_items(items: DataFrame) -> DataFrame:
     """Add the manifest's columns to every item, and a `reject_reason` if it cannot be used."""
     lacks_asset = " OR ".join(f"{href} IS NULL" for href in HREFS.values())
@@ -84,12 +103,6 @@ def search(items: DataFrame, box: Box, tile: str | None = None, settings: Settin
     return latest(tested, ["scene_id"], "indexed_at").where("matches").selectExpr(*found)
 
 
-def pick_scenes(manifest: DataFrame, interval: Interval | None = None, limit: int | None = None) -> DataFrame:
-    """The scenes captured in an interval; with a limit, only the earliest of them."""
-    scenes = manifest.where(within(CAPTURE_DAY, interval)) if interval else manifest
-    return scenes.orderBy("captured_at", "scene_id").limit(limit) if limit else scenes
-
-
 def gate_decisions(manifest: DataFrame, georefs: DataFrame, interval: Interval) -> DataFrame:
     """For every tile and day, the number of scenes and whether the day has work ('ok') or not ('skip')."""
     days = spread(georefs.select("tile"), "tile").selectExpr("tile", f"explode({days_of(interval)}) AS day")

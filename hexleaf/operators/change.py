@@ -1,14 +1,15 @@
 """Where vegetation decreased between two summers, and what kind of change it was.
 
-Medians here are exact. Their groups are small by nature: a cell has six neighbours, and is passed over by the
-satellites no more than a few hundred times a year. Larger groups go through `ordering.summarise`.
+Medians here are exact, and their groups cannot be hot. A cell has six neighbours. And every scene gives one row to
+each cell of its tile, so even the busiest tile is spread evenly over its cells, at a few hundred rows per cell and
+year. Groups without such a bound, like tiles, go through `ordering.summarise`.
 """
 
 from pyspark.sql import DataFrame
 
 from hexleaf.config import DEFAULTS, Settings
 from hexleaf.functions.expressions import derive, literal, named, one_of
-from hexleaf.functions.numbers import settled
+from hexleaf.functions.numbers import median, quantile, settled
 from hexleaf.operators.ordering import OVERALL, summarise, with_overall, with_rank
 from hexleaf.operators.star import clear_observations, land_cells
 from hexleaf.sources.scratch import checkpointed
@@ -27,12 +28,13 @@ def cell_year_composite(fact: DataFrame, regions: DataFrame, settings: Settings
     The median shrugs off haze that the cloud mask missed. The peak tells a rotated crop, which still greens at
     some point, from a building site, which does not. Land is selected last, when few rows are left to join.
     """
-    years = clear_observations(fact, settings).groupBy("cell_idx", "year")
+    # A median cannot be reduced before the shuffle, and bare rows are cheaper to send than partial lists.
+    years = clear_observations(fact, settings).repartition("cell_idx").groupBy("cell_idx", "year")
     composite = years.agg(
         *named(
-            ndvi_summer_median="median(if(in_summer_window, ndvi_mean, NULL))",
+            ndvi_summer_median=median("if(in_summer_window, ndvi_mean, NULL)"),
             n_summer_obs="count_if(in_summer_window)",
-            ndvi_season_p90="percentile(if(in_growing_season, ndvi_mean, NULL), 0.9D)",
+            ndvi_season_p90=quantile("if(in_growing_season, ndvi_mean, NULL)", 0.9),
             n_season_obs="count_if(in_growing_season)",
         )
     )
@@ -61,7 +63,7 @@ def neighbour_context(deltas: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The median change around each cell, which tells a regional drop from a local one."""
     around = neighbours.join(deltas.selectExpr("cell_idx AS neighbour_idx", "delta_summer"), "neighbour_idx")
     return around.groupBy("cell_idx").agg(
-        *named(neighbour_delta_summer="median(delta_summer)", n_neighbours="count(*)")
+        *named(neighbour_delta_summer=median("delta_summer"), n_neighbours="count(*)")
     )
 
 
@@ -143,9 +145,9 @@ def water_change(fact: DataFrame, cells: DataFrame, settings: Settings = DEFAULT
     """Cells, land or not, that flooded or dried, judged by the sign of their summer water index."""
     base, target = settings.years
     summers = clear_observations(fact, settings).where(f"in_summer_window AND {one_of('year', settings.years)}")
-    medians = summers.groupBy("cell_idx").agg(
+    medians = summers.repartition("cell_idx").groupBy("cell_idx").agg(
         *named(
-            **{f"ndwi_{year}": f"median(if(year = {year}, ndwi_mean, NULL))" for year in settings.years},
+            **{f"ndwi_{year}": median(f"if(year = {year}, ndwi_mean, NULL)") for year in settings.years},
             **{f"n_{year}": f"count(if(year = {year}, ndwi_mean, NULL))" for year in settings.years},
         )
     )

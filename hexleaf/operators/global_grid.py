@@ -105,8 +105,9 @@ def _locate(points: DataFrame, resolution: int) -> DataFrame:
     `arm` is null unless the cell is a pentagon; then it is the direction in which the face lies from it.
     """
     scale = lattice_scale(resolution)
-    nearness = (" + ".join(f"p{axis} * {literal(float(c))}" for axis, c in zip("xyz", f[0])) for f in icosahedron.face_frames())
-    faces = derive_fenced(points, _near=f"array({', '.join(nearness)})", face="array_position(_near, array_max(_near)) - 1")
+    centres = icosahedron.face_frames()[:, 0].tolist()
+    nearness = ", ".join("px * {} + py * {} + pz * {}".format(*map(literal, centre)) for centre in centres)
+    faces = derive_fenced(points, _near=f"array({nearness})", face="array_position(_near, array_max(_near)) - 1")
     steps = {
         "_u": f"{_dot('p', 'u')} / {_dot('p', 'c')}",
         "_v": f"{_dot('p', 'v')} / {_dot('p', 'c')}",

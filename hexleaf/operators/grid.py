@@ -13,10 +13,10 @@ from hexleaf.functions.georeference import footprint, map_x, map_y
 from hexleaf.functions.numbers import percent
 from hexleaf.functions.projection import utm_to_lonlat
 from hexleaf.operators.blocks import tile_blocks
-from hexleaf.operators.joins import Lookup, spread
+from hexleaf.operators.joins import spread
 from hexleaf.operators.ordering import running_totals, summarise
 from hexleaf.operators.scanline import burn, covered_spans
-from hexleaf.operators.zonal import CLASSES_ONLY, UNASSIGNED, WATER_COUNTS, scenes_on_hand, zone_totals
+from hexleaf.operators.zonal import CLASSES_ONLY, UNASSIGNED, WATER_COUNTS, scenes_on_hand, work_list, zone_totals
 
 ZONE = ["tile", "zone_no"]
 
@@ -111,7 +111,7 @@ def zone_raster(edges: DataFrame, georefs: DataFrame, size: int) -> DataFrame:
 
     This spatial join is done once per tile and stored, so that measuring a scene is mere array lookup.
     """
-    return burn(covered_spans(edges, size), georefs, size, f"coalesce(int(top_id), {UNASSIGNED})").drop("depths")
+    return burn(covered_spans(edges, size), georefs, size, UNASSIGNED).drop("depths")
 
 
 def zone_sizes(zones: DataFrame) -> DataFrame:
@@ -123,8 +123,8 @@ def zone_sizes(zones: DataFrame) -> DataFrame:
 def with_pixels_and_water(cells: DataFrame, zones: DataFrame, manifest: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add each cell's `pixels_in_tile`, and its `water_pct` in the most complete classified scene of its tile."""
     candidates = scenes_on_hand(manifest, blocks, list(CLASSES_ONLY)).groupBy("tile")
-    best = "min(struct(coalesce(nodata_pct, double('inf')), cloud_cover, scene_id)).scene_id"
-    scenes = Lookup(candidates.agg(*named(scene_id=best)))
+    best = "min(struct(coalesce(nodata_pct, double('inf')), cloud_cover, scene_id, captured_at))"
+    scenes = work_list(candidates.agg(*named(best=best)).select("tile", "best.*"))
     water = zone_totals(scenes, blocks, zones, CLASSES_ONLY, **WATER_COUNTS)
     counted = cells.join(zone_sizes(zones), ZONE, "left").join(water, ZONE, "left")
     return counted.selectExpr(

@@ -102,14 +102,20 @@ def zero_report(blocks: DataFrame, size: int) -> DataFrame:
 
     A block is reduced to one flag per line as it is read, so its pixels are never shuffled.
     """
-    has_data = "(pixels[r * width + c] != 0) IS TRUE"
-    rows, cols = "sequence(0, height - 1)", "sequence(0, width - 1)"
-    flags = blocks.selectExpr(
-        *BLOCK_KEY,
-        "size(pixels) AS n_pixels",
-        "size(pixels) - size(filter(pixels, value -> value != 0)) AS n_zeros",
-        f"transform({rows}, r -> exists({cols}, c -> {has_data})) AS row_flags",
-        f"transform({cols}, c -> exists({rows}, r -> {has_data})) AS col_flags",
+    counted = derive(
+        blocks,
+        n_pixels="size(pixels)",
+        n_zeros="size(pixels) - size(filter(pixels, value -> value != 0))",
+        all_r="sequence(0, height - 1)",
+        all_c="sequence(0, width - 1)",
+    )
+
+    def have_data(line: str, along: str) -> str:
+        is_mixed_with_data = f"n_zeros < n_pixels AND exists(all_{along}, {along} -> pixels[r * width + c] != 0)"
+        return f"transform(all_{line}, {line} -> (n_zeros = 0 OR {is_mixed_with_data}) IS TRUE)"
+
+    flags = counted.selectExpr(
+        *BLOCK_KEY, "n_pixels", "n_zeros", f"{have_data('r', 'c')} AS row_flags", f"{have_data('c', 'r')} AS col_flags"
     )
     axes = distinct_blocks(flags).selectExpr(
         "*", "stack(2, 'row', block_row, row_flags, 'col', block_col, col_flags) AS (axis, block_no, flags)"

@@ -11,6 +11,7 @@ BROADCAST_LIMIT_SETTING = "spark.hexleaf.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 _BYTES_PER_FIELD = 24
 _SALTS = 64
+_BLOCK_POSITION = ("block_row", "block_col")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -37,7 +38,7 @@ def salted_join(
 
 
 class Lookup:
-    """A narrow table, such as a work list of scenes, that is joined to raster blocks.
+    """A narrow table, such as a work list of scenes, that is joined to a heavy one, such as raster blocks.
 
     It is computed once and measured. While it is small enough it is broadcast, and no pixel moves for the
     join; beyond that the join is salted.
@@ -51,15 +52,19 @@ class Lookup:
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
         self._fits = size <= int(limit)
 
-    def attach(self, blocks: DataFrame, *keys: str) -> DataFrame:
-        """The blocks that have a row here, with the columns of that row."""
-        return self._join(blocks, self.rows, keys, "inner")
+    def attach(
+        self, rows: DataFrame, *keys: str, salt_by: Sequence[str] = _BLOCK_POSITION, how: str = "inner"
+    ) -> DataFrame:
+        """The rows with the columns of their match here, in an inner or a left join."""
+        return self._join(rows, self.rows, keys, salt_by, how)
 
-    def restrict(self, blocks: DataFrame, *keys: str) -> DataFrame:
-        """The blocks that have a row here, unchanged."""
-        return self._join(blocks, self.rows.select(*keys), keys, "left_semi")
+    def restrict(self, rows: DataFrame, *keys: str, salt_by: Sequence[str] = _BLOCK_POSITION) -> DataFrame:
+        """The rows that have a match here, unchanged."""
+        return self._join(rows, self.rows.selectExpr(*keys), keys, salt_by, "left_semi")
 
-    def _join(self, blocks: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    def _join(
+        self, rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: Sequence[str], how: str
+    ) -> DataFrame:
         if self._fits:
-            return blocks.join(F.broadcast(other), list(keys), how)
-        return salted_join(blocks, other.distinct(), keys, ["block_row", "block_col"], how)
+            return rows.join(F.broadcast(other), list(keys), how)
+        return salted_join(rows, other.distinct(), keys, salt_by, how)

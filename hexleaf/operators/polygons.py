@@ -12,7 +12,8 @@ from hexleaf.sources.scratch import checkpointed
 _SQUARE_SIDES = (1 / 64, 1 / 8, 1.0)
 _SQUARES_ACROSS = 12
 
-_IS_USABLE = """size(array_distinct(ring)) >= 3
+# Three vertices are distinct if one is left without the least and the greatest; this avoids comparing all pairs.
+_IS_USABLE = """size(array_remove(array_remove(ring, array_min(ring)), array_max(ring))) > 0
     AND forall(ring, v -> (v.lon BETWEEN -180 AND 180 AND v.lat BETWEEN -80 AND 84) IS TRUE)"""
 
 

@@ -12,7 +12,7 @@ from hexleaf.config import DEFAULTS, Settings
 from hexleaf.functions.expressions import derive, literal, named, one_of
 from hexleaf.functions.numbers import settled
 from hexleaf.functions.times import within
-from hexleaf.operators.joins import salted_join
+from hexleaf.operators.joins import Lookup, salted_join
 
 Models = Mapping[str, DataFrame]
 
@@ -72,8 +72,8 @@ def report(checks: Sequence[Check], models: Models) -> DataFrame:
     """One row per check with its failures, and as status 'pass' or else its severity."""
 
     def line(check: Check, failures: str) -> str:
-        texts = {"check_kind": check.kind, "target": check.target, "severity": check.severity}
-        return f"struct({', '.join(f'{literal(text)} AS {name}' for name, text in texts.items())}, {failures} AS failures)"
+        kind, target, severity = map(literal, (check.kind, check.target, check.severity))
+        return f"struct({kind} AS check_kind, {target} AS target, {severity} AS severity, {failures} AS failures)"
 
     counts, lines_by_model = [], defaultdict(list)
     for check in checks:
@@ -115,9 +115,10 @@ def fact_violations(
         "unknown_date": f"NOT {within('observed_on', settings.calendar)}",
     }
     broken = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in rules.items())
+    scenes = Lookup(manifest.selectExpr("scene_id", "true AS is_known_scene"))
     return (
-        fact.join(cells.selectExpr("cell_idx", "true AS is_known_cell"), "cell_idx", "left")
-        .join(manifest.selectExpr("scene_id", "true AS is_known_scene"), "scene_id", "left")
+        scenes.attach(fact, "scene_id", salt_by=["cell_idx"], how="left")
+        .join(cells.selectExpr("cell_idx", "true AS is_known_cell"), "cell_idx", "left")
         .where(" OR ".join(rules.values()))
         .selectExpr("scene_id", "cell_idx", f"explode(array({broken})) AS violation", "tile", "observed_on")
         .where("violation IS NOT NULL")

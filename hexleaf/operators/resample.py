@@ -42,9 +42,12 @@ def halve_blocks(blocks: DataFrame, condition: str = "true") -> DataFrame:
     return split.withColumn("pixels", F.coalesce(halve("chosen", "width"), "pixels")).drop("chosen")
 
 
-def trim_halves(halves: DataFrame, size: int) -> DataFrame:
-    """Drop what came from a raster's odd last row or column. Gives blocks of `size` / 2; reads `halves` twice."""
-    extents = Lookup(halves.groupBy(*RASTER).agg(*named(**extent(size))))
+def raster_extents(blocks: DataFrame, size: int) -> Lookup:
+    return Lookup(blocks.groupBy(*RASTER).agg(*named(**extent(size))))
+
+
+def trim_halves(halves: DataFrame, extents: Lookup, size: int) -> DataFrame:
+    """Drop what came from a raster's odd last row or column. The result has blocks of `size` / 2."""
     shaped = derive(
         extents.attach(halves, *RASTER),
         stride="int((width + 1) div 2)",

@@ -52,14 +52,21 @@ def monthly_indices(fact: DataFrame, regions: DataFrame, settings: Settings = DE
     )
 
 
-def approximate_quantiles(fact: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Quantiles of the vegetation index from a sketch whose rank error is at most 1 / `accuracy`."""
-    readings = fact.where("ndvi_mean IS NOT NULL").selectExpr("tile", f"{MONTH} AS year_month", "ndvi_mean")
-    sketched = _by_tile_and_overall(readings).agg(
-        *named(n_values="count(*)", found=f"approx_percentile(ndvi_mean, array(0.1D, 0.5D, 0.9D), {accuracy})")
+def approximate_quantiles(fact: DataFrame, sketch_size: int = 800) -> DataFrame:
+    """Quantiles of the vegetation index from KLL sketches, whose rank error at the default size is about 0.3%.
+
+    Each reading enters one sketch, and the overall figures merge those of the tiles.
+    """
+    readings = fact.where("ndvi_mean IS NOT NULL").groupBy("tile", *named(observed_on="trunc(observed_on, 'month')"))
+    tiles = readings.agg(*named(sketch=f"kll_sketch_agg_double(ndvi_mean, {sketch_size})"))
+    merged = _by_tile_and_overall(derive(tiles, year_month=MONTH)).agg(
+        *named(sketch=f"kll_merge_agg_double(sketch, {sketch_size})")
     )
-    return sketched.selectExpr(
-        _TILE_OR_OVERALL, "year_month", "n_values", "found[0] AS p10", "found[1] AS p50", "found[2] AS p90"
+    return merged.selectExpr(
+        _TILE_OR_OVERALL,
+        "year_month",
+        "kll_sketch_get_n_double(sketch) AS n_values",
+        *(f"kll_sketch_get_quantile_double(sketch, {rank / 100}D) AS p{rank}" for rank in (10, 50, 90)),
     )
 
 

@@ -7,7 +7,7 @@ not with their areas or the number of pairs.
 
 from pyspark.sql import DataFrame
 
-from hexleaf.functions.expressions import derive, named
+from hexleaf.functions.expressions import derive, literal, named
 from hexleaf.functions.georeference import grid_col, grid_row
 from hexleaf.operators.blocks import POSITION, tile_blocks
 from hexleaf.operators.joins import spread
@@ -53,36 +53,35 @@ def covered_spans(edges: DataFrame, size: int) -> DataFrame:
     )
 
 
-def burn(spans: DataFrame, georefs: DataFrame, size: int, pixel: str = "top_id") -> DataFrame:
+def burn(spans: DataFrame, georefs: DataFrame, size: int, nodata: int | None = None) -> DataFrame:
     """Turn spans into blocks that cover each tile whole.
 
-    `pixels` holds the SQL `pixel` over `top_id`, the highest polygon id on a pixel or null, and `depths` the
-    number of polygons there. Equal spans are counted before they meet, so a block's work is bounded by its size,
-    however many polygons lie on it.
+    `pixels` holds the highest polygon id on each pixel, or `nodata`, and `depths` the number of polygons there.
+    Equal spans are counted before they meet, so a block's work is bounded by its size, however many polygons lie
+    on it.
     """
     covers = spans.groupBy(*_LINE, "first_c", "last_c").agg(*named(top_id="max(polygon_id)", depth="count(*)"))
     background = tile_blocks(georefs, size).selectExpr(
         "tile", *POSITION, "explode(sequence(0, height - 1)) AS r", "0 AS first_c", "width - 1 AS last_c", "0L AS depth"
     )
     layers = spread(covers.unionByName(background, allowMissingColumns=True), "tile", *POSITION)
-    lines = layers.groupBy(*_LINE).agg(*named(layers="collect_list(struct(first_c, last_c + 1 AS stop, top_id, depth))"))
+    lines = layers.groupBy(*_LINE).agg(
+        *named(width="max(last_c) + 1", layers="collect_list(struct(first_c, last_c + 1 AS stop, top_id, depth))")
+    )
+    # A line is cut wherever a span begins or ends. Between two cuts, all pixels lie under the same spans.
     runs = derive(
         lines,
         _cuts="sort_array(array_union(layers.first_c, layers.stop))",
-        runs="""transform(sequence(1, size(_cuts) - 1), i -> struct(
+        _pieces="""transform(sequence(1, size(_cuts) - 1), i -> struct(
             _cuts[i] - _cuts[i - 1] AS length,
             filter(layers, layer -> layer.first_c < _cuts[i] AND layer.stop >= _cuts[i]) AS layers))""",
+        runs=f"""transform(_pieces, piece -> struct(
+            piece.length AS length,
+            coalesce(array_max(piece.layers.top_id), {literal(nodata)}) AS value,
+            aggregate(piece.layers, 0L, (total, layer) -> total + layer.depth) AS depth))""",
     )
-    values = f"transform(array(array_max(run.layers.top_id)), top_id -> {pixel})[0]"
-    depth = "aggregate(run.layers, 0L, (total, layer) -> total + layer.depth)"
-    coded = derive(runs, runs=f"transform(runs, run -> struct(run.length AS length, {values} AS value, {depth} AS depth))")
-    blocks = coded.groupBy("tile", *POSITION).agg(
-        *named(
-            height="int(count(*))",
-            width="max(array_max(layers.stop))",
-            runs="flatten(sort_array(collect_list(struct(r, runs))).runs)",
-        )
-    )
+    in_row_order = "flatten(sort_array(collect_list(struct(r, runs))).runs)"
+    blocks = runs.groupBy("tile", *POSITION).agg(*named(height="int(count(*))", width="max(width)", runs=in_row_order))
     return derive(
         blocks,
         pixels="flatten(transform(runs, run -> array_repeat(run.value, run.length)))",

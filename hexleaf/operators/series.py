@@ -117,41 +117,30 @@ def loss_onset(
 def fit_season_curves(points: DataFrame, min_points: int = 6, min_months: int = 4) -> DataFrame:
     """Fit base_level + cos_coef * cos(t) + sin_coef * sin(t) to each cell and year by least squares.
 
-    The normal equations are solved from centred moments. The error is summed from the residuals of the year's
-    points, at most 366, because a difference of moments would lose it to rounding when the fit is close.
+    The normal equations are solved from centred moments, which one aggregation gives.
     """
     angle = "2 * pi() * dayofyear(observed_on) / 365"
-    waves = derive(points, year="year(observed_on)", c=f"cos({angle})", s=f"sin({angle})")
-    moments = waves.repartition("cell_idx").groupBy("cell_idx", "year").agg(
+    waves = derive(points, year="year(observed_on)", c=f"cos({angle})", s=f"sin({angle})", y="ndvi")
+    moments = waves.groupBy("cell_idx", "year").agg(
         *named(
             n_points="count(*)",
             n_months="bit_count(bit_or(shiftleft(1, month(observed_on))))",
-            mean_c="avg(c)",
-            mean_s="avg(s)",
-            mean_y="avg(ndvi)",
-            cc="var_pop(c)",
-            ss="var_pop(s)",
-            cs="covar_pop(c, s)",
-            cy="covar_pop(c, ndvi)",
-            sy="covar_pop(s, ndvi)",
-            points="collect_list(struct(c, s, ndvi))",
+            **{f"mean_{name}": f"avg({name})" for name in "csy"},
+            **{a + b: f"covar_pop({a}, {b})" for a, b in ("cc", "ss", "yy", "cs", "cy", "sy")},
         )
     )
-    squared_residual = "pow(p.ndvi - base_level - cos_coef * p.c - sin_coef * p.s, 2)"
     curves = derive(
         moments.where(f"n_points >= {min_points} AND n_months >= {min_months}"),
         cos_coef="try_divide(cy * ss - sy * cs, cc * ss - cs * cs)",
         sin_coef="try_divide(sy * cc - cy * cs, cc * ss - cs * cs)",
-        base_level="mean_y - cos_coef * mean_c - sin_coef * mean_s",
-        amplitude="hypot(cos_coef, sin_coef)",
     )
     return curves.selectExpr(
         "cell_idx",
         "year",
         "n_points",
-        "base_level",
+        "mean_y - cos_coef * mean_c - sin_coef * mean_s AS base_level",
         "cos_coef",
         "sin_coef",
-        "amplitude",
-        f"sqrt(aggregate(points, 0D, (total, p) -> total + {squared_residual}) / n_points) AS rmse",
+        "hypot(cos_coef, sin_coef) AS amplitude",
+        "sqrt(greatest(0, yy - cos_coef * cy - sin_coef * sy)) AS rmse",
     )

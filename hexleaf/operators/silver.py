@@ -34,6 +34,12 @@ def current_silver(loads: DataFrame) -> DataFrame:
     return silver_as_of(loads).drop("load_no")
 
 
+def cell_series(silver: DataFrame, cell_idx: int, year: int) -> DataFrame:
+    """One cell's readings of a year, in order. In compacted silver this reads from one file per month."""
+    readings = silver.where(f"year_month LIKE '{year:d}-%' AND cell_idx = {cell_idx:d} AND valid_count > 0")
+    return readings.select("observed_on", "scene_id", "ndvi_mean").orderBy("observed_on", "scene_id")
+
+
 def merge_forecast(loads: DataFrame, version: int) -> DataFrame:
     """One row that says how many rows the loads after `version` would update and insert, without merging them."""
     keys = loads.groupBy(*MEASUREMENT_KEY).agg(*named(first_load="min(load_no)", last_load="max(load_no)"))
@@ -43,33 +49,30 @@ def merge_forecast(loads: DataFrame, version: int) -> DataFrame:
 
 
 def load_history(loads: DataFrame) -> DataFrame:
-    """Per load, the rows that it updated and inserted, and the size of the table afterwards."""
-    rows = loads.select("load_no", *MEASUREMENT_KEY, "observed_on", "loaded_at").distinct()
-    scenes = rows.groupBy("load_no", "scene_id", "observed_on").agg(
-        *named(n_rows="count(*)", loaded_at="max(loaded_at)")
-    )
-    sizes = scenes.groupBy("load_no").agg(
-        *named(
-            loaded_at="max(loaded_at)",
-            n_scenes="count(DISTINCT scene_id)",
-            n_months="count(DISTINCT trunc(observed_on, 'month'))",
-            n_rows="sum(n_rows)",
-        )
+    """Per load, the rows that it updated and inserted, and the size of the table afterwards.
+
+    A scene's cells are shuffled as bitmaps of 64 ids rather than one by one, which also absorbs repeated rows.
+    """
+    words = loads.groupBy("scene_id", *named(word="shiftright(cell_idx, 6)"), "load_no", "observed_on").agg(
+        *named(cells="bit_or(shiftleft(1L, int(cell_idx & 63)))", loaded_at="max(loaded_at)")
     )
-    first_loads = loads.groupBy(*MEASUREMENT_KEY).agg(*named(load_no="min(load_no)"))
-    inserts = first_loads.groupBy("load_no").agg(*named(rows_inserted="count(*)"))
-    # The window sees one row per load, and there is one load a day.
+    earlier = "OVER (PARTITION BY scene_id, word ORDER BY load_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    compared = derive(words, known=f"coalesce(bit_or(cells) {earlier}, 0L)")
+    counts = {
+        "n_scenes": "count(DISTINCT scene_id)",
+        "n_months": "count(DISTINCT trunc(observed_on, 'month'))",
+        "rows_updated": "sum(bit_count(cells & known))",
+        "rows_inserted": "sum(bit_count(cells & ~known))",
+    }
+    # These windows see one row per load, and there is one load a day.
     return (
-        sizes.join(inserts, "load_no", "left")
-        .fillna(0, "rows_inserted")
+        compared.groupBy("load_no")
+        .agg(*named(loaded_at="max(loaded_at)", **counts))
         .selectExpr(
             "load_no",
             "loaded_at",
             "if(row_number() OVER (ORDER BY load_no) = 1, 'WRITE', 'MERGE') AS operation",
-            "n_scenes",
-            "n_months",
-            "n_rows - rows_inserted AS rows_updated",
-            "rows_inserted",
+            *counts,
             "sum(rows_inserted) OVER (ORDER BY load_no) AS rows_after",
         )
     )

@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hexleaf.config import DEFAULTS, Interval, Settings
-from hexleaf.functions.expressions import named
+from hexleaf.functions.expressions import named, one_of
+from hexleaf.functions.spectral import BANDS
 from hexleaf.jobs import daily, ingest, silver, warehouse
 from hexleaf.jobs.catalog import refresh_manifest
 from hexleaf.jobs.lake import Lake
+from hexleaf.operators.catalog import ALL_SCENES, Selection
 from hexleaf.operators.inspection import pixel_totals
 from hexleaf.operators.silver import current_silver
 from hexleaf.plans.views import Views
@@ -37,11 +39,7 @@ def backfill_to_change(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def bronze_ingest(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings = DEFAULTS,
-    interval: Interval | None = None,
-    limit: int | None = None,
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, selection: Selection = ALL_SCENES
 ) -> DataFrame:
     """Land the missing bands, and report per scene what happened and what bronze holds afterwards."""
     views, lake = Views(spark, data_dir, settings), Lake.scratch(spark, settings)
@@ -49,20 +47,17 @@ def bronze_ingest(
         lambda: refresh_manifest(lake, views.items, views.georefs),
         lambda: ingest.adopt_bronze(lake, views.read("bronze_blocks")),
     )
-    report = ingest.ingest(lake, ingest.from_table(views.read("source_blocks")), interval, limit)
-    return report.join(pixel_totals(lake.bronze.read(), "scene_id"), "scene_id", "left").fillna(0)
+    report = ingest.ingest(lake, ingest.from_table(views.read("source_blocks")), selection)
+    totals = pixel_totals(lake.bronze.read().where(one_of("band", BANDS)), "scene_id")
+    return report.join(totals, "scene_id", "left").fillna(0)
 
 
 def silver_compute(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings = DEFAULTS,
-    interval: Interval | None = None,
-    limit: int | None = None,
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, selection: Selection = ALL_SCENES
 ) -> DataFrame:
     """Stage the cloud-masked vegetation and water indices of every complete scene, per cell."""
     views, lake = Views(spark, data_dir, settings), Lake.scratch(spark, settings)
-    return silver.stage_scenes(lake, views.manifest, views.bronze, views.zones, views.cells, interval, limit)
+    return silver.stage_scenes(lake, views.manifest, views.bronze, views.zones, views.cells, selection)
 
 
 def silver_merge(

@@ -25,7 +25,8 @@ def downsample_bands(spark: SparkSession, data_dir: str, settings: Settings = DE
     """The pixels of the reflectance bands at half resolution, by a mean that ignores nodata."""
     fine = Views(spark, data_dir, settings).source.where(one_of("band", REFLECTANCE_BANDS))
     halves = checkpointed(distinct_blocks(resample.halve_blocks(fine)))
-    return block_pixels(resample.trim_halves(halves, settings.block_size), settings.block_size // 2)
+    size = settings.block_size
+    return block_pixels(resample.trim_halves(halves, resample.raster_extents(halves, size), size), size // 2)
 
 
 def raster_overview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, factor: int = 10) -> DataFrame:

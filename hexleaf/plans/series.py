@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexleaf.config import DEFAULTS, Settings
 from hexleaf.operators import series
+from hexleaf.operators.change import IS_LOSS
+from hexleaf.operators.joins import Lookup
+from hexleaf.operators.silver import current_silver
+from hexleaf.operators.star import fact_measurement
 from hexleaf.plans.views import Views
 
 
@@ -23,9 +27,12 @@ def gap_filled_series(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def loss_onset(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """When each detected loss began."""
+    """When each detected loss began. Only the cells with a loss get a series."""
     views = Views(spark, data_dir, settings)
-    return series.loss_onset(views.points, views.changes, settings=settings)
+    lost = Lookup(views.changes.where(IS_LOSS).select("cell_idx"))
+    silver = current_silver(lost.restrict(views.loads.drop("tile"), "cell_idx", salt_by=["scene_id"]))
+    points = series.daily_points(fact_measurement(silver), views.regions, settings)
+    return series.loss_onset(points, views.changes, settings=settings)
 
 
 def season_curve_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hexleaf.config import DEFAULTS, Settings
-from hexleaf.jobs.grid import build_grid
+from hexleaf.jobs.grid import build_global_grid, build_grid
 from hexleaf.jobs.lake import BY_TILE_SHARD, Lake
 from hexleaf.operators import global_grid, grid, patches, polygons, scanline, zonal
 from hexleaf.plans.views import Views
@@ -21,6 +21,13 @@ def global_hex_grid(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return global_grid.covering_cells(Views(spark, data_dir, settings).georefs, settings)
 
 
+def global_grid_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Build and store an H3 grid for every tile, and return its cells with their pixels and water share."""
+    views = Views(spark, data_dir, settings)
+    cells = build_global_grid(Lake.scratch(spark, settings), views.georefs, views.manifest, views.bronze)
+    return cells.drop("boundary")
+
+
 def cell_neighbours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the pairs of adjacent cells, in both directions."""
     return Lake.scratch(spark, settings).model("stg_neighbours").replace(Views(spark, data_dir, settings).neighbours)

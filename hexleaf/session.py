@@ -17,12 +17,16 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # A row can hold a whole block, so a batch of the Parquet reader is sized in pixels.
             "spark.sql.parquet.columnarReaderBatchSize": str(
                 min(4096, max(16, _PIXELS_PER_BATCH // settings.block_size**2))
             ),
             # Rasters and measurements compress well: even a file of a few megabytes is worth several tasks.
             "spark.sql.files.openCostInBytes": "256k",
+            # A day's run has hundreds of small stages, so what each costs to plan and compile adds up.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(options or {}),
         }
     )

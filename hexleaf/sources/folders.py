@@ -1,12 +1,15 @@
-"""Small control files, on whichever file system Spark resolves a path to."""
+"""Plain files: small control files for the application, and raster files for its tasks."""
 
+from collections.abc import Iterable
 from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on local disk, HDFS or an object store. It can list, read and add files, but never deletes."""
+    """A folder on local disk, HDFS or an object store, resolved as Spark resolves it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -47,8 +50,48 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def remove(self) -> None:
+        """Remove the folder with its content. This is only for scratch folders that the caller has just made."""
+        self._fs.delete(self._path, True)
+
     def _child(self, name: str):
         return self._path_type(self._path, name)
 
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._child(pattern)) or []
+
+
+class Stores:
+    """A task's connections to the file systems that Arrow knows: local or mounted, S3, GCS, Azure and HDFS."""
+
+    def __init__(self) -> None:
+        self._connected = {}
+
+    def children(self, uri: str) -> list[fs.FileInfo]:
+        store, path = self._locate(uri)
+        return store.get_file_info(fs.FileSelector(path, allow_not_found=True))
+
+    def open(self, uri: str) -> pa.NativeFile:
+        store, path = self._locate(uri)
+        return store.open_input_file(path)
+
+    def put(self, uri: str, parts: Iterable[bytes]) -> int:
+        """Stream a file to a draft, give it its name once it is whole, and return its size."""
+        store, path = self._locate(uri)
+        folder = path.rpartition("/")[0]
+        draft = f"{folder}/.draft-{uuid4().hex}"
+        store.create_dir(folder)
+        with store.open_output_stream(draft) as file:
+            size = sum(map(file.write, parts))
+        store.move(draft, path)
+        return size
+
+    def _locate(self, uri: str) -> tuple[fs.FileSystem, str]:
+        if uri.startswith(("/", "file:")):
+            return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+        scheme, _, authority, path = uri.split("/", 3)
+        root = f"{'s3:' if scheme == 's3a:' else scheme}//{authority}/"
+        if root not in self._connected:
+            self._connected[root] = fs.FileSystem.from_uri(root)
+        store, prefix = self._connected[root]
+        return store, f"{prefix.rstrip('/')}/{path}"

@@ -8,24 +8,21 @@ bytes, which one task streams into the file. No task ever holds a whole raster.
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby, product
 from operator import itemgetter
-from urllib.parse import quote
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hexleaf.config import PixelWindow
 from hexleaf.functions.arrays import as_images
-from hexleaf.functions.expressions import derive, literal, named
+from hexleaf.functions.expressions import derive, literal, named, one_of
 from hexleaf.functions.georeference import AFFINE
 from hexleaf.functions.spectral import BANDS
 from hexleaf.operators.blocks import CONTENT, POSITION, RASTER, extent
 from hexleaf.operators.joins import Lookup, spread
-from hexleaf.sources.folders import Folder
+from hexleaf.sources.folders import Folder, Stores
 from hexleaf.sources.scratch import checkpointed
 from hexleaf.sources.tiff_format import decode_tile, encode_tile, header_bytes, read_header
 
@@ -40,17 +37,25 @@ _PIXELS_PER_BATCH = 2**22
 
 
 def list_band_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(scene_id, band, path) of the files named scene_id=<id>/<band>.tif in a folder; all others are ignored."""
-    root = Folder(spark, folder)
-    if not root.exists():
-        return spark.createDataFrame([], "scene_id string, band string, path string")
-    name = f"substring(path, {len(root.uri) + 2})"
-    pattern = literal(rf"\Ascene_id=([^/]*)/({'|'.join(BANDS)})\.tif\z")
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.tif")
-    return files.where(f"{name} RLIKE {pattern}").selectExpr(
-        f"url_decode(regexp_extract({name}, {pattern}, 1)) AS scene_id",
-        f"regexp_extract({name}, {pattern}, 2) AS band",
-        "path",
+    """(scene_id, band, path) of the files named scene_id=<id>/<band>.tif in a folder; all others are ignored.
+
+    Tasks list the scenes' folders, many each. Spark's own file index would start a task for every folder and then
+    hold all paths in one process.
+    """
+
+    def list_children(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        stores = Stores()
+        for parent in _rows(batches):
+            for child in stores.children(parent["path"]):
+                path = f"{parent['path']}/{child.base_name}"
+                yield {"parent": parent["name"], "name": child.base_name, "path": path, "is_file": child.is_file}
+
+    schema = StructType.fromDDL("parent string, name string, path string, is_file boolean")
+    root = spark.sql(f"SELECT '' AS name, {literal(Folder(spark, folder).uri)} AS path")
+    scenes = _map_to_rows(root, list_children, schema).where("NOT is_file AND startswith(name, 'scene_id=')")
+    files = _map_to_rows(spread(scenes, "name"), list_children, schema)
+    return files.where(f"is_file AND {one_of('name', (f'{band}.tif' for band in BANDS))}").selectExpr(
+        "url_decode(substring(parent, length('scene_id=') + 1)) AS scene_id", "replace(name, '.tif') AS band", "path"
     )
 
 
@@ -59,7 +64,7 @@ def read_headers(files: DataFrame) -> DataFrame:
     schema = StructType([*files.schema, *StructType.fromDDL(_HEADER)]).toNullable()
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        stores = _Stores()
+        stores = Stores()
         for row in _rows(batches):
             try:
                 with stores.open(row["path"]) as file:
@@ -92,7 +97,7 @@ def read_blocks(files: DataFrame, size: int, window: PixelWindow | None = None)
         )
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        stores = _Stores()
+        stores = Stores()
         for path, of_file in groupby(_rows(batches), itemgetter("path")):
             with stores.open(path) as file:
                 for tile in of_file:
@@ -111,7 +116,7 @@ def scan_band_files(spark: SparkSession, folder: str, size: int) -> DataFrame:
 
 
 def write_bands(blocks: DataFrame, folder: str, size: int, georefs: DataFrame | None = None) -> DataFrame:
-    """Write sound, distinct band blocks as scene_id=<id>/<band>.tif. `georefs` has a row per scene and band."""
+    """Write sound band blocks as scene_id=<id>/<band>.tif. `georefs` has a row per scene and band."""
     located = None if georefs is None else georefs.selectExpr(f"{BAND_FILE} AS file", "epsg", *AFFINE)
     return write_rasters(derive(blocks, file=BAND_FILE).drop(*RASTER), folder, size, located)
 
@@ -121,8 +126,8 @@ def write_rasters(
 ) -> DataFrame:
     """Write the blocks of each `file` in the smallest sample type that holds them, and list (file, path, size_bytes).
 
-    A file spans from the origin to its furthest block, with nodata in any gaps. It gets its name only once it is
-    complete, so a lost or repeated task leaves no torn file.
+    A file spans from the origin to its furthest block, with nodata in any gaps; repeated blocks count once. It gets
+    its name only once it is complete, so a lost or repeated task leaves no torn file.
     """
     if size % 16:
         raise ValueError("TIFF tiles, and so the blocks, must be a multiple of 16 pixels a side")
@@ -133,13 +138,18 @@ def write_rasters(
     rasters = Lookup(rasters if georefs is None else rasters.join(georefs, "file", "left"))
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
         for batch in batches:
+            places = zip(*batch.select(["file", *POSITION]).to_pydict().values())
+            unsent = {place: row for row, place in enumerate(places) if place not in sent}
+            sent.update(unsent)
+            batch = batch.take(pa.array(unsent.values(), pa.int32()))
             images = zip(as_images(batch["pixels"], batch["width"], nodata), batch["sample_type"].to_pylist())
             data = pa.array([encode_tile(image, size, kind, nodata) for image, kind in images], pa.binary())
             yield batch.drop_columns(CONTENT).append_column("data", data)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        stores = _Stores()
+        stores = Stores()
         for name, records in groupby(_rows(batches), itemgetter("file")):
             path = f"{root}/{name}"
             yield {"file": name, "path": path, "size_bytes": stores.put(path, _file_parts(records, size))}
@@ -152,7 +162,7 @@ def write_rasters(
     )
     in_order = spread(records, "file").sortWithinPartitions("file", "section", *POSITION)
     written = StructType.fromDDL("file string, path string, size_bytes bigint")
-    return checkpointed(_map_to_rows(in_order, write, written, 1024))
+    return checkpointed(_map_to_rows(in_order, write, written))
 
 
 def _file_parts(records: Iterator[dict], size: int) -> Iterator[bytes]:
@@ -189,7 +199,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
-def _map_to_rows(rows: DataFrame, function, schema: StructType, rows_per_batch: int) -> DataFrame:
+def _map_to_rows(rows: DataFrame, function, schema: StructType, rows_per_batch: int = 1024) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,34 +207,3 @@ def _map_to_rows(rows: DataFrame, function, schema: StructType, rows_per_batch:
             yield pa.RecordBatch.from_pylist(list(batch), arrow_schema)
 
     return rows.mapInArrow(in_batches, schema)
-
-
-class _Stores:
-    """A task's connections to the file systems that Arrow knows: local or mounted, S3, GCS, Azure and HDFS."""
-
-    def __init__(self) -> None:
-        self._connected = {}
-
-    def open(self, uri: str) -> pa.NativeFile:
-        store, path = self._locate(uri)
-        return store.open_input_file(path)
-
-    def put(self, uri: str, parts: Iterable[bytes]) -> int:
-        store, path = self._locate(uri)
-        folder = path.rpartition("/")[0]
-        draft = f"{folder}/.draft-{uuid4().hex}"
-        store.create_dir(folder)
-        with store.open_output_stream(draft) as file:
-            size = sum(map(file.write, parts))
-        store.move(draft, path)
-        return size
-
-    def _locate(self, uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-        if uri.startswith(("/", "file:")):
-            return pyarrow.fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-        scheme, _, authority, path = uri.split("/", 3)
-        root = f"{'s3:' if scheme == 's3a:' else scheme}//{quote(authority, safe=':@')}/"
-        if root not in self._connected:
-            self._connected[root] = pyarrow.fs.FileSystem.from_uri(root)
-        store, prefix = self._connected[root]
-        return store, f"{prefix.rstrip('/')}/{path}"

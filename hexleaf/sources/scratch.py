@@ -1,10 +1,14 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hexleaf.sources.folders import Folder
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -37,7 +41,20 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
     Later readers can skip columns and know the true size, which suits rasters and the state of a loop.
     """
-    spark = spark or rows.sparkSession
+    return _stage(rows, spark or rows.sparkSession)[0]
+
+
+@contextmanager
+def temporarily_staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`staged` for rows too large to leave behind: the folder made for them is removed when the block ends."""
+    stored, own_folder = _stage(rows, rows.sparkSession)
+    try:
+        yield stored
+    finally:
+        Folder(rows.sparkSession, own_folder).remove()
+
+
+def _stage(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, str]:
     folder = new_folder(spark, "staged")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    return spark.read.schema(rows.schema).parquet(folder), folder

@@ -5,10 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hexleaf.functions.expressions import named
 from hexleaf.functions.times import year_month
-from hexleaf.jobs.lake import BY_SCENE_MONTH, Lake
+from hexleaf.jobs.lake import Lake
 from hexleaf.jobs.merging import add_missing, fold_into
 from hexleaf.operators import catalog
 from hexleaf.operators.ordering import latest
+from hexleaf.sources.block_store import BY_SCENE_MONTH
 from hexleaf.sources.tables import Partitioning, Table
 from hexleaf.streaming.runner import follow
 
@@ -16,24 +17,26 @@ _BY_CAPTURE_MONTH = Partitioning("capture_month", year_month("capture_day"))
 
 
 def follow_manifest(lake: Lake, items: DataFrame, georefs: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the manifest current.
+    """Keep the manifest current."""
+    return follow(lake, "manifest", items, lambda batch: update_manifest(lake, batch, georefs), every)
+
+
+def update_manifest(lake: Lake, items: DataFrame, georefs: DataFrame) -> DataFrame:
+    """Work some items into the stored manifest and its quarantine, and return the manifest.
 
     The newest version of every item is remembered, also where it fails the rules. Otherwise an older version that
     arrives late would bring a withdrawn scene back.
     """
-    newest = lake.table("current_items", BY_SCENE_MONTH)
+    current = lake.table("current_items", BY_SCENE_MONTH)
 
-    def update_manifest(batch: DataFrame) -> None:
-        fold_into(newest, catalog.current_items(batch), ["scene_id"], lambda rows: latest(rows, ["scene_id"], "indexed_at"))
-        lake.manifest.replace(catalog.select_scenes(newest.read(), georefs, lake.settings))
-
-    def apply(batch: DataFrame) -> None:
-        lake.together(
-            lambda: update_manifest(batch),
-            lambda: add_missing(lake.quarantine("catalog_items"), catalog.rejected_items(batch), catalog.ITEM_KEY),
-        )
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest(rows, ["scene_id"], "indexed_at")
 
-    return follow(lake, "manifest", items, apply, every)
+    lake.together(
+        lambda: fold_into(current, catalog.current_items(items), ["scene_id"], newest),
+        lambda: add_missing(lake.quarantine("catalog_items"), catalog.rejected_items(items), catalog.ITEM_KEY),
+    )
+    return lake.manifest.replace(catalog.select_scenes(current.read(), georefs, lake.settings))
 
 
 def daily_counts(lake: Lake) -> Table:

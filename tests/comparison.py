@@ -25,7 +25,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows, in any row order, with floats equal within the tolerance."""
     actual, expected = (_in_order(rows) for rows in (actual, expected))
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} instead of {_columns(expected)}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for name in actual.column_names:
         left, right = actual[name], expected[name]
@@ -35,7 +35,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             agrees = [True] if left.equals(right) else [a == b for a, b in zip(left.to_pylist(), right.to_pylist())]
         for row in np.flatnonzero(np.logical_not(agrees))[:1]:
-            raise AssertionError(f"{name} differs:\n{actual.slice(row, 1).to_pylist()}\n{expected.slice(row, 1).to_pylist()}")
+            found, wanted = (table.slice(row, 1).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"{name} differs:\n{found}\n{wanted}")
 
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:

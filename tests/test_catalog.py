@@ -39,7 +39,7 @@ def test_the_manifest_keeps_usable_current_items_and_quarantines_the_broken(spar
 
     assert has_work(lake, Interval(date(2025, 1, 1), date(2025, 1, 2)))
     assert not has_work(lake, Interval(date(2024, 12, 31), date(2025, 1, 1)))
-    assert tuples(catalog.pick_scenes(manifest, limit=2), "scene_id") == [("first instant",), ("mended",)]
+    assert tuples(catalog.Selection(limit=2).of(manifest), "scene_id") == [("first instant",), ("mended",)]
     assert tuples(parse_stage_runs(lake.log.lines()), "stage", "status", "scenes", "interval_end") == [
         ("catalog", "ok", 4, None),
         ("gate", "ok", 1, date(2025, 1, 2)),
@@ -77,7 +77,7 @@ def test_items_survive_the_trip_through_files(spark, tmp_path):
 
 
 def test_a_stac_dump_gives_manifest_rows(spark, tmp_path):
-    properties = {"datetime": "2025-07-01T16:00:00Z", "grid:code": "T", "eo:cloud_cover": 12, "updated": "2025-07-03T00:00:00Z"}
+    properties = {"datetime": "2025-07-01T16:00:00Z", "grid:code": "T", "eo:cloud_cover": 12}
     feature = {"id": "a", "collection": "sentinel-2-l2a", "properties": properties, "assets": item("a")["assets"]}
     # The second line is torn on purpose.
     (tmp_path / "dump.jsonl").write_text(json.dumps(feature) + '\n{"id\n')

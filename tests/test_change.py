@@ -47,7 +47,8 @@ def test_labels_ranks_and_neighbours(spark):
     composite = [(n, 2025, 0.8, 4, 0.9, 4) for n in cells]
     composite += [(n, 2026, summer, count, peak, count) for n, (_, summer, peak, count) in cells.items()]
     table = frame(spark, "grid_cells", [cell(n, q=figures[0]) for n, figures in cells.items()])
-    changes = change.label_changes(frame(spark, COMPOSITE, composite), star.dim_region(table), grid.cell_neighbours(table))
+    regions, neighbours = star.dim_region(table), grid.cell_neighbours(table)
+    changes = change.label_changes(frame(spark, COMPOSITE, composite), regions, neighbours)
 
     assert tuples(change.rank_losses(changes), "cell_idx", "label", "loss_rank", "n_neighbours") == [
         (0, "conversion", 1, 1),

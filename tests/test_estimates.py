@@ -78,8 +78,8 @@ def test_the_change_model_keeps_up_with_the_rules_and_can_be_reused(spark, large
     found = learning.change_classifier(spark, larger_data_dir, model_path=str(tmp_path / "model")).toPandas()
     for subset, slack in (("train", 0.05), ("test", 0.07)):
         cells = found[found.subset == subset]
-        by_model, by_rule = ((cells[label] == cells.reviewed_label).mean() for label in ("predicted_label", "rule_label"))
-        assert by_model >= by_rule - slack
+        agreement = cells[["predicted_label", "rule_label"]].eq(cells.reviewed_label, axis=0).mean()
+        assert agreement.predicted_label >= agreement.rule_label - slack
     assert found.confidence.between(0, 1).all()
 
     changes = spark.createDataFrame(run_sql(statements.load()["vegetation_change"], larger_data_dir)).repartition(3)

@@ -70,9 +70,10 @@ def test_band_keys_round_trip_and_match_whole(spark):
     key = "bronze/scene_id=S2A_01ABC_20250701_0_L2A/B04.tif"
     rebuilt = keys.band_key(keys.scene_of_key("k"), keys.band_of_key("k"))
     assert evaluate(spark, rebuilt, "k string", key) == [key]
-    others = [key + ".tmp", key + "\n", key.lower(), "old/" + key, "bronze/scene_id=/B04.tif", key.replace("/B", "/x/B")]
+    others = [key + ".tmp", key + "\n", key.lower(), "old/" + key]
+    others += ["bronze/scene_id=/B04.tif", key.replace("/B", "/old/B")]
     assert evaluate(spark, keys.is_band_key("k"), "k string", key, *others) == [True] + [False] * len(others)
-    assert evaluate(spark, keys.scene_month("k"), "k string", key, "odd") == ["202507", "undated"]
+    assert evaluate(spark, keys.scene_month("k"), "k string", key, "odd") == ["202507", "other"]
 
 
 def test_literals_keep_their_values(spark):

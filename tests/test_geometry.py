@@ -32,7 +32,7 @@ def star(random, lon, lat, vertices, radius) -> list[dict]:
 def world(spark, tmp_path_factory):
     """Tiles of all kinds, with concave, crossed, closed, copied, huge and unusable rings, and two scenes."""
     random = np.random.default_rng(5)
-    rings = [star(random, random.uniform(-79.8, -79.4), random.uniform(44.1, 44.3), n, 0.09) for n in (3, 5, 9, 40, 300)]
+    rings = [star(random, *random.uniform((-79.8, 44.1), (-79.4, 44.3)), n, 0.09) for n in (3, 5, 9, 40, 300)]
     rings += [rings[1][::-1], rings[2] + rings[2][:1], rings[3][::2] + rings[3][1::2], star(random, -79.6, 44.2, 12, 3)]
     usable = [(n, tile, ring) for n, (tile, ring) in enumerate((t, r) for t in ("T", "TURNED") for r in rings)]
     bad_vertices = [None, {"lon": None, "lat": 1.0}, {"lon": math.nan, "lat": 1.0}, {"lon": 1.0, "lat": 85.0}]

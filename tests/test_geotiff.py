@@ -29,7 +29,8 @@ def test_rasters_return_with_their_values_places_and_georeference(spark, tmp_pat
     schema = f"scene_id string, band string, epsg int, {', '.join(f'{name} double' for name in AFFINE)}"
 
     folder = tmp_path / "with space"
-    geotiff.write_bands(frame(spark, "bronze_blocks", rows), str(folder), 32, frame(spark, schema, places))
+    repeated = frame(spark, "bronze_blocks", rows * 3).repartition(2)
+    geotiff.write_bands(repeated, str(folder), 32, frame(spark, schema, places))
     for stray in ("scene_id=plain/B03.tif.tmp", "scene_id=plain/b03.tif", "scene_id=plain/old/B03.tif", "B03.tif"):
         (folder / stray).parent.mkdir(exist_ok=True)
         (folder / stray).write_text("not an image")
@@ -49,7 +50,8 @@ def test_rasters_return_with_their_values_places_and_georeference(spark, tmp_pat
 def test_a_big_endian_file_with_a_sparse_tile_is_read(spark, tmp_path):
     image = np.arange(256).reshape(16, 16) * 251 % 65536
     tile = zlib.compress((np.diff(image, prepend=0) % 65536).astype(">u2").tobytes())
-    fields = {256: [20], 257: [10], 258: [16], 259: [8], 317: [2], 322: [16], 323: [16], 324: [8, 0], 325: [len(tile), 0]}
+    fields = {256: [20], 257: [10], 258: [16], 259: [8], 317: [2]}
+    fields |= {322: [16], 323: [16], 324: [8, 0], 325: [len(tile), 0]}
     entries = b"".join(struct.pack(">HHIHH", tag, 3, len(values), *[*values, 0][:2]) for tag, values in fields.items())
     path = tmp_path / "by_hand.tif"
     path.write_bytes(b"MM" + struct.pack(">HI", 42, 8 + len(tile)) + tile + struct.pack(">H", 9) + entries + bytes(4))

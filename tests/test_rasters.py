@@ -14,7 +14,8 @@ SIZE = 4
 
 def halved(spark, rows) -> list[dict]:
     halves = resample.halve_blocks(frame(spark, "source_blocks", rows))
-    return records(resample.join_quarters(resample.trim_halves(halves, SIZE), SIZE))
+    quarters = resample.trim_halves(halves, resample.raster_extents(halves, SIZE), SIZE)
+    return records(resample.join_quarters(quarters, SIZE))
 
 
 def test_halving_ignores_nodata_and_rounds_half_to_even():
@@ -83,7 +84,8 @@ def test_clouds_are_those_of_a_flood_fill_whatever_the_regions(skies, sky_blocks
                 left -= touching
                 cloud += touching
             rows, cols = zip(*cloud)
-            expected.append((name, *min(cloud), len(cloud), sum(image[rows, cols] == 10), max(rows), min(cols), max(cols)))
+            cirrus = sum(image[rows, cols] == 10)
+            expected.append((name, *min(cloud), len(cloud), cirrus, max(rows), min(cols), max(cols)))
     assert tuples(clouds.cloud_objects(sky_blocks, SIZE, region_pixels)) == sorted(expected)
 
 

@@ -11,7 +11,7 @@ from hexleaf.functions.expressions import derive
 from hexleaf.functions.spectral import BANDS
 from hexleaf.jobs import catalog, daily, ingest, silver, warehouse
 from hexleaf.operators.blocks import block_pixels, distinct_blocks, sound_blocks
-from hexleaf.operators.catalog import HREFS
+from hexleaf.operators.catalog import HREFS, Selection
 from hexleaf.operators.runs import parse_stage_runs
 from hexleaf.plans import statements
 from hexleaf.sources import geotiff
@@ -42,10 +42,10 @@ def test_single_days_and_their_replay_equal_one_run(lake, inputs):
     assert [outcome is None for outcome in outcomes.values()] == [False, True, False]
     assert_same_rows(lake.model("fact_measurement").read(), expected("daily_run", inputs))
 
-    bronze_version = lake.bronze.version().number
+    bronze_version = lake.bronze.table.version().number
     outcome = daily.run_interval(lake, feeds, DAYS)
     assert_same_rows(lake.model("fact_measurement").read(), expected("daily_run", inputs))
-    assert lake.bronze.version().number == bronze_version
+    assert lake.bronze.table.version().number == bronze_version
     assert logged(lake, "ingest", "bands_written", "bands_skipped") == [(0, 12), (3, 1), (4, 4)]
     assert lake.quarantine("source_blocks").read().count() == 7
     assert outcome.report.count() == 40 and not outcome.passed
@@ -76,10 +76,10 @@ def test_bands_land_the_same_from_files_and_links_as_from_a_table(spark, lake, i
     links = {band: f"concat('{folder}/scene_id=', url_encode(scene_id), '/{band}.tif')" for band in BANDS}
     other.manifest.replace(derive(manifest, **{HREFS[band]: link for band, link in links.items()}))
 
-    assert tuples(ingest.ingest(other, ingest.from_folder(folder), DAYS, limit=1), "written") == [(4,)]
-    report = ingest.ingest(other, ingest.from_links, DAYS)
+    assert tuples(ingest.ingest(other, ingest.from_folder(folder), Selection(DAYS, limit=1)), "written") == [(4,)]
+    report = ingest.ingest(other, ingest.from_links, Selection(DAYS))
     assert tuples(report, "written", "skipped", "unavailable") == [(0, 0, 4), (0, 4, 0), (4, 0, 0)]
-    ingest.ingest(lake, ingest.from_table(source), DAYS)
+    ingest.ingest(lake, ingest.from_table(source), Selection(DAYS))
     from_files, from_table = (block_pixels(one.bronze.read(), 32).where("pixel_value != 0") for one in (other, lake))
     assert_same_rows(from_files, from_table)
 
@@ -96,5 +96,7 @@ def test_the_command_line_builds_a_lake_from_nothing(spark, lake, inputs, tmp_pa
     assert run("export", str(tmp_path / "maps")) == 0
     assert (tmp_path / "maps/grid/tile=T/zones.tif").exists()
     assert run("sql", "SELECT count(DISTINCT scene_id) || ' scenes' FROM fact_measurement") == 0
+    seen = lake.silver.read().where("year_month = '2026-08' AND valid_count > 0").first()
+    assert run("series", str(seen.cell_idx), "2026", "--version", "0") == 0
     output = capsys.readouterr().out
-    assert "3 scenes" in output and "1 OPTIMIZE" in output
+    assert "3 scenes" in output and "1 OPTIMIZE" in output and "|2026-08-01 |S2A_T_20260801_0_L2A|" in output

@@ -1,14 +1,16 @@
 """Every stream, fed in shuffled batches with a crash and a replay, ends with the tables of the batch query."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hexleaf.jobs import daily
 from hexleaf.plans import statements
 from hexleaf.plans.views import Views
 from hexleaf.sources.inputs import Inputs
-from hexleaf.streaming import catalog, change, health, runner, scenes
+from hexleaf.streaming import arrivals, catalog, change, health, runner, scenes
 from tests.builders import deliver, item, tuples
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
@@ -92,3 +94,14 @@ def test_the_change_table_follows_reloaded_measurements(lake, views, feed, expec
 def test_stage_health_counts_nothing_twice(lake, feed, expected):
     feed(health, "stage_log", lambda lines: health.follow_run_log(lake, lines))
     assert_same_rows(health.health_windows(lake).read(), expected("stream_stage_health"))
+
+
+def test_a_scene_that_is_catalogued_late_still_reaches_the_fact(spark, lake, odd_data_dir, tmp_path, expected):
+    inputs = Inputs(spark, odd_data_dir)
+    daily.adopt_history(lake, inputs)
+    for year in ("2026", "2025"):
+        items = [row for row in odd_tables()["catalog_items"] if row["props"]["datetime"].startswith(year)]
+        stream = Inputs(spark, deliver(tmp_path, catalog_items=items)).stream("catalog_items")
+        arrivals.follow_new_scenes(lake, replace(daily.Feeds.from_inputs(inputs), items=stream)).awaitTermination()
+    assert_same_rows(lake.model("fact_measurement").read(), expected("stream_new_scenes"))
+    assert lake.check_report.version().number == 1

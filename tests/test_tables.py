@@ -61,7 +61,8 @@ def test_a_merge_replaces_matches_across_months_and_leaves_other_months_alone(sp
         ("c", 1, "2025-07", 0.5),
     ]
     assert table.version().folders["2025-05"] == may
-    assert [(v.operation, v.metrics["rows_updated"]) for v in table.history()] == [("MERGE", 2), ("MERGE", 1), ("WRITE", 0)]
+    history = [(version.operation, version.metrics["rows_updated"]) for version in table.history()]
+    assert history == [("MERGE", 2), ("MERGE", 1), ("WRITE", 0)]
     assert sorted(folder[-7:] for folder in table.unused_folders()) == ["2025-06", "2025-07", "2025-07"]
 
 
