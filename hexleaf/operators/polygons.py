@@ -64,35 +64,26 @@ def polygon_geometry(polygons: DataFrame, georefs: DataFrame) -> DataFrame:
 def points_in_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
     """Each point (lon, lat) once for every polygon that holds it, with the polygon_id; edges are straight in degrees.
 
-    This is an equi-join on squares. A polygon takes the finest grid of squares that it spans a dozen of, and
-    sends to each only the edges at that square's latitudes. A point is looked up once in each of the grids.
+    Two equi-joins do this. The first, on squares, finds the polygons whose bounds hold a point. The second fetches
+    only the few edges at the point's latitude, however many vertices the ring has.
     """
-    across = "greatest(array_max(ring.lon) - array_min(ring.lon), array_max(ring.lat) - array_min(ring.lat))"
-    fitting = (f"WHEN {across} <= {literal(side * _SQUARES_ACROSS)} THEN {literal(side)}" for side in _SQUARE_SIDES)
-    sized = polygons.selectExpr(
-        "polygon_id",
-        f"CASE {' '.join(fitting)} ELSE {literal(_SQUARE_SIDES[-1])} END AS side",
-        "transform(ring, (a, i) -> struct(a AS a, ring[(i + 1) % size(ring)] AS b)) AS edges",
-        "sequence(floor(array_min(ring.lat) / side), floor(array_max(ring.lat) / side)) AS square_rows",
-    )
-    strips = derive(
-        sized.selectExpr("polygon_id", "side", "edges", "explode(square_rows) AS square_row"),
-        edges="""filter(edges, e -> square_row BETWEEN floor(least(e.a.lat, e.b.lat) / side)
-                                                   AND floor(greatest(e.a.lat, e.b.lat) / side))""",
-    )
-    lons = "concat(edges.a.lon, edges.b.lon)"
-    squares = strips.selectExpr(
-        "*", f"explode(sequence(floor(array_min({lons}) / side), floor(array_max({lons}) / side))) AS square_col"
-    )
-    probes = derive(
-        points.selectExpr("*", f"explode({array_of(_SQUARE_SIDES)}) AS side"),
-        square_row="floor(lat / side)",
-        square_col="floor(lon / side)",
+    rise = "abs(ring[i].lat - ring[(i + 1) % size(ring)].lat)"
+    bounded = derive(
+        polygons.select("polygon_id", "ring"),
+        west="array_min(ring.lon)",
+        east="array_max(ring.lon)",
+        south="array_min(ring.lat)",
+        north="array_max(ring.lat)",
+        # A strip is as tall as the average edge, unless that would leave a large polygon to a few tasks.
+        _mean_rise=f"aggregate(sequence(0, size(ring) - 1), 0D, (total, i) -> total + {rise}) / size(ring)",
+        strip_height=f"least(greatest(_mean_rise, 1e-9), {literal(_SQUARE_SIDES[1])})",
     )
+    bounded = checkpointed(bounded)
+    candidates = derive(_points_in_bounds(points, bounded.drop("ring")), strip="floor(lat / strip_height)")
     crosses_ray = """(e.a.lat > lat) != (e.b.lat > lat)
         AND lon < e.a.lon + try_divide((lat - e.a.lat) * (e.b.lon - e.a.lon), e.b.lat - e.a.lat)"""
-    candidates = probes.join(squares.hint("merge"), ["side", "square_row", "square_col"])
-    inside = candidates.where(f"size(filter(edges, e -> {crosses_ray})) % 2 = 1")
+    with_edges = candidates.join(_edges_by_strip(bounded), ["polygon_id", "strip"])
+    inside = with_edges.where(f"size(filter(edges, e -> {crosses_ray})) % 2 = 1")
     return inside.selectExpr("polygon_id", *points.columns)
 
 
@@ -115,3 +106,30 @@ def area_loss_report(polygons: DataFrame, changes: DataFrame, cells: DataFrame)
     counts = ["n_cells", "n_loss_cells", "loss_km2"]
     report = areas.join(losses, "polygon_id", "left").fillna(0, counts)
     return report.selectExpr("polygon_id", "area_kind", "area_name", *counts, "median_delta", "worst_cell")
+
+
+def _points_in_bounds(points: DataFrame, boxes: DataFrame) -> DataFrame:
+    """A box takes the finest grid of squares that it spans a dozen of, and a point is looked up in every grid."""
+    across = "greatest(east - west, north - south)"
+    fitting = (f"WHEN {across} <= {literal(side * _SQUARES_ACROSS)} THEN {literal(side)}" for side in _SQUARE_SIDES)
+    squares = (
+        derive(boxes, side=f"CASE {' '.join(fitting)} ELSE {literal(_SQUARE_SIDES[-1])} END")
+        .selectExpr("*", "explode(sequence(floor(south / side), floor(north / side))) AS square_row")
+        .selectExpr("*", "explode(sequence(floor(west / side), floor(east / side))) AS square_col")
+    )
+    probes = derive(
+        points.selectExpr("*", f"explode({array_of(_SQUARE_SIDES)}) AS side"),
+        square_row="floor(lat / side)",
+        square_col="floor(lon / side)",
+    )
+    # Spark does not count exploded rows when it decides on a broadcast, hence the hint.
+    near = probes.join(squares.hint("merge"), ["side", "square_row", "square_col"])
+    return near.where("lon BETWEEN west AND east AND lat BETWEEN south AND north")
+
+
+def _edges_by_strip(polygons: DataFrame) -> DataFrame:
+    vertices = polygons.selectExpr("*", "posexplode(ring) AS (i, a)")
+    edges = vertices.selectExpr("polygon_id", "strip_height", "a", "ring[(i + 1) % size(ring)] AS b")
+    strips = "sequence(floor(a.lat / strip_height), floor(b.lat / strip_height))"
+    crossing = edges.selectExpr("*", f"explode({strips}) AS strip")
+    return crossing.groupBy("polygon_id", "strip").agg(*named(edges="collect_list(struct(a, b))"))

@@ -222,7 +222,7 @@ def _cell_blocks(zones: DataFrame, cells: DataFrame) -> DataFrame:
         .groupBy(*block)
         .agg(*named(legend="map_from_entries(collect_set(struct(zone_no, cell_idx)))"))
     )
-    return zones.join(legends.hint("merge"), block).selectExpr(
+    return spread(zones, *block).join(legends.hint("merge"), block).selectExpr(
         *block, "width AS cell_width", "transform(pixels, zone -> try_element_at(legend, zone)) AS cell_pixels"
     )
 

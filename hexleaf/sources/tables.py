@@ -157,7 +157,7 @@ class Table:
         wanted = version.folders if partitions is None else set(partitions) & set(version.folders)
         paths = [f"{self.path}/{folder}" for value in sorted(wanted) for folder in version.folders[value]]
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return self.spark.read.schema(schema).parquet()
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         hidden = {"write", self.partitioning.column} if self.partitioning else {"write"}
         return reader.parquet(*paths).drop(*hidden.difference(schema.names))

@@ -100,6 +100,11 @@ def test_compaction_cuts_a_large_month_into_separate_ranges_of_cells(lake, fragm
     assert (busy["n_rows"], busy["n_cells"], busy["max_files_per_cell"]) == (12_000, 300, 1)
 
 
+def test_an_empty_table_can_be_compacted(spark, lake):
+    lake.silver.replace(silver(spark))
+    assert compaction.compact(lake.silver).isEmpty()
+
+
 def test_compaction_that_would_lose_a_row_is_refused(lake, fragmented, monkeypatch):
     monkeypatch.setattr(compaction, "_clustered", lambda table, files: table.read().where("scene_id != 's7'"))
     with pytest.raises(RuntimeError, match="would change its rows"):
