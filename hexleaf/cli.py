@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from hexleaf import plans
-from hexleaf.config import DEFAULTS, Interval, Settings
+from hexleaf.config import DEFAULTS, MANUAL_RUN, Interval, Settings
 from hexleaf.jobs import catalog, checks, compaction, daily, grid, ingest, silver, warehouse
 from hexleaf.jobs.daily import Feeds
 from hexleaf.jobs.grid import Grid
@@ -22,7 +22,6 @@ from hexleaf.operators.silver import cell_series
 from hexleaf.session import build_session
 from hexleaf.sources.catalog_files import read_stac_items
 from hexleaf.sources.inputs import Inputs
-from hexleaf.sources.run_log import MANUAL_RUN
 from hexleaf.streaming.arrivals import follow_new_scenes
 from hexleaf.streaming.catalog import follow_late_scenes, follow_manifest
 from hexleaf.streaming.change import follow_measurements
@@ -40,6 +39,7 @@ _OPTIONS = {
     "--stac": {"help": "read the catalog from these STAC JSON-lines files instead of catalog_items"},
     "--geotiffs": {"help": "fetch bands from this folder, or from the manifest's 'links', instead of source_blocks"},
     "--day-by-day": {"action": "store_true", "help": "one run per day instead of one for all"},
+    "--days-per-step": {"type": int, "help": "load the archive in steps of this many days instead of at once"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the fact instead of looking back"},
     "--h3": {"action": "store_true", "help": "H3 cells instead of regular hexagons on the tile's map"},
     "--tile": {"action": "append", "help": "only this tile; may be repeated"},
@@ -86,10 +86,10 @@ class Commands:
             outcomes = [daily.run_interval(self.lake, self._feeds(), self._interval())]
         return None if all(outcome.passed for outcome in outcomes if outcome) else CHECKS_FAILED
 
-    @_takes("--stac", "--geotiffs")
+    @_takes("--days-per-step", "--stac", "--geotiffs")
     def backfill(self) -> None:
         """Process the scenes of every date and refresh the warehouse in full."""
-        daily.backfill(self.lake, self._feeds())
+        daily.backfill(self.lake, self._feeds(), self.arguments.days_per_step)
 
     @_takes("--stac")
     def catalog(self) -> None:

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
+# The run id of everything that is started by hand. Such runs are never resumed or summed up as one.
+MANUAL_RUN = "manual"
+
 
 class Interval(NamedTuple):
     """The UTC days from `start` up to, but not including, `end`."""
@@ -12,9 +15,10 @@ class Interval(NamedTuple):
     start: date
     end: date
 
-    def days(self) -> list["Interval"]:
-        starts = (self.start + timedelta(days=n) for n in range((self.end - self.start).days))
-        return [Interval(day, day + timedelta(days=1)) for day in starts]
+    def steps(self, days: int = 1) -> list["Interval"]:
+        """The interval cut into pieces of that many days; the last may be shorter."""
+        starts = (self.start + timedelta(n) for n in range(0, (self.end - self.start).days, days))
+        return [Interval(start, min(start + timedelta(days), self.end)) for start in starts]
 
 
 class Box(NamedTuple):

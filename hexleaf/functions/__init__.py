@@ -1 +1 @@
-"""Scalar expressions. Each takes and returns Spark SQL text, so it fits `selectExpr`, `where` and `spark.sql`."""
+"""Expressions. They take and return Spark SQL text, so they fit `selectExpr`, `where` and `spark.sql` alike."""

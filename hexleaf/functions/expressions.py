@@ -45,7 +45,7 @@ def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
     An expression may use the new columns before it. Names that start with an underscore are intermediate
     steps: they are computed once per row and left out of the result.
     """
-    result = frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+    result = _with_columns(frame, expressions)
     steps = [name for name in expressions if name.startswith("_")]
     return result.drop(*steps) if steps else result
 
@@ -57,5 +57,13 @@ def derive_fenced(frame: DataFrame, /, **expressions: str) -> DataFrame:
     exponential size. Passing the results through a one-row generator stops that, and stays in generated code.
     """
     results = ", ".join(name for name in expressions if not name.startswith("_"))
-    chained = frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
-    return chained.selectExpr(f"* EXCEPT ({', '.join(expressions)})", f"inline(array(struct({results})))")
+    fence = f"inline(array(struct({results})))"
+    return _with_columns(frame, expressions).selectExpr(f"* EXCEPT ({', '.join(expressions)})", fence)
+
+
+def _with_columns(frame: DataFrame, expressions: dict[str, str]) -> DataFrame:
+    """As `withColumns`, but with far fewer calls into the JVM."""
+    aliased = {name: f"{sql} AS `{name}`" for name, sql in expressions.items()}
+    if aliased.keys().isdisjoint(frame.columns):
+        return frame.selectExpr("*", *aliased.values())
+    return frame.selectExpr(*({name: f"`{name}`" for name in frame.columns} | aliased).values())

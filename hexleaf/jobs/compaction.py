@@ -8,7 +8,7 @@ from hexleaf.functions.expressions import derive, named
 from hexleaf.operators.commit_log import files_to_read
 from hexleaf.operators.joins import spread
 from hexleaf.operators.silver import MONTH
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 from hexleaf.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -45,7 +45,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
             raise RuntimeError(f"compacting {table.path} would change its rows; the old files stay in use")
 
     rows = _clustered(table, wanted_files).select(stored.columns)
-    compacted = table.replace(rows, operation="OPTIMIZE", arranged=True, verify=verify)
+    compacted = table.replace(rows, operation="OPTIMIZE", rebalance=False, verify=verify)
     return _report(compacted, before, new_files)
 
 

@@ -10,13 +10,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from hexleaf.config import Interval
+from hexleaf.config import MANUAL_RUN, Interval
 from hexleaf.jobs import catalog, checks, ingest, silver, warehouse
 from hexleaf.jobs.grid import Grid, delivered_grid
 from hexleaf.jobs.lake import Lake
-from hexleaf.operators.catalog import ALL_SCENES, Selection
+from hexleaf.operators.catalog import Selection
 from hexleaf.sources.inputs import Inputs
-from hexleaf.sources.run_log import MANUAL_RUN
 
 
 @dataclass(frozen=True)
@@ -48,13 +47,12 @@ def adopt_history(lake: Lake, inputs: Inputs, with_fact: bool = True) -> None:
 
 def run_interval(lake: Lake, feeds: Feeds, interval: Interval, cutoff: date | None = None) -> checks.Outcome | None:
     """Process the scenes captured in an interval and check the warehouse. Gives None if there were no scenes."""
-    if lake.run_id != MANUAL_RUN:
-        # Only an attempt at the same days may be resumed.
-        lake = replace(lake, run_id=f"{lake.run_id}_{interval.start}_{interval.end}")
+    lake = _for_days(lake, interval)
     _once(lake, "catalog", lambda: catalog.refresh_manifest(lake, feeds.items, feeds.georefs))
     if not catalog.has_work(lake, interval):
         return None
-    process(lake, feeds, Selection(interval), cutoff=cutoff)
+    load_scenes(lake, feeds, Selection(interval))
+    update_models(lake, feeds, cutoff=cutoff)
     return checks.run_checks(lake)
 
 
@@ -64,31 +62,40 @@ def run_day_by_day(lake: Lake, feeds: Feeds, interval: Interval) -> dict[date, c
     The lookback is measured once, at the start, so the result equals that of one run over the whole interval.
     """
     cutoff = warehouse.lookback_cutoff(lake)
-    return {day.start: run_interval(lake, feeds, day, cutoff) for day in interval.days()}
+    return {day.start: run_interval(lake, feeds, day, cutoff) for day in interval.steps()}
 
 
-def backfill(lake: Lake, feeds: Feeds) -> DataFrame:
-    """Process the scenes of every date, refresh the warehouse in full, and return the change table."""
+def backfill(lake: Lake, feeds: Feeds, days_per_step: int | None = None) -> DataFrame:
+    """Process the scenes of every date, refresh the warehouse in full, and return the change table.
+
+    Loading a large archive in steps bounds the shuffle and scratch space, and the work that a stop can undo.
+    """
     _once(lake, "catalog", lambda: catalog.refresh_manifest(lake, feeds.items, feeds.georefs))
-    process(lake, feeds, ALL_SCENES, full_refresh=True)
+    archive = lake.settings.archive
+    for step in archive.steps(days_per_step) if days_per_step else [archive]:
+        load_scenes(_for_days(lake, step), feeds, Selection(step))
+    update_models(lake, feeds, full_refresh=True)
     return lake.model("vegetation_change").read()
 
 
-def process(
-    lake: Lake, feeds: Feeds, selection: Selection, full_refresh: bool = False, cutoff: date | None = None
-) -> None:
-    """Land, measure and merge some scenes of the stored manifest, and bring the warehouse up to date."""
-    cells, zones, neighbours = feeds.grid
-
-    def build_models() -> None:
-        lines = lake.log.lines() if feeds.earlier_log is None else feeds.earlier_log.union(lake.log.lines())
-        warehouse.build_models(lake, cells, neighbours, lines, full_refresh, cutoff)
-
+def load_scenes(lake: Lake, feeds: Feeds, selection: Selection) -> None:
+    """Land some scenes of the stored manifest, measure them, and merge them into silver."""
+    cells, zones, _ = feeds.grid
     _once(lake, "ingest", lambda: ingest.ingest(lake, feeds.provider, selection))
     computed = _once(lake, "silver_compute", lambda: silver.compute(lake, zones, cells, selection))
     # Another run may have staged its rows since this one stopped, so a resumed merge asks for its own.
     _once(lake, "silver_merge", lambda: silver.merge_staged(lake, computed.get("staging_version")))
-    _once(lake, "models", build_models)
+
+
+def update_models(lake: Lake, feeds: Feeds, full_refresh: bool = False, cutoff: date | None = None) -> None:
+    cells, _, neighbours = feeds.grid
+    lines = lake.log.lines() if feeds.earlier_log is None else feeds.earlier_log.union(lake.log.lines())
+    _once(lake, "models", lambda: warehouse.build_models(lake, cells, neighbours, lines, full_refresh, cutoff))
+
+
+def _for_days(lake: Lake, interval: Interval) -> Lake:
+    """Only an attempt at the same days may be resumed, so the days become part of the run id."""
+    return lake if lake.run_id == MANUAL_RUN else replace(lake, run_id=f"{lake.run_id}_{interval.start}_{interval.end}")
 
 
 def _once(lake: Lake, stage: str, work: Callable[[], object]) -> dict:

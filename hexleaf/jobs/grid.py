@@ -13,8 +13,8 @@ from hexleaf.jobs.merging import replace_groups
 from hexleaf.operators import global_grid, grid
 from hexleaf.operators.ordering import running_totals
 from hexleaf.operators.polygons import map_edges
+from hexleaf.scratch import checkpointed
 from hexleaf.sources.inputs import Inputs
-from hexleaf.sources.scratch import checkpointed
 
 
 class Grid(NamedTuple):

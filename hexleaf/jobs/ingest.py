@@ -15,8 +15,8 @@ from hexleaf.operators.inventory import wanted_bands
 from hexleaf.operators.joins import Lookup
 from hexleaf.operators.resample import halve_blocks, join_quarters, raster_extents, trim_halves
 from hexleaf.operators.zonal import UNASSIGNED
+from hexleaf.scratch import checkpointed, temporarily_staged
 from hexleaf.sources import geotiff
-from hexleaf.sources.scratch import checkpointed, temporarily_staged
 
 # Gives the provider's blocks, of a given size, for the missing (scene_id, band, href).
 Provider = Callable[[DataFrame, int], DataFrame]
@@ -101,7 +101,8 @@ def _land(lake: Lake, delivered: DataFrame) -> DataFrame:
         extents = raster_extents(sound, size)
         if extents.count:
             reflectance = join_quarters(trim_halves(sound.where(_IS_FINE), extents, size), size)
-            lake.bronze.append(reflectance.unionByName(distinct_blocks(sound.where(f"NOT {_IS_FINE}"))))
+            classes = distinct_blocks(sound.where(f"NOT {_IS_FINE}"))
+            lake.bronze.append(reflectance.unionByName(classes), extents.rows)
         return extents.rows.select(*RASTER)
 
     halved = halve_blocks(derive(delivered, defect=defect(size)), f"defect IS NULL AND {_IS_FINE}")

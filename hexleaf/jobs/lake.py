@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from hexleaf.config import DEFAULTS, Settings
+from hexleaf.config import DEFAULTS, MANUAL_RUN, Settings
 from hexleaf.operators.silver import MONTH
+from hexleaf.scratch import new_folder
 from hexleaf.sources.block_store import BlockStore
-from hexleaf.sources.run_log import MANUAL_RUN, RunLog
-from hexleaf.sources.scratch import new_folder
+from hexleaf.sources.run_log import RunLog
 from hexleaf.sources.tables import Partitioning, Table
 
 # Tables are partitioned for their writes: a day's scenes touch one month, and a new tile touches one shard.

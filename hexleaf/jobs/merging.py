@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from hexleaf.functions.expressions import named
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 from hexleaf.sources.tables import Table
 
 

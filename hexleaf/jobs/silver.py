@@ -1,12 +1,13 @@
 """Filling silver. Measuring and merging are separate stages, so a failed merge never costs the measuring."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from hexleaf.jobs.lake import Lake
 from hexleaf.jobs.merging import MergeCounts, merge_into
 from hexleaf.operators.blocks import sound_blocks
 from hexleaf.operators.catalog import ALL_SCENES, Selection
-from hexleaf.operators.silver import MEASUREMENT_KEY, current_silver
+from hexleaf.operators.silver import MEASUREMENT_KEY, SILVER_COLUMNS, current_silver
 from hexleaf.operators.zonal import measure_scenes, scenes_on_hand, work_list
 
 
@@ -17,7 +18,7 @@ def adopt_loads(lake: Lake, loads: DataFrame) -> DataFrame:
 
 def stage_loads(lake: Lake, loads: DataFrame) -> DataFrame:
     """Stage measurements that were made elsewhere, for `merge_staged`."""
-    return lake.staging.replace(current_silver(loads))
+    return _stage(lake, current_silver(loads))
 
 
 def compute(lake: Lake, zones: DataFrame, cells: DataFrame, selection: Selection = ALL_SCENES) -> DataFrame:
@@ -38,9 +39,8 @@ def stage_scenes(
     """Replace staging with the measurements of the scenes that have all four bands among these sound blocks."""
     with lake.log.stage("silver_compute", selection.interval) as entry:
         scenes = work_list(selection.of(scenes_on_hand(manifest, blocks)))
-        staging = lake.staging
-        rows = staging.replace(measure_scenes(scenes, blocks, zones, cells))
-        entry.update(scenes=scenes.count, rows_out=rows.count(), staging_version=staging.version().number)
+        rows = _stage(lake, measure_scenes(scenes, blocks, zones, cells))
+        entry.update(scenes=scenes.count, rows_out=rows.count(), staging_version=lake.staging.version().number)
     return rows
 
 
@@ -56,3 +56,8 @@ def replace_with_staged(lake: Lake) -> DataFrame:
     """Replace all of silver, as after a change to the mask. The earlier version stays readable by its number."""
     with lake.log.stage("silver_replace"):
         return lake.silver.replace(lake.staging.read())
+
+
+def _stage(lake: Lake, rows: DataFrame) -> DataFrame:
+    """Staging always has silver's declared columns, so no merge can change them by accident."""
+    return lake.staging.replace(rows.to(StructType.fromDDL(SILVER_COLUMNS)))

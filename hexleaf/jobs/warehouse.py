@@ -9,7 +9,7 @@ from hexleaf.jobs.lake import Lake
 from hexleaf.jobs.merging import merge_into
 from hexleaf.operators import change, runs, star
 from hexleaf.operators.silver import MEASUREMENT_KEY
-from hexleaf.sources.scratch import staged
+from hexleaf.scratch import staged
 
 MODELS = (
     "stg_measurements",

@@ -13,6 +13,9 @@ from hexleaf.functions.expressions import derive, literal, named, one_of
 from hexleaf.functions.spectral import BANDS
 from hexleaf.operators.joins import spread
 
+BLOCK_COLUMNS = "block_row int, block_col int, height int, width int, pixels array<int>"
+BAND_BLOCKS = f"scene_id string, band string, {BLOCK_COLUMNS}"
+
 RASTER = ["scene_id", "band"]
 POSITION = ["block_row", "block_col"]
 BLOCK_KEY = [*RASTER, *POSITION]
@@ -83,9 +86,9 @@ def entry_at(name: str, row: str = "r", col: str = "c") -> str:
     return f"if({col} < {name}_width, get({name}_pixels, {row} * {name}_width + {col}), NULL)"
 
 
-def band_values(bands: Mapping[str, str] = BANDS) -> list[str]:
-    """A column per aligned band with its value at row `r` and column `c` of the block, 0 where it has none."""
-    return [f"coalesce({entry_at(name)}, 0) AS {name}" for name in bands.values()]
+def band_values(bands: Mapping[str, str] = BANDS, row: str = "r") -> list[str]:
+    """A column per aligned band with its value at that row and column `c` of the block, 0 where it has none."""
+    return [f"coalesce({entry_at(name, row)}, 0) AS {name}" for name in bands.values()]
 
 
 def present_positions(aligned: DataFrame, bands: Mapping[str, str] = BANDS) -> DataFrame:

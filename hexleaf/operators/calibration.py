@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from hexleaf.config import DEFAULTS, Settings
 from hexleaf.functions.expressions import array_of, derive, named, one_of
 from hexleaf.functions.numbers import settled
-from hexleaf.operators.change import LABEL_INPUTS, LABELS, change_label
+from hexleaf.operators.change import LABELS, LABEL_INPUTS, change_label
 
 # Candidate values, in hundredths, for the four thresholds of `Settings` that began as guesses.
 CANDIDATES = {

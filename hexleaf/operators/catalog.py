@@ -11,7 +11,7 @@ from hexleaf.functions.spectral import BANDS
 from hexleaf.functions.times import days_of, iso_instant, utc_date, utc_instant, within, year_month
 from hexleaf.operators.joins import spread
 from hexleaf.operators.ordering import OVERALL, latest, summarise, with_overall
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 
 HREFS = {band: f"href_{band.lower()}" for band in BANDS}
 MANIFEST_COLUMNS = ["scene_id", "captured_at", "tile", "cloud_cover", "nodata_pct", *HREFS.values()]

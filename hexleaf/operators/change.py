@@ -12,7 +12,7 @@ from hexleaf.functions.expressions import derive, literal, named, one_of
 from hexleaf.functions.numbers import median, quantile, settled
 from hexleaf.operators.ordering import OVERALL, summarise, with_overall, with_rank
 from hexleaf.operators.star import clear_observations, land_cells
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 
 LABELS = ("conversion", "regional", "rotation_or_stress", "local_unclassified", "stable")
 LABEL_INPUTS = ("delta_summer", "delta_peak", "local_excess", "neighbour_delta_summer")

@@ -12,9 +12,9 @@ from hexleaf.functions.numbers import settled
 from hexleaf.functions.spectral import CLEAR_CLASSES, CLOUD_CLASSES, is_observed
 from hexleaf.operators.blocks import align_bands, band_values, present_positions
 from hexleaf.operators.calibration import reviewed_labels
-from hexleaf.operators.change import LABEL_INPUTS, LABELS
+from hexleaf.operators.change import LABELS, LABEL_INPUTS
 from hexleaf.operators.joins import Lookup
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 
 _ROWS_PER_TRAINING_TASK = 200_000
 _REFLECTANCES = ("green", "red", "nir")

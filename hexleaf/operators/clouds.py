@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame
 from hexleaf.functions.arrays import as_images, as_pixel_lists, lowest_connected
 from hexleaf.functions.expressions import derive, named
 from hexleaf.functions.spectral import CLOUD_CLASSES, SHADOW_CLASS
-from hexleaf.operators.blocks import distinct_blocks
+from hexleaf.operators.blocks import BAND_BLOCKS, distinct_blocks
 from hexleaf.operators.graph import unite_pieces
 from hexleaf.operators.joins import spread
-from hexleaf.sources.inputs import BAND_BLOCKS
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 
 NEAR_CLOUD = "NEAR_CLOUD"
 REGION_PIXELS = 1024

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hexleaf.functions.expressions import derive, literal, named, one_of
 from hexleaf.operators.ordering import number_bucket, running_totals
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 
 PROFILE = {5: "ndvi_may", 6: "ndvi_jun", 7: "ndvi_jul", 8: "ndvi_aug", 9: "ndvi_sep"}
 

@@ -9,7 +9,7 @@ from hexleaf.functions.json_values import json_member, json_objects, json_string
 from hexleaf.functions.keys import file_path_of_key, is_table_file_key, tile_of_key
 from hexleaf.operators.joins import salted_join
 from hexleaf.operators.ordering import latest, running_totals
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 
 _FILE = ["tile", "file_path"]
 _STRETCH = "floor(commit_no / 1024)"

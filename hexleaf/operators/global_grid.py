@@ -17,7 +17,7 @@ from hexleaf.functions.icosahedron import BASE_STEP, OMEGA, STEPS, lattice_scale
 from hexleaf.functions.projection import is_utm, lonlat_to_utm, utm_to_lonlat
 from hexleaf.operators.joins import spread
 from hexleaf.operators.ordering import running_totals
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 
 # H3's digit for each direction of `STEPS`, the directions of a pentagon's five arms, and its radius of the Earth.
 _DIGITS = (4, 6, 2, 3, 1, 5)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from hexleaf.functions.arrays import lowest_connected
 from hexleaf.functions.expressions import derive, named
 from hexleaf.operators.joins import spread
-from hexleaf.sources.scratch import checkpointed, staged
+from hexleaf.scratch import checkpointed, staged
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from hexleaf.functions.spectral import BANDS
 from hexleaf.functions.times import hours_between
 from hexleaf.operators.catalog import CAPTURE_DAY, HREFS
 from hexleaf.operators.ordering import running_totals
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 
 
 def band_uploads(listing: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.hexleaf.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 128 * 2**20

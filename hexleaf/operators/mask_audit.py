@@ -10,7 +10,7 @@ from hexleaf.functions.numbers import median, settled
 from hexleaf.functions.times import within
 from hexleaf.operators.silver import MEASUREMENT_KEY
 from hexleaf.operators.star import land_cells
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 
 
 def paired_readings(loads: DataFrame, version: int, year: int) -> DataFrame:

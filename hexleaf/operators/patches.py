@@ -6,7 +6,7 @@ from hexleaf.functions.expressions import named
 from hexleaf.operators.change import IS_LOSS
 from hexleaf.operators.graph import connected_components, nearest_sources
 from hexleaf.operators.grid import cell_neighbours
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 
 REGION_CELLS = 128
 

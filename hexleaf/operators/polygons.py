@@ -6,7 +6,7 @@ from hexleaf.functions.expressions import array_of, derive, derive_fenced, liter
 from hexleaf.functions.projection import is_utm, lonlat_to_utm, utm_to_lonlat
 from hexleaf.operators.change import IS_LOSS, LOSS_ORDER
 from hexleaf.operators.ordering import summarise
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 
 # Sides, in degrees, of the squares in which points meet polygons, from fine to coarse.
 _SQUARE_SIDES = (1 / 64, 1 / 8, 1.0)

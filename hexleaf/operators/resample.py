@@ -10,7 +10,7 @@ from hexleaf.functions.expressions import derive, named
 from hexleaf.functions.numbers import percent
 from hexleaf.operators.blocks import BLOCK_KEY, CONTENT, RASTER, distinct_blocks, extent
 from hexleaf.operators.joins import Lookup
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 
 
 def halve_image(image: np.ndarray) -> np.ndarray:

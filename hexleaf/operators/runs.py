@@ -5,15 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexleaf.config import DEFAULTS, Settings
+from hexleaf.config import DEFAULTS, MANUAL_RUN, Settings
 from hexleaf.functions.expressions import literal, named
 from hexleaf.functions.json_values import json_number, json_objects, json_string, json_whole_number
 from hexleaf.functions.numbers import settled
 from hexleaf.functions.times import iso_date, iso_instant
 from hexleaf.operators.joins import salted_join
 from hexleaf.operators.ordering import summarise
-from hexleaf.sources.run_log import MANUAL_RUN
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 
 _COUNTERS = ["scenes", "bands_written", "bands_skipped", "rows_out", "rows_updated", "rows_inserted"]
 _ENTRY = json_objects(

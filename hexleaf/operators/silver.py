@@ -7,6 +7,9 @@ from hexleaf.functions.numbers import rounded_percent
 from hexleaf.functions.times import year_month
 from hexleaf.operators.ordering import latest
 
+SILVER_COLUMNS = """scene_id string, cell_idx bigint, tile string, observed_on date, ndvi_mean double, ndvi_std double,
+    ndwi_mean double, pixel_count bigint, observed_count bigint, valid_count bigint, coverage_pct double,
+    clear_pct double, year_month string"""
 MEASUREMENT_KEY = ["scene_id", "cell_idx"]
 MONTH = year_month("observed_on")
 

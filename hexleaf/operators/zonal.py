@@ -13,14 +13,7 @@ from hexleaf.functions.expressions import derive, literal, named, one_of
 from hexleaf.functions.numbers import median, percent
 from hexleaf.functions.spectral import BANDS, WATER_CLASS, is_observed, is_valid, ndvi, ndwi
 from hexleaf.functions.times import in_summer_window
-from hexleaf.operators.blocks import (
-    POSITION,
-    align_bands,
-    band_values,
-    entry_at,
-    present_positions,
-    scenes_with_bands,
-)
+from hexleaf.operators.blocks import POSITION, align_bands, band_values, entry_at, present_positions, scenes_with_bands
 from hexleaf.operators.catalog import CAPTURE_DAY
 from hexleaf.operators.clouds import NEAR_CLOUD, near_cloud_blocks
 from hexleaf.operators.joins import Lookup, salted_join, spread
@@ -154,19 +147,24 @@ def pixel_change(
 ) -> DataFrame:
     """Each pixel's median clear reading in both years over the given scenes, and the difference.
 
-    The scenes of a block position are brought together as blocks, and only then exploded.
+    Scenes are brought together line by line of each block. Lines are as compact as blocks, but many enough to
+    spread even a small tile with very many scenes over the cluster.
     """
     base, target = settings.years
     outlines = _cell_blocks(scenes.restrict(zones, "tile"), cells)
-    stacked = spread(_overlay(scenes, blocks, outlines, BANDS), "tile", *POSITION)
-    exploded = stacked.selectExpr("*", "year(observed_on) AS year", "posexplode(cell_pixels) AS (i, cell_idx)")
-    placed = derive(exploded.where("cell_idx IS NOT NULL"), r="int(i div cell_width)", c="i % cell_width")
+    lines = _overlay(scenes, blocks, outlines, BANDS).selectExpr(
+        "*", "year(observed_on) AS year", "explode(sequence(0, int(size(cell_pixels) / cell_width) - 1)) AS r"
+    )
+    layers = ("cell", *BANDS.values())
+    cut = {f"{name}_pixels": f"slice({name}_pixels, r * {name}_width + 1, {name}_width)" for name in layers}
+    stacked = spread(derive(lines, **cut), "tile", *POSITION, "r")
+    placed = stacked.selectExpr("*", "posexplode(cell_pixels) AS (c, cell_idx)").where("cell_idx IS NOT NULL")
     pixel = ["tile", *POSITION, "r", "c", "cell_idx"]
     figures = {
         **{f"n_{year}": f"count_if(year = {year})" for year in settings.years},
         **{f"ndvi_{year}": median(f"if(year = {year}, clear_ndvi, NULL)") for year in settings.years},
     }
-    clear = _readings(placed, [*pixel, "year"], BANDS).where(is_valid())
+    clear = _readings(placed, [*pixel, "year"], BANDS, row="0").where(is_valid())
     composites = clear.groupBy(*pixel).agg(*named(**figures))
     return composites.selectExpr(
         "tile",
@@ -195,8 +193,8 @@ def _totals(
     return scenes.attach(totals, "scene_no", salt_by=[area])
 
 
-def _readings(placed: DataFrame, keys: Sequence[str], bands: Mapping[str, str]) -> DataFrame:
-    values = placed.selectExpr(*keys, *band_values(bands))
+def _readings(placed: DataFrame, keys: Sequence[str], bands: Mapping[str, str], row: str = "r") -> DataFrame:
+    values = placed.selectExpr(*keys, *band_values(bands, row))
     if not set(BANDS) <= set(bands):
         return values
     return derive(

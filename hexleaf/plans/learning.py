@@ -7,7 +7,7 @@ from hexleaf.operators import calibration, classifiers, clustering
 from hexleaf.operators.joins import Lookup
 from hexleaf.operators.zonal import work_list
 from hexleaf.plans.views import Views
-from hexleaf.sources.scratch import new_folder
+from hexleaf.scratch import new_folder
 
 
 def label_confusion(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

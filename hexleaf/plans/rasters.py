@@ -9,7 +9,7 @@ from hexleaf.operators import clouds, inspection, resample, zonal
 from hexleaf.operators.blocks import block_pixels, distinct_blocks
 from hexleaf.operators.zonal import scenes_on_hand, work_list
 from hexleaf.plans.views import Views
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 
 SAMPLE_WINDOW = PixelWindow(row=20, col=20, height=32, width=32)
 

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hexleaf.sources.folders import Folder
+from hexleaf.files import Folder
 
 _SETTING = "spark.checkpoint.dir"
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexleaf.functions.expressions import derive, one_of
 from hexleaf.functions.keys import scene_day, scene_month
-from hexleaf.sources.inputs import BAND_BLOCKS
+from hexleaf.operators.blocks import BAND_BLOCKS
 from hexleaf.sources.tables import Partitioning, Table
 
 BY_SCENE_MONTH = Partitioning("scene_month", scene_month("scene_id"))
@@ -22,8 +22,10 @@ class BlockStore:
     def replace(self, blocks: DataFrame) -> None:
         self.table.replace(derive(blocks, scene_day=scene_day("scene_id")))
 
-    def append(self, blocks: DataFrame) -> None:
-        self.table.append(derive(blocks, scene_day=scene_day("scene_id")))
+    def append(self, blocks: DataFrame, scenes: DataFrame) -> None:
+        """Add blocks of these scenes. Those of a single month, as in a daily run, need no shuffle into folders."""
+        dated = derive(blocks, scene_day=scene_day("scene_id"))
+        self.table.append(dated, rebalance=len(self.table.partitions_of(scenes)) > 1)
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """All blocks, or only those from the days of the scenes in `near`."""

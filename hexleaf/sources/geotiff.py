@@ -16,14 +16,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hexleaf.config import PixelWindow
+from hexleaf.files import Folder, Stores
 from hexleaf.functions.arrays import as_images
 from hexleaf.functions.expressions import derive, literal, named, one_of
 from hexleaf.functions.georeference import AFFINE
 from hexleaf.functions.spectral import BANDS
-from hexleaf.operators.blocks import CONTENT, POSITION, RASTER, extent
+from hexleaf.operators.blocks import BLOCK_COLUMNS, CONTENT, POSITION, RASTER, extent
 from hexleaf.operators.joins import Lookup, spread
-from hexleaf.sources.folders import Folder, Stores
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 from hexleaf.sources.tiff_format import decode_tile, encode_tile, header_bytes, read_header
 
 BAND_FILE = "concat('scene_id=', url_encode(scene_id), '/', url_encode(band), '.tif')"
@@ -32,7 +32,6 @@ ZONE_FILE = "concat('tile=', url_encode(tile), '/zones.tif')"
 _HEADER = f"""height int, width int, sample_type string, nodata int, epsg int,
     {", ".join(f"{name} double" for name in AFFINE)}, tile_height int, tile_width int, compression int,
     predictor int, offsets array<bigint>, byte_counts array<bigint>"""
-_BLOCK = "block_row int, block_col int, height int, width int, pixels array<int>"
 _PIXELS_PER_BATCH = 2**22
 
 
@@ -106,7 +105,7 @@ def read_blocks(files: DataFrame, size: int, window: PixelWindow | None = None)
                         yield {**{name: tile[name] for name in keys.names}, **block}
 
     dealt = spread(tiles, "path", "top").sortWithinPartitions("path", "offset")
-    schema = StructType([*keys, *StructType.fromDDL(_BLOCK)]).toNullable()
+    schema = StructType([*keys, *StructType.fromDDL(BLOCK_COLUMNS)]).toNullable()
     return _map_to_rows(dealt, decode, schema, max(1, _PIXELS_PER_BATCH // size**2))
 
 

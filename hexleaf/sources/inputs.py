@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hexleaf.functions.expressions import derive
 from hexleaf.functions.georeference import AFFINE
 from hexleaf.functions.numbers import finite
-
-_BLOCK = "block_row int, block_col int, height int, width int, pixels array<int>"
-BAND_BLOCKS = f"scene_id string, band string, {_BLOCK}"
+from hexleaf.operators.blocks import BAND_BLOCKS, BLOCK_COLUMNS
 
 SCHEMAS = {
     "tile_georefs": """
@@ -22,7 +20,7 @@ SCHEMAS = {
         assets map<string, struct<href: string>>""",
     "source_blocks": BAND_BLOCKS,
     "bronze_blocks": BAND_BLOCKS,
-    "zone_blocks": f"tile string, {_BLOCK}",
+    "zone_blocks": f"tile string, {BLOCK_COLUMNS}",
     "grid_cells": """
         cell_idx bigint, tile string, zone_no int, hex_q int, hex_r int, lat double, lon double,
         area_km2 double, pixels_in_tile bigint, water_pct double""",

@@ -12,13 +12,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hexleaf.config import Interval
+from hexleaf.config import MANUAL_RUN, Interval
+from hexleaf.files import Folder
 from hexleaf.functions.expressions import literal
-from hexleaf.sources.folders import Folder
 from hexleaf.sources.inputs import SCHEMAS
 
-MANUAL_RUN = "manual"
-
 # Lines read from files are numbered from here, clear of the ids in an imported log table.
 _FIRST_LINE_ID = 2**62
 

@@ -19,8 +19,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hexleaf.files import Folder
 from hexleaf.functions.expressions import derive
-from hexleaf.sources.folders import Folder
 
 _WHOLE_TABLE = ""
 
@@ -95,12 +95,12 @@ class Table:
         *,
         operation: str = "WRITE",
         metrics: dict[str, int] | None = None,
-        arranged: bool = False,
+        rebalance: bool = True,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Replace some partitions, or else all rows and the schema, and return the table as stored.
 
-        `arranged` rows are already split and sorted as their files should be. `verify` sees the written rows
+        Without `rebalance`, every task writes its own rows to their folders. `verify` sees the written rows
         before anyone else does, and stops the change by raising.
         """
         current = self._current()
@@ -109,17 +109,17 @@ class Table:
         else:
             schema = _widened(StructType.fromJson(current.schema), rows.schema, allow_new_columns=True)
             kept = {value: paths for value, paths in current.folders.items() if value not in partitions}
-        written = self._write(rows, arranged)
+        written = self._write(rows, rebalance)
         if verify:
             verify(self._scan(Version(current.number + 1, operation, {}, schema.jsonValue(), written)))
         return self._publish(current, operation, metrics or {}, schema, kept, written)
 
-    def append(self, rows: DataFrame, allow_new_columns: bool = False) -> DataFrame:
+    def append(self, rows: DataFrame, allow_new_columns: bool = False, rebalance: bool = True) -> DataFrame:
         """Add rows without rewriting older ones, which read null in a new column. Conflicts add nothing."""
         current = self._current()
         is_new = current is _BEFORE_FIRST_WRITE
         schema = _widened(StructType.fromJson(current.schema), rows.schema, allow_new_columns or is_new)
-        return self._publish(current, "APPEND", {}, schema, current.folders, self._write(rows, arranged=False))
+        return self._publish(current, "APPEND", {}, schema, current.folders, self._write(rows, rebalance))
 
     @cached_property
     def _folder(self) -> Folder:
@@ -128,16 +128,16 @@ class Table:
     def _current(self) -> Version:
         return self.version() if self.exists() else _BEFORE_FIRST_WRITE
 
-    def _write(self, rows: DataFrame, arranged: bool) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, list[str]]:
         """Write to a new folder and return its subfolder for each partition value."""
         folder = f"data/write=w{uuid4().hex}"
         levels = [self.partitioning.column] if self.partitioning else []
         if levels and levels[0] not in rows.columns:
             rows = derive(rows, **{levels[0]: self.partitioning.sql})
-        if levels and not arranged:
+        if levels and rebalance:
             # Rebalancing packs small partitions into one task and splits a large one over many.
             rows = rows.hint("rebalance", *levels)
-        if self.sort_by and not arranged:
+        if self.sort_by:
             rows = rows.sortWithinPartitions(*levels, *self.sort_by)
         rows.write.partitionBy(*levels).parquet(f"{self.path}/{folder}", compression="zstd")
         if not levels:

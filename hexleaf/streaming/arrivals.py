@@ -5,11 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hexleaf.config import MANUAL_RUN
 from hexleaf.jobs import checks, daily
 from hexleaf.jobs.lake import Lake
 from hexleaf.operators.catalog import CAPTURE_DAY, Selection
-from hexleaf.sources.run_log import MANUAL_RUN
-from hexleaf.sources.scratch import checkpointed
+from hexleaf.scratch import checkpointed
 from hexleaf.streaming.catalog import update_manifest
 from hexleaf.streaming.runner import follow
 
@@ -27,7 +27,8 @@ def follow_new_scenes(lake: Lake, feeds: daily.Feeds, every: str | None = None)
         scenes = selection.of(update_manifest(lake, batch, feeds.georefs))
         oldest = scenes.selectExpr(f"min({CAPTURE_DAY})").first()[0]
         if oldest:
-            daily.process(lake, feeds, selection, cutoff=oldest)
+            daily.load_scenes(lake, feeds, selection)
+            daily.update_models(lake, feeds, cutoff=oldest)
             checks.run_checks(lake)
 
     return follow(lake, "new_scenes", feeds.items, apply, every)

@@ -9,8 +9,8 @@ from hexleaf.operators.blocks import BLOCK_KEY, distinct_blocks, sound_blocks, u
 from hexleaf.operators.inventory import scene_landings
 from hexleaf.operators.silver import MEASUREMENT_KEY
 from hexleaf.operators.zonal import measure_scenes, scenes_on_hand, work_list
+from hexleaf.scratch import checkpointed
 from hexleaf.sources.block_store import BY_SCENE_MONTH, BlockStore
-from hexleaf.sources.scratch import checkpointed
 from hexleaf.sources.tables import Table
 from hexleaf.streaming.runner import follow
 
@@ -48,7 +48,7 @@ def follow_blocks(
 
     def keep(batch: DataFrame) -> None:
         blocks = distinct_blocks(sound_blocks(batch, size))
-        arrived.append(blocks.join(arrived.read(near=batch), BLOCK_KEY, "left_anti"))
+        arrived.append(blocks.join(arrived.read(near=batch), BLOCK_KEY, "left_anti"), batch)
 
     def apply(batch: DataFrame) -> None:
         touched, *_ = lake.together(

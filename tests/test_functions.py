@@ -102,6 +102,6 @@ def test_other_coordinate_systems_give_null_and_results_can_be_filtered(spark):
 def test_settings_are_read_from_toml_and_validated():
     settings = Settings.from_toml("block_size = 512\narchive = [2024-01-01, 2025-01-01]\nsummer_first_day = [6, 1]")
     assert (settings.block_size, settings.summer_first_day) == (512, (6, 1))
-    assert settings.archive.days()[-1] == Interval(date(2024, 12, 31), date(2025, 1, 1))
+    assert settings.archive.steps(5)[-1] == Interval(date(2024, 12, 31), date(2025, 1, 1))
     with pytest.raises(ValueError, match="even"):
         Settings(block_size=33)

@@ -59,12 +59,12 @@ def test_a_stopped_backfill_resumes_with_its_own_staged_rows(lake, inputs, monke
     daily.adopt_history(lake, inputs, with_fact=False)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(silver, "merge_into", fail)
-        daily.backfill(lake, feeds)
+        daily.backfill(lake, feeds, days_per_step=365)
     lake.staging.replace(lake.staging.read().limit(0))
 
-    assert_same_rows(daily.backfill(lake, feeds), expected("backfill_to_change", inputs))
-    assert logged(lake, "silver_compute", "status") == [("ok",)]
-    assert logged(lake, "silver_merge", "status") == [("error",), ("ok",)]
+    assert_same_rows(daily.backfill(lake, feeds, days_per_step=365), expected("backfill_to_change", inputs))
+    assert logged(lake, "silver_compute", "status") == [("ok",), ("ok",)]
+    assert logged(lake, "silver_merge", "status") == [("error",), ("ok",), ("ok",)]
     assert tuples(warehouse.sql(lake, "SELECT min(loss_rank) FROM vegetation_change")) == [(1,)]
 
 

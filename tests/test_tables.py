@@ -90,7 +90,7 @@ def test_the_lookback_misses_old_rows_until_a_full_refresh(spark, lake):
 def fragmented(spark, lake):
     busy = (load(f"s{scene}", cell, ndvi=hash((scene, cell)) % 997 / 997) for scene in range(40) for cell in range(300))
     rows = silver(spark, *busy, load("quiet", 1, "2025-01-01"))
-    return lake.silver.replace(rows.repartition(6, "scene_id"), arranged=True)
+    return lake.silver.replace(rows.repartition(6, "scene_id"), rebalance=False)
 
 
 def test_compaction_cuts_a_large_month_into_separate_ranges_of_cells(lake, fragmented):
