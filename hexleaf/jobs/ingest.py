@@ -4,16 +4,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from hexleaf.functions.expressions import derive, named, one_of
+from hexleaf.functions.expressions import derive, named
 from hexleaf.functions.georeference import AFFINE
-from hexleaf.functions.spectral import REFLECTANCE_BANDS
 from hexleaf.jobs.lake import Lake
 from hexleaf.jobs.merging import add_missing
 from hexleaf.operators.blocks import BLOCK_KEY, RASTER, defect, distinct_blocks, sound_blocks
 from hexleaf.operators.catalog import ALL_SCENES, Selection
 from hexleaf.operators.inventory import wanted_bands
 from hexleaf.operators.joins import Lookup
-from hexleaf.operators.resample import halve_blocks, join_quarters, raster_extents, trim_halves
+from hexleaf.operators.resample import IS_FINE_BAND, halve_blocks, raster_extents, to_tile_grid
 from hexleaf.operators.zonal import UNASSIGNED
 from hexleaf.scratch import checkpointed, temporarily_staged
 from hexleaf.sources import geotiff
@@ -21,8 +20,6 @@ from hexleaf.sources import geotiff
 # Gives the provider's blocks, of a given size, for the missing (scene_id, band, href).
 Provider = Callable[[DataFrame, int], DataFrame]
 
-_IS_FINE = one_of("band", REFLECTANCE_BANDS)
-
 
 def from_table(blocks: DataFrame) -> Provider:
     return lambda missing, size: Lookup(missing.select(*RASTER)).restrict(blocks, *RASTER)
@@ -96,17 +93,14 @@ def _land(lake: Lake, delivered: DataFrame) -> DataFrame:
     The provider is read exactly once, and reflectance is halved on the way, before it is stored or shuffled.
     """
     size = lake.settings.block_size
-
-    def append(sound: DataFrame) -> DataFrame:
-        extents = raster_extents(sound, size)
-        if extents.count:
-            reflectance = join_quarters(trim_halves(sound.where(_IS_FINE), extents, size), size)
-            classes = distinct_blocks(sound.where(f"NOT {_IS_FINE}"))
-            lake.bronze.append(reflectance.unionByName(classes), extents.rows)
-        return extents.rows.select(*RASTER)
-
-    halved = halve_blocks(derive(delivered, defect=defect(size)), f"defect IS NULL AND {_IS_FINE}")
+    halved = halve_blocks(derive(delivered, defect=defect(size)), f"defect IS NULL AND {IS_FINE_BAND}")
     with temporarily_staged(halved) as fetched:
+        sound, unsound = fetched.where("defect IS NULL").drop("defect"), fetched.where("defect IS NOT NULL")
         # The quarantine comes first: once a band has landed, no later run looks at its source again.
-        add_missing(lake.quarantine("source_blocks"), distinct_blocks(fetched.where("defect IS NOT NULL")), BLOCK_KEY)
-        return append(fetched.where("defect IS NULL").drop("defect"))
+        extents, _ = lake.together(
+            lambda: raster_extents(sound, size),
+            lambda: add_missing(lake.quarantine("source_blocks"), distinct_blocks(unsound), BLOCK_KEY),
+        )
+        if extents.count:
+            lake.bronze.append(to_tile_grid(sound, extents, size), extents.rows)
+    return extents.rows.select(*RASTER)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hexleaf.config import PixelWindow
-from hexleaf.functions.expressions import derive, named
+from hexleaf.functions.expressions import derive, literal, named
 from hexleaf.functions.numbers import percent
 from hexleaf.functions.spectral import SCENE_CLASSES, class_name, ndvi
 from hexleaf.operators.blocks import (
@@ -17,6 +17,9 @@ from hexleaf.operators.blocks import (
     present_positions,
     scenes_with_bands,
 )
+from hexleaf.operators.joins import Lookup
+from hexleaf.operators.resample import IS_FINE_BAND, halve_blocks, raster_extents, to_tile_grid
+from hexleaf.scratch import checkpointed
 
 
 def describe_rasters(
@@ -136,6 +139,28 @@ def zero_report(blocks: DataFrame, size: int) -> DataFrame:
     return lines.groupBy(*RASTER).agg(*named(**figures))
 
 
+def bronze_drift(source: DataFrame, bronze: DataFrame, size: int) -> DataFrame:
+    """Compare each landed band with what landing it again would give. Absent pixels count as nodata."""
+    shared = Lookup(bronze.select(*RASTER).distinct().join(source.select(*RASTER).distinct(), RASTER))
+    halved = checkpointed(halve_blocks(shared.restrict(source, *RASTER), IS_FINE_BAND))
+    versions = {
+        "landed": shared.restrict(bronze, *RASTER),
+        "offered": to_tile_grid(halved, raster_extents(halved, size), size),
+    }
+    landed, offered = (derive(rows, name="band", band=literal(version)) for version, rows in versions.items())
+    layers = {version: version for version in versions}
+    aligned = align_bands(landed.unionByName(offered), layers, keep=["name"])
+    pixels = present_positions(aligned, layers).selectExpr("scene_id", "name AS band", *band_values(layers))
+    return pixels.groupBy(*RASTER).agg(
+        *named(
+            landed_pixels="count_if(landed != 0)",
+            offered_pixels="count_if(offered != 0)",
+            changed_pixels="count_if(landed != offered)",
+            max_difference="max(abs(bigint(landed) - offered))",
+        )
+    )
+
+
 def pixel_totals(blocks: DataFrame, key: str) -> DataFrame:
     """The number and sum of the non-zero pixels under each key: a checksum for distinct blocks."""
     pixels = blocks.selectExpr(key, "explode(pixels) AS value").groupBy(key)

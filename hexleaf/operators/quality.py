@@ -13,6 +13,7 @@ from hexleaf.functions.expressions import derive, literal, named, one_of
 from hexleaf.functions.numbers import settled
 from hexleaf.functions.times import within
 from hexleaf.operators.joins import Lookup, salted_join
+from hexleaf.operators.silver import MEASUREMENT_KEY
 
 Models = Mapping[str, DataFrame]
 
@@ -125,6 +126,23 @@ def fact_violations(
     )
 
 
+def fact_drift(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """The keys at which a stored fact differs from a full refresh, as 'missing', 'stale' or 'obsolete'."""
+    content = f"struct({', '.join(name for name in refreshed.columns if name not in MEASUREMENT_KEY)})"
+    have = stored.selectExpr(*MEASUREMENT_KEY, f"{content} AS have")
+    want = refreshed.selectExpr(*MEASUREMENT_KEY, f"{content} AS want")
+    return (
+        have.join(want, MEASUREMENT_KEY, "full")
+        .where("have IS DISTINCT FROM want")
+        .selectExpr(
+            *MEASUREMENT_KEY,
+            "coalesce(want.tile, have.tile) AS tile",
+            "coalesce(want.observed_on, have.observed_on) AS observed_on",
+            "CASE WHEN have IS NULL THEN 'missing' WHEN want IS NULL THEN 'obsolete' ELSE 'stale' END AS drift",
+        )
+    )
+
+
 def misdeclared_scenes(scenes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Scenes whose pixels contradict the share of nodata that the catalog declares."""
     gap = settled("abs(100 - measured_coverage_pct - declared_nodata_pct)")

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexleaf.functions.arrays import as_images, as_pixel_lists
-from hexleaf.functions.expressions import derive, named
+from hexleaf.functions.expressions import derive, named, one_of
 from hexleaf.functions.numbers import percent
+from hexleaf.functions.spectral import REFLECTANCE_BANDS
 from hexleaf.operators.blocks import BLOCK_KEY, CONTENT, RASTER, distinct_blocks, extent
 from hexleaf.operators.joins import Lookup
 from hexleaf.scratch import checkpointed
 
+# The provider delivers reflectance at twice the resolution of the scene classes and of the tile.
+IS_FINE_BAND = one_of("band", REFLECTANCE_BANDS)
+
 
 def halve_image(image: np.ndarray) -> np.ndarray:
     """The mean of the non-zero values in each 2 x 2 square, rounded half to even.
@@ -98,6 +102,12 @@ def join_quarters(quarters: DataFrame, size: int) -> DataFrame:
     return fours.selectExpr(*BLOCK_KEY, "height", "width", f"flatten(flatten({lines})) AS pixels")
 
 
+def to_tile_grid(blocks: DataFrame, extents: Lookup, size: int) -> DataFrame:
+    """Distinct, full-size blocks on the tile's pixel grid, from sound blocks whose fine bands have been halved."""
+    reflectance = join_quarters(trim_halves(blocks.where(IS_FINE_BAND), extents, size), size)
+    return reflectance.unionByName(distinct_blocks(blocks.where(f"NOT {IS_FINE_BAND}")))
+
+
 def overview(blocks: DataFrame, size: int, factor: int = 10) -> DataFrame:
     """Every `factor`-th pixel of every `factor`-th row of sound blocks, with each overview's share of zeros."""
 

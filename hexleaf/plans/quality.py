@@ -8,6 +8,7 @@ from hexleaf.jobs.lake import Lake
 from hexleaf.jobs.warehouse import store_stage_runs
 from hexleaf.operators import quality, runs
 from hexleaf.operators.blocks import BLOCK_KEY
+from hexleaf.plans import loading
 from hexleaf.plans.views import Views
 from hexleaf.plans.warehouse import new_warehouse
 
@@ -30,6 +31,12 @@ def fact_violations(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return quality.fact_violations(views.fact, views.cells, views.manifest, settings)
 
 
+def fact_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows that the incremental update of the fact gets wrong, which tells when a full refresh is due."""
+    updated = loading.fact_incremental(spark, data_dir, settings)
+    return quality.fact_drift(updated, Views(spark, data_dir, settings).fact)
+
+
 def check_duplicate_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keys that the raw deliveries hold more than once, found before they reach a merge."""
     views = Views(spark, data_dir, settings)

@@ -58,6 +58,12 @@ def scene_zero_report(spark: SparkSession, data_dir: str, settings: Settings = D
     return inspection.zero_report(Views(spark, data_dir, settings).bronze, settings.block_size)
 
 
+def bronze_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How far each landed band differs from what the provider offers now, since ingest never fetches it again."""
+    views = Views(spark, data_dir, settings)
+    return inspection.bronze_drift(views.source, views.bronze, settings.block_size)
+
+
 def zonal_water_share(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cell's water share in every landed scene, to see whether its land flag hangs on the scene chosen."""
     views = Views(spark, data_dir, settings)
