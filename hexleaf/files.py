@@ -1,12 +1,19 @@
 """Plain files: small control files for the application, and raster files for its tasks."""
 
+import time
 from collections.abc import Iterable
+from contextlib import AbstractContextManager, nullcontext
+from http import HTTPStatus
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.request import Request, urlopen
 from uuid import uuid4
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_RETRY_PAUSES_SECONDS = (1, 5, 25)
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store, resolved as Spark resolves it."""
@@ -71,7 +78,10 @@ class Stores:
         store, path = self._locate(uri)
         return store.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
-    def open(self, uri: str) -> pa.NativeFile:
+    def open(self, uri: str) -> AbstractContextManager:
+        """A file to read byte ranges from with `read_at`. Web links can be read too."""
+        if uri.startswith(("https://", "http://")):
+            return nullcontext(_WebFile(uri))
         store, path = self._locate(uri)
         return store.open_input_file(path)
 
@@ -95,3 +105,26 @@ class Stores:
             self._connected[root] = fs.FileSystem.from_uri(root)
         store, prefix = self._connected[root]
         return store, f"{prefix.rstrip('/')}/{path}"
+
+
+class _WebFile:
+    def __init__(self, url: str) -> None:
+        self._url = url
+
+    def read_at(self, size: int, offset: int) -> bytes:
+        """Fetch a byte range. Passing failures are retried here, because a task retry would fetch much more."""
+        if size == 0:
+            return b""
+        request = Request(self._url, headers={"Range": f"bytes={offset}-{offset + size - 1}"})
+        for pause in (*_RETRY_PAUSES_SECONDS, None):
+            try:
+                with urlopen(request, timeout=60) as response:
+                    if response.status != HTTPStatus.PARTIAL_CONTENT:
+                        raise ValueError("the server does not serve byte ranges")
+                    return response.read()
+            except (OSError, HTTPException) as error:
+                if isinstance(error, HTTPError) and error.code == HTTPStatus.NOT_FOUND:
+                    raise FileNotFoundError(self._url) from error
+                if pause is None:
+                    raise
+                time.sleep(pause)

@@ -38,6 +38,4 @@ def quantile(value: str, fraction: float) -> str:
 
 
 def median(value: str) -> str:
-    """`quantile` at one half."""
-    values = f"sort_array(collect_list({value}))"
-    return f"((get({values}, shiftright(size({values}) - 1, 1)) + get({values}, shiftright(size({values}), 1))) / 2)"
+    return quantile(value, 0.5)

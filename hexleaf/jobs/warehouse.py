@@ -8,6 +8,7 @@ from hexleaf.functions.expressions import literal
 from hexleaf.jobs.lake import Lake
 from hexleaf.jobs.merging import merge_into
 from hexleaf.operators import change, runs, star
+from hexleaf.operators.ordering import hot_keys
 from hexleaf.operators.silver import MEASUREMENT_KEY
 from hexleaf.scratch import staged
 
@@ -51,7 +52,8 @@ def build_models(
             lambda: store("dim_region", star.dim_region(store("stg_cells", cells), settings)),
             lambda: store("stg_neighbours", neighbours),
         )
-        composite = store("cell_year_composite", change.cell_year_composite(fact, regions, settings))
+        hot_cells = hot_keys(fact, "cell_idx")
+        composite = store("cell_year_composite", change.cell_year_composite(fact, regions, hot_cells, settings))
         store_change(lake, change.label_changes(composite, regions, pairs, settings))
 
     with lake.log.stage("models"):

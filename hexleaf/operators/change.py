@@ -1,16 +1,17 @@
 """Where vegetation decreased between two summers, and what kind of change it was.
 
-Medians here are exact, and their groups cannot be hot. A cell has six neighbours. And every scene gives one row to
-each cell of its tile, so even the busiest tile is spread evenly over its cells, at a few hundred rows per cell and
-year. Groups without such a bound, like tiles, go through `ordering.summarise`.
+Quantiles here are exact. A cell normally has a few hundred readings a year; `hot_cells`, from `ordering.hot_keys`,
+names those with too many for one task.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from hexleaf.config import DEFAULTS, Settings
 from hexleaf.functions.expressions import derive, literal, named, one_of
-from hexleaf.functions.numbers import median, quantile, settled
-from hexleaf.operators.ordering import OVERALL, summarise, with_overall, with_rank
+from hexleaf.functions.numbers import median, settled
+from hexleaf.operators.ordering import OVERALL, Quantile, summarise, summarise_many, with_overall, with_rank
 from hexleaf.operators.star import clear_observations, land_cells
 from hexleaf.scratch import checkpointed
 
@@ -22,21 +23,22 @@ IS_LOSS = "label != 'stable'"
 LOSS_ORDER = f"coalesce({settled('delta_summer')}, double('inf'))"
 
 
-def cell_year_composite(fact: DataFrame, regions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def cell_year_composite(
+    fact: DataFrame, regions: DataFrame, hot_cells: Collection[int], settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per land cell and year, the typical summer reading and the peak of the growing season.
 
     The median shrugs off haze that the cloud mask missed. The peak tells a rotated crop, which still greens at
     some point, from a building site, which does not. Land is selected last, when few rows are left to join.
     """
-    # A median cannot be reduced before the shuffle, and bare rows are cheaper to send than partial lists.
-    years = clear_observations(fact, settings).repartition("cell_idx").groupBy("cell_idx", "year")
-    composite = years.agg(
-        *named(
-            ndvi_summer_median=median("if(in_summer_window, ndvi_mean, NULL)"),
-            n_summer_obs="count_if(in_summer_window)",
-            ndvi_season_p90=quantile("if(in_growing_season, ndvi_mean, NULL)", 0.9),
-            n_season_obs="count_if(in_growing_season)",
-        )
+    composite = summarise_many(
+        clear_observations(fact, settings),
+        ["cell_idx", "year"],
+        hot_cells,
+        ndvi_summer_median=Quantile("if(in_summer_window, ndvi_mean, NULL)"),
+        n_summer_obs="count_if(in_summer_window)",
+        ndvi_season_p90=Quantile("if(in_growing_season, ndvi_mean, NULL)", 0.9),
+        n_season_obs="count_if(in_growing_season)",
     )
     return composite.join(land_cells(regions), "cell_idx", "left_semi")
 
@@ -60,7 +62,7 @@ def year_over_year(composite: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 
 def neighbour_context(deltas: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """The median change around each cell, which tells a regional drop from a local one."""
+    """The median change of each cell's six neighbours, which tells a regional drop from a local one."""
     around = neighbours.join(deltas.selectExpr("cell_idx AS neighbour_idx", "delta_summer"), "neighbour_idx")
     return around.groupBy("cell_idx").agg(
         *named(neighbour_delta_summer=median("delta_summer"), n_neighbours="count(*)")
@@ -141,15 +143,19 @@ def change_summary(changes: DataFrame) -> DataFrame:
     return complete.selectExpr("tile", "n_cells", *quantiles, *counts)
 
 
-def water_change(fact: DataFrame, cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def water_change(
+    fact: DataFrame, cells: DataFrame, hot_cells: Collection[int], settings: Settings = DEFAULTS
+) -> DataFrame:
     """Cells, land or not, that flooded or dried, judged by the sign of their summer water index."""
     base, target = settings.years
     summers = clear_observations(fact, settings).where(f"in_summer_window AND {one_of('year', settings.years)}")
-    medians = summers.repartition("cell_idx").groupBy("cell_idx").agg(
-        *named(
-            **{f"ndwi_{year}": median(f"if(year = {year}, ndwi_mean, NULL)") for year in settings.years},
-            **{f"n_{year}": f"count(if(year = {year}, ndwi_mean, NULL))" for year in settings.years},
-        )
+    readings = {year: f"if(year = {year}, ndwi_mean, NULL)" for year in settings.years}
+    medians = summarise_many(
+        summers,
+        ["cell_idx"],
+        hot_cells,
+        **{f"ndwi_{year}": Quantile(reading) for year, reading in readings.items()},
+        **{f"n_{year}": f"count({reading})" for year, reading in readings.items()},
     )
     seen = medians.where(f"least(n_{base}, n_{target}) >= {settings.min_summer_observations}")
     return seen.join(cells, "cell_idx").selectExpr(

@@ -1,10 +1,12 @@
 """Kinds of land, found without labels from the shape of each cell's growing season."""
 
 import calendar
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from hexleaf.functions.expressions import derive, literal, named, one_of
+from hexleaf.functions.numbers import median
 from hexleaf.operators.ordering import number_bucket, running_totals
 from hexleaf.scratch import checkpointed
 
@@ -20,8 +22,10 @@ Centre = list[float]
 
 def season_profiles(points: DataFrame) -> DataFrame:
     """Each cell's median reading in each month from May to September, for the cells that have all five."""
-    medians = {name: f"median(if(month(observed_on) = {month}, ndvi, NULL))" for month, name in PROFILE.items()}
-    return points.where(one_of("month(observed_on)", PROFILE)).groupBy("cell_idx").agg(*named(**medians)).dropna()
+    medians = {name: median(f"if(month(observed_on) = {month}, ndvi, NULL)") for month, name in PROFILE.items()}
+    # There is at most one point per cell and day, so no group is large.
+    cells = points.where(one_of("month(observed_on)", PROFILE)).repartition("cell_idx").groupBy("cell_idx")
+    return cells.agg(*named(**medians)).dropna()
 
 
 def cluster_profiles(profiles: DataFrame, count: int = 5, tolerance: float = 0.01) -> DataFrame:
@@ -35,17 +39,28 @@ def cluster_profiles(profiles: DataFrame, count: int = 5, tolerance: float = 0.0
     centres = _july_groups(profiles, count)
     if not centres:
         return derive(profiles, cluster_no="int(NULL)", distance="double(NULL)")
-    previous = None
-    while True:
-        placed = derive(profiles, cluster=_nearest(centres), before=_nearest(previous or centres))
-        figures = named(mean=_MEAN, cells="count(*)", moved="count_if(cluster != before)")
-        clusters = sorted(placed.groupBy("cluster").agg(*figures).collect())
-        if previous and sum(c.moved for c in clusters) <= tolerance * sum(c.cells for c in clusters):
-            return _numbered(derive(profiles, cluster=_nearest(previous)), centres)
-        means = [cluster.mean for cluster in clusters]
-        outlier = _farthest(placed, centres) if len(means) < count else None
-        is_same_set = len(means) == len(centres) and outlier is None
-        previous, centres = centres if is_same_set else None, means + ([outlier] if outlier else [])
+    centres = _with_members(profiles, centres, count)
+    means = _step(profiles, centres, centres).means
+    while (step := _step(profiles, means, centres)).moved_share > tolerance:
+        if len(step.means) == len(means):
+            centres, means = means, step.means
+        else:
+            centres = _with_members(profiles, step.means, count)
+            means = _step(profiles, centres, centres).means
+    return _numbered(derive(profiles, cluster=_nearest(centres)), means)
+
+
+class _Step(NamedTuple):
+    means: list[Centre]
+    moved_share: float
+
+
+def _step(profiles: DataFrame, centres: list[Centre], earlier: list[Centre]) -> _Step:
+    """Give each profile to its nearest centre: the means of those that got any, and how many changed cluster."""
+    placed = derive(profiles, cluster=_nearest(centres), before=_nearest(earlier))
+    figures = named(mean=_MEAN, cells="count(*)", moved="count_if(cluster != before)")
+    clusters = sorted(placed.groupBy("cluster").agg(*figures).collect())
+    return _Step([c.mean for c in clusters], sum(c.moved for c in clusters) / sum(c.cells for c in clusters))
 
 
 def _july_groups(profiles: DataFrame, count: int) -> list[Centre]:
@@ -55,16 +70,20 @@ def _july_groups(profiles: DataFrame, count: int) -> list[Centre]:
     return [group.mean for group in sorted(groups.collect())]
 
 
-def _farthest(placed: DataFrame, centres: list[Centre]) -> Centre | None:
-    """A centre for an empty cluster: the worst-fitting profile of any cluster that holds different profiles."""
+def _with_members(profiles: DataFrame, centres: list[Centre], count: int) -> list[Centre]:
+    """Swap centres that attract nothing for the worst-fitting profiles, until there are `count` or none is left."""
     profile = f"array({', '.join(_COLUMNS)})"
-    clusters = placed.groupBy("cluster").agg(
-        *named(
+    while True:
+        figures = named(
             is_mixed=" OR ".join(f"max({name}) - min({name}) > 1e-12" for name in _COLUMNS),
             worst=f"max(struct({_distances(centres)}[cluster] AS distance, {profile} AS profile))",
         )
-    )
-    return clusters.where("is_mixed").selectExpr("max(worst).profile").first()[0]
+        clusters = sorted(derive(profiles, cluster=_nearest(centres)).groupBy("cluster").agg(*figures).collect())
+        centres = [centres[c.cluster] for c in clusters]
+        misfits = [c.worst for c in clusters if c.is_mixed]
+        if len(centres) == count or not misfits:
+            return centres
+        centres.append(max(misfits).profile)
 
 
 def _numbered(placed: DataFrame, means: list[Centre]) -> DataFrame:

@@ -1,13 +1,15 @@
 """What cloud masking did to the readings: silver as it was before the mask, against silver today."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from hexleaf.config import Interval
 from hexleaf.functions.expressions import derive, literal, named
-from hexleaf.functions.numbers import median, settled
+from hexleaf.functions.numbers import settled
 from hexleaf.functions.times import within
+from hexleaf.operators.ordering import Quantile, summarise_many
 from hexleaf.operators.silver import MEASUREMENT_KEY
 from hexleaf.operators.star import land_cells
 from hexleaf.scratch import checkpointed
@@ -32,26 +34,24 @@ def paired_readings(loads: DataFrame, version: int, year: int) -> DataFrame:
     return pairs.where("ndvi_before IS NOT NULL OR ndvi_after IS NOT NULL")
 
 
-def mask_effect(pairs: DataFrame, low_ndvi: float = 0.3) -> DataFrame:
-    """Per cell, the readings that the mask removed, and how it shifted those that it kept.
-
-    A group is one year of one cell, which the satellites pass over no more than a few hundred times.
-    """
+def mask_effect(pairs: DataFrame, hot_cells: Collection[int], low_ndvi: float = 0.3) -> DataFrame:
+    """Per cell, the readings that the mask removed, and how it shifted those that it kept."""
     states = ("before", "after")
     removed, shift = "if(ndvi_after IS NULL, ndvi_before, NULL)", "ndvi_after - ndvi_before"
     low_in_summer = {
         f"low_summer_{state}": f"count_if(ndvi_{state} < {literal(low_ndvi)} AND month(day_{state}) IN (6, 7, 8))"
         for state in states
     }
-    return pairs.repartition("cell_idx").groupBy("cell_idx").agg(
-        *named(
-            **{f"n_{state}": f"count(ndvi_{state})" for state in states},
-            **low_in_summer,
-            n_removed=f"count({removed})",
-            removed_median=median(removed),
-            n_kept=f"count({shift})",
-            kept_median_change=median(shift),
-        )
+    return summarise_many(
+        pairs,
+        ["cell_idx"],
+        hot_cells,
+        **{f"n_{state}": f"count(ndvi_{state})" for state in states},
+        **low_in_summer,
+        n_removed=f"count({removed})",
+        removed_median=Quantile(removed),
+        n_kept=f"count({shift})",
+        kept_median_change=Quantile(shift),
     )
 
 

@@ -5,14 +5,19 @@ Rows are ordered only within their bucket, and just one total per bucket passes
 buckets together. Buckets depend on values alone, so a retried task gives the same answer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from hexleaf.functions.expressions import derive, literal, named
+from hexleaf.functions.expressions import derive, literal, named, one_of
+from hexleaf.functions.numbers import quantile
+from hexleaf.scratch import checkpointed
 
 OVERALL = "*"
+HOT_KEY_SETTING = "spark.hexleaf.hotKeyRows"
 
+_DEFAULT_HOT_KEY_ROWS = 1_000_000
 _FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "float", "double", "date", "timestamp"}
 
 
@@ -86,6 +91,36 @@ def summarise(
     return rows.groupBy(*keys).agg(*named(**aggregates)).join(found, list(keys), "left")
 
 
+class Quantile(NamedTuple):
+    value: str
+    fraction: float = 0.5
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of a key that have too many rows for one task: by default over a million, so they are few."""
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    return [row[0] for row in rows.groupBy(key).count().where(f"count > {limit}").collect()]
+
+
+def summarise_many(rows: DataFrame, keys: Sequence[str], hot: Collection, /, **figures: str | Quantile) -> DataFrame:
+    """Aggregates and exact quantiles of many groups, which are small unless their first key is among the `hot`.
+
+    Small groups are sorted in memory after one shuffle of bare rows, which is cheaper than one of partial lists.
+    Only the hot ones pay for being cut into buckets.
+    """
+    quantiles = {name: figure for name, figure in figures.items() if isinstance(figure, Quantile)}
+    is_hot = one_of(keys[0], hot)
+    in_memory = figures | {name: quantile(*figure) for name, figure in quantiles.items()}
+    small = rows.where(f"NOT {is_hot}").repartition(keys[0]).groupBy(*keys).agg(*named(**in_memory))
+    if not hot:
+        return small
+    hot_rows = checkpointed(rows.where(is_hot))
+    large = hot_rows.groupBy(*keys).agg(*named(**{name: figures[name] for name in figures if name not in quantiles}))
+    for name, (value, fraction) in quantiles.items():
+        large = large.join(summarise(hot_rows, keys, value, {name: fraction}), list(keys), "left")
+    return small.unionByName(large)
+
+
 def with_overall(rows: DataFrame, key: str) -> DataFrame:
     """Every row twice, once with '*' as its key, so that one aggregation also yields the grand total."""
     return derive(rows, **{key: f"explode(array({key}, {literal(OVERALL)}))"})

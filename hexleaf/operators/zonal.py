@@ -177,7 +177,8 @@ def pixel_change(
 
 def _for_each_scene(scenes: Lookup, outlines: DataFrame) -> DataFrame:
     """Rows that describe a block of a tile, repeated for each scene of that tile."""
-    return salted_join(scenes.restrict(outlines, "tile"), scenes.rows, ["tile"], POSITION)
+    identity = [name for name in (*POSITION, "polygon_id") if name in outlines.columns]
+    return salted_join(scenes.restrict(outlines, "tile"), scenes.rows, ["tile"], identity)
 
 
 def _overlay(scenes: Lookup, blocks: DataFrame, outlines: DataFrame, bands: Mapping[str, str]) -> DataFrame:

@@ -28,8 +28,8 @@ def mask_effect(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, version: int = LAST_UNMASKED_LOAD
 ) -> DataFrame:
     """For every cell, the readings that the cloud mask removed and how it shifted the others."""
-    loads = Views(spark, data_dir, settings).loads
-    return mask_audit.mask_effect(mask_audit.paired_readings(loads, version, settings.base_year))
+    views = Views(spark, data_dir, settings)
+    return mask_audit.mask_effect(mask_audit.paired_readings(views.loads, version, settings.base_year), views.hot_cells)
 
 
 def greenest_cell_series(

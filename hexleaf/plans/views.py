@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hexleaf.config import Settings
 from hexleaf.operators import catalog, change, commit_log, grid, runs, series, silver, star
 from hexleaf.operators.blocks import sound_blocks
+from hexleaf.operators.ordering import hot_keys
 from hexleaf.sources.inputs import Inputs
 
 
@@ -76,9 +77,13 @@ class Views:
     def scenes(self) -> DataFrame:
         return star.dim_scene(star.stg_scenes(self.manifest), self.lean_silver, self.settings)
 
+    @cached_property
+    def hot_cells(self) -> list[int]:
+        return hot_keys(self.loads, "cell_idx")
+
     @cached_property
     def composite(self) -> DataFrame:
-        return change.cell_year_composite(self.lean_fact, self.regions, self.settings)
+        return change.cell_year_composite(self.lean_fact, self.regions, self.hot_cells, self.settings)
 
     @cached_property
     def changes(self) -> DataFrame:

@@ -130,7 +130,10 @@ def write_rasters(
     """
     if size % 16:
         raise ValueError("TIFF tiles, and so the blocks, must be a multiple of 16 pixels a side")
-    root = Folder(blocks.sparkSession, folder).uri
+    target = Folder(blocks.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(f"{folder} exists; rasters are only written to a new folder")
+    root = target.uri
     low, high = f"least({nodata}, min(array_min(pixels)))", f"greatest({nodata}, max(array_max(pixels)))"
     sample_type = f"CASE WHEN {low} < 0 OR {high} > 65535 THEN '<i4' WHEN {high} > 255 THEN '<u2' ELSE '<u1' END"
     rasters = blocks.groupBy("file").agg(*named(**extent(size), sample_type=sample_type, nodata=str(nodata)))

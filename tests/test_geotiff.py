@@ -2,13 +2,18 @@
 
 import struct
 import zlib
+from contextlib import nullcontext
 from pathlib import Path
+from types import SimpleNamespace
+from unittest.mock import Mock
+from urllib.error import HTTPError
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from hexleaf.config import PixelWindow
+from hexleaf.files import Stores
 from hexleaf.functions.georeference import AFFINE
 from hexleaf.sources import geotiff, tiff_format
 from tests.builders import blocks, frame, georef, image_of, records, tuples
@@ -75,3 +80,27 @@ def test_a_file_that_is_no_tiff_is_named_in_the_error(spark, tmp_path):
     path.write_text("certainly not an image")
     with pytest.raises(Exception, match=r"text\.tif: not a TIFF"):
         geotiff.read_headers(frame(spark, "path string", [(str(path),)])).count()
+
+
+def test_an_existing_folder_is_never_written_into(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        geotiff.write_bands(frame(spark, "bronze_blocks", []), str(tmp_path), 32)
+
+
+def test_web_links_are_read_in_ranges_and_retried(monkeypatch):
+    def reply(status: int):
+        return nullcontext(SimpleNamespace(status=status, read=lambda: b"abc"))
+
+    # The link and the server's answers are made up; nothing is fetched.
+    link = "https://example.com/red.tif"
+    answers = [TimeoutError(), reply(206), reply(200), HTTPError(link, 404, "", {}, None), *[ConnectionError()] * 4]
+    server = Mock(side_effect=answers)
+    monkeypatch.setattr("hexleaf.files.urlopen", server)
+    monkeypatch.setattr("hexleaf.files._RETRY_PAUSES_SECONDS", (0, 0, 0))
+    with Stores().open(link) as file:
+        assert file.read_at(3, 10) == b"abc"
+        assert server.call_args.args[0].get_header("Range") == "bytes=10-12"
+        for error in (ValueError, FileNotFoundError, ConnectionError):
+            with pytest.raises(error):
+                file.read_at(3, 10)
+    assert server.call_count == len(answers)
