@@ -79,12 +79,13 @@ class Commands:
 
     @_takes("--start", "--end", "--day-by-day", "--stac", "--geotiffs")
     def daily(self) -> int | None:
-        """Run every stage for an interval of days."""
+        """Run every stage for an interval of days, and exit with 1 if the warehouse then fails a check."""
         if self.arguments.day_by_day:
             outcomes = daily.run_day_by_day(self.lake, self._feeds(), self._interval()).values()
         else:
             outcomes = [daily.run_interval(self.lake, self._feeds(), self._interval())]
-        return None if all(outcome.passed for outcome in outcomes if outcome) else CHECKS_FAILED
+        checked = [outcome for outcome in outcomes if outcome]
+        return self._announce(checked[-1]) if checked else None
 
     @_takes("--days-per-step", "--stac", "--geotiffs")
     def backfill(self) -> None:
@@ -140,9 +141,7 @@ class Commands:
     @_takes()
     def check(self) -> int | None:
         """Run the data checks, and exit with 1 if one of error level fails."""
-        outcome = checks.run_checks(self.lake)
-        outcome.report.where("status != 'pass'").show(100, truncate=False)
-        return None if outcome.passed else CHECKS_FAILED
+        return self._announce(checks.run_checks(self.lake))
 
     @_takes("statement", "--out")
     def sql(self) -> None:
@@ -230,6 +229,10 @@ class Commands:
     def _feeds(self) -> Feeds:
         return Feeds(self._items(), self._georefs, self._provider(), self._grid)
 
+    def _announce(self, outcome: checks.Outcome) -> int | None:
+        outcome.report.where("status != 'pass'").show(100, truncate=False)
+        return None if outcome.passed else CHECKS_FAILED
+
     def _deliver(self, result: DataFrame) -> None:
         if self.arguments.out:
             result.write.parquet(self.arguments.out)
@@ -243,7 +246,7 @@ def main(command_line: Sequence[str] | None = None, spark: SparkSession | None =
     if arguments.today:
         midnight = datetime.combine(arguments.today, time(), UTC)
         settings = replace(settings, as_of=midnight, archive=Interval(settings.archive.start, arguments.today))
-    spark = spark or build_session(arguments.master, settings)
+    spark = spark or build_session(arguments.master, settings, dict(pair.split("=", 1) for pair in arguments.conf))
     return getattr(Commands(spark, settings, arguments), arguments.command)() or 0
 
 
@@ -255,6 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--today", type=date.fromisoformat, help="the UTC day that ends the archive and dates alerts")
     parser.add_argument("--run-id", default=MANUAL_RUN, help="name of this run; repeat it to resume after a stop")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets one")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, command in vars(Commands).items():
         if hasattr(command, "options"):

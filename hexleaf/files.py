@@ -1,8 +1,8 @@
 """Plain files: small control files for the application, and raster files for its tasks."""
 
 import time
-from collections.abc import Iterable
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from http import HTTPStatus
 from http.client import HTTPException
 from urllib.error import HTTPError
@@ -57,9 +57,15 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def remove(self) -> None:
-        """Remove the folder with its content. This is only for scratch folders that the caller has just made."""
-        self._fs.delete(self._path, True)
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder with a new name, and remove it again when the block ends."""
+        own = self._child(f"temporary-{uuid4().hex}")
+        self._fs.mkdirs(own)
+        try:
+            yield own.toString()
+        finally:
+            self._fs.delete(own, True)
 
     def _child(self, name: str):
         return self._path_type(self._path, name)

@@ -38,9 +38,9 @@ def adopt_history(lake: Lake, inputs: Inputs, with_fact: bool = True) -> None:
     """Start a lake from the rasters and measurements that are already on hand."""
 
     def adopt_measurements() -> None:
-        rows = silver.adopt_loads(lake, inputs.read("measurement_loads"))
+        silver.adopt_loads(lake, inputs.read("measurement_loads"))
         if with_fact:
-            warehouse.update_fact(lake, rows, full_refresh=True)
+            warehouse.update_fact(lake, full_refresh=True)
 
     lake.together(adopt_measurements, lambda: ingest.adopt_bronze(lake, inputs.read("bronze_blocks")))
 

@@ -9,6 +9,8 @@ from hexleaf.functions.expressions import named
 from hexleaf.scratch import checkpointed
 from hexleaf.sources.tables import Table
 
+_SMALL_SOURCE_ROWS = 200_000
+
 
 class MergeCounts(NamedTuple):
     rows_updated: int
@@ -33,8 +35,10 @@ def merge_into(table: Table, source: DataFrame, keys: Sequence[str]) -> MergeCou
         touched = [partition.value for partition in footprint]
         stored = table.read(touched)
         kept = stored.join(source, keys, "left_anti") if updated else stored
-        merged = kept.unionByName(source, allowMissingColumns=True)
-        table.replace(merged, touched, operation="MERGE", metrics=counts._asdict())
+        # Spark broadcasts a small source, which leaves the stored rows in their partitions, ready to be written.
+        is_small = sum(counts) <= _SMALL_SOURCE_ROWS
+        merged = kept.unionByName(source.hint("rebalance") if is_small else source, allowMissingColumns=True)
+        table.replace(merged, touched, operation="MERGE", metrics=counts._asdict(), rebalance=not is_small)
     return counts
 
 
@@ -45,10 +49,11 @@ def fold_into(
 
     If `combine` ignores order and repeats, as a maximum does, then batches may come in any order and twice.
     """
+    if not table.exists():
+        return table.replace(rows)
     rows = checkpointed(rows)
-    if table.exists():
-        matches = table.read().join(rows, list(keys), "left_semi")
-        rows = checkpointed(combine(rows.unionByName(matches, allowMissingColumns=True)))
+    matches = table.read().join(rows, list(keys), "left_semi")
+    rows = checkpointed(combine(rows.unionByName(matches, allowMissingColumns=True)))
     merge_into(table, rows, keys)
     return rows
 

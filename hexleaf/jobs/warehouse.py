@@ -48,12 +48,12 @@ def build_models(
 
     def store_answer() -> None:
         fact, regions, pairs = lake.together(
-            lambda: update_fact(lake, silver, full_refresh, cutoff),
+            lambda: update_fact(lake, full_refresh=full_refresh, cutoff=cutoff),
             lambda: store("dim_region", star.dim_region(store("stg_cells", cells), settings)),
             lambda: store("stg_neighbours", neighbours),
         )
-        hot_cells = hot_keys(fact, "cell_idx")
-        composite = store("cell_year_composite", change.cell_year_composite(fact, regions, hot_cells, settings))
+        observations, hot_cells = star.clear_observations(fact, settings), hot_keys(fact, "cell_idx")
+        composite = store("cell_year_composite", change.cell_year_composite(observations, regions, hot_cells))
         store_change(lake, change.label_changes(composite, regions, pairs, settings))
 
     with lake.log.stage("models"):
@@ -65,16 +65,20 @@ def build_models(
         )
 
 
-def update_fact(lake: Lake, silver: DataFrame, full_refresh: bool = False, cutoff: date | None = None) -> DataFrame:
-    """Bring the fact up to date from silver, and return it.
+def update_fact(
+    lake: Lake, silver: DataFrame | None = None, full_refresh: bool = False, cutoff: date | None = None
+) -> DataFrame:
+    """Bring the fact up to date from silver rows, by default the lake's own, and return it.
 
     An incremental update only upserts rows from the cutoff onwards. So it misses older rows that came late or
     were reprocessed, and keeps a row that has lost its last valid pixel. A full refresh mends both.
     """
     fact = lake.model("fact_measurement")
+    is_stored_by_month = silver is None
+    silver = lake.silver.read() if is_stored_by_month else silver
     cutoff = None if full_refresh or not fact.exists() else cutoff or lookback_cutoff(lake)
     if cutoff is None:
-        return fact.replace(star.fact_measurement(silver))
+        return fact.replace(star.fact_measurement(silver), rebalance=not is_stored_by_month)
     recent = silver.where(f"year_month >= '{cutoff:%Y-%m}' AND observed_on >= {literal(cutoff)}")
     merge_into(fact, staged(star.fact_measurement(recent)), MEASUREMENT_KEY)
     return fact.read()

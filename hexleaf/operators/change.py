@@ -1,5 +1,7 @@
 """Where vegetation decreased between two summers, and what kind of change it was.
 
+Observations are those of `star.clear_observations`.
+
 Quantiles here are exact. A cell normally has a few hundred readings a year; `hot_cells`, from `ordering.hot_keys`,
 names those with too many for one task.
 """
@@ -12,7 +14,7 @@ from hexleaf.config import DEFAULTS, Settings
 from hexleaf.functions.expressions import derive, literal, named, one_of
 from hexleaf.functions.numbers import median, settled
 from hexleaf.operators.ordering import OVERALL, Quantile, summarise, summarise_many, with_overall, with_rank
-from hexleaf.operators.star import clear_observations, land_cells
+from hexleaf.operators.star import land_cells
 from hexleaf.scratch import checkpointed
 
 LABELS = ("conversion", "regional", "rotation_or_stress", "local_unclassified", "stable")
@@ -23,16 +25,14 @@ IS_LOSS = "label != 'stable'"
 LOSS_ORDER = f"coalesce({settled('delta_summer')}, double('inf'))"
 
 
-def cell_year_composite(
-    fact: DataFrame, regions: DataFrame, hot_cells: Collection[int], settings: Settings = DEFAULTS
-) -> DataFrame:
+def cell_year_composite(observations: DataFrame, regions: DataFrame, hot_cells: Collection[int]) -> DataFrame:
     """Per land cell and year, the typical summer reading and the peak of the growing season.
 
     The median shrugs off haze that the cloud mask missed. The peak tells a rotated crop, which still greens at
     some point, from a building site, which does not. Land is selected last, when few rows are left to join.
     """
     composite = summarise_many(
-        clear_observations(fact, settings),
+        observations,
         ["cell_idx", "year"],
         hot_cells,
         ndvi_summer_median=Quantile("if(in_summer_window, ndvi_mean, NULL)"),
@@ -144,11 +144,11 @@ def change_summary(changes: DataFrame) -> DataFrame:
 
 
 def water_change(
-    fact: DataFrame, cells: DataFrame, hot_cells: Collection[int], settings: Settings = DEFAULTS
+    observations: DataFrame, cells: DataFrame, hot_cells: Collection[int], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Cells, land or not, that flooded or dried, judged by the sign of their summer water index."""
     base, target = settings.years
-    summers = clear_observations(fact, settings).where(f"in_summer_window AND {one_of('year', settings.years)}")
+    summers = observations.where(f"in_summer_window AND {one_of('year', settings.years)}")
     readings = {year: f"if(year = {year}, ndwi_mean, NULL)" for year in settings.years}
     medians = summarise_many(
         summers,

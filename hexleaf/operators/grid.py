@@ -98,12 +98,17 @@ def hexagon_edges(hexagons: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 def hexagon_geography(hexagons: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each hexagon's centre and boundary in degrees."""
-    corners = derive_fenced(hexagon_edges(hexagons, settings), **utm_to_lonlat())
-    boundaries = corners.groupBy(*ZONE).agg(
-        *named(boundary="sort_array(collect_list(struct(i, struct(lon, lat) AS vertex))).vertex")
+    east, north = settings.hexagon_edge_m * math.sqrt(3) / 2, settings.hexagon_edge_m / 2
+    points = ", ".join(
+        f"struct(x + {literal(right * east)} AS x, y + {literal(up * north)} AS y)" for right, up in ((0, 0), *_CORNERS)
+    )
+    figures = [*ZONE, "hex_q", "hex_r"]
+    exploded = spread(hexagons, *ZONE).selectExpr("*", f"posexplode(array({points})) AS (i, point)")
+    located = derive_fenced(exploded, **utm_to_lonlat("point.x", "point.y")).groupBy(*figures, "area_km2")
+    places = located.agg(*named(points="sort_array(collect_list(struct(i, struct(lon, lat) AS place))).place"))
+    return places.selectExpr(
+        *figures, "points[0].lat AS lat", "points[0].lon AS lon", "area_km2", "slice(points, 2, 6) AS boundary"
     )
-    centres = derive_fenced(hexagons, **utm_to_lonlat()).selectExpr(*ZONE, "hex_q", "hex_r", "lat", "lon", "area_km2")
-    return centres.join(boundaries, ZONE)
 
 
 def zone_raster(edges: DataFrame, georefs: DataFrame, size: int) -> DataFrame:

@@ -10,14 +10,14 @@ from hexleaf.config import DEFAULTS, Settings
 from hexleaf.functions.expressions import derive, literal, named, one_of
 from hexleaf.functions.numbers import settled, weighted_mean
 from hexleaf.operators.change import IS_LOSS
-from hexleaf.operators.star import clear_observations, land_cells
+from hexleaf.operators.star import land_cells
 
 _BY_DAY = "OVER (PARTITION BY cell_idx ORDER BY observed_on)"
 
 
-def daily_points(fact: DataFrame, regions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_points(observations: DataFrame, regions: DataFrame) -> DataFrame:
     """One plausible reading per land cell and day; scenes that share a day are weighted by their clear pixels."""
-    plausible = clear_observations(fact, settings).where("ndvi_mean BETWEEN -1 AND 1")
+    plausible = observations.where("ndvi_mean BETWEEN -1 AND 1")
     points = plausible.groupBy("cell_idx", "observed_on").agg(
         *named(n_scenes="count(*)", ndvi=weighted_mean("ndvi_mean", "valid_count"))
     )
@@ -121,7 +121,7 @@ def fit_season_curves(points: DataFrame, min_points: int = 6, min_months: int =
     """
     angle = "2 * pi() * dayofyear(observed_on) / 365"
     waves = derive(points, year="year(observed_on)", c=f"cos({angle})", s=f"sin({angle})", y="ndvi")
-    moments = waves.groupBy("cell_idx", "year").agg(
+    moments = waves.repartition("cell_idx").groupBy("cell_idx", "year").agg(
         *named(
             n_points="count(*)",
             n_months="bit_count(bit_or(shiftleft(1, month(observed_on))))",

@@ -8,6 +8,8 @@ from hexleaf.functions.keys import satellite
 from hexleaf.functions.numbers import percent
 from hexleaf.functions.times import days_of, in_growing_season, in_summer_window, season, within, year_month
 from hexleaf.operators.catalog import CAPTURE_DAY, HREFS
+from hexleaf.operators.ordering import latest
+from hexleaf.operators.silver import MEASUREMENT_KEY, with_shares
 
 
 def dim_region(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,30 +75,28 @@ def fact_measurement(silver: DataFrame) -> DataFrame:
 
 
 def clear_observations(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fact rows in the calendar whose cell was mostly imaged and mostly clear, on land or not.
+    """Fact rows in the calendar whose cell was mostly imaged and mostly clear, on land or not."""
+    return _with_calendar(fact.where(_is_clear(settings)), settings)
 
-    The calendar's flags follow from the date, so they are computed in place instead of joined.
+
+def clear_observations_of_loads(loads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """`clear_observations` of the fact that these loads make, without the tile.
+
+    Rows are judged before the current ones are picked, so their three counts need not be shuffled. A row that fails
+    loses its date but stays until then, because it still supersedes the rows before it.
     """
-    clear = fact.where(
-        f"""{within("observed_on", settings.calendar)}
-            AND coverage_pct >= {literal(settings.min_coverage_pct)}
-            AND clear_pct >= {literal(settings.min_clear_pct)}"""
-    )
-    return derive(
-        clear,
-        year="year(observed_on)",
-        in_summer_window=in_summer_window("observed_on", settings),
-        in_growing_season=in_growing_season("observed_on", settings),
-    )
+    judged = derive(with_shares(loads), observed_on=f"if({_is_clear(settings)}, observed_on, NULL)")
+    current = latest(judged.drop("tile", "year_month", "loaded_at"), MEASUREMENT_KEY, "load_no")
+    return _with_calendar(current.where("observed_on IS NOT NULL").drop("load_no"), settings)
 
 
 def land_cells(regions: DataFrame) -> DataFrame:
     return regions.where("is_land").select("cell_idx", "tile")
 
 
-def usable_observations(fact: DataFrame, regions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The clear observations of land cells, with the tile of the cell."""
-    on_land = clear_observations(fact.drop("tile"), settings).join(land_cells(regions), "cell_idx")
+def usable_observations(observations: DataFrame, regions: DataFrame) -> DataFrame:
+    """The clear observations that are of land cells, with the tile of the cell."""
+    on_land = observations.drop("tile").join(land_cells(regions), "cell_idx")
     return on_land.selectExpr(
         "scene_id",
         "cell_idx",
@@ -108,3 +108,18 @@ def usable_observations(fact: DataFrame, regions: DataFrame, settings: Settings
         "ndvi_mean",
         "valid_count",
     )
+
+
+def _is_clear(settings: Settings) -> str:
+    return f"""valid_count > 0 AND {within("observed_on", settings.calendar)}
+        AND coverage_pct >= {literal(settings.min_coverage_pct)} AND clear_pct >= {literal(settings.min_clear_pct)}"""
+
+
+def _with_calendar(observations: DataFrame, settings: Settings) -> DataFrame:
+    """The calendar's flags follow from the date, so they are computed in place instead of joined."""
+    return derive(
+        observations,
+        year="year(observed_on)",
+        in_summer_window=in_summer_window("observed_on", settings),
+        in_growing_season=in_growing_season("observed_on", settings),
+    )

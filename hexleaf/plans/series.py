@@ -6,8 +6,7 @@ from hexleaf.config import DEFAULTS, Settings
 from hexleaf.operators import series
 from hexleaf.operators.change import IS_LOSS
 from hexleaf.operators.joins import Lookup
-from hexleaf.operators.silver import current_silver
-from hexleaf.operators.star import fact_measurement
+from hexleaf.operators.star import clear_observations_of_loads
 from hexleaf.plans.views import Views
 
 
@@ -30,8 +29,8 @@ def loss_onset(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     """When each detected loss began. Only the cells with a loss get a series."""
     views = Views(spark, data_dir, settings)
     lost = Lookup(views.changes.where(IS_LOSS).select("cell_idx"))
-    silver = current_silver(lost.restrict(views.loads.drop("tile"), "cell_idx", salt_by=["scene_id"]))
-    points = series.daily_points(fact_measurement(silver), views.regions, settings)
+    loads = lost.restrict(views.loads, "cell_idx", salt_by=["scene_id"])
+    points = series.daily_points(clear_observations_of_loads(loads, settings), views.regions)
     return series.loss_onset(points, views.changes, settings=settings)
 
 

@@ -77,13 +77,17 @@ class Views:
     def scenes(self) -> DataFrame:
         return star.dim_scene(star.stg_scenes(self.manifest), self.lean_silver, self.settings)
 
+    @cached_property
+    def observations(self) -> DataFrame:
+        return star.clear_observations_of_loads(self.loads, self.settings)
+
     @cached_property
     def hot_cells(self) -> list[int]:
         return hot_keys(self.loads, "cell_idx")
 
     @cached_property
     def composite(self) -> DataFrame:
-        return change.cell_year_composite(self.lean_fact, self.regions, self.hot_cells, self.settings)
+        return change.cell_year_composite(self.observations, self.regions, self.hot_cells)
 
     @cached_property
     def changes(self) -> DataFrame:
@@ -91,7 +95,7 @@ class Views:
 
     @cached_property
     def points(self) -> DataFrame:
-        return series.daily_points(self.lean_fact, self.regions, self.settings)
+        return series.daily_points(self.observations, self.regions)
 
     @cached_property
     def runs(self) -> DataFrame:

@@ -63,7 +63,7 @@ def fact_measurement(spark: SparkSession, data_dir: str, settings: Settings = DE
 def usable_observations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The observations of land that are mostly covered and mostly clear."""
     views = Views(spark, data_dir, settings)
-    return star.usable_observations(views.lean_fact, views.regions, settings)
+    return star.usable_observations(views.observations, views.regions)
 
 
 def cell_year_composite(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -89,7 +89,7 @@ def change_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def water_change(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cells that flooded or dried between the two summers."""
     views = Views(spark, data_dir, settings)
-    return change.water_change(views.lean_fact, views.cells, views.hot_cells, settings)
+    return change.water_change(views.observations, views.cells, views.hot_cells, settings)
 
 
 def monthly_tile_indices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

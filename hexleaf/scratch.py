@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/hexleaf/{purpose}-{uuid4().hex}"
+    return f"{_library_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -41,20 +41,22 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
     Later readers can skip columns and know the true size, which suits rasters and the state of a loop.
     """
-    return _stage(rows, spark or rows.sparkSession)[0]
+    spark = spark or rows.sparkSession
+    return _stage(rows, spark, new_folder(spark, "staged"))
 
 
 @contextmanager
 def temporarily_staged(rows: DataFrame) -> Iterator[DataFrame]:
     """`staged` for rows too large to leave behind: the folder made for them is removed when the block ends."""
-    stored, own_folder = _stage(rows, rows.sparkSession)
-    try:
-        yield stored
-    finally:
-        Folder(rows.sparkSession, own_folder).remove()
+    spark = rows.sparkSession
+    with Folder(spark, _library_folder(spark)).temporary_subfolder() as folder:
+        yield _stage(rows, spark, f"{folder}/rows")
+
+
+def _stage(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _stage(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, str]:
-    folder = new_folder(spark, "staged")
-    rows.write.parquet(folder, mode="errorifexists")
-    return spark.read.schema(rows.schema).parquet(folder), folder
+def _library_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/hexleaf"
