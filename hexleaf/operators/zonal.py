@@ -21,6 +21,7 @@ from hexleaf.operators.silver import with_shares
 
 UNASSIGNED = -1
 
+_SCENES_PER_LANE = 20_000
 _COUNTS = {
     "pixel_count": "count(*)",
     "observed_count": "count_if(is_observed)",
@@ -176,9 +177,15 @@ def pixel_change(
 
 
 def _for_each_scene(scenes: Lookup, outlines: DataFrame) -> DataFrame:
-    """Rows that describe a block of a tile, repeated for each scene of that tile."""
+    """Rows that describe a block of a tile, repeated for each scene of that tile.
+
+    A busy tile is split both ways: over its blocks, and over lanes that each have a share of the scenes.
+    """
+    lanes = 1 + scenes.count // _SCENES_PER_LANE
+    in_lanes = derive(scenes.rows, lane=f"pmod(hash(scene_no), {lanes})")
+    copies = scenes.restrict(outlines, "tile").selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
     identity = [name for name in (*POSITION, "polygon_id") if name in outlines.columns]
-    return salted_join(scenes.restrict(outlines, "tile"), scenes.rows, ["tile"], identity)
+    return salted_join(copies, in_lanes, ["tile", "lane"], identity)
 
 
 def _overlay(scenes: Lookup, blocks: DataFrame, outlines: DataFrame, bands: Mapping[str, str]) -> DataFrame:

@@ -5,8 +5,9 @@ Spark filters and deals out to tasks. Writing compresses each block where it lie
 bytes, which one task streams into the file. No task ever holds a whole raster.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, groupby, product
+import math
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, chain, groupby, product
 from operator import itemgetter
 
 import numpy as np
@@ -24,7 +25,7 @@ from hexleaf.functions.spectral import BANDS
 from hexleaf.operators.blocks import BLOCK_COLUMNS, CONTENT, POSITION, RASTER, extent
 from hexleaf.operators.joins import Lookup, spread
 from hexleaf.scratch import checkpointed
-from hexleaf.sources.tiff_format import decode_tile, encode_tile, header_bytes, read_header
+from hexleaf.sources.tiff_format import DamagedFile, encode_tile, header_bytes, read_header, read_tile
 
 BAND_FILE = "concat('scene_id=', url_encode(scene_id), '/', url_encode(band), '.tif')"
 ZONE_FILE = "concat('tile=', url_encode(tile), '/zones.tif')"
@@ -53,13 +54,18 @@ def list_band_files(spark: SparkSession, folder: str) -> DataFrame:
     root = spark.sql(f"SELECT '' AS name, {literal(Folder(spark, folder).uri)} AS path")
     scenes = _map_to_rows(root, list_children, schema).where("NOT is_file AND startswith(name, 'scene_id=')")
     files = _map_to_rows(spread(scenes, "name"), list_children, schema)
-    return files.where(f"is_file AND {one_of('name', (f'{band}.tif' for band in BANDS))}").selectExpr(
-        "url_decode(substring(parent, length('scene_id=') + 1)) AS scene_id", "replace(name, '.tif') AS band", "path"
+    bands = files.where(f"is_file AND {one_of('name', (f'{band}.tif' for band in BANDS))}")
+    written_id = "substring(parent, length('scene_id=') + 1)"
+    return bands.selectExpr(
+        f"coalesce(try_url_decode({written_id}), {written_id}) AS scene_id", "replace(name, '.tif') AS band", "path"
     )
 
 
 def read_headers(files: DataFrame) -> DataFrame:
-    """Add shape, sample type, nodata, georeference and tile index to rows with a `path`. Missing files drop out."""
+    """Add shape, sample type, nodata, georeference and tile index to rows with a `path`.
+
+    Missing files drop out, and damaged ones get nulls.
+    """
     schema = StructType([*files.schema, *StructType.fromDDL(_HEADER)]).toNullable()
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -70,6 +76,8 @@ def read_headers(files: DataFrame) -> DataFrame:
                     yield {**row, **read_header(file)}
             except FileNotFoundError:
                 continue
+            except DamagedFile:
+                yield row
             except ValueError as error:
                 raise ValueError(f"{row['path']}: {error}") from error
 
@@ -80,11 +88,12 @@ def read_blocks(files: DataFrame, size: int, window: PixelWindow | None = None)
     """The rasters of rows with a `path`, as blocks beside their other columns.
 
     With a window, only the tiles that it touches are fetched. A file's tiles must be whole numbers of blocks.
+    A damaged tile or header gives one block without pixels, so that it is quarantined and does not fail the job.
     """
     keys = files.drop("path").schema
     tiles = derive(
-        read_headers(files).selectExpr("*", "posexplode(offsets) AS (tile_no, offset)"),
-        byte_count="byte_counts[tile_no]",
+        read_headers(files).selectExpr("*", "posexplode_outer(offsets) AS (tile_no, offset)"),
+        byte_count="get(byte_counts, tile_no)",
         _across="ceil(width / tile_width)",
         top="tile_no div _across * tile_height",
         left="tile_no % _across * tile_width",
@@ -100,8 +109,7 @@ def read_blocks(files: DataFrame, size: int, window: PixelWindow | None = None)
         for path, of_file in groupby(_rows(batches), itemgetter("path")):
             with stores.open(path) as file:
                 for tile in of_file:
-                    image = decode_tile(file.read_at(tile["byte_count"], tile["offset"]), tile)
-                    for block in _cut(image, tile, size):
+                    for block in _blocks_of(file, tile, size):
                         yield {**{name: tile[name] for name in keys.names}, **block}
 
     dealt = spread(tiles, "path", "top").sortWithinPartitions("path", "offset")
@@ -134,21 +142,6 @@ def write_rasters(
     if target.exists():
         raise FileExistsError(f"{folder} exists; rasters are only written to a new folder")
     root = target.uri
-    low, high = f"least({nodata}, min(array_min(pixels)))", f"greatest({nodata}, max(array_max(pixels)))"
-    sample_type = f"CASE WHEN {low} < 0 OR {high} > 65535 THEN '<i4' WHEN {high} > 255 THEN '<u2' ELSE '<u1' END"
-    rasters = blocks.groupBy("file").agg(*named(**extent(size), sample_type=sample_type, nodata=str(nodata)))
-    rasters = Lookup(rasters if georefs is None else rasters.join(georefs, "file", "left"))
-
-    def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent = set()
-        for batch in batches:
-            places = zip(*batch.select(["file", *POSITION]).to_pydict().values())
-            unsent = {place: row for row, place in enumerate(places) if place not in sent}
-            sent.update(unsent)
-            batch = batch.take(pa.array(unsent.values(), pa.int32()))
-            images = zip(as_images(batch["pixels"], batch["width"], nodata), batch["sample_type"].to_pylist())
-            data = pa.array([encode_tile(image, size, kind, nodata) for image, kind in images], pa.binary())
-            yield batch.drop_columns(CONTENT).append_column("data", data)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         stores = Stores()
@@ -156,10 +149,10 @@ def write_rasters(
             path = f"{root}/{name}"
             yield {"file": name, "path": path, "size_bytes": stores.put(path, _file_parts(records, size))}
 
-    described = rasters.attach(blocks.selectExpr("file", *POSITION, *CONTENT), "file")
-    compressed = described.mapInArrow(compress, StructType([*described.drop(*CONTENT).schema]).add("data", "binary"))
+    rasters = _describe_files(blocks, georefs, size, nodata)
+    tiles = _compress(rasters.attach(blocks.selectExpr("file", *POSITION, *CONTENT), "file"), size, nodata)
     # The header needs the length of every tile, so each tile sends that ahead of its bytes.
-    records = compressed.selectExpr(
+    records = tiles.selectExpr(
         "* EXCEPT (data)", "length(data) AS byte_count", "posexplode(array(NULL, data)) AS (section, data)"
     )
     in_order = spread(records, "file").sortWithinPartitions("file", "section", *POSITION)
@@ -167,23 +160,58 @@ def write_rasters(
     return checkpointed(_map_to_rows(in_order, write, written))
 
 
+def _describe_files(blocks: DataFrame, georefs: DataFrame | None, size: int, nodata: int) -> Lookup:
+    low, high = f"least({nodata}, min(array_min(pixels)))", f"greatest({nodata}, max(array_max(pixels)))"
+    sample_type = f"CASE WHEN {low} < 0 OR {high} > 65535 THEN '<i4' WHEN {high} > 255 THEN '<u2' ELSE '<u1' END"
+    rasters = blocks.groupBy("file").agg(*named(**extent(size), sample_type=sample_type, nodata=str(nodata)))
+    return Lookup(rasters if georefs is None else rasters.join(georefs, "file", "left"))
+
+
+def _compress(blocks: DataFrame, size: int, nodata: int) -> DataFrame:
+    """Replace each block's pixels with the `data` of a TIFF tile. A task passes on a repeated block only once."""
+
+    def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
+        for batch in batches:
+            places = zip(*batch.select(["file", *POSITION]).to_pydict().values())
+            unsent = {place: row for row, place in enumerate(places) if place not in sent}
+            sent.update(unsent)
+            new = batch.take(pa.array(unsent.values(), pa.int32()))
+            images = zip(as_images(new["pixels"], new["width"], nodata), new["sample_type"].to_pylist())
+            data = pa.array([encode_tile(image, size, kind, nodata) for image, kind in images], pa.binary())
+            yield new.drop_columns(CONTENT).append_column("data", data)
+
+    return blocks.mapInArrow(compress, StructType([*blocks.drop(*CONTENT).schema]).add("data", "binary"))
+
+
 def _file_parts(records: Iterator[dict], size: int) -> Iterator[bytes]:
-    """A file's header and then its tiles, from its records: first all tile lengths, then all tile bytes."""
+    """A file's header and then its tiles, from its sorted records: first all tile lengths, then all tile bytes."""
+    place_of = itemgetter(*POSITION)
     sections = groupby(records, itemgetter("section"))
-    lengths = {}
-    for raster in next(sections)[1]:
-        lengths[raster["block_row"], raster["block_col"]] = raster["byte_count"]
+    _, announced = next(sections)
+    raster = next(announced)
+    lengths = {place_of(tile): tile["byte_count"] for tile in chain([raster], announced)}
     empty = encode_tile(np.empty((0, 0)), size, raster["sample_type"], raster["nodata"])
-    places = list(product(range(-(-raster["raster_height"] // size)), range(-(-raster["raster_width"] // size))))
+    places = list(np.ndindex(math.ceil(raster["raster_height"] / size), math.ceil(raster["raster_width"] / size)))
     yield header_bytes(raster, size, [lengths.get(place, len(empty)) for place in places])
-    tiles = groupby(next(sections)[1], itemgetter(*POSITION))
-    for place in places:
-        yield next(next(tiles)[1])["data"] if place in lengths else empty
 
-
-def _cut(image: np.ndarray, tile: dict, size: int) -> Iterator[dict]:
-    if image.shape[0] % size or image.shape[1] % size:
-        raise ValueError(f"{tile['path']}: tiles of {image.shape} do not divide into blocks of {size}")
+    _, delivered = next(sections)
+    first_copies = (next(copies)["data"] for _, copies in groupby(delivered, place_of))
+    for place in places:
+        yield next(first_copies) if place in lengths else empty
+
+
+def _blocks_of(file: pa.NativeFile, tile: dict, size: int) -> Iterator[dict]:
+    if tile["offset"] is None:
+        yield {"block_row": 0, "block_col": 0, "height": size, "width": size}
+        return
+    if tile["tile_height"] % size or tile["tile_width"] % size:
+        raise ValueError(f"{tile['path']}: its tiles do not divide into blocks of {size}")
+    try:
+        image = read_tile(file, tile, tile["offset"], tile["byte_count"])
+    except DamagedFile:
+        yield {"block_row": tile["top"] // size, "block_col": tile["left"] // size, "height": size, "width": size}
+        return
     inside = image[: tile["height"] - tile["top"], : tile["width"] - tile["left"]]
     for row, col in product(range(0, inside.shape[0], size), range(0, inside.shape[1], size)):
         block = inside[row : row + size, col : col + size]
@@ -201,7 +229,8 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
-def _map_to_rows(rows: DataFrame, function, schema: StructType, rows_per_batch: int = 1024) -> DataFrame:
+def _map_to_rows(rows: DataFrame, function: Callable, schema: StructType, rows_per_batch: int = 1024) -> DataFrame:
+    """`mapInArrow` for a function that yields its rows one by one, as dicts."""
     arrow_schema = to_arrow_schema(schema)
 
     def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

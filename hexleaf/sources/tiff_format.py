@@ -39,9 +39,16 @@ _DIFFERENCING = 2
 _MODEL_TYPE_KEY, _RASTER_TYPE_KEY, _PROJECTED_CRS_KEY = 1024, 1025, 3072
 
 
+class DamagedFile(Exception):
+    """The bytes are cut short or garbled. A sound file of a kind that is not supported raises ValueError instead."""
+
+
 def read_header(file: pa.NativeFile) -> dict:
     """Shape, encoding, georeference and tile locations of the file's full-resolution image."""
-    order, tags = _read_tags(file)
+    try:
+        order, tags = _read_tags(file)
+    except struct.error as error:
+        raise DamagedFile("the header is cut short") from error
 
     def one(tag: Tag, default: int | None = None) -> int:
         return tags.get(tag, [default])[0]
@@ -50,6 +57,8 @@ def read_header(file: pa.NativeFile) -> dict:
         raise ValueError("only tiled GeoTIFFs with one band are supported")
     if one(Tag.SAMPLE_FORMAT, 1) not in _SAMPLE_FORMATS:
         raise ValueError("only whole-number samples are supported")
+    if one(Tag.COMPRESSION, _UNCOMPRESSED) not in (_UNCOMPRESSED, _DEFLATE, _OLD_DEFLATE, _ZSTD):
+        raise ValueError(f"TIFF compression {one(Tag.COMPRESSION)} is not supported")
     keys = tags.get(Tag.GEO_KEYS, ())
     nodata = b"".join(tags.get(Tag.NODATA, ())).strip(b"\0")
     return {
@@ -100,17 +109,20 @@ def encode_tile(image: np.ndarray, tile_size: int, sample_type: str, nodata: int
     return zlib.compress(tile.tobytes())
 
 
-def decode_tile(data: bytes, header: dict) -> np.ndarray:
+def read_tile(file: pa.NativeFile, header: dict, offset: int, byte_count: int) -> np.ndarray:
+    """One tile as an image. A tile without bytes is all nodata."""
     shape, sample_type = (header["tile_height"], header["tile_width"]), np.dtype(header["sample_type"])
-    if not data:
+    if byte_count == 0:
         return np.full(shape, header["nodata"] or 0)
-    if header["compression"] in (_DEFLATE, _OLD_DEFLATE):
-        data = zlib.decompress(data)
-    elif header["compression"] == _ZSTD:
-        data = pa.decompress(data, shape[0] * shape[1] * sample_type.itemsize, "zstd")
-    elif header["compression"] != _UNCOMPRESSED:
-        raise ValueError(f"TIFF compression {header['compression']} is not supported")
-    tile = np.frombuffer(data, sample_type).reshape(shape).astype(sample_type.newbyteorder("="))
+    data = file.read_at(byte_count, offset)
+    try:
+        if header["compression"] == _ZSTD:
+            data = pa.decompress(data, shape[0] * shape[1] * sample_type.itemsize, "zstd")
+        elif header["compression"] != _UNCOMPRESSED:
+            data = zlib.decompress(data)
+        tile = np.frombuffer(data, sample_type).reshape(shape).astype(sample_type.newbyteorder("="))
+    except (OSError, ValueError, zlib.error) as error:
+        raise DamagedFile(f"the tile at byte {offset} cannot be decoded") from error
     return tile.cumsum(axis=1, dtype=tile.dtype) if header["predictor"] == _DIFFERENCING else tile
 
 
@@ -118,7 +130,7 @@ def _read_tags(file: pa.NativeFile) -> tuple[str, dict[int, tuple]]:
     start = file.read_at(16, 0)
     order = {b"II": "<", b"MM": ">"}.get(start[:2])
     if order is None:
-        raise ValueError("not a TIFF file")
+        raise DamagedFile("not a TIFF file")
 
     def unpack(layout: str, position: int) -> tuple:
         return struct.unpack(order + layout, file.read_at(struct.calcsize(order + layout), position))

@@ -3,7 +3,6 @@
 import struct
 import zlib
 from contextlib import nullcontext
-from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 from urllib.error import HTTPError
@@ -15,6 +14,7 @@ import pytest
 from hexleaf.config import PixelWindow
 from hexleaf.files import Stores
 from hexleaf.functions.georeference import AFFINE
+from hexleaf.operators.blocks import defect
 from hexleaf.sources import geotiff, tiff_format
 from tests.builders import blocks, frame, georef, image_of, records, tuples
 
@@ -75,11 +75,24 @@ def test_a_file_beyond_four_gigabytes_gets_wide_offsets():
     assert (header["nodata"], header["epsg"], header["aff_a"]) == (-1, None, None)
 
 
-def test_a_file_that_is_no_tiff_is_named_in_the_error(spark, tmp_path):
-    path = Path(tmp_path, "text.tif")
-    path.write_text("certainly not an image")
-    with pytest.raises(Exception, match=r"text\.tif: not a TIFF"):
-        geotiff.read_headers(frame(spark, "path string", [(str(path),)])).count()
+def test_damaged_files_give_blocks_to_quarantine_and_unsupported_ones_are_named(spark, tmp_path):
+    tile = tiff_format.encode_tile(np.ones((16, 16)), 16, "<u1", 0)
+    raster = {"raster_height": 16, "raster_width": 48, "sample_type": "<u1", "nodata": 0}
+    header = tiff_format.header_bytes(raster, 16, [len(tile)] * 3)
+    deflate, lzw = (struct.pack("<HHIH", 259, 3, 1, code) for code in (8, 5))
+    # These files are corrupted on purpose.
+    contents = {"text": b"no image", "torn": header[:30], "short": header + tile + tile[:4]}
+    for name, content in {**contents, "lzw": header.replace(deflate, lzw)}.items():
+        (tmp_path / name).write_bytes(content)
+
+    files = frame(spark, "name string, path string", [(name, str(tmp_path / name)) for name in contents])
+    found = geotiff.read_blocks(files, 16).selectExpr("name", "block_col", defect(16))
+    assert tuples(found) == [
+        ("short", 0, None),
+        *((name, col, "no_pixels") for name, col in (("short", 1), ("short", 2), ("text", 0), ("torn", 0))),
+    ]
+    with pytest.raises(Exception, match="lzw: TIFF compression 5"):
+        geotiff.read_headers(frame(spark, "path string", [(str(tmp_path / "lzw"),)])).count()
 
 
 def test_an_existing_folder_is_never_written_into(spark, tmp_path):
