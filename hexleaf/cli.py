@@ -43,6 +43,7 @@ _OPTIONS = {
     "--full-refresh": {"action": "store_true", "help": "rebuild the fact instead of looking back"},
     "--h3": {"action": "store_true", "help": "H3 cells instead of regular hexagons on the tile's map"},
     "--tile": {"action": "append", "help": "only this tile; may be repeated"},
+    "--month": {"action": "append", "help": "only this month, as yyyy-MM; may be repeated"},
     "--target-mb": {"type": int, "default": compaction.TARGET_FILE_BYTES >> 20, "help": "size of a compacted file"},
     "--every": {"help": "keep running at this interval, such as '10 minutes'"},
     "--out": {"help": "write the result to this new Parquet folder instead of printing its first rows"},
@@ -154,10 +155,10 @@ class Commands:
         rows = self.lake.silver.read(version=self.arguments.version)
         self._deliver(cell_series(rows, self.arguments.cell, self.arguments.year))
 
-    @_takes("--target-mb", "--out")
+    @_takes("--target-mb", "--month", "--out")
     def compact(self) -> None:
         """Compact silver and cluster it by cell."""
-        self._deliver(compaction.compact(self.lake.silver, self.arguments.target_mb << 20))
+        self._deliver(compaction.compact(self.lake.silver, self.arguments.target_mb << 20, self.arguments.month))
 
     @_takes()
     def history(self) -> None:

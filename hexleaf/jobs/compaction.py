@@ -1,6 +1,7 @@
 """Compaction of silver or the fact. They are written by scene but read by cell, and merges leave small files."""
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
@@ -27,26 +28,28 @@ def data_files(stored: DataFrame) -> DataFrame:
     )
 
 
-def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite each month as files of about the target size with separate ranges of cells, and report on each month.
+def compact(
+    table: Table, target_file_bytes: int = TARGET_FILE_BYTES, months: Collection[str] | None = None
+) -> DataFrame:
+    """Rewrite these months, or all, as files of about the target size with separate ranges of cells.
 
-    The new files take over only after their rows are shown to be those of the old ones.
+    The new files take over only after their rows are shown to be those of the old ones. Returns a report by month.
     """
-    stored = table.read()
+    stored = table.read(months)
     before = checkpointed(_months(data_files(stored)))
-    months = before.collect()
-    wanted_files = {month.year_month: math.ceil(month.bytes / target_file_bytes) for month in months}
+    sizes = before.collect()
+    wanted_files = {month.year_month: math.ceil(month.bytes / target_file_bytes) for month in sizes}
     new_files = None
 
     def verify(written: DataFrame) -> None:
         nonlocal new_files
         new_files = checkpointed(data_files(written))
-        if _contents(_months(new_files).collect()) != _contents(months):
+        if _contents(_months(new_files).collect()) != _contents(sizes):
             raise RuntimeError(f"compacting {table.path} would change its rows; the old files stay in use")
 
     rows = _clustered(table, wanted_files).select(stored.columns)
-    compacted = table.replace(rows, operation="OPTIMIZE", rebalance=False, verify=verify)
-    return _report(compacted, before, new_files)
+    table.replace(rows, wanted_files, operation="OPTIMIZE", rebalance=False, verify=verify)
+    return _report(table.read(wanted_files), before, new_files)
 
 
 def _clustered(table: Table, wanted_files: dict[str, int]) -> DataFrame:

@@ -1,8 +1,10 @@
 """Queries that test the rules against spot checks, or learn from the data."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from hexleaf.config import DEFAULTS, Settings
+from hexleaf.files import Folder
 from hexleaf.operators import calibration, classifiers, clustering
 from hexleaf.operators.joins import Lookup
 from hexleaf.operators.zonal import work_list
@@ -25,11 +27,15 @@ def threshold_calibration(spark: SparkSession, data_dir: str, settings: Settings
 def change_classifier(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_path: str | None = None
 ) -> DataFrame:
-    """Learn the kind of change from spot checks and label every cell. `PipelineModel.load` reads the saved model."""
+    """Learn the kind of change from spot checks and label every cell.
+
+    The model is stored at `model_path`, or else in the shared folder. One that is already there is used as it is.
+    """
     views = Views(spark, data_dir, settings)
     examples = classifiers.change_examples(views.changes, views.read("spot_checks"), settings)
-    model = classifiers.fit_change_model(examples, settings)
-    if model:
+    if model_path and Folder(spark, model_path).exists():
+        model = PipelineModel.load(model_path)
+    elif model := classifiers.fit_change_model(examples, settings):
         model.save(model_path or new_folder(spark, "change-model"))
     return classifiers.predict_changes(examples, model)
 

@@ -5,7 +5,7 @@ import math
 from datetime import date
 
 from hexleaf.config import Box, Interval
-from hexleaf.jobs.catalog import has_work, refresh_manifest
+from hexleaf.jobs.catalog import gate_backfill, has_work, refresh_manifest
 from hexleaf.operators import catalog
 from hexleaf.operators.runs import parse_stage_runs
 from hexleaf.sources import catalog_files
@@ -47,6 +47,15 @@ def test_the_manifest_keeps_usable_current_items_and_quarantines_the_broken(spar
     ]
 
 
+def test_every_decision_of_a_backfill_is_logged(spark, lake):
+    tiles = frame(spark, "tile_georefs", [georef()])
+    manifest = catalog.build_manifest(frame(spark, "catalog_items", ITEMS), tiles)
+    days = date(2025, 6, 30), date(2025, 7, 1), date(2025, 7, 2)
+    expected = [(*days[:2], 0, "skip"), (*days[1:], 3, "ok")]
+    decisions = gate_backfill(lake, manifest, tiles, Interval(days[0], days[2])).drop("tile")
+    assert tuples(decisions) == tuples(parse_stage_runs(lake.log.lines()), *decisions.columns) == expected
+
+
 def test_an_empty_catalog_replaces_the_manifest_with_an_empty_one(spark, lake):
     tiles = frame(spark, "tile_georefs", [georef()])
     full = refresh_manifest(lake, frame(spark, "catalog_items", ITEMS), tiles)

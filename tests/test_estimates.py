@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from hexleaf.operators import classifiers, clustering
 from hexleaf.plans import learning, series, statements, warehouse
@@ -84,7 +83,7 @@ def test_the_change_model_keeps_up_with_the_rules_and_can_be_reused(spark, large
 
     changes = spark.createDataFrame(run_sql(statements.load()["vegetation_change"], larger_data_dir)).repartition(3)
     examples = classifiers.change_examples(changes, spark.read.parquet(f"{larger_data_dir}/spot_checks.parquet"))
-    reused = classifiers.predict_changes(examples, PipelineModel.load(str(tmp_path / "model")))
+    reused = learning.change_classifier(spark, larger_data_dir, model_path=str(tmp_path / "model"))
     assert_same_rows(reused, classifiers.predict_changes(examples, classifiers.fit_change_model(examples)))
 
     unlabelled = examples.where("subset = 'unlabelled'")

@@ -100,6 +100,13 @@ def test_compaction_cuts_a_large_month_into_separate_ranges_of_cells(lake, fragm
     assert (busy["n_rows"], busy["n_cells"], busy["max_files_per_cell"]) == (12_000, 300, 1)
 
 
+def test_compacting_one_month_leaves_the_files_of_the_others(lake, fragmented):
+    july = lake.silver.version().folders["2025-07"]
+    assert tuples(compaction.compact(lake.silver, months=["2025-01"]), "year_month") == [("2025-01",)]
+    assert lake.silver.version().folders["2025-07"] == july
+    assert_same_rows(lake.silver.read(), fragmented)
+
+
 def test_an_empty_table_can_be_compacted(spark, lake):
     lake.silver.replace(silver(spark))
     assert compaction.compact(lake.silver).isEmpty()
