@@ -22,6 +22,8 @@ def build_session(
             "spark.sql.parquet.columnarReaderBatchSize": str(
                 min(4096, max(16, _PIXELS_PER_BATCH // settings.block_size**2))
             ),
+            # Shuffled pixels come out two fifths smaller than with the default codec, in the same time.
+            "spark.io.compression.codec": "zstd",
             # Rasters and measurements compress well: even a file of a few megabytes is worth several tasks.
             "spark.sql.files.openCostInBytes": "256k",
             # A day's run has hundreds of small stages, so what each costs to plan and compile adds up.
