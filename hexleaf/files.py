@@ -9,7 +9,7 @@ from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 from uuid import uuid4
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 _RETRY_PAUSES_SECONDS = (1, 5, 25)
@@ -91,16 +91,21 @@ class Stores:
         store, path = self._locate(uri)
         return store.open_input_file(path)
 
-    def put(self, uri: str, parts: Iterable[bytes]) -> int:
-        """Stream a file to a draft, give it its name once it is whole, and return its size."""
+    @contextmanager
+    def create(self, uri: str) -> Iterator[NativeFile]:
+        """A stream to a draft, which gets its name only once it is whole."""
         store, path = self._locate(uri)
         folder = path.rpartition("/")[0]
         draft = f"{folder}/.draft-{uuid4().hex}"
         store.create_dir(folder)
         with store.open_output_stream(draft) as file:
-            size = sum(map(file.write, parts))
+            yield file
         store.move(draft, path)
-        return size
+
+    def put(self, uri: str, parts: Iterable[bytes]) -> int:
+        """Write a file that appears whole or not at all, and return its size."""
+        with self.create(uri) as file:
+            return sum(map(file.write, parts))
 
     def _locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         if uri.startswith(("/", "file:")):

@@ -21,6 +21,11 @@ def as_pixel_lists(images: Iterable[np.ndarray | None]) -> pa.Array:
     return pa.array(flat, pa.list_(pa.int32()))
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indices of several slices, one slice after the other."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
 def lowest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes 0 to count - 1 and the edges left[i]-right[i], the lowest node that each is connected to."""
     root = np.arange(count)

@@ -14,7 +14,7 @@ from hexleaf.operators.inventory import wanted_bands
 from hexleaf.operators.joins import Lookup
 from hexleaf.operators.resample import IS_FINE_BAND, halve_blocks, raster_extents, to_tile_grid
 from hexleaf.operators.zonal import UNASSIGNED
-from hexleaf.scratch import checkpointed, temporarily_staged
+from hexleaf.scratch import checkpointed, staging
 from hexleaf.sources import geotiff
 
 # Gives the provider's blocks, of a given size, for the missing (scene_id, band, href).
@@ -94,7 +94,8 @@ def _land(lake: Lake, delivered: DataFrame) -> DataFrame:
     """
     size = lake.settings.block_size
     halved = halve_blocks(derive(delivered, defect=defect(size)), f"defect IS NULL AND {IS_FINE_BAND}")
-    with temporarily_staged(halved) as fetched:
+    with staging(halved.sparkSession) as stage:
+        fetched = stage(halved)
         sound, unsound = fetched.where("defect IS NULL").drop("defect"), fetched.where("defect IS NOT NULL")
         # The quarantine comes first: once a band has landed, no later run looks at its source again.
         extents, _ = lake.together(

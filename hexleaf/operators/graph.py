@@ -4,16 +4,19 @@ Nodes belong to regions of a bounded size. A task solves one region in memory, a
 crosses between regions. The results do not depend on the regions; only the number of passes does.
 """
 
-import heapq
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from hexleaf.functions.arrays import lowest_connected
+from hexleaf.functions.arrays import lowest_connected, ranges
 from hexleaf.functions.expressions import derive, named
 from hexleaf.operators.joins import spread
-from hexleaf.scratch import checkpointed, staged
+from hexleaf.scratch import Stage, checkpointed, staging
+
+_UNREACHED = np.iinfo(np.int64).max
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -28,48 +31,55 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def unite_pieces(rows: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add to rows the `whole` that their `piece` is part of, given contacts(piece, contact).
 
-    Pieces that share a contact belong together, and a whole is named by its lowest piece. The links are folded
-    into stars in a logarithmic number of passes (Kiveris et al., "Connected components in MapReduce and
-    beyond", 2014).
+    Pieces that share a contact belong together, and a whole is named by its lowest piece.
     """
     lowest = contacts.selectExpr("piece", "min(piece) OVER (PARTITION BY contact) AS whole")
-    links = checkpointed(lowest.where("piece != whole"))
-    if links.isEmpty():
-        return derive(rows, whole="piece")
-    while True:
-        links = _small_stars(_large_stars(links))
-        if _are_stars(links):
-            return derive(rows.join(links, "piece", "left"), whole="coalesce(whole, piece)")
+    stars = fold_into_stars(lowest.where("piece != whole").distinct())
+    return derive(rows.join(stars, "piece", "left"), whole="coalesce(whole, piece)")
+
+
+def fold_into_stars(links: DataFrame) -> DataFrame:
+    """For links(piece, whole) from a higher to a lower piece, link each to the lowest that it is connected to.
+
+    It takes a logarithmic number of passes (Kiveris et al., "Connected components in MapReduce and beyond", 2014).
+    """
+    links = checkpointed(links)
+    if _are_stars(links):
+        return links
+    with staging(links.sparkSession) as stage:
+        while True:
+            links = _small_stars(_large_stars(links, stage), stage)
+            if _are_stars(links):
+                return checkpointed(links)
 
 
 def nearest_sources(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For nodes(node, region, is_source), the fewest `hops` from a source and the lowest `source` that near.
 
-    Each pass searches only the regions that were offered a shorter way from outside in the pass before.
+    A pass searches only the regions that were offered a shorter way from outside in the pass before, and stores
+    only the ways that it has shortened.
     """
     adjacency = edges.groupBy("node").agg(*named(others="collect_list(other)"))
-    state = nodes.join(adjacency, "node", "left").selectExpr(
-        "region",
-        "node",
-        "others",
-        "if(is_source, struct(0 AS hops, node AS source), NULL) AS best",
-        "is_source AS is_news",
-    )
-    state = checkpointed(state)
-    while not (news := state.where("is_news")).isEmpty():
-        active = spread(state.join(news.select("region"), "region", "left_semi"), "region").groupBy("region")
-        reached = active.applyInArrow(_local_search, "node bigint, hops int, source bigint, is_foreign boolean")
-        offers = reached.groupBy("node").agg(*named(offer="min(struct(struct(hops, source) AS way, is_foreign))"))
-        is_better = "offer IS NOT NULL AND (best IS NULL OR offer.way < best)"
-        updated = state.join(offers, "node", "left").selectExpr(
-            "region",
-            "node",
-            "others",
-            f"if({is_better}, offer.way, best) AS best",
-            f"{is_better} AND offer.is_foreign AS is_news",
-        )
-        state = staged(updated)
-    return state.select("node", "best.hops", "best.source")
+    with staging(nodes.sparkSession) as stage:
+        graph = stage(nodes.join(adjacency, "node", "left"))
+        starts = graph.where("is_source").selectExpr("node", "struct(0 AS hops, node AS source) AS way")
+        found, news = [starts], starts
+        while not news.isEmpty():
+            known = _best_ways(found)
+            regions = graph.join(news, "node", "left_semi").select("region")
+            active = graph.join(regions, "region", "left_semi").join(known, "node", "left")
+            reached = spread(active.select("region", "node", "others", "way.*"), "region").groupBy("region")
+            reached = reached.applyInArrow(_local_search, "node bigint, hops int, source bigint, is_foreign boolean")
+            offers = reached.groupBy("node").agg(*named(offer="min(struct(struct(hops, source) AS way, is_foreign))"))
+            shorter = offers.join(known, "node", "left").where("way IS NULL OR offer.way < way")
+            shorter = stage(shorter.select("node", "offer.*"))
+            found.append(shorter.select("node", "way"))
+            news = shorter.where("is_foreign")
+        return checkpointed(graph.join(_best_ways(found), "node", "left").select("node", "way.hops", "way.source"))
+
+
+def _best_ways(found: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, found).groupBy("node").agg(*named(way="min(way)"))
 
 
 def _local_components(edges: pa.Table) -> pa.Table:
@@ -81,39 +91,53 @@ def _local_components(edges: pa.Table) -> pa.Table:
 
 
 def _local_search(region: pa.Table) -> pa.Table:
-    """Dijkstra's search from the nodes that have a way, through the region and one step beyond it."""
-    nodes = region["node"].to_pylist()
-    others = dict(zip(nodes, region["others"].to_pylist()))
-    frontier = sorted((way["hops"], way["source"], node) for node, way in zip(nodes, region["best"].to_pylist()) if way)
-    reached = {}
-    while frontier:
-        hops, source, node = heapq.heappop(frontier)
-        if node not in reached:
-            reached[node] = {"node": node, "hops": hops, "source": source, "is_foreign": node not in others}
-            for other in set(others.get(node) or ()).difference(reached):
-                heapq.heappush(frontier, (hops + 1, source, other))
-    columns = {"node": pa.int64(), "hops": pa.int32(), "source": pa.int64(), "is_foreign": pa.bool_()}
-    return pa.Table.from_pylist(list(reached.values()), pa.schema(columns))
-
-
-def _large_stars(links: DataFrame) -> DataFrame:
+    """The ways that get shorter in a region and one step beyond it, with the whole frontier advancing at once."""
+    region = region.sort_by("node")
+    own, others = region["node"].to_numpy(), pc.list_flatten(region["others"]).to_numpy()
+    nodes = np.union1d(own, others)
+    targets = np.searchsorted(nodes, others)
+    degrees = np.zeros(len(nodes), np.int64)
+    degrees[np.searchsorted(nodes, own)] = pc.list_value_length(region["others"]).fill_null(0).to_numpy()
+    first_edges = np.cumsum(degrees) - degrees
+
+    # A way is one number that orders by hops and then by source, so that a hop adds the number of sources.
+    starts = region.filter(region["hops"].is_valid())
+    sources, source_ranks = np.unique(starts["source"].to_numpy(), return_inverse=True)
+    frontier = np.searchsorted(nodes, starts["node"].to_numpy())
+    before = np.full(len(nodes), _UNREACHED)
+    before[frontier] = starts["hops"].to_numpy().astype(np.int64) * len(sources) + source_ranks
+    ways = before.copy()
+    while len(frontier):
+        ends = targets[ranges(first_edges[frontier], degrees[frontier])]
+        offers = np.repeat(ways[frontier] + len(sources), degrees[frontier])
+        frontier = np.unique(ends[offers < ways[ends]])
+        np.minimum.at(ways, ends, offers)
+
+    changed = nodes[ways < before]
+    hops, ranks = np.divmod(ways[ways < before], len(sources))
+    return pa.table(
+        {"node": changed, "hops": hops.astype(np.int32), "source": sources[ranks], "is_foreign": ~np.isin(changed, own)}
+    )
+
+
+def _large_stars(links: DataFrame, stage: Stage) -> DataFrame:
     """Move every link from its lower end on to the lowest piece which that end is linked to."""
-    onward = _lowest_links(links).withColumnRenamed("piece", "whole")
+    onward = _lowest_links(links, stage).withColumnRenamed("piece", "whole")
     moved = links.join(onward, "whole", "left").selectExpr("piece", "coalesce(lowest, whole) AS whole")
-    return staged(moved.distinct())
+    return stage(moved.distinct())
 
 
-def _small_stars(links: DataFrame) -> DataFrame:
+def _small_stars(links: DataFrame, stage: Stage) -> DataFrame:
     """Link every piece, and all the lower pieces that it is linked to, to the lowest of those."""
-    ends = links.join(_lowest_links(links), "piece").selectExpr(
+    ends = links.join(_lowest_links(links, stage), "piece").selectExpr(
         "explode(array(piece, whole)) AS piece", "lowest AS whole"
     )
-    return staged(ends.where("piece != whole").distinct())
+    return stage(ends.where("piece != whole").distinct())
 
 
-def _lowest_links(links: DataFrame) -> DataFrame:
+def _lowest_links(links: DataFrame, stage: Stage) -> DataFrame:
     """Stored rather than piped into the join, so that adaptive execution may split the centre of a huge star."""
-    return staged(links.groupBy("piece").agg(*named(lowest="min(whole)")))
+    return stage(links.groupBy("piece").agg(*named(lowest="min(whole)")))
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -14,15 +14,19 @@ _SALTS = 64
 _BLOCK_POSITION = ("block_row", "block_col")
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks the session gives a shuffle, and at least one per core."""
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal small rows out to all tasks before each is expanded into much more work.
 
     The partition count is explicit because adaptive execution would judge the rows by their size and put them
     back into one task.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def salted_join(

@@ -1,7 +1,9 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive an executor."""
 
+import atexit
+import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -9,17 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexleaf.files import Folder
 
+Stage = Callable[[DataFrame], DataFrame]
+
 _SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a session in a single process may fall back on a temporary folder, which is removed when the process ends.
+    """
     folder = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hexleaf-"))
+    temporary = tempfile.TemporaryDirectory(prefix="hexleaf-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    spark.sparkContext.setCheckpointDir(temporary.name)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -46,11 +55,10 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 
 @contextmanager
-def temporarily_staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """`staged` for rows too large to leave behind: the folder made for them is removed when the block ends."""
-    spark = rows.sparkSession
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A `staged` for the steps of one job: the folder made for them is removed when the block ends."""
     with Folder(spark, _library_folder(spark)).temporary_subfolder() as folder:
-        yield _stage(rows, spark, f"{folder}/rows")
+        yield lambda rows: _stage(rows, spark, f"{folder}/{uuid4().hex}")
 
 
 def _stage(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,6 @@ def test_temporary_staging_removes_its_own_folder_and_no_other(spark):
     kept = scratch.staged(spark.range(3))
     shared = Path(spark.conf.get("spark.checkpoint.dir"), "hexleaf")
     before = set(shared.iterdir())
-    with scratch.temporarily_staged(kept) as rows:
-        assert rows.count() == 3 and len(set(shared.iterdir()) - before) == 1
+    with scratch.staging(spark) as stage:
+        assert stage(stage(kept)).count() == 3 and len(set(shared.iterdir()) - before) == 1
     assert set(shared.iterdir()) == before and kept.count() == 3
