@@ -2,7 +2,8 @@
 
 Documents with equal texts form a group, which stays in one shard. A group is a vector of its bytes, tokens and rows,
 each as a share of the corpus. Groups are placed in falling order of weight, each where its dot product with the
-remaining capacity is highest (Panigrahy et al., "Heuristics for vector bin packing", 2011).
+remaining capacity is highest (Panigrahy et al., "Heuristics for vector bin packing", 2011). That capacity is scaled
+to unit length, or a shard that has taken many short copies would get its turn only when no long texts are left.
 
 That rule is sequential, so it runs in lanes. The few heavy groups are placed first. What they leave of every shard is
 divided among the lanes in proportion to the lanes' contents, and each lane streams its groups into its own part.
@@ -25,6 +26,7 @@ WORD_COUNT = r"regexp_count(text, '\\S+')"
 _DIMENSIONS = ("n_bytes", "n_tokens", "n_rows")
 _GROUPS_PER_LANE = 512
 _MOST_LANES = 1024
+_TINY = 1e-300
 # A group is heavy if fewer than this many of it would fill a lane's part of a shard. In each dimension there are
 # thus fewer heavy groups than this number times lanes times shards, however large the corpus.
 _LIGHT_GROUPS_PER_PART = 2
@@ -70,7 +72,7 @@ def place(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
     free_bytes = room[:, 0]
     for position, demand in enumerate(demands):
         fits = free_bytes >= demand[0]
-        shard = np.where(fits, room @ demand, -np.inf).argmax()
+        shard = np.where(fits, room @ demand / (np.hypot.reduce(room, axis=1) + _TINY), -np.inf).argmax()
         chosen[position] = shard = shard if fits[shard] else free_bytes.argmax()
         room[shard] -= demand
     return chosen
@@ -88,7 +90,7 @@ def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
     room = np.full((shards, len(_DIMENSIONS)), 1 / shards)
     heavy_shards = pa.table({"digest": heavy["digest"], "shard": place(_demands(heavy), room)})
     room = np.maximum(room, 0)
-    proportions = room / np.maximum(room.sum(axis=0), np.finfo(float).tiny)
+    proportions = room / np.maximum(room.sum(axis=0), _TINY)
 
     light = shares.where(f"NOT {is_heavy}")
     contents = light.groupBy("lane").agg(*named(**{name: f"sum({name})" for name in _DIMENSIONS})).toArrow()
