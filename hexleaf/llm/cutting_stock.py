@@ -5,13 +5,15 @@ the histogram. It is solved by the revised simplex method over the patterns foun
 prices finds better ones. The work depends on the number of distinct sizes alone, not on the number of pieces.
 """
 
-from collections.abc import Iterator
+from itertools import cycle, islice
 
 import numpy as np
 
 _TOLERANCE = 1e-9
 _RELATIVE_GAP = 1e-4
 _MOST_PRICINGS = 400
+# Dual prices swing widely, so most knapsacks blend them with the prices of the best bound so far (Wentges 1997).
+_TRUST_IN_PRICES = (0.01, 0.1, 0.01, 1.0)
 
 
 def cutting_plan(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -31,7 +33,11 @@ def cutting_plan(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> list[
             if (bins := min(int(wanted[number]), _times_available(pattern, remaining))) > 0:
                 plan.append((pattern, bins))
                 remaining -= bins * pattern
-    return [*plan, *_largest_first(sizes, remaining, capacity)]
+    while remaining.any():
+        pattern = _largest_first(sizes, remaining, capacity)
+        plan.append((pattern, bins := _times_available(pattern, remaining)))
+        remaining -= bins * pattern
+    return plan
 
 
 def solve_relaxation(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,17 +45,17 @@ def solve_relaxation(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> t
 
     Should the pricing not get there in a few hundred passes, the amounts still cover the demands exactly.
     """
-    patterns = np.diag(np.minimum(capacity // sizes, demands))
-    inverse = np.diag(1 / patterns.diagonal())
-    amounts = inverse @ demands
-    lower_bound = sizes @ demands / capacity
-    for _ in range(_MOST_PRICINGS):
+    patterns = _first_basis(sizes, demands, capacity)
+    inverse = np.linalg.inv(patterns.T)
+    amounts = np.maximum(inverse @ demands, 0)
+    # No pattern is worth more than a bin at these prices, so they bound the optimum from below.
+    safe_prices = sizes / capacity
+    for trust in islice(cycle(_TRUST_IN_PRICES), _MOST_PRICINGS):
         prices = inverse.sum(axis=0)
-        columns = best_patterns(sizes, prices, capacity)
+        steadied = trust * prices + (1 - trust) * safe_prices
+        columns = best_patterns(sizes, steadied, capacity)
         offers = columns.astype(float)
-        lower_bound = max(lower_bound, prices @ demands / max((offers @ prices).max(), 1))
-        if amounts.sum() - lower_bound <= max(_RELATIVE_GAP * lower_bound, 0.5):
-            break
+        safe_prices = max(safe_prices, steadied / max((offers @ steadied).max(), 1), key=demands.dot)
         for _ in range(len(sizes)):
             worth = offers @ prices
             entering = worth.argmax()
@@ -65,6 +71,8 @@ def solve_relaxation(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> t
             amounts = np.maximum(amounts - step * direction, 0)
             patterns[leaving], amounts[leaving], inverse[leaving] = columns[entering], step, row
             prices = prices - (worth[entering] - 1) * row
+        if amounts.sum() - safe_prices @ demands <= max(_RELATIVE_GAP * amounts.sum(), 0.5):
+            break
     return patterns, amounts
 
 
@@ -82,15 +90,25 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return fillings[capacity - sizes] + np.eye(len(sizes), dtype=np.int64)
 
 
-def _largest_first(sizes: np.ndarray, remaining: np.ndarray, capacity: int) -> Iterator[tuple[np.ndarray, int]]:
-    while remaining.any():
-        pattern, room = np.zeros_like(remaining), capacity
-        for index in np.flatnonzero(remaining)[::-1]:
-            pattern[index] = min(remaining[index], room // sizes[index])
-            room -= pattern[index] * sizes[index]
-        bins = _times_available(pattern, remaining)
-        remaining = remaining - bins * pattern
-        yield pattern, bins
+def _first_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> np.ndarray:
+    """Greedy patterns, each used until it runs out of one size, in whose row it stands."""
+    patterns, remaining = np.eye(len(sizes), dtype=np.int64), demands.astype(float)
+    while (available := np.ceil(remaining - 1e-6).astype(np.int64)).any():
+        pattern = _largest_first(sizes, available, capacity)
+        used = np.flatnonzero(pattern)
+        exhausted = used[(remaining[used] / pattern[used]).argmin()]
+        remaining = np.maximum(remaining - remaining[exhausted] / pattern[exhausted] * pattern, 0)
+        patterns[exhausted], remaining[exhausted] = pattern, 0
+    return patterns
+
+
+def _largest_first(sizes: np.ndarray, available: np.ndarray, capacity: int) -> np.ndarray:
+    pattern, room = np.zeros_like(available), capacity
+    while len(fitting := np.flatnonzero((sizes <= room) & (available > pattern))):
+        largest = fitting[-1]
+        pattern[largest] = min(available[largest], room // sizes[largest])
+        room -= pattern[largest] * sizes[largest]
+    return pattern
 
 
 def _times_available(pattern: np.ndarray, remaining: np.ndarray) -> int:
