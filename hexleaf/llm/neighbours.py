@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance, over shards that each have a robust-pruned graph.
 
 Rows are dealt to shards by a hash of their id, so shards are even whatever the vectors are, and every row is indexed.
-Equal vectors in a shard share a point. Queries visit every shard in blocks, and the best answers of all are merged.
+Equal vectors in a shard share a point, and a crowd of near copies is reached through its leader. Queries visit every
+shard in blocks, and the best answers of all are merged.
 
 Tables of vectors have a `vec_id` and an `embedding`. Rows take no part if the id is null, or if the vector is null,
 empty or zero or has a null or non-finite component. Vectors are only compared with those of their own length, and
@@ -9,6 +10,7 @@ repeated rows count once.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +19,26 @@ from pyspark.sql import DataFrame
 from hexleaf.functions.arrays import ranges
 from hexleaf.functions.expressions import derive
 from hexleaf.llm.batches import as_lists, bounds_of, from_lists
-from hexleaf.llm.vector_graph import GraphSettings, beam_search, build_graph
+from hexleaf.llm.vector_graph import GraphSettings, beam_search, build_graph, find_leaders
 from hexleaf.operators.joins import spread
 
-INDEX = "dimensions int, shard int, point int, vec_ids array<bigint>, embedding {}, edges array<int>"
+INDEX = "dimensions int, shard int, point int, leader int, vec_ids array<bigint>, embedding {}, edges array<int>"
 
 _QUERIES_PER_BLOCK = 16_384
 _QUERIES_AT_ONCE = 256
 _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
-# Given a shard's points, their edges and some queries, a row of candidate points for each query, padded with -1.
-_Proposer = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+class _Shard(NamedTuple):
+    """The leaders come first, and are the nodes of the graph."""
+
+    points: np.ndarray
+    leaders: np.ndarray
+    edges: np.ndarray
+
+
+# For each of some queries, which of a shard's points are candidates.
+_Proposer = Callable[[_Shard, np.ndarray], np.ndarray]
 
 
 def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -> DataFrame:
@@ -45,9 +56,12 @@ def search(index: DataFrame, queries: DataFrame, k: int, settings: GraphSettings
     The score is the exact distance in double precision, and ties go to the lower id.
     """
 
-    def by_beam(points: np.ndarray, edges: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        width = max(settings.search_beam, 2 * k)
-        return beam_search(_rescaled(points, points), edges, _rescaled(targets, points), width)[0]
+    def by_beam(shard: _Shard, targets: np.ndarray) -> np.ndarray:
+        nodes, width = shard.points[: len(shard.edges)], max(settings.search_beam, 2 * k)
+        beams, _ = beam_search(_rescaled(nodes, nodes), shard.edges, _rescaled(targets, nodes), width)
+        is_found = np.full((len(targets), len(nodes) + 1), False)
+        np.put_along_axis(is_found, beams, True, axis=1)
+        return is_found[:, shard.leaders]
 
     return _answer(index, queries, k, by_beam)
 
@@ -55,10 +69,9 @@ def search(index: DataFrame, queries: DataFrame, k: int, settings: GraphSettings
 def search_exactly(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """As `search`, but by brute force: what to measure the recall of some queries against."""
 
-    def by_distance(points: np.ndarray, _: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        distances = np.array([_distances(points, target) for target in targets])
-        limits = np.sort(distances, axis=1)[:, [min(k, len(points) - 1)]]
-        return np.where(distances <= limits, np.arange(len(points)), -1)
+    def by_distance(shard: _Shard, targets: np.ndarray) -> np.ndarray:
+        distances = np.array([_distances(shard.points, target) for target in targets])
+        return distances <= np.sort(distances, axis=1)[:, [min(k, len(shard.points) - 1)]]
 
     return _answer(index, queries, k, by_distance)
 
@@ -77,21 +90,25 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _index_shard(shard: pa.Table, settings: GraphSettings) -> pa.Table:
     shard = _one_per_id(shard)
-    vectors = _matrix(shard)
-    _, firsts, points = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
-    shuffled = np.random.default_rng(0).permutation(len(firsts))
-    firsts, points = firsts[shuffled], np.argsort(shuffled)[points.ravel()]
-    edges = build_graph(_rescaled(vectors[firsts], vectors[firsts]), settings)
+    vectors, firsts, points = np.unique(_matrix(shard), axis=0, return_index=True, return_inverse=True)
+    vectors = _rescaled(vectors, vectors)
+    shuffled = np.random.default_rng(0).permutation(len(vectors))
+    leaders = shuffled[find_leaders(vectors[shuffled])]
+    leaders_first = np.argsort(leaders != shuffled, kind="stable")
+    order, leaders = shuffled[leaders_first], leaders[leaders_first]
+    numbers = np.argsort(order).astype(np.int32)
+    edges = build_graph(vectors[order[leaders == order]], settings)
+    points, rows = numbers[points.ravel()], shard.take(firsts[order])
     members = shard["vec_id"].to_numpy()[np.argsort(points, kind="stable")]
-    rows = shard.take(firsts)
     return pa.table(
         {
             "dimensions": rows["dimensions"],
             "shard": rows["shard"],
-            "point": np.arange(len(firsts), dtype=np.int32),
+            "point": numbers[order],
+            "leader": numbers[leaders],
             "vec_ids": as_lists(members, bounds_of(np.bincount(points))),
             "embedding": rows["embedding"],
-            "edges": as_lists(edges.ravel(), np.arange(len(firsts) + 1) * settings.degree),
+            "edges": as_lists(edges.ravel(), bounds_of((leaders == order) * settings.degree)),
         }
     )
 
@@ -118,7 +135,8 @@ def _answer_block(shard: pa.Table, block: pa.Table, k: int, propose: _Proposer)
     if not len(shard) or not len(block):
         return _ANSWERS.empty_table()
     shard, block = shard.sort_by("point"), _one_per_id(block)
-    points, edges = _matrix(shard), from_lists(shard["edges"])[0].reshape(len(shard), -1)
+    points, leaders = _matrix(shard), shard["leader"].to_numpy()
+    graph = _Shard(points, leaders, from_lists(shard["edges"])[0].reshape(leaders.max() + 1, -1))
     members, bounds = from_lists(shard["vec_ids"])
     # Rows of one point tie, so only its k lowest ids can be answers, and one more if a query's own is among them.
     sizes = np.minimum(np.diff(bounds), k + 1)
@@ -126,9 +144,10 @@ def _answer_block(shard: pa.Table, block: pa.Table, k: int, propose: _Proposer)
     for start in range(0, len(block), _QUERIES_AT_ONCE):
         part = block.slice(start, _QUERIES_AT_ONCE)
         targets = _matrix(part)
-        proposed = propose(points, edges, targets)
-        query, point = np.nonzero(proposed >= 0)[0], proposed[proposed >= 0]
-        scores = np.repeat(_distances(points[point], targets[query]), sizes[point])
+        is_proposed = propose(graph, targets)
+        query, point = np.nonzero(is_proposed)
+        distances = [_distances(points[chosen], target) for chosen, target in zip(is_proposed, targets)]
+        scores = np.repeat(np.concatenate(distances), sizes[point])
         query_ids = np.repeat(part["vec_id"].to_numpy()[query], sizes[point])
         vec_ids = members[ranges(bounds[point], sizes[point])]
         order = np.lexsort([vec_ids, scores, query_ids])

@@ -12,6 +12,8 @@ import numpy as np
 _ENTRY_POINTS = 32
 _EXPANDED_AT_ONCE = 4
 _POINTS_AT_ONCE = 256
+_PIVOTS = 256
+_NEAR_COPY_DISTANCE = 0.15
 _NONE = -1
 
 
@@ -26,6 +28,23 @@ class GraphSettings:
     relaxation: float = 1.2
 
 
+def find_leaders(points: np.ndarray) -> np.ndarray:
+    """For points in random order, the point that stands for each in the graph: itself, unless it is a near copy.
+
+    A crowd of near copies would fill every beam that passes it. Any such crowd has a member among the first few
+    hundred points, and follows the first of those that is far closer to it than those points are to each other.
+    """
+    centred = points - np.median(points[:_PIVOTS], axis=0)
+    lengths = _squared_lengths(centred)
+    to_pivots = lengths[:, None] + lengths[:_PIVOTS] - 2 * centred @ centred[:_PIVOTS].T
+    is_near = to_pivots < _NEAR_COPY_DISTANCE**2 * np.median(to_pivots[:_PIVOTS])
+    leaders = np.arange(len(points))
+    for pivot in np.flatnonzero(is_near.sum(axis=0) > _ENTRY_POINTS):
+        if leaders[pivot] == pivot:
+            leaders[is_near[:, pivot] & (leaders > pivot)] = pivot
+    return leaders
+
+
 def build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
     """The out-edges of distinct points in random order, as a row of at most `degree` indices each, padded with -1."""
     edges = np.full((len(points), 2 * settings.degree), _NONE, np.int32)
