@@ -4,8 +4,8 @@ Every term has a weight and a short vector. A text's margin is the sum of its te
 all pairs of its terms, so an insult and the name of a group can count for more together than apart. The sum over
 pairs takes linear time: it is half the square of the sum less the sum of the squares.
 
-Terms are the words of a text and their first letters as a stem. They count by presence, and are not averaged over
-the text, so that a long text does not dilute one abusive sentence.
+Terms are the words of a text and their first few letters as stems, which carry what was learned over to other
+inflections. They count by presence and are not averaged, so that a long text does not dilute one abusive sentence.
 """
 
 from dataclasses import dataclass
@@ -16,15 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexleaf.functions.arrays import ranges
 from hexleaf.functions.expressions import derive, literal, named
 from hexleaf.llm.batches import (
+    Words,
     as_lists,
     bounds_of,
     from_lists,
     hash_strings,
     letter_words,
     map_texts,
-    mix,
     slice_sums,
     tally,
 )
@@ -33,7 +34,7 @@ from hexleaf.operators.ordering import latest
 from hexleaf.scratch import staging
 
 _HASH_BITS = 24
-_STEM_LETTERS = 5
+_STEM_LETTERS = (3, 4, 5, 7)
 _MARGIN_WITHOUT_LABELS = -5.0
 
 
@@ -42,6 +43,7 @@ class Training:
     """`max_examples` bounds the labelled documents that are drawn, and `max_terms` the terms that get parameters.
 
     A term qualifies if the G statistic of its association with the label reaches `min_evidence` (10.8: p < 0.001).
+    Each step hides the share `dropout` of the terms, so that none relies on the others that it usually comes with.
     """
 
     max_examples: int = 40_000
@@ -53,6 +55,7 @@ class Training:
     learning_rate: float = 0.15
     weight_l1: float = 0.3
     factor_l2: float = 1.0
+    dropout: float = 0.2
     seed: int = 0
 
 
@@ -105,15 +108,23 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes of each text's words and stems, and the bounds of the texts."""
+    """The distinct hashes of each text's terms, and the bounds of the texts.
+
+    A word or stem has an even hash. The odd one after it says that several different words of the text have that stem.
+    """
     words = letter_words(texts)
-    stems = pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS).dictionary_encode()
-    whole = hash_strings(words.vocabulary)
-    stemmed = mix(hash_strings(stems.dictionary))[stems.indices.to_numpy()]
-    stemmed = np.where(pc.utf8_length(words.vocabulary).to_numpy() < _STEM_LETTERS, whole, stemmed)
-    hashes = np.column_stack([whole, stemmed]) >> (64 - _HASH_BITS)
-    distinct, _, bounds = tally(np.repeat(words.owners(), 2), hashes[words.ids].ravel(), len(texts))
-    return distinct, bounds
+    lengths = pc.utf8_length(words.vocabulary).to_numpy()
+    hashes, is_term = [hash_strings(words.vocabulary)], [~np.isin(lengths, _STEM_LETTERS)]
+    for letters in _STEM_LETTERS:
+        stems = pc.utf8_slice_codeunits(words.vocabulary, 0, letters).dictionary_encode()
+        hashes.append(hash_strings(stems.dictionary)[stems.indices.to_numpy()])
+        is_term.append(lengths >= letters)
+    hashes, is_term = np.column_stack(hashes) >> (64 - _HASH_BITS) << 1, np.column_stack(is_term)
+    ids, _, bounds = tally(words.owners(), words.ids, len(texts))
+    owners = np.repeat(Words(words.vocabulary, ids, bounds).owners(), is_term.sum(axis=1)[ids])
+    distinct, counts, bounds = tally(owners, hashes.astype(np.int32)[ids][is_term[ids]], len(texts))
+    forms = np.minimum(counts, 2)
+    return ranges(distinct, forms), bounds_of(forms)[bounds]
 
 
 def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
@@ -150,7 +161,9 @@ def _fit(terms: np.ndarray, texts: pa.ListArray, labels: np.ndarray, training: T
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     for step in range(1, training.steps + 1):
         batch = random.permutation(len(labels))[: training.batch_rows]
-        of_bias, of_weights, of_factors = _gradients(model, *from_lists(texts.take(batch)), labels[batch])
+        slots, bounds = from_lists(texts.take(batch))
+        is_shown = random.random(len(slots)) >= training.dropout
+        of_bias, of_weights, of_factors = _gradients(model, slots[is_shown], bounds_of(is_shown)[bounds], labels[batch])
         of_weights = of_weights + training.weight_l1 / len(labels) * np.sign(model.weights)
         of_factors = of_factors + training.factor_l2 / len(labels) * model.factors
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
