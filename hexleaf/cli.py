@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 from functools import cached_property
 from pathlib import Path
 
@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexleaf import plans
 from hexleaf.config import DEFAULTS, MANUAL_RUN, Interval, Settings
-from hexleaf.jobs import catalog, checks, compaction, daily, grid, ingest, silver, warehouse
+from hexleaf.jobs import catalog, checks, compaction, daily, grid, ingest, onboarding, silver, warehouse
 from hexleaf.jobs.daily import Feeds
-from hexleaf.jobs.grid import Grid
+from hexleaf.jobs.georeference import audit_files
+from hexleaf.jobs.grid import Grid, Options
 from hexleaf.jobs.ingest import Provider
 from hexleaf.jobs.lake import Lake
 from hexleaf.operators.catalog import Selection
+from hexleaf.operators.inventory import wanted_bands
 from hexleaf.operators.silver import cell_series
 from hexleaf.session import build_session
 from hexleaf.sources.catalog_files import read_stac_items
@@ -32,6 +34,8 @@ CHECKS_FAILED = 1
 # Schedulers can be told to treat this exit code as "skip the later stages".
 NOTHING_TO_DO = 99
 
+# A stream that keeps running takes scenes for this long after its start.
+_STREAM_LIFETIME = timedelta(days=3650)
 _OPTIONS = {
     "--start": {"type": date.fromisoformat, "help": "first UTC day (default: the start of the archive)"},
     "--end": {"type": date.fromisoformat, "help": "the day after the last (default: the end of the archive)"},
@@ -43,6 +47,8 @@ _OPTIONS = {
     "--full-refresh": {"action": "store_true", "help": "rebuild the fact instead of looking back"},
     "--h3": {"action": "store_true", "help": "H3 cells instead of regular hexagons on the tile's map"},
     "--tile": {"action": "append", "help": "only this tile; may be repeated"},
+    "--water-scene": {"action": "append", "default": [], "help": "take its tile's water share from this scene"},
+    "--scene": {"action": "append", "default": [], "help": "take its tile's georeference from this scene"},
     "--month": {"action": "append", "help": "only this month, as yyyy-MM; may be repeated"},
     "--target-mb": {"type": int, "default": compaction.TARGET_FILE_BYTES >> 20, "help": "size of a compacted file"},
     "--every": {"help": "keep running at this interval, such as '10 minutes'"},
@@ -98,6 +104,12 @@ class Commands:
         """Rebuild the manifest."""
         catalog.refresh_manifest(self.lake, self._items(), self._georefs)
 
+    @_takes("--stac", "--out")
+    def manifests(self) -> None:
+        """Rebuild the manifest as today's run sees it, and list which runs could see each version of a scene."""
+        today = self.lake.settings.as_of.date()
+        self._deliver(catalog.record_manifest_history(self.lake, self._items(), self._georefs, today))
+
     @_takes("--start", "--end")
     def gate(self) -> int | None:
         """Exit with 99 if the interval has no scenes."""
@@ -108,14 +120,22 @@ class Commands:
         """Land missing bands in bronze."""
         ingest.ingest(self.lake, self._provider(), self._selection())
 
-    @_takes("--h3", "--tile")
+    @_takes("--geotiffs", "--scene", "--out")
+    def georefs(self) -> None:
+        """Read each tile's georeference from the band files, and list where every file says that it lies."""
+        files = ingest.band_files(wanted_bands(self.lake.manifest.read()), self._band_folder)
+        self._deliver(audit_files(self.lake, files, self._georefs, self.arguments.scene))
+
+    @_takes("--h3", "--tile", "--water-scene")
     def grid(self) -> None:
-        """Build the lake's own grid, which later commands then use instead of the one among the inputs."""
+        """Build the grid of tiles that have no measurements yet. All other tiles keep theirs."""
         georefs, tiles = self._georefs, self.arguments.tile
-        manifest = self.lake.manifest.read()
-        build = grid.build_global_grid if self.arguments.h3 else grid.build_grid
-        chosen = georefs.where(georefs.tile.isin(tiles)) if tiles else georefs
-        build(self.lake, chosen, manifest, self.lake.bronze.read())
+        grid.regrid(self.lake, georefs.where(georefs.tile.isin(tiles)) if tiles else georefs, self._grid_options())
+
+    @_takes("--h3", "--water-scene", "--stac", "--geotiffs")
+    def onboard(self) -> None:
+        """Grid, land and measure the tiles that have no cells yet."""
+        onboarding.onboard_tiles(self.lake, self._items(), self._georefs, self._provider(), self._grid_options())
 
     @_takes("--start", "--end", "--limit")
     def measure(self) -> None:
@@ -137,7 +157,7 @@ class Commands:
     def models(self) -> None:
         """Build the warehouse from silver."""
         cells, _, neighbours = self._grid
-        warehouse.build_models(self.lake, cells, neighbours, self.lake.log.lines(), self.arguments.full_refresh)
+        warehouse.build_models(self.lake, cells, neighbours, full_refresh=self.arguments.full_refresh)
 
     @_takes()
     def check(self) -> int | None:
@@ -160,13 +180,15 @@ class Commands:
         """Compact silver and cluster it by cell."""
         self._deliver(compaction.compact(self.lake.silver, self.arguments.target_mb << 20, self.arguments.month))
 
-    @_takes()
+    @_takes("cell")
+    def count(self) -> None:
+        """Print how many rows of silver one cell has."""
+        print(compaction.cell_row_count(self.lake.silver, self.arguments.cell))
+
+    @_takes("--out")
     def history(self) -> None:
-        """List the latest versions of silver, and the folders that its current version no longer uses."""
-        for version in self.lake.silver.history():
-            print(version.number, version.operation, version.metrics)
-        for folder in self.lake.silver.unused_folders():
-            print("unused", folder)
+        """List the merges and replacements of silver, with the version that each left."""
+        self._deliver(silver.history(self.lake))
 
     @_takes("folder")
     def export(self) -> None:
@@ -203,9 +225,20 @@ class Commands:
     def _georefs(self) -> DataFrame:
         return self.inputs.read("tile_georefs")
 
+    @cached_property
+    def _delivered_grid(self) -> Grid | None:
+        return grid.delivered_grid(self.inputs) if self.inputs.has("grid_cells") else None
+
     @cached_property
     def _grid(self) -> Grid:
-        return grid.stored_grid(self.lake) if self.lake.grid("cells").exists() else grid.delivered_grid(self.inputs)
+        return grid.current_grid(self.lake, self._delivered_grid)
+
+    @property
+    def _band_folder(self) -> str | None:
+        return None if self.arguments.geotiffs == "links" else self.arguments.geotiffs
+
+    def _grid_options(self) -> Options:
+        return Options(self.arguments.h3, self.arguments.water_scene, self._delivered_grid)
 
     def _interval(self) -> Interval:
         archive = self.lake.settings.archive
@@ -219,13 +252,9 @@ class Commands:
         return read_stac_items(self.lake.spark, dump) if dump else self.inputs.read("catalog_items")
 
     def _provider(self) -> Provider:
-        match self.arguments.geotiffs:
-            case None:
-                return ingest.from_table(self.inputs.read("source_blocks"))
-            case "links":
-                return ingest.from_links
-            case folder:
-                return ingest.from_folder(folder)
+        if self.arguments.geotiffs:
+            return ingest.from_files(self._band_folder, self._georefs)
+        return ingest.from_table(self.inputs.read("source_blocks"))
 
     def _feeds(self) -> Feeds:
         return Feeds(self._items(), self._georefs, self._provider(), self._grid)
@@ -242,13 +271,32 @@ class Commands:
 
 
 def main(command_line: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    arguments = _parser().parse_args(command_line)
-    settings = Settings.from_toml(arguments.settings.read_text()) if arguments.settings else DEFAULTS
-    if arguments.today:
-        midnight = datetime.combine(arguments.today, time(), UTC)
-        settings = replace(settings, as_of=midnight, archive=Interval(settings.archive.start, arguments.today))
+    parser = _parser()
+    arguments = parser.parse_args(command_line)
+    settings = _settings(arguments)
+    if (getattr(arguments, "start", None) or date.max) < settings.archive.start:
+        parser.error(f"the archive starts on {settings.archive.start}; move it with --settings")
     spark = spark or build_session(arguments.master, settings, dict(pair.split("=", 1) for pair in arguments.conf))
-    return getattr(Commands(spark, settings, arguments), arguments.command)() or 0
+    try:
+        return getattr(Commands(spark, settings, arguments), arguments.command)() or 0
+    except grid.TileInUse as refusal:
+        parser.error(str(refusal))
+
+
+def _settings(arguments: argparse.Namespace) -> Settings:
+    """On a lake, the archive and the calendar follow the run, so no fixed date can make it skip scenes.
+
+    Only ready-made queries keep the dates of the settings, unless they are given a day.
+    """
+    settings = Settings.from_toml(arguments.settings.read_text()) if arguments.settings else DEFAULTS
+    if arguments.command == "query" and not arguments.today:
+        return settings
+    today = arguments.today or datetime.now(UTC).date()
+    last_day = today + _STREAM_LIFETIME if getattr(arguments, "every", None) else today
+    if end := getattr(arguments, "end", None):
+        last_day = max(last_day, end - timedelta(1))
+    calendar = settings.calendar._replace(start=min(settings.calendar.start, settings.archive.start))
+    return replace(settings, as_of=datetime.combine(today, time(), UTC), calendar=calendar).until(last_day)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -256,7 +304,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--inputs", default="inputs", help="folder of the input tables (default: %(default)s)")
     parser.add_argument("--lake", default="lake", help="folder of the stored tables (default: %(default)s)")
     parser.add_argument("--settings", type=Path, help="TOML file that overrides fields of hexleaf.config.Settings")
-    parser.add_argument("--today", type=date.fromisoformat, help="the UTC day that ends the archive and dates alerts")
+    parser.add_argument("--today", type=date.fromisoformat, help="the last day of the archive (default: by the clock)")
     parser.add_argument("--run-id", default=MANUAL_RUN, help="name of this run; repeat it to resume after a stop")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets one")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")

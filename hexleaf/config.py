@@ -1,7 +1,7 @@
 """The business rules and layout choices that every job shares."""
 
 import tomllib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
@@ -103,6 +103,16 @@ class Settings:
     def years(self) -> tuple[int, int]:
         return self.base_year, self.target_year
 
+    @property
+    def model_rules(self) -> str:
+        """All that stored models depend on, as text. Now and the end of the archive move daily, and are left out."""
+        return repr({name: value for name, value in vars(self).items() if name not in ("as_of", "archive")})
+
+    def until(self, last_day: date) -> "Settings":
+        """With an archive that ends with this day, and a calendar that reaches at least to the end of its year."""
+        calendar = self.calendar._replace(end=max(self.calendar.end, date(last_day.year + 1, 1, 1)))
+        return replace(self, archive=self.archive._replace(end=last_day + timedelta(1)), calendar=calendar)
+
     @classmethod
     def from_toml(cls, text: str) -> "Settings":
         """Override the defaults with the top-level keys of a TOML document; pairs are written as arrays."""

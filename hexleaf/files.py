@@ -1,10 +1,9 @@
 """Plain files: small control files for the application, and raster files for its tasks."""
 
-import time
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from http import HTTPStatus
-from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 from uuid import uuid4
@@ -12,8 +11,6 @@ from uuid import uuid4
 from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
-_RETRY_PAUSES_SECONDS = (1, 5, 25)
-
 
 class Folder:
     """A folder on local disk, HDFS or an object store, resolved as Spark resolves it."""
@@ -28,11 +25,8 @@ class Folder:
         """The path with its scheme, so that it means the same on every machine."""
         return self._fs.makeQualified(self._path).toString()
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._path)
-
-    def count(self, pattern: str) -> int:
-        return len(self._glob(pattern))
+    def exists(self, name: str = ".") -> bool:
+        return self._fs.exists(self._child(name))
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a glob pattern."""
@@ -74,6 +68,28 @@ class Folder:
         return self._fs.globStatus(self._child(pattern)) or []
 
 
+class NumberedFiles:
+    """JSON files that are numbered from 0 without gaps, so that the last is found without listing them."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
+
+    def has(self, number: int) -> bool:
+        return self._folder.exists(f"{number:08d}.json")
+
+    def count(self) -> int:
+        beyond = 1
+        while self.has(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, beyond - 1, key=lambda number: not self.has(number))
+
+    def read(self, number: int) -> str:
+        return self._folder.read_text(f"{number:08d}.json")
+
+    def add(self, number: int, text: str) -> None:
+        self._folder.add_text(f"{number:08d}.json", text)
+
+
 class Stores:
     """A task's connections to the file systems that Arrow knows: local or mounted, S3, GCS, Azure and HDFS."""
 
@@ -123,19 +139,18 @@ class _WebFile:
         self._url = url
 
     def read_at(self, size: int, offset: int) -> bytes:
-        """Fetch a byte range. Passing failures are retried here, because a task retry would fetch much more."""
+        """Fetch a byte range. A passing failure fails the task, which Spark retries."""
         if size == 0:
             return b""
         request = Request(self._url, headers={"Range": f"bytes={offset}-{offset + size - 1}"})
-        for pause in (*_RETRY_PAUSES_SECONDS, None):
-            try:
-                with urlopen(request, timeout=60) as response:
-                    if response.status != HTTPStatus.PARTIAL_CONTENT:
-                        raise ValueError("the server does not serve byte ranges")
-                    return response.read()
-            except (OSError, HTTPException) as error:
-                if isinstance(error, HTTPError) and error.code == HTTPStatus.NOT_FOUND:
-                    raise FileNotFoundError(self._url) from error
-                if pause is None:
-                    raise
-                time.sleep(pause)
+        try:
+            with urlopen(request, timeout=60) as response:
+                if response.status != HTTPStatus.PARTIAL_CONTENT:
+                    raise ValueError("the server does not serve byte ranges")
+                return response.read()
+        except HTTPError as error:
+            if error.code == HTTPStatus.NOT_FOUND:
+                raise FileNotFoundError(self._url) from error
+            if error.code == HTTPStatus.REQUESTED_RANGE_NOT_SATISFIABLE:
+                return b""
+            raise

@@ -40,11 +40,7 @@ def satellite(scene_id: str) -> str:
     return f"left({scene_id}, 3)"
 
 
-def scene_day(scene_id: str) -> str:
-    """The yyyyMMdd written in a scene id, or 'other'. It locates a stored scene from its id alone."""
-    day = f"regexp_extract({scene_id}, '_(20[0-9][0-9][01][0-9][0-3][0-9])[_T]', 1)"
-    return f"coalesce(nullif({day}, ''), 'other')"
-
-
 def scene_month(scene_id: str) -> str:
-    return f"left({scene_day(scene_id)}, 6)"
+    """The yyyyMM written in a scene id, or 'other'. It locates a stored scene from its id alone."""
+    month = f"regexp_extract({scene_id}, '_(20[0-9][0-9][01][0-9])[0-3][0-9][_T]', 1)"
+    return f"coalesce(nullif({month}, ''), 'other')"

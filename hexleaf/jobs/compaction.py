@@ -48,10 +48,29 @@ def compact(
             raise RuntimeError(f"compacting {table.path} would change its rows; the old files stay in use")
 
     rows = _clustered(table, wanted_files).select(stored.columns)
-    table.replace(rows, wanted_files, operation="OPTIMIZE", rebalance=False, verify=verify)
+    table.replace(rows, wanted_files, rebalance=False, verify=verify)
     return _report(table.read(wanted_files), before, new_files)
 
 
+def cell_row_count(table: Table, cell_idx: int) -> int:
+    """How many stored rows one cell has. Once the table is compacted, this reads from one file per month."""
+    return table.read().where(f"cell_idx = {cell_idx:d}").count()
+
+
+def compact_and_count(table: Table, cells: DataFrame, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact a table, and count the rows and files of each cell, known or stored, before and after."""
+
+    def counted(state: str) -> DataFrame:
+        files = table.read().groupBy("cell_idx", *named(month=MONTH, file="xxhash64(_metadata.file_path)")).count()
+        figures = {f"rows_{state}": "sum(count)", f"files_{state}": "count(*)", "n_months": "size(collect_set(month))"}
+        return checkpointed(files.groupBy("cell_idx").agg(*named(**figures)))
+
+    before = counted("before").drop("n_months")
+    compact(table, target_file_bytes)
+    both = cells.select("cell_idx").join(before, "cell_idx", "full").join(counted("after"), "cell_idx", "full")
+    return both.fillna(0).select("cell_idx", "rows_before", "rows_after", "n_months", "files_before", "files_after")
+
+
 def _clustered(table: Table, wanted_files: dict[str, int]) -> DataFrame:
     """A month that fits in one file goes to one task; the others are cut into ranges of cells."""
     large = {month: count for month, count in wanted_files.items() if count > 1}

@@ -87,10 +87,10 @@ def load_scenes(lake: Lake, feeds: Feeds, selection: Selection) -> None:
     _once(lake, "silver_merge", lambda: silver.merge_staged(lake, computed.get("staging_version")))
 
 
-def update_models(lake: Lake, feeds: Feeds, full_refresh: bool = False, cutoff: date | None = None) -> None:
+def update_models(lake: Lake, feeds: Feeds, **how) -> None:
+    """The stage `warehouse.build_models`, with its keywords."""
     cells, _, neighbours = feeds.grid
-    lines = lake.log.lines() if feeds.earlier_log is None else feeds.earlier_log.union(lake.log.lines())
-    _once(lake, "models", lambda: warehouse.build_models(lake, cells, neighbours, lines, full_refresh, cutoff))
+    _once(lake, "models", lambda: warehouse.build_models(lake, cells, neighbours, feeds.earlier_log, **how))
 
 
 def _for_days(lake: Lake, interval: Interval) -> Lake:

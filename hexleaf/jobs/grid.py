@@ -1,21 +1,28 @@
 """Building the grid of a tile. It is done once, and every scene of the tile then shares the result.
 
-A build replaces the earlier grid of the tiles that it is given, and leaves all other tiles as they are.
+A build replaces the earlier grid of the tiles that it is given, and leaves all other tiles as they are. A new cell's
+id is its tile's number and its zone, and differs from every id that is in use.
 """
 
+from collections.abc import Collection
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from hexleaf.functions.expressions import derive
 from hexleaf.jobs.lake import Lake
 from hexleaf.jobs.merging import replace_groups
 from hexleaf.operators import global_grid, grid
+from hexleaf.operators.blocks import Rasters, sound_blocks
 from hexleaf.operators.ordering import running_totals
 from hexleaf.operators.polygons import map_edges
 from hexleaf.scratch import checkpointed
 from hexleaf.sources.inputs import Inputs
 
+_ZONE_BITS = 32
+# Ids from here up are never handed out, so those that came from elsewhere need not be stepped over.
+_FOREIGN_IDS = 2**62
+
 
 class Grid(NamedTuple):
     """What measuring and modelling need of a grid: cells with a `cell_idx`, zone blocks and neighbour pairs."""
@@ -25,71 +32,111 @@ class Grid(NamedTuple):
     neighbours: DataFrame
 
 
-def build_grid(lake: Lake, georefs: DataFrame, manifest: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Store a grid of regular hexagons on each tile's map, and return all stored cells. `blocks` is sound bronze."""
-    settings = lake.settings
-    hexagons = checkpointed(grid.covering_hexagons(georefs, settings))
-    pairs = grid.adjacent_pairs(hexagons, "zone_no").withColumnRenamed("neighbour", "neighbour_no")
-    cells, edges = grid.hexagon_geography(hexagons, settings), grid.hexagon_edges(hexagons, settings)
-    return _store(lake, georefs, manifest, blocks, cells, edges, pairs)
+class Options(NamedTuple):
+    """`h3` chooses H3 cells, whose ids match across tiles and other data sets, over regular hexagons on the map.
 
+    A tile's water share comes from its scene among `water_scenes`, or else from its most complete one.
+    `delivered` is a grid that is used beside the lake's own.
+    """
 
-def build_global_grid(lake: Lake, georefs: DataFrame, manifest: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Like `build_grid`, but with H3 cells, whose ids match across tiles and with other data sets."""
-    cells = checkpointed(global_grid.covering_cells(georefs, lake.settings))
-    edges = map_edges(cells.selectExpr("tile", "zone_no AS polygon_id", "boundary AS ring"), georefs)
-    return _store(lake, georefs, manifest, blocks, cells.drop("neighbours"), edges, global_grid.adjacent_zones(cells))
+    h3: bool = False
+    water_scenes: Collection[str] = ()
+    delivered: Grid | None = None
 
 
-def delivered_grid(inputs: Inputs) -> Grid:
-    cells = inputs.read("grid_cells")
-    return Grid(cells, inputs.read("zone_blocks"), grid.cell_neighbours(cells))
+class TileInUse(ValueError):
+    """New cells would orphan the measurements of the old ones."""
 
 
-def stored_grid(lake: Lake) -> Grid:
-    """The grid that was built in this lake. A cell's id is its tile's number, which never changes, and its zone."""
-    first_ids = _tile_numbers(lake).selectExpr("tile", "shiftleft(tile_no, 32) AS first_id")
-    cells = derive(lake.grid("cells").read().join(first_ids, "tile"), cell_idx="first_id + zone_no")
-    pairs = lake.grid("neighbours").read().join(first_ids, "tile")
-    return Grid(
-        cells.selectExpr("cell_idx", "* EXCEPT (cell_idx, first_id)"),
-        lake.grid("zones").read(),
-        pairs.selectExpr("first_id + zone_no AS cell_idx", "first_id + neighbour_no AS neighbour_idx"),
-    )
+def regrid(lake: Lake, georefs: DataFrame, options: Options = Options()) -> DataFrame:
+    """`build_grid` from the lake's own scenes, refused if silver has rows of any of these tiles."""
+    if lake.silver.exists():
+        measured = lake.silver.read().select("tile").distinct().join(georefs, "tile", "left_semi")
+        if examples := [row.tile for row in measured.orderBy("tile").take(3)]:
+            raise TileInUse(f"silver has rows on the present cells of {', '.join(examples)}; grid them in a new lake")
+    return build_grid(lake, georefs, lake.manifest.read(), lake.bronze, options)
 
 
-def _store(
-    lake: Lake,
-    georefs: DataFrame,
-    manifest: DataFrame,
-    blocks: DataFrame,
-    cells: DataFrame,
-    edges: DataFrame,
-    pairs: DataFrame,
+def build_grid(
+    lake: Lake, georefs: DataFrame, manifest: DataFrame, rasters: Rasters, options: Options = Options()
 ) -> DataFrame:
-    def store(part: str, rows: DataFrame) -> DataFrame:
-        return replace_groups(lake.grid(part), rows, georefs.select("tile"))
-
+    """Store the cells, zone raster and neighbour pairs of these tiles, and return all stored cells.
+
+    The cells come last, so a tile that has cells has its whole grid.
+    """
+    settings, tiles = lake.settings, georefs.select("tile")
+    cover = global_grid.covering_cells if options.h3 else grid.covering_hexagons
+    outlines, first_ids, scenes = lake.together(
+        lambda: checkpointed(cover(georefs, settings)),
+        lambda: _first_ids(lake, tiles, options.delivered),
+        lambda: grid.water_scenes(manifest.join(tiles, "tile", "left_semi"), rasters, options.water_scenes),
+    )
+    if options.h3:
+        edges = map_edges(outlines.selectExpr("tile", "zone_no AS polygon_id", "boundary AS ring"), georefs)
+        cells, zones = outlines.drop("neighbours"), grid.zone_raster(edges, georefs, settings.block_size)
+        pairs = global_grid.adjacent_zones(outlines)
+    else:
+        cells, zones = grid.hexagon_geography(outlines, settings), grid.hexagon_zones(outlines, georefs, settings)
+        pairs = grid.adjacent_pairs(outlines, "zone_no").withColumnRenamed("neighbour", "neighbour_no")
+    cells = cells.join(first_ids, "tile").selectExpr("first_id + zone_no AS cell_idx", *cells.columns)
+    pairs = pairs.join(first_ids, "tile").selectExpr(
+        "tile", "first_id + zone_no AS cell_idx", "first_id + neighbour_no AS neighbour_idx"
+    )
+    stored_cells = lake.grid("cells")
+    has_cells = stored_cells.exists() and not stored_cells.read().join(tiles, "tile", "left_semi").isEmpty()
+    if has_cells:
+        replace_groups(stored_cells, cells.limit(0), tiles)
     zones, cells, _ = lake.together(
-        lambda: checkpointed(grid.zone_raster(edges, georefs, lake.settings.block_size)),
+        lambda: checkpointed(zones),
         lambda: checkpointed(cells),
-        lambda: store("neighbours", pairs),
+        lambda: replace_groups(lake.grid("neighbours"), pairs, tiles),
     )
-    scenes = manifest.join(georefs, "tile", "left_semi")
-    stored_cells, _ = lake.together(
-        lambda: store("cells", grid.with_pixels_and_water(cells, zones, scenes, blocks)),
-        lambda: store("zones", zones),
+    cells, _ = lake.together(
+        lambda: checkpointed(grid.with_pixels_and_water(cells, zones, scenes, rasters)),
+        lambda: replace_groups(lake.grid("zones"), zones, tiles),
     )
-    return stored_cells
-
-
-def _tile_numbers(lake: Lake) -> DataFrame:
-    """Every gridded tile with its number. Tiles that are new get the next free numbers."""
-    register = lake.table("grid/tile_numbers")
-    tiles = lake.grid("cells").read().select("tile").distinct()
-    known = register.read() if register.exists() else tiles.limit(0)
-    new = checkpointed(tiles.join(known, "tile", "left_anti"))
-    if register.exists() and new.isEmpty():
-        return known
-    numbered = running_totals(new, [], "left(tile, 3)", ["tile"], place="1")
-    return register.append(numbered.selectExpr("tile", f"{known.count()} + place - 1 AS tile_no"))
+    return stored_cells.append(cells, allow_new_columns=True)
+
+
+def delivered_grid(inputs: Inputs) -> Grid:
+    cells = inputs.read("grid_cells")
+    return Grid(cells, inputs.read("zone_blocks"), grid.cell_neighbours(cells))
+
+
+def adopt_grid(lake: Lake, delivered: Grid) -> None:
+    """Start the lake's grid from one that was made elsewhere, with its ids."""
+    pairs = grid.adjacent_pairs(delivered.cells, "cell_idx").withColumnRenamed("neighbour", "neighbour_idx")
+    lake.together(
+        lambda: lake.grid("zones").replace(sound_blocks(delivered.zones, lake.settings.block_size)),
+        lambda: lake.grid("neighbours").replace(pairs),
+    )
+    lake.grid("cells").replace(delivered.cells)
+
+
+def current_grid(lake: Lake, delivered: Grid | None = None) -> Grid:
+    """For each tile its grid in the lake, or else the delivered one."""
+    if delivered and not lake.grid("cells").exists():
+        return delivered
+    own = Grid(lake.grid("cells").read(), lake.grid("zones").read(), lake.grid("neighbours").read().drop("tile"))
+    if not delivered:
+        return own
+    tiles = lake.grid("zones").index().select("tile").distinct()
+    other_cells = delivered.cells.join(tiles, "tile", "left_anti")
+    return Grid(
+        own.cells.unionByName(other_cells, allowMissingColumns=True),
+        own.zones.unionByName(delivered.zones.join(tiles, "tile", "left_anti")),
+        own.neighbours.unionByName(delivered.neighbours.join(other_cells, "cell_idx", "left_semi")),
+    )
+
+
+def _first_ids(lake: Lake, tiles: DataFrame, delivered: Grid | None) -> DataFrame:
+    """The id of each tile's zone 0, above all ids in the grids and in silver."""
+    users = [table.read() for table in (lake.grid("cells"), lake.silver) if table.exists()]
+    users += [delivered.cells] if delivered else []
+    highest = 0
+    if users:
+        ids = reduce(DataFrame.union, (rows.select("cell_idx") for rows in users)).where(f"cell_idx < {_FOREIGN_IDS}")
+        (highest,) = ids.selectExpr("greatest(max(cell_idx), 0)").first()
+    numbered = running_totals(tiles, [], "left(tile, 3)", ["tile"], place="1")
+    first_id = f"shiftleft({highest >> _ZONE_BITS} + place, {_ZONE_BITS})"
+    return checkpointed(numbered.selectExpr("tile", f"{first_id} AS first_id"))

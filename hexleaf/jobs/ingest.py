@@ -4,20 +4,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from hexleaf.functions.expressions import derive, named
+from hexleaf.files import Folder
+from hexleaf.functions.expressions import derive, literal, named
 from hexleaf.functions.georeference import AFFINE
 from hexleaf.jobs.lake import Lake
 from hexleaf.jobs.merging import add_missing
-from hexleaf.operators.blocks import BLOCK_KEY, RASTER, defect, distinct_blocks, sound_blocks
+from hexleaf.operators.blocks import BLOCK_KEY, RASTER, defect, distinct_blocks, extent, sound_blocks
 from hexleaf.operators.catalog import ALL_SCENES, Selection
 from hexleaf.operators.inventory import wanted_bands
 from hexleaf.operators.joins import Lookup
-from hexleaf.operators.resample import IS_FINE_BAND, halve_blocks, raster_extents, to_tile_grid
+from hexleaf.operators.placement import with_expected, with_status
+from hexleaf.operators.resample import IS_FINE_BAND, halve_blocks, parts_on_tile_grid
 from hexleaf.operators.zonal import UNASSIGNED
 from hexleaf.scratch import checkpointed, staging
 from hexleaf.sources import geotiff
 
-# Gives the provider's blocks, of a given size, for the missing (scene_id, band, href).
+# Gives the provider's blocks, of a given size, for the missing (scene_id, band, tile, href). Blocks that come from
+# files have a `fault`, which is null if their file is sound.
 Provider = Callable[[DataFrame, int], DataFrame]
 
 
@@ -25,36 +28,46 @@ def from_table(blocks: DataFrame) -> Provider:
     return lambda missing, size: Lookup(missing.select(*RASTER)).restrict(blocks, *RASTER)
 
 
-def from_folder(folder: str) -> Provider:
-    """GeoTIFF files named scene_id=<id>/<band>.tif."""
+def from_files(folder: str | None = None, georefs: DataFrame | None = None) -> Provider:
+    """The GeoTIFF files of `band_files`. Given `georefs`, a file must lie on the pixel grid of its tile."""
 
     def fetch(missing: DataFrame, size: int) -> DataFrame:
-        files = geotiff.list_band_files(missing.sparkSession, folder)
-        return geotiff.read_blocks(files.join(missing, RASTER, "left_semi"), size)
+        files = band_files(missing, folder)
+        if georefs is None:
+            return geotiff.read_blocks(files.drop("tile"), size)
+        headers = with_status(geotiff.read_headers(with_expected(files, georefs)))
+        return geotiff.decode_files(derive(headers, fault="coalesce(fault, nullif(status, 'ok'))"), RASTER, size)
 
     return fetch
 
 
-def from_links(missing: DataFrame, size: int) -> DataFrame:
-    """The GeoTIFF files that the manifest links to."""
-    return geotiff.read_blocks(missing.selectExpr(*RASTER, "href AS path"), size)
+def band_files(bands: DataFrame, folder: str | None = None) -> DataFrame:
+    """The `path` of each band: scene_id=<id>/<band>.tif in a folder, or else its link. Nothing is listed."""
+    path = f"concat({literal(Folder(bands.sparkSession, folder).uri)}, '/', {geotiff.BAND_FILE})" if folder else "href"
+    return bands.selectExpr(*RASTER, "tile", f"{path} AS path")
+
+
+def quarantine_files(lake: Lake, files: DataFrame) -> None:
+    """Note the (scene_id, band) whose file was refused, with its `fault`."""
+    add_missing(lake.quarantine("band_files"), files.select(*RASTER, "fault"), [*RASTER, "fault"])
 
 
 def adopt_bronze(lake: Lake, blocks: DataFrame) -> None:
     """Start bronze from rasters that were landed elsewhere."""
-    lake.bronze.replace(distinct_blocks(sound_blocks(blocks, lake.settings.block_size)))
+    lake.bronze.replace(sound_blocks(blocks, lake.settings.block_size))
 
 
 def ingest(lake: Lake, provider: Provider, selection: Selection = ALL_SCENES) -> DataFrame:
     """Land the bands that bronze lacks, and return per scene how many were written, skipped or unavailable.
 
     A band that has landed is never fetched or changed again. All new bands appear in one step, so a stopped run
-    leaves no half-written band behind.
+    leaves no half-written band behind. A band from a file lands whole or not at all: if any part of the file is
+    unreadable, the band is unavailable and a later run tries again.
     """
     with lake.log.stage("ingest", selection.interval) as entry:
         scenes = selection.of(lake.manifest.read())
-        landed = lake.bronze.read(near=scenes).selectExpr(*RASTER, "true AS is_skipped").distinct()
-        bands = checkpointed(wanted_bands(scenes).select(*RASTER, "href").join(landed, RASTER, "left"))
+        landed = derive(lake.bronze.landed(), is_skipped="true")
+        bands = checkpointed(wanted_bands(scenes).select(*RASTER, "tile", "href").join(landed, RASTER, "left"))
         written = _land(lake, provider(bands.where("is_skipped IS NULL"), lake.settings.block_size))
         outcomes = bands.join(derive(written, is_written="true"), RASTER, "left")
         counts = named(
@@ -73,7 +86,7 @@ def export_rasters(lake: Lake, georefs: DataFrame, zones: DataFrame, folder: str
     size = lake.settings.block_size
     placement = ["epsg", *AFFINE]
     bands = wanted_bands(lake.manifest.read()).join(georefs, "tile").select(*RASTER, *placement)
-    blocks = Lookup(lake.manifest.read().select("scene_id")).restrict(lake.bronze.read(), "scene_id")
+    blocks = lake.bronze.read(Lookup(lake.manifest.read().select("scene_id")))
     band_files, zone_files = lake.together(
         lambda: geotiff.write_bands(blocks, f"{folder}/bronze", size, bands),
         lambda: geotiff.write_rasters(
@@ -93,15 +106,20 @@ def _land(lake: Lake, delivered: DataFrame) -> DataFrame:
     The provider is read exactly once, and reflectance is halved on the way, before it is stored or shuffled.
     """
     size = lake.settings.block_size
-    halved = halve_blocks(derive(delivered, defect=defect(size)), f"defect IS NULL AND {IS_FINE_BAND}")
-    with staging(halved.sparkSession) as stage:
-        fetched = stage(halved)
-        sound, unsound = fetched.where("defect IS NULL").drop("defect"), fetched.where("defect IS NOT NULL")
+    is_from_files = "fault" in delivered.columns
+    judged = derive(delivered, defect=defect(size), fault="fault" if is_from_files else "string(NULL)")
+    with staging(lake.spark) as stage:
+        fetched = stage(halve_blocks(judged, f"defect IS NULL AND {IS_FINE_BAND}"))
+        rasters = fetched.groupBy(*RASTER).agg(*named(**extent(size, "defect IS NULL"), fault="min(fault)"))
+        unsound = distinct_blocks(fetched.where("defect IS NOT NULL AND fault IS NULL").drop("fault"))
         # The quarantine comes first: once a band has landed, no later run looks at its source again.
-        extents, _ = lake.together(
-            lambda: raster_extents(sound, size),
-            lambda: add_missing(lake.quarantine("source_blocks"), distinct_blocks(unsound), BLOCK_KEY),
+        rasters, _ = lake.together(
+            lambda: Lookup(rasters), lambda: add_missing(lake.quarantine("source_blocks"), unsound, BLOCK_KEY)
         )
+        if is_from_files:
+            quarantine_files(lake, rasters.rows.where("fault IS NOT NULL"))
+        extents = rasters.part("fault IS NULL AND raster_height IS NOT NULL")
         if extents.count:
-            lake.bronze.append(to_tile_grid(sound, extents, size), extents.rows)
+            sound = fetched.where("defect IS NULL").drop("defect", "fault")
+            lake.bronze.append(parts_on_tile_grid(sound, extents, size), extents.rows)
     return extents.rows.select(*RASTER)

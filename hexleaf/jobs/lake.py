@@ -8,15 +8,24 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from hexleaf.config import DEFAULTS, MANUAL_RUN, Settings
+from hexleaf.functions.keys import scene_month
 from hexleaf.operators.silver import MONTH
 from hexleaf.scratch import new_folder
 from hexleaf.sources.block_store import BlockStore
-from hexleaf.sources.run_log import RunLog
+from hexleaf.sources.run_log import LOG_MONTH, RunLog
 from hexleaf.sources.tables import Partitioning, Table
 
 # Tables are partitioned for their writes: a day's scenes touch one month, and a new tile touches one shard.
 BY_MONTH = Partitioning("year_month", MONTH)
 BY_TILE_SHARD = Partitioning("tile_shard", "string(pmod(hash(tile), 16))")
+BY_SCENE_MONTH = Partitioning("scene_month", scene_month("scene_id"))
+
+_MODEL_PARTITIONS = {
+    "stg_scenes": BY_SCENE_MONTH,
+    "dim_scene": BY_SCENE_MONTH,
+    "cell_year_composite": Partitioning("year", "string(year)"),
+    "ops_stage_runs": Partitioning("log_month", LOG_MONTH),
+}
 
 
 @dataclass(frozen=True)
@@ -33,8 +42,8 @@ class Lake:
         """A new, empty lake in the cluster's shared folder."""
         return cls(spark, new_folder(spark, "lake"), settings)
 
-    def table(self, name: str, partitioning: Partitioning | None = None, *sort_by: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", partitioning, sort_by)
+    def table(self, name: str, partitioning: Partitioning | None = None, *sort_by: str, index_by: str = "") -> Table:
+        return Table(self.spark, f"{self.root}/{name}", partitioning, sort_by, [index_by] if index_by else [])
 
     @property
     def log(self) -> RunLog:
@@ -42,12 +51,12 @@ class Lake:
 
     @property
     def manifest(self) -> Table:
-        return self.table("manifest")
+        return self.table("manifest", BY_SCENE_MONTH)
 
     @property
     def bronze(self) -> BlockStore:
         """The landed bands, all on the pixel grid of their tile."""
-        return BlockStore(self.spark, f"{self.root}/bronze")
+        return BlockStore(self.spark, f"{self.root}/bronze", self.settings.block_size)
 
     @property
     def staging(self) -> Table:
@@ -55,15 +64,16 @@ class Lake:
 
     @property
     def silver(self) -> Table:
-        return self.table("silver", BY_MONTH)
+        """A reloaded row may move to another month, so an index says where each scene's rows are."""
+        return self.table("silver", BY_MONTH, index_by="scene_id")
 
     @property
     def check_report(self) -> Table:
         return self.table("check_report")
 
     def grid(self, part: str) -> Table:
-        """One of the grid's tables: cells, zones or neighbours."""
-        return self.table(f"grid/{part}", BY_TILE_SHARD, "tile")
+        """The grid's cells, zones or neighbours. Zones are heavy, so an index spares a new tile rewriting its shard."""
+        return self.table(f"grid/{part}", BY_TILE_SHARD, "tile", index_by="tile" if part == "zones" else "")
 
     def quarantine(self, name: str) -> Table:
         return self.table(f"quarantine/{name}")
@@ -72,7 +82,9 @@ class Lake:
         """A table of the warehouse. Silver is stored in its staged form already, so it is not copied."""
         if name == "stg_measurements":
             return self.silver
-        return self.table(f"warehouse/{name}", BY_MONTH if name == "fact_measurement" else None)
+        if name == "fact_measurement":
+            return self.table(f"warehouse/{name}", BY_MONTH, index_by="scene_id")
+        return self.table(f"warehouse/{name}", _MODEL_PARTITIONS.get(name))
 
     def together(self, *jobs: Callable[[], object]) -> list:
         """Run independent jobs at the same time, so that small ones do not leave the cluster idle."""

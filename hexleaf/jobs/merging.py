@@ -1,45 +1,40 @@
-"""Keyed changes to stored tables. Each rewrites only the partitions that it touches, and can be repeated."""
+"""Keyed changes to stored tables. Each opens only the folders that can hold a match, and can be repeated."""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from hexleaf.functions.expressions import named
+from hexleaf.functions.expressions import derive
 from hexleaf.scratch import checkpointed
 from hexleaf.sources.tables import Table
 
-_SMALL_SOURCE_ROWS = 200_000
-
 
 class MergeCounts(NamedTuple):
     rows_updated: int
     rows_inserted: int
 
 
-def merge_into(table: Table, source: DataFrame, keys: Sequence[str]) -> MergeCounts:
+def merge_into(table: Table, source: DataFrame, keys: Sequence[str], version: str | None = None) -> MergeCounts:
     """Upsert: a source row replaces its match whole, wherever that is stored, or is inserted. Nothing is deleted.
 
     A missing table is created and new columns are added. `source` is read more than once, so pass stored rows.
+    Given a `version` column, a match stays unless the source row's version is higher. A row without a version always
+    replaces its match, and takes over that one's version.
     """
-    keys = list(keys)
-    exists = table.exists()
-    footprint = _footprint(table, table.read() if exists else source.limit(0), source, keys).collect()
-    if any(partition.has_repeats for partition in footprint):
+    keys, exists = list(keys), table.exists()
+    folders = table.folders_holding(source) if exists else set()
+    stored = table.read_folders(folders) if exists else source.limit(0)
+    matched = source.groupBy(*keys).count().join(stored.selectExpr(*keys, "true AS is_stored"), keys, "left")
+    updated, arriving, repeated = matched.selectExpr("count(is_stored)", "count(*)", "count_if(count > 1)").first()
+    if repeated:
         raise ValueError(f"the rows to merge into {table.path} repeat a key of {', '.join(keys)}")
-    updated = sum(partition.leaving for partition in footprint)
-    counts = MergeCounts(updated, sum(partition.arriving for partition in footprint) - updated)
-    if not exists:
-        table.replace(source, metrics=counts._asdict())
-    elif footprint:
-        touched = [partition.value for partition in footprint]
-        stored = table.read(touched)
-        kept = stored.join(source, keys, "left_anti") if updated else stored
-        # Spark broadcasts a small source, which leaves the stored rows in their partitions, ready to be written.
-        is_small = sum(counts) <= _SMALL_SOURCE_ROWS
-        merged = kept.unionByName(source.hint("rebalance") if is_small else source, allowMissingColumns=True)
-        table.replace(merged, touched, operation="MERGE", metrics=counts._asdict(), rebalance=not is_small)
-    return counts
+    if updated:
+        winners = _newer(source, stored, keys, version) if version else source
+        table.replace_folders(stored.join(winners, keys, "left_anti").unionByName(winners, True), folders)
+    elif arriving or not exists:
+        table.append(source, allow_new_columns=True)
+    return MergeCounts(updated, arriving - updated)
 
 
 def fold_into(
@@ -52,37 +47,36 @@ def fold_into(
     if not table.exists():
         return table.replace(rows)
     rows = checkpointed(rows)
-    matches = table.read().join(rows, list(keys), "left_semi")
-    rows = checkpointed(combine(rows.unionByName(matches, allowMissingColumns=True)))
+    rows = checkpointed(combine(rows.unionByName(matches(table, rows.select(*keys)), allowMissingColumns=True)))
     merge_into(table, rows, keys)
     return rows
 
 
+def matches(table: Table, keys: DataFrame) -> DataFrame:
+    """The stored rows that agree with a row of `keys` in all its columns."""
+    return table.read_folders(table.folders_holding(keys)).join(keys, keys.columns, "left_semi")
+
+
 def add_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows whose key is not stored yet. A row's partition must follow from its key."""
+    """Append the rows whose key is not stored yet."""
     if table.exists():
-        rows = rows.join(table.read(table.partitions_of(rows)), list(keys), "left_anti")
+        rows = rows.join(table.read_folders(table.folders_holding(rows)), list(keys), "left_anti")
     table.append(rows)
 
 
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Replace all stored rows that match a row of `groups` with `rows`, and return the table.
 
-    A group without new rows vanishes. A row's partition must follow from its group.
+    A group without new rows vanishes.
     """
     if not table.exists():
         return table.replace(rows)
-    touched = table.partitions_of(groups)
-    kept = table.read(touched).join(groups, groups.columns, "left_anti")
-    return table.replace(kept.unionByName(rows, allowMissingColumns=True), touched, operation="REPLACE")
-
-
-def _footprint(table: Table, stored: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
-    """Per partition, the rows that a merge brings and the stored rows that it supersedes. Only keys are read."""
-    place = f"{table.partition_sql} AS value"
-    matched = stored.join(source, keys, "left_semi")
-    moves = source.selectExpr(*keys, place, "1 AS arriving").union(matched.selectExpr(*keys, place, "0"))
-    counted = moves.selectExpr("*", f"sum(arriving) OVER (PARTITION BY {', '.join(keys)}) AS copies")
-    return counted.groupBy("value").agg(
-        *named(arriving="sum(arriving)", leaving="sum(1 - arriving)", has_repeats="max(copies) > 1")
-    )
+    folders = table.folders_holding(groups)
+    kept = table.read_folders(folders).join(groups, groups.columns, "left_anti")
+    return table.replace_folders(kept.unionByName(rows, allowMissingColumns=True), folders)
+
+
+def _newer(source: DataFrame, stored: DataFrame, keys: list[str], version: str) -> DataFrame:
+    compared = source.join(stored.selectExpr(*keys, f"{version} AS stored_version"), keys, "left")
+    winners = compared.where(f"({version} <= stored_version) IS NOT TRUE")
+    return derive(winners, **{version: f"coalesce({version}, stored_version)"}).drop("stored_version")

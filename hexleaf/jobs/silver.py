@@ -5,41 +5,40 @@ from pyspark.sql.types import StructType
 
 from hexleaf.jobs.lake import Lake
 from hexleaf.jobs.merging import MergeCounts, merge_into
-from hexleaf.operators.blocks import sound_blocks
+from hexleaf.operators.blocks import Rasters, sound_blocks
 from hexleaf.operators.catalog import ALL_SCENES, Selection
-from hexleaf.operators.silver import MEASUREMENT_KEY, SILVER_COLUMNS, current_silver
+from hexleaf.operators.silver import MEASUREMENT_KEY, SILVER_COLUMNS, silver_as_of
 from hexleaf.operators.zonal import measure_scenes, scenes_on_hand, work_list
 
 
 def adopt_loads(lake: Lake, loads: DataFrame) -> DataFrame:
-    """Start silver from a history of measurement loads."""
-    return lake.silver.replace(current_silver(loads))
+    """Start silver from a history of measurement loads. Each row keeps its `load_no`."""
+    return lake.silver.replace(silver_as_of(loads))
 
 
 def stage_loads(lake: Lake, loads: DataFrame) -> DataFrame:
     """Stage measurements that were made elsewhere, for `merge_staged`."""
-    return _stage(lake, current_silver(loads))
+    return _stage(lake, silver_as_of(loads))
 
 
 def compute(lake: Lake, zones: DataFrame, cells: DataFrame, selection: Selection = ALL_SCENES) -> DataFrame:
     """Measure and stage the scenes of the lake's manifest that are complete in its bronze."""
-    manifest = lake.manifest.read()
-    bronze = lake.bronze.read(near=selection._replace(limit=None).of(manifest))
-    return stage_scenes(lake, manifest, bronze, sound_blocks(zones, lake.settings.block_size), cells, selection)
+    zones = sound_blocks(zones, lake.settings.block_size)
+    return stage_scenes(lake, lake.manifest.read(), lake.bronze, zones, cells, selection)
 
 
 def stage_scenes(
     lake: Lake,
     manifest: DataFrame,
-    blocks: DataFrame,
+    rasters: Rasters,
     zones: DataFrame,
     cells: DataFrame,
     selection: Selection = ALL_SCENES,
 ) -> DataFrame:
-    """Replace staging with the measurements of the scenes that have all four bands among these sound blocks."""
+    """Replace staging with the measurements of the scenes that have all four bands."""
     with lake.log.stage("silver_compute", selection.interval) as entry:
-        scenes = work_list(selection.of(scenes_on_hand(manifest, blocks)))
-        rows = _stage(lake, measure_scenes(scenes, blocks, zones, cells))
+        scenes = work_list(selection.of(scenes_on_hand(manifest, rasters)))
+        rows = _stage(lake, measure_scenes(scenes, rasters, zones, cells))
         entry.update(scenes=scenes.count, rows_out=rows.count(), staging_version=lake.staging.version().number)
     return rows
 
@@ -47,17 +46,35 @@ def stage_scenes(
 def merge_staged(lake: Lake, staging_version: int | None = None) -> MergeCounts:
     """Upsert staged measurements, by default the latest, into silver."""
     with lake.log.stage("silver_merge") as entry:
-        counts = merge_into(lake.silver, lake.staging.read(version=staging_version), MEASUREMENT_KEY)
-        entry.update(counts._asdict())
+        counts = merge_rows(lake, lake.staging.read(version=staging_version))
+        entry.update(counts._asdict(), silver_version=lake.silver.version().number)
     return counts
 
 
+def merge_rows(lake: Lake, rows: DataFrame) -> MergeCounts:
+    """Upsert stored rows into silver. A load never undoes a later one, nor a measuring that followed a later one."""
+    return merge_into(lake.silver, _declared(rows), MEASUREMENT_KEY, version="load_no")
+
+
 def replace_with_staged(lake: Lake) -> DataFrame:
     """Replace all of silver, as after a change to the mask. The earlier version stays readable by its number."""
-    with lake.log.stage("silver_replace"):
-        return lake.silver.replace(lake.staging.read())
+    with lake.log.stage("silver_replace") as entry:
+        rows = lake.silver.replace(lake.staging.read())
+        entry.update(silver_version=lake.silver.version().number)
+    return rows
+
+
+def history(lake: Lake) -> DataFrame:
+    """The logged merges and replacements of silver, newest first, each with the version that it left."""
+    fields = "ts string, stage string, silver_version int, rows_updated bigint, rows_inserted bigint"
+    entries = lake.log.lines().selectExpr("line_id", f"inline(array(from_json(line_text, '{fields}')))")
+    return entries.where("silver_version IS NOT NULL").orderBy("line_id", ascending=False).drop("line_id")
 
 
 def _stage(lake: Lake, rows: DataFrame) -> DataFrame:
-    """Staging always has silver's declared columns, so no merge can change them by accident."""
-    return lake.staging.replace(rows.to(StructType.fromDDL(SILVER_COLUMNS)))
+    return lake.staging.replace(_declared(rows))
+
+
+def _declared(rows: DataFrame) -> DataFrame:
+    """With silver's declared columns, so that no merge can change them by accident. Measured rows have no load."""
+    return rows.to(StructType.fromDDL(SILVER_COLUMNS))

@@ -1,16 +1,23 @@
-"""The warehouse: the stored models from staging to the answer, and SQL over them."""
+"""The warehouse: the stored models from staging to the answer, and SQL over them.
+
+An update costs what has changed, not what is stored. It redoes the months of changed scenes, the years of changed
+cells, the newest month of the log, and the grid's models only if the grid is new. Labels and ranks depend on all
+cells, and are made anew from two composite rows per cell.
+"""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from hexleaf.functions.expressions import literal
-from hexleaf.jobs.lake import Lake
-from hexleaf.jobs.merging import merge_into
+from hexleaf.jobs.increments import updating
+from hexleaf.jobs.lake import BY_MONTH, Lake
+from hexleaf.jobs.merging import matches, merge_into, replace_groups
 from hexleaf.operators import change, runs, star
-from hexleaf.operators.ordering import hot_keys
+from hexleaf.operators.joins import Lookup
 from hexleaf.operators.silver import MEASUREMENT_KEY
-from hexleaf.scratch import staged
+from hexleaf.scratch import staging
+from hexleaf.sources.tables import Table
 
 MODELS = (
     "stg_measurements",
@@ -31,37 +38,31 @@ def build_models(
     lake: Lake,
     cells: DataFrame,
     neighbours: DataFrame,
-    log_lines: DataFrame,
+    earlier_log: DataFrame | None = None,
     full_refresh: bool = False,
     cutoff: date | None = None,
+    scenes: DataFrame | None = None,
 ) -> None:
-    """Store every model from the lake's manifest and silver. Each is built from the stored models before it."""
-    settings = lake.settings
-    silver = lake.silver.read()
-
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        return lake.model(name).replace(rows)
-
-    def store_scenes() -> None:
-        scenes = store("stg_scenes", star.stg_scenes(lake.manifest.read()))
-        store("dim_scene", star.dim_scene(scenes, silver, settings))
-
-    def store_answer() -> None:
-        fact, regions, pairs = lake.together(
-            lambda: update_fact(lake, full_refresh=full_refresh, cutoff=cutoff),
-            lambda: store("dim_region", star.dim_region(store("stg_cells", cells), settings)),
-            lambda: store("stg_neighbours", neighbours),
-        )
-        observations, hot_cells = star.clear_observations(fact, settings), hot_keys(fact, "cell_idx")
-        composite = store("cell_year_composite", change.cell_year_composite(observations, regions, hot_cells))
-        store_change(lake, change.label_changes(composite, regions, pairs, settings))
+    """Bring every model up to date with the lake's manifest, silver and log.
+
+    The fact takes the rows of the given `scenes` if there are any, and otherwise looks back as `update_fact` does.
+    """
+
+    def bring_fact() -> None:
+        if scenes is None or full_refresh or not lake.model("fact_measurement").exists():
+            update_fact(lake, full_refresh=full_refresh, cutoff=cutoff)
+        else:
+            replace_groups(lake.model("fact_measurement"), star.fact_measurement(matches(lake.silver, scenes)), scenes)
+
+    def bring_answer() -> None:
+        lake.together(bring_fact, lambda: update_grid_models(lake, cells, neighbours, full_refresh))
+        update_answer(lake, lake.model("fact_measurement"), full_refresh)
 
     with lake.log.stage("models"):
         lake.together(
-            store_answer,
-            store_scenes,
-            lambda: store("dim_date", star.dim_date(silver, settings)),
-            lambda: store_stage_runs(lake, log_lines),
+            bring_answer,
+            lambda: _update_scene_models(lake, full_refresh),
+            lambda: _update_stage_runs(lake, earlier_log, full_refresh),
         )
 
 
@@ -74,13 +75,17 @@ def update_fact(
     were reprocessed, and keeps a row that has lost its last valid pixel. A full refresh mends both.
     """
     fact = lake.model("fact_measurement")
-    is_stored_by_month = silver is None
-    silver = lake.silver.read() if is_stored_by_month else silver
     cutoff = None if full_refresh or not fact.exists() else cutoff or lookback_cutoff(lake)
     if cutoff is None:
-        return fact.replace(star.fact_measurement(silver), rebalance=not is_stored_by_month)
-    recent = silver.where(f"year_month >= '{cutoff:%Y-%m}' AND observed_on >= {literal(cutoff)}")
-    merge_into(fact, staged(star.fact_measurement(recent)), MEASUREMENT_KEY)
+        rows = lake.silver.read() if silver is None else silver
+        return fact.replace(star.fact_measurement(rows), rebalance=silver is not None)
+    is_recent = f"observed_on >= {literal(cutoff)}"
+    if silver is None:
+        months = [month for month in lake.silver.version().folders if month >= f"{cutoff:%Y-%m}"]
+        merge_into(fact, star.fact_measurement(lake.silver.read(months).where(is_recent)), MEASUREMENT_KEY)
+    else:
+        with staging(lake.spark) as stage:
+            merge_into(fact, stage(star.fact_measurement(silver.where(is_recent))), MEASUREMENT_KEY)
     return fact.read()
 
 
@@ -94,23 +99,62 @@ def lookback_cutoff(lake: Lake) -> date | None:
     return newest - timedelta(days=lake.settings.lookback_days)
 
 
+def update_grid_models(lake: Lake, cells: DataFrame, neighbours: DataFrame, afresh: bool = False) -> None:
+    """Store the cells, their dimension and their neighbours, unless the cells are those that were stored last."""
+    checksum = tuple(cells.selectExpr("count(*)", "bit_xor(xxhash64(*))").first())
+    regions = lake.model("dim_region")
+    with updating(regions, [], f"{lake.settings.model_rules} {checksum}", afresh) as changes:
+        if changes is None:
+            lake.together(
+                lambda: regions.replace(star.dim_region(lake.model("stg_cells").replace(cells), lake.settings)),
+                lambda: lake.model("stg_neighbours").replace(neighbours),
+            )
+
+
+def update_answer(lake: Lake, measurements: Table, afresh: bool = False) -> None:
+    """Bring the composites and the change table up to date with the fact or with silver."""
+    settings, composite = lake.settings, lake.model("cell_year_composite")
+    regions, pairs = lake.model("dim_region").read(), lake.model("stg_neighbours").read()
+
+    def composites_of(rows: DataFrame) -> DataFrame:
+        return change.cell_year_composite(star.clear_observations(rows, settings), regions)
+
+    rules = f"{settings.model_rules} {lake.model('dim_region').version().number}"
+    with updating(composite, [measurements], rules, afresh) as changes:
+        if changes is None:
+            composite.replace(composites_of(measurements.read()))
+            years = settings.years
+        else:
+            touched = Lookup(changes[0].selectExpr("cell_idx", "year(observed_on) AS year").distinct())
+            years, first, last = touched.rows.selectExpr("collect_set(year)", "min(cell_idx)", "max(cell_idx)").first()
+            rows = measurements.read([f"{year:04d}-{month:02d}" for year in years for month in range(1, 13)])
+            rows = rows.where(f"cell_idx BETWEEN {literal(first)} AND {literal(last)}")
+            rows = rows.selectExpr("*", "year(observed_on) AS year")
+            renewed = composites_of(touched.restrict(rows, "cell_idx", "year", salt_by=["scene_id"]))
+            replace_groups(composite, renewed, touched.rows)
+        if set(years) & set(settings.years):
+            store_change(lake, change.label_changes(composite.read(map(str, settings.years)), regions, pairs, settings))
+
+
 def store_change(lake: Lake, changes: DataFrame) -> DataFrame:
     return lake.model("vegetation_change").replace(change.rank_losses(changes))
 
 
-def store_stage_runs(lake: Lake, log_lines: DataFrame) -> DataFrame:
-    """Store the log as a typed table, and set the lines aside that cannot be read."""
-    typed, _ = lake.together(
-        lambda: lake.model("ops_stage_runs").replace(runs.parse_stage_runs(log_lines)),
-        lambda: lake.quarantine("log_lines").replace(runs.unreadable_lines(log_lines)),
+def store_stage_runs(lake: Lake, log_lines: DataFrame, months: list[str] | None = None) -> DataFrame:
+    """Store the log, or some months of it, as a typed table, and set the lines aside that cannot be read."""
+    typed = lake.model("ops_stage_runs")
+    unreadable = lake.table("quarantine/log_lines", typed.partitioning)
+    stored, _ = lake.together(
+        lambda: typed.replace(runs.parse_stage_runs(log_lines), months, rebalance=False),
+        lambda: unreadable.replace(runs.unreadable_lines(log_lines), months, rebalance=False),
     )
-    return typed
+    return stored
 
 
 def read_models(lake: Lake) -> dict[str, DataFrame]:
     """The models that have been stored, by name."""
     tables = {name: lake.model(name) for name in MODELS}
-    return {name: table.read() for name, table in tables.items() if table.exists()}
+    return {name: table.read().drop("load_no") for name, table in tables.items() if table.exists()}
 
 
 def sql(lake: Lake, query: str) -> DataFrame:
@@ -118,3 +162,29 @@ def sql(lake: Lake, query: str) -> DataFrame:
     for name, rows in read_models(lake).items():
         rows.createOrReplaceTempView(name)
     return lake.spark.sql(query)
+
+
+def _update_scene_models(lake: Lake, afresh: bool) -> None:
+    """The scene and date dimensions, from each scene's pixel counts, which are kept so that silver is summed once."""
+    settings, totals, dimension = lake.settings, lake.table("scene_totals", BY_MONTH), lake.model("dim_scene")
+    with updating(totals, [lake.silver], "", afresh) as changes:
+        months = changes and totals.partitions_of(changes[0])
+        measured = totals.replace(star.scene_totals(lake.silver.read(months)), months)
+
+    def update_scenes() -> None:
+        with updating(dimension, [lake.manifest, totals], settings.model_rules, afresh) as changes:
+            months = changes and dimension.partitions_of(DataFrame.union(*(rows.select("scene_id") for rows in changes)))
+            lake.model("stg_scenes").replace(star.stg_scenes(lake.manifest.read(months)), months, rebalance=False)
+            dimension.replace(star.dim_scene(lake.model("stg_scenes").read(months), measured, settings), months)
+
+    lake.together(update_scenes, lambda: lake.model("dim_date").replace(star.dim_date(measured, settings)))
+
+
+def _update_stage_runs(lake: Lake, earlier_log: DataFrame | None, afresh: bool) -> None:
+    typed, months = lake.model("ops_stage_runs"), lake.log.months()
+    if typed.exists() and not afresh:
+        last_read = max(typed.version().folders.keys() & months, default="")
+        months = [month for month in months if month >= last_read]
+        store_stage_runs(lake, lake.log.lines(months), months)
+    else:
+        store_stage_runs(lake, lake.log.lines() if earlier_log is None else earlier_log.union(lake.log.lines()))

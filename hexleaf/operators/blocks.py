@@ -6,12 +6,13 @@ generated code as the aggregate that consumes them, so single pixels never cross
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
 from hexleaf.functions.expressions import derive, literal, named, one_of
 from hexleaf.functions.spectral import BANDS
-from hexleaf.operators.joins import spread
+from hexleaf.operators.joins import Lookup, spread
 
 BLOCK_COLUMNS = "block_row int, block_col int, height int, width int, pixels array<int>"
 BAND_BLOCKS = f"scene_id string, band string, {BLOCK_COLUMNS}"
@@ -22,6 +23,28 @@ BLOCK_KEY = [*RASTER, *POSITION]
 CONTENT = ["height", "width", "pixels"]
 
 
+class Rasters(Protocol):
+    """The bands of scenes, wherever they are kept."""
+
+    def scenes_with(self, bands: Sequence[str]) -> DataFrame:
+        """The ids of the scenes that have pixels of each of these bands."""
+
+    def aligned(self, scenes: Lookup, bands: Mapping[str, str]) -> DataFrame:
+        """Rows as of `align_bands` for the scenes of a work list, with its `scene_no` and `tile`."""
+
+
+class BandBlocks(NamedTuple):
+    """`Rasters` in a table of sound blocks with a row per band, which takes a shuffle to align."""
+
+    blocks: DataFrame
+
+    def scenes_with(self, bands: Sequence[str]) -> DataFrame:
+        return scenes_with_bands(self.blocks, bands)
+
+    def aligned(self, scenes: Lookup, bands: Mapping[str, str]) -> DataFrame:
+        return align_bands(scenes.attach(self.blocks, "scene_id"), bands, keep=["scene_no", "tile"])
+
+
 def defect(size: int) -> str:
     """Why a block cannot be used, or null if it is sound."""
     return f"""CASE WHEN block_row < 0 OR block_col < 0 THEN 'negative_position'

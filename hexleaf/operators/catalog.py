@@ -17,7 +17,10 @@ HREFS = {band: f"href_{band.lower()}" for band in BANDS}
 MANIFEST_COLUMNS = ["scene_id", "captured_at", "tile", "cloud_cover", "nodata_pct", *HREFS.values()]
 ITEM_KEY = ["scene_id", "indexed_at"]
 CAPTURE_DAY = utc_date("captured_at")
+# The UTC hour at which the daily run starts.
+RUN_HOUR = 12
 
+_ITEM_COLUMNS = [*MANIFEST_COLUMNS, "collection_id", "indexed_at", "reject_reason"]
 _FIELDS = {
     "captured_at": iso_instant("props.datetime"),
     "tile": "props.grid_code",
@@ -70,16 +73,13 @@ def rejected_items(items: DataFrame) -> DataFrame:
 
 def current_items(items: DataFrame) -> DataFrame:
     """The newest version of each item, flattened, whether or not it is usable."""
-    flat = flatten_items(items).selectExpr(*MANIFEST_COLUMNS, "collection_id", "indexed_at", "reject_reason")
+    flat = flatten_items(items).selectExpr(*_ITEM_COLUMNS)
     return latest(flat, ["scene_id"], "indexed_at")
 
 
 def select_scenes(current: DataFrame, georefs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The manifest: current items that are usable, wanted and over a monitored tile."""
-    wanted = current.where(
-        f"reject_reason IS NULL AND {_is_wanted(settings)} AND {within(CAPTURE_DAY, settings.archive)}"
-    )
-    return wanted.join(georefs, "tile", "left_semi").selectExpr(*MANIFEST_COLUMNS)
+    return _usable(current, georefs, settings).selectExpr(*MANIFEST_COLUMNS)
 
 
 def build_manifest(items: DataFrame, georefs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -87,6 +87,28 @@ def build_manifest(items: DataFrame, georefs: DataFrame, settings: Settings = DE
     return select_scenes(current_items(items), georefs, settings)
 
 
+def manifest_history(items: DataFrame, georefs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each item version that was in the manifest of a daily run, with the dates of the first and last such run.
+
+    There is a run at `RUN_HOUR` on every day of the archive. It sees the items indexed by then, and keeps the scenes
+    captured up to its own date. A version was `seen_when_due` if the run on the day after its capture had it.
+    """
+    day_micros = 86_400 * 10**6
+    just_before = f"(unix_micros(indexed_at) - {RUN_HOUR * 3600 * 10**6 + 1})"
+    seen_from = f"date_from_unix_date(int(({just_before} - pmod({just_before}, {day_micros})) div {day_micros}) + 1)"
+    flat = flatten_items(items).selectExpr(*_ITEM_COLUMNS, f"{seen_from} AS seen_from")
+    # Only the last version before a run counts, so a scene's window sees at most one row per day.
+    replaced_on = "lead(seen_from) OVER (PARTITION BY scene_id ORDER BY seen_from)"
+    versions = derive(
+        latest(flat, ["scene_id", "seen_from"], "indexed_at"),
+        first_run=f"greatest(seen_from, {CAPTURE_DAY})",
+        last_run=f"date_sub(least({replaced_on}, {literal(settings.archive.end)}), 1)",
+    )
+    kept = _usable(versions, georefs, settings).where("first_run <= last_run")
+    due = f"date_add({CAPTURE_DAY}, 1) BETWEEN first_run AND last_run AS seen_when_due"
+    return kept.selectExpr(*ITEM_KEY, "tile", "captured_at", "cloud_cover", "nodata_pct", "first_run", "last_run", due)
+
+
 def search(items: DataFrame, box: Box, tile: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Current items that touch the box, within the collection, dates and cloud limit of the settings."""
     west, south, east, north = (finite(f"get(bbox, {index})") for index in range(4))
@@ -156,7 +178,7 @@ def sightings(items: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return days.where("capture_day IS NOT NULL")
 
 
-def late_scene_counts(first_sightings: DataFrame, run_delay_hours: int = 12) -> DataFrame:
+def late_scene_counts(first_sightings: DataFrame, run_delay_hours: int = RUN_HOUR) -> DataFrame:
     """Per tile and day, the scenes that first appeared after the day's run, which starts once the day is over."""
     is_late = f"indexed_at > {utc_instant('capture_day', 24 + run_delay_hours)}"
     return first_sightings.groupBy("tile", "capture_day").agg(
@@ -164,5 +186,10 @@ def late_scene_counts(first_sightings: DataFrame, run_delay_hours: int = 12) ->
     )
 
 
+def _usable(flat: DataFrame, georefs: DataFrame, settings: Settings) -> DataFrame:
+    wanted = flat.where(f"reject_reason IS NULL AND {_is_wanted(settings)} AND {within(CAPTURE_DAY, settings.archive)}")
+    return wanted.join(georefs, "tile", "left_semi")
+
+
 def _is_wanted(settings: Settings) -> str:
     return f"collection_id = {literal(settings.collection)} AND cloud_cover < {literal(settings.max_cloud_pct)}"

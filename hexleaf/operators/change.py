@@ -1,13 +1,8 @@
 """Where vegetation decreased between two summers, and what kind of change it was.
 
-Observations are those of `star.clear_observations`.
-
-Quantiles here are exact. A cell normally has a few hundred readings a year; `hot_cells`, from `ordering.hot_keys`,
-names those with too many for one task.
+Observations are those of `star.clear_observations`. Quantiles here are exact.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 
 from hexleaf.config import DEFAULTS, Settings
@@ -24,8 +19,10 @@ IS_LOSS = "label != 'stable'"
 # Cells sort from the largest loss to the largest gain, and then those without a figure.
 LOSS_ORDER = f"coalesce({settled('delta_summer')}, double('inf'))"
 
+_PLACES = ("tile", "h3_cell", "lat", "lon")
 
-def cell_year_composite(observations: DataFrame, regions: DataFrame, hot_cells: Collection[int]) -> DataFrame:
+
+def cell_year_composite(observations: DataFrame, regions: DataFrame) -> DataFrame:
     """Per land cell and year, the typical summer reading and the peak of the growing season.
 
     The median shrugs off haze that the cloud mask missed. The peak tells a rotated crop, which still greens at
@@ -34,7 +31,6 @@ def cell_year_composite(observations: DataFrame, regions: DataFrame, hot_cells:
     composite = summarise_many(
         observations,
         ["cell_idx", "year"],
-        hot_cells,
         ndvi_summer_median=Quantile("if(in_summer_window, ndvi_mean, NULL)"),
         n_summer_obs="count_if(in_summer_window)",
         ndvi_season_p90=Quantile("if(in_growing_season, ndvi_mean, NULL)", 0.9),
@@ -43,8 +39,8 @@ def cell_year_composite(observations: DataFrame, regions: DataFrame, hot_cells:
     return composite.join(land_cells(regions), "cell_idx", "left_semi")
 
 
-def year_over_year(composite: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Both years of a cell side by side, for the cells that were seen often enough in both summers."""
+def both_years(composite: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Both years of each cell side by side, and their differences."""
     base, target = settings.years
     figures = {"summer": "ndvi_summer_median", "peak": "ndvi_season_p90", "n_obs": "n_summer_obs"}
     side_by_side = {
@@ -52,13 +48,24 @@ def year_over_year(composite: DataFrame, settings: Settings = DEFAULTS) -> DataF
         for name, column in figures.items()
         for year in settings.years
     }
-    seen = composite.where(f"n_summer_obs >= {settings.min_summer_observations}")
-    both = seen.groupBy("cell_idx").agg(*named(**side_by_side))
-    return derive(
-        both.where(f"n_obs_{base} IS NOT NULL AND n_obs_{target} IS NOT NULL"),
-        delta_summer=f"summer_{target} - summer_{base}",
-        delta_peak=f"peak_{target} - peak_{base}",
-    )
+    both = composite.groupBy("cell_idx").agg(*named(**side_by_side))
+    return derive(both, delta_summer=f"summer_{target} - summer_{base}", delta_peak=f"peak_{target} - peak_{base}")
+
+
+def year_over_year(composite: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """`both_years` of the cells that were seen often enough in both summers."""
+    is_seen = (f"n_obs_{year} >= {settings.min_summer_observations}" for year in settings.years)
+    return both_years(composite, settings).where(" AND ".join(is_seen))
+
+
+def land_report(regions: DataFrame, composite: DataFrame, ranked: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every land cell with both years, and with context, label and rank if it is in the change table."""
+    verdict = ["neighbour_delta_summer", "n_neighbours", "local_excess", "label", "loss_rank"]
+    land = regions.where("is_land").join(both_years(composite, settings), "cell_idx", "left")
+    report = land.join(ranked.select("cell_idx", *verdict), "cell_idx", "left")
+    places = (place for place in _PLACES if place in regions.columns)
+    report = report.select("cell_idx", *places, "pixels_in_tile", "water_pct", *_yearly_figures(settings), *verdict)
+    return report.fillna(0, [f"n_obs_{year}" for year in settings.years])
 
 
 def neighbour_context(deltas: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -94,12 +101,8 @@ def label_changes(
     in_context = deltas.join(neighbour_context(deltas, neighbours), "cell_idx", "left")
     labelled = in_context.join(regions, "cell_idx").selectExpr(
         "cell_idx",
-        *(place for place in ("tile", "h3_cell", "lat", "lon") if place in regions.columns),
-        *(f"summer_{year}" for year in settings.years),
-        "delta_summer",
-        *(f"peak_{year}" for year in settings.years),
-        "delta_peak",
-        *(f"n_obs_{year}" for year in settings.years),
+        *(place for place in _PLACES if place in regions.columns),
+        *_yearly_figures(settings),
         "neighbour_delta_summer",
         "n_neighbours",
         "delta_summer - neighbour_delta_summer AS local_excess",
@@ -143,9 +146,7 @@ def change_summary(changes: DataFrame) -> DataFrame:
     return complete.selectExpr("tile", "n_cells", *quantiles, *counts)
 
 
-def water_change(
-    observations: DataFrame, cells: DataFrame, hot_cells: Collection[int], settings: Settings = DEFAULTS
-) -> DataFrame:
+def water_change(observations: DataFrame, cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Cells, land or not, that flooded or dried, judged by the sign of their summer water index."""
     base, target = settings.years
     summers = observations.where(f"in_summer_window AND {one_of('year', settings.years)}")
@@ -153,7 +154,6 @@ def water_change(
     medians = summarise_many(
         summers,
         ["cell_idx"],
-        hot_cells,
         **{f"ndwi_{year}": Quantile(reading) for year, reading in readings.items()},
         **{f"n_{year}": f"count({reading})" for year, reading in readings.items()},
     )
@@ -170,3 +170,8 @@ def water_change(
                  WHEN ndwi_{base} > 0 THEN 'dried'
                  ELSE 'land' END AS water_label""",
     )
+
+
+def _yearly_figures(settings: Settings) -> list[str]:
+    summers, peaks, counts = ([f"{name}_{year}" for year in settings.years] for name in ("summer", "peak", "n_obs"))
+    return [*summers, "delta_summer", *peaks, "delta_peak", *counts]

@@ -4,22 +4,28 @@ The hexagons here are regular on the tile's map, point north, and have axial coo
 """
 
 import math
+from collections.abc import Collection, Iterable, Iterator
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hexleaf.config import DEFAULTS, Settings
-from hexleaf.functions.expressions import derive, derive_fenced, literal, named
-from hexleaf.functions.georeference import footprint, map_x, map_y
+from hexleaf.functions.arrays import as_pixel_lists
+from hexleaf.functions.expressions import derive, derive_fenced, literal, named, one_of
+from hexleaf.functions.georeference import AFFINE, footprint, map_x, map_y
 from hexleaf.functions.numbers import percent
 from hexleaf.functions.projection import utm_to_lonlat
-from hexleaf.operators.blocks import tile_blocks
-from hexleaf.operators.joins import spread
+from hexleaf.operators.blocks import BLOCK_COLUMNS, CONTENT, POSITION, Rasters, tile_blocks
+from hexleaf.operators.joins import Lookup, spread
 from hexleaf.operators.ordering import running_totals, summarise
 from hexleaf.operators.scanline import burn, covered_spans
 from hexleaf.operators.zonal import CLASSES_ONLY, UNASSIGNED, WATER_COUNTS, scenes_on_hand, work_list, zone_totals
 
 ZONE = ["tile", "zone_no"]
 
+_PIXELS_PER_BATCH = 2**20
 # Axial steps from a hexagon to its six neighbours.
 _STEPS = ((1, 0), (0, 1), (-1, 1), (-1, 0), (0, -1), (1, -1))
 # A hexagon's corners, anticlockwise, in half widths east and half edges north of its centre.
@@ -80,20 +86,28 @@ def covering_hexagons(georefs: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
 
 
-def hexagon_edges(hexagons: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The six edges of each hexagon, for `scanline`. Corners lie on an integer lattice, so neighbours agree on them."""
-    sides = ", ".join(
-        f"struct({i} AS i, {a[0]} AS east, {a[1]} AS north, {b[0]} AS next_east, {b[1]} AS next_north)"
-        for i, (a, b) in enumerate(zip(_CORNERS, _CORNERS[1:] + _CORNERS[:1]))
-    )
-    half_edge = literal(settings.hexagon_edge_m / 2)
-    half_width = literal(settings.hexagon_edge_m * math.sqrt(3) / 2)
-    return derive(
-        hexagons.selectExpr("*", f"inline(array({sides}))"),
-        polygon_id="zone_no",
-        **{f"{end}x": f"(2 * hex_q + hex_r + {end}east) * {half_width}" for end in ("", "next_")},
-        **{f"{end}y": f"(3 * hex_r + {end}north) * {half_edge}" for end in ("", "next_")},
-    )
+def hexagon_zones(hexagons: DataFrame, georefs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Blocks that give each pixel the zone of the nearest hexagon centre, and in a tie the highest.
+
+    Each block rounds its own pixels to the lattice. All that it is sent is where the zone numbers of its few columns
+    of hexagons begin, so no pixel is shuffled.
+    """
+    size, width, pitch = settings.block_size, settings.hexagon_edge_m * math.sqrt(3), 1.5 * settings.hexagon_edge_m
+    columns = hexagons.groupBy("tile", "hex_q").agg(*named(column="array(hex_q, min(hex_r), max(hex_r), min(zone_no))"))
+    corners = product(*([f"{size} * {axis}", f"{size} * {axis} + {side}"] for axis, side in zip(POSITION, CONTENT)))
+    spans = ", ".join(f"{map_x(*at)} / {literal(width)} - {map_y(*at)} / {literal(2 * pitch)}" for at in corners)
+    blocks = tile_blocks(georefs, size).select("tile", *POSITION, "height", "width", *AFFINE)
+    crossed = derive(blocks, hex_q=f"explode_outer(sequence(floor(least({spans})) - 1, ceil(greatest({spans})) + 1))")
+    crossed = spread(crossed.join(columns, ["tile", "hex_q"], "left"), "tile", *POSITION)
+    legends = crossed.groupBy(*blocks.columns).agg(*named(columns="sort_array(collect_list(column))"))
+
+    def paint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, _PIXELS_PER_BATCH // size**2)
+        for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            pixels = as_pixel_lists(_nearest_zones(block, size, width, pitch) for block in part.to_pylist())
+            yield part.drop_columns([*AFFINE, "columns"]).append_column("pixels", pixels)
+
+    return legends.mapInArrow(paint, f"tile string, {BLOCK_COLUMNS}")
 
 
 def hexagon_geography(hexagons: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -125,12 +139,19 @@ def zone_sizes(zones: DataFrame) -> DataFrame:
     return pixels.groupBy(*ZONE).agg(*named(n_pixels="count(*)"))
 
 
-def with_pixels_and_water(cells: DataFrame, zones: DataFrame, manifest: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add each cell's `pixels_in_tile`, and its `water_pct` in the most complete classified scene of its tile."""
-    candidates = scenes_on_hand(manifest, blocks, list(CLASSES_ONLY)).groupBy("tile")
-    best = "min(struct(coalesce(nodata_pct, double('inf')), cloud_cover, scene_id, captured_at))"
-    scenes = work_list(candidates.agg(*named(best=best)).select("tile", "best.*"))
-    water = zone_totals(scenes, blocks, zones, CLASSES_ONLY, **WATER_COUNTS)
+def water_scenes(manifest: DataFrame, rasters: Rasters, chosen: Collection[str] = ()) -> Lookup:
+    """A work list with one classified scene of each tile: the chosen one, or else the most complete."""
+    candidates = scenes_on_hand(manifest, rasters, list(CLASSES_ONLY)).groupBy("tile")
+    preference = f"NOT {one_of('scene_id', chosen)}, coalesce(nodata_pct, double('inf')), cloud_cover, scene_id"
+    scenes = work_list(candidates.agg(*named(best=f"min(struct({preference}, captured_at))")).select("tile", "best.*"))
+    if chosen and scenes.rows.where(one_of("scene_id", chosen)).count() < len(set(chosen)):
+        raise ValueError("each scene chosen for the water share must have landed classes, and a tile of its own")
+    return scenes
+
+
+def with_pixels_and_water(cells: DataFrame, zones: DataFrame, scenes: Lookup, rasters: Rasters) -> DataFrame:
+    """Add each cell's `pixels_in_tile`, and its `water_pct` in its tile's scene among `water_scenes`."""
+    water = zone_totals(scenes, rasters, zones, CLASSES_ONLY, **WATER_COUNTS)
     counted = cells.join(zone_sizes(zones), ZONE, "left").join(water, ZONE, "left")
     return counted.selectExpr(
         *cells.columns,
@@ -165,3 +186,25 @@ def grid_summary(georefs: DataFrame, zones: DataFrame, cells: DataFrame, regions
     tiles = georefs.select("tile").join(sizes, "tile", "left").join(assigned, "tile", "left").fillna(0, counts)
     figures = (f"pixels_{name}" for name in ("mean", "std", "min", "p25", "p50", "p75", "max"))
     return tiles.selectExpr("tile", *counts, "assigned_pct", *figures)
+
+
+def _nearest_zones(block: dict, size: int, width: float, pitch: float) -> np.ndarray:
+    """The nearest centre is in the row of hexagons just below a point or in the one just above it."""
+    zones = np.full((block["height"], block["width"]), UNASSIGNED)
+    a, b, c, d, e, f = affine = [block[name] for name in AFFINE]
+    if None in affine or not block["columns"]:
+        return zones
+    qs, first_rs, last_rs, first_zones = np.array(block["columns"]).T
+    rows = size * block["block_row"] + 0.5 + np.arange(block["height"])[:, None]
+    cols = size * block["block_col"] + 0.5 + np.arange(block["width"])
+    x, y = a * cols + b * rows + c, d * cols + e * rows + f
+    nearest, below = np.full(zones.shape, np.inf), np.floor(y / pitch)
+    for r in (below, below + 1):
+        q = np.floor(x / width - r / 2 + 0.5)
+        column = np.minimum(np.searchsorted(qs, q), len(qs) - 1)
+        zone = first_zones[column] + r - first_rs[column]
+        distance = (x - width * (q + r / 2)) ** 2 + (y - pitch * r) ** 2
+        exists = (qs[column] == q) & (r >= first_rs[column]) & (r <= last_rs[column])
+        wins = exists & ((distance < nearest) | (distance == nearest) & (zone > zones))
+        zones, nearest = np.where(wins, zone, zones), np.where(wins, distance, nearest)
+    return zones

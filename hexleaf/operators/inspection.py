@@ -18,7 +18,7 @@ from hexleaf.operators.blocks import (
     scenes_with_bands,
 )
 from hexleaf.operators.joins import Lookup
-from hexleaf.operators.resample import IS_FINE_BAND, halve_blocks, raster_extents, to_tile_grid
+from hexleaf.operators.resample import IS_FINE_BAND, halve_blocks, join_parts, parts_on_tile_grid, raster_extents
 from hexleaf.scratch import checkpointed
 
 
@@ -145,7 +145,7 @@ def bronze_drift(source: DataFrame, bronze: DataFrame, size: int) -> DataFrame:
     halved = checkpointed(halve_blocks(shared.restrict(source, *RASTER), IS_FINE_BAND))
     versions = {
         "landed": shared.restrict(bronze, *RASTER),
-        "offered": to_tile_grid(halved, raster_extents(halved, size), size),
+        "offered": join_parts(parts_on_tile_grid(halved, raster_extents(halved, size), size), size),
     }
     landed, offered = (derive(rows, name="band", band=literal(version)) for version, rows in versions.items())
     layers = {version: version for version in versions}

@@ -5,19 +5,21 @@ Rows are ordered only within their bucket, and just one total per bucket passes
 buckets together. Buckets depend on values alone, so a retried task gives the same answer.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from hexleaf.functions.expressions import derive, literal, named, one_of
+from hexleaf.functions.expressions import derive, literal, named
 from hexleaf.functions.numbers import quantile
+from hexleaf.operators.joins import Lookup
 from hexleaf.scratch import checkpointed
 
 OVERALL = "*"
 HOT_KEY_SETTING = "spark.hexleaf.hotKeyRows"
 
-_DEFAULT_HOT_KEY_ROWS = 1_000_000
+# Up to this many, Spark applies the limit of a window before the shuffle too.
+_DEFAULT_HOT_KEY_ROWS = 1000
 _FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "float", "double", "date", "timestamp"}
 
 
@@ -96,25 +98,23 @@ class Quantile(NamedTuple):
     fraction: float = 0.5
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of a key that have too many rows for one task: by default over a million, so they are few."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    return [row[0] for row in rows.groupBy(key).count().where(f"count > {limit}").collect()]
-
+def summarise_many(rows: DataFrame, keys: Sequence[str], /, **figures: str | Quantile) -> DataFrame:
+    """Aggregates and exact quantiles of many groups, nearly all of them small. It is computed once.
 
-def summarise_many(rows: DataFrame, keys: Sequence[str], hot: Collection, /, **figures: str | Quantile) -> DataFrame:
-    """Aggregates and exact quantiles of many groups, which are small unless their first key is among the `hot`.
-
-    Small groups are sorted in memory after one shuffle of bare rows, which is cheaper than one of partial lists.
-    Only the hot ones pay for being cut into buckets.
+    One pass sorts each group in memory. It stops taking a group's rows, already before the shuffle, once there are
+    `spark.hexleaf.hotKeyRows` of them. Only if a group got that far are the rows read again, and all rows of that
+    group cut into buckets. Keys are not null.
     """
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     quantiles = {name: figure for name, figure in figures.items() if isinstance(figure, Quantile)}
-    is_hot = one_of(keys[0], hot)
     in_memory = figures | {name: quantile(*figure) for name, figure in quantiles.items()}
-    small = rows.where(f"NOT {is_hot}").repartition(keys[0]).groupBy(*keys).agg(*named(**in_memory))
-    if not hot:
+    placed = derive(rows, place=f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {keys[0]})")
+    groups = placed.where(f"place <= {limit}").groupBy(*keys).agg(*named(**in_memory, is_hot=f"count(*) = {limit}"))
+    groups = checkpointed(groups)
+    small, hot = groups.where("NOT is_hot").drop("is_hot"), groups.where("is_hot").select(*keys)
+    if not hot.count():
         return small
-    hot_rows = checkpointed(rows.where(is_hot))
+    hot_rows = checkpointed(Lookup(hot).restrict(rows, *keys, salt_by=rows.columns))
     large = hot_rows.groupBy(*keys).agg(*named(**{name: figures[name] for name in figures if name not in quantiles}))
     for name, (value, fraction) in quantiles.items():
         large = large.join(summarise(hot_rows, keys, value, {name: fraction}), list(keys), "left")

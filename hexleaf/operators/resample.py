@@ -64,11 +64,9 @@ def trim_halves(halves: DataFrame, extents: Lookup, size: int) -> DataFrame:
     )
 
 
-def join_quarters(quarters: DataFrame, size: int) -> DataFrame:
-    """Put blocks of `size` / 2 together, four at a time, with 0 where a quarter is missing or short."""
-    half = size // 2
-    content = f"struct({', '.join(CONTENT)})"
-    placed = quarters.selectExpr(
+def as_quarter_parts(quarters: DataFrame) -> DataFrame:
+    """Blocks of half the size as parts of full ones: 0 or 1 halves `down` and `across` in them."""
+    return quarters.selectExpr(
         *RASTER,
         *CONTENT,
         "block_row % 2 AS down",
@@ -76,7 +74,18 @@ def join_quarters(quarters: DataFrame, size: int) -> DataFrame:
         "int(block_row div 2) AS block_row",
         "int(block_col div 2) AS block_col",
     )
-    fours = placed.groupBy(*BLOCK_KEY).agg(
+
+
+def as_whole_parts(blocks: DataFrame) -> DataFrame:
+    """Full blocks, each as the only part of itself."""
+    return blocks.selectExpr(*BLOCK_KEY, *CONTENT, "0 AS down", "0 AS across")
+
+
+def join_parts(parts: DataFrame, size: int) -> DataFrame:
+    """Put the parts of each block together, with 0 where a quarter is missing or short. Repeats count once."""
+    half = size // 2
+    content = f"struct({', '.join(CONTENT)})"
+    fours = parts.groupBy(*BLOCK_KEY).agg(
         *named(
             height=f"max({half} * down + height)",
             width=f"max({half} * across + width)",
@@ -99,13 +108,14 @@ def join_quarters(quarters: DataFrame, size: int) -> DataFrame:
         for down in (0, 1)
     )
     lines = f"transform(sequence(0, height - 1), r -> if(r < {half}, {upper}, {lower}))"
-    return fours.selectExpr(*BLOCK_KEY, "height", "width", f"flatten(flatten({lines})) AS pixels")
+    pixels = f"if(q00.height = height AND q00.width = width, q00.pixels, flatten(flatten({lines})))"
+    return fours.selectExpr(*BLOCK_KEY, "height", "width", f"if(height > 0, {pixels}, array()) AS pixels")
 
 
-def to_tile_grid(blocks: DataFrame, extents: Lookup, size: int) -> DataFrame:
-    """Distinct, full-size blocks on the tile's pixel grid, from sound blocks whose fine bands have been halved."""
-    reflectance = join_quarters(trim_halves(blocks.where(IS_FINE_BAND), extents, size), size)
-    return reflectance.unionByName(distinct_blocks(blocks.where(f"NOT {IS_FINE_BAND}")))
+def parts_on_tile_grid(blocks: DataFrame, extents: Lookup, size: int) -> DataFrame:
+    """The parts of the rasters in `extents`, from sound blocks whose fine bands have been halved."""
+    reflectance = as_quarter_parts(trim_halves(blocks.where(IS_FINE_BAND), extents, size))
+    return reflectance.unionByName(as_whole_parts(extents.restrict(blocks.where(f"NOT {IS_FINE_BAND}"), *RASTER)))
 
 
 def overview(blocks: DataFrame, size: int, factor: int = 10) -> DataFrame:

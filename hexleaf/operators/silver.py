@@ -9,7 +9,9 @@ from hexleaf.operators.ordering import latest
 
 SILVER_COLUMNS = """scene_id string, cell_idx bigint, tile string, observed_on date, ndvi_mean double, ndvi_std double,
     ndwi_mean double, pixel_count bigint, observed_count bigint, valid_count bigint, coverage_pct double,
-    clear_pct double, year_month string"""
+    clear_pct double, year_month string, load_no bigint"""
+BOOKKEEPING = ("year_month", "load_no")
+COUNTS = ("pixel_count", "observed_count", "valid_count")
 MEASUREMENT_KEY = ["scene_id", "cell_idx"]
 MONTH = year_month("observed_on")
 
@@ -18,7 +20,7 @@ def with_shares(measurements: DataFrame) -> DataFrame:
     """Complete silver rows: how much of the cell was imaged, how much of that was clear, and the month."""
     return derive(
         measurements,
-        **{count: f"bigint({count})" for count in ("pixel_count", "observed_count", "valid_count")},
+        **{count: f"bigint({count})" for count in COUNTS},
         coverage_pct=rounded_percent("observed_count", "pixel_count"),
         clear_pct=rounded_percent("valid_count", "observed_count"),
         year_month=MONTH,
@@ -43,6 +45,12 @@ def cell_series(silver: DataFrame, cell_idx: int, year: int) -> DataFrame:
     return readings.select("observed_on", "scene_id", "ndvi_mean").orderBy("observed_on", "scene_id")
 
 
+def cell_totals(cells: DataFrame, silver: DataFrame) -> DataFrame:
+    """Add to cells their number of silver rows, their valid pixels, and the plain mean of their readings."""
+    figures = named(n_rows="count(*)", valid_pixels="sum(valid_count)", ndvi_avg="avg(ndvi_mean)")
+    return cells.join(silver.groupBy("cell_idx").agg(*figures), "cell_idx", "left").fillna(0, ["n_rows", "valid_pixels"])
+
+
 def merge_forecast(loads: DataFrame, version: int) -> DataFrame:
     """One row that says how many rows the loads after `version` would update and insert, without merging them."""
     keys = loads.groupBy(*MEASUREMENT_KEY).agg(*named(first_load="min(load_no)", last_load="max(load_no)"))

@@ -9,7 +9,7 @@ from hexleaf.functions.numbers import percent
 from hexleaf.functions.times import days_of, in_growing_season, in_summer_window, season, within, year_month
 from hexleaf.operators.catalog import CAPTURE_DAY, HREFS
 from hexleaf.operators.ordering import latest
-from hexleaf.operators.silver import MEASUREMENT_KEY, with_shares
+from hexleaf.operators.silver import BOOKKEEPING, COUNTS, MEASUREMENT_KEY, with_shares
 
 
 def dim_region(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -26,6 +26,11 @@ def stg_scenes(manifest: DataFrame) -> DataFrame:
     return derive(manifest.drop(*HREFS.values()), observed_on=CAPTURE_DAY, satellite=satellite("scene_id"))
 
 
+def scene_totals(silver: DataFrame) -> DataFrame:
+    """Silver summed by scene and date, which is all that `dim_scene` and `dim_date` need of it."""
+    return silver.groupBy("scene_id", "observed_on").agg(*named(**{count: f"sum({count})" for count in COUNTS}))
+
+
 def dim_scene(scenes: DataFrame, silver: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """What the catalog declares about each staged scene, beside what its pixels show.
 
@@ -70,8 +75,8 @@ def dim_date(measurements: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 
 def fact_measurement(silver: DataFrame) -> DataFrame:
-    """The silver rows that saw the ground in at least one pixel."""
-    return silver.where("valid_count > 0").drop("year_month")
+    """The silver rows that saw the ground in at least one pixel, without the columns that only serve silver."""
+    return silver.where("valid_count > 0").drop(*BOOKKEEPING)
 
 
 def clear_observations(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,40 +1,43 @@
 """From the pixels of scenes to figures per cell or area: the heavy step of the whole system.
 
-The unit of work is one block of one scene, so neither a large scene nor a busy tile or month can hold up a job.
-All band and zone blocks passed to this module must be sound; they may repeat.
+The outlines travel and the bands stay. A zone raster shrinks to its runs, a few megabytes for a full-size tile, and
+is broadcast for a group of tiles at a time. Each block of a scene is then exploded and summed by the task that reads
+it, so neither a large scene nor a busy tile or month can hold up a job. Zone blocks must be sound.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hexleaf.config import DEFAULTS, Settings
-from hexleaf.functions.expressions import derive, literal, named, one_of
-from hexleaf.functions.numbers import median, percent
+from hexleaf.functions.arrays import as_images, as_pixel_lists
+from hexleaf.functions.expressions import derive, literal, named
+from hexleaf.functions.numbers import percent
 from hexleaf.functions.spectral import BANDS, WATER_CLASS, is_observed, is_valid, ndvi, ndwi
-from hexleaf.functions.times import in_summer_window
-from hexleaf.operators.blocks import POSITION, align_bands, band_values, entry_at, present_positions, scenes_with_bands
+from hexleaf.operators.blocks import POSITION, BandBlocks, Rasters, band_values
 from hexleaf.operators.catalog import CAPTURE_DAY
 from hexleaf.operators.clouds import NEAR_CLOUD, near_cloud_blocks
-from hexleaf.operators.joins import Lookup, salted_join, spread
+from hexleaf.operators.joins import Lookup, broadcast_groups, spread
 from hexleaf.operators.silver import with_shares
+from hexleaf.scratch import checkpointed
 
 UNASSIGNED = -1
-
-_SCENES_PER_LANE = 20_000
-_COUNTS = {
-    "pixel_count": "count(*)",
-    "observed_count": "count_if(is_observed)",
-    "valid_count": "count(clear_ndvi)",
-}
-_NDVI = {"ndvi_mean": "avg(clear_ndvi)", "ndvi_std": "stddev_pop(clear_ndvi)"}
 WATER_COUNTS = {"n_classified": "count_if(scl != 0)", "n_water": f"count_if(scl = {WATER_CLASS})"}
 CLASSES_ONLY = {"SCL": "scl"}
 
+_TILE_BLOCK = ["tile", *POSITION]
+_POLYGONS_PER_LANE = 64
+_COUNTS = {"observed_count": "count_if(is_observed)", "valid_count": "count(clear_ndvi)"}
+_NDVI = {"ndvi_mean": "avg(clear_ndvi)", "ndvi_std": "stddev_pop(clear_ndvi)"}
+_RUNS = ("run_zones", "run_starts", "run_lengths")
 
-def scenes_on_hand(manifest: DataFrame, blocks: DataFrame, bands: Sequence[str] = tuple(BANDS)) -> DataFrame:
+
+def scenes_on_hand(manifest: DataFrame, rasters: Rasters, bands: Sequence[str] = tuple(BANDS)) -> DataFrame:
     """The manifest rows of the scenes that have all of these bands. The others wait for a later run."""
-    return manifest.join(scenes_with_bands(blocks, bands), "scene_id", "left_semi")
+    return manifest.join(rasters.scenes_with(bands), "scene_id", "left_semi")
 
 
 def work_list(scenes: DataFrame) -> Lookup:
@@ -51,35 +54,44 @@ def work_list(scenes: DataFrame) -> Lookup:
 
 
 def zone_totals(
-    scenes: Lookup, blocks: DataFrame, zones: DataFrame, bands: Mapping[str, str], /, **aggregates: str
+    scenes: Lookup, rasters: Rasters, zones: DataFrame, bands: Mapping[str, str], /, **aggregates: str
 ) -> DataFrame:
-    """Aggregate each scene's pixels by the zones of its tile, also where the scene has no data.
+    """Aggregate each scene's pixels by the zones of its tile, also where the scene has no data, with `pixel_count`.
 
     The aggregates can use a column per band and, given all four, is_observed, clear_ndvi and clear_ndwi.
     """
-    outlines = zones.selectExpr("tile", *POSITION, "width AS zone_width", "pixels AS zone_pixels")
-    exploded = _overlay(scenes, blocks, outlines, bands).selectExpr("*", "posexplode(zone_pixels) AS (i, zone_no)")
-    placed = derive(exploded.where(f"zone_no != {UNASSIGNED}"), r="int(i div zone_width)", c="i % zone_width")
-    return _totals(scenes, placed, "zone_no", bands, aggregates)
+    runs = checkpointed(_zone_runs(scenes.restrict(zones, "tile")))
+
+    def totals_of(tiles: str, outlines: Lookup) -> DataFrame:
+        overlaid = outlines.attach(rasters.aligned(scenes.part(tiles), bands), *_TILE_BLOCK, salt_by=["scene_no"])
+        lines = overlaid.selectExpr("*", "posexplode(run_zones) AS (run, zone_no)")
+        lines = derive(lines, r="int(run_starts[run] div zone_width)", first_c="run_starts[run] % zone_width")
+        return _totals(derive(lines, last_c="first_c + run_lengths[run] - 1"), "zone_no", bands, aggregates)
 
+    # Each group is finished before the next begins, so only one broadcast is alive at a time.
+    *earlier, last = broadcast_groups(runs, "tile")
+    totals = reduce(DataFrame.union, [*(checkpointed(totals_of(*group)) for group in earlier), totals_of(*last)])
+    sizes = runs.selectExpr("tile", "inline(arrays_zip(run_zones, run_lengths)) AS (zone_no, length)")
+    return _for_every_scene(scenes, sizes, totals, "zone_no")
 
-def measure_scenes(scenes: Lookup, blocks: DataFrame, zones: DataFrame, cells: DataFrame) -> DataFrame:
+
+def measure_scenes(scenes: Lookup, rasters: Rasters, zones: DataFrame, cells: DataFrame) -> DataFrame:
     """Silver rows: the cloud-masked indices of each scene in each cell of its tile that has pixels."""
-    figures = {**_NDVI, "ndwi_mean": "avg(clear_ndwi)", **_COUNTS}
-    totals = _with_cells(zone_totals(scenes, blocks, zones, BANDS, **figures), cells)
-    return with_shares(totals.selectExpr("scene_id", "cell_idx", "tile", "observed_on", *figures))
+    means = {**_NDVI, "ndwi_mean": "avg(clear_ndwi)"}
+    totals = _with_cells(zone_totals(scenes, rasters, zones, BANDS, **means, **_COUNTS), cells)
+    return with_shares(totals.selectExpr("scene_id", "cell_idx", "tile", "observed_on", *means, "pixel_count", *_COUNTS))
 
 
 def water_shares(
     scenes: Lookup,
-    blocks: DataFrame,
+    rasters: Rasters,
     zones: DataFrame,
     cells: DataFrame,
     regions: DataFrame,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each cell's water share in each scene, and whether that scene would have changed the cell's land flag."""
-    totals = _with_cells(zone_totals(scenes, blocks, zones, CLASSES_ONLY, **WATER_COUNTS), cells)
+    totals = _with_cells(zone_totals(scenes, rasters, zones, CLASSES_ONLY, **WATER_COUNTS), cells)
     return totals.join(regions.select("cell_idx", "is_land"), "cell_idx").selectExpr(
         "scene_id",
         "cell_idx",
@@ -93,7 +105,7 @@ def cloud_buffer_effect(
     scenes: Lookup, blocks: DataFrame, zones: DataFrame, cells: DataFrame, size: int, reach: int = 2
 ) -> DataFrame:
     """Each cell's reading as it is, and with the pixels within `reach` of cloud or shadow masked as well."""
-    hazy = near_cloud_blocks(scenes.restrict(blocks, "scene_id"), size, reach)
+    layers = BandBlocks(blocks.unionByName(near_cloud_blocks(scenes.restrict(blocks, "scene_id"), size, reach)))
     away_from_cloud = "if(near_cloud = 0, clear_ndvi, NULL)"
     figures = {
         "valid_count": "count(clear_ndvi)",
@@ -101,137 +113,72 @@ def cloud_buffer_effect(
         "buffered_count": f"count({away_from_cloud})",
         "buffered_ndvi_mean": f"avg({away_from_cloud})",
     }
-    totals = zone_totals(scenes, blocks.unionByName(hazy), zones, {**BANDS, NEAR_CLOUD: "near_cloud"}, **figures)
+    totals = zone_totals(scenes, layers, zones, {**BANDS, NEAR_CLOUD: "near_cloud"}, **figures)
     return _with_cells(totals, cells).selectExpr("scene_id", "cell_idx", *figures)
 
 
-def measure_areas(scenes: Lookup, blocks: DataFrame, spans: DataFrame) -> DataFrame:
+def measure_areas(scenes: Lookup, rasters: Rasters, spans: DataFrame) -> DataFrame:
     """The cloud-masked vegetation index of each scene in each polygon, from `scanline.covered_spans`.
 
-    Unlike zones, polygons may overlap, so each brings its own list of pixels to a block.
-    """
-    outlines = spans.groupBy("tile", *POSITION, "polygon_id").agg(
-        *named(spans="collect_list(struct(r, first_c, last_c))")
-    )
-    runs = _overlay(scenes, blocks, outlines, BANDS).selectExpr("*", "inline(spans)")
-    placed = runs.selectExpr("*", "explode(sequence(first_c, last_c)) AS c")
-    figures = {**_COUNTS, **_NDVI}
-    return _totals(scenes, placed, "polygon_id", BANDS, figures).selectExpr("polygon_id", "scene_id", *figures)
-
-
-def pixel_indices(scenes: Lookup, blocks: DataFrame, zones: DataFrame, cells: DataFrame, size: int) -> DataFrame:
-    """Every pixel of every scene with its bands, cell, unmasked indices and masks."""
-    outlines = _for_each_scene(scenes, _cell_blocks(scenes.restrict(zones, "tile"), cells))
-    aligned = align_bands(scenes.restrict(blocks, "scene_id"))
-    overlaid = aligned.join(outlines.hint("merge"), ["scene_id", *POSITION], "left")
-    pixels = present_positions(overlaid).selectExpr(
-        "scene_id", *_pixel_position(size), f"{entry_at('cell')} AS cell_idx", *band_values()
-    )
-    return derive(
-        pixels,
-        ndvi=ndvi(),
-        ndwi=ndwi(),
-        is_observed=f"cell_idx IS NOT NULL AND {is_observed()}",
-        is_valid=f"cell_idx IS NOT NULL AND {is_valid()}",
-    )
-
-
-def summer_scenes(manifest: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The scenes captured in the two summers that are compared."""
-    return manifest.where(
-        f"{in_summer_window(CAPTURE_DAY, settings)} AND {one_of(f'year({CAPTURE_DAY})', settings.years)}"
-    )
-
-
-def pixel_change(
-    scenes: Lookup, blocks: DataFrame, zones: DataFrame, cells: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Each pixel's median clear reading in both years over the given scenes, and the difference.
-
-    Scenes are brought together line by line of each block. Lines are as compact as blocks, but many enough to
-    spread even a small tile with very many scenes over the cluster.
+    Unlike zones, polygons may overlap, so each brings its own list of pixels to a block. A block under very many is
+    copied to several lanes, which each take a share of them.
     """
-    base, target = settings.years
-    outlines = _cell_blocks(scenes.restrict(zones, "tile"), cells)
-    lines = _overlay(scenes, blocks, outlines, BANDS).selectExpr(
-        "*", "year(observed_on) AS year", "explode(sequence(0, int(size(cell_pixels) / cell_width) - 1)) AS r"
-    )
-    layers = ("cell", *BANDS.values())
-    cut = {f"{name}_pixels": f"slice({name}_pixels, r * {name}_width + 1, {name}_width)" for name in layers}
-    stacked = spread(derive(lines, **cut), "tile", *POSITION, "r")
-    placed = stacked.selectExpr("*", "posexplode(cell_pixels) AS (c, cell_idx)").where("cell_idx IS NOT NULL")
-    pixel = ["tile", *POSITION, "r", "c", "cell_idx"]
-    figures = {
-        **{f"n_{year}": f"count_if(year = {year})" for year in settings.years},
-        **{f"ndvi_{year}": median(f"if(year = {year}, clear_ndvi, NULL)") for year in settings.years},
-    }
-    clear = _readings(placed, [*pixel, "year"], BANDS, row="0").where(is_valid())
-    composites = clear.groupBy(*pixel).agg(*named(**figures))
-    return composites.selectExpr(
-        "tile",
-        *_pixel_position(settings.block_size),
-        "cell_idx",
-        *figures,
-        f"ndvi_{target} - ndvi_{base} AS delta_ndvi",
+    outlines = spans.groupBy(*_TILE_BLOCK, "polygon_id").agg(
+        *named(spans="collect_list(struct(r, first_c, last_c))", length="sum(last_c - first_c + 1)")
     )
+    outlines = checkpointed(outlines)
+    crowds = Lookup(outlines.groupBy(*_TILE_BLOCK).agg(*named(lanes=f"int(ceil(count(*) / {_POLYGONS_PER_LANE}))")))
+    in_lanes = derive(crowds.attach(outlines, *_TILE_BLOCK, salt_by=["polygon_id"]), lane="pmod(hash(polygon_id), lanes)")
+    blocks = crowds.attach(rasters.aligned(scenes, BANDS), *_TILE_BLOCK, salt_by=["scene_no"])
+    copies = spread(derive(blocks, lane="explode(sequence(0, lanes - 1))").drop("lanes"), "scene_no", *POSITION, "lane")
+    overlaid = Lookup(in_lanes).attach(copies, *_TILE_BLOCK, "lane", salt_by=["scene_no"])
+    totals = _totals(overlaid.selectExpr("*", "inline(spans)"), "polygon_id", BANDS, _COUNTS | _NDVI)
+    measured = _for_every_scene(scenes, outlines, totals, "polygon_id")
+    return measured.selectExpr("polygon_id", "scene_id", "pixel_count", *_COUNTS, *_NDVI)
+
+
+def _zone_runs(zones: DataFrame) -> DataFrame:
+    """Zone blocks as the runs of equal, assigned pixels within their lines."""
+
+    def runs_of(image: np.ndarray) -> tuple[np.ndarray, ...]:
+        is_start = np.full(image.shape, True)
+        is_start[:, 1:] = image[:, 1:] != image[:, :-1]
+        starts, values = np.flatnonzero(is_start), image[is_start]
+        return tuple(column[values != UNASSIGNED] for column in (values, starts, np.diff(starts, append=image.size)))
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            encoded = batch.drop_columns("pixels")
+            columns = zip(*map(runs_of, as_images(batch["pixels"], batch["zone_width"], UNASSIGNED)))
+            for name, column in zip(_RUNS, columns):
+                encoded = encoded.append_column(name, as_pixel_lists(column))
+            yield encoded
+
+    schema = f"tile string, block_row int, block_col int, zone_width int, {', '.join(f'{n} array<int>' for n in _RUNS)}"
+    return zones.selectExpr(*_TILE_BLOCK, "width AS zone_width", "pixels").mapInArrow(encode, schema)
+
+
+def _totals(lines: DataFrame, area: str, bands: Mapping[str, str], aggregates: Mapping[str, str]) -> DataFrame:
+    """Aggregate the pixels in row `r`, from `first_c` to `last_c`, of aligned blocks by scene and area."""
+    pixels = lines.selectExpr("*", "explode(sequence(first_c, last_c, 1)) AS c")
+    values = pixels.selectExpr("scene_no", area, *band_values(bands))
+    if set(BANDS) <= set(bands):
+        values = derive(
+            values,
+            is_observed=is_observed(),
+            _is_valid=is_valid(),
+            clear_ndvi=f"if(_is_valid, {ndvi()}, NULL)",
+            clear_ndwi=f"if(_is_valid, {ndwi()}, NULL)",
+        )
+    return values.groupBy("scene_no", area).agg(*named(**aggregates))
 
 
-def _for_each_scene(scenes: Lookup, outlines: DataFrame) -> DataFrame:
-    """Rows that describe a block of a tile, repeated for each scene of that tile.
-
-    A busy tile is split both ways: over its blocks, and over lanes that each have a share of the scenes.
-    """
-    lanes = 1 + scenes.count // _SCENES_PER_LANE
-    in_lanes = derive(scenes.rows, lane=f"pmod(hash(scene_no), {lanes})")
-    copies = scenes.restrict(outlines, "tile").selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-    identity = [name for name in (*POSITION, "polygon_id") if name in outlines.columns]
-    return salted_join(copies, in_lanes, ["tile", "lane"], identity)
-
-
-def _overlay(scenes: Lookup, blocks: DataFrame, outlines: DataFrame, bands: Mapping[str, str]) -> DataFrame:
-    """Put each scene's bands beside the outlines. The outlines travel to the bands, which are shuffled once."""
-    aligned = align_bands(scenes.restrict(blocks, "scene_id"), bands)
-    return _for_each_scene(scenes, outlines).join(aligned.hint("merge"), ["scene_id", *POSITION], "left")
-
-
-def _totals(
-    scenes: Lookup, placed: DataFrame, area: str, bands: Mapping[str, str], aggregates: Mapping[str, str]
-) -> DataFrame:
-    totals = _readings(placed, ["scene_no", area], bands).groupBy("scene_no", area).agg(*named(**aggregates))
-    return scenes.attach(totals, "scene_no", salt_by=[area])
-
-
-def _readings(placed: DataFrame, keys: Sequence[str], bands: Mapping[str, str], row: str = "r") -> DataFrame:
-    values = placed.selectExpr(*keys, *band_values(bands, row))
-    if not set(BANDS) <= set(bands):
-        return values
-    return derive(
-        values,
-        is_observed=is_observed(),
-        _is_valid=is_valid(),
-        clear_ndvi=f"if(_is_valid, {ndvi()}, NULL)",
-        clear_ndwi=f"if(_is_valid, {ndwi()}, NULL)",
-    )
+def _for_every_scene(scenes: Lookup, pieces: DataFrame, totals: DataFrame, area: str) -> DataFrame:
+    """Each area, sized by the `length` of its pieces, with every scene of its tile. Missing counts are 0."""
+    sizes = pieces.groupBy("tile", area).agg(*named(pixel_count="sum(length)"))
+    counts = [name for name, kind in totals.drop("scene_no", area).dtypes if kind == "bigint"]
+    return scenes.attach(sizes, "tile", salt_by=[area]).join(totals, ["scene_no", area], "left").fillna(0, counts)
 
 
 def _with_cells(totals: DataFrame, cells: DataFrame) -> DataFrame:
     return totals.join(cells.select("tile", "zone_no", "cell_idx"), ["tile", "zone_no"])
-
-
-def _cell_blocks(zones: DataFrame, cells: DataFrame) -> DataFrame:
-    """Zone blocks with cell ids in place of zone numbers, translated once per tile rather than once per scene."""
-    block = ["tile", *POSITION]
-    used = zones.selectExpr(*block, "explode(array_distinct(pixels)) AS zone_no").where(f"zone_no != {UNASSIGNED}")
-    known = cells.groupBy("tile", "zone_no").agg(*named(cell_idx="min(cell_idx)"))
-    legends = (
-        used.join(known, ["tile", "zone_no"])
-        .groupBy(*block)
-        .agg(*named(legend="map_from_entries(collect_set(struct(zone_no, cell_idx)))"))
-    )
-    return spread(zones, *block).join(legends.hint("merge"), block).selectExpr(
-        *block, "width AS cell_width", "transform(pixels, zone -> try_element_at(legend, zone)) AS cell_pixels"
-    )
-
-
-def _pixel_position(size: int) -> list[str]:
-    return [f"{size} * block_row + r AS pixel_row", f"{size} * block_col + c AS pixel_col"]

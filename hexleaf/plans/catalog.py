@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hexleaf.config import DEFAULTS, Box, Settings
-from hexleaf.jobs.catalog import gate_backfill, refresh_manifest
+from hexleaf.jobs.catalog import gate_backfill, record_manifest_history, refresh_manifest
 from hexleaf.jobs.lake import Lake
 from hexleaf.operators import catalog, inventory
 from hexleaf.plans.views import Views
@@ -18,6 +18,12 @@ def manifest_build(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return refresh_manifest(Lake.scratch(spark, settings), views.items, views.georefs)
 
 
+def manifest_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which version of which scene each daily run could see, up to the run on the day of `settings.as_of`."""
+    views = Views(spark, data_dir, settings)
+    return record_manifest_history(Lake.scratch(spark, settings), views.items, views.georefs, settings.as_of.date())
+
+
 def daily_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Decide and log, for every tile and day of the archive, whether there is work or the day is skipped."""
     views = Views(spark, data_dir, settings)

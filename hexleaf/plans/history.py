@@ -29,7 +29,7 @@ def mask_effect(
 ) -> DataFrame:
     """For every cell, the readings that the cloud mask removed and how it shifted the others."""
     views = Views(spark, data_dir, settings)
-    return mask_audit.mask_effect(mask_audit.paired_readings(views.loads, version, settings.base_year), views.hot_cells)
+    return mask_audit.mask_effect(mask_audit.paired_readings(views.loads, version, settings.base_year))
 
 
 def greenest_cell_series(

@@ -1,5 +1,6 @@
 """Queries that land, measure and load scenes, each on a new lake that starts from the input tables."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hexleaf.config import DEFAULTS, Interval, Settings
 from hexleaf.functions.expressions import named, one_of
 from hexleaf.functions.spectral import BANDS
-from hexleaf.jobs import daily, ingest, silver, warehouse
+from hexleaf.jobs import daily, grid, ingest, onboarding, silver, warehouse
 from hexleaf.jobs.catalog import refresh_manifest
 from hexleaf.jobs.lake import Lake
 from hexleaf.operators.catalog import ALL_SCENES, Selection
+from hexleaf.operators.change import land_report
 from hexleaf.operators.inspection import pixel_totals
-from hexleaf.operators.silver import current_silver
+from hexleaf.operators.silver import cell_totals, current_silver
 from hexleaf.plans.views import Views
 from hexleaf.sources.inputs import Inputs
 
@@ -38,6 +40,32 @@ def backfill_to_change(spark: SparkSession, data_dir: str, settings: Settings =
     return daily.backfill(lake, daily.Feeds.from_inputs(inputs))
 
 
+def global_grid_change(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, water_scenes: Collection[str] = ()
+) -> DataFrame:
+    """Land all imagery, grid every tile with H3, measure, and report the change of every land cell by its H3 id."""
+    views, lake = Views(spark, data_dir, settings), Lake.scratch(spark, settings)
+    ingest.adopt_bronze(lake, views.read("bronze_blocks"))
+    provider, options = ingest.from_table(views.read("source_blocks")), grid.Options(h3=True, water_scenes=water_scenes)
+    onboarding.answer_on_own_grid(lake, views.items, views.georefs, provider, options)
+    models = (lake.model(name).read() for name in ("dim_region", "cell_year_composite", "vegetation_change"))
+    return land_report(*models, settings).drop("cell_idx")
+
+
+def tile_onboarding(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, water_scenes: Collection[str] = ()
+) -> DataFrame:
+    """Add the tiles without cells to a lake in use, and sum up the silver rows of every cell, old or new."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, settings)
+    feeds = daily.Feeds.from_inputs(inputs)
+    lake.together(lambda: daily.adopt_history(lake, inputs, with_fact=False), lambda: grid.adopt_grid(lake, feeds.grid))
+    options = grid.Options(water_scenes=water_scenes)
+    new = onboarding.onboard_tiles(lake, feeds.items, feeds.georefs, feeds.provider, options)
+    cells = lake.grid("cells").read().join(new.selectExpr("tile", "true AS is_new"), "tile", "left")
+    totals = cell_totals(cells.fillna(False, "is_new"), lake.silver.read())
+    return totals.select("tile", "zone_no", "cell_idx", "is_new", "pixels_in_tile", "water_pct", *totals.columns[-3:])
+
+
 def bronze_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, selection: Selection = ALL_SCENES
 ) -> DataFrame:
@@ -57,7 +85,8 @@ def silver_compute(
 ) -> DataFrame:
     """Stage the cloud-masked vegetation and water indices of every complete scene, per cell."""
     views, lake = Views(spark, data_dir, settings), Lake.scratch(spark, settings)
-    return silver.stage_scenes(lake, views.manifest, views.bronze, views.zones, views.cells, selection)
+    staged = silver.stage_scenes(lake, views.manifest, views.rasters, views.zones, views.cells, selection)
+    return staged.drop("load_no")
 
 
 def silver_merge(
@@ -70,7 +99,7 @@ def silver_merge(
         lambda: silver.stage_loads(lake, loads.where(f"load_no > {base_load:d}")),
     )
     silver.merge_staged(lake)
-    return lake.silver.read()
+    return lake.silver.read().drop("load_no")
 
 
 def silver_rebuild(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -78,7 +107,7 @@ def silver_rebuild(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     views, lake = Views(spark, data_dir, settings), Lake.scratch(spark, settings)
     lake.together(
         lambda: silver.adopt_loads(lake, views.loads),
-        lambda: silver.stage_scenes(lake, views.manifest, views.bronze, views.zones, views.cells),
+        lambda: silver.stage_scenes(lake, views.manifest, views.rasters, views.zones, views.cells),
     )
     earlier = lake.silver.version().number
     after = silver.replace_with_staged(lake).selectExpr("'after' AS table_state", "*")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hexleaf.config import DEFAULTS, PixelWindow, Settings
 from hexleaf.functions.expressions import one_of
 from hexleaf.functions.spectral import REFLECTANCE_BANDS
-from hexleaf.operators import clouds, inspection, resample, zonal
+from hexleaf.operators import clouds, inspection, pixels, resample, zonal
 from hexleaf.operators.blocks import block_pixels, distinct_blocks
 from hexleaf.operators.zonal import scenes_on_hand, work_list
 from hexleaf.plans.views import Views
@@ -37,8 +37,8 @@ def raster_overview(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def pixel_indices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every pixel of the complete scenes with its four bands, its cell, both indices and both masks."""
     views = Views(spark, data_dir, settings)
-    scenes = work_list(scenes_on_hand(views.manifest, views.bronze))
-    return zonal.pixel_indices(scenes, views.bronze, views.zones, views.cells, settings.block_size)
+    scenes = work_list(scenes_on_hand(views.manifest, views.rasters))
+    return pixels.pixel_indices(scenes, views.bronze, views.zones, views.cells, settings.block_size)
 
 
 def window_index_stats(
@@ -67,22 +67,22 @@ def bronze_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def zonal_water_share(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cell's water share in every landed scene, to see whether its land flag hangs on the scene chosen."""
     views = Views(spark, data_dir, settings)
-    scenes = work_list(scenes_on_hand(views.manifest, views.bronze, ["SCL"]))
-    return zonal.water_shares(scenes, views.bronze, views.zones, views.cells, views.regions, settings)
+    scenes = work_list(scenes_on_hand(views.manifest, views.rasters, ["SCL"]))
+    return zonal.water_shares(scenes, views.rasters, views.zones, views.cells, views.regions, settings)
 
 
 def cloud_buffer_effect(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, reach: int = 2) -> DataFrame:
     """How each cell's reading changes when the mask is widened to catch the haze at the edges of clouds."""
     views = Views(spark, data_dir, settings)
-    scenes = work_list(scenes_on_hand(views.manifest, views.bronze))
+    scenes = work_list(scenes_on_hand(views.manifest, views.rasters))
     return zonal.cloud_buffer_effect(scenes, views.bronze, views.zones, views.cells, settings.block_size, reach)
 
 
 def pixel_summer_change(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cloud-free summer composites of every pixel for both years, to locate a loss inside its cell."""
     views = Views(spark, data_dir, settings)
-    scenes = work_list(scenes_on_hand(zonal.summer_scenes(views.manifest, settings), views.bronze))
-    return zonal.pixel_change(scenes, views.bronze, views.zones, views.cells, settings)
+    scenes = work_list(scenes_on_hand(pixels.summer_scenes(views.manifest, settings), views.rasters))
+    return pixels.pixel_change(scenes, views.bronze, views.zones, views.cells, settings)
 
 
 def cloud_objects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hexleaf.config import DEFAULTS, Settings
-from hexleaf.jobs.grid import build_global_grid, build_grid
+from hexleaf.jobs.grid import Options, build_grid
 from hexleaf.jobs.lake import BY_TILE_SHARD, Lake
 from hexleaf.operators import global_grid, grid, patches, polygons, scanline, zonal
 from hexleaf.plans.views import Views
@@ -12,8 +12,8 @@ from hexleaf.plans.views import Views
 def grid_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build and store a hexagon grid for every tile, and return its cells with their pixels and water share."""
     views = Views(spark, data_dir, settings)
-    cells = build_grid(Lake.scratch(spark, settings), views.georefs, views.manifest, views.bronze)
-    return cells.drop("boundary")
+    cells = build_grid(Lake.scratch(spark, settings), views.georefs, views.manifest, views.rasters)
+    return cells.drop("cell_idx", "boundary")
 
 
 def global_hex_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -24,8 +24,8 @@ def global_hex_grid(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def global_grid_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build and store an H3 grid for every tile, and return its cells with their pixels and water share."""
     views = Views(spark, data_dir, settings)
-    cells = build_global_grid(Lake.scratch(spark, settings), views.georefs, views.manifest, views.bronze)
-    return cells.drop("boundary")
+    cells = build_grid(Lake.scratch(spark, settings), views.georefs, views.manifest, views.rasters, Options(h3=True))
+    return cells.drop("cell_idx", "boundary")
 
 
 def cell_neighbours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,8 +68,8 @@ def rasterize_polygons(spark: SparkSession, data_dir: str, settings: Settings =
 def polygon_zonal_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cloud-masked vegetation in every user's polygon, for every complete scene of its tile."""
     views = Views(spark, data_dir, settings)
-    scenes = zonal.work_list(zonal.scenes_on_hand(views.manifest, views.bronze))
-    return zonal.measure_areas(scenes, views.bronze, _polygon_spans(views))
+    scenes = zonal.work_list(zonal.scenes_on_hand(views.manifest, views.rasters))
+    return zonal.measure_areas(scenes, views.rasters, _polygon_spans(views))
 
 
 def area_loss_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

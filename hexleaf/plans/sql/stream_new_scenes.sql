@@ -1,3 +1,2 @@
--- uses: measured_scenes, fact_measurement
-WITH fresh AS (SELECT * EXCLUDE (year_month, was_complete) FROM measured_scenes WHERE valid_count > 0)
-SELECT * FROM fact_measurement ANTI JOIN fresh USING (scene_id, cell_idx) UNION ALL FROM fresh
+-- uses: backfilled_fact
+SELECT * FROM backfilled_fact

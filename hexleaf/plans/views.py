@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexleaf.config import Settings
 from hexleaf.operators import catalog, change, commit_log, grid, runs, series, silver, star
-from hexleaf.operators.blocks import sound_blocks
-from hexleaf.operators.ordering import hot_keys
+from hexleaf.operators.blocks import BandBlocks, sound_blocks
 from hexleaf.sources.inputs import Inputs
 
 
@@ -40,6 +39,10 @@ class Views:
     def bronze(self) -> DataFrame:
         return sound_blocks(self.read("bronze_blocks"), self.settings.block_size)
 
+    @cached_property
+    def rasters(self) -> BandBlocks:
+        return BandBlocks(self.bronze)
+
     @cached_property
     def zones(self) -> DataFrame:
         return sound_blocks(self.read("zone_blocks"), self.settings.block_size)
@@ -81,13 +84,9 @@ class Views:
     def observations(self) -> DataFrame:
         return star.clear_observations_of_loads(self.loads, self.settings)
 
-    @cached_property
-    def hot_cells(self) -> list[int]:
-        return hot_keys(self.loads, "cell_idx")
-
     @cached_property
     def composite(self) -> DataFrame:
-        return change.cell_year_composite(self.observations, self.regions, self.hot_cells)
+        return change.cell_year_composite(self.observations, self.regions)
 
     @cached_property
     def changes(self) -> DataFrame:

@@ -89,7 +89,7 @@ def change_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def water_change(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cells that flooded or dried between the two summers."""
     views = Views(spark, data_dir, settings)
-    return change.water_change(views.observations, views.cells, views.hot_cells, settings)
+    return change.water_change(views.observations, views.cells, settings)
 
 
 def monthly_tile_indices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -45,13 +45,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Like `checkpointed`, but as Parquet, optionally read back in another session.
+def staged(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet, for a result that its caller goes on reading.
 
-    Later readers can skip columns and know the true size, which suits rasters and the state of a loop.
+    Later readers can skip columns and know the true size.
     """
-    spark = spark or rows.sparkSession
-    return _stage(rows, spark, new_folder(spark, "staged"))
+    return _stage(rows, rows.sparkSession, new_folder(rows.sparkSession, "staged"))
 
 
 @contextmanager

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from hexleaf.config import DEFAULTS, Settings
 
-_PIXELS_PER_BATCH = 4096 * 1024
+_PIXELS_PER_BATCH = 2048 * 1024
 
 
 def build_session(
@@ -20,7 +20,7 @@ def build_session(
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # A row can hold a whole block, so a batch of the Parquet reader is sized in pixels.
             "spark.sql.parquet.columnarReaderBatchSize": str(
-                min(4096, max(16, _PIXELS_PER_BATCH // settings.block_size**2))
+                min(4096, max(4, _PIXELS_PER_BATCH // settings.block_size**2))
             ),
             # Shuffled pixels come out two fifths smaller than with the default codec, in the same time.
             "spark.io.compression.codec": "zstd",

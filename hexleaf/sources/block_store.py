@@ -1,37 +1,83 @@
-"""A stored table of band blocks, laid out so that a few scenes can be read without scanning the archive."""
+"""Landed rasters, stored so that measuring reads them where they lie and shuffles no pixel.
+
+A row holds all bands of one block of a scene, and files follow the order of scene ids. Nothing is ever rewritten:
+when a scene gains bands, its rows are written anew with the earlier bands beside them. Each row lists the `bands` that
+its scene had by then, and which of them were its `new_bands`.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hexleaf.functions.expressions import derive, one_of
-from hexleaf.functions.keys import scene_day, scene_month
-from hexleaf.operators.blocks import BAND_BLOCKS
-from hexleaf.sources.tables import Partitioning, Table
+from hexleaf.functions.expressions import array_of, derive, named, one_of
+from hexleaf.functions.spectral import BANDS
+from hexleaf.operators.blocks import BAND_BLOCKS, CONTENT, POSITION, RASTER, align_bands, scenes_with_bands
+from hexleaf.operators.joins import Lookup
+from hexleaf.operators.resample import as_whole_parts, join_parts
+from hexleaf.sources.tables import Table
 
-BY_SCENE_MONTH = Partitioning("scene_month", scene_month("scene_id"))
+_WITH_PIXELS = ", ".join(f"if({name}_height > 0, '{band}', NULL)" for band, name in BANDS.items())
+_INDEX = ("scene_id", "bands", "new_bands", f"array({_WITH_PIXELS}) AS with_pixels")
 
 
 class BlockStore:
-    """Sound, distinct blocks in a folder per month, sorted by day, scene and band.
+    def __init__(self, spark: SparkSession, path: str, block_size: int) -> None:
+        self.table = Table(spark, path, index_by=_INDEX)
+        self._size = block_size
 
-    Month and day are those written in the scene id. Folders prune the months, and Parquet's statistics the days.
-    """
+    def replace(self, blocks: DataFrame) -> None:
+        """Start afresh from sound blocks, which may repeat. Bands other than the four are left out."""
+        blocks = blocks.where(one_of("band", BANDS))
+        contents = _contents(blocks.selectExpr(*RASTER, "true AS is_new"))
+        self.table.replace(self._rows(as_whole_parts(blocks), contents))
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, BY_SCENE_MONTH, ("scene_day", "scene_id", "band"))
+    def append(self, parts: DataFrame, rasters: DataFrame) -> None:
+        """Land new (scene_id, band) in one step from their parts (see `join_parts`), even those that have none."""
+        earlier = self.landed().join(rasters, "scene_id", "left_semi")
+        contents = _contents(rasters.selectExpr(*RASTER, "true AS is_new").union(earlier.selectExpr("*", "false")))
+        nothing = dict.fromkeys([*POSITION, "height", "width"], "0") | {"pixels": "cast(array() AS array<int>)"}
+        others = as_whole_parts(self.read(contents)).unionByName(derive(rasters.select(*RASTER), **nothing), True)
+        self.table.append(self._rows(parts.unionByName(others), contents))
 
-    def replace(self, blocks: DataFrame) -> None:
-        self.table.replace(derive(blocks, scene_day=scene_day("scene_id")))
+    def landed(self) -> DataFrame:
+        """Every (scene_id, band) that has landed."""
+        return self._stored().index().selectExpr("scene_id", "explode(new_bands) AS band").distinct()
+
+    def read(self, scenes: Lookup | None = None) -> DataFrame:
+        """The blocks of some scenes, or of all, as a row per band."""
+        table = self._stored()
+        if scenes is None:
+            rows = table.read()
+        else:
+            rows = scenes.restrict(table.read_files(self._entries(scenes)), "scene_id")
+        layers = (f"'{band}', {', '.join(f'{name}_{part}' for part in CONTENT)}" for band, name in BANDS.items())
+        stacked = rows.selectExpr("*", f"stack({len(BANDS)}, {', '.join(layers)}) AS (band, {', '.join(CONTENT)})")
+        return stacked.where("height > 0 AND array_contains(new_bands, band)").selectExpr(*RASTER, *POSITION, *CONTENT)
 
-    def append(self, blocks: DataFrame, scenes: DataFrame) -> None:
-        """Add blocks of these scenes. Those of a single month, as in a daily run, need no shuffle into folders."""
-        dated = derive(blocks, scene_day=scene_day("scene_id"))
-        self.table.append(dated, rebalance=len(self.table.partitions_of(scenes)) > 1)
+    def scenes_with(self, bands: Sequence[str]) -> DataFrame:
+        return scenes_with_bands(self._stored().index().selectExpr("scene_id", "explode(with_pixels) AS band"), bands)
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """All blocks, or only those from the days of the scenes in `near`."""
+    def aligned(self, scenes: Lookup, bands: Mapping[str, str]) -> DataFrame:
+        """Of each scene, the rows with which it first had all of these bands."""
+        wanted = array_of(bands)
+        is_first = f"size(array_except({wanted}, bands)) = 0 AND arrays_overlap({wanted}, new_bands)"
+        rows = self.table.read_files(self._entries(scenes).where(is_first))
+        return scenes.attach(rows.where(is_first), "scene_id")
+
+    def _entries(self, scenes: Lookup) -> DataFrame:
+        return scenes.restrict(self._stored().index(), "scene_id", salt_by=["file"])
+
+    def _stored(self) -> Table:
         if not self.table.exists():
-            return self.table.spark.createDataFrame([], BAND_BLOCKS).limit(0)
-        if near is None:
-            return self.table.read().drop("scene_day")
-        month_by_day = dict(near.selectExpr(scene_day("scene_id"), BY_SCENE_MONTH.sql).distinct().collect())
-        return self.table.read(set(month_by_day.values())).where(one_of("scene_day", month_by_day)).drop("scene_day")
+            self.replace(self.table.spark.read.schema(BAND_BLOCKS).parquet())
+        return self.table
+
+    def _rows(self, parts: DataFrame, contents: Lookup) -> DataFrame:
+        """One shuffle serves to join the parts, to align the bands and to order the files."""
+        dealt = parts.repartitionByRange("scene_id", "block_row")
+        return contents.attach(align_bands(join_parts(dealt, self._size)), "scene_id")
+
+
+def _contents(rasters: DataFrame) -> Lookup:
+    lists = named(bands="sort_array(collect_set(band))", new_bands="sort_array(collect_set(if(is_new, band, NULL)))")
+    return Lookup(rasters.groupBy("scene_id").agg(*lists))

@@ -6,7 +6,7 @@ bytes, which one task streams into the file. No task ever holds a whole raster.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, chain, groupby, product
 from operator import itemgetter
 
@@ -32,7 +32,7 @@ ZONE_FILE = "concat('tile=', url_encode(tile), '/zones.tif')"
 
 _HEADER = f"""height int, width int, sample_type string, nodata int, epsg int,
     {", ".join(f"{name} double" for name in AFFINE)}, tile_height int, tile_width int, compression int,
-    predictor int, offsets array<bigint>, byte_counts array<bigint>"""
+    predictor int, offsets array<bigint>, byte_counts array<bigint>, fault string"""
 _PIXELS_PER_BATCH = 2**22
 
 
@@ -64,7 +64,7 @@ def list_band_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_headers(files: DataFrame) -> DataFrame:
     """Add shape, sample type, nodata, georeference and tile index to rows with a `path`.
 
-    Missing files drop out, and damaged ones get nulls.
+    Missing files drop out, and damaged or unsupported ones get nulls and a `fault`.
     """
     schema = StructType([*files.schema, *StructType.fromDDL(_HEADER)]).toNullable()
 
@@ -76,23 +76,28 @@ def read_headers(files: DataFrame) -> DataFrame:
                     yield {**row, **read_header(file)}
             except FileNotFoundError:
                 continue
-            except DamagedFile:
-                yield row
-            except ValueError as error:
-                raise ValueError(f"{row['path']}: {error}") from error
+            except (DamagedFile, ValueError) as error:
+                yield {**row, "fault": str(error)}
 
     return _map_to_rows(spread(files, "path"), read, schema, 256)
 
 
 def read_blocks(files: DataFrame, size: int, window: PixelWindow | None = None) -> DataFrame:
-    """The rasters of rows with a `path`, as blocks beside their other columns.
+    """The rasters of rows with a `path`, as the blocks of `decode_files` beside their other columns."""
+    return decode_files(read_headers(files), files.drop("path").columns, size, window)
 
-    With a window, only the tiles that it touches are fetched. A file's tiles must be whole numbers of blocks.
-    A damaged tile or header gives one block without pixels, so that it is quarantined and does not fail the job.
+
+def decode_files(headers: DataFrame, keep: Sequence[str], size: int, window: PixelWindow | None = None) -> DataFrame:
+    """The blocks of the files in rows of `read_headers`. With a window, only the tiles that it touches are fetched.
+
+    No file fails the job. A file with a fault, or whose tiles are not whole numbers of blocks, gives one block without
+    pixels and with the `fault`, and so does each damaged tile.
     """
-    keys = files.drop("path").schema
+    keys = headers.select(*keep).schema
+    misfit = f"if(tile_height % {size} + tile_width % {size} > 0, 'its tiles do not divide into blocks of {size}', NULL)"
+    judged = derive(headers, fault=f"coalesce(fault, {misfit})")
     tiles = derive(
-        read_headers(files).selectExpr("*", "posexplode_outer(offsets) AS (tile_no, offset)"),
+        judged.selectExpr("*", "posexplode_outer(if(fault IS NULL, offsets, NULL)) AS (tile_no, offset)"),
         byte_count="get(byte_counts, tile_no)",
         _across="ceil(width / tile_width)",
         top="tile_no div _across * tile_height",
@@ -113,13 +118,13 @@ def read_blocks(files: DataFrame, size: int, window: PixelWindow | None = None)
                         yield {**{name: tile[name] for name in keys.names}, **block}
 
     dealt = spread(tiles, "path", "top").sortWithinPartitions("path", "offset")
-    schema = StructType([*keys, *StructType.fromDDL(BLOCK_COLUMNS)]).toNullable()
+    schema = StructType([*keys, *StructType.fromDDL(f"{BLOCK_COLUMNS}, fault string")]).toNullable()
     return _map_to_rows(dealt, decode, schema, max(1, _PIXELS_PER_BATCH // size**2))
 
 
 def scan_band_files(spark: SparkSession, folder: str, size: int) -> DataFrame:
     """A folder of band files as a table of blocks, with scene and band taken from the paths."""
-    return read_blocks(list_band_files(spark, folder), size)
+    return read_blocks(list_band_files(spark, folder), size).drop("fault")
 
 
 def write_bands(blocks: DataFrame, folder: str, size: int, georefs: DataFrame | None = None) -> DataFrame:
@@ -202,15 +207,14 @@ def _file_parts(records: Iterator[dict], size: int) -> Iterator[bytes]:
 
 
 def _blocks_of(file: pa.NativeFile, tile: dict, size: int) -> Iterator[dict]:
-    if tile["offset"] is None:
-        yield {"block_row": 0, "block_col": 0, "height": size, "width": size}
+    unread = {"block_row": 0, "block_col": 0, "height": size, "width": size, "fault": tile["fault"]}
+    if tile["fault"]:
+        yield unread
         return
-    if tile["tile_height"] % size or tile["tile_width"] % size:
-        raise ValueError(f"{tile['path']}: its tiles do not divide into blocks of {size}")
     try:
         image = read_tile(file, tile, tile["offset"], tile["byte_count"])
-    except DamagedFile:
-        yield {"block_row": tile["top"] // size, "block_col": tile["left"] // size, "height": size, "width": size}
+    except DamagedFile as error:
+        yield unread | {"block_row": tile["top"] // size, "block_col": tile["left"] // size, "fault": str(error)}
         return
     inside = image[: tile["height"] - tile["top"], : tile["width"] - tile["left"]]
     for row, col in product(range(0, inside.shape[0], size), range(0, inside.shape[1], size)):

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hexleaf.files import Folder
 from hexleaf.functions.expressions import derive
 from hexleaf.functions.georeference import AFFINE
 from hexleaf.functions.numbers import finite
@@ -52,6 +53,9 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    def has(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).exists(f"{name}.parquet")
+
     def read(self, name: str) -> DataFrame:
         return _cleaned(name, self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet"))
 

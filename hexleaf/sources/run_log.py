@@ -2,7 +2,7 @@
 
 import json
 import time
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -14,16 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexleaf.config import MANUAL_RUN, Interval
 from hexleaf.files import Folder
-from hexleaf.functions.expressions import literal
-from hexleaf.sources.inputs import SCHEMAS
+from hexleaf.functions.expressions import derive, literal
+from hexleaf.functions.times import year_month
+from hexleaf.operators.ordering import running_totals
 
-# Lines read from files are numbered from here, clear of the ids in an imported log table.
+# A line's id is this number, which is clear of the ids in an imported log table, plus its time in nanoseconds.
 _FIRST_LINE_ID = 2**62
+_DAY_OF_LINE = f"date_from_unix_date(int((line_id - {_FIRST_LINE_ID}) div {86_400 * 10**9}))"
+LOG_MONTH = f"if(line_id >= {_FIRST_LINE_ID}, {year_month(_DAY_OF_LINE)}, 'imported')"
 
 
 @dataclass(frozen=True)
 class RunLog:
-    """Object stores cannot append to a file, so each entry is a file of its own and nothing is rewritten."""
+    """Object stores cannot append to a file, so each entry is a file of its own and nothing is rewritten.
+
+    Files lie in a folder per month and run, and are named by their time, which orders the lines.
+    """
 
     spark: SparkSession
     path: str
@@ -36,7 +42,10 @@ class RunLog:
     def record_each(self, stage: str, entries: DataFrame) -> None:
         """Log one line per row, for decisions that are made in bulk. The rows bring status and counters."""
         stamp = ", ".join(f"{literal(value)} AS {key}" for key, value in self._stamp(stage, 0.0).items())
-        entries.selectExpr(f"to_json(struct({stamp}, *))").write.text(f"{self.path}/{self._new_name()}")
+        lines = derive(entries.selectExpr(f"to_json(struct({stamp}, *)) AS line"), lane="pmod(hash(line), 1024)")
+        numbered = running_totals(lines, [], "lane", ["lane", "line"], line_no="1")
+        texts = numbered.selectExpr("""concat('{"line_no":', line_no, ',', substring(line, 2))""")
+        texts.write.text(f"{self.path}/{self._new_name()}")
 
     @contextmanager
     def stage(self, name: str, interval: Interval | None = None) -> Iterator[dict]:
@@ -53,16 +62,20 @@ class RunLog:
 
     def last_entries(self) -> dict[str, dict]:
         """The latest entry of each stage of this run."""
-        names = self._folder.find(f"{self._run_folder}/*.jsonl")
+        names = self._folder.find(f"*/{self._run_folder}/*.jsonl")
         entries = (json.loads(self._folder.read_text(name)) for name in names)
         return {entry["stage"]: entry for entry in entries}
 
-    def lines(self) -> DataFrame:
-        """Every line of every run, as (line_id, line_text)."""
-        if not self._folder.exists():
-            return self.spark.createDataFrame([], SCHEMAS["stage_log"]).limit(0)
-        return self.spark.read.text(self.path, recursiveFileLookup=True).selectExpr(
-            f"{_FIRST_LINE_ID} + monotonically_increasing_id() AS line_id", "value AS line_text"
+    def months(self) -> list[str]:
+        return self._folder.find("[0-9]*-[0-9][0-9]")
+
+    def lines(self, months: Collection[str] | None = None) -> DataFrame:
+        """The lines of every run in some months, or in all, as (line_id, line_text). Later lines have higher ids."""
+        paths = [f"{self.path}/{month}" for month in (self.months() if months is None else months)]
+        written = "bigint(regexp_extract(_metadata.file_path, '/run-[0-9a-f]{24}/([0-9]+)-[^/]+(/[^/]+)?$', 1))"
+        line_no = """try_cast(regexp_extract(value, '^[{]"line_no":([0-9]+),', 1) AS bigint)"""
+        return self.spark.read.text(paths, recursiveFileLookup=True).selectExpr(
+            f"{_FIRST_LINE_ID} + {written} + coalesce({line_no}, 0) AS line_id", "value AS line_text"
         )
 
     @cached_property
@@ -75,7 +88,8 @@ class RunLog:
         return "run-" + sha256(self.run_id.encode()).hexdigest()[:24]
 
     def _new_name(self) -> str:
-        return f"{self._run_folder}/{time.time_ns()}-{uuid4().hex[:8]}"
+        now = time.time_ns()
+        return f"{datetime.fromtimestamp(now // 10**9, UTC):%Y-%m}/{self._run_folder}/{now}-{uuid4().hex[:8]}"
 
     def _stamp(self, stage: str, seconds: float) -> dict:
         ended = datetime.now(UTC).replace(microsecond=0).isoformat()

@@ -4,6 +4,7 @@ Overwriting Parquet in place loses rows if a job stops halfway. So every write g
 small version file, added last, lists the folders that make up the table:
 
     <table>/data/write=<id>/[<partition>=<value>/]part-*.parquet
+    <table>/index/write=<id>/part-*.parquet
     <table>/versions/<number>.json
 
 Readers see the old version until that file exists. A table has one writer at a time.
@@ -11,7 +12,7 @@ Readers see the old version until that file exists. A table has one writer at a
 
 import json
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
@@ -19,10 +20,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hexleaf.files import Folder
-from hexleaf.functions.expressions import derive
+from hexleaf.files import Folder, NumberedFiles
+from hexleaf.functions.expressions import derive, one_of
 
 _WHOLE_TABLE = ""
+_FOLDER_OF_FILE = "regexp_extract(path, '(data/write=w[0-9a-f]{32}(/[^/]+)?)/[^/]+$', 1)"
 
 
 class Partitioning(NamedTuple):
@@ -36,65 +38,84 @@ class SchemaConflict(ValueError):
     """Rows do not fit the columns of the table that they are meant for."""
 
 
-@dataclass(frozen=True)
-class Version:
+class Version(NamedTuple):
     number: int
-    operation: str
-    metrics: dict[str, int]
-    schema: dict
+    schema: StructType
     folders: dict[str, list[str]]
 
+    def folders_of(self, partitions: Collection[str] | None = None) -> set[str]:
+        wanted = self.folders if partitions is None else partitions
+        return {folder for value in wanted for folder in self.folders.get(value, ())}
+
 
-_BEFORE_FIRST_WRITE = Version(-1, "", {}, StructType().jsonValue(), {})
+_BEFORE_FIRST_WRITE = Version(-1, StructType(), {})
 
 
 @dataclass(frozen=True)
 class Table:
+    """With `index_by`, each write also stores which values of those expressions each of its files holds.
+
+    The first expression is a column, such as scene_id, by which rows are then found without opening other files.
+    """
+
     spark: SparkSession
     path: str
     partitioning: Partitioning | None = None
     sort_by: Sequence[str] = ()
+    index_by: Sequence[str] = ()
 
     def exists(self) -> bool:
-        return self._folder.count("versions/*.json") > 0
+        return self._versions.has(0)
 
     def version(self, number: int | None = None) -> Version:
         """The version with that number, or the current one."""
-        count = self._folder.count("versions/*.json")
-        number = count - 1 if number is None else number
-        if not 0 <= number < count:
-            raise FileNotFoundError(f"{self.path} has no version {number}" if count else f"no table {self.path}")
-        return Version(**json.loads(self._folder.read_text(f"versions/{number:08d}.json")))
-
-    def history(self, latest: int = 10) -> list[Version]:
-        """The latest versions, newest first."""
-        return [self.version(number) for number in range(self.version().number, -1, -1)[:latest]]
-
-    def unused_folders(self) -> list[str]:
-        """Data folders outside the current version. Removing them, and earlier versions with them, is left to you."""
-        used = {folder for folders in self.version().folders.values() for folder in folders}
-        stored = self._folder.find("data/write=*/*=*" if self.partitioning else "data/write=*")
-        return [f"{self.path}/{folder}" for folder in stored if folder not in used]
+        number = self._versions.count() - 1 if number is None else number
+        if not self._versions.has(number):
+            raise FileNotFoundError(f"{self.path} has no version {number}" if number >= 0 else f"no table {self.path}")
+        stored = json.loads(self._versions.read(number))
+        return Version(number, StructType.fromJson(stored["schema"]), stored["folders"])
 
     def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of one version, by default the current one. Later writes do not change them."""
-        return self._scan(self.version(version), partitions)
-
-    @property
-    def partition_sql(self) -> str:
-        return self.partitioning.sql if self.partitioning else f"'{_WHOLE_TABLE}'"
+        chosen = self.version(version)
+        return self._scan(chosen.schema, chosen.folders_of(partitions))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        return self._scan(self.version().schema, folders)
+
+    def index(self) -> DataFrame:
+        """The distinct values of `index_by` in each `file` and `folder` of the current version."""
+        current = self.version()
+        folders = sorted(current.folders_of())
+        paths = {self._index_path(folder) for folder in folders}
+        schema = StructType([*self._scan(current.schema, ()).selectExpr(*self.index_by).schema])
+        entries = self.spark.read.schema(schema.add("folder", "string").add("file", "string")).parquet(*paths)
+        return entries.where(one_of("folder", folders))
+
+    def read_files(self, entries: DataFrame) -> DataFrame:
+        """All rows of the files that some rows of the index name."""
+        places = entries.select("folder", "file").distinct().collect()
+        stored = self.read_folders({place.folder for place in places})
+        return stored.where(one_of("_metadata.file_name", sorted({place.file for place in places})))
+
+    def folders_holding(self, rows: DataFrame) -> set[str]:
+        """The folders in which matches of these rows can be. Without an index, the key must decide the partition."""
+        if self.index_by:
+            entries = self.index().join(rows.select(self.index_by[0]).distinct(), self.index_by[0], "left_semi")
+            return {entry.folder for entry in entries.select("folder").distinct().collect()}
+        return self.version().folders_of(self.partitions_of(rows))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which these rows would be stored."""
-        return [row[0] for row in rows.selectExpr(self.partition_sql).distinct().collect()]
+        if not self.partitioning:
+            return [_WHOLE_TABLE]
+        return [row[0] for row in rows.selectExpr(self.partitioning.sql).distinct().collect()]
 
     def replace(
         self,
         rows: DataFrame,
         partitions: Collection[str] | None = None,
         *,
-        operation: str = "WRITE",
-        metrics: dict[str, int] | None = None,
         rebalance: bool = True,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
@@ -104,31 +125,35 @@ class Table:
         before anyone else does, and stops the change by raising.
         """
         current = self._current()
-        if partitions is None:
-            schema, kept = rows.schema, {}
-        else:
-            schema = _widened(StructType.fromJson(current.schema), rows.schema, allow_new_columns=True)
-            kept = {value: paths for value, paths in current.folders.items() if value not in partitions}
+        schema = rows.schema if partitions is None else _widened(current.schema, rows.schema, allow_new_columns=True)
         written = self._write(rows, rebalance)
         if verify:
-            verify(self._scan(Version(current.number + 1, operation, {}, schema.jsonValue(), written)))
-        return self._publish(current, operation, metrics or {}, schema, kept, written)
+            verify(self._scan(schema, written.values()))
+        return self._publish(current, schema, current.folders_of(partitions), written)
 
-    def append(self, rows: DataFrame, allow_new_columns: bool = False, rebalance: bool = True) -> DataFrame:
-        """Add rows without rewriting older ones, which read null in a new column. Conflicts add nothing."""
+    def replace_folders(self, rows: DataFrame, folders: Collection[str]) -> DataFrame:
+        """Put rows, which may have new columns, in place of those in some folders."""
         current = self._current()
-        is_new = current is _BEFORE_FIRST_WRITE
-        schema = _widened(StructType.fromJson(current.schema), rows.schema, allow_new_columns or is_new)
-        return self._publish(current, "APPEND", {}, schema, current.folders, self._write(rows, rebalance))
+        schema = _widened(current.schema, rows.schema, allow_new_columns=True)
+        return self._publish(current, schema, folders, self._write(rows, rebalance=True))
+
+    def append(self, rows: DataFrame, allow_new_columns: bool = False) -> DataFrame:
+        """Add rows without rewriting older ones, which read null in a new column. Conflicts add nothing."""
+        if self.exists():
+            _widened(self.version().schema, rows.schema, allow_new_columns)
+        return self.replace_folders(rows, ())
 
     @cached_property
-    def _folder(self) -> Folder:
-        return Folder(self.spark, self.path)
+    def _versions(self) -> NumberedFiles:
+        return NumberedFiles(Folder(self.spark, f"{self.path}/versions"))
 
     def _current(self) -> Version:
         return self.version() if self.exists() else _BEFORE_FIRST_WRITE
 
-    def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, list[str]]:
+    def _index_path(self, folder: str) -> str:
+        return f"{self.path}/index/{folder.split('/')[1]}"
+
+    def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, str]:
         """Write to a new folder and return its subfolder for each partition value."""
         folder = f"data/write=w{uuid4().hex}"
         levels = [self.partitioning.column] if self.partitioning else []
@@ -139,28 +164,34 @@ class Table:
             rows = rows.hint("rebalance", *levels)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*levels, *self.sort_by)
-        rows.write.partitionBy(*levels).parquet(f"{self.path}/{folder}", compression="zstd")
+        # A row may be megabytes of pixels, so the writer must not wait for a hundred before it looks at its buffers.
+        writer = rows.write.partitionBy(*levels).option("parquet.page.size.row.check.min", 4)
+        writer.parquet(f"{self.path}/{folder}", compression="zstd")
         if not levels:
-            return {_WHOLE_TABLE: [folder]}
-        return {subfolder.rpartition("=")[2]: [subfolder] for subfolder in self._folder.find(f"{folder}/*=*")}
+            return {_WHOLE_TABLE: folder}
+        return {found.rpartition("=")[2]: found for found in Folder(self.spark, self.path).find(f"{folder}/*=*")}
 
     def _publish(
-        self, current: Version, operation: str, metrics: dict, schema: StructType, kept: dict, written: dict
+        self, current: Version, schema: StructType, replaced: Collection[str], written: dict[str, str]
     ) -> DataFrame:
-        folders = {value: kept.get(value, []) + written.get(value, []) for value in sorted({*kept, *written})}
-        version = Version(current.number + 1, operation, metrics, schema.jsonValue(), folders)
-        self._folder.add_text(f"versions/{version.number:08d}.json", json.dumps(asdict(version)))
-        return self._scan(version)
-
-    def _scan(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
-        schema = StructType.fromJson(version.schema).toNullable()
-        wanted = version.folders if partitions is None else set(partitions) & set(version.folders)
-        paths = [f"{self.path}/{folder}" for value in sorted(wanted) for folder in version.folders[value]]
-        if not paths:
-            return self.spark.read.schema(schema).parquet()
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        hidden = {"write", self.partitioning.column} if self.partitioning else {"write"}
-        return reader.parquet(*paths).drop(*hidden.difference(schema.names))
+        if self.index_by and written:
+            files = self._scan(schema, written.values()).selectExpr(*self.index_by, "_metadata.file_path AS path")
+            entries = derive(files.distinct(), folder=_FOLDER_OF_FILE, file="substring_index(path, '/', -1)")
+            entries.drop("path").write.parquet(self._index_path(min(written.values())))
+        folders = {value: [path for path in paths if path not in replaced] for value, paths in current.folders.items()}
+        for value, folder in written.items():
+            folders.setdefault(value, []).append(folder)
+        new = Version(current.number + 1, schema, {value: folders[value] for value in sorted(folders) if folders[value]})
+        self._versions.add(new.number, json.dumps({"schema": schema.jsonValue(), "folders": new.folders}))
+        return self._scan(schema, new.folders_of())
+
+    def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(schema.toNullable())
+        if not folders:
+            return reader.parquet()
+        paths = (f"{self.path}/{folder}" for folder in sorted(folders))
+        stored = reader.option("basePath", f"{self.path}/data").parquet(*paths)
+        return stored.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 def _widened(stored: StructType, incoming: StructType, allow_new_columns: bool) -> StructType:

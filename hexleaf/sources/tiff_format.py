@@ -1,5 +1,6 @@
 """The bytes of a tiled, single-band GeoTIFF, after TIFF 6.0, BigTIFF and OGC GeoTIFF 1.1."""
 
+import math
 import struct
 import zlib
 from collections.abc import Sequence
@@ -46,10 +47,17 @@ class DamagedFile(Exception):
 def read_header(file: pa.NativeFile) -> dict:
     """Shape, encoding, georeference and tile locations of the file's full-resolution image."""
     try:
-        order, tags = _read_tags(file)
-    except struct.error as error:
-        raise DamagedFile("the header is cut short") from error
+        header = _describe(*_read_tags(file))
+        n_tiles = math.prod(math.ceil(header[side] / header[f"tile_{side}"]) for side in ("height", "width"))
+        np.dtype(header["sample_type"])
+    except (struct.error, LookupError, TypeError, ArithmeticError, MemoryError) as error:
+        raise DamagedFile("the header is cut short or garbled") from error
+    if not 0 < n_tiles == len(header["offsets"]) == len(header["byte_counts"]):
+        raise DamagedFile("the header does not list every tile")
+    return header
 
+
+def _describe(order: str, tags: dict[int, tuple]) -> dict:
     def one(tag: Tag, default: int | None = None) -> int:
         return tags.get(tag, [default])[0]
 
@@ -167,9 +175,9 @@ def _pack_tags(tags: dict[int, tuple[str, Sequence]], is_big: bool) -> bytes:
 
 
 def _georeference_tags(raster: dict) -> dict:
-    a, b, c, d, e, f = affine = [raster.get(name) for name in AFFINE]
-    if None in affine:
+    if raster.get("epsg") is None:
         return {}
+    a, b, c, d, e, f = (math.nan if raster[name] is None else raster[name] for name in AFFINE)
     keys = [1, 1, 0, 3, _MODEL_TYPE_KEY, 0, 1, 1, _RASTER_TYPE_KEY, 0, 1, 1, _PROJECTED_CRS_KEY, 0, 1, raster["epsg"]]
     tags = {Tag.GEO_KEYS: ("H", keys)} if 0 < raster["epsg"] < 2**15 else {}
     if b == d == 0 and a > 0 > e:

@@ -8,27 +8,45 @@ from pyspark.sql.streaming import StreamingQuery
 from hexleaf.config import MANUAL_RUN
 from hexleaf.jobs import checks, daily
 from hexleaf.jobs.lake import Lake
-from hexleaf.operators.catalog import CAPTURE_DAY, Selection
-from hexleaf.scratch import checkpointed
-from hexleaf.streaming.catalog import update_manifest
+from hexleaf.jobs.merging import add_missing
+from hexleaf.operators.catalog import Selection
+from hexleaf.sources.tables import Table
+from hexleaf.streaming.catalog import reconsider_items, update_manifest
 from hexleaf.streaming.runner import follow
 
 
+def pending_scenes(lake: Lake) -> Table:
+    return lake.table("pending_scenes")
+
+
 def follow_new_scenes(lake: Lake, feeds: daily.Feeds, every: str | None = None) -> StreamingQuery:
     """Land, measure, merge, model and check each scene when its item arrives on the stream `feeds.items`.
 
-    A scene that is catalogued months late needs no replay of its day: the fact looks back as far as the oldest
-    scene of each batch. The stream's own progress decides what is repeated, so no stage is skipped by run id.
+    A scene that is catalogued months late needs no replay of its day, and one that cannot be measured yet waits in
+    `pending_scenes`, which every batch and every start try again. The models get exactly the measured scenes, and
+    so stay equal to a full refresh. The stream's own progress decides what is repeated, not the run id.
     """
     lake = replace(lake, run_id=MANUAL_RUN)
-
-    def apply(batch: DataFrame) -> None:
-        selection = Selection(scene_ids=checkpointed(batch.select("scene_id").distinct()))
-        scenes = selection.of(update_manifest(lake, batch, feeds.georefs))
-        oldest = scenes.selectExpr(f"min({CAPTURE_DAY})").first()[0]
-        if oldest:
-            daily.load_scenes(lake, feeds, selection)
-            daily.update_models(lake, feeds, cutoff=oldest)
+    pending = pending_scenes(lake)
+
+    def work_off(has_new_items: bool) -> None:
+        selection = Selection(scene_ids=pending.read())
+        daily.load_scenes(lake, feeds, selection)
+        measured = lake.staging.read().select("scene_id").distinct()
+        if has_new_items or not measured.isEmpty():
+            daily.update_models(lake, feeds, scenes=measured)
             checks.run_checks(lake)
+        pending.replace(selection.of(lake.manifest.read()).select("scene_id").join(measured, "scene_id", "left_anti"))
 
+    def apply(batch: DataFrame) -> None:
+        lake.together(
+            lambda: update_manifest(lake, batch, feeds.georefs),
+            lambda: add_missing(pending, batch.select("scene_id").distinct(), ["scene_id"]),
+        )
+        work_off(has_new_items=True)
+
+    if (admitted := reconsider_items(lake, feeds.georefs)) is not None:
+        add_missing(pending, admitted.select("scene_id"), ["scene_id"])
+    if pending.exists() and lake.manifest.exists() and not pending.read().isEmpty():
+        work_off(has_new_items=False)
     return follow(lake, "new_scenes", feeds.items, apply, every)

@@ -5,11 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hexleaf.functions.expressions import named
 from hexleaf.functions.times import year_month
-from hexleaf.jobs.lake import Lake
-from hexleaf.jobs.merging import add_missing, fold_into
+from hexleaf.jobs.lake import BY_SCENE_MONTH, Lake
+from hexleaf.jobs.merging import add_missing, fold_into, replace_groups
 from hexleaf.operators import catalog
 from hexleaf.operators.ordering import latest
-from hexleaf.sources.block_store import BY_SCENE_MONTH
 from hexleaf.sources.tables import Partitioning, Table
 from hexleaf.streaming.runner import follow
 
@@ -18,25 +17,38 @@ _BY_CAPTURE_MONTH = Partitioning("capture_month", year_month("capture_day"))
 
 def follow_manifest(lake: Lake, items: DataFrame, georefs: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the manifest current."""
+    reconsider_items(lake, georefs)
     return follow(lake, "manifest", items, lambda batch: update_manifest(lake, batch, georefs), every)
 
 
 def update_manifest(lake: Lake, items: DataFrame, georefs: DataFrame) -> DataFrame:
-    """Work some items into the stored manifest and its quarantine, and return the manifest.
+    """Work some items into their months of the stored manifest and into its quarantine, and return the manifest.
 
     The newest version of every item is remembered, also where it fails the rules. Otherwise an older version that
     arrives late would bring a withdrawn scene back.
     """
-    current = lake.table("current_items", BY_SCENE_MONTH)
 
     def newest(rows: DataFrame) -> DataFrame:
         return latest(rows, ["scene_id"], "indexed_at")
 
-    lake.together(
-        lambda: fold_into(current, catalog.current_items(items), ["scene_id"], newest),
+    current, _ = lake.together(
+        lambda: fold_into(_current_items(lake), catalog.current_items(items), ["scene_id"], newest),
         lambda: add_missing(lake.quarantine("catalog_items"), catalog.rejected_items(items), catalog.ITEM_KEY),
     )
-    return lake.manifest.replace(catalog.select_scenes(current.read(), georefs, lake.settings))
+    scenes = catalog.select_scenes(current, georefs, lake.settings)
+    return replace_groups(lake.manifest, scenes, current.select("scene_id"))
+
+
+def reconsider_items(lake: Lake, georefs: DataFrame) -> DataFrame | None:
+    """As a stream restarts, admit the remembered items that pass by now, as those of a new tile, and return them."""
+    if not (_current_items(lake).exists() and lake.manifest.exists()):
+        return None
+    passing = catalog.select_scenes(_current_items(lake).read(), georefs, lake.settings)
+    admitted = passing.join(lake.manifest.read(), "scene_id", "left_anti")
+    if admitted.isEmpty():
+        return None
+    lake.manifest.append(admitted)
+    return admitted
 
 
 def daily_counts(lake: Lake) -> Table:
@@ -56,3 +68,7 @@ def follow_late_scenes(lake: Lake, items: DataFrame, every: str | None = None) -
         daily_counts(lake).replace(catalog.late_scene_counts(first_seen.read(months)), months)
 
     return follow(lake, "late_scenes", catalog.sightings(items, lake.settings), apply, every)
+
+
+def _current_items(lake: Lake) -> Table:
+    return lake.table("current_items", BY_SCENE_MONTH)

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hexleaf.jobs.lake import Lake
+from hexleaf.jobs.lake import BY_SCENE_MONTH, Lake
 from hexleaf.jobs.merging import add_missing, merge_into
-from hexleaf.operators.blocks import BLOCK_KEY, distinct_blocks, sound_blocks, unsound_blocks
+from hexleaf.jobs.silver import merge_rows
+from hexleaf.operators.blocks import BLOCK_KEY, BandBlocks, distinct_blocks, sound_blocks, unsound_blocks
 from hexleaf.operators.inventory import scene_landings
-from hexleaf.operators.silver import MEASUREMENT_KEY
 from hexleaf.operators.zonal import measure_scenes, scenes_on_hand, work_list
 from hexleaf.scratch import checkpointed
-from hexleaf.sources.block_store import BY_SCENE_MONTH, BlockStore
 from hexleaf.sources.tables import Table
 from hexleaf.streaming.runner import follow
 
@@ -44,21 +43,17 @@ def follow_blocks(
     that brings a block of it measures it again from all its blocks.
     """
     size = lake.settings.block_size
-    arrived = BlockStore(lake.spark, f"{lake.root}/arrived_blocks")
-
-    def keep(batch: DataFrame) -> None:
-        blocks = distinct_blocks(sound_blocks(batch, size))
-        arrived.append(blocks.join(arrived.read(near=batch), BLOCK_KEY, "left_anti"), batch)
+    arrived = lake.table("arrived_blocks", None, "scene_id", index_by="scene_id")
 
     def apply(batch: DataFrame) -> None:
         touched, *_ = lake.together(
             lambda: checkpointed(manifest.join(batch.select("scene_id").distinct(), "scene_id", "left_semi")),
-            lambda: keep(batch),
+            lambda: add_missing(arrived, distinct_blocks(sound_blocks(batch, size)), BLOCK_KEY),
             lambda: add_missing(lake.quarantine("arrived_blocks"), unsound_blocks(batch, size), BLOCK_KEY),
         )
-        on_hand = arrived.read(near=touched)
+        on_hand = BandBlocks(arrived.read_files(arrived.index().join(touched, "scene_id", "left_semi")))
         scenes = work_list(scenes_on_hand(touched, on_hand))
         measured = measure_scenes(scenes, on_hand, sound_blocks(zones, size), cells)
-        merge_into(lake.silver, checkpointed(measured), MEASUREMENT_KEY)
+        merge_rows(lake, checkpointed(measured))
 
     return follow(lake, "blocks", blocks, apply, every)

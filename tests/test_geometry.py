@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from hexleaf.jobs import grid as grid_jobs
-from hexleaf.operators import polygons
+from hexleaf.operators import grid, polygons
 from hexleaf.plans import spatial
 from hexleaf.plans.views import Views
 from tests import geodesy
@@ -132,8 +132,9 @@ def test_points_meet_polygons_of_every_size(spark):
 def test_each_pixel_belongs_to_the_nearest_hexagon(spark, world, lake):
     folder, _, bands = world
     views = Views(spark, folder, lake.settings)
-    found = grid_jobs.build_grid(lake, views.georefs, views.manifest, views.bronze).toPandas().sort_values("zone_no")
-    zones, pairs = records(lake.grid("zones").read()), tuples(lake.grid("neighbours").read())
+    found = grid_jobs.build_grid(lake, views.georefs, views.manifest, views.rasters).toPandas().sort_values("zone_no")
+    zones = records(lake.grid("zones").read())
+    pairs = tuples(lake.grid("neighbours").read().selectExpr("tile", f"cell_idx % {2**32}", f"neighbour_idx % {2**32}"))
     for tile in TILES:
         cells = found[found.tile == tile["tile"]]
         corners = [(row, col) for row in (0, tile["height"]) for col in (0, tile["width"])]
@@ -161,17 +162,31 @@ def test_each_pixel_belongs_to_the_nearest_hexagon(spark, world, lake):
         assert np.allclose(cells.water_pct, water, equal_nan=True)
 
 
+@pytest.mark.parametrize("step", [500.0, -500.0])
+def test_a_pixel_halfway_between_two_centres_goes_to_the_higher_zone_also_on_a_mirrored_tile(spark, step):
+    tile = georef("T", 40, 9, x=-4.5 * step, aff_a=step)
+    tiles = frame(spark, "tile_georefs", [tile])
+    hexagons = grid.covering_hexagons(tiles)
+    x, y = np.array(tuples(hexagons, "zone_no", "x", "y"))[:, 1:].T
+    pixel_x, pixel_y = geodesy.pixel_centres(tile)
+    distances = (pixel_x[..., None] - x) ** 2 + (pixel_y[..., None] - y) ** 2
+    highest = len(x) - 1 - distances[..., ::-1].argmin(axis=-1)
+    assert (highest != distances.argmin(axis=-1)).sum() > 10
+    assert np.array_equal(image_of(records(grid.hexagon_zones(hexagons, tiles))), highest)
+
+
 def test_rebuilding_one_tile_with_global_cells_leaves_the_others(spark, world, lake):
     views = Views(spark, world[0], lake.settings)
-    grid_jobs.build_grid(lake, views.georefs.where("tile IN ('T', 'TURNED')"), views.manifest, views.bronze)
-    before = tuples(grid_jobs.stored_grid(lake).cells.where("tile = 'TURNED'"), "cell_idx", "lat", "lon")
-    grid_jobs.build_global_grid(lake, views.georefs.where("tile IN ('T', 'DATELINE')"), views.manifest, views.bronze)
-
-    grid = grid_jobs.stored_grid(lake)
-    cells, zones = records(grid.cells), records(grid.zones)
-    assert tuples(grid.cells.where("h3_cell IS NULL"), "cell_idx", "lat", "lon") == before
+    grid_jobs.build_grid(lake, views.georefs.where("tile IN ('T', 'TURNED')"), views.manifest, views.rasters)
+    before = tuples(grid_jobs.current_grid(lake).cells.where("tile = 'TURNED'"), "cell_idx", "lat", "lon")
+    again = views.georefs.where("tile IN ('T', 'DATELINE')")
+    grid_jobs.build_grid(lake, again, views.manifest, views.rasters, grid_jobs.Options(h3=True))
+
+    stored = grid_jobs.current_grid(lake)
+    cells, zones = records(stored.cells), records(stored.zones)
+    assert tuples(stored.cells.where("h3_cell IS NULL"), "cell_idx", "lat", "lon") == before
     assert len({cell["cell_idx"] for cell in cells}) == len(cells)
-    pairs = tuples(grid.neighbours)
+    pairs = tuples(stored.neighbours)
     assert pairs == sorted((b, a) for a, b in pairs) and {a for a, _ in pairs} == {cell["cell_idx"] for cell in cells}
     for tile in (TILES[0], TILES[2]):
         raster = image_of(row for row in zones if row["tile"] == tile["tile"])

@@ -63,8 +63,7 @@ def test_a_big_endian_file_with_a_sparse_tile_is_read(spark, tmp_path):
 
     files = frame(spark, "name string, path string", [("there", str(path)), ("gone", str(tmp_path / "gone.tif"))])
     assert np.array_equal(image_of(records(geotiff.read_blocks(files, 8)), 8), np.pad(image[:10], ((0, 0), (0, 4))))
-    with pytest.raises(Exception, match="do not divide into blocks of 32"):
-        geotiff.read_blocks(files, 32).count()
+    assert tuples(geotiff.read_blocks(files, 32), "fault") == [("its tiles do not divide into blocks of 32",)]
 
 
 def test_a_file_beyond_four_gigabytes_gets_wide_offsets():
@@ -91,8 +90,8 @@ def test_damaged_files_give_blocks_to_quarantine_and_unsupported_ones_are_named(
         ("short", 0, None),
         *((name, col, "no_pixels") for name, col in (("short", 1), ("short", 2), ("text", 0), ("torn", 0))),
     ]
-    with pytest.raises(Exception, match="lzw: TIFF compression 5"):
-        geotiff.read_headers(frame(spark, "path string", [(str(tmp_path / "lzw"),)])).count()
+    unsupported = geotiff.read_blocks(frame(spark, "path string", [(str(tmp_path / "lzw"),)]), 16)
+    assert tuples(unsupported, "fault") == [("TIFF compression 5 is not supported",)]
 
 
 def test_an_existing_folder_is_never_written_into(spark, tmp_path):
@@ -100,16 +99,15 @@ def test_an_existing_folder_is_never_written_into(spark, tmp_path):
         geotiff.write_bands(frame(spark, "bronze_blocks", []), str(tmp_path), 32)
 
 
-def test_web_links_are_read_in_ranges_and_retried(monkeypatch):
+def test_web_links_are_read_in_ranges(monkeypatch):
     def reply(status: int):
         return nullcontext(SimpleNamespace(status=status, read=lambda: b"abc"))
 
     # The link and the server's answers are made up; nothing is fetched.
     link = "https://example.com/red.tif"
-    answers = [TimeoutError(), reply(206), reply(200), HTTPError(link, 404, "", {}, None), *[ConnectionError()] * 4]
+    answers = [reply(206), reply(200), HTTPError(link, 404, "", {}, None), ConnectionError()]
     server = Mock(side_effect=answers)
     monkeypatch.setattr("hexleaf.files.urlopen", server)
-    monkeypatch.setattr("hexleaf.files._RETRY_PAUSES_SECONDS", (0, 0, 0))
     with Stores().open(link) as file:
         assert file.read_at(3, 10) == b"abc"
         assert server.call_args.args[0].get_header("Range") == "bytes=10-12"

@@ -49,6 +49,19 @@ def test_a_failing_stage_is_logged_with_its_counters_and_still_fails(lake):
     assert list(scheduled.last_entries()) == ["silver_merge"]
 
 
+def test_the_later_of_two_attempts_in_one_second_decides(spark, lake, monkeypatch):
+    log = replace(lake, run_id="nightly").log
+    stamp = {"ts": "2026-09-01T00:00:00Z", "run_id": "nightly", "stage": "ingest"}
+    monkeypatch.setattr(type(log), "_stamp", lambda *_: stamp)
+    log.record("ingest", 0, "ok")
+    log.record_each("ingest", spark.range(50, numPartitions=3).selectExpr("'skip' AS status", "id % 40 AS scenes"))
+    log.record("ingest", 0, "error", detail="a much longer line " * 50)
+    logged = runs.parse_stage_runs(log.lines())
+    assert [status for _, status in tuples(logged, "line_id", "status")] == ["ok", *["skip"] * 50, "error"]
+    assert logged.select("line_id").distinct().count() == 52
+    assert tuples(runs.run_summary(logged), "outcome") == [("error",)]
+
+
 def test_alerts_begin_exactly_seven_days_back_and_need_both_limits(spark):
     def line(stage, seconds, ts="2026-09-24T00:00:00Z", status="ok"):
         return json.dumps({"ts": ts, "stage": stage, "seconds": seconds, "status": status})

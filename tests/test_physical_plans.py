@@ -6,10 +6,12 @@ import pytest
 
 from hexleaf.config import DEFAULTS
 from hexleaf.operators import zonal
+from hexleaf.operators.joins import Lookup
+from hexleaf.operators.resample import as_whole_parts
 from hexleaf.operators.silver import cell_series
 from hexleaf.plans import rasters, warehouse
 from hexleaf.plans.views import Views
-from tests.builders import frame, tuples
+from tests.builders import tuples
 
 
 @pytest.fixture
@@ -27,22 +29,32 @@ def explain(capsys):
     return run_and_explain
 
 
-def test_pixels_are_exploded_and_aggregated_in_one_piece_of_generated_code(views, explain):
-    measured = zonal.measure_scenes(zonal.work_list(views.manifest), views.bronze, views.zones, views.cells)
+def test_the_lakes_pixels_go_from_the_scan_to_the_aggregate_without_a_shuffle_or_sort(lake, views, explain):
+    lake.bronze.replace(views.bronze)
+    measured = zonal.measure_scenes(zonal.work_list(views.manifest), lake.bronze, views.zones, views.cells)
     plan = explain(measured, "simple").split("== Initial Plan ==")[0]
-    (stage,) = re.findall(r"\*\((\d+)\) Generate posexplode\(zone_pixels", plan)
+    (stage,) = re.findall(r"\*\((\d+)\) ColumnarToRow\s[^\n]*FileScan parquet [^\n]*green_pixels", plan)
     assert re.search(rf"\*\({stage}\) HashAggregate\(keys=\[scene_no#\d+L, zone_no#\d+\], functions=\[partial_", plan)
-    assert not re.search("Python|Arrow|CartesianProduct|NestedLoop", plan)
-    assert len(re.findall(r"FileScan parquet \[scene_id#\d+,band", plan)) == 1
+    assert not re.search("Python|Arrow|CartesianProduct|NestedLoop|SortAggregate", plan)
 
 
 def test_a_window_is_pushed_to_the_scan(spark, odd_data_dir, explain):
     assert "LessThanOrEqual(block_row,1)" in explain(rasters.window_index_stats(spark, odd_data_dir))
 
 
-def test_composites_read_only_the_columns_that_they_need_and_do_not_sort_the_loads(spark, odd_data_dir, explain):
-    plan = explain(warehouse.cell_year_composite(spark, odd_data_dir))
-    assert not re.search("ndwi_mean|ndvi_std|loaded_at|SortAggregate|Window", plan)
+def test_the_flagship_scans_the_loads_once_and_only_the_columns_that_it_needs(spark, odd_data_dir, monkeypatch):
+    plans, frame_type = [], type(spark.range(0))
+
+    def watched(action):
+        return lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or action(rows)
+
+    for action in ("checkpoint", "collect", "count"):
+        monkeypatch.setattr(frame_type, action, watched(getattr(frame_type, action)))
+    warehouse.top_losses(spark, odd_data_dir).collect()
+    (plan,) = (plan for plan in plans if "load_no" in plan)
+    assert len(re.findall(r"FileScan parquet \[scene_id", plan)) == 1
+    assert re.search(r"WindowGroupLimit .*, 1000, Partial", plan)
+    assert not re.search("ndwi_mean|ndvi_std|loaded_at|SortAggregate", plan)
 
 
 def test_superseded_rows_are_dropped_before_the_shuffle(views, explain):
@@ -50,11 +62,13 @@ def test_superseded_rows_are_dropped_before_the_shuffle(views, explain):
 
 
 def test_stored_tables_skip_what_a_lookup_does_not_need(spark, lake, views, explain):
-    lake.bronze.replace(views.bronze)
-    day = lake.bronze.read(near=frame(spark, "scene_id string", [("S2B_U_20260831_0_L2A",)]))
-    assert set(tuples(day, "scene_id")) == {("S2A_T_20260831_0_L2A",)}
-    assert "EqualTo(scene_day,20260831)" in explain(day)
-    assert all("scene_month=202608" in file for file in day.inputFiles())
+    late = views.bronze.where("scene_id = 'S2A_T_20260801_0_L2A'")
+    lake.bronze.replace(views.bronze.join(late, "scene_id", "left_anti"))
+    earlier_files = lake.bronze.table.read().inputFiles()
+    lake.bronze.append(as_whole_parts(late), late.select("scene_id", "band").distinct())
+    scene = lake.bronze.read(Lookup(late.select("scene_id").distinct()))
+    assert set(tuples(scene, "scene_id")) == {("S2A_T_20260801_0_L2A",)}
+    assert set(scene.inputFiles()).isdisjoint(earlier_files)
 
     plan = explain(cell_series(lake.silver.replace(views.silver), 3, 2025))
     assert "EqualTo(cell_idx,3)" in plan and re.search(r"PartitionFilters: .*StartsWith\(year_month#\d+, 2025-\)", plan)

@@ -15,7 +15,7 @@ SIZE = 4
 def halved(spark, rows) -> list[dict]:
     halves = resample.halve_blocks(frame(spark, "source_blocks", rows))
     quarters = resample.trim_halves(halves, resample.raster_extents(halves, SIZE), SIZE)
-    return records(resample.join_quarters(quarters, SIZE))
+    return records(resample.join_parts(resample.as_quarter_parts(quarters), SIZE))
 
 
 def test_halving_ignores_nodata_and_rounds_half_to_even():

@@ -52,7 +52,7 @@ def test_single_days_and_their_replay_equal_one_run(lake, inputs):
 
 
 def test_a_stopped_backfill_resumes_with_its_own_staged_rows(lake, inputs, monkeypatch):
-    def fail(*arguments):
+    def fail(*arguments, **options):
         raise OSError("the cluster went away")
 
     lake, feeds = replace(lake, run_id="backfill 1"), daily.Feeds.from_inputs(inputs)
@@ -76,8 +76,8 @@ def test_bands_land_the_same_from_files_and_links_as_from_a_table(spark, lake, i
     links = {band: f"concat('{folder}/scene_id=', url_encode(scene_id), '/{band}.tif')" for band in BANDS}
     other.manifest.replace(derive(manifest, **{HREFS[band]: link for band, link in links.items()}))
 
-    assert tuples(ingest.ingest(other, ingest.from_folder(folder), Selection(DAYS, limit=1)), "written") == [(4,)]
-    report = ingest.ingest(other, ingest.from_links, Selection(DAYS))
+    assert tuples(ingest.ingest(other, ingest.from_files(folder), Selection(DAYS, limit=1)), "written") == [(4,)]
+    report = ingest.ingest(other, ingest.from_files(), Selection(DAYS))
     assert tuples(report, "written", "skipped", "unavailable") == [(0, 0, 4), (0, 4, 0), (4, 0, 0)]
     ingest.ingest(lake, ingest.from_table(source), Selection(DAYS))
     from_files, from_table = (block_pixels(one.bronze.read(), 32).where("pixel_value != 0") for one in (other, lake))
@@ -99,4 +99,4 @@ def test_the_command_line_builds_a_lake_from_nothing(spark, lake, inputs, tmp_pa
     seen = lake.silver.read().where("year_month = '2026-08' AND valid_count > 0").first()
     assert run("series", str(seen.cell_idx), "2026", "--version", "0") == 0
     output = capsys.readouterr().out
-    assert "3 scenes" in output and "1 OPTIMIZE" in output and "|2026-08-01 |S2A_T_20260801_0_L2A|" in output
+    assert "3 scenes" in output and "|silver_merge|0 " in output and "|2026-08-01 |S2A_T_20260801_0_L2A|" in output

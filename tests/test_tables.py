@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from hexleaf.files import Folder, NumberedFiles
 from hexleaf.jobs import compaction, warehouse
+from hexleaf.jobs.lake import Lake
 from hexleaf.jobs.merging import merge_into
 from hexleaf.operators.silver import MEASUREMENT_KEY, current_silver
 from hexleaf.sources.tables import SchemaConflict
@@ -61,9 +63,44 @@ def test_a_merge_replaces_matches_across_months_and_leaves_other_months_alone(sp
         ("c", 1, "2025-07", 0.5),
     ]
     assert table.version().folders["2025-05"] == may
-    history = [(version.operation, version.metrics["rows_updated"]) for version in table.history()]
-    assert history == [("MERGE", 2), ("MERGE", 1), ("WRITE", 0)]
-    assert sorted(folder[-7:] for folder in table.unused_folders()) == ["2025-06", "2025-07", "2025-07"]
+    assert table.version().number == 2
+
+
+def test_merging_a_day_opens_no_data_file_of_the_other_months(spark, lake):
+    history = [load(f"s{n}", cell, f"{2025 + n // 12}-{n % 12 + 1:02d}-05") for n in range(20) for cell in (1, 2)]
+    lake.silver.replace(silver(spark, *history))
+    files = Path(lake.silver.path).glob("data/*/*/*.parquet")
+    others = {path: path.read_bytes() for path in files if "2026-08" not in path.parent.name}
+    assert len(others) == 19
+    for path in others:
+        path.write_bytes(b"corrupted on purpose")
+
+    assert merge_into(lake.silver, silver(spark, load("s19", 1, "2026-08-05", 0.25)), MEASUREMENT_KEY) == (1, 0)
+    before = lake.silver.version().folders_of()
+    assert merge_into(lake.silver, silver(spark, load("new", 1, "2026-08-06")), MEASUREMENT_KEY) == (0, 1)
+    assert before < lake.silver.version().folders_of()
+
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert lake.silver.read().count() == 41
+    assert tuples(lake.silver.read().where("ndvi_mean = 0.25"), *MEASUREMENT_KEY) == [("s19", 1)]
+
+
+def test_a_merge_writes_one_file_a_month_also_when_its_source_is_not_broadcast(spark, tmp_path):
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = Lake(shuffling, str(tmp_path)).silver
+    rows = [load(f"s{month}", cell, f"2025-0{month}-01") for month in (5, 6) for cell in range(200)]
+    table.replace(silver(shuffling, *rows))
+    assert merge_into(table, silver(shuffling, *rows[::2]), MEASUREMENT_KEY) == (200, 0)
+    assert table.read().count() == 400 and len(table.read().inputFiles()) == 2
+
+
+def test_the_last_version_is_found_among_any_number(spark, tmp_path):
+    files = NumberedFiles(Folder(spark, str(tmp_path)))
+    for number in range(18):
+        assert files.count() == number
+        files.add(number, "{}")
 
 
 def test_the_lookback_misses_old_rows_until_a_full_refresh(spark, lake):
@@ -107,6 +144,14 @@ def test_compacting_one_month_leaves_the_files_of_the_others(lake, fragmented):
     assert_same_rows(lake.silver.read(), fragmented)
 
 
+def test_each_cell_keeps_its_rows_in_one_file_a_month(spark, lake, fragmented):
+    cells = frame(spark, "cell_idx bigint", [(1,), (999,)])
+    counts = {row[0]: row[1:] for row in tuples(compaction.compact_and_count(lake.silver, cells, 20_000))}
+    assert len(counts) == 301 and counts[999] == (0, 0, 0, 0, 0)
+    assert (counts[0], counts[1]) == ((40, 40, 1, 6, 1), (41, 41, 2, 7, 2))
+    assert compaction.cell_row_count(lake.silver, 1) == 41
+
+
 def test_an_empty_table_can_be_compacted(spark, lake):
     lake.silver.replace(silver(spark))
     assert compaction.compact(lake.silver).isEmpty()
