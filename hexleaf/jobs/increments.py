@@ -21,7 +21,8 @@ def updating(target: Table, sources: Sequence[Table], rules: str, afresh: bool)
     count = notes.count()
     last = json.loads(notes.read(count - 1)) if count else {}
     names, versions = [source.path.rpartition("/")[2] for source in sources], [source.version() for source in sources]
-    if afresh or not last or (last["target"], last["sources"], last["rules"]) != (target.version().number, names, rules):
+    is_current = last and (last["target"], last["sources"], last["rules"]) == (target.version().number, names, rules)
+    if afresh or not is_current:
         yield None
     else:
         yield [

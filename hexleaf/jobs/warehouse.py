@@ -173,7 +173,7 @@ def _update_scene_models(lake: Lake, afresh: bool) -> None:
 
     def update_scenes() -> None:
         with updating(dimension, [lake.manifest, totals], settings.model_rules, afresh) as changes:
-            months = changes and dimension.partitions_of(DataFrame.union(*(rows.select("scene_id") for rows in changes)))
+            months = changes and dimension.partitions_of(DataFrame.unionByName(*changes, allowMissingColumns=True))
             lake.model("stg_scenes").replace(star.stg_scenes(lake.manifest.read(months)), months, rebalance=False)
             dimension.replace(star.dim_scene(lake.model("stg_scenes").read(months), measured, settings), months)
 

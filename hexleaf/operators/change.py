@@ -58,7 +58,9 @@ def year_over_year(composite: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return both_years(composite, settings).where(" AND ".join(is_seen))
 
 
-def land_report(regions: DataFrame, composite: DataFrame, ranked: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def land_report(
+    regions: DataFrame, composite: DataFrame, ranked: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every land cell with both years, and with context, label and rank if it is in the change table."""
     verdict = ["neighbour_delta_summer", "n_neighbours", "local_excess", "label", "loss_rank"]
     land = regions.where("is_land").join(both_years(composite, settings), "cell_idx", "left")

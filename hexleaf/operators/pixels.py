@@ -84,7 +84,7 @@ def _scenes_per_tile(scenes: Lookup) -> Lookup:
 def _cell_blocks(tiles: Lookup, zones: DataFrame, cells: DataFrame) -> DataFrame:
     """Zone blocks with cell ids in place of zone numbers, translated once per tile rather than once per scene."""
     zones = tiles.restrict(zones, "tile")
-    used = zones.selectExpr(*_TILE_BLOCK, "explode(array_distinct(pixels)) AS zone_no").where(f"zone_no != {UNASSIGNED}")
+    used = zones.selectExpr(*_TILE_BLOCK, f"explode(array_except(pixels, array({UNASSIGNED}))) AS zone_no")
     known = cells.groupBy("tile", "zone_no").agg(*named(cell_idx="min(cell_idx)"))
     legends = used.join(known, ["tile", "zone_no"]).groupBy(*_TILE_BLOCK)
     legends = legends.agg(*named(legend="map_from_entries(collect_set(struct(zone_no, cell_idx)))"))
@@ -128,10 +128,12 @@ def _composite_patch(stack: pa.Table, outline: pa.Table, years: tuple[int, int],
     counts, medians = [], []
     for year in years:
         counts_for_year = is_clear & (stack["year"].to_numpy()[firsts, None] == year)
-        ordered = np.sort(np.divide(nir - red, nir + red, out=np.full(red.shape, np.nan), where=counts_for_year), axis=0)
+        readings = np.divide(nir - red, nir + red, out=np.full(red.shape, np.nan), where=counts_for_year)
+        ordered = np.sort(readings, axis=0)
         count = counts_for_year.sum(axis=0)
         below, above = (ordered[middle, np.arange(len(seen))] for middle in ((count - 1) // 2, count // 2))
         counts.append(count)
         medians.append(pa.array((below + above) / 2, mask=count == 0))
     rows, cols = (axis.astype(np.int32) for axis in np.divmod(seen, width))
-    return pa.table([[tile] * len(seen), top + rows, left + cols, cell_ids.take(seen), *counts, *medians], schema=schema)
+    places = [[tile] * len(seen), top + rows, left + cols, cell_ids.take(seen)]
+    return pa.table([*places, *counts, *medians], schema=schema)

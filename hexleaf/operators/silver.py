@@ -48,7 +48,8 @@ def cell_series(silver: DataFrame, cell_idx: int, year: int) -> DataFrame:
 def cell_totals(cells: DataFrame, silver: DataFrame) -> DataFrame:
     """Add to cells their number of silver rows, their valid pixels, and the plain mean of their readings."""
     figures = named(n_rows="count(*)", valid_pixels="sum(valid_count)", ndvi_avg="avg(ndvi_mean)")
-    return cells.join(silver.groupBy("cell_idx").agg(*figures), "cell_idx", "left").fillna(0, ["n_rows", "valid_pixels"])
+    totals = silver.groupBy("cell_idx").agg(*figures)
+    return cells.join(totals, "cell_idx", "left").fillna(0, ["n_rows", "valid_pixels"])
 
 
 def merge_forecast(loads: DataFrame, version: int) -> DataFrame:

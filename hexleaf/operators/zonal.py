@@ -79,7 +79,7 @@ def measure_scenes(scenes: Lookup, rasters: Rasters, zones: DataFrame, cells: Da
     """Silver rows: the cloud-masked indices of each scene in each cell of its tile that has pixels."""
     means = {**_NDVI, "ndwi_mean": "avg(clear_ndwi)"}
     totals = _with_cells(zone_totals(scenes, rasters, zones, BANDS, **means, **_COUNTS), cells)
-    return with_shares(totals.selectExpr("scene_id", "cell_idx", "tile", "observed_on", *means, "pixel_count", *_COUNTS))
+    return with_shares(totals.select("scene_id", "cell_idx", "tile", "observed_on", *means, "pixel_count", *_COUNTS))
 
 
 def water_shares(
@@ -128,7 +128,8 @@ def measure_areas(scenes: Lookup, rasters: Rasters, spans: DataFrame) -> DataFra
     )
     outlines = checkpointed(outlines)
     crowds = Lookup(outlines.groupBy(*_TILE_BLOCK).agg(*named(lanes=f"int(ceil(count(*) / {_POLYGONS_PER_LANE}))")))
-    in_lanes = derive(crowds.attach(outlines, *_TILE_BLOCK, salt_by=["polygon_id"]), lane="pmod(hash(polygon_id), lanes)")
+    in_lanes = crowds.attach(outlines, *_TILE_BLOCK, salt_by=["polygon_id"])
+    in_lanes = derive(in_lanes, lane="pmod(hash(polygon_id), lanes)")
     blocks = crowds.attach(rasters.aligned(scenes, BANDS), *_TILE_BLOCK, salt_by=["scene_no"])
     copies = spread(derive(blocks, lane="explode(sequence(0, lanes - 1))").drop("lanes"), "scene_no", *POSITION, "lane")
     overlaid = Lookup(in_lanes).attach(copies, *_TILE_BLOCK, "lane", salt_by=["scene_no"])

@@ -94,7 +94,8 @@ def decode_files(headers: DataFrame, keep: Sequence[str], size: int, window: Pix
     pixels and with the `fault`, and so does each damaged tile.
     """
     keys = headers.select(*keep).schema
-    misfit = f"if(tile_height % {size} + tile_width % {size} > 0, 'its tiles do not divide into blocks of {size}', NULL)"
+    misfit = f"""CASE WHEN tile_height % {size} > 0 OR tile_width % {size} > 0
+                      THEN 'its tiles do not divide into blocks of {size}' END"""
     judged = derive(headers, fault=f"coalesce(fault, {misfit})")
     tiles = derive(
         judged.selectExpr("*", "posexplode_outer(if(fault IS NULL, offsets, NULL)) AS (tile_no, offset)"),

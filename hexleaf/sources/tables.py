@@ -181,7 +181,7 @@ class Table:
         folders = {value: [path for path in paths if path not in replaced] for value, paths in current.folders.items()}
         for value, folder in written.items():
             folders.setdefault(value, []).append(folder)
-        new = Version(current.number + 1, schema, {value: folders[value] for value in sorted(folders) if folders[value]})
+        new = Version(current.number + 1, schema, {value: paths for value, paths in sorted(folders.items()) if paths})
         self._versions.add(new.number, json.dumps({"schema": schema.jsonValue(), "folders": new.folders}))
         return self._scan(schema, new.folders_of())
 

@@ -69,16 +69,19 @@ def test_gridding_one_tile_leaves_the_others_and_a_measured_tile_is_refused(lake
     assert tuples(lake.staging.read().groupBy("tile").sum("valid_count")) == [("NEW", SIDE**2), ("T", SIDE**2)]
     assert history.exceptAll(lake.silver.read()).isEmpty()
     assert lake.grid("cells").read().join(history, "cell_idx").isEmpty()
-    assert tuples(lake.model("vegetation_change").read(), "cell_idx", "n_obs_2025", "n_neighbours") == [(0, 5, 1), (1, 5, 1)]
+    answer = lake.model("vegetation_change").read()
+    assert tuples(answer, "cell_idx", "n_obs_2025", "n_neighbours") == [(0, 5, 1), (1, 5, 1)]
 
 
 def test_a_scene_of_a_later_year_reaches_the_composites(lake, inputs, run):
-    deliver(Path(inputs.folder), catalog_items=[scene_item("A_T_20310701_0")], source_blocks=bands("A_T_20310701_0", 700, 4, 2))
+    scene_id = "A_T_20310701_0"
+    deliver(Path(inputs.folder), catalog_items=[scene_item(scene_id)], source_blocks=bands(scene_id, 700, fineness=2))
     run("adopt")
     run("daily", "--start", "2031-07-01", "--end", "2031-07-02")
     composite = lake.model("cell_year_composite").read().where("year = 2031")
     assert tuples(composite, "cell_idx", "ndvi_summer_median") == [(0, 0.75), (1, 0.75)]
-    assert tuples(lake.model("dim_date").read().where("year = 2031 AND n_scenes > 0"), "date_day") == [(date(2031, 7, 1),)]
+    days = lake.model("dim_date").read().where("year = 2031 AND n_scenes > 0")
+    assert tuples(days, "date_day") == [(date(2031, 7, 1),)]
     with pytest.raises(SystemExit):
         run("daily", "--start", "2024-12-31")
 
@@ -124,7 +127,8 @@ def test_the_answer_on_global_cells_names_them_by_their_ids(spark, inputs):
     source = [row for scene_id, nir in scenes.items() for row in bands(scene_id, nir, fineness=2)]
     deliver(Path(inputs.folder), catalog_items=map(scene_item, scenes), source_blocks=source)
     report = loading.global_grid_change(spark, inputs.folder)
-    assert report.count() == report.where("h3_cell RLIKE '^87[0-9a-f]{7}f{6}$'").dropDuplicates(["tile", "h3_cell"]).count()
+    named = report.where("h3_cell RLIKE '^87[0-9a-f]{7}f{6}$'")
+    assert report.count() == named.dropDuplicates(["tile", "h3_cell"]).count()
     assert tuples(report.groupBy("tile").sum("pixels_in_tile")) == [("NEW", SIDE**2), ("T", SIDE**2)]
     columns = ("tile", "n_obs_2025", "n_obs_2026", "summer_2025", "delta_summer", "local_excess", "label", "loss_rank")
     assert set(tuples(report, *columns)) == {
@@ -162,12 +166,14 @@ def test_a_band_from_a_file_lands_whole_or_not_at_all(lake, inputs, provider):
     green.write_bytes(green.read_bytes().replace(*(struct.pack("<HHIH", 259, 3, 1, code) for code in (8, 5))))
     assert land() == [("A_NEW_20250701_0", 4, 0, 0), ("A_NEW_20250702_0", 1, 0, 3), ("A_T_20250701_0", 2, 0, 2)]
     faults = tuples(lake.quarantine("band_files").read(), "scene_id", "band", "fault")
-    assert [fault[:16] for *_, fault in faults] == ["wrong_shape", "wrong_crs", "misplaced", "TIFF compression", "the tile at byte"]
+    reasons = ["wrong_shape", "wrong_crs", "misplaced", "TIFF compression", "the tile at byte"]
+    assert [fault[:16] for *_, fault in faults] == reasons
 
     red.write_bytes(whole)
     assert land()[-1] == ("A_T_20250701_0", 1, 2, 1)
     landed = lake.bronze.read().where("scene_id = 'A_T_20250701_0'")
-    assert tuples(landed, "band", "pixels") == [(band, [value] * SIDE**2) for band, value in (("B04", 100), ("B08", 300), ("SCL", 4))]
+    values = {"B04": 100, "B08": 300, "SCL": 4}
+    assert tuples(landed, "band", "pixels") == [(band, [value] * SIDE**2) for band, value in values.items()]
     assert lake.quarantine("band_files").read().count() == len(faults)
 
 
@@ -183,9 +189,10 @@ def test_a_tiles_georeference_is_read_from_the_chosen_or_the_first_sound_file(la
         ("unreadable", None, None, None),
     }
     assert lake.quarantine("band_files").read().count() == 4
-    assert tuples(lake.table("file_georefs").read(), "tile", "aff_c") == [("NEW", 600_000 + 1e-7), ("T", 600_000 + 1e-7)]
+    stored = lake.table("file_georefs")
+    assert tuples(stored.read(), "tile", "aff_c") == [("NEW", 600_000 + 1e-7), ("T", 600_000 + 1e-7)]
     audit_files(lake, files, inputs.read("tile_georefs"), ["A_NEW_20250702_0"])
-    assert tuples(lake.table("file_georefs").read(), "tile", "aff_c") == [("NEW", 600_000 + 1e-5), ("T", 600_000 + 1e-7)]
+    assert tuples(stored.read(), "tile", "aff_c") == [("NEW", 600_000 + 1e-5), ("T", 600_000 + 1e-7)]
 
 
 def test_a_band_that_halves_to_nothing_is_written_once(spark, lake, inputs):
@@ -200,7 +207,8 @@ def test_a_band_that_halves_to_nothing_is_written_once(spark, lake, inputs):
 def test_an_older_load_undoes_neither_an_adopted_nor_a_measured_row(spark, lake, inputs, tmp_path):
     feeds = daily.Feeds.from_inputs(inputs)
     daily.adopt_history(lake, inputs)
-    silver.merge_rows(lake, derive(lake.silver.read().where("observed_on = '2025-07-11'"), ndvi_mean="0.625D").drop("load_no"))
+    measured = derive(lake.silver.read().where("observed_on = '2025-07-11'"), ndvi_mean="0.625D")
+    silver.merge_rows(lake, measured.drop("load_no"))
     late = [load(f"A_T_202507{day}_0", n, f"2025-07-{day}", 0.25, 601 if n else 5) for day in (10, 11) for n in (0, 1)]
     stream = Inputs(spark, deliver(tmp_path, measurement_loads=late)).stream("measurement_loads")
     change.follow_measurements(lake, stream, feeds.grid.cells, feeds.grid.neighbours).awaitTermination()
@@ -218,7 +226,8 @@ def test_a_scene_waits_for_its_bands_and_then_costs_only_what_it_touches(spark,
         arrivals.follow_new_scenes(lake, feeds).awaitTermination()
 
     late = "A_T_20260812_0"
-    tables = {name: lake.model(name) for name in warehouse.MODELS if name != "ops_stage_runs"} | {"manifest": lake.manifest}
+    tables = {name: lake.model(name) for name in warehouse.MODELS if name != "ops_stage_runs"}
+    tables["manifest"] = lake.manifest
     daily.adopt_history(lake, inputs)
     follow()
     before = {name: table.version().folders for name, table in tables.items()}
