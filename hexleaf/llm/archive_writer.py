@@ -23,6 +23,7 @@ PACKAGE_RECORDS = 100_000
 
 _MANIFEST = "package string, size_bytes bigint, n_records bigint"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 _ARCHIVE, _INDEX = "data.warc.gz", "indexes/index.cdxj"
 # The punctuation that may stand in a URI as it is.
 _URI_MARKS = "!#$%&'()*+,/:;=?@[]"
@@ -99,7 +100,7 @@ def _write_package(file: pa.NativeFile, pages: Iterator[dict], most: int, moment
 
 def _record(page: dict, url: str, date: str) -> bytes:
     is_revisit = page["original"] is not None
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
+    http = f"{_HTTP_HEAD}Content-Length: {len(page['payload'])}\r\n\r\n"
     block = http.encode() + (b"" if is_revisit else page["payload"])
     headers = {
         "WARC-Type": "revisit" if is_revisit else "response",

@@ -18,7 +18,7 @@ from hexleaf.scratch import staged
 
 SIZE_CLASSES = 512
 
-_SLOTS = pa.schema(dict.fromkeys(["size_class", "first_rank", "end_rank", "per_sequence", "first_sequence"], pa.int64()))
+_SLOTS = ["size_class", "first_rank", "end_rank", "per_sequence", "first_sequence"]
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, size_classes: int = SIZE_CLASSES) -> DataFrame:
@@ -67,4 +67,4 @@ def _slots(sizes: np.ndarray, plan: list[tuple[np.ndarray, int]]) -> pa.Table:
         ends = taken + sequences * pattern
         slots += [(sizes[i], taken[i], ends[i], pattern[i], first_sequence) for i in np.flatnonzero(pattern)]
         taken, first_sequence = ends, first_sequence + sequences
-    return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOTS)).T), schema=_SLOTS)
+    return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOTS)).T), names=_SLOTS)

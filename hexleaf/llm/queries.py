@@ -150,7 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 
 def surrogate_secret(spark: SparkSession) -> str:
-    """The session's `spark.hexleaf.surrogateSecret`. Set it for real data: anyone can test guesses under the default."""
+    """The session's `spark.hexleaf.surrogateSecret`. Set it for real data, since the default is public."""
     return spark.conf.get(SECRET_SETTING, _PUBLIC_SECRET)
 
 

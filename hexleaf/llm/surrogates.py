@@ -116,7 +116,8 @@ def _mention_pattern() -> str:
 def _parts(mention: str) -> str:
     """SQL for a mention's kind, lead, value and tail."""
     given = ", ".join(literal(name) for names in entities.GIVEN_NAMES.values() for name in names)
-    cases = [f"WHEN {mention} IN ({given}) THEN struct('given_name' AS kind, '' AS lead, {mention} AS value, '' AS tail)"]
+    whole = f"'' AS lead, {mention} AS value, '' AS tail"
+    cases = [f"WHEN {mention} IN ({given}) THEN struct('given_name' AS kind, {whole})"]
     for kind in (*entities.IDENTIFIERS, entities.NAME):
         pattern = literal(f"^({kind.lead})({kind.value})({kind.tail})$")
         parts = (

@@ -139,7 +139,8 @@ def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
         (f"{n - n_toxic} - seen + toxic", f"{n} - seen", n - n_toxic),
     ]
     parts = (f"if({cell} > 0, ({cell}) * ln(({cell}) * {n} / (({row}) * {column})), 0)" for cell, row, column in cells)
-    scored = derive(counts, evidence=f"2 * ({' + '.join(parts)})").where(f"evidence >= {literal(training.min_evidence)}")
+    scored = derive(counts, evidence=f"2 * ({' + '.join(parts)})")
+    scored = scored.where(f"evidence >= {literal(training.min_evidence)}")
     best = scored.orderBy(F.desc("evidence"), "term").limit(training.max_terms)
     return np.sort(best.toArrow()["term"].to_numpy())
 

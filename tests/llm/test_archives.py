@@ -1,4 +1,4 @@
-"""Packages by round trip, against Python's own ZIP reader and writer, and deliberately damaged. All pages are made up."""
+"""Packages by round trip, against Python's own ZIP code, and deliberately damaged. All pages are made up."""
 
 import gzip
 import io

@@ -37,7 +37,8 @@ def test_held_out_labels_are_predicted(spark, largest_data_dir, query, label, th
     rows = records(query(spark, largest_data_dir).join(queries.read(spark, largest_data_dir, "labels"), "doc_id"))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in rows)
     assert all(row["predicted"] == (row["score"] >= threshold) for row in rows)
-    true, found = ({row["doc_id"] for row in rows if row["held_out"] and row[name] == rare} for name in (label, "predicted"))
+    held_out = [row for row in rows if row["held_out"]]
+    true, found = ({row["doc_id"] for row in held_out if row[name] == rare} for name in (label, "predicted"))
     assert len(true & found) >= 0.9 * max(len(true), len(found)) > 0
 
 
@@ -69,7 +70,8 @@ def test_flat_trees_agree_with_walking_them_and_learn_an_interaction():
     def walk(row: np.ndarray, tree: int, node: int = 0) -> float:
         if node >= 7:
             return forest.leaves[tree, node - 7]
-        return walk(row, tree, 2 * node + (2 if row[forest.features[tree, node]] > forest.thresholds[tree, node] else 1))
+        goes_right = row[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return walk(row, tree, 2 * node + (2 if goes_right else 1))
 
     margins = np.array([forest.prior + sum(walk(row, tree) for tree in range(30)) for row in matrix[:50]])
     assert forest.predict(matrix[:50]) == pytest.approx(1 / (1 + np.exp(-margins)))
@@ -110,7 +112,10 @@ def test_pairs_of_terms_are_learned_that_weights_alone_cannot_express(spark):
 
 @pytest.mark.parametrize(
     ("fit", "score", "unlearned"),
-    [(quality.fit_quality_model, quality.score_quality, 0.5), (toxicity.fit_toxicity_model, toxicity.score_toxicity, 0)],
+    [
+        (quality.fit_quality_model, quality.score_quality, 0.5),
+        (toxicity.fit_toxicity_model, toxicity.score_toxicity, 0),
+    ],
 )
 def test_odd_rows_and_labels_are_learned_from_and_scored(spark, fit, score, unlearned):
     docs = documents(spark, ODD_TEXTS + ["zorp !!", prose(1, 9)] * 20, (3, "x"), (None, "x"))

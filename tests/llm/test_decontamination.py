@@ -40,7 +40,8 @@ def test_overlaps_equal_those_of_every_alignment_when_nothing_is_broadcast(spark
     draw = random.Random(2)
     items = [prose(seed, 30, "a b") for seed in range(4)] + ["ha " * 15]
     excerpts = [" ".join(draw.choice(items).split()[draw.randint(0, 12) :]) for _ in range(60)]
-    texts = [f"{prose(n, n % 9, 'a b')} {replaced(text, *draw.sample(range(30), 7))}" for n, text in enumerate(excerpts)]
+    excerpts = [replaced(text, *draw.sample(range(30), 7)) for text in excerpts]
+    texts = [f"{prose(seed, seed % 9, 'a b')} {text}" for seed, text in enumerate(excerpts)]
     expected = [
         (doc_id, item_id, shift)
         for doc_id, text in enumerate(texts)
@@ -63,11 +64,13 @@ def test_an_overlap_is_located_whatever_its_case_and_punctuation(spark):
 def test_short_items_must_match_exactly_and_odd_rows_are_clean(spark):
     short, unspaced = "s1 s2 s3 s4 s5 s6 s7 s8 s9", "一二三四五六七八九十百千万円"
     items = benchmark(spark, [ITEM, ITEM, short, "too short to tell", None, "", unspaced], (0, ITEM))
-    texts = [ITEM, f"x {short}", replaced(short, 8), "too short to tell", f"約{unspaced}です", f"{prose(1, 60_000)} {ITEM}"]
+    long = f"{prose(1, 60_000)} {ITEM}"
+    texts = [ITEM, f"x {short}", replaced(short, 8), "too short to tell", f"約{unspaced}です", long]
     docs = documents(spark, texts + ODD_TEXTS, (0, ITEM), (None, ITEM))
     flags = tuples(flag_contaminated(docs, items))
     hit = (True, 2, 0, 13)
-    assert [row for row in flags if row[1]] == [(0, *hit), (0, *hit), (1, True, 1, 2, 9), (4, True, 1, 6, 14), (5, *hit)]
+    flagged = [row for row in flags if row[1]]
+    assert flagged == [(0, *hit), (0, *hit), (1, True, 1, 2, 9), (4, True, 1, 6, 14), (5, *hit)]
     assert {row[1:] for row in flags if not row[1]} == {(False, 0, None, 0)} and len(flags) == docs.count()
     kept = drop_contaminated(docs.select(docs.columns[::-1]), items)
     assert kept.columns == docs.columns[::-1] and kept.count() == len(flags) - 5

@@ -64,7 +64,8 @@ def test_the_limit_itself_links_and_odd_texts_have_defined_sets(spark):
     at_the_limit = [" ".join(words), " ".join(words[:89]), " ".join(words[16:])]
     short = ["A  b\vC", "a b c", "a b c d", "É", "é", "a b c", "x x x x x x x x"]
     texts = [*at_the_limit, *short, *ODD_TEXTS, *ODD_TEXTS, prose(4, 80_000), prose(4, 79_000)]
-    found = tuples(near_duplicate_classes(documents(spark, texts, (0, texts[0]), (None, "x")), Similarity(85)), *COLUMNS)
+    docs = documents(spark, texts, (0, texts[0]), (None, "x"))
+    found = tuples(near_duplicate_classes(docs, Similarity(85)), *COLUMNS)
     assert found == all_pairs(dict(enumerate(texts)), 85)
     assert found[:3] == [(0, 100, 0, True), (1, 85, 0, False), (2, 84, 2, True)]
 
@@ -79,7 +80,7 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
 
 
 def test_collisions_are_binomial_in_the_similarity():
-    texts = [" ".join(f"{pair}-{word}" for word in range(start, start + 94)) for pair in range(2000) for start in (0, 10)]
+    texts = [" ".join(f"{pair}-{word + shift}" for word in range(94)) for pair in range(2000) for shift in (0, 10)]
     signatures = np.array(sketch(pa.array(texts), Similarity())[2].to_pylist())
     collisions = (signatures[::2] == signatures[1::2]).sum(axis=1)
     assert collisions.mean() == pytest.approx(64 * 0.8, abs=0.3)

@@ -20,7 +20,8 @@ def brute_force(vectors: dict[int, list], query_ids, k: int = 10) -> list[tuple]
     for query_id in query_ids:
         distances = np.linalg.norm(matrix - matrix[ids == query_id], axis=1)
         nearest = [at for at in np.lexsort([ids, distances]) if ids[at] != query_id][:k]
-        answers += [(query_id, rank, ids[at], pytest.approx(distances[at], rel=1e-12)) for rank, at in enumerate(nearest, 1)]
+        for rank, at in enumerate(nearest, 1):
+            answers.append((query_id, rank, ids[at], pytest.approx(distances[at], rel=1e-12)))
     return answers
 
 
@@ -69,7 +70,8 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     usable = {0: [1.0, 0.0], 7: [1.0, 1.0], 5: [1.0, -1.0], 9: [1.0, 0.0], 2: [3e38, 3e38], 3: [1e-40, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
     rows = table(spark, [*usable.items(), *enumerate(unusable, 20), (7, usable[7]), (None, [1.0, 0.0])])
-    assert tuples(neighbours.search(staged(neighbours.build_index(rows)), rows, 10)) == brute_force(usable, sorted(usable))
+    found = neighbours.search(staged(neighbours.build_index(rows)), rows, 10)
+    assert tuples(found) == brute_force(usable, sorted(usable))
     assert neighbours.search(neighbours.build_index(rows.limit(0)), rows, 10).isEmpty()
 
 

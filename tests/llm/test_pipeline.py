@@ -8,7 +8,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, replaced
 
 
 def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, larger_data_dir):
-    labelled = queries.read(spark, larger_data_dir, "documents").join(queries.read(spark, larger_data_dir, "labels"), "doc_id")
+    given, labels = (queries.read(spark, larger_data_dir, table) for table in ("documents", "labels"))
+    labelled = given.join(labels, "doc_id")
     good = labelled.where("quality = 1 AND n_chars > 3000 AND NOT text RLIKE '[0-9]'").dropDuplicates(["text"])
     (first,), (second,), (third,) = tuples(good, "text")[:30:10]
     (item,) = tuples(queries.read(spark, larger_data_dir, "benchmark"), "text")[0]

@@ -51,7 +51,7 @@ def test_odd_and_repeated_rows_each_get_a_slot_however_they_are_partitioned(spar
     found = sharding.assign_shards(docs, 3)
     rows = records(found)
     encoded = [(text or "").encode() for text in (*ODD_TEXTS, "x", None)]
-    assert sorted((row["size"], row["text_crc32"]) for row in rows) == sorted((len(b) + 1, zlib.crc32(b)) for b in encoded)
+    assert tuples(found, "size", "text_crc32") == sorted((len(data) + 1, zlib.crc32(data)) for data in encoded)
     assert_gapless(rows)
     assert tuples(found) == tuples(sharding.assign_shards(docs.coalesce(1), 3))
     assert sharding.assign_shards(documents(spark, []), 3).isEmpty()
