@@ -14,6 +14,7 @@ from hexleaf.jobs.lake import Lake
 from hexleaf.jobs.merging import replace_groups
 from hexleaf.operators import global_grid, grid
 from hexleaf.operators.blocks import Rasters, sound_blocks
+from hexleaf.operators.joins import Lookup
 from hexleaf.operators.ordering import running_totals
 from hexleaf.operators.polygons import map_edges
 from hexleaf.scratch import checkpointed
@@ -120,12 +121,14 @@ def current_grid(lake: Lake, delivered: Grid | None = None) -> Grid:
     own = Grid(lake.grid("cells").read(), lake.grid("zones").read(), lake.grid("neighbours").read().drop("tile"))
     if not delivered:
         return own
-    tiles = lake.grid("zones").index().select("tile").distinct()
-    other_cells = delivered.cells.join(tiles, "tile", "left_anti")
+    tiles = Lookup(own.cells.select("tile").distinct())
+    other_cells = tiles.attach(delivered.cells, "tile", salt_by=["cell_idx"], how="left_anti")
     return Grid(
         own.cells.unionByName(other_cells, allowMissingColumns=True),
-        own.zones.unionByName(delivered.zones.join(tiles, "tile", "left_anti")),
-        own.neighbours.unionByName(delivered.neighbours.join(other_cells, "cell_idx", "left_semi")),
+        tiles.restrict(own.zones, "tile").unionByName(tiles.attach(delivered.zones, "tile", how="left_anti")),
+        own.neighbours.join(own.cells, "cell_idx", "left_semi").unionByName(
+            delivered.neighbours.join(other_cells, "cell_idx", "left_semi")
+        ),
     )
 
 

@@ -95,7 +95,7 @@ def block_pixels(blocks: DataFrame, size: int, keep: Sequence[str] = RASTER) ->
 def align_bands(blocks: DataFrame, bands: Mapping[str, str] = BANDS, keep: Sequence[str] = ()) -> DataFrame:
     """One row per scene and block position, with the columns <name>_height, _width and _pixels of each band.
 
-    This is the only shuffle of the pixels, and it drops repeated blocks before they are sent.
+    It shuffles the pixels unless they are already dealt out by these keys, and drops repeated blocks first.
     """
     content = f"struct({', '.join(CONTENT)})"
     picks = {name: f"first({content}) FILTER (WHERE band = {literal(band)})" for band, name in bands.items()}

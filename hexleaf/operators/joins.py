@@ -69,7 +69,7 @@ class Lookup:
     def attach(
         self, rows: DataFrame, *keys: str, salt_by: Sequence[str] = _BLOCK_POSITION, how: str = "inner"
     ) -> DataFrame:
-        """The rows with the columns of their match here, in an inner or a left join."""
+        """The rows with the columns of their match here, in an inner join or any kind of left join."""
         return self._join(rows, self.rows, keys, salt_by, how)
 
     def restrict(self, rows: DataFrame, *keys: str, salt_by: Sequence[str] = _BLOCK_POSITION) -> DataFrame:

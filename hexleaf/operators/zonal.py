@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from hexleaf.config import DEFAULTS, Settings
 from hexleaf.functions.arrays import as_images, as_pixel_lists
-from hexleaf.functions.expressions import derive, literal, named
+from hexleaf.functions.expressions import derive, literal, named, one_of
 from hexleaf.functions.numbers import percent
 from hexleaf.functions.spectral import BANDS, WATER_CLASS, is_observed, is_valid, ndvi, ndwi
 from hexleaf.operators.blocks import POSITION, BandBlocks, Rasters, band_values
@@ -60,7 +60,9 @@ def zone_totals(
 
     The aggregates can use a column per band and, given all four, is_observed, clear_ndvi and clear_ndwi.
     """
-    runs = checkpointed(_zone_runs(scenes.restrict(zones, "tile")))
+    # As a list, of at most the tiles that cover the globe, the condition reaches the scan and skips other zones.
+    wanted = sorted(row.tile for row in scenes.rows.select("tile").distinct().collect())
+    runs = checkpointed(_zone_runs(zones.where(one_of("tile", wanted))))
 
     def totals_of(tiles: str, outlines: Lookup) -> DataFrame:
         overlaid = outlines.attach(rasters.aligned(scenes.part(tiles), bands), *_TILE_BLOCK, salt_by=["scene_no"])

@@ -91,6 +91,17 @@ def test_the_change_model_keeps_up_with_the_rules_and_can_be_reused(spark, large
     assert set(tuples(untrained, "predicted_label", "confidence")) == {(None, None)}
 
 
+def test_the_cloud_classifier_counts_its_pixels_exactly(spark, odd_data_dir):
+    known = statements.load()
+    pixels = f"""SELECT scene_id, max(pixel_value) FILTER (band = 'SCL') AS scl FROM ({known["all_pixels"]})
+                 WHERE origin = 'bronze' GROUP BY scene_id, pixel_row, pixel_col
+                 HAVING count(*) FILTER (band IN ('B03', 'B04', 'B08') AND pixel_value > 0) = 3 AND scl != 0"""
+    counts = f"""SELECT scene_id, count(*) AS n_pixels, count(*) FILTER (scl IN (8, 9, 10)) AS n_cloud
+                 FROM ({pixels}) SEMI JOIN ({known["manifest_build"]}) USING (scene_id) GROUP BY scene_id"""
+    found = learning.cloud_pixel_classifier(spark, odd_data_dir).select("scene_id", "n_pixels", "n_cloud")
+    assert_same_rows(found, run_sql(counts, odd_data_dir))
+
+
 def test_the_cloud_rule_holds_on_the_year_it_has_not_seen(spark, larger_data_dir):
     scenes = learning.cloud_pixel_classifier(spark, larger_data_dir).toPandas()
     test = scenes[scenes.subset == "test"].sum()
