@@ -55,11 +55,11 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns:
     return rows.mapInArrow(run, schema)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice exceeds a few megabytes of `text` by one text at most."""
+def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that a slice exceeds `slice_bytes` of `text` by one text at most."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        _, starts, counts = np.unique(np.cumsum(sizes) // _SLICE_BYTES, return_index=True, return_counts=True)
+        _, starts, counts = np.unique(np.cumsum(sizes) // slice_bytes, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, counts)
 
 

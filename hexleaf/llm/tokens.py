@@ -1,25 +1,35 @@
 """Texts as token ids: unsigned 32-bit numbers, little-endian, in a binary column."""
 
 import re
-import struct
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import string
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from hexleaf.functions.arrays import ranges
-from hexleaf.llm.batches import text_slices
+from hexleaf.llm.batches import bounds_of, spaced_words, text_slices
 
 ID_BYTES = 4
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
-_CACHED_WORDS = 600_000
-_LONGEST_CACHED_WORD = 64
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-_PROBE = "The  quick,\tbrown\nFOX'S Größe: École?! 1234 (naïve) 東京 x+y=z;\r\n unremarkableness. "
+# Words repeat the more, the more text is encoded at once.
+_SLICE_BYTES = 16 * 2**20
+_TEXTS_AT_ONCE = 256
+_WORDS_AT_ONCE = 2**18
+# A plain word is Latin-1 letters and then any punctuation but the apostrophe, which starts a token of its own.
+_LETTERS = "".join(letter for letter in map(chr, (*range(128), *range(ord("À"), 256))) if letter.isalpha())
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN_WORD = f"^[{_LETTERS}]+[{re.escape(_MARKS)}]*$"
+_PROBE = f"The  quick,\tbrown\nFOX'S Größe: École?! 1234 (naïve) así 東京 x+y=z;\r\n {_LETTERS}{_MARKS} "
+
+# The ids of several texts, one after the other, and the bounds of the texts.
+_Encoded = tuple[np.ndarray, np.ndarray]
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int) -> DataFrame:
@@ -32,21 +42,23 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, longest:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = None, _packed([end_id])
-        for batch in text_slices(batches):
+        encode = None
+        for batch in text_slices(batches, _SLICE_BYTES):
             encode = encode or encoder(definition)
-            encoded = [encode(text) + end for text in batch["text"].cast(pa.binary()).to_pylist()]
-            totals = np.array([len(ids) // ID_BYTES for ids in encoded])
+            ids, bounds = encode(batch["text"])
+            ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             counts = -(-totals // longest)
             owners = np.repeat(np.arange(len(totals)), counts)
             starts = ranges(np.zeros_like(counts), counts) * longest
+            lengths = np.minimum(totals[owners] - starts, longest)
+            buffers = [None, pa.py_buffer(bounds_of(lengths * ID_BYTES).astype(np.int32)), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owners),
                     "start": starts,
-                    "length": np.minimum(totals[owners] - starts, longest),
+                    "length": lengths,
                     "doc_tokens": totals[owners],
-                    "ids": [encoded[i][ID_BYTES * at : ID_BYTES * (at + longest)] for i, at in zip(owners, starts)],
+                    "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
                 }
             )
 
@@ -54,47 +66,65 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, longest:
     return texts.mapInArrow(cut, PIECES)
 
 
-def encoder(definition: str) -> Callable[[bytes], bytes]:
-    """From UTF-8 text to packed ids.
+def encoder(definition: str) -> Callable[[pa.Array], _Encoded]:
+    """Encodes an array of texts.
 
     A tokenizer that marks word ends and ignores case and white space gives a word the same ids wherever it stands.
-    Each distinct word is then encoded once, which is several times faster. Other tokenizers get whole texts.
+    Each distinct word is then encoded once, which is many times faster. Other tokenizers get whole texts.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    words = _WordCache(tokenizer)
-
-    def whole(text: bytes) -> bytes:
-        return _packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-    def word_by_word(text: bytes) -> bytes:
-        return b"".join(map(words.__getitem__, text.split()))
+    if getattr(tokenizer.model, "end_of_word_suffix", None) and tokenizer.pre_tokenizer:
+        by_words, probe = _WordEncoder(tokenizer), pa.array([_PROBE])
+        if np.array_equal(by_words(probe)[0], _encode_whole(tokenizer, probe)[0]):
+            return by_words
+    return lambda texts: _encode_whole(tokenizer, texts)
 
-    marks_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
-    return word_by_word if marks_word_ends and word_by_word(_PROBE.encode()) == whole(_PROBE.encode()) else whole
 
+class _WordEncoder:
+    """Plain words, which are most, need no normalising or splitting and go straight to the tokenizer's model."""
 
-class _WordCache(dict):
     def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
-        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
-
-    def __missing__(self, key: bytes) -> bytes:
-        word = key.decode()
-        if key.isalpha() and key.islower():
-            ids = _packed([token.id for token in self._merge(word)])
-        elif (plain := _PLAIN_WORD.fullmatch(word)) and (letters := plain[1].lower()) != word:
-            ids = self[letters.encode()] + self[plain[2].encode()]
-        else:
-            ids = _packed(self._encode(word, add_special_tokens=False).ids)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(key) <= _LONGEST_CACHED_WORD:
-            self[key] = ids
-        return ids
-
-
-def _packed(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+        self._tokenizer, self._model_alone = tokenizer, Tokenizer(tokenizer.model)
+        suffix, vocabulary = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+        self._ends_word = np.full(max(vocabulary.values()) + 1, False)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spellings = {ord(letter): "".join(part for part, _ in split(letter)) for letter in _LETTERS}
+
+    def __call__(self, texts: pa.Array) -> _Encoded:
+        words = spaced_words(texts)
+        is_plain = pc.match_substring_regex(words.vocabulary, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        letters = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words.vocabulary, _MARKS)), "")
+        rest = pc.if_else(is_plain, pc.utf8_ltrim(words.vocabulary, _LETTERS), words.vocabulary)
+        letters, rest = letters.dictionary_encode(), rest.dictionary_encode()
+        letter_ids, letter_bounds = self._encode_letters(letters.dictionary)
+        rest_ids, rest_bounds = _encode_whole(self._tokenizer, rest.dictionary)
+        parts = np.append(letter_ids, rest_ids), np.append(letter_bounds[:-1], len(letter_ids) + rest_bounds)
+        both = np.column_stack([letters.indices.to_numpy(), len(letters.dictionary) + rest.indices.to_numpy()])
+        ids, bounds = _gather(parts, both.ravel())
+        ids, bounds = _gather((ids, bounds[::2]), words.ids)
+        return ids, bounds[words.bounds]
+
+    def _encode_letters(self, words: pa.Array) -> _Encoded:
+        spelled = " ".join(words.to_numpy(zero_copy_only=False)).translate(self._spellings).split()
+        groups = (self._model_alone.encode_batch_fast([group], True)[0].ids for group in batched(spelled, 128))
+        ids = np.fromiter(chain.from_iterable(groups), "<u4")
+        ends = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        return ids, ends.take(bounds_of(pc.binary_length(words).to_numpy() > 0), mode="clip")
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> _Encoded:
+    groups = batched(texts.to_pylist(), _TEXTS_AT_ONCE)
+    encoded = [one.ids for group in groups for one in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(encoded), "<u4"), bounds_of([len(ids) for ids in encoded])
+
+
+def _gather(encoded: _Encoded, chosen: np.ndarray) -> _Encoded:
+    """The chosen ones of some encoded strings, a share at a time so that the indices stay small."""
+    ids, bounds = encoded
+    lengths = np.diff(bounds)
+    shares = np.array_split(chosen, len(chosen) // _WORDS_AT_ONCE + 1)
+    return np.concatenate([ids[ranges(bounds[share], lengths[share])] for share in shares]), bounds_of(lengths[chosen])

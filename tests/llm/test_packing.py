@@ -8,10 +8,12 @@ from itertools import product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from hexleaf.llm import cutting_stock, packing, queries, tokens
+from hexleaf.llm.batches import as_lists
 from tests.builders import frame, records, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -61,12 +63,13 @@ def test_a_plan_covers_the_histogram_exactly_and_wastes_little(pieces):
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
-def test_cached_words_give_the_ids_of_whole_texts(name):
+def test_distinct_words_give_the_ids_of_whole_texts(name):
     draw = random.Random(0)
     parts = [*map(chr, range(0x250)), *"ΣσςİẞǅÅ東🙂́ 　", *[" ", "the", "The", ".", "'s", "é"] * 60]
     texts = ["".join(draw.choices(parts, k=40)) for _ in range(1500)] + ["a <|endoftext|> b"]
     encode = tokens.encoder(Path(tokenizer_file(name)).read_text())
-    assert [np.frombuffer(encode(text.encode()), "<u4").tolist() for text in texts] == plain_ids(texts, name)
+    for batch in (texts, [""], ["plain"], ["42"]):
+        assert as_lists(*encode(pa.array(batch))).to_pylist() == plain_ids(batch, name)
 
 
 @pytest.mark.parametrize(("capacity", "size_classes"), [(64, 512), (101, 16)])
