@@ -6,9 +6,11 @@
    "A primitive operator for similarity joins", 2006). Boilerplate makes long lists, which prefixes leave out.
 3. Every document that shares a prefix entry is compared with its anchor, the most typical document in its lists. That
    connects a group of near copies with one comparison each, however large the group is.
-4. Only where a list holds documents not yet known to be connected do they meet in tiles of bounded size, which
-   count collisions and confirm the retained pairs on their full sets. No list is capped, and no pairs are emitted
-   but those that connect something.
+4. Shingles that a document alone has limit what it can match. That exact bound keeps the pages of one template apart
+   without comparing them, however many they are.
+5. Only where a list holds documents that may match and are not yet known to be connected do they meet, in tiles of
+   bounded size, which count collisions and confirm the retained pairs on their full sets. No list is capped, and no
+   pairs are emitted but those that connect something.
 """
 
 from collections.abc import Iterable, Iterator
@@ -49,7 +51,7 @@ def near_duplicate_classes(
         originals = stage(copies.where("copy = 1 AND n_shingles > 0").select("doc_id", "fingerprint", "signature"))
         suspects = _suspects(originals, similarity, stage)
         sets = stage(_full_sets(texts, suspects, similarity))
-        parties = stage(_compare_with_anchors(sets, similarity))
+        parties = stage(_with_reach(_compare_with_anchors(sets, similarity), sets, similarity))
         anchor_links = parties.where("is_linked").selectExpr("doc_id", "anchor AS other_id")
         tiles = _tiles(suspects, parties, block_documents, stage).join(sets.drop("anchor"), "doc_id")
         tiles = spread(tiles, "tile").groupBy("tile")
@@ -112,21 +114,40 @@ def _compare_with_anchors(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return compared.union(sets.where("doc_id = anchor").selectExpr(*columns, "true"))
 
 
+def _with_reach(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add as `reach` the largest set that each document could match if all its shared shingles were in that set."""
+    holders = sets.selectExpr("doc_id", "n_shingles", "explode(shingles) AS shingle").groupBy("shingle")
+    holders = holders.agg(*named(doc_id="min(doc_id)", n_shingles="min(n_shingles)", holders="count(*)"))
+    unshared = holders.where("holders = 1").groupBy("doc_id", "n_shingles").agg(*named(unshared="count(*)"))
+    both_sizes = f"{100 + similarity.percent} * (n_shingles - coalesce(unshared, 0)) DIV {similarity.percent}"
+    counted = docs.join(unshared, ["doc_id", "n_shingles"], "left")
+    return counted.selectExpr(*docs.columns, f"{both_sizes} - n_shingles AS reach")
+
+
 def _tiles(suspects: DataFrame, parties: DataFrame, block_documents: int, stage: Stage) -> DataFrame:
     """Which documents must still meet: tile, doc_id, home, and as `prefix` the lists in which they meet.
 
-    A party is the documents of an anchor that are linked to it, or those that are not. It is cut into blocks. A tile
-    is two blocks, and holds just those documents of each that share a list with the other's party.
+    The documents of an anchor form parties, by whether they are linked to it and by whether they are aloof: able to
+    match only smaller sets, and so never each other. A party is cut into blocks. A tile is two blocks, and holds just
+    those documents of each that share a list with the other's party and could match its sizes.
     """
-    weight = f"greatest(n_shingles, {_SHINGLES_PER_BLOCK_DOCUMENT})"
-    sized = with_group_figures(parties, ["anchor", "is_linked"], "doc_id", weight=("sum", weight))
-    blocks = f"int(ceil(weight / {block_documents * _SHINGLES_PER_BLOCK_DOCUMENT}))"
-    members = sized.join(suspects.drop("anchor"), "doc_id").selectExpr(
-        "doc_id", "prefix", f"struct(anchor, is_linked, {blocks} AS blocks) AS party"
+    sized = with_group_figures(
+        derive(parties, is_aloof="reach < n_shingles"),
+        ["anchor", "is_linked", "is_aloof"],
+        "doc_id",
+        weight=("sum", f"greatest(n_shingles, {_SHINGLES_PER_BLOCK_DOCUMENT})"),
+        smallest=("min", "n_shingles"),
+        furthest=("max", "reach"),
     )
-    posted = stage(members).selectExpr("doc_id", "party", "explode(prefix) AS entry")
+    blocks = f"int(ceil(weight / {block_documents * _SHINGLES_PER_BLOCK_DOCUMENT}))"
+    party = f"struct(anchor, is_linked, is_aloof, smallest, furthest, {blocks} AS blocks) AS party"
+    members = sized.join(suspects.drop("anchor"), "doc_id").selectExpr("doc_id", "n_shingles", "reach", "prefix", party)
+    posted = stage(members).selectExpr("* EXCEPT (prefix)", "explode(prefix) AS entry")
     present = stage(posted.selectExpr("entry", "party AS other").distinct())
-    visits = posted.join(present, "entry").where("party != other OR NOT party.is_linked")
+    visits = posted.join(present, "entry").where(
+        """NOT (party.is_linked AND other.is_linked AND party.anchor = other.anchor)
+           AND NOT (party.is_aloof AND other.is_aloof) AND reach >= other.smallest AND other.furthest >= n_shingles"""
+    )
     visits = visits.groupBy("doc_id", "party", "other").agg(*named(prefix="collect_set(entry)"))
     own = "xxhash64(party, int(pmod(xxhash64(doc_id), party.blocks)))"
     return derive(visits, block="explode(sequence(0, other.blocks - 1))").selectExpr(

@@ -59,6 +59,21 @@ def test_classes_are_the_same_when_nothing_is_broadcast_and_links_span_tasks(spa
     assert found == all_pairs(dict(enumerate(texts)), 85)
 
 
+def test_large_groups_of_near_copies_and_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    def counted(*arguments):
+        sent.append((tiles := make_tiles(*arguments)).count())
+        return tiles
+
+    sent, make_tiles = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    original, template = prose(6, 200), prose(7, 100)
+    texts = [original, *(replaced(original, number % 200, mark=f"edit{number}") for number in range(1500))]
+    texts += [f"{template} page{number} {prose(number + 10, 12 + number % 9)}" for number in range(1500)]
+    found = tuples(near_duplicate_classes(documents(spark, texts), Similarity(85), 32), "doc_id", "component_id")
+    assert found == [(doc_id, 0 if doc_id <= 1500 else doc_id) for doc_id in range(len(texts))]
+    assert sent[0] < len(texts)
+
+
 def test_the_limit_itself_links_and_odd_texts_have_defined_sets(spark):
     words = [f"w{number}" for number in range(104)]
     at_the_limit = [" ".join(words), " ".join(words[:89]), " ".join(words[16:])]
