@@ -92,11 +92,7 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     Tasks count the subwords, and only those counts are gathered. Every eighth example of a language calibrates.
     """
     labelled = docs.select("doc_id", "text", "lang").where("doc_id IS NOT NULL AND lang IS NOT NULL")
-    labelled = labelled.where(r"text RLIKE '\\p{L}'")
-    draw = "row_number() OVER (PARTITION BY lang ORDER BY xxhash64(doc_id), doc_id)"
-    drawn = derive(labelled.drop("text"), draw=draw).where(f"draw <= {training.examples_per_language}")
-    drawn = drawn.orderBy("draw", "lang").limit(training.max_examples)
-    sample = labelled.join(F.broadcast(drawn), ["doc_id", "lang"])
+    sample = labelled.join(F.broadcast(_draw(labelled.drop("text"), training)), ["doc_id", "lang"])
     examples = map_texts(sample, _count_subwords, "buckets array<int>, counts array<int>")
     examples = latest(examples, ["lang", "draw"], "buckets", "counts").toArrow()
     examples = examples.sort_by([("lang", "ascending"), ("draw", "ascending")])
@@ -138,6 +134,18 @@ def subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets[is_inside], bounds_of(is_inside.sum(axis=1))[bounds]
 
 
+def _draw(labels: DataFrame, training: Training) -> DataFrame:
+    """At most `max_examples` of labels(doc_id, lang), each language's in the order of a hash and numbered by `draw`.
+
+    Every language is first thinned to about twice its quota, so that no task has to rank all of a large one.
+    """
+    sizes = labels.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(training.max_examples)
+    lots = derive(labels.join(F.broadcast(sizes), "lang"), lot=f"pmod(xxhash64(doc_id), {2**52}) / {2**52}")
+    thinned = lots.where(f"lot * count < {2 * training.examples_per_language + 50}")
+    drawn = derive(thinned, draw="row_number() OVER (PARTITION BY lang ORDER BY lot, doc_id)")
+    return drawn.where(f"draw <= {training.examples_per_language}").orderBy("draw", "lang").limit(training.max_examples)
+
+
 def _count_subwords(texts: pa.Array) -> list[pa.Array]:
     words = letter_words(texts)
     buckets, bounds = subwords(words.vocabulary)
