@@ -62,7 +62,7 @@ def compact_and_count(table: Table, cells: DataFrame, target_file_bytes: int = T
 
     def counted(state: str) -> DataFrame:
         files = table.read().groupBy("cell_idx", *named(month=MONTH, file="xxhash64(_metadata.file_path)")).count()
-        figures = {f"rows_{state}": "sum(count)", f"files_{state}": "count(*)", "n_months": "size(collect_set(month))"}
+        figures = {f"rows_{state}": "sum(count)", f"files_{state}": "count(*)", "n_months": "count(DISTINCT month)"}
         return checkpointed(files.groupBy("cell_idx").agg(*named(**figures)))
 
     before = counted("before").drop("n_months")

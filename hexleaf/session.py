@@ -28,6 +28,8 @@ def build_session(
             "spark.sql.files.openCostInBytes": "256k",
             # A day's run has hundreds of small stages, so what each costs to plan and compile adds up.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(options or {}),
         }

@@ -79,7 +79,7 @@ def test_each_complete_scene_is_announced_once(lake, feed, expected):
 def test_blocks_that_come_after_the_first_measuring_still_count(lake, views, feed, expected):
     static = views.manifest, views.zones, views.cells
     feed(scenes, "bronze_blocks", lambda blocks: scenes.follow_blocks(lake, blocks, *static))
-    assert_same_rows(lake.silver.read(), expected("silver_compute"))
+    assert_same_rows(lake.silver.read().drop("load_no"), expected("silver_compute"))
     assert lake.quarantine("arrived_blocks").read().count() == 22
 
 
