@@ -13,7 +13,7 @@ _TOLERANCE = 1e-9
 _RELATIVE_GAP = 1e-4
 _MOST_PRICINGS = 400
 # Dual prices swing widely, so most knapsacks blend them with the prices of the best bound so far (Wentges 1997).
-_TRUST_IN_PRICES = (0.01, 0.1, 0.01, 1.0)
+_TRUST_IN_PRICES = (0.001, 0.01, 0.03, 0.001, 0.01, 0.1, 0.3, 1.0)
 
 
 def cutting_plan(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -41,39 +41,25 @@ def cutting_plan(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> list[
 
 
 def solve_relaxation(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """As many patterns as there are sizes, and their fractional amounts, within 0.01% or half a bin of the optimum.
+    """As many patterns as there are sizes, and their fractional amounts, within 0.01% or one bin of the optimum.
 
-    Should the pricing not get there in a few hundred passes, the amounts still cover the demands exactly.
+    Should the pricing not get there in a few hundred passes, or rounding errors get out of hand, it returns the best
+    amounts so far, which still cover the demands.
     """
-    patterns = _first_basis(sizes, demands, capacity)
-    inverse = np.linalg.inv(patterns.T)
-    amounts = np.maximum(inverse @ demands, 0)
+    patterns, amounts, inverse = _first_basis(sizes, demands, capacity)
     # No pattern is worth more than a bin at these prices, so they bound the optimum from below.
     safe_prices = sizes / capacity
     for trust in islice(cycle(_TRUST_IN_PRICES), _MOST_PRICINGS):
-        prices = inverse.sum(axis=0)
-        steadied = trust * prices + (1 - trust) * safe_prices
-        columns = best_patterns(sizes, steadied, capacity)
-        offers = columns.astype(float)
-        safe_prices = max(safe_prices, steadied / max((offers @ steadied).max(), 1), key=demands.dot)
-        for _ in range(len(sizes)):
-            worth = offers @ prices
-            entering = worth.argmax()
-            if worth[entering] <= 1 + _TOLERANCE:
-                break
-            used = np.flatnonzero(columns[entering])
-            direction = inverse[:, used] @ offers[entering, used]
-            shrinking = np.flatnonzero(direction > 1e-7)
-            leaving = shrinking[(amounts[shrinking] / direction[shrinking]).argmin()]
-            step, row = amounts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            moved = np.flatnonzero(np.abs(direction) > 1e-12)
-            inverse[moved] -= np.outer(direction[moved], row)
-            amounts = np.maximum(amounts - step * direction, 0)
-            patterns[leaving], amounts[leaving], inverse[leaving] = columns[entering], step, row
-            prices = prices - (worth[entering] - 1) * row
-        if amounts.sum() - safe_prices @ demands <= max(_RELATIVE_GAP * amounts.sum(), 0.5):
+        steadied = trust * inverse.sum(axis=0) + (1 - trust) * safe_prices
+        columns = best_patterns(sizes, steadied, capacity).astype(float)
+        safe_prices = max(safe_prices, steadied / max((columns @ steadied).max(), 1), key=demands.dot)
+        new_patterns, new_amounts = _pivot(patterns, amounts, inverse, columns)
+        if not np.allclose(new_amounts @ new_patterns, demands, atol=1e-3):
             break
-    return patterns, amounts
+        patterns, amounts = new_patterns, new_amounts
+        if amounts.sum() - safe_prices @ demands <= max(_RELATIVE_GAP * amounts.sum(), 1):
+            break
+    return patterns.astype(np.int64), amounts
 
 
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -90,16 +76,48 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return fillings[capacity - sizes] + np.eye(len(sizes), dtype=np.int64)
 
 
-def _first_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> np.ndarray:
-    """Greedy patterns, each used until it runs out of one size, in whose row it stands."""
-    patterns, remaining = np.eye(len(sizes), dtype=np.int64), demands.astype(float)
+def _pivot(
+    patterns: np.ndarray, amounts: np.ndarray, inverse: np.ndarray, columns: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Bring columns into the basis while one is worth more than a bin. `inverse` is updated in place."""
+    patterns, prices = patterns.copy(), inverse.sum(axis=0)
+    for _ in columns:
+        worth = columns @ prices
+        entering = columns[worth.argmax()]
+        direction = inverse[:, entering > 0] @ entering[entering > 0]
+        shrinking = np.flatnonzero(direction > 1e-7)
+        if worth.max() <= 1 + _TOLERANCE or not len(shrinking):
+            break
+        # Many amounts are zero. The small addition breaks their tie for the largest, and so safest, divisor.
+        leaving = shrinking[((amounts[shrinking] + 1e-7) / direction[shrinking]).argmin()]
+        step = amounts[leaving] / direction[leaving]
+        amounts = np.maximum(amounts - step * direction, 0)
+        patterns[leaving], amounts[leaving] = entering, step
+        _exchange(inverse, direction, leaving)
+        prices = prices - (worth.max() - 1) * inverse[leaving]
+    return patterns, amounts
+
+
+def _exchange(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    """Update the inverse of a basis for a new pattern, which is `direction` in terms of the old ones."""
+    row, moved = inverse[leaving] / direction[leaving], np.flatnonzero(np.abs(direction) > 1e-12)
+    inverse[moved] -= np.outer(direction[moved], row)
+    inverse[leaving] = row
+
+
+def _first_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Greedy patterns, their amounts and inverse. Each is used until it runs out of a size, in whose row it stands."""
+    patterns, inverse = np.eye(len(sizes)), np.eye(len(sizes))
+    amounts, remaining = np.zeros(len(sizes)), demands.astype(float)
     while (available := np.ceil(remaining - 1e-6).astype(np.int64)).any():
         pattern = _largest_first(sizes, available, capacity)
         used = np.flatnonzero(pattern)
         exhausted = used[(remaining[used] / pattern[used]).argmin()]
-        remaining = np.maximum(remaining - remaining[exhausted] / pattern[exhausted] * pattern, 0)
-        patterns[exhausted], remaining[exhausted] = pattern, 0
-    return patterns
+        patterns[exhausted], amounts[exhausted] = pattern, remaining[exhausted] / pattern[exhausted]
+        remaining = np.maximum(remaining - amounts[exhausted] * pattern, 0)
+        remaining[exhausted] = 0
+        _exchange(inverse, pattern, exhausted)
+    return patterns, amounts, inverse
 
 
 def _largest_first(sizes: np.ndarray, available: np.ndarray, capacity: int) -> np.ndarray:

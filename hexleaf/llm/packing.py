@@ -1,6 +1,6 @@
 """Pieces of documents packed into training sequences with little padding, and without further cuts.
 
-Lengths are rounded up to at most 512 size classes. Their histogram is all that leaves the cluster: the cutting-stock
+Lengths are rounded up to at most 1,024 size classes. Their histogram is all that leaves the cluster: the cutting-stock
 solver turns it into patterns and their numbers of sequences. The pieces of each class are then ranked, and a piece's
 rank alone says which sequence it goes to.
 """
@@ -16,7 +16,7 @@ from hexleaf.llm.groups import numbered
 from hexleaf.llm.tokens import ID_BYTES
 from hexleaf.scratch import staged
 
-SIZE_CLASSES = 512
+SIZE_CLASSES = 1024
 
 _SLOTS = ["size_class", "first_rank", "end_rank", "per_sequence", "first_sequence"]
 
