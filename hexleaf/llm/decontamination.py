@@ -6,6 +6,7 @@ each hit the two texts are compared word by word. Everything is built from SQL f
 
 The corpus has several seeds per word, far too many to shuffle. They first pass a Bloom filter of the benchmark's
 seeds, in the stage that reads the texts. The filter has a fixed greatest size, so it is always safe to broadcast.
+The benchmark itself is broadcast only if it measures small. If not, adaptive execution splits a much-quoted item.
 """
 
 from dataclasses import dataclass
@@ -69,8 +70,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
         passages = items.select("passage", "words").distinct()
         index = stage(_seeds(passages, "passage", seeds).withColumnRenamed("position", "item_position"))
         likely = _passing(_seeds(derive(texts, words=_words()), "doc_id", seeds), index)
-        hits = likely.join(index, "seed").selectExpr("doc_id", "passage", "position - item_position AS shift")
-        hits = stage(hits.distinct())
+        hits = likely.join(measured(index), "seed")
+        hits = stage(hits.selectExpr("doc_id", "passage", "position - item_position AS shift").distinct())
 
         struck = texts.join(measured(hits.select("doc_id")), "doc_id", "left_semi")
         aligned = struck.selectExpr("doc_id", f"{_words()} AS doc_words").join(hits, "doc_id")
@@ -130,7 +131,7 @@ def _verified(aligned: DataFrame, items: DataFrame, seeds: Seeds) -> DataFrame:
         "doc_id", "passage", "shift", "transform(sequence(0, n - 1), i -> get(doc_words, i + shift)) AS stretch"
     )
     compared = derive_fenced(
-        stretches.join(items, "passage"),
+        stretches.join(measured(items), "passage"),
         marks="array_join(zip_with(words, stretch, (word, found) -> if(word <=> found, '=', 'x')), '')",
         width=f"least(size(words), {seeds.window})",
         _allowed=f"if(width < {seeds.window}, 0, {seeds.substitutions})",
