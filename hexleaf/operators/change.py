@@ -62,11 +62,11 @@ def land_report(
     regions: DataFrame, composite: DataFrame, ranked: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every land cell with both years, and with context, label and rank if it is in the change table."""
-    verdict = ["neighbour_delta_summer", "n_neighbours", "local_excess", "label", "loss_rank"]
+    judgement = ["neighbour_delta_summer", "n_neighbours", "local_excess", "label", "loss_rank"]
     land = regions.where("is_land").join(both_years(composite, settings), "cell_idx", "left")
-    report = land.join(ranked.select("cell_idx", *verdict), "cell_idx", "left")
+    report = land.join(ranked.select("cell_idx", *judgement), "cell_idx", "left")
     places = (place for place in _PLACES if place in regions.columns)
-    report = report.select("cell_idx", *places, "pixels_in_tile", "water_pct", *_yearly_figures(settings), *verdict)
+    report = report.select("cell_idx", *places, "pixels_in_tile", "water_pct", *_yearly_figures(settings), *judgement)
     return report.fillna(0, [f"n_obs_{year}" for year in settings.years])
 
 

@@ -11,7 +11,7 @@ from hexleaf.jobs.lake import Lake
 from hexleaf.jobs.merging import add_missing
 from hexleaf.operators.catalog import Selection
 from hexleaf.sources.tables import Table
-from hexleaf.streaming.catalog import reconsider_items, update_manifest
+from hexleaf.streaming.catalog import admissible_scenes, update_manifest
 from hexleaf.streaming.runner import follow
 
 
@@ -45,8 +45,9 @@ def follow_new_scenes(lake: Lake, feeds: daily.Feeds, every: str | None = None)
         )
         work_off(has_new_items=True)
 
-    if (admitted := reconsider_items(lake, feeds.georefs)) is not None:
-        add_missing(pending, admitted.select("scene_id"), ["scene_id"])
+    if (admissible := admissible_scenes(lake, feeds.georefs)) is not None:
+        add_missing(pending, admissible.select("scene_id"), ["scene_id"])
+        lake.manifest.append(admissible)
     if pending.exists() and lake.manifest.exists() and not pending.read().isEmpty():
         work_off(has_new_items=False)
     return follow(lake, "new_scenes", feeds.items, apply, every)

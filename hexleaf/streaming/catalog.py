@@ -17,7 +17,8 @@ _BY_CAPTURE_MONTH = Partitioning("capture_month", year_month("capture_day"))
 
 def follow_manifest(lake: Lake, items: DataFrame, georefs: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the manifest current."""
-    reconsider_items(lake, georefs)
+    if (admissible := admissible_scenes(lake, georefs)) is not None:
+        lake.manifest.append(admissible)
     return follow(lake, "manifest", items, lambda batch: update_manifest(lake, batch, georefs), every)
 
 
@@ -39,16 +40,13 @@ def update_manifest(lake: Lake, items: DataFrame, georefs: DataFrame) -> DataFra
     return replace_groups(lake.manifest, scenes, current.select("scene_id"))
 
 
-def reconsider_items(lake: Lake, georefs: DataFrame) -> DataFrame | None:
-    """As a stream restarts, admit the remembered items that pass by now, as those of a new tile, and return them."""
+def admissible_scenes(lake: Lake, georefs: DataFrame) -> DataFrame | None:
+    """For a stream that restarts: any remembered items that pass only now, as those of a new tile or day."""
     if not (_current_items(lake).exists() and lake.manifest.exists()):
         return None
     passing = catalog.select_scenes(_current_items(lake).read(), georefs, lake.settings)
-    admitted = passing.join(lake.manifest.read(), "scene_id", "left_anti")
-    if admitted.isEmpty():
-        return None
-    lake.manifest.append(admitted)
-    return admitted
+    admissible = passing.join(lake.manifest.read(), "scene_id", "left_anti")
+    return None if admissible.isEmpty() else admissible
 
 
 def daily_counts(lake: Lake) -> Table:

@@ -64,6 +64,14 @@ def test_a_late_older_version_does_not_undo_a_withdrawal(spark, lake, views, tmp
         assert lake.manifest.read().count() == count
 
 
+def test_a_restart_admits_the_remembered_items_of_a_new_tile(spark, lake, views, tmp_path):
+    inputs = Inputs(spark, deliver(tmp_path, catalog_items=[item("a"), item("b", tile="NEW")]))
+    for tiles, scene_ids in (("'T'", [("a",)]), ("'T', 'NEW'", [("a",), ("b",)])):
+        georefs = views.georefs.where(f"tile IN ({tiles})")
+        catalog.follow_manifest(lake, inputs.stream("catalog_items"), georefs).awaitTermination()
+        assert tuples(lake.manifest.read(), "scene_id") == scene_ids
+
+
 def test_late_scenes(lake, feed, expected):
     feed(catalog, "catalog_items", lambda items: catalog.follow_late_scenes(lake, items))
     assert_same_rows(catalog.daily_counts(lake).read(), expected("stream_late_scenes"))
