@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexleaf.config import DEFAULTS, Settings
 from hexleaf.jobs import warehouse
-from hexleaf.jobs.catalog import refresh_manifest
 from hexleaf.jobs.lake import Lake
 from hexleaf.jobs.silver import adopt_loads
 from hexleaf.operators import change, rollups, star
@@ -24,7 +23,7 @@ _KEYS = {
 def new_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Lake:
     """A new lake with every model built from the input tables."""
     views, lake = Views(spark, data_dir, settings), Lake.scratch(spark, settings)
-    lake.together(lambda: adopt_loads(lake, views.loads), lambda: refresh_manifest(lake, views.items, views.georefs))
+    lake.together(lambda: adopt_loads(lake, views.loads), lambda: lake.manifest.replace(views.manifest))
     warehouse.build_models(lake, views.cells, views.neighbours, views.read("stage_log"), full_refresh=True)
     return lake
 
