@@ -1,6 +1,8 @@
 """Texts as Arrow and NumPy arrays inside a task, a few megabytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +16,9 @@ from pyspark.sql.types import StructType
 from hexleaf.functions.arrays import ranges
 from hexleaf.functions.expressions import derive
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
+_BYTES_PER_ROW = 64
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -44,23 +48,47 @@ class Words(NamedTuple):
 
 def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:
     """Replace `text` by the declared columns, which `compute` returns for an array of texts without nulls."""
-    rows = derive(rows, text="coalesce(make_valid_utf8(text), '')")
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(columns)])
     layout = to_arrow_schema(schema)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def run(slices: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices:
             yield pa.record_batch([*batch.drop_columns("text").columns, *compute(batch["text"])], schema=layout)
 
-    return rows.mapInArrow(run, schema)
+    return map_slices(rows, run, schema)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice exceeds `slice_bytes` of `text` by one text at most."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        _, starts, counts = np.unique(np.cumsum(sizes) // slice_bytes, return_index=True, return_counts=True)
-        yield from map(batch.slice, starts, counts)
+def map_slices(rows: DataFrame, run: Callable, schema: StructType | str, slice_bytes: int = _SLICE_BYTES) -> DataFrame:
+    """`mapInArrow` over slices with about `slice_bytes` of `text`, which is valid UTF-8 and never null.
+
+    Arrow batches and Python workers live outside the executor's heap, where little room is left. So the session gets
+    small batches unless it has its own setting, and workers use the allocator that gives freed memory back.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _SLICE_BYTES // 2)
+
+    def frugally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.set_memory_pool(pa.system_memory_pool())
+        for result in run(_text_slices(batches, slice_bytes)):
+            yield result
+            pa.system_memory_pool().release_unused()
+
+    return derive(rows, text="coalesce(make_valid_utf8(text), '')").mapInArrow(frugally, schema)
+
+
+def _text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut and join batches between rows, so that a slice exceeds `slice_bytes` by one text at most."""
+
+    def numbered_parts() -> Iterator[tuple[int, pa.RecordBatch]]:
+        seen = 0
+        for batch in batches:
+            ends = seen + bounds_of(pc.binary_length(batch["text"]).to_numpy() + _BYTES_PER_ROW)
+            numbers, starts, counts = np.unique(ends[1:] // slice_bytes, return_index=True, return_counts=True)
+            yield from zip(numbers, map(batch.slice, starts, counts))
+            seen = ends[-1]
+
+    for _, parts in groupby(numbered_parts(), itemgetter(0)):
+        yield from pa.Table.from_batches(part for _, part in parts).combine_chunks().to_batches()
 
 
 def spaced_words(texts: pa.Array) -> Words:

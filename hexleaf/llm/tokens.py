@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from hexleaf.functions.arrays import ranges
-from hexleaf.llm.batches import bounds_of, spaced_words, text_slices
+from hexleaf.llm.batches import bounds_of, map_slices, spaced_words
 
 ID_BYTES = 4
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 # Words repeat the more, the more text is encoded at once.
-_SLICE_BYTES = 16 * 2**20
+_SLICE_BYTES = 7 * 2**20
 _TEXTS_AT_ONCE = 256
-_WORDS_AT_ONCE = 2**18
+_WORDS_AT_ONCE = 2**16
 # A plain word is Latin-1 letters and then any punctuation but the apostrophe, which starts a token of its own.
 _LETTERS = "".join(letter for letter in map(chr, (*range(128), *range(ord("À"), 256))) if letter.isalpha())
 _MARKS = string.punctuation.replace("'", "")
@@ -43,7 +43,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, longest:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in batches:
             encode = encode or encoder(definition)
             ids, bounds = encode(batch["text"])
             ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
@@ -62,8 +62,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, longest:
                 }
             )
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(make_valid_utf8(text), '') AS text")
-    return texts.mapInArrow(cut, PIECES)
+    return map_slices(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), cut, PIECES, _SLICE_BYTES)
 
 
 def encoder(definition: str) -> Callable[[pa.Array], _Encoded]:
