@@ -26,6 +26,7 @@ from hexleaf.llm.batches import (
     hash_strings,
     letter_words,
     map_texts,
+    mix,
     slice_sums,
     tally,
 )
@@ -35,6 +36,8 @@ from hexleaf.scratch import staging
 
 _HASH_BITS = 24
 _STEM_LETTERS = (3, 4, 5, 7)
+_SKETCHES = 8
+_TERMS_PER_SKETCH = 12
 _MARGIN_WITHOUT_LABELS = -5.0
 
 
@@ -54,7 +57,7 @@ class Training:
     batch_rows: int = 4096
     learning_rate: float = 0.15
     weight_l1: float = 0.3
-    factor_l2: float = 1.0
+    factor_l2: float = 10.0
     dropout: float = 0.2
     seed: int = 0
 
@@ -83,15 +86,17 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     """Learn from a bounded sample of labels(doc_id, label), where 1 is toxic.
 
     Spark hashes and screens the terms. Only the sample's occurrences of qualifying terms are gathered for fitting.
+    Copies with one label count as one example, and so do most near copies.
     """
 
-    def all_terms(texts: pa.Array) -> list[pa.Array]:
+    def describe(texts: pa.Array) -> list[pa.Array]:
         hashes, bounds = hashed_terms(texts)
-        return [as_lists(hashes.astype(np.int32), bounds)]
+        return [as_lists(hashes.astype(np.int32), bounds), _sketches(hashes, bounds)]
 
     sample = labelled_sample(docs, labels, training.max_examples)
+    described = map_texts(sample, describe, "terms array<int>, sketches array<bigint>")
     with staging(docs.sparkSession) as stage:
-        examples = stage(latest(map_texts(sample, all_terms, "terms array<int>"), ["doc_id"], "terms"))
+        examples = _without_copies(stage(latest(described, ["doc_id"], "terms")))
         terms = _telling_terms(examples, training)
         is_telling = f"term IN ({', '.join(map(str, terms))})" if len(terms) else "false"
         examples = derive(examples, terms=f"filter(terms, term -> {is_telling})").toArrow().sort_by("doc_id")
@@ -127,6 +132,28 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ranges(distinct, forms), bounds_of(forms)[bounds]
 
 
+def _sketches(hashes: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """For each text, digests of its next few hashes after some fixed points. Near copies agree in some of them."""
+    points = np.arange(_SKETCHES) * 2**_HASH_BITS // _SKETCHES
+    runs = [
+        np.append(terms, 0).take(np.searchsorted(terms, points)[:, None] + np.arange(_TERMS_PER_SKETCH), mode="wrap")
+        for terms in np.split(hashes, bounds[1:-1])
+    ]
+    digests = mix(np.array(runs, np.uint64)).sum(axis=2)
+    return as_lists(digests.view(np.int64).ravel(), np.arange(len(bounds)) * _SKETCHES)
+
+
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """The examples of a stored sample that have, for their label, the lowest id under each of their sketches.
+
+    A toxic page with a thousand copies would otherwise make each of its ordinary words look toxic.
+    """
+    posted = examples.selectExpr("doc_id", "label", "posexplode(sketches) AS (point, sketch)")
+    firsts = posted.groupBy("label", "point", "sketch").agg(*named(doc_id="min(doc_id)"))
+    originals = firsts.groupBy("doc_id").count().where(f"count = {_SKETCHES}").select("doc_id")
+    return examples.join(F.broadcast(originals), "doc_id", "left_semi").drop("sketches")
+
+
 def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
     """The terms whose presence depends most on the label, in ascending order."""
     n, n_toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()

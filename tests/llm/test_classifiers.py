@@ -11,7 +11,7 @@ import pytest
 from hexleaf.llm import language, quality, queries, toxicity
 from hexleaf.llm.boosting import Boosting, fit_forest
 from tests.builders import frame, records, tuples
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, replaced, with_clashes
 
 SYLLABLES = {"aa": "ka lo mi ne ru sa", "bb": "sch ung ein ter ich au", "cc": "ción ño que ll os ra"}
 
@@ -110,6 +110,16 @@ def test_pairs_of_terms_are_learned_that_weights_alone_cannot_express(spark):
     assert accuracy(rank=8) > 0.99 and accuracy(rank=0) < 0.92
 
 
+def test_copies_of_a_toxic_page_do_not_make_its_ordinary_words_toxic(spark):
+    # "zorp" is a made-up insult.
+    page = prose(1000, 200)
+    texts = [prose(seed, 40) + " zorp" * (seed % 10 == 0) for seed in range(400)]
+    texts += [f"{replaced(page, copy)} zorp" for copy in range(200)]
+    model = toxicity.fit_toxicity_model(documents(spark, texts), labels(spark, [int("zorp" in text) for text in texts]))
+    quoting, insulting = model.predict(pa.array([page, f"{prose(1001, 40)} zorp"]))
+    assert quoting < 0.5 < insulting
+
+
 @pytest.mark.parametrize(
     ("fit", "score", "unlearned"),
     [
