@@ -143,17 +143,27 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
     The tokenizer's folder is by default the one that the environment variable TOKENIZER_DIR names.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = tokens.cut_into_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    pieces = _pieces(docs, tokenizer_dir)
     pieces = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that `pack_documents` describes: sequence_id, the padded `ids`, and their doc_ids and lengths."""
+    packed = packing.pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+    return packing.assemble_sequences(packed, SEQUENCE_TOKENS)
+
+
 def surrogate_secret(spark: SparkSession) -> str:
     """The session's `spark.hexleaf.surrogateSecret`. Set it for real data, since the default is public."""
     return spark.conf.get(SECRET_SETTING, _PUBLIC_SECRET)
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return tokens.cut_into_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+
+
 def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     labels = read(spark, data_dir, "labels").where(f"NOT ({_LABEL_HELD_OUT})")
     return labels.selectExpr("doc_id", f"{column} AS label")
