@@ -5,12 +5,16 @@ last return documents with the columns that they came with. The filters decide b
 them. A null text is judged as an empty one, and no documents give no pieces.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexleaf.llm import decontamination, near_duplicates, queries, surrogates
 from hexleaf.llm.groups import without_ids
 from hexleaf.scratch import staged, staging
+from hexleaf.session import build_session
+from hexleaf.sources.tables import Table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,3 +63,33 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         for _, function in cleaning:
             docs = stage(function(spark, docs, data_dir))
         return staged(last(spark, docs, data_dir))
+
+
+def build(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Store in `folder` what each cleaning stage keeps, and as `sequences` the padded token ids. Returns all by name.
+
+    A table appears whole or not at all, and one that is there is not made again. So a stopped build resumes where it
+    broke off, and other inputs need another folder.
+    """
+    docs, stored = queries.read(spark, data_dir, "documents"), {}
+    for name, function in [*STAGES[:-1], ("sequences", _assemble)]:
+        table = Table(spark, f"{folder}/{name}")
+        docs = stored[name] = table.read() if table.exists() else table.replace(function(spark, docs, data_dir))
+    return stored
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences. Run it again to resume.")
+    parser.add_argument("inputs", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the table of each stage")
+    arguments = parser.parse_args()
+    for name, rows in build(build_session(), arguments.inputs, arguments.output).items():
+        print(f"{name}: {rows.count():,} rows")
+
+
+def _assemble(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    return queries.training_sequences(docs)
+
+
+if __name__ == "__main__":
+    main()
