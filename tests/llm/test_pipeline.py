@@ -1,9 +1,13 @@
 """Every stage of the pipeline takes effect on what the one before it kept."""
 
+import zlib
+
+import pytest
+
 import corpus_pipeline
 from hexleaf.llm import queries
 from hexleaf.scratch import staged
-from tests.builders import tuples
+from tests.builders import records, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, replaced
 
 
@@ -42,3 +46,30 @@ def test_the_run_packs_only_distinct_good_and_clean_documents(spark, data_dir):
     assert kept.join(queries.quality_scores(spark, data_dir).where("predicted = 0"), "doc_id").isEmpty()
     assert kept.join(queries.benchmark_contamination(spark, data_dir).where("contaminated"), "doc_id").isEmpty()
     assert packed.groupBy("doc_id", "doc_tokens").sum("length").where("`sum(length)` != doc_tokens").isEmpty()
+
+
+def test_a_stopped_build_resumes_and_its_sequences_hold_the_cleaned_texts(spark, data_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def keep_german(spark, docs, data_dir):
+        calls.append("german")
+        return docs.where("lang = 'de'")
+
+    def sign_at_second_try(spark, docs, data_dir):
+        ending = "' signed'" if "signed" in calls else "raise_error('stopped')"
+        calls.append("signed")
+        return docs.selectExpr("doc_id", f"concat(text, {ending}) AS text")
+
+    stages = [("german", keep_german), ("signed", sign_at_second_try), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.build(spark, data_dir, str(tmp_path))
+    stored = corpus_pipeline.build(spark, data_dir, str(tmp_path))
+    assert calls == ["german", "signed", "signed"] and list(stored) == ["german", "signed", "sequences"]
+
+    sequences = dict(tuples(stored["sequences"], "sequence_id", "ids"))
+    pieces = records(queries.pack_documents(stored["signed"]))
+    assert {len(ids) for ids in sequences.values()} == {4 * 4096} and len(pieces) >= stored["german"].count() > 0
+    for piece in pieces:
+        ids = sequences[piece["sequence_id"]][4 * piece["offset"] :][: 4 * piece["length"]]
+        assert zlib.crc32(ids) == piece["ids_crc32"]
