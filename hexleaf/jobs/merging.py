@@ -5,8 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from hexleaf.functions.expressions import derive
-from hexleaf.scratch import checkpointed
+from hexleaf.functions.expressions import derive, named, one_of
+from hexleaf.scratch import checkpointed, staging
 from hexleaf.sources.tables import Table
 
 
@@ -76,6 +76,21 @@ def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> DataFram
     return table.replace_folders(kept.unionByName(rows, allowMissingColumns=True), folders)
 
 
+def replace_changed(table: Table, rows: DataFrame) -> DataFrame:
+    """Make a partitioned table hold exactly `rows`, and return it. Only the partitions that differ are written.
+
+    All of the table is read to compare it, but what is derived from it has just those partitions to redo.
+    """
+    if not table.exists() or table.read().dtypes != rows.dtypes:
+        return table.replace(rows)
+    with staging(table.spark) as stage:
+        rows, stored = stage(rows), table.read()
+        both = rows.selectExpr("struct(*) AS content", "1 AS sign").union(stored.selectExpr("struct(*)", "-1"))
+        unmatched = both.groupBy("content").agg(*named(surplus="sum(sign)")).where("surplus != 0")
+        changed = table.partitions_of(unmatched.select("content.*"))
+        return table.replace(rows.where(one_of(table.partitioning.sql, changed)), changed) if changed else stored
+
+
 def _newer(source: DataFrame, stored: DataFrame, keys: list[str], version: str) -> DataFrame:
     compared = source.join(stored.selectExpr(*keys, f"{version} AS stored_version"), keys, "left")
     winners = compared.where(f"({version} <= stored_version) IS NOT TRUE")

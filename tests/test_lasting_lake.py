@@ -259,3 +259,14 @@ def test_a_scene_waits_for_its_bands_and_then_costs_only_what_it_touches(spark,
     for name, table in tables.items():
         assert_same_rows(incremental[name], table.read())
     assert lake.model("ops_stage_runs").read().count() == lake.log.lines().count() - 1
+
+
+def test_a_new_catalog_item_leaves_other_months_of_the_manifest_and_scene_models_alone(spark, inputs, lake):
+    feeds = daily.Feeds.from_inputs(inputs)
+    silver.adopt_loads(lake, inputs.read("measurement_loads"))
+    for items in (feeds.items, feeds.items.union(frame(spark, "catalog_items", [scene_item("A_T_20260812_0")]))):
+        catalog.refresh_manifest(lake, items, feeds.georefs)
+        daily.update_models(lake, feeds)
+    for table in (lake.manifest, lake.model("stg_scenes"), lake.model("dim_scene")):
+        assert table.version().folders["202507"] == table.version(0).folders["202507"]
+        assert tuples(table.read(["202608"]), "scene_id") == [("A_T_20260812_0",)]

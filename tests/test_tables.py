@@ -8,9 +8,9 @@ import pytest
 from hexleaf.files import Folder, NumberedFiles
 from hexleaf.jobs import compaction, warehouse
 from hexleaf.jobs.lake import Lake
-from hexleaf.jobs.merging import merge_into
+from hexleaf.jobs.merging import merge_into, replace_changed
 from hexleaf.operators.silver import MEASUREMENT_KEY, current_silver
-from hexleaf.sources.tables import SchemaConflict
+from hexleaf.sources.tables import Partitioning, SchemaConflict
 from tests.builders import frame, load, records, tuples
 from tests.comparison import assert_same_rows
 
@@ -66,6 +66,19 @@ def test_a_merge_replaces_matches_across_months_and_leaves_other_months_alone(sp
     assert table.version().number == 2
 
 
+def test_only_partitions_that_differ_are_replaced(spark, lake):
+    table = lake.table("t", Partitioning("tens", "string(k div 10)"))
+    before = [(1, None), (10, "a"), (11, "a"), (20, "a"), (30, "a")]
+    after = [(1, None), (10, "a"), (11, None), (20, "a"), (20, "a"), (40, "a")]
+    replace_changed(table, frame(spark, "k int, v string", before))
+    for _ in range(2):
+        assert tuples(replace_changed(table, frame(spark, "k int, v string", after))) == after
+    assert table.version().number == 1
+    assert table.version().folders_of() & table.version(0).folders_of() == table.version(0).folders_of(["0"])
+    assert tuples(replace_changed(table, frame(spark, "k int, v int", [(1, 2)]))) == [(1, 2)]
+    assert replace_changed(table, frame(spark, "k int, v int", [])).isEmpty()
+
+
 def test_merging_a_day_opens_no_data_file_of_the_other_months(spark, lake):
     history = [load(f"s{n}", cell, f"{2025 + n // 12}-{n % 12 + 1:02d}-05") for n in range(20) for cell in (1, 2)]
     lake.silver.replace(silver(spark, *history))
