@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes a session and a folder with the tables that it reads, as `<name>.parquet`:
 
-- documents(doc_id, text, lang), and labels(doc_id, quality, toxic) with 0 or 1 for some of them
+- documents(doc_id, text, lang, source, n_chars), and labels(doc_id, quality, toxic) with 0 or 1 for some of them
 - benchmark(item_id, text), embeddings(vec_id, embedding) and pages(page_id, url, html)
 """
 
@@ -13,11 +13,14 @@ from hexleaf.llm import (
     archive_reader,
     archive_writer,
     decontamination,
+    importance,
     language,
+    merkle,
     near_duplicates,
     neighbours,
     packing,
     quality,
+    quality_rules,
     sharding,
     surrogates,
     tokens,
@@ -32,6 +35,7 @@ MIN_QUALITY = 0.3
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 TOKENIZER = "word_bpe_49k.json"
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _PUBLIC_SECRET = "hexleaf"
 _LABEL_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
@@ -131,6 +135,24 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf, the subroot of its language, the root of the corpus, and the proof that links them."""
+    return merkle.build_manifest(read(spark, data_dir, "documents"), MANIFEST_FIELDS, group_by="lang")
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document reads like the benchmark, and its rank if it is among the quarter that is drawn."""
+    drawn = importance.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return drawn.selectExpr("bigint(doc_id) AS doc_id", "n_features", "weight", "score", "rank")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes rules that spare 95% of each language's good documents."""
+    labels = read(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
+    verdicts = quality_rules.apply_rules(read(spark, data_dir, "documents"), labels, stratum="lang")
+    return verdicts.select("doc_id", *quality_rules.BASE_COUNTS, "base_failed", "kept", "rejected_by")
+
+
 def judge_quality(docs: DataFrame, data_dir: str) -> DataFrame:
     """Score any documents with a model learned from the folder's labelled ones. `predicted` is 1 for those to keep."""
     spark = docs.sparkSession
