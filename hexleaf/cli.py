@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexleaf import plans
 from hexleaf.config import DEFAULTS, MANUAL_RUN, Interval, Settings
-from hexleaf.jobs import catalog, checks, compaction, daily, grid, ingest, onboarding, silver, warehouse
+from hexleaf.jobs import catalog, checks, compaction, corrections, daily, grid, ingest, onboarding, silver, warehouse
 from hexleaf.jobs.daily import Feeds
 from hexleaf.jobs.georeference import audit_files
 from hexleaf.jobs.grid import Grid, Options
@@ -22,9 +22,11 @@ from hexleaf.operators.catalog import Selection
 from hexleaf.operators.inventory import wanted_bands
 from hexleaf.operators.silver import cell_series
 from hexleaf.session import build_session
+from hexleaf.sources.band_source import scan_band_files
 from hexleaf.sources.catalog_files import read_stac_items
+from hexleaf.sources.geotiff import read_blocks
 from hexleaf.sources.inputs import Inputs
-from hexleaf.streaming.arrivals import follow_new_scenes
+from hexleaf.streaming.arrivals import ask_for, follow_new_scenes, pending_scenes
 from hexleaf.streaming.catalog import follow_late_scenes, follow_manifest
 from hexleaf.streaming.change import follow_measurements
 from hexleaf.streaming.health import follow_run_log
@@ -34,7 +36,7 @@ CHECKS_FAILED = 1
 # Schedulers can be told to treat this exit code as "skip the later stages".
 NOTHING_TO_DO = 99
 
-# A stream that keeps running takes scenes for this long after its start.
+# The archive of a stream that keeps running reaches this far ahead. The stream then fails, and asks to be restarted.
 _STREAM_LIFETIME = timedelta(days=3650)
 _OPTIONS = {
     "--start": {"type": date.fromisoformat, "help": "first UTC day (default: the start of the archive)"},
@@ -45,6 +47,8 @@ _OPTIONS = {
     "--day-by-day": {"action": "store_true", "help": "one run per day instead of one for all"},
     "--days-per-step": {"type": int, "help": "load the archive in steps of this many days instead of at once"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the fact instead of looking back"},
+    "--changed-rows": {"action": "store_true", "help": "follow all changed rows of silver instead of looking back"},
+    "--afresh": {"action": "store_true", "help": "read all months and models, also those that were checked before"},
     "--h3": {"action": "store_true", "help": "H3 cells instead of regular hexagons on the tile's map"},
     "--tile": {"action": "append", "help": "only this tile; may be repeated"},
     "--water-scene": {"action": "append", "default": [], "help": "take its tile's water share from this scene"},
@@ -145,7 +149,8 @@ class Commands:
     @_takes()
     def merge(self) -> None:
         """Upsert staging into silver."""
-        print(silver.merge_staged(self.lake))
+        merge = silver.merge_staged(self.lake)
+        print(f"{merge.counts}, of which {merge.rows_changed} changed silver")
 
     @_takes()
     def rebuild(self) -> None:
@@ -153,16 +158,27 @@ class Commands:
         silver.compute(self.lake, self._grid.zones, self._grid.cells)
         silver.replace_with_staged(self.lake)
 
-    @_takes("--full-refresh")
+    @_takes("--geotiffs", "--out")
+    def reprocess(self) -> None:
+        """Land again the bands that the provider has changed, and correct silver and the warehouse."""
+        self._deliver(corrections.reprocess_scenes(self.lake, self._offered_blocks(), self._georefs, self._grid))
+
+    @_takes()
+    def purge(self) -> None:
+        """Quarantine the measurements that break the fact's rules, and correct the warehouse."""
+        print(f"{corrections.purge_violations(self.lake, self._grid.cells, self._grid.neighbours)} rows removed")
+
+    @_takes("--full-refresh", "--changed-rows")
     def models(self) -> None:
         """Build the warehouse from silver."""
         cells, _, neighbours = self._grid
-        warehouse.build_models(self.lake, cells, neighbours, full_refresh=self.arguments.full_refresh)
+        how = {"full_refresh": self.arguments.full_refresh, "changed_rows": self.arguments.changed_rows}
+        warehouse.build_models(self.lake, cells, neighbours, **how)
 
-    @_takes()
+    @_takes("--afresh")
     def check(self) -> int | None:
         """Run the data checks, and exit with 1 if one of error level fails."""
-        return self._announce(checks.run_checks(self.lake))
+        return self._announce(checks.run_checks(self.lake, self.arguments.afresh))
 
     @_takes("statement", "--out")
     def sql(self) -> None:
@@ -214,7 +230,15 @@ class Commands:
                 lake, Feeds(stream("catalog_items"), self._georefs, self._provider(), self._grid), every
             ),
         }
-        starters[self.arguments.stream]().awaitTermination()
+        running = starters[self.arguments.stream]()
+        if not running.awaitTermination(_STREAM_LIFETIME.total_seconds()):
+            running.stop()
+            raise TimeoutError("the stream has reached the end of its archive; start it again")
+
+    @_takes()
+    def retry(self) -> None:
+        """Have the stream of new scenes try all that are waiting, also those that it has given up on."""
+        ask_for(self.lake, pending_scenes(self.lake).read())
 
     @_takes("query", "--out")
     def query(self) -> None:
@@ -256,6 +280,15 @@ class Commands:
             return ingest.from_files(self._band_folder, self._georefs)
         return ingest.from_table(self.inputs.read("source_blocks"))
 
+    def _offered_blocks(self) -> DataFrame:
+        size = self.lake.settings.block_size
+        if self._band_folder:
+            return scan_band_files(self.lake.spark, self._band_folder, size)
+        if self.arguments.geotiffs:
+            files = ingest.band_files(wanted_bands(self.lake.manifest.read()))
+            return read_blocks(files.drop("tile"), size).drop("fault")
+        return self.inputs.read("source_blocks")
+
     def _feeds(self) -> Feeds:
         return Feeds(self._items(), self._georefs, self._provider(), self._grid)
 

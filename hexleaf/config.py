@@ -103,6 +103,12 @@ class Settings:
     def years(self) -> tuple[int, int]:
         return self.base_year, self.target_year
 
+    @property
+    def season_months(self) -> range:
+        """The months that the summer window and the growing season span."""
+        months = (*self.growing_months, self.summer_first_day[0], self.summer_last_day[0])
+        return range(min(months), max(months) + 1)
+
     @property
     def model_rules(self) -> str:
         """All that stored models depend on, as text. Now and the end of the archive move daily, and are left out."""

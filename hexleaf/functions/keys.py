@@ -40,7 +40,12 @@ def satellite(scene_id: str) -> str:
     return f"left({scene_id}, 3)"
 
 
-def scene_month(scene_id: str) -> str:
-    """The yyyyMM written in a scene id, or 'other'. It locates a stored scene from its id alone."""
+def scene_month(scene_id: str, separator: str = "") -> str:
+    """The year and month written in a scene id, or 'other'. It locates a stored scene from its id alone."""
     month = f"regexp_extract({scene_id}, '_(20[0-9][0-9][01][0-9])[0-3][0-9][_T]', 1)"
-    return f"coalesce(nullif({month}, ''), 'other')"
+    return f"coalesce(nullif(overlay({month} PLACING '{separator}' FROM 5 FOR 0), '{separator}'), 'other')"
+
+
+def scene_tile(scene_id: str) -> str:
+    """The tile written in a scene id, or else the whole id. It only places rows; the manifest has the true tile."""
+    return f"coalesce(nullif(split_part({scene_id}, '_', 2), ''), {scene_id})"

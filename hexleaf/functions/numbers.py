@@ -31,7 +31,11 @@ def quantile(value: str, fraction: float) -> str:
     It equals Spark's `percentile`, whose hash table per group costs several times more when groups are many.
     For groups without a bound on their size, use `ordering.summarise`.
     """
-    values = f"sort_array(collect_list({value}))"
+    return sorted_quantile(f"sort_array(collect_list({value}))", fraction)
+
+
+def sorted_quantile(values: str, fraction: float) -> str:
+    """The linearly interpolated quantile of an ascending array without nulls; null if it is empty."""
     position = f"({fraction}D * (size({values}) - 1))"
     below, above = (f"get({values}, int({side}({position})))" for side in ("floor", "ceil"))
     return f"({below} + ({above} - {below}) * ({position} % 1))"

@@ -1,13 +1,22 @@
-"""The forty checks on the warehouse, which catch runs that succeed but are wrong."""
+"""The forty checks on the warehouse, which catch runs that succeed but are wrong.
 
+Silver and the fact are checked through their tallies, which are kept per month. So a run opens only the months that
+were written since the last one, by whatever job, and its report still equals that over the whole tables.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from hexleaf.config import Settings
-from hexleaf.jobs.lake import Lake
-from hexleaf.jobs.warehouse import read_models
-from hexleaf.operators import quality, runs
+from hexleaf.counters import Counters
+from hexleaf.functions.expressions import derive, one_of
+from hexleaf.jobs.increments import made_from, outdated_partitions
+from hexleaf.jobs.lake import BY_MONTH, Lake
+from hexleaf.jobs.warehouse import MODELS, read_models
+from hexleaf.operators import quality, runs, tallies
 from hexleaf.operators.change import LABELS
 from hexleaf.operators.quality import (
     Check,
@@ -18,6 +27,7 @@ from hexleaf.operators.quality import (
     unique,
     unique_combination,
 )
+from hexleaf.scratch import checkpointed
 
 _KEYS = {
     "stg_cells": "cell_idx",
@@ -28,6 +38,8 @@ _KEYS = {
     "vegetation_change": "cell_idx",
 }
 _FACT_DIMENSIONS = {"cell_idx": "dim_region", "scene_id": "dim_scene", "observed_on": "dim_date"}
+_TALLIED = ("stg_measurements", "fact_measurement")
+_VERDICTS = {"errors": "count_if(status = 'error')", "warnings": "count_if(status = 'warn')"}
 
 
 @dataclass(frozen=True)
@@ -44,7 +56,10 @@ class Outcome:
 
 def warehouse_checks(settings: Settings) -> list[Check]:
     def custom(name: str, severity: str, query, *models: str) -> Check:
-        return Check("custom", name, lambda tables: query(*(tables[model] for model in models), settings), severity)
+        def violations(tables: quality.Models) -> DataFrame:
+            return query(*(tables[model] for model in models), settings)
+
+        return Check("custom", name, models, violations, lambda some: derive(violations(some), failures="1"), severity)
 
     return [
         *(rule(model, key) for model, key in _KEYS.items() for rule in (not_null, unique)),
@@ -78,10 +93,41 @@ def warehouse_checks(settings: Settings) -> list[Check]:
     ]
 
 
-def run_checks(lake: Lake) -> Outcome:
-    """Evaluate every check, however many fail, and store the report."""
+def run_checks(lake: Lake, afresh: bool = False) -> Outcome:
+    """Evaluate every check, however many fail, and store the report. With `afresh`, nothing is taken from earlier runs.
+
+    Otherwise a check keeps its last result while its models are the same, unless it depends on the settings.
+    """
+    checks, counters = warehouse_checks(lake.settings), Counters(**_VERDICTS)
     with lake.log.stage("checks") as entry:
-        report = lake.check_report.replace(quality.report(warehouse_checks(lake.settings), read_models(lake)))
-        errors, warnings = report.selectExpr("count_if(status = 'error')", "count_if(status = 'warn')").first()
-        entry.update(status="error" if errors else "ok", errors=errors, warnings=warnings)
-    return Outcome(report, errors, warnings)
+        *tallied, models = lake.together(
+            *(partial(_update_tallies, lake, name, checks, afresh) for name in _TALLIED),
+            lambda: read_models(lake, [name for name in MODELS if name not in _TALLIED]),
+        )
+        models |= dict(zip(_TALLIED, tallied))
+        versions = {name: lake.model(name).version().number for name in models}
+        note = {check.name: [versions[name] for name in check.reads] for check in checks if check.kind != "custom"}
+        last = {} if afresh else lake.check_report.note()
+        kept = [check for check in checks if check.name in last and last[check.name] == note[check.name]]
+        report = quality.report([check for check in checks if check not in kept], models, _TALLIED)
+        if kept:
+            is_kept = one_of("concat(check_kind, ' ', target)", (f"{check.kind} {check.target}" for check in kept))
+            report = report.union(lake.check_report.read().where(is_kept))
+        report = lake.check_report.replace(report, counters=counters, note=note)
+        entry.update(counters.read())
+        entry["status"] = "error" if entry["errors"] else "ok"
+    return Outcome(report, entry["errors"], entry["warnings"])
+
+
+def _update_tallies(lake: Lake, name: str, checks: Sequence[Check], afresh: bool) -> DataFrame:
+    model, stored = lake.model(name), lake.table(f"tallies/{name}", BY_MONTH)
+    conditions = quality.row_conditions(checks, name) | quality.OBSERVED_CELLS
+    months = None if afresh else outdated_partitions(stored, model, repr(conditions))
+    if months == []:
+        return stored.read()
+    rows, note = model.read(months), made_from(model, rules=repr(conditions))
+    counters = Counters(inexact=f"count_if({tallies.IS_INEXACT})")
+    found = checkpointed(counters.watch(tallies.tally(rows, conditions)))
+    if counters.read()["inexact"]:
+        found = tallies.tally(rows, conditions, with_repeats=True)
+    return stored.replace(found, months, note=note)

@@ -1,33 +1,49 @@
-"""Lets a derived table redo only what has changed in the tables that it is made from."""
+"""How a derived table knows what it has to redo: from a backlog of keys, or from the months that were rewritten."""
 
-import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from hexleaf.files import Folder, NumberedFiles
 from hexleaf.sources.tables import Table
 
 
-@contextmanager
-def updating(target: Table, sources: Sequence[Table], rules: str, afresh: bool) -> Iterator[list[DataFrame] | None]:
-    """Yield, for each source, rows among which are all that came or went since `target` was last updated.
+class Backlog(NamedTuple):
+    """The keys that a derived table has yet to redo.
 
-    It yields None if the target must be built in full: when asked to, the first time, under other `rules`, or after
-    an update that broke off. The sources' versions are noted once the block has ended well.
+    A job adds keys before it changes their rows, and they are cleared only when the derived table has followed. So a
+    stop at any point can repeat work, but not lose it. A backlog that is closed takes nothing, and its table is next
+    built in full.
     """
-    notes = NumberedFiles(Folder(target.spark, f"{target.path}/made_from"))
-    count = notes.count()
-    last = json.loads(notes.read(count - 1)) if count else {}
-    names, versions = [source.path.rpartition("/")[2] for source in sources], [source.version() for source in sources]
-    is_current = last and (last["target"], last["sources"], last["rules"]) == (target.version().number, names, rules)
-    if afresh or not is_current:
-        yield None
-    else:
-        yield [
-            source.read_folders(now.folders_of() ^ source.version(then).folders_of())
-            for source, now, then in zip(sources, versions, last["versions"])
-        ]
-    note = {"target": target.version().number, "sources": names, "rules": rules}
-    notes.add(count, json.dumps(note | {"versions": [version.number for version in versions]}))
+
+    table: Table
+    columns: str
+
+    def add(self, keys: DataFrame) -> None:
+        if note := self.table.note():
+            self.table.append(keys, note=note)
+
+    def covers(self, rules: str) -> bool:
+        """Whether it holds all that changed since the table was last up to date under these rules."""
+        return self.table.note().get("rules") == rules
+
+    def clear(self, rules: str, **remarks) -> None:
+        self.table.clear(StructType.fromDDL(self.columns), {"rules": rules, **remarks})
+
+    def close(self) -> None:
+        if self.table.exists():
+            self.table.clear()
+
+
+def made_from(*sources: Table, rules: str = "") -> dict:
+    """The note for a table that is being derived from the current versions of others."""
+    return {"rules": rules} | {source.name: source.version().number for source in sources}
+
+
+def outdated_partitions(target: Table, source: Table, rules: str = "") -> list[str] | None:
+    """The partitions of a source that were written since `target` was made from it, or None if all must be redone."""
+    note = target.note()
+    if note.get("rules") != rules:
+        return None
+    then, now = source.version(note[source.name]).folders, source.version().folders
+    return sorted(value for value in then.keys() | now.keys() if then.get(value) != now.get(value))

@@ -4,41 +4,73 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from hexleaf.counters import Counters
 from hexleaf.files import Folder
 from hexleaf.functions.expressions import derive, literal, named
 from hexleaf.functions.georeference import AFFINE
 from hexleaf.jobs.lake import Lake
 from hexleaf.jobs.merging import add_missing
-from hexleaf.operators.blocks import BLOCK_KEY, RASTER, defect, distinct_blocks, extent, sound_blocks
+from hexleaf.operators.blocks import BLOCK_KEY, RASTER, defect, distinct_blocks, sound_blocks
 from hexleaf.operators.catalog import ALL_SCENES, Selection
 from hexleaf.operators.inventory import wanted_bands
 from hexleaf.operators.joins import Lookup
-from hexleaf.operators.placement import with_expected, with_status
-from hexleaf.operators.resample import IS_FINE_BAND, halve_blocks, parts_on_tile_grid
+from hexleaf.operators.placement import with_expected, with_landed, with_status
+from hexleaf.operators.resample import IS_FINE_BAND, halve_blocks, parts_on_tile_grid, raster_extents
 from hexleaf.operators.zonal import UNASSIGNED
 from hexleaf.scratch import checkpointed, staging
 from hexleaf.sources import geotiff
 
-# Gives the provider's blocks, of a given size, for the missing (scene_id, band, tile, href). Blocks that come from
-# files have a `fault`, which is null if their file is sound.
-Provider = Callable[[DataFrame, int], DataFrame]
+# Lands what it has of some (scene_id, band, tile, href) in a lake, and returns the (scene_id, band) that landed.
+Provider = Callable[[Lake, Lookup], DataFrame]
 
 
 def from_table(blocks: DataFrame) -> Provider:
-    return lambda missing, size: Lookup(missing.select(*RASTER)).restrict(blocks, *RASTER)
+    """A table of blocks. It is read once, and reflectance is halved on the way, before it is stored or shuffled."""
+
+    def land(lake: Lake, bands: Lookup) -> DataFrame:
+        size, counters = lake.settings.block_size, Counters(unsound="count(defect)")
+        judged = derive(bands.restrict(blocks, *RASTER), defect=defect(size))
+        with staging(lake.spark) as stage:
+            fetched = stage(counters.watch(halve_blocks(judged, f"defect IS NULL AND {IS_FINE_BAND}")))
+            sound, unsound = fetched.where("defect IS NULL").drop("defect"), fetched.where("defect IS NOT NULL")
+
+            def quarantine() -> None:
+                if counters.read()["unsound"]:
+                    add_missing(lake.quarantine("source_blocks"), distinct_blocks(unsound), BLOCK_KEY)
+
+            # The quarantine comes first: once a band has landed, no later run looks at its source again.
+            extents, _ = lake.together(lambda: raster_extents(sound, size), quarantine)
+            if extents.count:
+                lake.bronze.append(parts_on_tile_grid(sound, extents, size), extents.rows)
+        return extents.rows.select(*RASTER)
+
+    return land
 
 
 def from_files(folder: str | None = None, georefs: DataFrame | None = None) -> Provider:
-    """The GeoTIFF files of `band_files`. Given `georefs`, a file must lie on the pixel grid of its tile."""
+    """The GeoTIFF files of `band_files`. Given `georefs`, a file must lie on the pixel grid of its tile.
 
-    def fetch(missing: DataFrame, size: int) -> DataFrame:
-        files = band_files(missing, folder)
-        if georefs is None:
-            return geotiff.read_blocks(files.drop("tile"), size)
-        headers = with_status(geotiff.read_headers(with_expected(files, georefs)))
-        return geotiff.decode_files(derive(headers, fault="coalesce(fault, nullif(status, 'ok'))"), RASTER, size)
+    Only byte ranges are shuffled, to the task that writes their block. That decodes and halves all bands of the block.
+    """
 
-    return fetch
+    def land(lake: Lake, bands: Lookup) -> DataFrame:
+        size, files, bronze = lake.settings.block_size, band_files(bands.rows, folder), lake.bronze
+        if georefs is None:
+            headers = with_landed(geotiff.read_headers(files, strict=True))
+        else:
+            headers = with_status(geotiff.read_headers(with_expected(files, georefs), strict=True))
+            headers = derive(headers, fault="coalesce(fault, nullif(status, 'ok'))")
+        counters = Counters(sound="count_if(fault IS NULL)")
+        headers = checkpointed(counters.watch(headers))
+        sound, outcome = headers.where("fault IS NULL"), headers.where("fault IS NOT NULL").select(*RASTER, "fault")
+        if counters.read()["sound"]:
+            windows = bronze.deal(geotiff.block_windows(sound, RASTER, size, IS_FINE_BAND))
+            placed = sound.select(*RASTER, "landed.*").drop("height", "width")
+            outcome = outcome.union(bronze.land(geotiff.decode_aligned(windows, size), placed))
+        quarantine_files(lake, outcome.where("fault IS NOT NULL"))
+        return outcome.where("fault IS NULL").select(*RASTER)
+
+    return land
 
 
 def band_files(bands: DataFrame, folder: str | None = None) -> DataFrame:
@@ -67,17 +99,18 @@ def ingest(lake: Lake, provider: Provider, selection: Selection = ALL_SCENES) ->
     with lake.log.stage("ingest", selection.interval) as entry:
         scenes = selection.of(lake.manifest.read())
         landed = derive(lake.bronze.landed(), is_skipped="true")
-        bands = checkpointed(wanted_bands(scenes).select(*RASTER, "tile", "href").join(landed, RASTER, "left"))
-        written = _land(lake, provider(bands.where("is_skipped IS NULL"), lake.settings.block_size))
+        bands = wanted_bands(scenes).select(*RASTER, "tile", "href").join(landed, RASTER, "left")
+        missing = Lookup(bands.where("is_skipped IS NULL").drop("is_skipped"))
+        written = provider(lake, missing) if missing.count else missing.rows.select(*RASTER)
         outcomes = bands.join(derive(written, is_written="true"), RASTER, "left")
         counts = named(
             written="count(is_written)",
             skipped="count(is_skipped)",
             unavailable="count_if(is_written IS NULL AND is_skipped IS NULL)",
         )
-        report = checkpointed(outcomes.groupBy("scene_id").agg(*counts))
-        totals = named(scenes="count(*)", bands_written="sum(written)", bands_skipped="sum(skipped)")
-        entry.update(report.agg(*totals).fillna(0).first().asDict())
+        totals = Counters(scenes="count(*)", bands_written="sum(written)", bands_skipped="sum(skipped)")
+        report = checkpointed(totals.watch(outcomes.groupBy("scene_id").agg(*counts)))
+        entry.update({name: total or 0 for name, total in totals.read().items()})
     return report
 
 
@@ -98,28 +131,3 @@ def export_rasters(lake: Lake, georefs: DataFrame, zones: DataFrame, folder: str
         ),
     )
     return band_files.union(zone_files)
-
-
-def _land(lake: Lake, delivered: DataFrame) -> DataFrame:
-    """Add delivered blocks to bronze, or to the quarantine, and return the (scene_id, band) that landed.
-
-    The provider is read exactly once, and reflectance is halved on the way, before it is stored or shuffled.
-    """
-    size = lake.settings.block_size
-    is_from_files = "fault" in delivered.columns
-    judged = derive(delivered, defect=defect(size), fault="fault" if is_from_files else "string(NULL)")
-    with staging(lake.spark) as stage:
-        fetched = stage(halve_blocks(judged, f"defect IS NULL AND {IS_FINE_BAND}"))
-        rasters = fetched.groupBy(*RASTER).agg(*named(**extent(size, "defect IS NULL"), fault="min(fault)"))
-        unsound = distinct_blocks(fetched.where("defect IS NOT NULL AND fault IS NULL").drop("fault"))
-        # The quarantine comes first: once a band has landed, no later run looks at its source again.
-        rasters, _ = lake.together(
-            lambda: Lookup(rasters), lambda: add_missing(lake.quarantine("source_blocks"), unsound, BLOCK_KEY)
-        )
-        if is_from_files:
-            quarantine_files(lake, rasters.rows.where("fault IS NOT NULL"))
-        extents = rasters.part("fault IS NULL AND raster_height IS NOT NULL")
-        if extents.count:
-            sound = fetched.where("defect IS NULL").drop("defect", "fault")
-            lake.bronze.append(parts_on_tile_grid(sound, extents, size), extents.rows)
-    return extents.rows.select(*RASTER)

@@ -2,24 +2,27 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from hexleaf.config import DEFAULTS, MANUAL_RUN, Settings
 from hexleaf.functions.keys import scene_month
+from hexleaf.jobs.increments import Backlog
 from hexleaf.operators.silver import MONTH
 from hexleaf.scratch import new_folder
 from hexleaf.sources.block_store import BlockStore
 from hexleaf.sources.run_log import LOG_MONTH, RunLog
-from hexleaf.sources.tables import Partitioning, Table
+from hexleaf.sources.tables import Home, Partitioning, Table
 
 # Tables are partitioned for their writes: a day's scenes touch one month, and a new tile touches one shard.
 BY_MONTH = Partitioning("year_month", MONTH)
 BY_TILE_SHARD = Partitioning("tile_shard", "string(pmod(hash(tile), 16))")
 BY_SCENE_MONTH = Partitioning("scene_month", scene_month("scene_id"))
 
+# A scene's measurements are in the month that its id names, unless they were loaded under another date.
+_MONTH_OF_SCENE = Home("scene_id", scene_month("scene_id", "-"))
 _MODEL_PARTITIONS = {
     "stg_scenes": BY_SCENE_MONTH,
     "dim_scene": BY_SCENE_MONTH,
@@ -42,8 +45,8 @@ class Lake:
         """A new, empty lake in the cluster's shared folder."""
         return cls(spark, new_folder(spark, "lake"), settings)
 
-    def table(self, name: str, partitioning: Partitioning | None = None, *sort_by: str, index_by: str = "") -> Table:
-        return Table(self.spark, f"{self.root}/{name}", partitioning, sort_by, [index_by] if index_by else [])
+    def table(self, name: str, partitioning: Partitioning | None = None, *sort_by: str) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", partitioning, sort_by)
 
     @property
     def log(self) -> RunLog:
@@ -64,16 +67,26 @@ class Lake:
 
     @property
     def silver(self) -> Table:
-        """A reloaded row may move to another month, so an index says where each scene's rows are."""
-        return self.table("silver", BY_MONTH, index_by="scene_id")
+        return replace(self.table("silver", BY_MONTH), home=_MONTH_OF_SCENE)
+
+    @property
+    def fact_backlog(self) -> Backlog:
+        """The keys at which silver has changed since the fact last equalled a full refresh."""
+        return Backlog(self.table("backlog/fact"), "scene_id string, cell_idx bigint")
+
+    @property
+    def composite_backlog(self) -> Backlog:
+        """The rows of `star.changed_observations` that the composites do not show yet."""
+        columns = "scene_id string, cell_idx bigint, year int, was_clear boolean, is_clear boolean, month int"
+        return Backlog(self.table("backlog/composites"), columns)
 
     @property
     def check_report(self) -> Table:
         return self.table("check_report")
 
     def grid(self, part: str) -> Table:
-        """The grid's cells, zones or neighbours. Zones are heavy, so an index spares a new tile rewriting its shard."""
-        return self.table(f"grid/{part}", BY_TILE_SHARD, "tile", index_by="tile" if part == "zones" else "")
+        """The grid's cells, zones or neighbours."""
+        return self.table(f"grid/{part}", BY_TILE_SHARD, "tile")
 
     def quarantine(self, name: str) -> Table:
         return self.table(f"quarantine/{name}")
@@ -83,7 +96,7 @@ class Lake:
         if name == "stg_measurements":
             return self.silver
         if name == "fact_measurement":
-            return self.table(f"warehouse/{name}", BY_MONTH, index_by="scene_id")
+            return replace(self.table(f"warehouse/{name}", BY_MONTH), home=_MONTH_OF_SCENE)
         return self.table(f"warehouse/{name}", _MODEL_PARTITIONS.get(name))
 
     def together(self, *jobs: Callable[[], object]) -> list:

@@ -1,40 +1,91 @@
-"""Keyed changes to stored tables. Each opens only the folders that can hold a match, and can be repeated."""
+"""Keyed changes to stored tables. Each opens only the partitions that can hold a match, and can be repeated."""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from hexleaf.counters import Counters
 from hexleaf.functions.expressions import derive, named, one_of
 from hexleaf.scratch import checkpointed, staging
-from hexleaf.sources.tables import Table
+from hexleaf.sources.tables import Partitioning, Table
 
 
 class MergeCounts(NamedTuple):
+    """A match counts as updated even if none of its values differ."""
+
     rows_updated: int
     rows_inserted: int
 
 
-def merge_into(table: Table, source: DataFrame, keys: Sequence[str], version: str | None = None) -> MergeCounts:
-    """Upsert: a source row replaces its match whole, wherever that is stored, or is inserted. Nothing is deleted.
+class Merge(NamedTuple):
+    """`changes` has each key whose values changed, with its row `before` and `after`; null where there is none."""
+
+    counts: MergeCounts
+    rows_changed: int
+    changes: DataFrame
+
+
+def merge_into(
+    table: Table,
+    source: DataFrame,
+    keys: Sequence[str],
+    version: str | None = None,
+    delete_where: str = "false",
+    announce: Callable[[DataFrame], None] | None = None,
+) -> Merge:
+    """Upsert: a source row replaces its match whole, wherever that is stored, or is inserted.
 
-    A missing table is created and new columns are added. `source` is read more than once, so pass stored rows.
-    Given a `version` column, a match stays unless the source row's version is higher. A row without a version always
-    replaces its match, and takes over that one's version.
+    A source row that meets `delete_where` removes its match instead. Only partitions that lose a row are rewritten, and
+    without changes nothing is written. `announce` gets the changes before they take effect, so it can miss none.
+    A missing table is created and new columns are added. `source` is read twice, so pass stored rows.
+
+    Given a `version` column, a source row counts only if its version is higher than any that its key has had. A row
+    without a version always counts, and takes over that of its match.
     """
     keys, exists = list(keys), table.exists()
-    folders = table.folders_holding(source) if exists else set()
-    stored = table.read_folders(folders) if exists else source.limit(0)
-    matched = source.groupBy(*keys).count().join(stored.selectExpr(*keys, "true AS is_stored"), keys, "left")
-    updated, arriving, repeated = matched.selectExpr("count(is_stored)", "count(*)", "count_if(count > 1)").first()
+    schema = table.widened(source.schema).toNullable()
+    source = source.to(schema)
+    stored = table.read(table.partitions_holding(source)).to(schema) if exists else source.limit(0)
+    stored = stored.selectExpr(*keys, "struct(*) AS before", f"{table.partition_sql} AS stored_in")
+    arriving = derive(source, copies=f"count(*) OVER (PARTITION BY {', '.join(keys)})", is_deletion=delete_where)
+    is_same = " AND ".join(f"`{name}` <=> before.`{name}`" for name in schema.names if name != version)
+    pairs = derive(
+        arriving.join(stored, keys, "left"),
+        is_change=f"if(is_deletion, before IS NOT NULL, before IS NULL OR NOT ({is_same}))",
+        is_unseen="false",
+    )
+    if version:
+        pairs = _by_version(pairs, _unseen_versions(table), source.select(*keys), version)
+    counters = Counters(
+        updated="count_if(before IS NOT NULL AND NOT is_deletion)",
+        inserted="count_if(before IS NULL AND is_change)",
+        changed="count_if(is_change)",
+        repeated="count_if(copies > 1)",
+        unseen="count_if(is_unseen)",
+        losing="collect_set(if(is_change, stored_in, NULL))",
+    )
+    pairs = checkpointed(counters.watch(pairs).where("is_change OR is_unseen"))
+    updated, inserted, changed, repeated, unseen, losing = counters.read().values()
     if repeated:
         raise ValueError(f"the rows to merge into {table.path} repeat a key of {', '.join(keys)}")
-    if updated:
-        winners = _newer(source, stored, keys, version) if version else source
-        table.replace_folders(stored.join(winners, keys, "left_anti").unionByName(winners, True), folders)
-    elif arriving or not exists:
-        table.append(source, allow_new_columns=True)
-    return MergeCounts(updated, arriving - updated)
+
+    after = f"if(is_deletion, NULL, struct({', '.join(f'`{name}`' for name in schema.names)})) AS after"
+    changes = pairs.where("is_change").selectExpr(*keys, "before", after)
+    if unseen:
+        _unseen_versions(table).append(pairs.where("is_unseen").select(*keys, version))
+    if changed:
+        if announce:
+            announce(changes)
+        rows = changes.where("after IS NOT NULL").select("after.*")
+        if losing:
+            rows = table.read(losing).join(changes, keys, "left_anti").unionByName(rows, allowMissingColumns=True)
+        table.replace(rows, losing)
+    elif not exists:
+        table.clear(schema)
+    elif schema.names != table.version().schema.names:
+        table.append(source.limit(0), allow_new_columns=True)
+    return Merge(MergeCounts(updated, inserted), changed, changes)
 
 
 def fold_into(
@@ -52,46 +103,61 @@ def fold_into(
     return rows
 
 
-def matches(table: Table, keys: DataFrame) -> DataFrame:
+def matches(table: Table, keys: DataFrame, version: int | None = None) -> DataFrame:
     """The stored rows that agree with a row of `keys` in all its columns."""
-    return table.read_folders(table.folders_holding(keys)).join(keys, keys.columns, "left_semi")
+    return table.read(table.partitions_holding(keys), version).join(keys, keys.columns, "left_semi")
 
 
 def add_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose key is not stored yet."""
     if table.exists():
-        rows = rows.join(table.read_folders(table.folders_holding(rows)), list(keys), "left_anti")
+        rows = rows.join(table.read(table.partitions_holding(rows)), list(keys), "left_anti")
     table.append(rows)
 
 
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Replace all stored rows that match a row of `groups` with `rows`, and return the table.
 
-    A group without new rows vanishes.
+    A group without new rows vanishes, and a new group rewrites nothing.
     """
     if not table.exists():
         return table.replace(rows)
-    folders = table.folders_holding(groups)
-    kept = table.read_folders(folders).join(groups, groups.columns, "left_anti")
-    return table.replace_folders(kept.unionByName(rows, allowMissingColumns=True), folders)
+    losing = table.partitions_of(matches(table, groups))
+    kept = table.read(losing).join(groups, groups.columns, "left_anti")
+    return table.replace(kept.unionByName(rows, allowMissingColumns=True), losing)
 
 
-def replace_changed(table: Table, rows: DataFrame) -> DataFrame:
+def replace_changed(table: Table, rows: DataFrame, counters: Counters | None = None) -> DataFrame:
     """Make a partitioned table hold exactly `rows`, and return it. Only the partitions that differ are written.
 
     All of the table is read to compare it, but what is derived from it has just those partitions to redo.
     """
     if not table.exists() or table.read().dtypes != rows.dtypes:
-        return table.replace(rows)
+        return table.replace(rows, counters=counters)
     with staging(table.spark) as stage:
-        rows, stored = stage(rows), table.read()
+        rows, stored = stage(counters.watch(rows) if counters else rows), table.read()
         both = rows.selectExpr("struct(*) AS content", "1 AS sign").union(stored.selectExpr("struct(*)", "-1"))
         unmatched = both.groupBy("content").agg(*named(surplus="sum(sign)")).where("surplus != 0")
         changed = table.partitions_of(unmatched.select("content.*"))
         return table.replace(rows.where(one_of(table.partitioning.sql, changed)), changed) if changed else stored
 
 
-def _newer(source: DataFrame, stored: DataFrame, keys: list[str], version: str) -> DataFrame:
-    compared = source.join(stored.selectExpr(*keys, f"{version} AS stored_version"), keys, "left")
-    winners = compared.where(f"({version} <= stored_version) IS NOT TRUE")
-    return derive(winners, **{version: f"coalesce({version}, stored_version)"}).drop("stored_version")
+def _unseen_versions(table: Table) -> Table:
+    """The versions that the table's rows do not show: of deleted rows, and of later rows with the same values."""
+    partitioning = Partitioning("home", table.home.sql) if table.home else table.partitioning
+    return Table(table.spark, f"{table.path}/unseen/{table.current().base}", partitioning)
+
+
+def _by_version(pairs: DataFrame, unseen: Table, keys: DataFrame, version: str) -> DataFrame:
+    """Call off the changes that come too late, and mark the versions that would otherwise be forgotten."""
+    highest = f"before.{version}"
+    if unseen.exists():
+        noted = matches(unseen, keys).groupBy(keys.columns).agg(*named(noted=f"max({version})"))
+        pairs, highest = pairs.join(noted, keys.columns, "left"), f"greatest({highest}, noted)"
+    pairs = derive(pairs, counts=f"is_deletion OR ({version} <= {highest}) IS NOT TRUE")
+    return derive(
+        pairs,
+        is_unseen=f"counts AND {version} IS NOT NULL AND is_deletion = is_change",
+        is_change="counts AND is_change",
+        **{version: f"greatest({version}, {highest})"},
+    )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from hexleaf.counters import Counters
 from hexleaf.jobs.lake import Lake
-from hexleaf.jobs.merging import MergeCounts, merge_into
+from hexleaf.jobs.merging import Merge, merge_into
 from hexleaf.operators.blocks import Rasters, sound_blocks
 from hexleaf.operators.catalog import ALL_SCENES, Selection
 from hexleaf.operators.silver import MEASUREMENT_KEY, SILVER_COLUMNS, silver_as_of
@@ -18,7 +19,7 @@ def adopt_loads(lake: Lake, loads: DataFrame) -> DataFrame:
 
 def stage_loads(lake: Lake, loads: DataFrame) -> DataFrame:
     """Stage measurements that were made elsewhere, for `merge_staged`."""
-    return _stage(lake, silver_as_of(loads))
+    return lake.staging.replace(_declared(silver_as_of(loads)))
 
 
 def compute(lake: Lake, zones: DataFrame, cells: DataFrame, selection: Selection = ALL_SCENES) -> DataFrame:
@@ -38,22 +39,31 @@ def stage_scenes(
     """Replace staging with the measurements of the scenes that have all four bands."""
     with lake.log.stage("silver_compute", selection.interval) as entry:
         scenes = work_list(selection.of(scenes_on_hand(manifest, rasters)))
-        rows = _stage(lake, measure_scenes(scenes, rasters, zones, cells))
-        entry.update(scenes=scenes.count, rows_out=rows.count(), staging_version=lake.staging.version().number)
+        counters = Counters(rows_out="count(*)")
+        rows = lake.staging.replace(_declared(measure_scenes(scenes, rasters, zones, cells)), counters=counters)
+        entry.update(counters.read(), scenes=scenes.count, staging_version=lake.staging.version().number)
     return rows
 
 
-def merge_staged(lake: Lake, staging_version: int | None = None) -> MergeCounts:
+def merge_staged(lake: Lake, staging_version: int | None = None) -> Merge:
     """Upsert staged measurements, by default the latest, into silver."""
     with lake.log.stage("silver_merge") as entry:
-        counts = merge_rows(lake, lake.staging.read(version=staging_version))
-        entry.update(counts._asdict(), silver_version=lake.silver.version().number)
-    return counts
+        merge = merge_rows(lake, lake.staging.read(version=staging_version))
+        entry.update(merge.counts._asdict(), rows_changed=merge.rows_changed)
+        entry["silver_version"] = lake.silver.version().number
+    return merge
 
 
-def merge_rows(lake: Lake, rows: DataFrame) -> MergeCounts:
-    """Upsert stored rows into silver. A load never undoes a later one, nor a measuring that followed a later one."""
-    return merge_into(lake.silver, _declared(rows), MEASUREMENT_KEY, version="load_no")
+def merge_rows(lake: Lake, rows: DataFrame, delete_where: str = "false") -> Merge:
+    """Upsert stored rows into silver, and put the keys that change the fact on its backlog.
+
+    A load never undoes a later one, nor a measuring that followed a later one.
+    """
+
+    def announce(changes: DataFrame) -> None:
+        lake.fact_backlog.add(changes.where("before.valid_count > 0 OR after.valid_count > 0").select(*MEASUREMENT_KEY))
+
+    return merge_into(lake.silver, _declared(rows), MEASUREMENT_KEY, "load_no", delete_where, announce)
 
 
 def replace_with_staged(lake: Lake) -> DataFrame:
@@ -66,15 +76,11 @@ def replace_with_staged(lake: Lake) -> DataFrame:
 
 def history(lake: Lake) -> DataFrame:
     """The logged merges and replacements of silver, newest first, each with the version that it left."""
-    fields = "ts string, stage string, silver_version int, rows_updated bigint, rows_inserted bigint"
+    fields = "ts string, stage string, silver_version int, rows_updated long, rows_inserted long, rows_changed long"
     entries = lake.log.lines().selectExpr("line_id", f"inline(array(from_json(line_text, '{fields}')))")
     return entries.where("silver_version IS NOT NULL").orderBy("line_id", ascending=False).drop("line_id")
 
 
-def _stage(lake: Lake, rows: DataFrame) -> DataFrame:
-    return lake.staging.replace(_declared(rows))
-
-
 def _declared(rows: DataFrame) -> DataFrame:
     """With silver's declared columns, so that no merge can change them by accident. Measured rows have no load."""
     return rows.to(StructType.fromDDL(SILVER_COLUMNS))

@@ -1,23 +1,23 @@
 """The warehouse: the stored models from staging to the answer, and SQL over them.
 
-An update costs what has changed, not what is stored. It redoes the months of changed scenes, the years of changed
-cells, the newest month of the log, and the grid's models only if the grid is new. Labels and ranks depend on all
-cells, and are made anew from two composite rows per cell.
+An update starts from the rows whose values changed. They decide which composites are renewed, and which months of the
+scene models are redone; without any, only the run log's model is written. Labels and ranks depend on all cells, so a
+changed composite has them made anew, from two rows per cell.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from hexleaf.functions.expressions import literal
-from hexleaf.jobs.increments import updating
+from hexleaf.functions.expressions import derive, literal, named
+from hexleaf.jobs.increments import made_from, outdated_partitions
 from hexleaf.jobs.lake import BY_MONTH, Lake
-from hexleaf.jobs.merging import matches, merge_into, replace_groups
+from hexleaf.jobs.merging import merge_into
 from hexleaf.operators import change, runs, star
 from hexleaf.operators.joins import Lookup
 from hexleaf.operators.silver import MEASUREMENT_KEY
-from hexleaf.scratch import staging
-from hexleaf.sources.tables import Table
+from hexleaf.scratch import checkpointed, staging
 
 MODELS = (
     "stg_measurements",
@@ -33,6 +33,8 @@ MODELS = (
     "ops_stage_runs",
 )
 
+_CELL_YEAR = ["cell_idx", "year"]
+
 
 def build_models(
     lake: Lake,
@@ -41,22 +43,22 @@ def build_models(
     earlier_log: DataFrame | None = None,
     full_refresh: bool = False,
     cutoff: date | None = None,
-    scenes: DataFrame | None = None,
+    changed_rows: bool = False,
 ) -> None:
     """Bring every model up to date with the lake's manifest, silver and log.
 
-    The fact takes the rows of the given `scenes` if there are any, and otherwise looks back as `update_fact` does.
+    With `changed_rows` the fact follows silver as in `refresh_fact`, and otherwise looks back as in `update_fact`.
     """
 
     def bring_fact() -> None:
-        if scenes is None or full_refresh or not lake.model("fact_measurement").exists():
-            update_fact(lake, full_refresh=full_refresh, cutoff=cutoff)
+        if changed_rows and not full_refresh:
+            refresh_fact(lake)
         else:
-            replace_groups(lake.model("fact_measurement"), star.fact_measurement(matches(lake.silver, scenes)), scenes)
+            update_fact(lake, full_refresh=full_refresh, cutoff=cutoff)
 
     def bring_answer() -> None:
         lake.together(bring_fact, lambda: update_grid_models(lake, cells, neighbours, full_refresh))
-        update_answer(lake, lake.model("fact_measurement"), full_refresh)
+        update_answer(lake)
 
     with lake.log.stage("models"):
         lake.together(
@@ -66,26 +68,40 @@ def build_models(
         )
 
 
+def refresh_fact(lake: Lake) -> None:
+    """Make the fact equal to a full refresh by redoing only the keys on its backlog, however old their rows are."""
+    backlog = lake.fact_backlog
+    if not backlog.covers(_fact_rules(lake)):
+        update_fact(lake, full_refresh=True)
+    elif backlog.table.version().folders:
+        keys = backlog.table.read().distinct()
+        now = star.fact_measurement(lake.silver.read(lake.silver.partitions_holding(keys)))
+        _merge_fact(lake, checkpointed(keys.join(now, MEASUREMENT_KEY, "left")), delete_where="valid_count IS NULL")
+        backlog.clear(_fact_rules(lake))
+
+
 def update_fact(
     lake: Lake, silver: DataFrame | None = None, full_refresh: bool = False, cutoff: date | None = None
 ) -> DataFrame:
     """Bring the fact up to date from silver rows, by default the lake's own, and return it.
 
     An incremental update only upserts rows from the cutoff onwards. So it misses older rows that came late or
-    were reprocessed, and keeps a row that has lost its last valid pixel. A full refresh mends both.
+    were reprocessed, and keeps a row that has lost its last valid pixel. A full refresh or `refresh_fact` mends both.
     """
     fact = lake.model("fact_measurement")
     cutoff = None if full_refresh or not fact.exists() else cutoff or lookback_cutoff(lake)
-    if cutoff is None:
-        rows = lake.silver.read() if silver is None else silver
-        return fact.replace(star.fact_measurement(rows), rebalance=silver is not None)
-    is_recent = f"observed_on >= {literal(cutoff)}"
-    if silver is None:
-        months = [month for month in lake.silver.version().folders if month >= f"{cutoff:%Y-%m}"]
-        merge_into(fact, star.fact_measurement(lake.silver.read(months).where(is_recent)), MEASUREMENT_KEY)
+    lake.fact_backlog.close()
+    if cutoff is None and silver is None:
+        fact.replace(star.fact_measurement(lake.silver.read()), rebalance=False)
+        lake.fact_backlog.clear(_fact_rules(lake))
+    elif cutoff is None:
+        fact.replace(star.fact_measurement(silver))
+    elif silver is None:
+        recent = lake.silver.read([month for month in lake.silver.version().folders if month >= f"{cutoff:%Y-%m}"])
+        _merge_fact(lake, star.fact_measurement(recent.where(f"observed_on >= {literal(cutoff)}")))
     else:
         with staging(lake.spark) as stage:
-            merge_into(fact, stage(star.fact_measurement(silver.where(is_recent))), MEASUREMENT_KEY)
+            _merge_fact(lake, stage(star.fact_measurement(silver.where(f"observed_on >= {literal(cutoff)}"))))
     return fact.read()
 
 
@@ -102,42 +118,53 @@ def lookback_cutoff(lake: Lake) -> date | None:
 def update_grid_models(lake: Lake, cells: DataFrame, neighbours: DataFrame, afresh: bool = False) -> None:
     """Store the cells, their dimension and their neighbours, unless the cells are those that were stored last."""
     checksum = tuple(cells.selectExpr("count(*)", "bit_xor(xxhash64(*))").first())
-    regions = lake.model("dim_region")
-    with updating(regions, [], f"{lake.settings.model_rules} {checksum}", afresh) as changes:
-        if changes is None:
-            lake.together(
-                lambda: regions.replace(star.dim_region(lake.model("stg_cells").replace(cells), lake.settings)),
-                lambda: lake.model("stg_neighbours").replace(neighbours),
-            )
-
-
-def update_answer(lake: Lake, measurements: Table, afresh: bool = False) -> None:
-    """Bring the composites and the change table up to date with the fact or with silver."""
-    settings, composite = lake.settings, lake.model("cell_year_composite")
-    regions, pairs = lake.model("dim_region").read(), lake.model("stg_neighbours").read()
-
-    def composites_of(rows: DataFrame) -> DataFrame:
-        return change.cell_year_composite(star.clear_observations(rows, settings), regions)
-
-    rules = f"{settings.model_rules} {lake.model('dim_region').version().number}"
-    with updating(composite, [measurements], rules, afresh) as changes:
-        if changes is None:
-            composite.replace(composites_of(measurements.read()))
-            years = settings.years
-        else:
-            touched = Lookup(changes[0].selectExpr("cell_idx", "year(observed_on) AS year").distinct())
-            years, first, last = touched.rows.selectExpr("collect_set(year)", "min(cell_idx)", "max(cell_idx)").first()
-            rows = measurements.read([f"{year:04d}-{month:02d}" for year in years for month in range(1, 13)])
-            rows = rows.where(f"cell_idx BETWEEN {literal(first)} AND {literal(last)}")
-            rows = rows.selectExpr("*", "year(observed_on) AS year")
-            renewed = composites_of(touched.restrict(rows, "cell_idx", "year", salt_by=["scene_id"]))
-            replace_groups(composite, renewed, touched.rows)
-        if set(years) & set(settings.years):
-            store_change(lake, change.label_changes(composite.read(map(str, settings.years)), regions, pairs, settings))
+    regions, note = lake.model("dim_region"), made_from(rules=f"{lake.settings.model_rules} {checksum}")
+    if afresh or regions.note() != note:
+        staged, _ = lake.together(
+            lambda: lake.model("stg_cells").replace(cells), lambda: lake.model("stg_neighbours").replace(neighbours)
+        )
+        regions.replace(star.dim_region(staged, lake.settings), note=note)
+
+
+def update_answer(lake: Lake) -> None:
+    """Bring the composites up to date with the fact, and the change table too if one of its two years has changed."""
+    update_composites(lake)
+    settings, composite, rules = lake.settings, lake.model("cell_year_composite"), _composite_rules(lake)
+    years = [str(year) for year in settings.years]
+    outdated = outdated_partitions(lake.model("vegetation_change"), composite, rules)
+    if outdated is None or set(outdated) & set(years):
+        regions, pairs = lake.model("dim_region").read(), lake.model("stg_neighbours").read()
+        changes = change.label_changes(composite.read(years), regions, pairs, settings)
+        store_change(lake, changes, made_from(composite, rules=rules))
+
+
+def update_composites(lake: Lake) -> DataFrame:
+    """Renew the composites of the land cells and years in which a usable observation has changed, and list them.
+
+    Each comes with the observations that entered, left or were altered, its median before, and its figures now, which
+    are null if it has vanished. Under new rules or cells, or after a full refresh, all are built and none is listed.
+    """
+    composite, backlog, rules = lake.model("cell_year_composite"), lake.composite_backlog, _composite_rules(lake)
+    regions = lake.model("dim_region").read()
+    if not backlog.covers(rules):
+        composite.replace(_composites_of(lake, lake.model("fact_measurement").read(), regions))
+        backlog.clear(rules, composite=composite.version().number)
+    noted = backlog.table.version()
+    waiting = backlog.table.read().join(star.land_cells(regions), "cell_idx", "left_semi")
+    before = composite.read(version=noted.note["composite"])
+    if noted.folders:
+        _renew_composites(lake, waiting, regions)
+        backlog.clear(rules, composite=composite.version().number)
+    counts = named(
+        n_entered="count_if(NOT was_clear)", n_left="count_if(NOT is_clear)", n_altered="count_if(was_clear = is_clear)"
+    )
+    renewed = waiting.drop("month").distinct().groupBy(*_CELL_YEAR).agg(*counts)
+    medians = before.selectExpr(*_CELL_YEAR, "ndvi_summer_median AS median_before")
+    return renewed.join(medians, _CELL_YEAR, "left").join(composite.read(), _CELL_YEAR, "left")
 
 
-def store_change(lake: Lake, changes: DataFrame) -> DataFrame:
-    return lake.model("vegetation_change").replace(change.rank_losses(changes))
+def store_change(lake: Lake, changes: DataFrame, note: dict | None = None) -> DataFrame:
+    return lake.model("vegetation_change").replace(change.rank_losses(changes), note=note)
 
 
 def store_stage_runs(lake: Lake, log_lines: DataFrame, months: list[str] | None = None) -> DataFrame:
@@ -151,9 +178,9 @@ def store_stage_runs(lake: Lake, log_lines: DataFrame, months: list[str] | None
     return stored
 
 
-def read_models(lake: Lake) -> dict[str, DataFrame]:
+def read_models(lake: Lake, names: Sequence[str] = MODELS) -> dict[str, DataFrame]:
     """The models that have been stored, by name."""
-    tables = {name: lake.model(name) for name in MODELS}
+    tables = {name: lake.model(name) for name in names}
     return {name: table.read().drop("load_no") for name, table in tables.items() if table.exists()}
 
 
@@ -164,20 +191,70 @@ def sql(lake: Lake, query: str) -> DataFrame:
     return lake.spark.sql(query)
 
 
+def _fact_rules(lake: Lake) -> str:
+    return f"{lake.silver.version().base} {lake.model('fact_measurement').current().base}"
+
+
+def _composite_rules(lake: Lake) -> str:
+    regions, fact = lake.model("dim_region").version(), lake.model("fact_measurement").version()
+    return f"{lake.settings.model_rules} {regions.number} {fact.base}"
+
+
+def _merge_fact(lake: Lake, rows: DataFrame, delete_where: str = "false") -> None:
+    def announce(changes: DataFrame) -> None:
+        lake.composite_backlog.add(star.changed_observations(changes, lake.settings))
+
+    merge_into(lake.model("fact_measurement"), rows, MEASUREMENT_KEY, delete_where=delete_where, announce=announce)
+
+
+def _composites_of(lake: Lake, fact: DataFrame, regions: DataFrame) -> DataFrame:
+    return change.cell_year_composite(star.clear_observations(fact, lake.settings), regions)
+
+
+def _renew_composites(lake: Lake, waiting: DataFrame, regions: DataFrame) -> None:
+    """The figures come from the months of the season. Other months only tell whether a composite exists at all."""
+    # A bit for the month of each observation that is usable now, and all bits where one has left.
+    touched = Lookup(
+        waiting.groupBy(*_CELL_YEAR).agg(*named(months="bit_or(if(is_clear, shiftleft(1, month), -1))")),
+        years="collect_set(year)",
+        marked="bit_or(months)",
+        first="min(cell_idx)",
+        last="max(cell_idx)",
+    )
+    if not touched.count:
+        return
+    years, marked, first, last = touched.figures.values()
+    months = [month for month in range(1, 13) if marked >> month & 1 or month in lake.settings.season_months]
+    rows = lake.model("fact_measurement").read([f"{year:04d}-{month:02d}" for year in years for month in months])
+    rows = derive(rows.where(f"cell_idx BETWEEN {first} AND {last}"), year="year(observed_on)")
+    renewed = _composites_of(lake, touched.restrict(rows, *_CELL_YEAR, salt_by=["scene_id"]), regions)
+    renewed = checkpointed(touched.rows.select(*_CELL_YEAR).join(renewed, _CELL_YEAR, "left"))
+    merge_into(lake.model("cell_year_composite"), renewed, _CELL_YEAR, delete_where="n_season_obs IS NULL")
+
+
 def _update_scene_models(lake: Lake, afresh: bool) -> None:
     """The scene and date dimensions, from each scene's pixel counts, which are kept so that silver is summed once."""
-    settings, totals, dimension = lake.settings, lake.table("scene_totals", BY_MONTH), lake.model("dim_scene")
-    with updating(totals, [lake.silver], "", afresh) as changes:
-        months = changes and totals.partitions_of(changes[0])
-        measured = totals.replace(star.scene_totals(lake.silver.read(months)), months)
+    settings, rules, totals = lake.settings, lake.settings.model_rules, lake.table("scene_totals", BY_MONTH)
+    scenes, days = lake.model("dim_scene"), lake.model("dim_date")
+    if (months := None if afresh else outdated_partitions(totals, lake.silver)) != []:
+        totals.replace(star.scene_totals(lake.silver.read(months)), months, note=made_from(lake.silver))
 
     def update_scenes() -> None:
-        with updating(dimension, [lake.manifest, totals], settings.model_rules, afresh) as changes:
-            months = changes and dimension.partitions_of(DataFrame.unionByName(*changes, allowMissingColumns=True))
-            lake.model("stg_scenes").replace(star.stg_scenes(lake.manifest.read(months)), months, rebalance=False)
-            dimension.replace(star.dim_scene(lake.model("stg_scenes").read(months), measured, settings), months)
-
-    lake.together(update_scenes, lambda: lake.model("dim_date").replace(star.dim_date(measured, settings)))
+        months = None if afresh else outdated_partitions(scenes, lake.manifest, rules)
+        if months is not None and (summed := outdated_partitions(scenes, totals, rules)):
+            then_and_now = totals.read(summed, scenes.note()[totals.name]).union(totals.read(summed))
+            months = sorted({*months, *scenes.partitions_of(then_and_now)})
+        if months != []:
+            staged = star.stg_scenes(lake.manifest.read(months))
+            lake.model("stg_scenes").replace(staged, months, rebalance=False)
+            note = made_from(lake.manifest, totals, rules=rules)
+            scenes.replace(star.dim_scene(staged, totals.read(), settings), months, note=note)
+
+    def update_days() -> None:
+        if days.note() != (note := made_from(totals, rules=rules)):
+            days.replace(star.dim_date(totals.read(), settings), note=note)
+
+    lake.together(update_scenes, update_days)
 
 
 def _update_stage_runs(lake: Lake, earlier_log: DataFrame | None, afresh: bool) -> None:

@@ -11,8 +11,9 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame
 
 from hexleaf.functions.expressions import derive, literal, named, one_of
+from hexleaf.functions.keys import scene_tile
 from hexleaf.functions.spectral import BANDS
-from hexleaf.operators.joins import Lookup, spread
+from hexleaf.operators.joins import Lookup, spread, task_count
 
 BLOCK_COLUMNS = "block_row int, block_col int, height int, width int, pixels array<int>"
 BAND_BLOCKS = f"scene_id string, band string, {BLOCK_COLUMNS}"
@@ -22,6 +23,25 @@ POSITION = ["block_row", "block_col"]
 BLOCK_KEY = [*RASTER, *POSITION]
 CONTENT = ["height", "width", "pixels"]
 
+# The scenes of a tile are dealt over this many stacks, so that even one position of the busiest tile is split.
+STACKS_PER_TILE = 16
+PLACE = ["stack", *POSITION]
+# All bands of a block in one row. A band has a fault if that part of its file could not be decoded.
+ALIGNED_BLOCKS = "scene_id string, stack bigint, block_row int, block_col int, " + ", ".join(
+    f"{name}_height int, {name}_width int, {name}_pixels array<int>, {name}_fault string" for name in BANDS.values()
+)
+
+
+class Aligned(NamedTuple):
+    """Rows of `align_bands`, dealt over `tasks` by their `PLACE`, and the work list that they were read for.
+
+    The blocks that belong to a scene are those with its `edition`. There may be others among them.
+    """
+
+    blocks: DataFrame
+    scenes: DataFrame
+    tasks: int
+
 
 class Rasters(Protocol):
     """The bands of scenes, wherever they are kept."""
@@ -29,8 +49,8 @@ class Rasters(Protocol):
     def scenes_with(self, bands: Sequence[str]) -> DataFrame:
         """The ids of the scenes that have pixels of each of these bands."""
 
-    def aligned(self, scenes: Lookup, bands: Mapping[str, str]) -> DataFrame:
-        """Rows as of `align_bands` for the scenes of a work list, with its `scene_no` and `tile`."""
+    def aligned(self, scenes: Lookup, bands: Mapping[str, str]) -> Aligned:
+        """The blocks of the scenes in a work list, from a single scan."""
 
 
 class BandBlocks(NamedTuple):
@@ -41,8 +61,20 @@ class BandBlocks(NamedTuple):
     def scenes_with(self, bands: Sequence[str]) -> DataFrame:
         return scenes_with_bands(self.blocks, bands)
 
-    def aligned(self, scenes: Lookup, bands: Mapping[str, str]) -> DataFrame:
-        return align_bands(scenes.attach(self.blocks, "scene_id"), bands, keep=["scene_no", "tile"])
+    def aligned(self, scenes: Lookup, bands: Mapping[str, str]) -> Aligned:
+        blocks = scenes.restrict(self.blocks, "scene_id") if scenes.fits else self.blocks
+        tasks = task_count(blocks)
+        aligned = align_bands(deal_by_place(blocks, tasks), bands, keep=["stack"])
+        return Aligned(*(derive(rows, edition="scene_id") for rows in (aligned, scenes.rows)), tasks)
+
+
+def with_stack(scenes: DataFrame) -> DataFrame:
+    return derive(scenes, stack=f"xxhash64({scene_tile('scene_id')}, pmod(hash(scene_id), {STACKS_PER_TILE}))")
+
+
+def deal_by_place(rows: DataFrame, tasks: int) -> DataFrame:
+    """Blocks that lie on the same ground go to the same task, which is where a bucketed table puts them too."""
+    return with_stack(rows).repartition(tasks, *PLACE)
 
 
 def defect(size: int) -> str:

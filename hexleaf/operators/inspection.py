@@ -16,6 +16,7 @@ from hexleaf.operators.blocks import (
     extent,
     present_positions,
     scenes_with_bands,
+    sound_blocks,
 )
 from hexleaf.operators.joins import Lookup
 from hexleaf.operators.resample import IS_FINE_BAND, halve_blocks, join_parts, parts_on_tile_grid, raster_extents
@@ -141,17 +142,7 @@ def zero_report(blocks: DataFrame, size: int) -> DataFrame:
 
 def bronze_drift(source: DataFrame, bronze: DataFrame, size: int) -> DataFrame:
     """Compare each landed band with what landing it again would give. Absent pixels count as nodata."""
-    shared = Lookup(bronze.select(*RASTER).distinct().join(source.select(*RASTER).distinct(), RASTER))
-    halved = checkpointed(halve_blocks(shared.restrict(source, *RASTER), IS_FINE_BAND))
-    versions = {
-        "landed": shared.restrict(bronze, *RASTER),
-        "offered": join_parts(parts_on_tile_grid(halved, raster_extents(halved, size), size), size),
-    }
-    landed, offered = (derive(rows, name="band", band=literal(version)) for version, rows in versions.items())
-    layers = {version: version for version in versions}
-    aligned = align_bands(landed.unionByName(offered), layers, keep=["name"])
-    pixels = present_positions(aligned, layers).selectExpr("scene_id", "name AS band", *band_values(layers))
-    return pixels.groupBy(*RASTER).agg(
+    return _landed_and_offered(source, bronze, size).groupBy(*RASTER).agg(
         *named(
             landed_pixels="count_if(landed != 0)",
             offered_pixels="count_if(offered != 0)",
@@ -161,7 +152,31 @@ def bronze_drift(source: DataFrame, bronze: DataFrame, size: int) -> DataFrame:
     )
 
 
+def outdated_bands(
+    source: DataFrame, bronze: DataFrame, manifest: DataFrame, georefs: DataFrame, size: int
+) -> DataFrame:
+    """The landed (scene_id, band) for which the provider now has other or more pixels, in a raster without gaps."""
+    whole = Lookup(describe_rasters(source, source.limit(0), manifest, georefs, size).where("is_whole").select(*RASTER))
+    pixels = _landed_and_offered(whole.restrict(sound_blocks(source, size), *RASTER), bronze, size)
+    return pixels.where("is_offered AND (NOT is_landed OR landed != offered)").select(*RASTER).distinct()
+
+
 def pixel_totals(blocks: DataFrame, key: str) -> DataFrame:
     """The number and sum of the non-zero pixels under each key: a checksum for distinct blocks."""
     pixels = blocks.selectExpr(key, "explode(pixels) AS value").groupBy(key)
     return pixels.agg(*named(nonzero_pixels="count_if(value != 0)", pixel_sum="coalesce(sum(value), 0)"))
+
+
+def _landed_and_offered(source: DataFrame, bronze: DataFrame, size: int) -> DataFrame:
+    """Each pixel of the bands that both have, with its two values and whether each is there at all."""
+    shared = Lookup(bronze.select(*RASTER).distinct().join(source.select(*RASTER).distinct(), RASTER))
+    halved = checkpointed(halve_blocks(shared.restrict(source, *RASTER), IS_FINE_BAND))
+    versions = {
+        "landed": shared.restrict(bronze, *RASTER),
+        "offered": join_parts(parts_on_tile_grid(halved, raster_extents(halved, size), size), size),
+    }
+    landed, offered = (derive(rows, name="band", band=literal(version)) for version, rows in versions.items())
+    layers = {version: version for version in versions}
+    aligned = align_bands(landed.unionByName(offered), layers, keep=["name"])
+    flags = (f"(r < {name}_height AND c < {name}_width) IS TRUE AS is_{name}" for name in layers)
+    return present_positions(aligned, layers).selectExpr("scene_id", "name AS band", *band_values(layers), *flags)

@@ -18,14 +18,19 @@ def band_uploads(listing: DataFrame) -> DataFrame:
     )
 
 
-def scene_landings(listing: DataFrame) -> DataFrame:
-    """How many bands of each scene have landed, and when. On a stream, the state is four times per scene.
+def first_uploads(uploads: DataFrame) -> DataFrame:
+    """Of rows of `band_uploads`, the earliest for each band."""
+    return uploads.groupBy("scene_id", "band").agg(*named(modified_at="min(modified_at)"))
+
+
+def scene_landings(uploads: DataFrame) -> DataFrame:
+    """From rows of `band_uploads`, how many bands of each scene have landed, and when.
 
     Bands are written in parallel, so no single one marks a scene as complete: all four must be there.
     """
-    first_uploads = {band: f"min(if(band = '{band}', modified_at, NULL))" for band in BANDS}
+    earliest = {band: f"min(if(band = '{band}', modified_at, NULL))" for band in BANDS}
     times = ", ".join(BANDS)
-    landed = band_uploads(listing).groupBy("scene_id").agg(*named(**first_uploads))
+    landed = uploads.groupBy("scene_id").agg(*named(**earliest))
     return landed.selectExpr(
         "scene_id",
         f"{' + '.join(f'int({band} IS NOT NULL)' for band in BANDS)} AS n_bands",
@@ -37,7 +42,7 @@ def scene_landings(listing: DataFrame) -> DataFrame:
 
 def ready_scenes(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     """The complete manifest scenes, numbered within each tile in the order in which they were captured."""
-    complete = scene_landings(listing).where("is_complete")
+    complete = scene_landings(band_uploads(listing)).where("is_complete")
     ready = manifest.join(complete, "scene_id", "left_semi").select("scene_id", "tile", "captured_at")
     queued = running_totals(checkpointed(ready), ["tile"], CAPTURE_DAY, ["captured_at", "scene_id"], queue_no="1")
     return queued.select("scene_id", "tile", "captured_at", "queue_no")
@@ -59,7 +64,7 @@ def scene_latency(manifest: DataFrame, items: DataFrame, listing: DataFrame, loa
     catalogued = items.groupBy("scene_id").agg(*named(indexed_at="min(indexed_at)"))
     measured = loads.groupBy("scene_id").agg(*named(loaded_at="min(loaded_at)"))
     events = manifest
-    for step in (catalogued, scene_landings(listing), measured):
+    for step in (catalogued, scene_landings(band_uploads(listing)), measured):
         events = events.join(step, "scene_id", "left")
     return events.selectExpr(
         "scene_id",

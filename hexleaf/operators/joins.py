@@ -1,12 +1,11 @@
 """Joins that stay parallel when one tile or scene holds much of the data."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexleaf.functions.expressions import derive, literal, named
+from hexleaf.counters import Counters
 from hexleaf.scratch import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.hexleaf.broadcastLimitBytes"
@@ -50,21 +49,13 @@ class Lookup:
     join; beyond that the join is salted.
     """
 
-    def __init__(self, rows: DataFrame, stored_bytes: int | None = None) -> None:
-        """Pass `stored_bytes`, or a bound on it, for rows that are stored and measured already."""
-        self.rows, self._bytes = rows, stored_bytes
-        if stored_bytes is None:
-            self.rows = checkpointed(rows)
-            self.count, self._bytes = self.rows.selectExpr("count(*)", f"coalesce(sum({_row_bytes(rows)}), 0)").first()
-        self._fits = self._bytes <= _broadcast_limit(rows)
-
-    @cached_property
-    def count(self) -> int:
-        return self.rows.count()
-
-    def part(self, condition: str) -> "Lookup":
-        rows = self.rows.where(condition)
-        return Lookup(rows, self._bytes if self._fits else None)
+    def __init__(self, rows: DataFrame, /, **figures: str) -> None:
+        """Any further aggregates are taken in the same job, and kept as `figures`."""
+        counters = Counters(n_rows="count(*)", n_bytes=f"coalesce(sum({_row_bytes(rows)}), 0)", **figures)
+        self.rows = checkpointed(counters.watch(rows))
+        self.figures = counters.read()
+        self.count, self.bytes = self.figures.pop("n_rows"), self.figures.pop("n_bytes")
+        self.fits = self.bytes <= _broadcast_limit(rows)
 
     def attach(
         self, rows: DataFrame, *keys: str, salt_by: Sequence[str] = _BLOCK_POSITION, how: str = "inner"
@@ -79,25 +70,11 @@ class Lookup:
     def _join(
         self, rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: Sequence[str], how: str
     ) -> DataFrame:
-        if self._fits:
+        if self.fits:
             return rows.join(F.broadcast(other), list(keys), how)
         return salted_join(rows, other.distinct(), keys, salt_by, how)
 
 
-def broadcast_groups(stored: DataFrame, key: str) -> list[tuple[str, Lookup]]:
-    """Cut stored rows into ranges of a key that are small enough to broadcast: each one's condition and rows.
-
-    There is at least one range. A single key that is too large makes a Lookup that joins without a broadcast.
-    """
-    sizes = stored.groupBy(key).agg(*named(bytes=f"sum({_row_bytes(stored)})"))
-    # The window sees one row per key, and the keys are tiles.
-    before = f"sum(bytes) OVER (ORDER BY {key}) - bytes"
-    groups = derive(sizes, number=f"({before}) div {max(_broadcast_limit(stored) // 2, 1)}").groupBy("number")
-    ranges = groups.agg(*named(low=f"min({key})", high=f"max({key})", bytes="sum(bytes)")).collect()
-    sized = [(f"{key} BETWEEN {literal(group.low)} AND {literal(group.high)}", group.bytes) for group in ranges]
-    return [(condition, Lookup(stored.where(condition), size)) for condition, size in sized or [("false", 0)]]
-
-
 def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from hexleaf.counters import Counters
 from hexleaf.functions.expressions import derive, literal, named
 from hexleaf.functions.numbers import quantile
 from hexleaf.operators.joins import Lookup
@@ -105,14 +106,15 @@ def summarise_many(rows: DataFrame, keys: Sequence[str], /, **figures: str | Qua
     `spark.hexleaf.hotKeyRows` of them. Only if a group got that far are the rows read again, and all rows of that
     group cut into buckets. Keys are not null.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    limit = hot_key_rows(rows)
     quantiles = {name: figure for name, figure in figures.items() if isinstance(figure, Quantile)}
     in_memory = figures | {name: quantile(*figure) for name, figure in quantiles.items()}
     placed = derive(rows, place=f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {keys[0]})")
     groups = placed.where(f"place <= {limit}").groupBy(*keys).agg(*named(**in_memory, is_hot=f"count(*) = {limit}"))
-    groups = checkpointed(groups)
+    counters = Counters(hot="count_if(is_hot)")
+    groups = checkpointed(counters.watch(groups))
     small, hot = groups.where("NOT is_hot").drop("is_hot"), groups.where("is_hot").select(*keys)
-    if not hot.count():
+    if not counters.read()["hot"]:
         return small
     hot_rows = checkpointed(Lookup(hot).restrict(rows, *keys, salt_by=rows.columns))
     large = hot_rows.groupBy(*keys).agg(*named(**{name: figures[name] for name in figures if name not in quantiles}))
@@ -121,6 +123,11 @@ def summarise_many(rows: DataFrame, keys: Sequence[str], /, **figures: str | Qua
     return small.unionByName(large)
 
 
+def hot_key_rows(rows: DataFrame) -> int:
+    """How many rows of one group may be sorted in memory."""
+    return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def with_overall(rows: DataFrame, key: str) -> DataFrame:
     """Every row twice, once with '*' as its key, so that one aggregation also yields the grand total."""
     return derive(rows, **{key: f"explode(array({key}, {literal(OVERALL)}))"})

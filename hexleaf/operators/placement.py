@@ -18,21 +18,24 @@ def with_expected(files: DataFrame, georefs: DataFrame) -> DataFrame:
     return files.join(georefs.selectExpr("tile", f"struct({', '.join(GEOREFERENCE)}) AS expected"), "tile")
 
 
+def with_landed(headers: DataFrame) -> DataFrame:
+    """Add to headers with a `band` the georeference with which it would have `landed`."""
+    terms = (f"{finite(name)} * {1 if name in _ORIGIN else '_factor'} AS {name}" for name in AFFINE)
+    sides = (f"int({side} div _factor) AS {side}" for side in ("height", "width"))
+    return derive(headers, _factor=f"if({IS_FINE_BAND}, 2, 1)", landed=f"struct(epsg, {', '.join([*terms, *sides])})")
+
+
 def with_status(headers: DataFrame) -> DataFrame:
-    """Add to headers with a `band` and `expected` the georeference that the band would have `landed`, and a `status`.
+    """`with_landed`, and a `status` that compares it with what is `expected`.
 
     The status is the first of 'unreadable', 'wrong_crs', 'misplaced' and 'wrong_shape' that applies, or else 'ok'.
     """
-    terms = (f"{finite(name)} * {1 if name in _ORIGIN else '_factor'} AS {name}" for name in AFFINE)
-    sides = (f"int({side} div _factor) AS {side}" for side in ("height", "width"))
     differences = (
         f"abs(landed.{name} - expected.{name}) > {_TOLERANCE} OR isnull(landed.{name}) > isnull(expected.{name})"
         for name in AFFINE
     )
     return derive(
-        headers,
-        _factor=f"if({IS_FINE_BAND}, 2, 1)",
-        landed=f"struct(epsg, {', '.join([*terms, *sides])})",
+        with_landed(headers),
         status=f"""CASE WHEN fault IS NOT NULL THEN 'unreadable'
                         WHEN landed.epsg IS DISTINCT FROM expected.epsg THEN 'wrong_crs'
                         WHEN {" OR ".join(differences)} THEN 'misplaced'

@@ -1,7 +1,7 @@
 """Data checks. A check is a query for the rows that break a rule, and passes when there are none."""
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC
 from functools import reduce
@@ -12,19 +12,30 @@ from hexleaf.config import DEFAULTS, Settings
 from hexleaf.functions.expressions import derive, literal, named, one_of
 from hexleaf.functions.numbers import settled
 from hexleaf.functions.times import within
+from hexleaf.operators import tallies
 from hexleaf.operators.joins import Lookup, salted_join
 from hexleaf.operators.silver import MEASUREMENT_KEY
 
 Models = Mapping[str, DataFrame]
 
+OBSERVED_CELLS = {"observed_cells": "observed_count > 0"}
+
 
 @dataclass(frozen=True)
 class Check:
+    """`reads` names its models. `merged` finds its `failures` where tallies stand in for the measurements."""
+
     kind: str
     target: str
+    reads: Sequence[str]
     violations: Callable[[Models], DataFrame]
+    merged: Callable[[Models], DataFrame] | None = None
     severity: str = "error"
 
+    @property
+    def name(self) -> str:
+        return f"{self.kind}_{self.target.replace('.', '_')}"
+
 
 @dataclass(frozen=True)
 class RowsWhere:
@@ -38,53 +49,70 @@ class RowsWhere:
 
 
 def not_null(model: str, column: str) -> Check:
-    return Check("not_null", f"{model}.{column}", RowsWhere(model, f"{column} IS NULL"))
+    return Check("not_null", f"{model}.{column}", [model], RowsWhere(model, f"{column} IS NULL"))
 
 
 def in_range(model: str, column: str, low: float, high: float) -> Check:
     outside = f"{column} NOT BETWEEN {literal(low)} AND {literal(high)}"
-    return Check("range", f"{model}.{column}", RowsWhere(model, outside))
+    return Check("range", f"{model}.{column}", [model], RowsWhere(model, outside))
 
 
 def accepted_values(model: str, column: str, values: Sequence[str]) -> Check:
-    return Check("accepted_values", f"{model}.{column}", RowsWhere(model, f"NOT {one_of(column, values)}"))
+    return Check("accepted_values", f"{model}.{column}", [model], RowsWhere(model, f"NOT {one_of(column, values)}"))
 
 
 def unique(model: str, column: str) -> Check:
     def violations(models: Models) -> DataFrame:
         return repeated_keys(models[model].where(f"{column} IS NOT NULL"), [column])
 
-    return Check("unique", f"{model}.{column}", violations)
+    return Check("unique", f"{model}.{column}", [model], violations)
 
 
 def unique_combination(model: str, *columns: str) -> Check:
-    return Check("unique_combination", model, lambda models: repeated_keys(models[model], columns))
+    merged = (lambda models: tallies.repeated_cells(models[model])) if list(columns) == MEASUREMENT_KEY else None
+    return Check("unique_combination", model, [model], lambda models: repeated_keys(models[model], columns), merged)
 
 
 def relationship(model: str, column: str, parent: str, parent_column: str) -> Check:
+    def known(models: Models) -> DataFrame:
+        return models[parent].selectExpr(f"{parent_column} AS {column}")
+
     def violations(models: Models) -> DataFrame:
-        known = models[parent].selectExpr(f"{parent_column} AS {column}")
-        return models[model].where(f"{column} IS NOT NULL").join(known, column, "left_anti")
+        return models[model].where(f"{column} IS NOT NULL").join(known(models), column, "left_anti")
+
+    def merged(models: Models) -> DataFrame:
+        return tallies.unknown_values(models[model], known(models))
 
-    return Check("relationship", f"{model}.{column}", violations)
+    return Check("relationship", f"{model}.{column}", [model, parent], violations, merged)
 
 
-def report(checks: Sequence[Check], models: Models) -> DataFrame:
-    """One row per check with its failures, and as status 'pass' or else its severity."""
+def row_conditions(checks: Sequence[Check], model: str) -> dict[str, str]:
+    """By the name of its check, each condition that a single row of a model can meet."""
+    on_rows = (check for check in checks if isinstance(check.violations, RowsWhere) and model in check.reads)
+    return {check.name: check.violations.condition for check in on_rows}
 
-    def line(check: Check, failures: str) -> str:
-        kind, target, severity = map(literal, (check.kind, check.target, check.severity))
-        return f"struct({kind} AS check_kind, {target} AS target, {severity} AS severity, {failures} AS failures)"
 
-    counts, lines_by_model = [], defaultdict(list)
-    for check in checks:
+def report(checks: Sequence[Check], models: Models, tallied: Collection[str] = ()) -> DataFrame:
+    """One row per check with its failures, and as status 'pass' or else its severity.
+
+    The models named in `tallied` are given as their tallies, with a count for each of their `row_conditions`.
+    """
+    listed = (f"struct({', '.join(map(literal, (one.kind, one.target, one.severity)))})" for one in checks)
+    spark = next(iter(models.values())).sparkSession
+    parts, counts_by_model = [spark.range(len(checks), numPartitions=1).selectExpr("id", "0L")], defaultdict(list)
+    for number, check in enumerate(checks):
+        is_tallied = any(name in tallied for name in check.reads)
         if isinstance(check.violations, RowsWhere):
-            lines_by_model[check.violations.model].append(line(check, f"count_if({check.violations.condition})"))
+            failures = check.name if is_tallied else f"bigint({check.violations.condition})"
+            counts_by_model[check.violations.model].append(f"{number}L, {failures}")
+        elif is_tallied:
+            parts.append(check.merged(models).selectExpr(f"{number}L", "bigint(failures)"))
         else:
-            counts.append(check.violations(models).selectExpr(f"array({line(check, 'count(*)')}) AS lines"))
-    counts += [models[name].selectExpr(f"array({', '.join(lines)}) AS lines") for name, lines in lines_by_model.items()]
-    results = reduce(DataFrame.union, counts).selectExpr("inline(lines)")
-    return derive(results, status="if(failures = 0, 'pass', severity)")
+            parts.append(check.violations(models).selectExpr(f"{number}L", "1L"))
+    parts += [models[name].selectExpr(f"stack({len(n)}, {', '.join(n)})") for name, n in counts_by_model.items()]
+    totals = reduce(DataFrame.union, parts).toDF("number", "n").groupBy("number").agg(*named(failures="sum(n)"))
+    named_by = f"inline(array(array({', '.join(listed)})[int(number)])) AS (check_kind, target, severity)"
+    return derive(totals.selectExpr(named_by, "failures"), status="if(failures = 0, 'pass', severity)")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -106,6 +134,12 @@ def fact_violations(
     fact: DataFrame, cells: DataFrame, manifest: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One row for each fact row and each rule that it breaks, so that the row can be traced and repaired."""
+    broken = broken_rows(fact, cells, manifest, settings)
+    return broken.selectExpr(*MEASUREMENT_KEY, "explode(violations) AS violation", "tile", "observed_on")
+
+
+def broken_rows(fact: DataFrame, cells: DataFrame, manifest: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows that break a null, range or relationship rule, whole, with the names of those as `violations`."""
     rules = {
         "ndvi_null": "ndvi_mean IS NULL",
         "ndvi_range": "ndvi_mean NOT BETWEEN -1 AND 1",
@@ -121,8 +155,7 @@ def fact_violations(
         scenes.attach(fact, "scene_id", salt_by=["cell_idx"], how="left")
         .join(cells.selectExpr("cell_idx", "true AS is_known_cell"), "cell_idx", "left")
         .where(" OR ".join(rules.values()))
-        .selectExpr("scene_id", "cell_idx", f"explode(array({broken})) AS violation", "tile", "observed_on")
-        .where("violation IS NOT NULL")
+        .selectExpr(*fact.columns, f"array_compact(array({broken})) AS violations")
     )
 
 
@@ -162,8 +195,12 @@ def stale_tiles(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def thin_full_scenes(
     scenes: DataFrame, silver: DataFrame, regions: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Scenes that count as covering their tile but reach too few of its cells, as after a load that broke off."""
-    observed = silver.groupBy("scene_id").agg(*named(observed_cells="count_if(observed_count > 0)"))
+    """Scenes that count as covering their tile but reach too few of its cells, as after a load that broke off.
+
+    Tallies that count `OBSERVED_CELLS` can stand in for silver.
+    """
+    cells = "sum(observed_cells)" if "observed_cells" in silver.columns else "count_if(observed_count > 0)"
+    observed = silver.groupBy("scene_id").agg(*named(observed_cells=cells))
     tiles = regions.where("in_tile").groupBy("tile").agg(*named(tile_cells="count(*)"))
     full = salted_join(scenes.where("is_full_tile").join(observed, "scene_id"), tiles, ["tile"], ["scene_id"])
     thin = full.where(f"100 * observed_cells < {settings.min_observed_cells_pct} * tile_cells")

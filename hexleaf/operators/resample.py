@@ -1,5 +1,7 @@
 """Rasters at a lower resolution. Each block shrinks where it is read, before anything is shuffled."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -81,11 +83,11 @@ def as_whole_parts(blocks: DataFrame) -> DataFrame:
     return blocks.selectExpr(*BLOCK_KEY, *CONTENT, "0 AS down", "0 AS across")
 
 
-def join_parts(parts: DataFrame, size: int) -> DataFrame:
+def join_parts(parts: DataFrame, size: int, keep: Sequence[str] = ()) -> DataFrame:
     """Put the parts of each block together, with 0 where a quarter is missing or short. Repeats count once."""
     half = size // 2
     content = f"struct({', '.join(CONTENT)})"
-    fours = parts.groupBy(*BLOCK_KEY).agg(
+    fours = parts.groupBy(*BLOCK_KEY, *keep).agg(
         *named(
             height=f"max({half} * down + height)",
             width=f"max({half} * across + width)",
@@ -109,7 +111,7 @@ def join_parts(parts: DataFrame, size: int) -> DataFrame:
     )
     lines = f"transform(sequence(0, height - 1), r -> if(r < {half}, {upper}, {lower}))"
     pixels = f"if(q00.height = height AND q00.width = width, q00.pixels, flatten(flatten({lines})))"
-    return fours.selectExpr(*BLOCK_KEY, "height", "width", f"if(height > 0, {pixels}, array()) AS pixels")
+    return fours.selectExpr(*BLOCK_KEY, *keep, "height", "width", f"{pixels} AS pixels")
 
 
 def parts_on_tile_grid(blocks: DataFrame, extents: Lookup, size: int) -> DataFrame:

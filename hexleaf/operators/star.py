@@ -11,6 +11,8 @@ from hexleaf.operators.catalog import CAPTURE_DAY, HREFS
 from hexleaf.operators.ordering import latest
 from hexleaf.operators.silver import BOOKKEEPING, COUNTS, MEASUREMENT_KEY, with_shares
 
+_SIDES = ("before", "after")
+
 
 def dim_region(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Cells with the flags `in_tile` and `is_land`. A cell whose water share is unknown is not land."""
@@ -81,7 +83,7 @@ def fact_measurement(silver: DataFrame) -> DataFrame:
 
 def clear_observations(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Fact rows in the calendar whose cell was mostly imaged and mostly clear, on land or not."""
-    return _with_calendar(fact.where(_is_clear(settings)), settings)
+    return with_calendar(fact.where(is_clear(settings)), settings)
 
 
 def clear_observations_of_loads(loads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -90,9 +92,9 @@ def clear_observations_of_loads(loads: DataFrame, settings: Settings = DEFAULTS)
     Rows are judged before the current ones are picked, so their three counts need not be shuffled. A row that fails
     loses its date but stays until then, because it still supersedes the rows before it.
     """
-    judged = derive(with_shares(loads), observed_on=f"if({_is_clear(settings)}, observed_on, NULL)")
+    judged = derive(with_shares(loads), observed_on=f"if({is_clear(settings)}, observed_on, NULL)")
     current = latest(judged.drop("tile", "year_month", "loaded_at"), MEASUREMENT_KEY, "load_no")
-    return _with_calendar(current.where("observed_on IS NOT NULL").drop("load_no"), settings)
+    return with_calendar(current.where("observed_on IS NOT NULL").drop("load_no"), settings)
 
 
 def land_cells(regions: DataFrame) -> DataFrame:
@@ -115,12 +117,27 @@ def usable_observations(observations: DataFrame, regions: DataFrame) -> DataFram
     )
 
 
-def _is_clear(settings: Settings) -> str:
-    return f"""valid_count > 0 AND {within("observed_on", settings.calendar)}
-        AND coverage_pct >= {literal(settings.min_coverage_pct)} AND clear_pct >= {literal(settings.min_clear_pct)}"""
+def changed_observations(changes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For the changes of a merge, each key and `year` in which it `was_clear` before or `is_clear` after."""
+    years = {side: f"if({is_clear(settings, f'{side}.')}, year({side}.observed_on), NULL)" for side in _SIDES}
+    dated = derive(changes, year_before=years["before"], year_after=years["after"])
+    return derive(dated, year="explode(array_distinct(array_compact(array(year_before, year_after))))").selectExpr(
+        *MEASUREMENT_KEY,
+        "year",
+        "year <=> year_before AS was_clear",
+        "year <=> year_after AS is_clear",
+        "month(after.observed_on) AS month",
+    )
+
+
+def is_clear(settings: Settings, row: str = "") -> str:
+    """Whether a measurement, or the one in the struct that `row` names with a dot, is good enough to compare."""
+    return f"""{row}valid_count > 0 AND {within(f"{row}observed_on", settings.calendar)}
+        AND {row}coverage_pct >= {literal(settings.min_coverage_pct)}
+        AND {row}clear_pct >= {literal(settings.min_clear_pct)}"""
 
 
-def _with_calendar(observations: DataFrame, settings: Settings) -> DataFrame:
+def with_calendar(observations: DataFrame, settings: Settings) -> DataFrame:
     """The calendar's flags follow from the date, so they are computed in place instead of joined."""
     return derive(
         observations,

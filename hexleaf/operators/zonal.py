@@ -1,12 +1,12 @@
 """From the pixels of scenes to figures per cell or area: the heavy step of the whole system.
 
 The outlines travel and the bands stay. A zone raster shrinks to its runs, a few megabytes for a full-size tile, and
-is broadcast for a group of tiles at a time. Each block of a scene is then exploded and summed by the task that reads
-it, so neither a large scene nor a busy tile or month can hold up a job. Zone blocks must be sound.
+these are shuffled to the tasks that hold the blocks under them. So bronze is scanned once for any number of tiles, and
+neither zones nor scenes are broadcast. Each block is exploded and summed by the task that has it, so neither a large
+scene nor a busy tile or month can hold up a job. Zone blocks must be sound.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +17,10 @@ from hexleaf.functions.arrays import as_images, as_pixel_lists
 from hexleaf.functions.expressions import derive, literal, named, one_of
 from hexleaf.functions.numbers import percent
 from hexleaf.functions.spectral import BANDS, WATER_CLASS, is_observed, is_valid, ndvi, ndwi
-from hexleaf.operators.blocks import POSITION, BandBlocks, Rasters, band_values
+from hexleaf.operators.blocks import PLACE, POSITION, STACKS_PER_TILE, BandBlocks, Rasters, band_values, with_stack
 from hexleaf.operators.catalog import CAPTURE_DAY
 from hexleaf.operators.clouds import NEAR_CLOUD, near_cloud_blocks
-from hexleaf.operators.joins import Lookup, broadcast_groups, spread
+from hexleaf.operators.joins import Lookup, spread
 from hexleaf.operators.silver import with_shares
 from hexleaf.scratch import checkpointed
 
@@ -30,6 +30,7 @@ CLASSES_ONLY = {"SCL": "scl"}
 
 _TILE_BLOCK = ["tile", *POSITION]
 _POLYGONS_PER_LANE = 64
+_HASHED_BYTES_PER_TASK = 256 * 2**20
 _COUNTS = {"observed_count": "count_if(is_observed)", "valid_count": "count(clear_ndvi)"}
 _NDVI = {"ndvi_mean": "avg(clear_ndvi)", "ndvi_std": "stddev_pop(clear_ndvi)"}
 _RUNS = ("run_zones", "run_starts", "run_lengths")
@@ -46,11 +47,8 @@ def work_list(scenes: DataFrame) -> Lookup:
     Pixels are grouped by `scene_no`, which is three times as fast as hashing an id for each of them. The list is
     stored before it is used, so the numbers hold even if an executor is lost.
     """
-    return Lookup(
-        scenes.selectExpr(
-            "monotonically_increasing_id() AS scene_no", "scene_id", "tile", f"{CAPTURE_DAY} AS observed_on"
-        )
-    )
+    columns = ("monotonically_increasing_id() AS scene_no", "scene_id", "tile", f"{CAPTURE_DAY} AS observed_on")
+    return Lookup(scenes.selectExpr(*columns), tiles="sort_array(collect_set(tile))")
 
 
 def zone_totals(
@@ -61,19 +59,18 @@ def zone_totals(
     The aggregates can use a column per band and, given all four, is_observed, clear_ndvi and clear_ndwi.
     """
     # As a list, of at most the tiles that cover the globe, the condition reaches the scan and skips other zones.
-    wanted = sorted(row.tile for row in scenes.rows.select("tile").distinct().collect())
-    runs = checkpointed(_zone_runs(zones.where(one_of("tile", wanted))))
-
-    def totals_of(tiles: str, outlines: Lookup) -> DataFrame:
-        overlaid = outlines.attach(rasters.aligned(scenes.part(tiles), bands), *_TILE_BLOCK, salt_by=["scene_no"])
-        lines = overlaid.selectExpr("*", "posexplode(run_zones) AS (run, zone_no)")
-        lines = derive(lines, r="int(run_starts[run] div zone_width)", first_c="run_starts[run] % zone_width")
-        return _totals(derive(lines, last_c="first_c + run_lengths[run] - 1"), "zone_no", bands, aggregates)
-
-    # Each group is finished before the next begins, so only one broadcast is alive at a time.
-    *earlier, last = broadcast_groups(runs, "tile")
-    totals = reduce(DataFrame.union, [*(checkpointed(totals_of(*group)) for group in earlier), totals_of(*last)])
-    sizes = runs.selectExpr("tile", "inline(arrays_zip(run_zones, run_lengths)) AS (zone_no, length)")
+    runs = Lookup(_zone_runs(zones.where(one_of("tile", scenes.figures["tiles"]))))
+    blocks, editions, tasks = rasters.aligned(scenes, bands)
+    # The scenes of a stack ride along with its runs. As a join key, the scene would make Spark shuffle the blocks.
+    numbers = "map_from_entries(collect_list(struct(edition, scene_no)))"
+    stacks = with_stack(editions).groupBy("tile", "stack").agg(*named(scene_nos=numbers))
+    outlines = runs.rows.join(stacks, "tile")
+    strategy = "shuffle_hash" if STACKS_PER_TILE * runs.bytes <= tasks * _HASHED_BYTES_PER_TASK else "merge"
+    overlaid = derive(blocks.join(outlines.hint(strategy), PLACE), scene_no="try_element_at(scene_nos, edition)")
+    lines = overlaid.where("scene_no IS NOT NULL").selectExpr("*", "posexplode(run_zones) AS (run, zone_no)")
+    lines = derive(lines, r="int(run_starts[run] div zone_width)", first_c="run_starts[run] % zone_width")
+    totals = _totals(derive(lines, last_c="first_c + run_lengths[run] - 1"), "zone_no", bands, aggregates)
+    sizes = runs.rows.selectExpr("tile", "inline(arrays_zip(run_zones, run_lengths)) AS (zone_no, length)")
     return _for_every_scene(scenes, sizes, totals, "zone_no")
 
 
@@ -132,7 +129,9 @@ def measure_areas(scenes: Lookup, rasters: Rasters, spans: DataFrame) -> DataFra
     crowds = Lookup(outlines.groupBy(*_TILE_BLOCK).agg(*named(lanes=f"int(ceil(count(*) / {_POLYGONS_PER_LANE}))")))
     in_lanes = crowds.attach(outlines, *_TILE_BLOCK, salt_by=["polygon_id"])
     in_lanes = derive(in_lanes, lane="pmod(hash(polygon_id), lanes)")
-    blocks = crowds.attach(rasters.aligned(scenes, BANDS), *_TILE_BLOCK, salt_by=["scene_no"])
+    blocks, editions, _ = rasters.aligned(scenes, BANDS)
+    blocks = Lookup(editions.select("edition", "scene_no", "tile")).attach(blocks, "edition")
+    blocks = crowds.attach(blocks, *_TILE_BLOCK, salt_by=["scene_no"])
     copies = spread(derive(blocks, lane="explode(sequence(0, lanes - 1))").drop("lanes"), "scene_no", *POSITION, "lane")
     overlaid = Lookup(in_lanes).attach(copies, *_TILE_BLOCK, "lane", salt_by=["scene_no"])
     totals = _totals(overlaid.selectExpr("*", "inline(spans)"), "polygon_id", BANDS, _COUNTS | _NDVI)

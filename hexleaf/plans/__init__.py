@@ -8,11 +8,25 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from hexleaf.plans import catalog, history, learning, loading, quality, rasters, series, spatial, streams, warehouse
+from hexleaf.plans import (
+    catalog,
+    corrections,
+    history,
+    learning,
+    loading,
+    quality,
+    rasters,
+    series,
+    spatial,
+    streams,
+    warehouse,
+)
+
+_MODULES = (catalog, corrections, history, learning, loading, quality, rasters, series, spatial, streams, warehouse)
 
 QUERIES = {
     name: function
-    for module in (catalog, history, learning, loading, quality, rasters, series, spatial, streams, warehouse)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if "data_dir" in function.__annotations__ and function.__annotations__["return"] is DataFrame
 }

@@ -19,8 +19,11 @@ def load(*other_folders: Path) -> dict[str, str]:
 
 
 def _self_contained(name: str, texts: dict[str, str]) -> str:
-    texts = texts | {old: f"-- uses: {new}\nSELECT * FROM {new}\n" for new, old in _SWAPS.findall(texts[name])}
-    steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in _with_dependencies(name, texts))
+    swapped = texts | {old: f"-- uses: {new}\nSELECT * FROM {new}\n" for new, old in _SWAPS.findall(texts[name])}
+    for other in _with_dependencies(name, swapped)[:-1]:
+        if _SWAPS.search(swapped[other]):
+            swapped[other] = _USES.sub("", _self_contained(other, texts))
+    steps = ",\n".join(f"{step} AS (\n{swapped[step]})" for step in _with_dependencies(name, swapped))
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 

@@ -1,83 +1,196 @@
-"""Landed rasters, stored so that measuring reads them where they lie and shuffles no pixel.
+"""Landed rasters, stored so that measuring reads them once, where they lie.
 
-A row holds all bands of one block of a scene, and files follow the order of scene ids. Nothing is ever rewritten:
-when a scene gains bands, its rows are written anew with the earlier bands beside them. Each row lists the `bands` that
-its scene had by then, and which of them were its `new_bands`.
+    <store>/blocks/landing=<id>/scene_month=<yyyyMM>/   a row for all bands of a block, bucketed by `blocks.PLACE`
+    <store>/bands/                                      a row for each landed band: its shape, georeference and landing
+
+Blocks count only once the table of bands names their landing, so a stopped or damaged landing changes nothing. A
+scene's bands are all in its newest landing. Joining the two tables lets Spark skip all other landings and months.
 """
 
+import json
 from collections.abc import Mapping, Sequence
+from functools import cached_property
+from hashlib import sha256
+from threading import RLock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hexleaf.functions.expressions import array_of, derive, named, one_of
+from hexleaf.files import Folder
+from hexleaf.functions.expressions import derive, literal, named, one_of
+from hexleaf.functions.georeference import AFFINE
+from hexleaf.functions.keys import scene_month
 from hexleaf.functions.spectral import BANDS
-from hexleaf.operators.blocks import BAND_BLOCKS, CONTENT, POSITION, RASTER, align_bands, scenes_with_bands
+from hexleaf.operators.blocks import (
+    ALIGNED_BLOCKS,
+    CONTENT,
+    PLACE,
+    POSITION,
+    RASTER,
+    Aligned,
+    align_bands,
+    deal_by_place,
+    extent,
+    scenes_with_bands,
+)
 from hexleaf.operators.joins import Lookup
-from hexleaf.operators.resample import as_whole_parts, join_parts
-from hexleaf.sources.tables import Table
+from hexleaf.operators.ordering import latest
+from hexleaf.operators.resample import join_parts
+from hexleaf.sources.tables import WRITE_OPTIONS, Table
+
+BUCKETS_SETTING = "spark.hexleaf.bronzeBuckets"
 
-_WITH_PIXELS = ", ".join(f"if({name}_height > 0, '{band}', NULL)" for band, name in BANDS.items())
-_INDEX = ("scene_id", "bands", "new_bands", f"array({_WITH_PIXELS}) AS with_pixels")
+_PARTITION = ["landing", "scene_month"]
+_BLOCKS = f"{ALIGNED_BLOCKS}, landing string, scene_month string"
+_BANDS = f"""scene_id string, band string, height int, width int, epsg int,
+    {", ".join(f"{name} double" for name in AFFINE)}, landing string, version int"""
+_REGISTERING = RLock()
 
 
 class BlockStore:
+    """A new store has `spark.hexleaf.bronzeBuckets` buckets, by default one per core, and keeps that number."""
+
     def __init__(self, spark: SparkSession, path: str, block_size: int) -> None:
-        self.table = Table(spark, path, index_by=_INDEX)
-        self._size = block_size
+        self.table = Table(spark, f"{path}/bands")
+        self._spark, self._path, self._size = spark, path, block_size
 
     def replace(self, blocks: DataFrame) -> None:
         """Start afresh from sound blocks, which may repeat. Bands other than the four are left out."""
-        blocks = blocks.where(one_of("band", BANDS))
-        contents = _contents(blocks.selectExpr(*RASTER, "true AS is_new"))
-        self.table.replace(self._rows(as_whole_parts(blocks), contents))
-
-    def append(self, parts: DataFrame, rasters: DataFrame) -> None:
-        """Land new (scene_id, band) in one step from their parts (see `join_parts`), even those that have none."""
-        earlier = self.landed().join(rasters, "scene_id", "left_semi")
-        contents = _contents(rasters.selectExpr(*RASTER, "true AS is_new").union(earlier.selectExpr("*", "false")))
-        nothing = dict.fromkeys([*POSITION, "height", "width"], "0") | {"pixels": "cast(array() AS array<int>)"}
-        others = as_whole_parts(self.read(contents)).unionByName(derive(rasters.select(*RASTER), **nothing), True)
-        self.table.append(self._rows(parts.unionByName(others), contents))
+        landing = self._write(align_bands(self.deal(blocks), keep=["stack"]))
+        self._publish(derive(self._described(landing), landing=literal(landing)), afresh=True)
+
+    def append(self, parts: DataFrame, rasters: DataFrame) -> DataFrame:
+        """`land` bands from their parts (see `join_parts`). One shuffle joins the parts and aligns the bands."""
+        joined = join_parts(self.deal(parts), self._size, keep=["stack"])
+        return self.land(align_bands(joined, keep=["stack"]), rasters.select(*RASTER))
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Send rows with a scene and a position to the tasks that write their buckets."""
+        return deal_by_place(rows, self._layout["buckets"])
+
+    def land(self, rows: DataFrame, rasters: DataFrame) -> DataFrame:
+        """Land these (scene_id, band) in one step, in place of any earlier ones, from dealt `ALIGNED_BLOCKS`.
+
+        `rasters` may bring georeferences, and is returned with a `fault` for each band that had one in any block. Such
+        a band does not land. One without blocks does.
+        """
+        first = self._write(rows)
+        earlier = self._located(rasters).selectExpr("scene_id", "landing AS earlier", "bands AS earlier_bands")
+        outcome = Lookup(
+            rasters.join(self._described(first), RASTER, "left").join(earlier, "scene_id", "left"),
+            sound="count_if(fault IS NULL)",
+            joining="count_if(fault IS NULL AND earlier IS NOT NULL)",
+        )
+        landed = outcome.rows.where("fault IS NULL")
+        second = self._write(self._reunited(landed, first)) if outcome.figures["joining"] else None
+        if outcome.figures["sound"]:
+            self._publish(derive(landed, landing=f"if(earlier IS NULL, {literal(first)}, {literal(second)})"))
+        return outcome.rows.select(*RASTER, "fault")
 
     def landed(self) -> DataFrame:
         """Every (scene_id, band) that has landed."""
-        return self._stored().index().selectExpr("scene_id", "explode(new_bands) AS band").distinct()
+        return self._entries().select(*RASTER).distinct()
+
+    def bands(self) -> DataFrame:
+        """The landed bands with their shape and georeference, and the `version` of this table that added them."""
+        return latest(self._entries(), RASTER, "version").drop("landing")
 
     def read(self, scenes: Lookup | None = None) -> DataFrame:
         """The blocks of some scenes, or of all, as a row per band."""
-        table = self._stored()
-        if scenes is None:
-            rows = table.read()
-        else:
-            rows = scenes.restrict(table.read_files(self._entries(scenes)), "scene_id")
-        layers = (f"'{band}', {', '.join(f'{name}_{part}' for part in CONTENT)}" for band, name in BANDS.items())
-        stacked = rows.selectExpr("*", f"stack({len(BANDS)}, {', '.join(layers)}) AS (band, {', '.join(CONTENT)})")
-        return stacked.where("height > 0 AND array_contains(new_bands, band)").selectExpr(*RASTER, *POSITION, *CONTENT)
+        return self._blocks_of(Lookup(self._located(scenes and scenes.rows))).drop("stack")
 
     def scenes_with(self, bands: Sequence[str]) -> DataFrame:
-        return scenes_with_bands(self._stored().index().selectExpr("scene_id", "explode(with_pixels) AS band"), bands)
-
-    def aligned(self, scenes: Lookup, bands: Mapping[str, str]) -> DataFrame:
-        """Of each scene, the rows with which it first had all of these bands."""
-        wanted = array_of(bands)
-        is_first = f"size(array_except({wanted}, bands)) = 0 AND arrays_overlap({wanted}, new_bands)"
-        rows = self.table.read_files(self._entries(scenes).where(is_first))
-        return scenes.attach(rows.where(is_first), "scene_id")
-
-    def _entries(self, scenes: Lookup) -> DataFrame:
-        return scenes.restrict(self._stored().index(), "scene_id", salt_by=["file"])
-
-    def _stored(self) -> Table:
-        if not self.table.exists():
-            self.replace(self.table.spark.read.schema(BAND_BLOCKS).parquet())
-        return self.table
-
-    def _rows(self, parts: DataFrame, contents: Lookup) -> DataFrame:
-        """One shuffle serves to join the parts, to align the bands and to order the files."""
-        dealt = parts.repartitionByRange("scene_id", "block_row")
-        return contents.attach(align_bands(join_parts(dealt, self._size)), "scene_id")
-
-
-def _contents(rasters: DataFrame) -> Lookup:
-    lists = named(bands="sort_array(collect_set(band))", new_bands="sort_array(collect_set(if(is_new, band, NULL)))")
-    return Lookup(rasters.groupBy("scene_id").agg(*lists))
+        return scenes_with_bands(self._entries().where("height > 0"), bands)
+
+    def aligned(self, scenes: Lookup, bands: Mapping[str, str]) -> Aligned:
+        located = Lookup(scenes.rows.join(self._located(scenes.rows).drop("bands"), "scene_id")).rows
+        both = (derive(rows, edition="concat(scene_id, '/', landing)") for rows in (self._pruned(located), located))
+        return Aligned(*both, self._layout["buckets"])
+
+    def _entries(self) -> DataFrame:
+        return self.table.read() if self.table.exists() else self._spark.read.schema(_BANDS).parquet()
+
+    def _located(self, scenes: DataFrame | None) -> DataFrame:
+        """Some scenes, or all, with their `landing` and the `bands` that count there."""
+        entries = self._entries()
+        entries = entries if scenes is None else entries.join(scenes.select("scene_id"), "scene_id", "left_semi")
+        return entries.groupBy("scene_id").agg(*named(landing="max_by(landing, version)", bands="collect_set(band)"))
+
+    def _pruned(self, located: DataFrame) -> DataFrame:
+        """All rows of the partitions in which some scenes are located. The broadcast has a row per partition."""
+        partitions = located.selectExpr("landing", f"{scene_month('scene_id')} AS scene_month").distinct()
+        # Spark prunes dynamically only by a table that it sees filtered. Every landing passes.
+        chosen = F.broadcast(partitions.where("landing LIKE 'w%'"))
+        return self._spark.table(self._registered()).join(chosen, _PARTITION, "left_semi")
+
+    def _blocks_of(self, located: Lookup) -> DataFrame:
+        rows = _by_band(located.attach(self._pruned(located.rows), "scene_id", "landing"), CONTENT)
+        return rows.where("height > 0 AND array_contains(bands, band)").select(*RASTER, *PLACE, *CONTENT)
+
+    def _reunited(self, landed: DataFrame, landing: str) -> DataFrame:
+        """The new bands of scenes that had others, beside those. Both lie in the same bucket, so nothing moves."""
+        scenes = landed.where("earlier IS NOT NULL").groupBy("scene_id", "earlier", "earlier_bands")
+        both = f"stack(2, {literal(landing)}, new, earlier, array_except(earlier_bands, new)) AS (landing, bands)"
+        sources = Lookup(scenes.agg(*named(new="collect_set(band)")).selectExpr("scene_id", both))
+        return align_bands(self._blocks_of(sources), keep=["stack"])
+
+    def _described(self, landing: str) -> DataFrame:
+        """The shape and any fault of each band in a landing. No pixels are read."""
+        rows = self._spark.table(self._registered()).where(f"landing = {literal(landing)}")
+        blocks = _by_band(rows, ["height", "width", "fault"]).where("height > 0 OR fault IS NOT NULL")
+        shape = dict(zip(("height", "width"), extent(self._size).values()))
+        return blocks.groupBy(*RASTER).agg(*named(**shape, fault="min(fault)"))
+
+    def _write(self, rows: DataFrame) -> str:
+        landing = f"w{uuid4().hex}"
+        placed = derive(rows, landing=literal(landing), scene_month=scene_month("scene_id"))
+        placed.to(StructType.fromDDL(_BLOCKS)).write.insertInto(self._registered())
+        return landing
+
+    def _publish(self, bands: DataFrame, afresh: bool = False) -> None:
+        name, version = self._registered(), self._version() + 1
+        entries = derive(bands, version=str(version)).to(StructType.fromDDL(_BANDS))
+        self.table.replace(entries, None if afresh else ())
+        self._spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (listed = '{version}')")
+
+    def _version(self) -> int:
+        return self.table.version().number if self.table.exists() else -1
+
+    def _registered(self) -> str:
+        """The name of the blocks as an external table, since only the catalog can tell Spark about buckets.
+
+        Partitions are listed only if another application has landed something since this catalog last knew them.
+        """
+        location = Folder(self._spark, f"{self._path}/blocks")
+        name = "hexleaf_blocks_" + sha256(f"{location.uri} {self._layout['id']}".encode()).hexdigest()[:24]
+        with _REGISTERING:
+            if not self._spark.catalog.tableExists(name):
+                options = ", ".join(f"'{key}' '{value}'" for key, value in WRITE_OPTIONS.items())
+                self._spark.sql(
+                    f"""CREATE TABLE {name} ({_BLOCKS}) USING parquet OPTIONS ({options})
+                        PARTITIONED BY ({", ".join(_PARTITION)})
+                        CLUSTERED BY ({", ".join(PLACE)}) INTO {self._layout["buckets"]} BUCKETS
+                        LOCATION {literal(location.uri)} TBLPROPERTIES (listed = '-1')"""
+                )
+            (listed,), version = self._spark.sql(f"SHOW TBLPROPERTIES {name} (listed)").collect(), self._version()
+            if listed.value != str(version):
+                if location.exists():
+                    self._spark.catalog.recoverPartitions(name)
+                self._spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (listed = '{version}')")
+        return name
+
+    @cached_property
+    def _layout(self) -> dict:
+        folder = Folder(self._spark, self._path)
+        with _REGISTERING:
+            if not folder.exists("layout.json"):
+                buckets = self._spark.conf.get(BUCKETS_SETTING, None) or self._spark.sparkContext.defaultParallelism
+                folder.add_text("layout.json", json.dumps({"id": uuid4().hex, "buckets": int(buckets)}))
+        return json.loads(folder.read_text("layout.json"))
+
+
+def _by_band(rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+    layers = (f"'{band}', {', '.join(f'{name}_{part}' for part in parts)}" for band, name in BANDS.items())
+    return rows.selectExpr("*", f"stack({len(BANDS)}, {', '.join(layers)}) AS (band, {', '.join(parts)})")

@@ -1,70 +1,87 @@
-"""Cloud-optimised GeoTIFF files as a source and a sink of raster blocks.
+"""GeoTIFF files as a source and a sink of raster blocks.
 
-The unit of work is a TIFF tile, not a file. Reading first turns the headers into a table of byte ranges, which
-Spark filters and deals out to tasks. Writing compresses each block where it lies and shuffles only the compressed
-bytes, which one task streams into the file. No task ever holds a whole raster.
+The unit of work is a block, not a file. Reading first turns the headers into a table with the byte ranges under each
+block, which Spark filters and deals out to tasks, so any size of tile or strip will do. Writing compresses each block
+where it lies and shuffles only the compressed bytes, which one task streams into the file.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, chain, groupby, product
+from contextlib import ExitStack
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hexleaf.config import PixelWindow
 from hexleaf.files import Folder, Stores
 from hexleaf.functions.arrays import as_images
-from hexleaf.functions.expressions import derive, literal, named, one_of
+from hexleaf.functions.expressions import derive, named
 from hexleaf.functions.georeference import AFFINE
 from hexleaf.functions.spectral import BANDS
-from hexleaf.operators.blocks import BLOCK_COLUMNS, CONTENT, POSITION, RASTER, extent
+from hexleaf.operators.blocks import ALIGNED_BLOCKS, BLOCK_COLUMNS, CONTENT, PLACE, POSITION, RASTER, extent
 from hexleaf.operators.joins import Lookup, spread
+from hexleaf.operators.resample import halve_image
 from hexleaf.scratch import checkpointed
 from hexleaf.sources.tiff_format import DamagedFile, encode_tile, header_bytes, read_header, read_tile
 
 BAND_FILE = "concat('scene_id=', url_encode(scene_id), '/', url_encode(band), '.tif')"
 ZONE_FILE = "concat('tile=', url_encode(tile), '/zones.tif')"
+ABSENT = "the file is absent"
 
 _HEADER = f"""height int, width int, sample_type string, nodata int, epsg int,
-    {", ".join(f"{name} double" for name in AFFINE)}, tile_height int, tile_width int, compression int,
-    predictor int, offsets array<bigint>, byte_counts array<bigint>, fault string"""
+    {", ".join(f"{name} double" for name in AFFINE)}, tile_height int, tile_width int, in_strips boolean,
+    compression int, predictor int, offsets array<bigint>, byte_counts array<bigint>, fault string"""
+_ENCODING = "path, height, sample_type, nodata, tile_height, tile_width, in_strips, compression, predictor"
 _PIXELS_PER_BATCH = 2**22
 
 
-def list_band_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(scene_id, band, path) of the files named scene_id=<id>/<band>.tif in a folder; all others are ignored.
-
-    Tasks list the scenes' folders, many each. Spark's own file index would start a task for every folder and then
-    hold all paths in one process.
-    """
-
-    def list_children(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        stores = Stores()
-        for parent in _rows(batches):
-            for child in stores.children(parent["path"]):
-                path = f"{parent['path']}/{child.base_name}"
-                yield {"parent": parent["name"], "name": child.base_name, "path": path, "is_file": child.is_file}
-
-    schema = StructType.fromDDL("parent string, name string, path string, is_file boolean")
-    root = spark.sql(f"SELECT '' AS name, {literal(Folder(spark, folder).uri)} AS path")
-    scenes = _map_to_rows(root, list_children, schema).where("NOT is_file AND startswith(name, 'scene_id=')")
-    files = _map_to_rows(spread(scenes, "name"), list_children, schema)
-    bands = files.where(f"is_file AND {one_of('name', (f'{band}.tif' for band in BANDS))}")
-    written_id = "substring(parent, length('scene_id=') + 1)"
-    return bands.selectExpr(
-        f"coalesce(try_url_decode({written_id}), {written_id}) AS scene_id", "replace(name, '.tif') AS band", "path"
-    )
-
-
-def read_headers(files: DataFrame) -> DataFrame:
+class WindowReader(ExitStack):
+    """Decodes the windows of `block_windows`. Files stay open, and the tiles under a file's last window are kept."""
+
+    def __init__(self, stores: Stores) -> None:
+        super().__init__()
+        self._stores, self._files, self._tiles = stores, {}, {}
+
+    def file(self, path: str) -> pa.NativeFile:
+        if path not in self._files:
+            self._files[path] = self.enter_context(self._stores.open(path))
+        return self._files[path]
+
+    def block(self, window: dict) -> dict:
+        """The height, width and pixels of a window, or else its `fault`."""
+        try:
+            image = self._image(window)
+        except DamagedFile as error:
+            return faulty_block(str(error))
+        except FileNotFoundError:
+            return faulty_block(ABSENT)
+        image = halve_image(image) if window.get("is_halved") else image
+        return {"height": image.shape[0], "width": image.shape[1], "pixels": image.astype(np.int32).ravel()}
+
+    def _image(self, window: dict) -> np.ndarray:
+        path, top, left, bottom, right = itemgetter("path", "top", "left", "bottom", "right")(window)
+        image = np.empty((bottom - top, right - left), np.int32)
+        earlier, self._tiles[path] = self._tiles.get(path, {}), {}
+        for tile in window["tiles"]:
+            row, col = corner = tile["top"], tile["left"]
+            if corner not in earlier:
+                earlier[corner] = read_tile(self.file(path), window, tile["offset"], tile["size"], row)
+            pixels = self._tiles[path][corner] = earlier[corner]
+            part = pixels[max(top - row, 0) : bottom - row, max(left - col, 0) : right - col]
+            image[max(row - top, 0) :, max(col - left, 0) :][: part.shape[0], : part.shape[1]] = part
+        return image
+
+
+def read_headers(files: DataFrame, strict: bool = False) -> DataFrame:
     """Add shape, sample type, nodata, georeference and tile index to rows with a `path`.
 
-    Missing files drop out, and damaged or unsupported ones get nulls and a `fault`.
+    Damaged or unsupported files get nulls and a `fault`, and missing ones drop out. If `strict`, those have a fault
+    too, and so has a file that ends before its last tile does.
     """
     schema = StructType([*files.schema, *StructType.fromDDL(_HEADER)]).toNullable()
 
@@ -73,59 +90,99 @@ def read_headers(files: DataFrame) -> DataFrame:
         for row in _rows(batches):
             try:
                 with stores.open(row["path"]) as file:
-                    yield {**row, **read_header(file)}
+                    header = read_header(file)
+                    offset, size = max(zip(header["offsets"], header["byte_counts"]))
+                    if strict and size and not file.read_at(1, offset + size - 1):
+                        raise DamagedFile(f"the tile at byte {offset} is cut off")
+                yield row | header
             except FileNotFoundError:
-                continue
+                if strict:
+                    yield row | {"fault": ABSENT}
             except (DamagedFile, ValueError) as error:
-                yield {**row, "fault": str(error)}
+                yield row | {"fault": str(error)}
 
     return _map_to_rows(spread(files, "path"), read, schema, 256)
 
 
-def read_blocks(files: DataFrame, size: int, window: PixelWindow | None = None) -> DataFrame:
-    """The rasters of rows with a `path`, as the blocks of `decode_files` beside their other columns."""
-    return decode_files(read_headers(files), files.drop("path").columns, size, window)
+def block_windows(headers: DataFrame, keep: Sequence[str], size: int, is_halved: str = "false") -> DataFrame:
+    """For sound rows of `read_headers`, each block with the `window` of its file that it is made from.
+
+    A window lists the byte ranges of the tiles under it. Where `is_halved`, it has twice the sides of its block, and
+    a file's odd last row or column is left out.
+    """
+    files = derive(headers, is_halved=is_halved, scale="if(is_halved, 2, 1)", side=f"{size} * scale")
+    files = derive(files, rows="height - height % scale", cols="width - width % scale").where("rows > 0 AND cols > 0")
+    strips = derive(files, top="explode(sequence(0, rows - 1, side))")
+    blocks = derive(strips, left="explode(sequence(0, cols - 1, side))")
+    blocks = derive(blocks, bottom="least(top + side, rows)", right="least(`left` + side, cols)")
+    number = "int(down * ceil(width / tile_width) + across)"
+    tile = f"""struct(down * tile_height AS top, across * tile_width AS `left`,
+                      offsets[{number}] AS offset, byte_counts[{number}] AS size)"""
+    row = f"transform(sequence(`left` div tile_width, (`right` - 1) div tile_width), across -> {tile})"
+    tiles = f"flatten(transform(sequence(top div tile_height, (bottom - 1) div tile_height), down -> {row}))"
+    return blocks.selectExpr(
+        *keep,
+        "int(top div side) AS block_row",
+        "int(`left` div side) AS block_col",
+        f"struct({_ENCODING}, is_halved, top, `left`, bottom, `right`, {tiles} AS tiles) AS window",
+    )
 
 
-def decode_files(headers: DataFrame, keep: Sequence[str], size: int, window: PixelWindow | None = None) -> DataFrame:
-    """The blocks of the files in rows of `read_headers`. With a window, only the tiles that it touches are fetched.
+def read_blocks(files: DataFrame, size: int, window: PixelWindow | None = None) -> DataFrame:
+    """The rasters of rows with a `path`, as blocks beside their other columns. A window limits what is fetched.
 
-    No file fails the job. A file with a fault, or whose tiles are not whole numbers of blocks, gives one block without
-    pixels and with the `fault`, and so does each damaged tile.
+    No file fails the job. One with a fault gives a block without pixels and with the `fault`, and so does each block
+    that lies on a damaged tile.
     """
-    keys = headers.select(*keep).schema
-    misfit = f"""CASE WHEN tile_height % {size} > 0 OR tile_width % {size} > 0
-                      THEN 'its tiles do not divide into blocks of {size}' END"""
-    judged = derive(headers, fault=f"coalesce(fault, {misfit})")
-    tiles = derive(
-        judged.selectExpr("*", "posexplode_outer(if(fault IS NULL, offsets, NULL)) AS (tile_no, offset)"),
-        byte_count="get(byte_counts, tile_no)",
-        _across="ceil(width / tile_width)",
-        top="tile_no div _across * tile_height",
-        left="tile_no % _across * tile_width",
-    ).drop("offsets", "byte_counts", *AFFINE)
+    keys, headers = files.drop("path").schema, checkpointed(read_headers(files))
+    blocks = block_windows(headers.where("fault IS NULL"), keys.names, size)
     if window:
-        tiles = tiles.where(
-            f"""top < {window.row + window.height} AND top + tile_height > {window.row}
-                AND `left` < {window.col + window.width} AND `left` + tile_width > {window.col}"""
+        blocks = blocks.where(
+            f"""window.top < {window.row + window.height} AND window.bottom > {window.row}
+                AND window.left < {window.col + window.width} AND window.right > {window.col}"""
         )
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         stores = Stores()
-        for path, of_file in groupby(_rows(batches), itemgetter("path")):
-            with stores.open(path) as file:
-                for tile in of_file:
-                    for block in _blocks_of(file, tile, size):
-                        yield {**{name: tile[name] for name in keys.names}, **block}
+        for _, of_file in groupby(_rows(batches), lambda row: row["window"]["path"]):
+            with WindowReader(stores) as reader:
+                yield from (row | reader.block(row["window"]) for row in of_file)
 
-    dealt = spread(tiles, "path", "top").sortWithinPartitions("path", "offset")
+    placed = derive(blocks, path="window.path", first_tile="window.tiles[0]")
+    dealt = spread(placed, "path", "first_tile.top").sortWithinPartitions("path", "first_tile", *POSITION)
     schema = StructType([*keys, *StructType.fromDDL(f"{BLOCK_COLUMNS}, fault string")]).toNullable()
-    return _map_to_rows(dealt, decode, schema, max(1, _PIXELS_PER_BATCH // size**2))
+    unread = derive(headers.where("fault IS NOT NULL"), block_row="0", block_col="0", height="1", width="1")
+    return _map_to_rows(dealt, decode, schema, blocks_per_batch(size)).union(unread.to(schema))
+
 
+def decode_aligned(windows: DataFrame, size: int) -> DataFrame:
+    """`ALIGNED_BLOCKS` from the windows of bands that were dealt out by their place. No pixel leaves its task."""
+    place_of = itemgetter(*PLACE)
 
-def scan_band_files(spark: SparkSession, folder: str, size: int) -> DataFrame:
-    """A folder of band files as a table of blocks, with scene and band taken from the paths."""
-    return read_blocks(list_band_files(spark, folder), size).drop("fault")
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        stores = Stores()
+        for scene_id, of_scene in groupby(_rows(batches), itemgetter("scene_id")):
+            with WindowReader(stores) as reader:
+                for place, bands in groupby(of_scene, place_of):
+                    blocks = {BANDS[row["band"]]: reader.block(row["window"]) for row in bands}
+                    parts = {f"{name}_{part}": block[part] for name, block in blocks.items() for part in block}
+                    yield {"scene_id": scene_id, **dict(zip(PLACE, place)), **parts}
+
+    in_order = windows.sortWithinPartitions("scene_id", *POSITION)
+    return _map_to_rows(in_order, decode, StructType.fromDDL(ALIGNED_BLOCKS), blocks_per_batch(2 * size))
+
+
+def faulty_block(fault: str) -> dict:
+    return {"height": 1, "width": 1, "fault": fault}
+
+
+def blocks_per_batch(size: int) -> int:
+    return max(1, _PIXELS_PER_BATCH // size**2)
+
+
+def in_batches(rows: Iterable[dict], layout: pa.Schema, rows_per_batch: int) -> Iterator[pa.RecordBatch]:
+    for batch in batched(rows, rows_per_batch):
+        yield pa.RecordBatch.from_pylist(list(batch), layout)
 
 
 def write_bands(blocks: DataFrame, folder: str, size: int, georefs: DataFrame | None = None) -> DataFrame:
@@ -207,28 +264,6 @@ def _file_parts(records: Iterator[dict], size: int) -> Iterator[bytes]:
         yield next(first_copies) if place in lengths else empty
 
 
-def _blocks_of(file: pa.NativeFile, tile: dict, size: int) -> Iterator[dict]:
-    unread = {"block_row": 0, "block_col": 0, "height": size, "width": size, "fault": tile["fault"]}
-    if tile["fault"]:
-        yield unread
-        return
-    try:
-        image = read_tile(file, tile, tile["offset"], tile["byte_count"])
-    except DamagedFile as error:
-        yield unread | {"block_row": tile["top"] // size, "block_col": tile["left"] // size, "fault": str(error)}
-        return
-    inside = image[: tile["height"] - tile["top"], : tile["width"] - tile["left"]]
-    for row, col in product(range(0, inside.shape[0], size), range(0, inside.shape[1], size)):
-        block = inside[row : row + size, col : col + size]
-        yield {
-            "block_row": (tile["top"] + row) // size,
-            "block_col": (tile["left"] + col) // size,
-            "height": block.shape[0],
-            "width": block.shape[1],
-            "pixels": block.astype(np.int32).ravel(),
-        }
-
-
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()
@@ -236,10 +271,5 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 def _map_to_rows(rows: DataFrame, function: Callable, schema: StructType, rows_per_batch: int = 1024) -> DataFrame:
     """`mapInArrow` for a function that yields its rows one by one, as dicts."""
-    arrow_schema = to_arrow_schema(schema)
-
-    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batched(function(batches), rows_per_batch):
-            yield pa.RecordBatch.from_pylist(list(batch), arrow_schema)
-
-    return rows.mapInArrow(in_batches, schema)
+    layout = to_arrow_schema(schema)
+    return rows.mapInArrow(lambda batches: in_batches(function(batches), layout, rows_per_batch), schema)

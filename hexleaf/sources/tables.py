@@ -4,7 +4,6 @@ Overwriting Parquet in place loses rows if a job stops halfway. So every write g
 small version file, added last, lists the folders that make up the table:
 
     <table>/data/write=<id>/[<partition>=<value>/]part-*.parquet
-    <table>/index/write=<id>/part-*.parquet
     <table>/versions/<number>.json
 
 Readers see the old version until that file exists. A table has one writer at a time.
@@ -20,11 +19,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hexleaf.counters import Counters
 from hexleaf.files import Folder, NumberedFiles
-from hexleaf.functions.expressions import derive, one_of
+from hexleaf.functions.expressions import derive, literal
+
+# A row may be megabytes of pixels, so the writer must not wait for a hundred before it looks at its buffers.
+WRITE_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "4"}
 
 _WHOLE_TABLE = ""
-_FOLDER_OF_FILE = "regexp_extract(path, '(data/write=w[0-9a-f]{32}(/[^/]+)?)/[^/]+$', 1)"
 
 
 class Partitioning(NamedTuple):
@@ -34,35 +36,51 @@ class Partitioning(NamedTuple):
     sql: str
 
 
+class Home(NamedTuple):
+    """A key column, and the SQL that tells from it alone in which partition nearly all of its rows are."""
+
+    column: str
+    sql: str
+
+
 class SchemaConflict(ValueError):
     """Rows do not fit the columns of the table that they are meant for."""
 
 
 class Version(NamedTuple):
+    """`base` is the number of the last version that replaced all rows, and `note` is whatever the writer left."""
+
     number: int
+    base: int
     schema: StructType
     folders: dict[str, list[str]]
+    note: dict
 
     def folders_of(self, partitions: Collection[str] | None = None) -> set[str]:
         wanted = self.folders if partitions is None else partitions
         return {folder for value in wanted for folder in self.folders.get(value, ())}
 
 
-_BEFORE_FIRST_WRITE = Version(-1, StructType(), {})
+_BEFORE_FIRST_WRITE = Version(-1, 0, StructType(), {}, {})
 
 
 @dataclass(frozen=True)
 class Table:
-    """With `index_by`, each write also stores which values of those expressions each of its files holds.
-
-    The first expression is a column, such as scene_id, by which rows are then found without opening other files.
-    """
+    """A table whose key does not decide the partition has a `home`, and lists the keys with rows elsewhere."""
 
     spark: SparkSession
     path: str
     partitioning: Partitioning | None = None
     sort_by: Sequence[str] = ()
-    index_by: Sequence[str] = ()
+    home: Home | None = None
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def partition_sql(self) -> str:
+        return self.partitioning.sql if self.partitioning else literal(_WHOLE_TABLE)
 
     def exists(self) -> bool:
         return self._versions.has(0)
@@ -73,43 +91,49 @@ class Table:
         if not self._versions.has(number):
             raise FileNotFoundError(f"{self.path} has no version {number}" if number >= 0 else f"no table {self.path}")
         stored = json.loads(self._versions.read(number))
-        return Version(number, StructType.fromJson(stored["schema"]), stored["folders"])
+        return Version(number, **stored | {"schema": StructType.fromJson(stored["schema"])})
+
+    def current(self) -> Version:
+        """The current version, which before the first write has the number -1 and no columns."""
+        return self.version() if self.exists() else _BEFORE_FIRST_WRITE
+
+    def note(self) -> dict:
+        return self.current().note
 
     def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of one version, by default the current one. Later writes do not change them."""
         chosen = self.version(version)
         return self._scan(chosen.schema, chosen.folders_of(partitions))
 
-    def read_folders(self, folders: Collection[str]) -> DataFrame:
-        return self._scan(self.version().schema, folders)
-
-    def index(self) -> DataFrame:
-        """The distinct values of `index_by` in each `file` and `folder` of the current version."""
-        current = self.version()
-        folders = sorted(current.folders_of())
-        paths = {self._index_path(folder) for folder in folders}
-        schema = StructType([*self._scan(current.schema, ()).selectExpr(*self.index_by).schema])
-        entries = self.spark.read.schema(schema.add("folder", "string").add("file", "string")).parquet(*paths)
-        return entries.where(one_of("folder", folders))
-
-    def read_files(self, entries: DataFrame) -> DataFrame:
-        """All rows of the files that some rows of the index name."""
-        places = entries.select("folder", "file").distinct().collect()
-        stored = self.read_folders({place.folder for place in places})
-        return stored.where(one_of("_metadata.file_name", sorted({place.file for place in places})))
-
-    def folders_holding(self, rows: DataFrame) -> set[str]:
-        """The folders in which matches of these rows can be. Without an index, the key must decide the partition."""
-        if self.index_by:
-            entries = self.index().join(rows.select(self.index_by[0]).distinct(), self.index_by[0], "left_semi")
-            return {entry.folder for entry in entries.select("folder").distinct().collect()}
-        return self.version().folders_of(self.partitions_of(rows))
-
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which these rows would be stored."""
-        if not self.partitioning:
-            return [_WHOLE_TABLE]
-        return [row[0] for row in rows.selectExpr(self.partitioning.sql).distinct().collect()]
+        return _values(rows.selectExpr(self.partition_sql)) if self.partitioning else [_WHOLE_TABLE]
+
+    def partitions_holding(self, keys: DataFrame) -> list[str]:
+        """The partitions in which rows with these keys can be."""
+        if not self.home:
+            return self.partitions_of(keys)
+        places, strays = keys.selectExpr(f"{self.home.sql} AS place"), self._strays(self.version().base)
+        if Folder(self.spark, strays).exists():
+            key = keys.select(self.home.column).distinct()
+            listed = self.spark.read.schema(StructType([*key.schema]).add("place", "string")).parquet(strays)
+            places = places.union(listed.join(key, self.home.column, "left_semi").select("place"))
+        return _values(places)
+
+    def widened(self, incoming: StructType, allow_new_columns: bool = True) -> StructType:
+        """The stored columns followed by the new ones. Parquet would accept a conflict and only fail on reading."""
+        stored = self.current().schema
+        known = {column.name.lower(): column.dataType.simpleString() for column in stored}
+        added = []
+        for column in incoming:
+            stored_type, incoming_type = known.get(column.name.lower()), column.dataType.simpleString()
+            if stored_type is None and known and not allow_new_columns:
+                raise SchemaConflict(f"column {column.name} is not in the table")
+            if stored_type is None:
+                added.append(column)
+            elif stored_type != incoming_type:
+                raise SchemaConflict(f"column {column.name} is {stored_type} in the table, not {incoming_type}")
+        return StructType([*stored, *added])
 
     def replace(
         self,
@@ -118,44 +142,45 @@ class Table:
         *,
         rebalance: bool = True,
         verify: Callable[[DataFrame], None] | None = None,
+        counters: Counters | None = None,
+        note: dict | None = None,
     ) -> DataFrame:
         """Replace some partitions, or else all rows and the schema, and return the table as stored.
 
-        Without `rebalance`, every task writes its own rows to their folders. `verify` sees the written rows
-        before anyone else does, and stops the change by raising.
+        Rows of other partitions are added to those. Without `rebalance`, every task writes its own rows to their
+        folders. `verify` sees the written rows before anyone else does, and stops the change by raising.
         """
-        current = self._current()
-        schema = rows.schema if partitions is None else _widened(current.schema, rows.schema, allow_new_columns=True)
-        written = self._write(rows, rebalance)
+        current = self.current()
+        schema = rows.schema if partitions is None else self.widened(rows.schema)
+        base = current.number + 1 if partitions is None else current.base
+        written = self._write(rows, base, rebalance, counters)
         if verify:
             verify(self._scan(schema, written.values()))
-        return self._publish(current, schema, current.folders_of(partitions), written)
-
-    def replace_folders(self, rows: DataFrame, folders: Collection[str]) -> DataFrame:
-        """Put rows, which may have new columns, in place of those in some folders."""
-        current = self._current()
-        schema = _widened(current.schema, rows.schema, allow_new_columns=True)
-        return self._publish(current, schema, folders, self._write(rows, rebalance=True))
+        replaced = current.folders if partitions is None else partitions
+        folders = {value: paths for value, paths in current.folders.items() if value not in replaced}
+        folders |= {value: [*folders.get(value, ()), folder] for value, folder in written.items()}
+        return self._publish(current, Version(current.number, base, schema, folders, note or {}))
 
-    def append(self, rows: DataFrame, allow_new_columns: bool = False) -> DataFrame:
+    def append(self, rows: DataFrame, allow_new_columns: bool = False, note: dict | None = None) -> DataFrame:
         """Add rows without rewriting older ones, which read null in a new column. Conflicts add nothing."""
-        if self.exists():
-            _widened(self.version().schema, rows.schema, allow_new_columns)
-        return self.replace_folders(rows, ())
+        self.widened(rows.schema, allow_new_columns)
+        return self.replace(rows, (), note=note)
+
+    def clear(self, schema: StructType | None = None, note: dict | None = None) -> None:
+        """Leave the table without rows, which takes no job."""
+        current = self.current()
+        self._publish(current, current._replace(schema=schema or current.schema, folders={}, note=note or {}))
 
     @cached_property
     def _versions(self) -> NumberedFiles:
         return NumberedFiles(Folder(self.spark, f"{self.path}/versions"))
 
-    def _current(self) -> Version:
-        return self.version() if self.exists() else _BEFORE_FIRST_WRITE
-
-    def _index_path(self, folder: str) -> str:
-        return f"{self.path}/index/{folder.split('/')[1]}"
+    def _strays(self, base: int) -> str:
+        return f"{self.path}/strays/{base}"
 
-    def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, str]:
-        """Write to a new folder and return its subfolder for each partition value."""
-        folder = f"data/write=w{uuid4().hex}"
+    def _write(self, rows: DataFrame, base: int, rebalance: bool, counters: Counters | None) -> dict[str, str]:
+        """Write to a new folder and return its subfolder for each partition value that has rows."""
+        folder, schema = f"data/write=w{uuid4().hex}", rows.schema
         levels = [self.partitioning.column] if self.partitioning else []
         if levels and levels[0] not in rows.columns:
             rows = derive(rows, **{levels[0]: self.partitioning.sql})
@@ -164,26 +189,26 @@ class Table:
             rows = rows.hint("rebalance", *levels)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*levels, *self.sort_by)
-        # A row may be megabytes of pixels, so the writer must not wait for a hundred before it looks at its buffers.
-        writer = rows.write.partitionBy(*levels).option("parquet.page.size.row.check.min", 4)
-        writer.parquet(f"{self.path}/{folder}", compression="zstd")
-        if not levels:
-            return {_WHOLE_TABLE: folder}
-        return {found.rpartition("=")[2]: found for found in Folder(self.spark, self.path).find(f"{folder}/*=*")}
-
-    def _publish(
-        self, current: Version, schema: StructType, replaced: Collection[str], written: dict[str, str]
-    ) -> DataFrame:
-        if self.index_by and written:
-            files = self._scan(schema, written.values()).selectExpr(*self.index_by, "_metadata.file_path AS path")
-            entries = derive(files.distinct(), folder=_FOLDER_OF_FILE, file="substring_index(path, '/', -1)")
-            entries.drop("path").write.parquet(self._index_path(min(written.values())))
-        folders = {value: [path for path in paths if path not in replaced] for value, paths in current.folders.items()}
-        for value, folder in written.items():
-            folders.setdefault(value, []).append(folder)
-        new = Version(current.number + 1, schema, {value: paths for value, paths in sorted(folders.items()) if paths})
-        self._versions.add(new.number, json.dumps({"schema": schema.jsonValue(), "folders": new.folders}))
-        return self._scan(schema, new.folders_of())
+        place = f"string({levels[0]})" if levels else self.partition_sql
+        is_stray = f"{self.home.sql} != {place}" if self.home else "false"
+        found = Counters(filled=f"collect_set({place})", with_strays=f"collect_set(if({is_stray}, {place}, NULL))")
+        rows = found.watch(counters.watch(rows) if counters else rows)
+        rows.write.partitionBy(*levels).options(**WRITE_OPTIONS).parquet(f"{self.path}/{folder}")
+        filled, with_strays = found.read().values()
+        written = {value: f"{folder}/{levels[0]}={value}" if levels else folder for value in filled}
+        if with_strays:
+            keys = self._scan(schema, [written[value] for value in with_strays])
+            strays = keys.where(f"{self.home.sql} != {self.partition_sql}")
+            strays = strays.selectExpr(self.home.column, f"{self.partition_sql} AS place").distinct()
+            strays.write.parquet(self._strays(base), mode="append")
+        return written
+
+    def _publish(self, current: Version, new: Version) -> DataFrame:
+        """Add a version unless it would equal the current one."""
+        if new != current:
+            stored = {"base": new.base, "schema": new.schema.jsonValue(), "folders": new.folders, "note": new.note}
+            self._versions.add(current.number + 1, json.dumps(stored, sort_keys=True))
+        return self._scan(new.schema, new.folders_of())
 
     def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(schema.toNullable())
@@ -194,16 +219,5 @@ class Table:
         return stored.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
-def _widened(stored: StructType, incoming: StructType, allow_new_columns: bool) -> StructType:
-    """The stored columns followed by the new ones. Parquet would accept a conflict and only fail on reading."""
-    known = {column.name.lower(): column.dataType.simpleString() for column in stored}
-    added = []
-    for column in incoming:
-        stored_type, incoming_type = known.get(column.name.lower()), column.dataType.simpleString()
-        if stored_type is None and not allow_new_columns:
-            raise SchemaConflict(f"column {column.name} is not in the table")
-        if stored_type is None:
-            added.append(column)
-        elif stored_type != incoming_type:
-            raise SchemaConflict(f"column {column.name} is {stored_type} in the table, not {incoming_type}")
-    return StructType([*stored, *added])
+def _values(column: DataFrame) -> list[str]:
+    return [value for (value,) in column.distinct().collect()]

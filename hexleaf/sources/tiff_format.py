@@ -1,4 +1,7 @@
-"""The bytes of a tiled, single-band GeoTIFF, after TIFF 6.0, BigTIFF and OGC GeoTIFF 1.1."""
+"""The bytes of a single-band GeoTIFF, after TIFF 6.0, BigTIFF and OGC GeoTIFF 1.1.
+
+A strip is treated as a tile that is as wide as the image. Unlike a tile, the last one is not padded.
+"""
 
 import math
 import struct
@@ -18,7 +21,10 @@ class Tag(IntEnum):
     BITS_PER_SAMPLE = 258
     COMPRESSION = 259
     PHOTOMETRIC = 262
+    STRIP_OFFSETS = 273
     SAMPLES_PER_PIXEL = 277
+    ROWS_PER_STRIP = 278
+    STRIP_BYTE_COUNTS = 279
     PREDICTOR = 317
     TILE_WIDTH = 322
     TILE_HEIGHT = 323
@@ -39,6 +45,9 @@ _UNCOMPRESSED, _DEFLATE, _OLD_DEFLATE, _ZSTD = 1, 8, 32946, 50000
 _DIFFERENCING = 2
 _MODEL_TYPE_KEY, _RASTER_TYPE_KEY, _PROJECTED_CRS_KEY = 1024, 1025, 3072
 
+_TILE_TAGS = (Tag.TILE_OFFSETS, Tag.TILE_BYTE_COUNTS, Tag.TILE_WIDTH, Tag.TILE_HEIGHT)
+_STRIP_TAGS = (Tag.STRIP_OFFSETS, Tag.STRIP_BYTE_COUNTS, Tag.ROWS_PER_STRIP)
+
 
 class DamagedFile(Exception):
     """The bytes are cut short or garbled. A sound file of a kind that is not supported raises ValueError instead."""
@@ -61,32 +70,35 @@ def _describe(order: str, tags: dict[int, tuple]) -> dict:
     def one(tag: Tag, default: int | None = None) -> int:
         return tags.get(tag, [default])[0]
 
-    if Tag.TILE_OFFSETS not in tags or one(Tag.SAMPLES_PER_PIXEL, 1) != 1:
-        raise ValueError("only tiled GeoTIFFs with one band are supported")
+    if one(Tag.SAMPLES_PER_PIXEL, 1) != 1:
+        raise ValueError("only GeoTIFFs with one band are supported")
     if one(Tag.SAMPLE_FORMAT, 1) not in _SAMPLE_FORMATS:
         raise ValueError("only whole-number samples are supported")
     if one(Tag.COMPRESSION, _UNCOMPRESSED) not in (_UNCOMPRESSED, _DEFLATE, _OLD_DEFLATE, _ZSTD):
         raise ValueError(f"TIFF compression {one(Tag.COMPRESSION)} is not supported")
     keys = tags.get(Tag.GEO_KEYS, ())
     nodata = b"".join(tags.get(Tag.NODATA, ())).strip(b"\0")
+    in_strips, height = Tag.TILE_OFFSETS not in tags, one(Tag.HEIGHT)
     return {
-        "height": one(Tag.HEIGHT),
+        "height": height,
         "width": one(Tag.WIDTH),
         "sample_type": f"{order}{_SAMPLE_FORMATS[one(Tag.SAMPLE_FORMAT, 1)]}{one(Tag.BITS_PER_SAMPLE) // 8}",
         "nodata": int(float(nodata)) if nodata else None,
         "epsg": dict(zip(keys[4::4], keys[7::4])).get(_PROJECTED_CRS_KEY),
         **dict(zip(AFFINE, _affine(tags))),
-        "tile_height": one(Tag.TILE_HEIGHT),
-        "tile_width": one(Tag.TILE_WIDTH),
+        "tile_height": min(one(Tag.ROWS_PER_STRIP, height), height) if in_strips else one(Tag.TILE_HEIGHT),
+        "tile_width": one(Tag.WIDTH if in_strips else Tag.TILE_WIDTH),
+        "in_strips": in_strips,
         "compression": one(Tag.COMPRESSION, _UNCOMPRESSED),
         "predictor": one(Tag.PREDICTOR, 1),
-        "offsets": tags[Tag.TILE_OFFSETS],
-        "byte_counts": tags[Tag.TILE_BYTE_COUNTS],
+        "offsets": tags[Tag.STRIP_OFFSETS if in_strips else Tag.TILE_OFFSETS],
+        "byte_counts": tags[Tag.STRIP_BYTE_COUNTS if in_strips else Tag.TILE_BYTE_COUNTS],
     }
 
 
-def header_bytes(raster: dict, tile_size: int, byte_counts: Sequence[int]) -> bytes:
+def header_bytes(raster: dict, tile_size: int, byte_counts: Sequence[int], in_strips: bool = False) -> bytes:
     """Everything that precedes the tiles, which must follow in row-major order, as cloud readers expect."""
+    offsets, lengths, *sides = _STRIP_TAGS if in_strips else _TILE_TAGS
     is_big = sum(byte_counts) + 16 * len(byte_counts) > 2**32 - 2**16
     offset_type = "Q" if is_big else "I"
     sample_type = np.dtype(raster["sample_type"])
@@ -98,28 +110,29 @@ def header_bytes(raster: dict, tile_size: int, byte_counts: Sequence[int]) -> by
         Tag.PHOTOMETRIC: ("H", [1]),
         Tag.SAMPLES_PER_PIXEL: ("H", [1]),
         Tag.PREDICTOR: ("H", [_DIFFERENCING]),
-        Tag.TILE_WIDTH: ("H", [tile_size]),
-        Tag.TILE_HEIGHT: ("H", [tile_size]),
-        Tag.TILE_OFFSETS: (offset_type, [0] * len(byte_counts)),
-        Tag.TILE_BYTE_COUNTS: ("I", byte_counts),
+        **dict.fromkeys(sides, ("H", [tile_size])),
+        offsets: (offset_type, [0] * len(byte_counts)),
+        lengths: ("I", byte_counts),
         Tag.SAMPLE_FORMAT: ("H", [1 if sample_type.kind == "u" else 2]),
         **_georeference_tags(raster),
         Tag.NODATA: ("c", [character.encode() for character in f"{raster['nodata']}\0"]),
     }
-    tags[Tag.TILE_OFFSETS] = (offset_type, np.cumsum([len(_pack_tags(tags, is_big)), *byte_counts[:-1]]))
+    tags[offsets] = (offset_type, np.cumsum([len(_pack_tags(tags, is_big)), *byte_counts[:-1]]))
     return _pack_tags(tags, is_big)
 
 
-def encode_tile(image: np.ndarray, tile_size: int, sample_type: str, nodata: int) -> bytes:
-    tile = np.full((tile_size, tile_size), nodata, sample_type)
+def encode_tile(image: np.ndarray, tile_size: int | None, sample_type: str, nodata: int) -> bytes:
+    """A tile, padded to its size, or without a size a strip."""
+    tile = np.full((tile_size, tile_size) if tile_size else image.shape, nodata, sample_type)
     tile[: image.shape[0], : image.shape[1]] = image
     tile[:, 1:] = np.diff(tile, axis=1)
     return zlib.compress(tile.tobytes())
 
 
-def read_tile(file: pa.NativeFile, header: dict, offset: int, byte_count: int) -> np.ndarray:
-    """One tile as an image. A tile without bytes is all nodata."""
-    shape, sample_type = (header["tile_height"], header["tile_width"]), np.dtype(header["sample_type"])
+def read_tile(file: pa.NativeFile, header: dict, offset: int, byte_count: int, top: int) -> np.ndarray:
+    """The tile that starts in row `top`, as an image. A tile without bytes is all nodata."""
+    rows = min(header["tile_height"], header["height"] - top) if header["in_strips"] else header["tile_height"]
+    shape, sample_type = (rows, header["tile_width"]), np.dtype(header["sample_type"])
     if byte_count == 0:
         return np.full(shape, header["nodata"] or 0)
     data = file.read_at(byte_count, offset)

@@ -1,53 +1,88 @@
 """The whole run, driven by what arrives in the catalog instead of by the calendar."""
 
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hexleaf.config import MANUAL_RUN
+from hexleaf.files import Folder
 from hexleaf.jobs import checks, daily
 from hexleaf.jobs.lake import Lake
-from hexleaf.jobs.merging import add_missing
+from hexleaf.jobs.merging import replace_groups
 from hexleaf.operators.catalog import Selection
+from hexleaf.operators.joins import Lookup
+from hexleaf.scratch import checkpointed
 from hexleaf.sources.tables import Table
 from hexleaf.streaming.catalog import admissible_scenes, update_manifest
+from hexleaf.streaming.retries import SIGNALS, Patience, due_scenes
 from hexleaf.streaming.runner import follow
 
 
 def pending_scenes(lake: Lake) -> Table:
+    """The manifest's scenes that could not be measured yet, also those that the stream has stopped trying."""
     return lake.table("pending_scenes")
 
 
-def follow_new_scenes(lake: Lake, feeds: daily.Feeds, every: str | None = None) -> StreamingQuery:
+def ask_for(lake: Lake, scenes: DataFrame) -> None:
+    """Have the stream try these scenes in its next batch, whether or not they are due."""
+    _signal(lake, scenes.select("scene_id"))
+
+
+def follow_new_scenes(
+    lake: Lake, feeds: daily.Feeds, every: str | None = None, patience: Patience = Patience()
+) -> StreamingQuery:
     """Land, measure, merge, model and check each scene when its item arrives on the stream `feeds.items`.
 
-    A scene that is catalogued months late needs no replay of its day, and one that cannot be measured yet waits in
-    `pending_scenes`, which every batch and every start try again. The models get exactly the measured scenes, and
+    A scene that is catalogued months late needs no replay of its day. One that cannot be measured yet is tried again
+    with `patience`, and after that only for a new item or after `ask_for`. The models follow the rows that changed, and
     so stay equal to a full refresh. The stream's own progress decides what is repeated, not the run id.
     """
     lake = replace(lake, run_id=MANUAL_RUN)
     pending = pending_scenes(lake)
 
-    def work_off(has_new_items: bool) -> None:
-        selection = Selection(scene_ids=pending.read())
+    def apply(batch: DataFrame) -> None:
+        items, attempts = batch.where("attempt IS NULL"), batch.where("attempt IS NOT NULL")
+        has_items = not items.isEmpty()
+        if has_items or not lake.manifest.exists():
+            update_manifest(lake, items.select(feeds.items.columns), feeds.georefs)
+        # A timer can run out before the signal that its scene is finished has been read.
+        wanted = attempts.where("attempt = 1")
+        if pending.exists():
+            wanted = wanted.unionByName(attempts.where("attempt > 1").join(pending.read(), "scene_id", "left_semi"))
+        due = Lookup(wanted.select("scene_id"))
+        waiting = work_off(due.rows, has_items) if due.count else due.rows
+        finished = attempts.join(waiting, "scene_id", "left_anti").selectExpr("scene_id", "tried_at AS finished_at")
+        if not finished.isEmpty():
+            _signal(lake, finished)
+
+    def work_off(due: DataFrame, has_items: bool) -> DataFrame:
+        selection = Selection(scene_ids=due)
         daily.load_scenes(lake, feeds, selection)
-        measured = lake.staging.read().select("scene_id").distinct()
-        if has_new_items or not measured.isEmpty():
-            daily.update_models(lake, feeds, scenes=measured)
+        measured = lake.staging.read().select("scene_id")
+        if has_items or not measured.isEmpty():
+            daily.update_models(lake, feeds, changed_rows=True)
             checks.run_checks(lake)
-        pending.replace(selection.of(lake.manifest.read()).select("scene_id").join(measured, "scene_id", "left_anti"))
-
-    def apply(batch: DataFrame) -> None:
-        lake.together(
-            lambda: update_manifest(lake, batch, feeds.georefs),
-            lambda: add_missing(pending, batch.select("scene_id").distinct(), ["scene_id"]),
-        )
-        work_off(has_new_items=True)
+        tried = selection.of(lake.manifest.read()).select("scene_id")
+        waiting = checkpointed(tried.join(measured.distinct(), "scene_id", "left_anti"))
+        replace_groups(pending, waiting, due)
+        return waiting
 
     if (admissible := admissible_scenes(lake, feeds.georefs)) is not None:
-        add_missing(pending, admissible.select("scene_id"), ["scene_id"])
+        ask_for(lake, admissible)
         lake.manifest.append(admissible)
-    if pending.exists() and lake.manifest.exists() and not pending.read().isEmpty():
-        work_off(has_new_items=False)
-    return follow(lake, "new_scenes", feeds.items, apply, every)
+    # An empty signal gives every start one batch, in which timers can run out.
+    Folder(lake.spark, _signals(lake)).add_text(f"start-{uuid4().hex}.json", "{}\n")
+    asked = feeds.items.selectExpr("scene_id", "bigint(NULL) AS finished_at")
+    attempts = due_scenes(asked.union(lake.spark.readStream.schema(SIGNALS).json(_signals(lake))), patience)
+    both = feeds.items.unionByName(attempts, allowMissingColumns=True)
+    return follow(lake, "new_scenes", both, apply, every, has_state=True)
+
+
+def _signals(lake: Lake) -> str:
+    return f"{lake.root}/scene_signals"
+
+
+def _signal(lake: Lake, signals: DataFrame) -> None:
+    signals.hint("rebalance").write.json(_signals(lake), mode="append")

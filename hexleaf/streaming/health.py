@@ -21,4 +21,4 @@ def follow_run_log(lake: Lake, lines: DataFrame, every: str | None = None) -> St
     def apply(changed: DataFrame) -> None:
         merge_into(health_windows(lake), changed, ["stage", "window_start"])
 
-    return follow(lake, "run_log", windows, apply, every, is_aggregate=True)
+    return follow(lake, "run_log", windows, apply, every, has_state=True)

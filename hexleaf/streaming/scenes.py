@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hexleaf.jobs.lake import BY_SCENE_MONTH, Lake
-from hexleaf.jobs.merging import add_missing, merge_into
+from hexleaf.jobs.merging import add_missing, fold_into, matches, merge_into
 from hexleaf.jobs.silver import merge_rows
-from hexleaf.operators.blocks import BLOCK_KEY, BandBlocks, distinct_blocks, sound_blocks, unsound_blocks
-from hexleaf.operators.inventory import scene_landings
+from hexleaf.operators.blocks import BLOCK_KEY, RASTER, BandBlocks, distinct_blocks, sound_blocks, unsound_blocks
+from hexleaf.operators.inventory import band_uploads, first_uploads, scene_landings
 from hexleaf.operators.zonal import measure_scenes, scenes_on_hand, work_list
 from hexleaf.scratch import checkpointed
 from hexleaf.sources.tables import Table
@@ -23,15 +23,21 @@ def ready_list(lake: Lake) -> Table:
 
 
 def follow_uploads(lake: Lake, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep `scene_status` current, and add each scene to `ready_list` once, when its fourth band has landed."""
+    """Keep `scene_status` current, and add each scene to `ready_list` once, when its fourth band has landed.
 
-    def apply(changed: DataFrame) -> None:
+    An earlier upload can be reported at any time, so no scene could ever leave stream state. They are kept in a table.
+    """
+    earliest = lake.table("first_uploads", BY_SCENE_MONTH)
+
+    def apply(batch: DataFrame) -> None:
+        scenes = fold_into(earliest, first_uploads(batch), RASTER, first_uploads).select("scene_id")
+        changed = checkpointed(scene_landings(matches(earliest, scenes)))
         lake.together(
             lambda: merge_into(scene_status(lake), changed, ["scene_id"]),
             lambda: add_missing(ready_list(lake), changed.where("is_complete").select("scene_id"), ["scene_id"]),
         )
 
-    return follow(lake, "uploads", scene_landings(uploads), apply, every, is_aggregate=True)
+    return follow(lake, "uploads", band_uploads(uploads), apply, every)
 
 
 def follow_blocks(
@@ -43,7 +49,7 @@ def follow_blocks(
     that brings a block of it measures it again from all its blocks.
     """
     size = lake.settings.block_size
-    arrived = lake.table("arrived_blocks", None, "scene_id", index_by="scene_id")
+    arrived = lake.table("arrived_blocks", BY_SCENE_MONTH, "scene_id")
 
     def apply(batch: DataFrame) -> None:
         touched, *_ = lake.together(
@@ -51,7 +57,7 @@ def follow_blocks(
             lambda: add_missing(arrived, distinct_blocks(sound_blocks(batch, size)), BLOCK_KEY),
             lambda: add_missing(lake.quarantine("arrived_blocks"), unsound_blocks(batch, size), BLOCK_KEY),
         )
-        on_hand = BandBlocks(arrived.read_files(arrived.index().join(touched, "scene_id", "left_semi")))
+        on_hand = BandBlocks(arrived.read(arrived.partitions_holding(touched)))
         scenes = work_list(scenes_on_hand(touched, on_hand))
         measured = measure_scenes(scenes, on_hand, sound_blocks(zones, size), cells)
         merge_rows(lake, checkpointed(measured))

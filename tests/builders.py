@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hexleaf.sources.inputs import SCHEMAS
+from hexleaf.sources.tiff_format import encode_tile, header_bytes
 
 
 def at(text: str) -> datetime:
@@ -110,6 +111,19 @@ def image_of(rows: Iterable[dict], size: int = 32, column: str = "pixels") -> np
     return image
 
 
+def tiff_bytes(image: np.ndarray, side: int, in_strips: bool = False, **georeference) -> bytes:
+    """An image as a GeoTIFF with tiles of that side, or with strips of that many rows."""
+    height, width = image.shape
+    across = width if in_strips else side
+    tiles = [
+        encode_tile(image[top : top + side, left : left + across], None if in_strips else side, "<u2", 0)
+        for top in range(0, height, side)
+        for left in range(0, width, across)
+    ]
+    raster = georeference | {"raster_height": height, "raster_width": width, "sample_type": "<u2", "nodata": 0}
+    return header_bytes(raster, side, list(map(len, tiles)), in_strips) + b"".join(tiles)
+
+
 _AXES = (("row", "height"), ("col", "width"))
 
 

@@ -4,19 +4,21 @@ import struct
 import zlib
 from contextlib import nullcontext
 from types import SimpleNamespace
-from unittest.mock import Mock
+from unittest.mock import Mock, create_autospec
 from urllib.error import HTTPError
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql.datasource import EqualTo, In, LessThan
+from pyspark.sql.types import StructType
 
 from hexleaf.config import PixelWindow
 from hexleaf.files import Stores
 from hexleaf.functions.georeference import AFFINE
 from hexleaf.operators.blocks import defect
-from hexleaf.sources import geotiff, tiff_format
-from tests.builders import blocks, frame, georef, image_of, records, tuples
+from hexleaf.sources import band_source, geotiff, tiff_format
+from tests.builders import blocks, frame, georef, image_of, records, tiff_bytes, tuples
 
 
 def test_rasters_return_with_their_values_places_and_georeference(spark, tmp_path):
@@ -40,11 +42,12 @@ def test_rasters_return_with_their_values_places_and_georeference(spark, tmp_pat
         (folder / stray).parent.mkdir(exist_ok=True)
         (folder / stray).write_text("not an image")
 
-    found = records(geotiff.scan_band_files(spark, str(folder), 16))
+    found = records(band_source.scan_band_files(spark, str(folder), 16))
     assert {(row["scene_id"], row["band"]) for row in found} == images.keys()
     for key, image in images.items():
         assert np.array_equal(image_of((row for row in found if (row["scene_id"], row["band"]) == key), 16), image)
-    files = geotiff.list_band_files(spark, str(folder)).where("scene_id = 'plain'")
+    paths = [(band, f"{folder}/scene_id=plain/{band}.tif") for band in ("B04", "SCL")]
+    files = frame(spark, "band string, path string", paths)
     assert tuples(geotiff.read_headers(files), "band", "sample_type", "nodata", "epsg", *AFFINE) == [
         (place["band"], kind, 0, place["epsg"], *map(place.get, AFFINE)) for place, kind in zip(places, ("<u2", "<u1"))
     ]
@@ -62,8 +65,49 @@ def test_a_big_endian_file_with_a_sparse_tile_is_read(spark, tmp_path):
     path.write_bytes(b"MM" + struct.pack(">HI", 42, 8 + len(tile)) + tile + struct.pack(">H", 9) + entries + bytes(4))
 
     files = frame(spark, "name string, path string", [("there", str(path)), ("gone", str(tmp_path / "gone.tif"))])
-    assert np.array_equal(image_of(records(geotiff.read_blocks(files, 8)), 8), np.pad(image[:10], ((0, 0), (0, 4))))
-    assert tuples(geotiff.read_blocks(files, 32), "fault") == [("its tiles do not divide into blocks of 32",)]
+    for size in (8, 6, 32):
+        found = image_of(records(geotiff.read_blocks(files, size)), size)
+        assert np.array_equal(found, np.pad(image[:10], ((0, 0), (0, 4))))
+
+
+@pytest.fixture
+def band_folder(tmp_path) -> str:
+    """Three scenes of two bands with 4 x 4 blocks of 16 pixels. Every pixel holds its own number."""
+    image = np.arange(64 * 64).reshape(64, 64)
+    for scene in ("a", "b", "c"):
+        (tmp_path / f"scene_id={scene}").mkdir()
+        (tmp_path / f"scene_id={scene}/B04.tif").write_bytes(tiff_bytes(image, 16))
+        (tmp_path / f"scene_id={scene}/SCL.tif").write_bytes(tiff_bytes(image, 5, in_strips=True))
+    return str(tmp_path)
+
+
+def test_filters_reach_the_data_source_and_do_not_linger(spark, band_folder, capsys):
+    wanted = "scene_id IN ('b', 'x') AND band = 'SCL' AND block_row = 1 AND block_col >= 2 AND width > 1"
+    chosen = band_source.scan_band_files(spark, band_folder, 16, wanted)
+    assert tuples(chosen.selectExpr("scene_id", "band", "pixels[0]")) == [("b", "SCL", 1056), ("b", "SCL", 1072)]
+    chosen.explain("formatted")
+    assert "EqualTo(band,SCL)" in capsys.readouterr().out
+    scan = band_source.scan_band_files(spark, band_folder, 16)
+    assert scan.count() == 3 * 2 * 16
+    both = scan.where("scene_id = 'a'").union(scan.where("scene_id = 'c' AND block_row = 0"))
+    assert tuples(both.groupBy("scene_id").count()) == [("a", 32), ("c", 8)]
+
+
+def test_each_filter_cuts_the_tiles_that_are_read_and_tasks_share_the_listing(band_folder, monkeypatch):
+    def effort(*filters, tasks: int = 3) -> tuple[int, int, int]:
+        monkeypatch.setattr(geotiff, "read_tile", tiles := Mock(wraps=tiff_format.read_tile))
+        monkeypatch.setattr(Stores, "children", listings := create_autospec(list_children, side_effect=list_children))
+        source = band_source.BandFiles({"path": band_folder, "block_size": 16, "tasks": tasks})
+        reader = source.reader(StructType().add("block_row", "integer"))
+        assert not list(reader.pushFilters(list(filters)))
+        shares, while_planning = reader.partitions(), listings.call_count
+        return sum(len(batch) for share in shares for batch in reader.read(share)), tiles.call_count, while_planning
+
+    list_children, tiled = Stores.children, EqualTo(("band",), "B04")
+    assert effort() == (96, 3 * (16 + 13), 1)
+    assert effort(tiled) == effort(tiled, tasks=12) == (48, 48, 1)
+    assert effort(tiled, EqualTo(("scene_id",), "b")) == (16, 16, 0)
+    assert effort(tiled, LessThan(("block_row",), 1), In(("block_col",), (0, 3))) == (6, 6, 1)
 
 
 def test_a_file_beyond_four_gigabytes_gets_wide_offsets():

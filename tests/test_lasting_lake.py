@@ -16,41 +16,16 @@ from hexleaf.jobs.georeference import audit_files
 from hexleaf.operators.inventory import wanted_bands
 from hexleaf.plans import loading
 from hexleaf.sources import geotiff
-from hexleaf.sources.inputs import SCHEMAS, Inputs
+from hexleaf.sources.inputs import Inputs
 from hexleaf.streaming import arrivals, change
-from tests.builders import blocks, cell, deliver, frame, georef, item, load, records, tuples
+from tests.builders import blocks, deliver, frame, load, records, tuples
 from tests.comparison import assert_same_rows
-
-SIDE = 20
-
-
-def scene_item(scene_id: str, **changes) -> dict:
-    _, tile, day, _ = scene_id.split("_")
-    return item(scene_id, f"{date.fromisoformat(day)}T10:00:00Z", tile, **changes)
-
-
-def bands(scene_id: str, nir: int = 300, scl: int = 4, fineness: int = 1, only=tuple(BANDS)) -> list[dict]:
-    """An even scene. With the defaults, its vegetation index is 0.5."""
-    values = {"B03": 100, "B04": 100, "B08": nir, "SCL": scl}
-    images = {band: np.full([SIDE * (1 if band == "SCL" else fineness)] * 2, values[band]) for band in only}
-    return [row for band, image in images.items() for row in blocks(image, scene_id=scene_id, band=band)]
+from tests.two_tiles import SIDE, bands, scene_item, two_tiles
 
 
 @pytest.fixture
 def inputs(spark, tmp_path) -> Inputs:
-    """Tile T has two cells and two summers of history. Tile NEW has a landed scene, but no grid."""
-    landed = ["A_T_20250701_0", "A_NEW_20250701_0", "A_NEW_20250702_0"]
-    days = [f"{year}{month}" for year in (2025, 2026) for month in ("0301", "0710", "0711", "0812", "0813")]
-    history = [load(f"A_T_{day}_0", n, str(date.fromisoformat(day)), load_no=600) for day in days for n in (0, 1)]
-    tables = {
-        "tile_georefs": [georef("T", SIDE, SIDE), georef("NEW", SIDE, SIDE)],
-        "catalog_items": map(scene_item, landed),
-        "bronze_blocks": [*bands(landed[0]), *bands(landed[1]), *bands(landed[2], scl=6, only=["SCL"])],
-        "grid_cells": [cell(0), cell(1)],
-        "zone_blocks": blocks(np.arange(SIDE**2).reshape(SIDE, SIDE) % 2, tile="T"),
-        "measurement_loads": [*history, load("A_T_20250301_0", 2**32 + 5, "2025-03-01")],
-    }
-    return Inputs(spark, deliver(tmp_path / "inputs", **dict.fromkeys(SCHEMAS, ()) | tables))
+    return two_tiles(spark, tmp_path / "inputs")
 
 
 @pytest.fixture

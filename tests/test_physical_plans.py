@@ -1,17 +1,22 @@
 """The properties of the physical plans on which running at scale depends."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from hexleaf.config import DEFAULTS
+from hexleaf.jobs import catalog
 from hexleaf.operators import zonal
-from hexleaf.operators.joins import Lookup
+from hexleaf.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from hexleaf.operators.resample import as_whole_parts
 from hexleaf.operators.silver import cell_series
-from hexleaf.plans import rasters, warehouse
+from hexleaf.plans import loading, rasters, statements, warehouse
 from hexleaf.plans.views import Views
+from hexleaf.session import setting
 from tests.builders import tuples
+from tests.comparison import assert_same_rows, run_sql
+from tests.execution import executed_plans, shuffled_columns
 
 
 @pytest.fixture
@@ -33,11 +38,43 @@ def test_the_lakes_pixels_go_from_the_scan_to_the_aggregate_without_a_shuffle_or
     lake.bronze.replace(views.bronze)
     measured = zonal.measure_scenes(zonal.work_list(views.manifest), lake.bronze, views.zones, views.cells)
     plan = explain(measured, "simple").split("== Initial Plan ==")[0]
-    (stage,) = re.findall(r"\*\((\d+)\) ColumnarToRow\s[^\n]*FileScan parquet [^\n]*green_pixels", plan)
+    ((stage, between),) = re.findall(r"(?s)\*\((\d+)\) ShuffledHashJoin \[stack(.*?)FileScan [^\n]*green_pixels", plan)
+    assert not re.search("Exchange|Sort", between)
     assert re.search(rf"\*\({stage}\) HashAggregate\(keys=\[scene_no#\d+L, zone_no#\d+\], functions=\[partial_", plan)
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoop|SortAggregate", plan)
 
 
+def test_without_any_broadcast_the_lakes_buckets_are_still_scanned_once_and_stay_where_they_are(lake, views):
+    lake.bronze.replace(views.bronze)
+    expected = zonal.measure_scenes(zonal.work_list(views.manifest), views.rasters, views.zones, views.cells)
+    with setting(lake.spark, BROADCAST_LIMIT_SETTING, 0), executed_plans(lake.spark) as plans:
+        found = zonal.measure_scenes(zonal.work_list(views.manifest), lake.bronze, views.zones, views.cells).toArrow()
+    assert_same_rows(found, expected)
+    (plan,) = (plan for plan in plans if "green_pixels" in plan)
+    assert len(re.findall("ReadSchema: .*green_pixels", plan)) == 1 and "Bucketed: true" in plan
+    assert "run_zones" in shuffled_columns(plan) and "green_pixels" not in shuffled_columns(plan)
+
+
+@pytest.mark.parametrize(("limit", "hashed_bytes"), [(60_000, 2**28), (0, 0)])
+def test_a_table_of_blocks_is_scanned_and_shuffled_once_for_any_number_of_tiles(
+    spark, larger_data_dir, monkeypatch, limit, hashed_bytes
+):
+    monkeypatch.setattr(zonal, "_HASHED_BYTES_PER_TASK", hashed_bytes)
+    with setting(spark, BROADCAST_LIMIT_SETTING, limit), executed_plans(spark) as plans:
+        found = loading.silver_compute(spark, larger_data_dir)
+    assert_same_rows(found, run_sql(statements.load()["silver_compute"], larger_data_dir))
+    (plan,) = (plan for plan in plans if "green_pixels" in plan)
+    assert plan.count("bronze_blocks.parquet") == 1
+    assert [name for name in shuffled_columns(plan) if name.endswith("pixels")] == ["pixels"]
+
+
+def test_a_stages_counters_take_no_job(lake, views):
+    with executed_plans(lake.spark) as plans:
+        manifest = catalog.refresh_manifest(lake, views.items, views.georefs)
+    assert len(plans) == 2 and all("WriteFiles" in plan for plan in plans)
+    assert lake.log.last_entries()["catalog"]["scenes"] == manifest.count()
+
+
 def test_a_window_is_pushed_to_the_scan(spark, odd_data_dir, explain):
     assert "LessThanOrEqual(block_row,1)" in explain(rasters.window_index_stats(spark, odd_data_dir))
 
@@ -64,11 +101,13 @@ def test_superseded_rows_are_dropped_before_the_shuffle(views, explain):
 def test_stored_tables_skip_what_a_lookup_does_not_need(spark, lake, views, explain):
     late = views.bronze.where("scene_id = 'S2A_T_20260801_0_L2A'")
     lake.bronze.replace(views.bronze.join(late, "scene_id", "left_anti"))
-    earlier_files = lake.bronze.table.read().inputFiles()
+    earlier_files = list(Path(lake.root, "bronze/blocks").rglob("*.parquet"))
     lake.bronze.append(as_whole_parts(late), late.select("scene_id", "band").distinct())
+    for path in earlier_files:
+        path.write_bytes(b"corrupted on purpose")
     scene = lake.bronze.read(Lookup(late.select("scene_id").distinct()))
     assert set(tuples(scene, "scene_id")) == {("S2A_T_20260801_0_L2A",)}
-    assert set(scene.inputFiles()).isdisjoint(earlier_files)
+    assert earlier_files and re.search(r"PartitionFilters: .*dynamicpruningexpression\(landing", explain(scene))
 
     plan = explain(cell_series(lake.silver.replace(views.silver), 3, 2025))
     assert "EqualTo(cell_idx,3)" in plan and re.search(r"PartitionFilters: .*StartsWith\(year_month#\d+, 2025-\)", plan)

@@ -1,7 +1,10 @@
 """Every stream, fed in shuffled batches with a crash and a replay, ends with the tables of the batch query."""
 
+import json
 import random
 from dataclasses import replace
+from datetime import timedelta
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +13,7 @@ from hexleaf.jobs import daily
 from hexleaf.plans import statements
 from hexleaf.plans.views import Views
 from hexleaf.sources.inputs import Inputs
-from hexleaf.streaming import arrivals, catalog, change, health, runner, scenes
+from hexleaf.streaming import arrivals, catalog, change, health, retries, runner, scenes
 from tests.builders import deliver, item, tuples
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
@@ -113,3 +116,36 @@ def test_a_scene_that_is_catalogued_late_still_reaches_the_fact(spark, lake, odd
         arrivals.follow_new_scenes(lake, replace(daily.Feeds.from_inputs(inputs), items=stream)).awaitTermination()
     assert_same_rows(lake.model("fact_measurement").read(), expected("stream_new_scenes"))
     assert lake.check_report.version().number == 1
+
+
+@pytest.fixture
+def signal(spark, lake, tmp_path):
+    """Run one batch of signals through the state, and give the attempts that were due and the scenes that stay."""
+
+    def run(patience: retries.Patience, *signals: tuple) -> tuple[list[tuple], int]:
+        lines = [json.dumps(dict(zip(("scene_id", "finished_at"), one))) for one in (*signals, ())]
+        (tmp_path / "signals").mkdir(exist_ok=True)
+        (tmp_path / f"signals/{uuid4().hex}.json").write_text("\n".join(lines))
+        stream, due = spark.readStream.schema(retries.SIGNALS).json(f"{tmp_path}/signals"), []
+        attempts = retries.due_scenes(stream, patience).drop("tried_at")
+        query = runner.follow(lake, "due", attempts, lambda batch: due.extend(tuples(batch)), has_state=True)
+        query.awaitTermination()
+        return due, query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    return run
+
+
+def test_a_waiting_scene_backs_off_and_a_finished_one_leaves_the_state(signal):
+    patience, far_future = retries.Patience(), 2**50
+    assert signal(patience, ("a",), ("b",), ("b",)) == ([("a", 1), ("b", 1)], 2)
+    assert signal(patience, ("a", far_future), ("b", 0)) == ([("b", 2)], 1)
+    assert signal(patience, ("a", far_future)) == ([], 1)
+    assert [patience.milliseconds_after(attempt) for attempt in (2, 3, 4)] == [600_000, 1_200_000, 2_400_000]
+
+
+def test_state_and_attempts_stay_bounded_and_a_late_signal_starts_afresh(signal):
+    patience = retries.Patience(timedelta(0), attempts=3)
+    for batch in range(4):
+        due, kept = signal(patience, (f"s{batch}",))
+        assert due == [(f"s{n}", batch - n + 1) for n in range(max(batch - 2, 0), batch + 1)] and kept <= 2
+    assert signal(patience, ("s0",)) == ([("s0", 1), ("s2", 3), ("s3", 2)], 2)

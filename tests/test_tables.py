@@ -46,13 +46,13 @@ def test_a_failed_write_leaves_the_earlier_version_in_use(spark, lake):
 def test_a_merge_replaces_matches_across_months_and_leaves_other_months_alone(spark, lake):
     table = lake.silver
     first = silver(spark, load("a", 1, "2025-05-01"), load("b", 1, "2025-06-30"), load("c", 1, "2025-07-01"))
-    assert merge_into(table, first, MEASUREMENT_KEY) == (0, 3)
+    assert merge_into(table, first, MEASUREMENT_KEY).counts == (0, 3)
     may = table.version().folders["2025-05"]
 
     second = silver(spark, load("b", 1, "2025-07-01", ndvi=None), load("b", 2, "2025-07-01"))
-    assert merge_into(table, second, MEASUREMENT_KEY) == (1, 1)
-    assert merge_into(table, second, MEASUREMENT_KEY) == (2, 0)
-    assert merge_into(table, second.limit(0), MEASUREMENT_KEY) == (0, 0)
+    assert merge_into(table, second, MEASUREMENT_KEY).counts == (1, 1)
+    assert merge_into(table, second, MEASUREMENT_KEY).counts == (2, 0)
+    assert merge_into(table, second.limit(0), MEASUREMENT_KEY).counts == (0, 0)
     with pytest.raises(ValueError, match="repeat a key"):
         merge_into(table, second.union(first), MEASUREMENT_KEY)
 
@@ -63,7 +63,31 @@ def test_a_merge_replaces_matches_across_months_and_leaves_other_months_alone(sp
         ("c", 1, "2025-07", 0.5),
     ]
     assert table.version().folders["2025-05"] == may
-    assert table.version().number == 2
+    assert table.version().number == 1
+
+
+def test_a_merge_returns_the_keys_whose_values_changed_and_rewrites_only_their_partitions(spark, lake):
+    table, columns = lake.table("t", Partitioning("tens", "string(k div 10)")), "k int, v string"
+    table.replace(frame(spark, columns, [(1, None), (2, "a"), (10, "a"), (20, "a"), (21, "a"), (30, "a")]))
+    batch = frame(spark, columns, [(1, None), (2, "a"), (10, None), (20, "drop"), (31, "a"), (99, "drop")])
+    merge = merge_into(table, batch, ["k"], delete_where="v <=> 'drop'")
+    changes = merge.changes.selectExpr("k", "before.k AS a", "before.v AS b", "after.k AS c", "after.v AS d")
+    assert tuples(changes) == [(10, 10, "a", 10, None), (20, 20, "a", None, None), (31, None, None, 31, "a")]
+    assert tuples(table.read(), "k") == [(1,), (2,), (10,), (21,), (30,), (31,)]
+    assert table.version().folders_of() & table.version(0).folders_of() == table.version(0).folders_of(["0", "3"])
+    files = set(Path(table.path).rglob("*"))
+    assert merge_into(table, batch, ["k"], delete_where="v <=> 'drop'").rows_changed == 0
+    assert set(Path(table.path).rglob("*")) == files
+
+
+def test_a_load_that_changes_no_value_and_a_deletion_still_supersede_earlier_loads(spark, lake):
+    def send(ndvi: float, load_no: int, delete_where: str = "false") -> int:
+        rows = silver(spark, load("a", 1, ndvi=ndvi, load_no=load_no)).selectExpr("*", f"{load_no}L AS load_no")
+        return merge_into(lake.silver, rows, MEASUREMENT_KEY, "load_no", delete_where).rows_changed
+
+    assert [send(0.5, 1), send(0.5, 3), send(0.25, 2)] == [1, 0, 0] and lake.silver.version().number == 0
+    assert [send(0.5, 1, "true"), send(0.5, 3), send(0.75, 4)] == [1, 0, 1]
+    assert tuples(lake.silver.read(), "ndvi_mean", "load_no") == [(0.75, 4)]
 
 
 def test_only_partitions_that_differ_are_replaced(spark, lake):
@@ -88,9 +112,10 @@ def test_merging_a_day_opens_no_data_file_of_the_other_months(spark, lake):
     for path in others:
         path.write_bytes(b"corrupted on purpose")
 
-    assert merge_into(lake.silver, silver(spark, load("s19", 1, "2026-08-05", 0.25)), MEASUREMENT_KEY) == (1, 0)
+    reloaded = silver(spark, load("s19", 1, "2026-08-05", 0.25))
+    assert merge_into(lake.silver, reloaded, MEASUREMENT_KEY).counts == (1, 0)
     before = lake.silver.version().folders_of()
-    assert merge_into(lake.silver, silver(spark, load("new", 1, "2026-08-06")), MEASUREMENT_KEY) == (0, 1)
+    assert merge_into(lake.silver, silver(spark, load("new", 1, "2026-08-06")), MEASUREMENT_KEY).counts == (0, 1)
     assert before < lake.silver.version().folders_of()
 
     for path, content in others.items():
@@ -105,7 +130,7 @@ def test_a_merge_writes_one_file_a_month_also_when_its_source_is_not_broadcast(s
     table = Lake(shuffling, str(tmp_path)).silver
     rows = [load(f"s{month}", cell, f"2025-0{month}-01") for month in (5, 6) for cell in range(200)]
     table.replace(silver(shuffling, *rows))
-    assert merge_into(table, silver(shuffling, *rows[::2]), MEASUREMENT_KEY) == (200, 0)
+    assert merge_into(table, silver(shuffling, *rows[::2]), MEASUREMENT_KEY).counts == (200, 0)
     assert table.read().count() == 400 and len(table.read().inputFiles()) == 2
 
 
