@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from hexleaf.config import DEFAULTS, Settings
-from hexleaf.operators import commit_log, mask_audit, silver
+from hexleaf.jobs.lake import Lake
+from hexleaf.operators import commit_log, mask_audit, replay, silver
 from hexleaf.plans.views import Views
 
 # The last load that was made without the cloud mask.
@@ -24,6 +25,13 @@ def load_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return silver.load_history(Views(spark, data_dir, settings).loads)
 
 
+def label_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store from which load to which each cell had each label, to see when a loss was first reported."""
+    views = Views(spark, data_dir, settings)
+    spells = replay.label_spells(views.loads, views.regions, views.neighbours, settings)
+    return Lake.scratch(spark, settings).table("label_history").replace(spells)
+
+
 def mask_effect(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, version: int = LAST_UNMASKED_LOAD
 ) -> DataFrame:
