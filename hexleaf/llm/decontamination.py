@@ -9,19 +9,24 @@ seeds, in the stage that reads the texts. The filter has a fixed greatest size,
 The benchmark itself is broadcast only if it measures small. If not, adaptive execution splits a much-quoted item.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexleaf.functions.expressions import derive, derive_fenced, literal, named
+from hexleaf.counters import Counters
+from hexleaf.functions.expressions import derive, derive_fenced, literal, named, one_of
 from hexleaf.llm.groups import measured, without_ids
 from hexleaf.scratch import staged, staging
 
 # Scripts that are written without spaces count a character as a word.
 _WORD = r"[぀-ヿ㐀-鿿]|[\p{L}\p{M}\p{N}&&[^぀-ヿ㐀-鿿]]+"
 _FILTER_ROW_BITS = 21
+_SEGMENT_WORDS = 256
+# For items that are shorter than the window, from the most selective on. The last one misses nothing.
+_SHORT_MASKS = ("1110111", "11011", "1111", "111", "11", "1")
 
 
 def _selected(mask: str) -> list[int]:
@@ -32,26 +37,28 @@ def _selected(mask: str) -> list[int]:
 class Seeds:
     """An overlap is `window` consecutive words of an item, of which a document differs in at most `substitutions`.
 
-    An item shorter than the window must occur exactly, and one shorter than `min_words` is too short to be evidence.
-    The masks must be lossless: wherever the substitutions fall, one mask fits between them.
+    A shorter item is its own window, with the same share of substitutions, rounded down. The masks must be lossless:
+    wherever the substitutions fall, one mask fits between them.
     """
 
     masks: tuple[str, ...] = ("1111111", "1110010111", "10101110011")
     window: int = 13
     substitutions: int = 2
-    min_words: int = 8
 
     def __post_init__(self) -> None:
+        if not self._finds_all(self.masks, self.window):
+            raise ValueError(f"the masks would miss some windows with {self.substitutions} substitutions")
+
+    def masks_for(self, width: int) -> tuple[str, ...]:
+        """Lossless masks for a window of this width."""
+        return next(masks for masks in (self.masks, *zip(_SHORT_MASKS)) if self._finds_all(masks, width))
+
+    def _finds_all(self, masks: Sequence[str], width: int) -> bool:
         placements = [
-            {start + offset for offset in _selected(mask)}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
+            {start + offset for offset in _selected(mask)} for mask in masks for start in range(width - len(mask) + 1)
         ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"the masks would miss a window with substitutions at {changed}")
-        if min(map(len, self.masks)) > self.min_words:
-            raise ValueError(f"no mask fits an item of {self.min_words} words")
+        changes = combinations(range(width), width * self.substitutions // self.window)
+        return all(any(placement.isdisjoint(changed) for placement in placements) for changed in changes)
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
@@ -65,23 +72,26 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
     texts = docs.select("doc_id", "text")
     with staging(docs.sparkSession) as stage:
         items = derive_fenced(benchmark.select("item_id", "text"), words=_words()).drop("text")
-        items = derive(items.where(f"size(words) >= {seeds.min_words}").distinct(), passage="xxhash64(words)")
-        items = stage(items)
-        passages = items.select("passage", "words").distinct()
-        index = stage(_seeds(passages, "passage", seeds).withColumnRenamed("position", "item_position"))
-        likely = _passing(_seeds(derive(texts, words=_words()), "doc_id", seeds), index)
+        items = derive(items.where("size(words) > 0").distinct(), passage="xxhash64(words)")
+        counters = Counters(widths="sort_array(collect_set(width))", longest="coalesce(max(size(words)), 0)")
+        items = stage(counters.watch(derive(items, width=f"least(size(words), {seeds.window})")))
+        widths, longest = counters.read().values()
+        uses = [(mask, width) for width in widths for mask in seeds.masks_for(width)]
+        masks = sorted({mask for mask, _ in uses}) or seeds.masks
+        index = _seeds(items.drop("item_id").distinct(), ["passage", "width"], masks)
+        index = index.where(one_of("concat(mask, ' ', width)", (f"{masks.index(mask)} {n}" for mask, n in uses)))
+        index = stage(index.selectExpr("seed", "passage", "position AS item_position"))
+        likely = _passing(_seeds(derive(texts, words=_words()), ["doc_id"], masks), index)
         hits = likely.join(measured(index), "seed")
         hits = stage(hits.selectExpr("doc_id", "passage", "position - item_position AS shift").distinct())
-
-        struck = texts.join(measured(hits.select("doc_id")), "doc_id", "left_semi")
-        aligned = struck.selectExpr("doc_id", f"{_words()} AS doc_words").join(hits, "doc_id")
-        return staged(_verified(aligned, items, seeds).distinct())
+        return staged(_verified(_stretches(texts, hits, longest), items, seeds).distinct())
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
     """One row per row of `docs`: doc_id, contaminated, n_items, and the item_id and n_words of its longest overlap.
 
-    Among equally long overlaps the lowest item counts. A clean document has no item and 0 words.
+    Among equally long overlaps the lowest item counts. A clean document has no item and 0 words. Items of any length
+    count, so filter on `n_words` if the benchmark has some as short as "yes".
     """
     found = find_overlaps(docs, benchmark, seeds).groupBy("doc_id")
     found = found.agg(*named(n_items="count(DISTINCT item_id)", longest="min(struct(-n_words AS rank, item_id))"))
@@ -94,25 +104,25 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seed
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
-    """The rows of `docs` whose id has no overlap, with all their columns. Rows without an id all stay."""
-    return without_ids(docs, find_overlaps(docs, benchmark, seeds))
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds(), min_words: int = 1) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose id has no overlap of `min_words`. Rows without an id stay."""
+    return without_ids(docs, find_overlaps(docs, benchmark, seeds).where(f"n_words >= {min_words:d}"))
 
 
 def _words() -> str:
     return f"transform(regexp_extract_all(lower(text), {literal(_WORD)}, 0), word -> xxhash64(word))"
 
 
-def _seeds(rows: DataFrame, key: str, seeds: Seeds) -> DataFrame:
-    """The key, `position` and `seed` for every mask at every word where it fits."""
+def _seeds(rows: DataFrame, keep: Sequence[str], masks: Sequence[str]) -> DataFrame:
+    """The `position`, the number of the `mask` and the `seed`, for every mask at every word where it fits."""
     hashes = (
-        f"if(position + {len(mask)} <= size(words), "
+        f"{number}, if(position + {len(mask)} <= size(words), "
         f"xxhash64({number}, {', '.join(f'words[position + {offset}]' for offset in _selected(mask))}), NULL)"
-        for number, mask in enumerate(seeds.masks)
+        for number, mask in enumerate(masks)
     )
     # For a plain explode Spark would add a test for empty arrays, and split every text a second time for it.
-    positions = rows.selectExpr(key, "words", "posexplode_outer(words) AS (position, word)")
-    stacked = positions.selectExpr(key, "position", f"stack({len(seeds.masks)}, {', '.join(hashes)}) AS seed")
+    positions = rows.selectExpr(*keep, "words", "posexplode_outer(words) AS (position, word)")
+    stacked = positions.selectExpr(*keep, "position", f"stack({len(masks)}, {', '.join(hashes)}) AS (mask, seed)")
     return stacked.where("seed IS NOT NULL")
 
 
@@ -124,17 +134,28 @@ def _passing(candidates: DataFrame, index: DataFrame) -> DataFrame:
     return candidates.join(F.broadcast(bloom), F.expr(f"{row} = filter_row AND (~bits & ({marks})) = 0"), "left_semi")
 
 
-def _verified(aligned: DataFrame, items: DataFrame, seeds: Seeds) -> DataFrame:
+def _stretches(texts: DataFrame, hits: DataFrame, longest: int) -> DataFrame:
+    """Each hit with the words from its `shift` on, as many as the longest item has, and null before the text starts.
+
+    Texts are cut into overlapping segments first, so a long one with very many hits is neither copied for each of
+    them nor joined under one key.
+    """
+    stride = max(_SEGMENT_WORDS, longest)
+    struck = texts.join(measured(hits.select("doc_id").distinct()), "doc_id", "left_semi")
+    padded = derive_fenced(struck, padded=f"concat(array_repeat(bigint(NULL), {longest}), {_words()})")
+    segments = f"transform(sequence(0, size(padded), {stride}), start -> slice(padded, start + 1, {stride + longest}))"
+    cut = padded.selectExpr("doc_id", f"posexplode_outer({segments}) AS (segment, segment_words)")
+    placed = derive(hits, segment=f"int((shift + {longest}) div {stride})")
+    stretch = f"slice(segment_words, (shift + {longest}) % {stride} + 1, {longest}) AS stretch"
+    return cut.join(placed.hint("merge"), ["doc_id", "segment"]).selectExpr("doc_id", "passage", "shift", stretch)
+
+
+def _verified(stretches: DataFrame, items: DataFrame, seeds: Seeds) -> DataFrame:
     """Compare each item with the stretch of the document that a hit lays it on, and keep the true overlaps."""
-    sizes = items.selectExpr("passage", "size(words) AS n").distinct()
-    stretches = aligned.join(measured(sizes), "passage").selectExpr(
-        "doc_id", "passage", "shift", "transform(sequence(0, n - 1), i -> get(doc_words, i + shift)) AS stretch"
-    )
     compared = derive_fenced(
         stretches.join(measured(items), "passage"),
-        marks="array_join(zip_with(words, stretch, (word, found) -> if(word <=> found, '=', 'x')), '')",
-        width=f"least(size(words), {seeds.window})",
-        _allowed=f"if(width < {seeds.window}, 0, {seeds.substitutions})",
+        marks="array_join(transform(words, (word, i) -> if(word <=> get(stretch, i), '=', 'x')), '')",
+        _allowed=f"width * {seeds.substitutions} div {seeds.window}",
         starts="""filter(sequence(1, size(words) - width + 1),
                          start -> length(replace(substr(marks, start, width), '=')) <= _allowed)""",
     )

@@ -2,6 +2,7 @@
 
 import random
 import re
+from contextlib import nullcontext
 from itertools import combinations
 
 import pytest
@@ -23,9 +24,12 @@ def words(text: str) -> list[str]:
 
 
 def overlapping_shifts(doc: list[str], item: list[str]) -> list[int]:
+    width = min(len(item), 13)
+    allowed = (width >= 7) + (width == 13)
+
     def overlaps(shift: int) -> bool:
         agrees = [0 <= at + shift < len(doc) and doc[at + shift] == word for at, word in enumerate(item)]
-        return any(sum(agrees[start : start + 13]) >= 11 for start in range(len(item) - 12))
+        return any(agrees[start : start + width].count(False) <= allowed for start in range(len(item) - width + 1))
 
     return [shift for shift in range(-len(item), len(doc)) if overlaps(shift)]
 
@@ -61,21 +65,43 @@ def test_an_overlap_is_located_whatever_its_case_and_punctuation(spark):
     assert tuples(found) == [(0, 0, 3, 5, 20, 1)]
 
 
-def test_short_items_must_match_exactly_and_odd_rows_are_clean(spark):
+def test_short_items_are_found_too_and_odd_rows_are_clean(spark):
     short, unspaced = "s1 s2 s3 s4 s5 s6 s7 s8 s9", "一二三四五六七八九十百千万円"
-    items = benchmark(spark, [ITEM, ITEM, short, "too short to tell", None, "", unspaced], (0, ITEM))
+    items = benchmark(spark, [ITEM, ITEM, short, "just these four words", None, "", unspaced], (0, ITEM))
     long = f"{prose(1, 60_000)} {ITEM}"
-    texts = [ITEM, f"x {short}", replaced(short, 8), "too short to tell", f"約{unspaced}です", long]
+    texts = [ITEM, f"x {short}", replaced(short, 8), "just these four words", f"約{unspaced}です", long]
     docs = documents(spark, texts + ODD_TEXTS, (0, ITEM), (None, ITEM))
     flags = tuples(flag_contaminated(docs, items))
     hit = (True, 2, 0, 13)
     flagged = [row for row in flags if row[1]]
-    assert flagged == [(0, *hit), (0, *hit), (1, True, 1, 2, 9), (4, True, 1, 6, 14), (5, *hit)]
+    brief = [(1, True, 1, 2, 9), (2, True, 1, 2, 8), (3, True, 1, 3, 4)]
+    assert flagged == [(0, *hit), (0, *hit), *brief, (4, True, 1, 6, 14), (5, *hit)]
     assert {row[1:] for row in flags if not row[1]} == {(False, 0, None, 0)} and len(flags) == docs.count()
-    kept = drop_contaminated(docs.select(docs.columns[::-1]), items)
+    kept = drop_contaminated(docs.select(docs.columns[::-1]), items, min_words=9)
     assert kept.columns == docs.columns[::-1] and kept.count() == len(flags) - 5
 
 
+def test_items_of_every_length_equal_every_alignment(spark):
+    items = [prose(length, length, "a b c") for length in range(1, 15)]
+    quotes = (replaced(item, at, also) for item in items for at in range(-1, 14, 2) for also in (-1, 4))
+    texts = [f"x {quote}" for quote in quotes]
+    expected = [
+        (doc_id, item_id, shift)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        for shift in overlapping_shifts(words(text), words(item))
+    ]
+    found = find_overlaps(documents(spark, texts), benchmark(spark, items))
+    assert tuples(found.selectExpr("doc_id", "item_id", "doc_start - item_start")) == expected
+
+
+@pytest.mark.parametrize(("plans", "length"), [(nullcontext, 500_000), (no_broadcasts, 50_000)])
+def test_a_long_text_of_one_word_overlaps_at_every_place(spark, plans, length):
+    with plans(spark):
+        docs = frame(spark, "doc_id bigint, text string", [(1, "0 " * length)])
+        assert find_overlaps(docs, benchmark(spark, ["0 " * 15])).count() == length - 14 + 2 * 4
+
+
 def test_empty_tables_have_no_overlaps(spark):
     assert drop_contaminated(documents(spark, [ITEM]), benchmark(spark, [])).count() == 1
     assert flag_contaminated(documents(spark, []), benchmark(spark, [ITEM])).isEmpty()
