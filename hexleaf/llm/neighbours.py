@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance, over shards that each have a robust-pruned graph.
 
 Rows are dealt to shards by a hash of their id, so shards are even whatever the vectors are, and every row is indexed.
-Equal vectors in a shard share a point, and a crowd of near copies is reached through its leader. Queries visit every
-shard in blocks, and the best answers of all are merged.
+Only equal vectors share a point, and every point is a node. A tight cluster has a graph of its own, which a search
+enters when it reaches the cluster's leader. Queries visit every shard in blocks, and the best answers are merged.
 
 Tables of vectors have a `vec_id` and an `embedding`. Rows take no part if the id is null, or if the vector is null,
 empty or zero or has a null or non-finite component. Vectors are only compared with those of their own length, and
@@ -10,6 +10,7 @@ repeated rows count once.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.
 
 
 class _Shard(NamedTuple):
-    """The leaders come first, and are the nodes of the graph."""
+    """The leaders come first, and then the followers of each. Edges count from the start of these runs."""
 
     points: np.ndarray
     leaders: np.ndarray
@@ -57,11 +58,14 @@ def search(index: DataFrame, queries: DataFrame, k: int, settings: GraphSettings
     """
 
     def by_beam(shard: _Shard, targets: np.ndarray) -> np.ndarray:
-        nodes, width = shard.points[: len(shard.edges)], max(settings.search_beam, 2 * k)
-        beams, _ = beam_search(_rescaled(nodes, nodes), shard.edges, _rescaled(targets, nodes), width)
-        is_found = np.full((len(targets), len(nodes) + 1), False)
-        np.put_along_axis(is_found, beams, True, axis=1)
-        return is_found[:, shard.leaders]
+        is_found, width = np.full((len(targets), len(shard.points) + 1), False), max(settings.search_beam, 2 * k)
+        for run in _graph_runs(shard.leaders):
+            asking = np.flatnonzero(is_found[:, shard.leaders[run.start]]) if run.start else np.arange(len(targets))
+            if len(asking):
+                nodes, asked = _in_own_frame(shard.points[run], targets[asking], is_cluster=run.start > 0)
+                beams, _ = beam_search(nodes, shard.edges[run], asked, width)
+                is_found[asking[:, None], np.where(beams < 0, -1, run.start + beams)] = True
+        return is_found[:, :-1]
 
     return _answer(index, queries, k, by_beam)
 
@@ -91,13 +95,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _index_shard(shard: pa.Table, settings: GraphSettings) -> pa.Table:
     shard = _one_per_id(shard)
     vectors, firsts, points = np.unique(_matrix(shard), axis=0, return_index=True, return_inverse=True)
-    vectors = _rescaled(vectors, vectors)
     shuffled = np.random.default_rng(0).permutation(len(vectors))
-    leaders = shuffled[find_leaders(vectors[shuffled])]
-    leaders_first = np.argsort(leaders != shuffled, kind="stable")
+    leaders = shuffled[find_leaders(_rescaled(vectors, vectors)[shuffled])]
+    leaders_first = np.argsort(np.where(leaders == shuffled, -1, leaders), kind="stable")
     order, leaders = shuffled[leaders_first], leaders[leaders_first]
     numbers = np.argsort(order).astype(np.int32)
-    edges = build_graph(vectors[order[leaders == order]], settings)
+    frames = (_in_own_frame(vectors[order[run]], is_cluster=run.start > 0) for run in _graph_runs(numbers[leaders]))
+    edges = np.vstack([build_graph(nodes, settings) for (nodes,) in frames])
     points, rows = numbers[points.ravel()], shard.take(firsts[order])
     members = shard["vec_id"].to_numpy()[np.argsort(points, kind="stable")]
     return pa.table(
@@ -108,7 +112,7 @@ def _index_shard(shard: pa.Table, settings: GraphSettings) -> pa.Table:
             "leader": numbers[leaders],
             "vec_ids": as_lists(members, bounds_of(np.bincount(points))),
             "embedding": rows["embedding"],
-            "edges": as_lists(edges.ravel(), bounds_of((leaders == order) * settings.degree)),
+            "edges": as_lists(edges.ravel(), np.arange(len(edges) + 1) * settings.degree),
         }
     )
 
@@ -136,7 +140,7 @@ def _answer_block(shard: pa.Table, block: pa.Table, k: int, propose: _Proposer)
         return _ANSWERS.empty_table()
     shard, block = shard.sort_by("point"), _one_per_id(block)
     points, leaders = _matrix(shard), shard["leader"].to_numpy()
-    graph = _Shard(points, leaders, from_lists(shard["edges"])[0].reshape(leaders.max() + 1, -1))
+    graph = _Shard(points, leaders, from_lists(shard["edges"])[0].reshape(len(points), -1))
     members, bounds = from_lists(shard["vec_ids"])
     # Rows of one point tie, so only its k lowest ids can be answers, and one more if a query's own is among them.
     sizes = np.minimum(np.diff(bounds), k + 1)
@@ -157,6 +161,18 @@ def _answer_block(shard: pa.Table, block: pa.Table, k: int, propose: _Proposer)
     return pa.concat_tables(answers)
 
 
+def _graph_runs(leaders: np.ndarray) -> list[slice]:
+    """The points of each graph in a shard: first all leaders, then the followers of each one that has any."""
+    cuts = np.flatnonzero(np.diff(np.where(leaders == np.arange(len(leaders)), -1, leaders))) + 1
+    return [slice(start, end) for start, end in pairwise([0, *cuts, len(leaders)])]
+
+
+def _in_own_frame(nodes: np.ndarray, *others: np.ndarray, is_cluster: bool) -> list[np.ndarray]:
+    """A cluster is moved to the origin first, or single precision would blur the differences within it."""
+    origin = nodes.mean(axis=0) if is_cluster and len(nodes) > 1 else 0
+    return [_rescaled(vectors - origin, nodes - origin) for vectors in (nodes, *others)]
+
+
 def _one_per_id(rows: pa.Table) -> pa.Table:
     """In order of id. Of different vectors with one id, the one with the lowest sum stays."""
     ids = rows["vec_id"].to_numpy()

@@ -29,7 +29,7 @@ class GraphSettings:
 
 
 def find_leaders(points: np.ndarray) -> np.ndarray:
-    """For points in random order, the point that stands for each in the graph: itself, unless it is a near copy.
+    """For points in random order, the point through which a search reaches each: itself, unless it is a near copy.
 
     A crowd of near copies would fill every beam that passes it. Any such crowd has a member among the first few
     hundred points, and follows the first of those that is far closer to it than those points are to each other.

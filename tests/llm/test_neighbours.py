@@ -52,6 +52,16 @@ def test_a_crowd_of_near_copies_in_the_middle_traps_no_search(spark):
     assert neighbours.recall(neighbours.search(index, asked, 10), neighbours.search_exactly(index, asked, 10)) > 0.95
 
 
+def test_every_point_of_tight_clusters_is_a_node_with_edges(spark):
+    draw = np.random.default_rng(2)
+    matrix = draw.normal(size=(20, 24))[draw.integers(20, size=4000)] + draw.normal(0, 0.01, (4000, 24))
+    rows = table(spark, list(enumerate(matrix.tolist())))
+    index, asked = staged(neighbours.build_index(rows)), rows.where("vec_id % 40 = 0")
+    assert index.where("array_max(edges) >= 0").count() == 4000
+    assert neighbours.recall(neighbours.search(index, asked, 10), neighbours.search_exactly(index, asked, 10)) > 0.95
+    assert neighbours.search(index, asked.limit(0), 10).isEmpty()
+
+
 def test_recall_over_many_shards_and_query_blocks_with_a_hot_vector(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_QUERIES_PER_BLOCK", 25)
     matrix = np.random.default_rng(1).normal(size=(3000, 32))
