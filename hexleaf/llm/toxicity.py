@@ -6,6 +6,11 @@ pairs takes linear time: it is half the square of the sum less the sum of the sq
 
 Terms are the words of a text and their first few letters as stems, which carry what was learned over to other
 inflections. They count by presence and are not averaged, so that a long text does not dilute one abusive sentence.
+
+Any hash bucket can get parameters, and there is no limit to how many do. Fitting starts with the terms that bear on the
+label alone. Then the factors of all buckets are trained on what is still wrong, the terms whose pairs explain some of
+that join, and the model is fitted again, until no more join (after Blondel et al., "Convex factorization machines",
+2015). The parameters of all other buckets stay zero.
 """
 
 from dataclasses import dataclass
@@ -17,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexleaf.functions.arrays import ranges
-from hexleaf.functions.expressions import derive, literal, named
+from hexleaf.functions.expressions import derive, literal, named, one_of
 from hexleaf.llm.batches import (
     Words,
     as_lists,
@@ -39,18 +44,20 @@ _STEM_LETTERS = (3, 4, 5, 7)
 _SKETCHES = 8
 _TERMS_PER_SKETCH = 12
 _MARGIN_WITHOUT_LABELS = -5.0
+_SEARCH_STEPS = 8
+_PAIRED_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class Training:
-    """`max_examples` bounds the labelled documents that are drawn, and `max_terms` the terms that get parameters.
+    """`max_examples` bounds the labelled documents that are drawn.
 
-    A term qualifies if the G statistic of its association with the label reaches `min_evidence` (10.8: p < 0.001).
+    A term joins if the G statistic of its association with the label reaches `min_evidence` (10.8: p < 0.001), and a
+    pair if its score statistic does, after a correction for the number of all pairs.
     Each step hides the share `dropout` of the terms, so that none relies on the others that it usually comes with.
     """
 
     max_examples: int = 40_000
-    max_terms: int = 4096
     min_evidence: float = 10.8
     rank: int = 8
     steps: int = 400
@@ -85,7 +92,7 @@ class FactorizationMachine:
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> FactorizationMachine:
     """Learn from a bounded sample of labels(doc_id, label), where 1 is toxic.
 
-    Spark hashes and screens the terms. Only the sample's occurrences of qualifying terms are gathered for fitting.
+    Spark hashes and counts the terms, and only the occurrences that a step of the fit needs are gathered.
     Copies with one label count as one example, and so do most near copies.
     """
 
@@ -98,10 +105,15 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     with staging(docs.sparkSession) as stage:
         examples = _without_copies(stage(latest(described, ["doc_id"], "terms")))
         terms = _telling_terms(examples, training)
-        is_telling = f"term IN ({', '.join(map(str, terms))})" if len(terms) else "false"
-        examples = derive(examples, terms=f"filter(terms, term -> {is_telling})").toArrow().sort_by("doc_id")
-    slots, bounds = _known(terms, *from_lists(examples["terms"]))
-    return _fit(terms, as_lists(slots, bounds), examples["label"].to_numpy(), training)
+        while True:
+            known = derive(examples, terms=f"filter(terms, term -> {one_of('term', terms.tolist())})")
+            known = known.toArrow().sort_by("doc_id")
+            truth, (slots, bounds) = known["label"].to_numpy(), _known(terms, *from_lists(known["terms"]))
+            model = _fit(terms, as_lists(slots, bounds), truth, training)
+            errors = truth - sigmoid(model.margins(slots, bounds)[0])
+            terms = np.union1d(terms, _paired_terms(examples, known["doc_id"].to_numpy(), errors, training))
+            if len(terms) == len(model.terms):
+                return model
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -168,8 +180,45 @@ def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
     parts = (f"if({cell} > 0, ({cell}) * ln(({cell}) * {n} / (({row}) * {column})), 0)" for cell, row, column in cells)
     scored = derive(counts, evidence=f"2 * ({' + '.join(parts)})")
     scored = scored.where(f"evidence >= {literal(training.min_evidence)}")
-    best = scored.orderBy(F.desc("evidence"), "term").limit(training.max_terms)
-    return np.sort(best.toArrow()["term"].to_numpy())
+    return np.sort(scored.toArrow()["term"].to_numpy())
+
+
+def _paired_terms(examples: DataFrame, doc_ids: np.ndarray, errors: np.ndarray, training: Training) -> np.ndarray:
+    """The terms of pairs that explain errors of the model, from a batch in which large errors are likelier drawn."""
+    random = np.random.default_rng(training.seed)
+    chances = np.minimum(np.abs(errors) * min(10, training.batch_rows / max(np.abs(errors).sum(), 1)), 1)
+    drawn = np.flatnonzero(random.random(len(errors)) < chances)
+    batch = examples.where(one_of("doc_id", doc_ids[drawn].tolist())).toArrow().sort_by("doc_id")
+    hashes, bounds = from_lists(batch["terms"])
+    terms, slots = np.unique(hashes, return_inverse=True)
+    if len(terms) < 2 or not training.rank:
+        return terms[:0]
+    # A long text has so many pairs that it would drown all others.
+    lengths = np.diff(bounds) + 1
+    errors = errors[drawn] / chances[drawn] * np.minimum(np.median(lengths) / lengths, 1)
+    factors = _factors_of_all(slots, bounds, errors, random.normal(size=(len(terms), training.rank)))
+    strongest = np.sort(np.argsort(-np.linalg.norm(factors, axis=1), kind="stable")[:_PAIRED_AT_ONCE])
+    columns, bounds = _known(strongest, slots, bounds)
+    present = np.zeros((len(errors), len(strongest)))
+    present[np.repeat(np.arange(len(errors)), np.diff(bounds)), columns] = 1
+    centred = present - present.mean(axis=0)
+    weighted = centred * errors[:, None]
+    evidence = (weighted.T @ centred) ** 2 / (weighted.T**2 @ centred**2 + errors.var() + 1e-12)
+    np.fill_diagonal(evidence, 0)
+    return terms[strongest[evidence.max(axis=1) >= training.min_evidence + 4 * np.log(len(terms))]]
+
+
+def _factors_of_all(slots: np.ndarray, bounds: np.ndarray, errors: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Where small factors grow fastest. Their gradient is linear in them, so its steps make a subspace iteration."""
+    owners, size = np.repeat(np.arange(len(errors)), np.diff(bounds)), len(factors)
+    shares = np.bincount(slots, minlength=size) / len(errors)
+    with_itself = np.bincount(slots, errors[owners], size) * (1 - 2 * shares) + errors.sum() * shares**2
+    for _ in range(_SEARCH_STEPS):
+        factors = np.linalg.qr(factors)[0]
+        for factor in factors.T:
+            pulls = errors * (slice_sums(factor[slots], bounds) - shares @ factor)
+            factor[:] = np.bincount(slots, pulls[owners], size) - shares * pulls.sum() - with_itself * factor
+    return factors
 
 
 def _known(terms: np.ndarray, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

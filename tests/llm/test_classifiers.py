@@ -110,6 +110,32 @@ def test_pairs_of_terms_are_learned_that_weights_alone_cannot_express(spark):
     assert accuracy(rank=8) > 0.99 and accuracy(rank=0) < 0.92
 
 
+@pytest.mark.parametrize(("kinds", "examples", "length"), [(2, 600, 15), (6, 4000, 60)])
+def test_pairs_are_learned_whose_terms_say_nothing_alone(spark, kinds, examples, length):
+    # Made-up insults and groups. Each insult is toxic with half of the groups, and each group with half of the insults.
+    insults, groups = "zorp blug frex quim glax yuth".split(), "martians jovians elves orcs hobbits wights".split()
+    cases = [divmod(number % kinds**2, kinds) for number in range(examples + 360)]
+    truth = [(insult + group) % 2 for insult, group in cases]
+    texts = [f"{insults[insult]} {prose(seed, length)} {groups[group]}" for seed, (insult, group) in enumerate(cases)]
+    model = toxicity.fit_toxicity_model(documents(spark, texts), labels(spark, truth[:examples]))
+    assert np.mean((model.predict(pa.array(texts[examples:])) >= 0.5) == truth[examples:]) >= 0.95
+
+
+def test_gradients_equal_small_differences_of_the_loss():
+    draw, slots, bounds, truth = np.random.default_rng(1), np.array([0, 2, 3, 1, 2]), np.array([0, 3, 5]), np.arange(2)
+    model = toxicity.FactorizationMachine(np.arange(4), np.array([0.3]), draw.normal(size=4), draw.normal(size=(4, 2)))
+
+    def loss() -> float:
+        return np.logaddexp(0, model.margins(slots, bounds)[0] * (1 - 2 * truth)).mean()
+
+    gradients, start = toxicity._gradients(model, slots, bounds, truth), loss()
+    for values, gradient in zip((model.bias, model.weights, model.factors), gradients):
+        for place in np.ndindex(values.shape):
+            values[place] += 1e-7
+            assert (loss() - start) / 1e-7 == pytest.approx(gradient[place], abs=1e-5)
+            values[place] -= 1e-7
+
+
 def test_copies_of_a_toxic_page_do_not_make_its_ordinary_words_toxic(spark):
     # "zorp" is a made-up insult.
     page = prose(1000, 200)
