@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from hexleaf.counters import Counters
 from hexleaf.functions.expressions import derive, named, one_of
+from hexleaf.operators.joins import Lookup, broadcast_if_small, row_bytes
 from hexleaf.scratch import checkpointed, staging
 from hexleaf.sources.tables import Partitioning, Table
 
@@ -46,7 +47,7 @@ def merge_into(
     keys, exists = list(keys), table.exists()
     schema = table.widened(source.schema).toNullable()
     source = source.to(schema)
-    stored = table.read(table.partitions_holding(source)).to(schema) if exists else source.limit(0)
+    stored = _candidates(table, source.select(*keys)).to(schema) if exists else source.limit(0)
     stored = stored.selectExpr(*keys, "struct(*) AS before", f"{table.partition_sql} AS stored_in")
     arriving = derive(source, copies=f"count(*) OVER (PARTITION BY {', '.join(keys)})", is_deletion=delete_where)
     is_same = " AND ".join(f"`{name}` <=> before.`{name}`" for name in schema.names if name != version)
@@ -64,9 +65,10 @@ def merge_into(
         repeated="count_if(copies > 1)",
         unseen="count_if(is_unseen)",
         losing="collect_set(if(is_change, stored_in, NULL))",
+        key_bytes=f"sum(if(is_change, {row_bytes(source.select(*keys))}, 0))",
     )
     pairs = checkpointed(counters.watch(pairs).where("is_change OR is_unseen"))
-    updated, inserted, changed, repeated, unseen, losing = counters.read().values()
+    updated, inserted, changed, repeated, unseen, losing, key_bytes = counters.read().values()
     if repeated:
         raise ValueError(f"the rows to merge into {table.path} repeat a key of {', '.join(keys)}")
 
@@ -79,7 +81,8 @@ def merge_into(
             announce(changes)
         rows = changes.where("after IS NOT NULL").select("after.*")
         if losing:
-            rows = table.read(losing).join(changes, keys, "left_anti").unionByName(rows, allowMissingColumns=True)
+            kept = table.read(losing).join(broadcast_if_small(changes.select(*keys), key_bytes), keys, "left_anti")
+            rows = kept.unionByName(rows, allowMissingColumns=True)
         table.replace(rows, losing)
     elif not exists:
         table.clear(schema)
@@ -105,7 +108,7 @@ def fold_into(
 
 def matches(table: Table, keys: DataFrame, version: int | None = None) -> DataFrame:
     """The stored rows that agree with a row of `keys` in all its columns."""
-    return table.read(table.partitions_holding(keys), version).join(keys, keys.columns, "left_semi")
+    return _candidates(table, keys, version).join(keys, keys.columns, "left_semi")
 
 
 def add_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -142,6 +145,15 @@ def replace_changed(table: Table, rows: DataFrame, counters: Counters | None = N
         return table.replace(rows.where(one_of(table.partitioning.sql, changed)), changed) if changed else stored
 
 
+def _candidates(table: Table, keys: DataFrame, version: int | None = None) -> DataFrame:
+    """The stored rows that can match some keys. Those of other scenes go at the scan, before any shuffle."""
+    if not table.home:
+        return table.read(table.partitions_holding(keys), version)
+    wanted = Lookup(keys.select(table.home.column).distinct())
+    stored = table.read(table.partitions_holding(wanted.rows), version)
+    return wanted.restrict(stored, table.home.column) if wanted.fits else stored
+
+
 def _unseen_versions(table: Table) -> Table:
     """The versions that the table's rows do not show: of deleted rows, and of later rows with the same values."""
     partitioning = Partitioning("home", table.home.sql) if table.home else table.partitioning

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from hexleaf.functions.expressions import derive, literal, named
 from hexleaf.jobs.increments import made_from, outdated_partitions
 from hexleaf.jobs.lake import BY_MONTH, Lake
-from hexleaf.jobs.merging import merge_into
+from hexleaf.jobs.merging import matches, merge_into
 from hexleaf.operators import change, runs, star
 from hexleaf.operators.joins import Lookup
 from hexleaf.operators.silver import MEASUREMENT_KEY
@@ -75,7 +75,7 @@ def refresh_fact(lake: Lake) -> None:
         update_fact(lake, full_refresh=True)
     elif backlog.table.version().folders:
         keys = backlog.table.read().distinct()
-        now = star.fact_measurement(lake.silver.read(lake.silver.partitions_holding(keys)))
+        now = star.fact_measurement(matches(lake.silver, keys))
         _merge_fact(lake, checkpointed(keys.join(now, MEASUREMENT_KEY, "left")), delete_where="valid_count IS NULL")
         backlog.clear(_fact_rules(lake))
 

@@ -51,7 +51,7 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, /, **figures: str) -> None:
         """Any further aggregates are taken in the same job, and kept as `figures`."""
-        counters = Counters(n_rows="count(*)", n_bytes=f"coalesce(sum({_row_bytes(rows)}), 0)", **figures)
+        counters = Counters(n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes(rows)}), 0)", **figures)
         self.rows = checkpointed(counters.watch(rows))
         self.figures = counters.read()
         self.count, self.bytes = self.figures.pop("n_rows"), self.figures.pop("n_bytes")
@@ -75,11 +75,17 @@ class Lookup:
         return salted_join(rows, other.distinct(), keys, salt_by, how)
 
 
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """For a join on unique keys, which needs no salt if it has to shuffle."""
+    return F.broadcast(rows) if measured_bytes <= _broadcast_limit(rows) else rows
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
-def _row_bytes(rows: DataFrame) -> str:
+def row_bytes(rows: DataFrame) -> str:
+    """SQL for about the memory that a row takes in a hash table."""
     sizes = [f"{_BYTES_PER_FIELD * len(rows.columns)}L"]
     for name, kind in rows.dtypes:
         if kind == "string":

@@ -27,7 +27,7 @@ class Check:
 
     kind: str
     target: str
-    reads: Sequence[str]
+    reads: tuple[str, ...]
     violations: Callable[[Models], DataFrame]
     merged: Callable[[Models], DataFrame] | None = None
     severity: str = "error"
@@ -49,28 +49,28 @@ class RowsWhere:
 
 
 def not_null(model: str, column: str) -> Check:
-    return Check("not_null", f"{model}.{column}", [model], RowsWhere(model, f"{column} IS NULL"))
+    return Check("not_null", f"{model}.{column}", (model,), RowsWhere(model, f"{column} IS NULL"))
 
 
 def in_range(model: str, column: str, low: float, high: float) -> Check:
     outside = f"{column} NOT BETWEEN {literal(low)} AND {literal(high)}"
-    return Check("range", f"{model}.{column}", [model], RowsWhere(model, outside))
+    return Check("range", f"{model}.{column}", (model,), RowsWhere(model, outside))
 
 
 def accepted_values(model: str, column: str, values: Sequence[str]) -> Check:
-    return Check("accepted_values", f"{model}.{column}", [model], RowsWhere(model, f"NOT {one_of(column, values)}"))
+    return Check("accepted_values", f"{model}.{column}", (model,), RowsWhere(model, f"NOT {one_of(column, values)}"))
 
 
 def unique(model: str, column: str) -> Check:
     def violations(models: Models) -> DataFrame:
         return repeated_keys(models[model].where(f"{column} IS NOT NULL"), [column])
 
-    return Check("unique", f"{model}.{column}", [model], violations)
+    return Check("unique", f"{model}.{column}", (model,), violations)
 
 
 def unique_combination(model: str, *columns: str) -> Check:
     merged = (lambda models: tallies.repeated_cells(models[model])) if list(columns) == MEASUREMENT_KEY else None
-    return Check("unique_combination", model, [model], lambda models: repeated_keys(models[model], columns), merged)
+    return Check("unique_combination", model, (model,), lambda models: repeated_keys(models[model], columns), merged)
 
 
 def relationship(model: str, column: str, parent: str, parent_column: str) -> Check:
@@ -83,7 +83,7 @@ def relationship(model: str, column: str, parent: str, parent_column: str) -> Ch
     def merged(models: Models) -> DataFrame:
         return tallies.unknown_values(models[model], known(models))
 
-    return Check("relationship", f"{model}.{column}", [model, parent], violations, merged)
+    return Check("relationship", f"{model}.{column}", (model, parent), violations, merged)
 
 
 def row_conditions(checks: Sequence[Check], model: str) -> dict[str, str]:

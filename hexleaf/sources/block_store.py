@@ -54,7 +54,8 @@ class BlockStore:
 
     def __init__(self, spark: SparkSession, path: str, block_size: int) -> None:
         self.table = Table(spark, f"{path}/bands")
-        self._spark, self._path, self._size = spark, path, block_size
+        self._spark, self._folder, self._size = spark, Folder(spark, path), block_size
+        self._listed = None
 
     def replace(self, blocks: DataFrame) -> None:
         """Start afresh from sound blocks, which may repeat. Bands other than the four are left out."""
@@ -150,45 +151,50 @@ class BlockStore:
         return landing
 
     def _publish(self, bands: DataFrame, afresh: bool = False) -> None:
-        name, version = self._registered(), self._version() + 1
-        entries = derive(bands, version=str(version)).to(StructType.fromDDL(_BANDS))
-        self.table.replace(entries, None if afresh else ())
-        self._spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (listed = '{version}')")
-
-    def _version(self) -> int:
-        return self.table.version().number if self.table.exists() else -1
+        version = str(self.table.current().number + 1)
+        self.table.replace(derive(bands, version=version).to(StructType.fromDDL(_BANDS)), None if afresh else ())
+        self._note_listed(version)
 
     def _registered(self) -> str:
         """The name of the blocks as an external table, since only the catalog can tell Spark about buckets.
 
         Partitions are listed only if another application has landed something since this catalog last knew them.
         """
-        location = Folder(self._spark, f"{self._path}/blocks")
-        name = "hexleaf_blocks_" + sha256(f"{location.uri} {self._layout['id']}".encode()).hexdigest()[:24]
+        name, version = self._name, str(self.table.current().number)
         with _REGISTERING:
-            if not self._spark.catalog.tableExists(name):
-                options = ", ".join(f"'{key}' '{value}'" for key, value in WRITE_OPTIONS.items())
-                self._spark.sql(
-                    f"""CREATE TABLE {name} ({_BLOCKS}) USING parquet OPTIONS ({options})
-                        PARTITIONED BY ({", ".join(_PARTITION)})
-                        CLUSTERED BY ({", ".join(PLACE)}) INTO {self._layout["buckets"]} BUCKETS
-                        LOCATION {literal(location.uri)} TBLPROPERTIES (listed = '-1')"""
-                )
-            (listed,), version = self._spark.sql(f"SHOW TBLPROPERTIES {name} (listed)").collect(), self._version()
-            if listed.value != str(version):
-                if location.exists():
-                    self._spark.catalog.recoverPartitions(name)
-                self._spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (listed = '{version}')")
+            if self._listed is None:
+                self._listed = self._create_table()
+            if self._listed != version:
+                self._spark.catalog.recoverPartitions(name)
+                self._note_listed(version)
         return name
 
+    def _create_table(self) -> str:
+        """Unless it is there. Gives the version of the table of bands whose partitions the catalog knows."""
+        options = ", ".join(f"'{key}' '{value}'" for key, value in WRITE_OPTIONS.items())
+        self._spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {self._name} ({_BLOCKS}) USING parquet OPTIONS ({options})
+                PARTITIONED BY ({", ".join(_PARTITION)})
+                CLUSTERED BY ({", ".join(PLACE)}) INTO {self._layout["buckets"]} BUCKETS
+                LOCATION {literal(f"{self._folder.uri}/blocks")} TBLPROPERTIES (listed = '-1')"""
+        )
+        return self._spark.sql(f"SHOW TBLPROPERTIES {self._name} (listed)").collect()[0].value
+
+    def _note_listed(self, version: str) -> None:
+        self._spark.sql(f"ALTER TABLE {self._name} SET TBLPROPERTIES (listed = '{version}')")
+        self._listed = version
+
+    @cached_property
+    def _name(self) -> str:
+        return "hexleaf_blocks_" + sha256(f"{self._folder.uri} {self._layout['id']}".encode()).hexdigest()[:24]
+
     @cached_property
     def _layout(self) -> dict:
-        folder = Folder(self._spark, self._path)
         with _REGISTERING:
-            if not folder.exists("layout.json"):
+            if not self._folder.exists("layout.json"):
                 buckets = self._spark.conf.get(BUCKETS_SETTING, None) or self._spark.sparkContext.defaultParallelism
-                folder.add_text("layout.json", json.dumps({"id": uuid4().hex, "buckets": int(buckets)}))
-        return json.loads(folder.read_text("layout.json"))
+                self._folder.add_text("layout.json", json.dumps({"id": uuid4().hex, "buckets": int(buckets)}))
+        return json.loads(self._folder.read_text("layout.json"))
 
 
 def _by_band(rows: DataFrame, parts: Sequence[str]) -> DataFrame:

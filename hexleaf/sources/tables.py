@@ -87,15 +87,16 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The version with that number, or the current one."""
-        number = self._versions.count() - 1 if number is None else number
-        if not self._versions.has(number):
-            raise FileNotFoundError(f"{self.path} has no version {number}" if number >= 0 else f"no table {self.path}")
-        stored = json.loads(self._versions.read(number))
-        return Version(number, **stored | {"schema": StructType.fromJson(stored["schema"])})
+        if number is None and (current := self.current()).number >= 0:
+            return current
+        if number is None or not self._versions.has(number):
+            raise FileNotFoundError(f"{self.path} has no version {number or 0}")
+        return self._stored(number)
 
     def current(self) -> Version:
         """The current version, which before the first write has the number -1 and no columns."""
-        return self.version() if self.exists() else _BEFORE_FIRST_WRITE
+        count = self._versions.count()
+        return self._stored(count - 1) if count else _BEFORE_FIRST_WRITE
 
     def note(self) -> dict:
         return self.current().note
@@ -175,6 +176,10 @@ class Table:
     def _versions(self) -> NumberedFiles:
         return NumberedFiles(Folder(self.spark, f"{self.path}/versions"))
 
+    def _stored(self, number: int) -> Version:
+        stored = json.loads(self._versions.read(number))
+        return Version(number, **stored | {"schema": StructType.fromJson(stored["schema"])})
+
     def _strays(self, base: int) -> str:
         return f"{self.path}/strays/{base}"
 
