@@ -14,20 +14,42 @@ class Kind(NamedTuple):
 
 # Common given names, by script and gender. Names that are also everyday words are left out.
 GIVEN_NAMES = {
-    ("latin", "female"): """Alice Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma Fatima Hannah
-        Ingrid Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucía Margaret Maria Marie Mary María Olivia
-        Patricia Priya Sabine Sarah Sophie Susan Ursula""".split(),
-    ("latin", "male"): """Ahmed Andrew Antonio Carlos Charles Daniel David François George Hans Jacques James Javier
-        John Joseph José Juan Jürgen Klaus Luis Matthew Michael Miguel Mohammed Pablo Paul Peter Pierre Rahul Richard
-        Robert Stefan Steven Thomas William Wolfgang""".split(),
+    ("latin", "female"): """Alice Amanda Angela Anna Barbara Betty Camille Carmen Charlotte Claire Deborah Donna Dorothy
+        Elena Elizabeth Emily Emma Fatima Hannah Helen Ingrid Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa
+        Lucía Margaret Maria Marie Mary María Melissa Michelle Nancy Olivia Patricia Priya Rachel Rebecca Sabine Sandra
+        Sarah Sophie Stephanie Susan Ursula""".split(),
+    ("latin", "male"): """Ahmed Andrew Anthony Antonio Brian Carlos Charles Christopher Daniel David Donald Edward Eric
+        François George Hans Jacob Jacques James Jason Javier Jeffrey John Joseph Joshua José Juan Jürgen Kenneth Kevin
+        Klaus Luis Matthew Michael Miguel Mohammed Pablo Paul Peter Pierre Rahul Richard Robert Ronald Ryan Stefan
+        Steven Thomas Timothy William Wolfgang""".split(),
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία".split(),
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
+    ("arabic", "female"): "خديجة زينب سارة عائشة فاطمة ليلى مريم".split(),
+    ("arabic", "male"): "أحمد إبراهيم حسين خالد محمد مصطفى يوسف".split(),
 }
 
-# Forms of address that announce a name.
-TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra Srta г-жа г-н κ κα".split()
+# How a made-up given name ends, by script and gender.
+GIVEN_ENDINGS = {
+    "latin": {"female": "a", "male": "o"},
+    "cyrillic": {"female": "а", "male": "н"},
+    "greek": {"female": "α", "male": "ος"},
+    "arabic": {"female": "ة", "male": "د"},
+    "han": {"female": "芳", "male": "刚"},
+}
+
+# Forms of address, by the gender that they tell. The Chinese ones follow the name.
+TITLES = {
+    "female": "Frau Madame Miss Mlle Mme Mrs Ms Señora Sra Srta г-жа κα السيدة الدكتورة 女士 小姐".split(),
+    "male": "Herr Monsieur Mr Señor Sr г-н κ السيد الدكتور 先生".split(),
+    None: "Dr Prof 教授 医生".split(),
+}
+
+# The most common Chinese family names.
+_HAN_SURNAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗郑"
+# Words that start a new sentence more often than a name, as after the street in "Elm Dr. The house".
+_OPENERS = "After An And But He How If In It On Our She That The Then There They This We What When You".split()
 
 # Lower-case letters that may stand in for each other: the characters they replace, then consonants and vowels.
 SCRIPTS = (
@@ -45,9 +67,16 @@ SCRIPTS = (
 
 WORD_START = r"(?<![\p{L}\p{N}])"
 WORD_END = r"(?![\p{L}\p{N}])"
+# Chinese is written without spaces, so a name can start and end anywhere.
+NAME_START = r"(?<![\p{L}\p{N}&&[^一-鿿]])"
+NAME_END = r"(?![\p{L}\p{N}&&[^一-鿿]])"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _KEY_NAME = r"(?i:(?:api|access|secret|private)[_-]?key|token|secret|passw(?:or)?d)"
+_HEXTET = "[0-9A-Fa-f]{1,4}+"
+_REFERENCE = r"(?i:order|invoice|tracking|serial)(?i: number| no[.]?| id)?[ :#]{1,3}"
+_CAPITALS = r"\p{Lu}{2,30}+"
+_ARABIC_WORD = r"\p{IsArabic}{2,30}+"
 _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30}){0,2}"
 
 # Where several kinds match at one place, the first wins.
@@ -56,15 +85,19 @@ IDENTIFIERS = (
     Kind("secret", r"(?=[\w+/-]{0,64}\d)[\w+/-]{8,}+", lead=_KEY_NAME + r"""["']? {0,3}[:=] {0,3}["']?"""),
     Kind("secret", r"[A-Za-z0-9][\w-]{15,}+", lead=r"AKIA|gh[opsu]_|sk_live_|xox[abp]-"),
     Kind("ip", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"),
-    Kind("card", r"(?<!\d\.)(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"),
+    Kind("ipv6", rf"{_HEXTET}:(?:(?:{_HEXTET}:){{6}}{_HEXTET}|(?:{_HEXTET}:){{1,5}}(?::{_HEXTET}){{1,5}}){WORD_END}"),
+    Kind(
+        "card",
+        rf"(?=\d{{4}})(?<!\d\.|{_REFERENCE})" r"(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
+    ),
     Kind("ssn", r"\d{3}-\d{2}-\d{4}(?!\d)"),
     Kind("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)", lead=r"(?:\+?1[ .-]?)?"),
     Kind("phone", r"(?:[ .-]?\(?\d\)?){6,11}\d(?!\d)", lead=r"\+(?:[17]|[2-689]\d)"),
-    Kind("iban", r"\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?" + WORD_END, lead=r"[A-Z]{2}"),
+    Kind("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?" + WORD_END),
 )
 
 # The tail holds the endings that mark a surname's gender, so that a family keeps one surrogate stem.
-NAME = Kind("name", r"\p{L}.+?", tail=r"(?:[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|[ηα]ς|sk[ia]|ová|son|dóttir)?")
+NAME = Kind("name", r"\p{L}.+?", tail=r"(?iu:[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|[ηα]ς|sk[ia]|ová|son|dóttir)?")
 
 
 def identifier_pattern() -> str:
@@ -73,10 +106,29 @@ def identifier_pattern() -> str:
 
 
 def person_pattern() -> str:
-    """Up to three capitalised words, as group 1: after a title, or at least two that start with a given name."""
+    """A name with its titles: any number of words after a title, or at least two that start with a given name.
+
+    Arabic has no capitals to show where a name ends, so two words are taken.
+    """
     given = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-    titled = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}"
-    known = rf"(?=\p{{L}}++ \p{{Lu}}['’\p{{Ll}}])(?=(?:{given}) )"
-    initials = "".join(sorted({title[0] for title in TITLES if title.islower()}))
-    words = f"{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
-    return rf"(?=[\p{{Lu}}{initials}]){WORD_START}(?:{titled}|{known})({words}){WORD_END}"
+    titled = rf"(?:{title_pattern()}\.? ){{1,3}}"
+    known = rf"(?=\p{{L}}++ [\p{{Lu}}\p{{IsArabic}}])(?=(?iu:{given}) )"
+    word = rf"(?!(?:{'|'.join(_OPENERS)}|{title_pattern()}){WORD_END}){_NAME_WORD}{WORD_END}"
+    names = (
+        rf"(?:{titled}|{known}(?={word}(?: \p{{Lu}}\.)* {word}))(?:\p{{Lu}}\. )*{word}(?:(?: \p{{Lu}}\.)* {word})*+",
+        rf"(?:{titled}|{known}(?={_CAPITALS} {_CAPITALS})){_CAPITALS}(?: {_CAPITALS})?{WORD_END}",
+        rf"(?:{titled}|{known}){_ARABIC_WORD}(?: {_ARABIC_WORD})?",
+    )
+    han = rf"[{_HAN_SURNAMES}]\p{{IsHan}}{{1,2}}?{title_pattern()}"
+    return rf"(?=[^\x00-@\[-\x7F])(?:{WORD_START}(?=[\p{{L}}-]++\.? [^a-z])(?:{'|'.join(names)})|{han})"
+
+
+def title_pattern(*genders: str | None) -> str:
+    """The titles of some genders, or all."""
+    return f"(?:{'|'.join(title for gender in genders or TITLES for title in TITLES[gender])})"
+
+
+def candidate_patterns() -> list[str]:
+    """Each has as group 1 a word that could be a name, or one in lower case that shows it to be an everyday word."""
+    spaced = rf"{WORD_START}({_NAME_WORD}|{_CAPITALS}|{_ARABIC_WORD}|(?<= )\p{{Ll}}++(?= )){WORD_END}"
+    return [spaced, *(rf"(?=([{_HAN_SURNAMES}]\p{{IsHan}}{{{length}}}))" for length in (1, 2))]

@@ -1,15 +1,14 @@
 """Personal data replaced by surrogates: made-up values of the same kind, script, gender and format.
 
 An entity is a value without its formatting, so `(212) 555-0187` and `+1 212.555.0187` are one entity and get one
-surrogate, each in its own layout, in every document. A word that is part of a person's name anywhere in a document is
-replaced all through it, so `Mary Okafor` and a later `Okafor` still agree. Surrogates are drawn by a keyed hash.
-A draw that equals any real value of its kind in the corpus, or the surrogate of another entity, is drawn again.
-Known given names instead go round a keyed cycle of the names of their script and gender, which cannot collide.
+surrogate, each in its own layout, in every document. A word that is part of a person's name anywhere is replaced all
+through the corpus, so `Mary Okafor` and an `Okafor` elsewhere still agree. Only a name that is mostly an everyday word,
+such as `Brown`, stays in the documents that name no such person. Surrogates are drawn by a keyed hash. A draw that
+equals any real value of its kind in the corpus, or the surrogate of another entity, is drawn again.
 
 Everything is built from SQL functions. Only mentions are shuffled; texts are rewritten where they are read.
 """
 
-import hmac
 from functools import reduce
 from itertools import count
 
@@ -33,17 +32,20 @@ _MOST_PASSES = 32
 def replace_personal_data(docs: DataFrame, secret: str, spans: str | None = None) -> DataFrame:
     """Every row of `docs` with all its columns, and with surrogates in its `text`.
 
-    It replaces e-mail addresses, phone, card, social security and bank account numbers, IPv4 addresses, access keys,
-    and names that follow a title or start with a known given name. Country codes, top-level domains, key prefixes
-    and a card's first digit stay, and card numbers get a valid check digit. The same `secret` and corpus give the same
+    It replaces e-mail and IP addresses, phone, card, social security and bank account numbers, access keys, and names
+    that have a title or start with a known given name. Country codes, top-level domains, key prefixes, initials and a
+    card's first digit stay, and cards and accounts get valid check digits. A given name becomes one of its gender that
+    the corpus lacks, or else a made-up one with that gender's ending. The same `secret` and corpus give the same
     result. The secret is part of the query plan, so guard Spark's logs as you guard it.
 
     If `spans` names a column, it lists the kind, start (in characters, from 0) and length of each surrogate in the
     new text. Null and clean texts stay as they are, with no spans. Repeated rows and null ids are rewritten too.
     """
     with staging(docs.sparkSession) as stage:
-        mentions = stage(find_mentions(docs))
-        table = assign_surrogates(mentions, secret, stage).selectExpr("struct(kind, identity) AS entity", "surrogate")
+        names = stage(find_names(docs))
+        mentions = stage(find_mentions(docs, None if names.isEmpty() else stage(_names_by_text(docs, names, stage))))
+        table = assign_surrogates(mentions, names, secret, stage)
+        table = table.selectExpr("struct(kind, identity) AS entity", "surrogate")
         keyed = derive(mentions, entity="struct(kind, identity)")
         edits = staged(_edits(look_up(keyed, table, "entity", "row_id, ordinal")))
 
@@ -59,18 +61,34 @@ def replace_personal_data(docs: DataFrame, secret: str, spans: str | None = None
     return edited.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in columns.items()))
 
 
-def find_mentions(docs: DataFrame) -> DataFrame:
+def find_names(docs: DataFrame) -> DataFrame:
+    """Each `word` of the people named in a text, with the `gender` that a title gives the first of several words."""
+    title = entities.title_pattern()
+    genders = (
+        f"WHEN person RLIKE {literal(f'(?:^| ){titles}[. ]|(?=[一-鿿]){titles}$')} THEN '{gender}'"
+        for gender in ("female", "male")
+        for titles in [entities.title_pattern(gender)]
+    )
+    people = f"explode_outer(array_distinct(regexp_extract_all(text, {literal(entities.person_pattern())}, 0)))"
+    named_people = derive(
+        _keyed(docs).selectExpr(*_ROW_KEY, f"{people} AS person").where("person IS NOT NULL"),
+        _name=f"regexp_replace(person, {literal(f'^(?:{title}[.]? )+|(?=[一-鿿]){title}$')}, '')",
+        words="filter(split(_name, ' '), word -> NOT endswith(word, '.'))",
+        gender=f"CASE WHEN size(words) = 1 AND person NOT RLIKE '[一-鿿]' THEN NULL {' '.join(genders)} END",
+    )
+    words = named_people.selectExpr(*_ROW_KEY, "gender", "posexplode(words) AS (place, word)")
+    return words.selectExpr(*_ROW_KEY, "word", "if(place = 0, gender, NULL) AS gender")
+
+
+def find_mentions(docs: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """A row per mention, with its `ordinal` in the text, the length of the `gap` before it, its kind and its parts.
 
-    A text is known by row_id and text_hash. Its first mention also carries the `names` that were found in it.
+    A text is known by row_id and text_hash. Its first mention also carries its `names`, from a stored table of those.
     """
-    people = f"regexp_extract_all(text, {literal(entities.person_pattern())}, 1)"
-    texts = docs.selectExpr("text", *(f"{sql.format('')} AS {name}" for name, sql in _ROW_KEY.items()))
-    texts = derive_fenced(
-        texts,
-        _words=f"array_distinct(flatten(transform({people}, person -> split(person, ' '))))",
-        names="array_join(sort_array(_words, false), '|')",
-    )
+    if names is None:
+        texts = derive(_keyed(docs), names="''")
+    else:
+        texts = _keyed(docs).join(measured(names), list(_ROW_KEY), "left").fillna("", "names")
     found = derive_fenced(texts, found=f"regexp_extract_all(text, {_mention_pattern()}, 0)").where("size(found) > 0")
     gaps = f"slice(transform(split(text, {_mention_pattern()}, -1), gap -> length(gap)), 1, size(found))"
     mentions = derive(found, gaps=gaps).selectExpr(
@@ -83,13 +101,12 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     return derive(mentions, identity=f"lower(if(kind IN {_SEPARATED_KINDS}, {bare}, value))")
 
 
-def assign_surrogates(mentions: DataFrame, secret: str, stage: Stage) -> DataFrame:
+def assign_surrogates(mentions: DataFrame, names: DataFrame, secret: str, stage: Stage) -> DataFrame:
     """kind, identity and surrogate of every entity. Each pass draws anew for those whose draws all collided."""
-    real = stage(mentions.select("kind", "identity").distinct())
-    given = derive(real.where("kind = 'given_name'"), surrogate=f"{_given_name_cycle(secret)}[identity]")
+    genders = names.groupBy(*named(kind="'name'", identity="lower(word)")).agg(*named(gender="min(gender)"))
+    pending = stage(mentions.select("kind", "identity").distinct().join(genders, ["kind", "identity"], "left"))
     all_given = array_of(name.lower() for names in entities.GIVEN_NAMES.values() for name in names)
-    settled, taken = [given], real.selectExpr("kind", "identity AS surrogate")
-    pending = real.where("kind != 'given_name'")
+    settled, taken = [], pending.selectExpr("kind", "identity AS surrogate")
     for attempt in count():
         if attempt == _MOST_PASSES:
             raise ValueError("the corpus leaves too few unused values for distinct surrogates")
@@ -109,15 +126,15 @@ def assign_surrogates(mentions: DataFrame, secret: str, stage: Stage) -> DataFra
 def _mention_pattern() -> str:
     """SQL for the pattern of a row's mentions: all identifiers, and the words in its `names`."""
     identifiers = entities.identifier_pattern()
-    opening, closing = f"{identifiers}|{entities.WORD_START}(?:", f"){entities.WORD_END}"
+    opening, closing = f"{identifiers}|{entities.NAME_START}(?:", f"){entities.NAME_END}"
     return f"if(names = '', {literal(identifiers)}, concat({literal(opening)}, names, {literal(closing)}))"
 
 
 def _parts(mention: str) -> str:
     """SQL for a mention's kind, lead, value and tail."""
-    given = ", ".join(literal(name) for names in entities.GIVEN_NAMES.values() for name in names)
+    given = ", ".join(literal(name.lower()) for names in entities.GIVEN_NAMES.values() for name in names)
     whole = f"'' AS lead, {mention} AS value, '' AS tail"
-    cases = [f"WHEN {mention} IN ({given}) THEN struct('given_name' AS kind, {whole})"]
+    cases = [f"WHEN lower({mention}) IN ({given}) THEN struct('given_name' AS kind, {whole})"]
     for kind in (*entities.IDENTIFIERS, entities.NAME):
         pattern = literal(f"^({kind.lead})({kind.value})({kind.tail})$")
         parts = (
@@ -128,13 +145,54 @@ def _parts(mention: str) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
-def _given_name_cycle(secret: str) -> str:
-    """A SQL map that takes each given name to the next of its script and gender, in an order set by the secret."""
-    pairs = []
-    for names in entities.GIVEN_NAMES.values():
-        cycle = sorted(map(str.lower, names), key=lambda name: hmac.digest(secret.encode(), name.encode(), "sha256"))
-        pairs += zip(cycle, cycle[1:] + cycle[:1])
-    return f"map({', '.join(literal(name) for pair in pairs for name in pair)})"
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("text", *(f"{sql.format('')} AS {name}" for name, sql in _ROW_KEY.items()))
+
+
+def _names_by_text(docs: DataFrame, names: DataFrame, stage: Stage) -> DataFrame:
+    """For each text, as the alternatives of a pattern, its own names and those of other texts that occur in it."""
+    found = (f"regexp_extract_all(text, {literal(pattern)}, 1)" for pattern in entities.candidate_patterns())
+    words = _keyed(docs).selectExpr(*_ROW_KEY, f"explode_outer(array_distinct(concat({', '.join(found)}))) AS word")
+    known = measured(stage(names.selectExpr("lower(word) AS identity").distinct()))
+    words = derive(words, identity="lower(word)", is_everyday="word = identity AND word != upper(word)")
+    words = stage(words.join(known, "identity", "left_semi"))
+    uses = words.groupBy("identity").agg(*named(is_name="2 * count_if(is_everyday) < count(*)"))
+    elsewhere = words.where("NOT is_everyday").join(uses.where("is_name"), "identity", "left_semi")
+    texts = elsewhere.select(*_ROW_KEY, "word").union(names.drop("gender")).groupBy(*_ROW_KEY)
+    return texts.agg(*named(names="array_join(sort_array(collect_set(word), false), '|')"))
+
+
+def _given_name(is_listed: bool) -> str:
+    """SQL for a name of the script and gender of `identity`: one from the list, or one that is made up."""
+    cases = []
+    for (script, gender), names in entities.GIVEN_NAMES.items():
+        pool = array_of(name.lower() for name in names)
+        listed = f"{pool}[int(pmod(xxhash64(seed), {len(names)}))]"
+        made_up = _ending_in(entities.GIVEN_ENDINGS[script][gender])
+        cases.append(f"WHEN array_contains({pool}, identity) THEN {listed if is_listed else made_up}")
+    return f"CASE {' '.join(cases)} END"
+
+
+def _other_name() -> str:
+    """SQL for a made-up name, with the ending of its `gender` if that is known."""
+    cases = (
+        rf"WHEN gender = '{gender}' AND identity RLIKE '\\p{{Is{script}}}' THEN {_ending_in(ending)}"
+        for script, endings in entities.GIVEN_ENDINGS.items()
+        for gender, ending in endings.items()
+    )
+    return f"CASE {' '.join(cases)} ELSE random END"
+
+
+def _ending_in(ending: str) -> str:
+    return f"concat(left(random, length(random) - {len(ending)}), '{ending}')"
+
+
+def _account() -> str:
+    """SQL for an IBAN in the country of `identity`, whose check digits leave the remainder 1 by 97."""
+    country, number = "left(identity, 2)", "substr(random, 5)"
+    digits = f"transform(split(concat({number}, {country}, '00'), ''), c -> int(conv(c, 36, 10)))"
+    remainder = f"aggregate({digits}, 0, (rest, digit) -> (rest * if(digit < 10, 10, 100) + digit) % 97)"
+    return f"concat({country}, lpad(string(98 - {remainder}), 2, '0'), {number})"
 
 
 def _draws(pending: DataFrame, secret: str, attempt: int) -> DataFrame:
@@ -146,12 +204,15 @@ def _draws(pending: DataFrame, secret: str, attempt: int) -> DataFrame:
         derive(pending, draw=f"explode(sequence({first}, {first + _DRAWS_PER_PASS - 1}))"),
         seed=f"sha2(concat({key}, sha2(concat_ws(' ', {key}, kind, draw, identity), 256)), 256)",
         template=f"concat(repeat(left(identity, 1), {growth}), identity)",
-        is_hex="kind = 'secret' AND identity RLIKE '^[0-9a-f-]+$'",
+        is_hex="kind = 'ipv6' OR kind = 'secret' AND identity RLIKE '^[0-9a-f-]+$'",
     )
     drawn = derive_fenced(drawn, random=f"array_join(transform(split(template, ''), (c, i) -> {_character()}), '')")
     card = "concat(left(identity, 1), substr(random, 2, length(random) - 2))"
     surrogate = f"""CASE kind WHEN 'ip' THEN {_address(keeps_widths=growth == 0)}
                               WHEN 'card' THEN concat({card}, {_check_digit(card)})
+                              WHEN 'iban' THEN {_account()}
+                              WHEN 'given_name' THEN {_given_name(is_listed=attempt == 0)}
+                              WHEN 'name' THEN {_other_name()}
                               ELSE random END"""
     return derive_fenced(drawn, surrogate=surrogate).select("kind", "identity", "draw", "surrogate")
 
@@ -193,7 +254,8 @@ def _edits(mentions: DataFrame) -> DataFrame:
     position = "length(regexp_replace(left(value, i + 1), '[^A-Za-z0-9]', ''))"
     separated = f"transform(split(value, ''), (c, i) -> if(c RLIKE '[A-Za-z0-9]', substr(surrogate, {position}, 1), c))"
     separated = f"concat(array_join({separated}, ''), substr(surrogate, length(identity) + 1))"
-    cased = "zip_with(split(_laid_out, ''), split(value, ''), (new, old) -> if(old != lower(old), upper(new), new))"
+    is_upper = "coalesce(old != lower(old), value = upper(value))"
+    cased = f"zip_with(split(_laid_out, ''), split(value, ''), (new, old) -> if({is_upper}, upper(new), new))"
     rendered = derive_fenced(
         mentions,
         _laid_out=f"if(kind IN {_SEPARATED_KINDS}, {separated}, surrogate)",

@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from hexleaf.llm import queries
 from hexleaf.scratch import staged
+from hexleaf.session import setting
 from tests.builders import records, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, replaced
 
@@ -62,9 +63,12 @@ def test_a_stopped_build_resumes_and_its_sequences_hold_the_cleaned_texts(spark,
 
     stages = [("german", keep_german), ("signed", sign_at_second_try), corpus_pipeline.STAGES[-1]]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
-    with pytest.raises(Exception, match="stopped"):
+    with pytest.raises(ValueError, match="public default"):
         corpus_pipeline.build(spark, data_dir, str(tmp_path))
-    stored = corpus_pipeline.build(spark, data_dir, str(tmp_path))
+    with setting(spark, queries.SECRET_SETTING, "a secret that is made up for the test"):
+        with pytest.raises(Exception, match="stopped"):
+            corpus_pipeline.build(spark, data_dir, str(tmp_path))
+        stored = corpus_pipeline.build(spark, data_dir, str(tmp_path))
     assert calls == ["german", "signed", "signed"] and list(stored) == ["german", "signed", "sequences"]
 
     sequences = dict(tuples(stored["sequences"], "sequence_id", "ids"))
