@@ -69,8 +69,10 @@ def build(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFram
     """Store in `folder` what each cleaning stage keeps, and as `sequences` the padded token ids. Returns all by name.
 
     A table appears whole or not at all, and one that is there is not made again. So a stopped build resumes where it
-    broke off, and other inputs need another folder.
+    broke off, and other inputs need another folder. The session must have a secret of its own for the surrogates.
     """
+    if not spark.conf.get(queries.SECRET_SETTING, None):
+        raise ValueError(f"set {queries.SECRET_SETTING}; with the public default, anyone can test guesses")
     docs, stored = queries.read(spark, data_dir, "documents"), {}
     for name, function in [*STAGES[:-1], ("sequences", _assemble)]:
         table = Table(spark, f"{folder}/{name}")
