@@ -10,7 +10,6 @@ import pytest
 
 from hexleaf import cli
 from hexleaf.functions.expressions import derive
-from hexleaf.functions.spectral import BANDS
 from hexleaf.jobs import catalog, daily, grid, ingest, onboarding, silver, warehouse
 from hexleaf.jobs.georeference import audit_files
 from hexleaf.operators.inventory import wanted_bands
