@@ -14,6 +14,7 @@ that join, and the model is fitted again, until no more join (after Blondel et a
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,8 @@ class Training:
     """`max_examples` bounds the labelled documents that are drawn.
 
     A term joins if the G statistic of its association with the label reaches `min_evidence` (10.8: p < 0.001), and a
-    pair if its score statistic does, after a correction for the number of all pairs.
+    pair if its score statistic does, after a correction for the number of all pairs. The terms of pairs stay only if
+    they then lower the deviance by that much each.
     Each step hides the share `dropout` of the terms, so that none relies on the others that it usually comes with.
     """
 
@@ -89,6 +91,13 @@ class FactorizationMachine:
         return self.bias + slice_sums(alone[slots], bounds) + (sums**2).sum(axis=1) / 2, sums
 
 
+class _Fit(NamedTuple):
+    model: FactorizationMachine
+    doc_ids: np.ndarray
+    errors: np.ndarray
+    deviance: float
+
+
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> FactorizationMachine:
     """Learn from a bounded sample of labels(doc_id, label), where 1 is toxic.
 
@@ -104,16 +113,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     described = map_texts(sample, describe, "terms array<int>, sketches array<bigint>")
     with staging(docs.sparkSession) as stage:
         examples = _without_copies(stage(latest(described, ["doc_id"], "terms")))
-        terms = _telling_terms(examples, training)
+        fit = _fit_terms(examples, _telling_terms(examples, training), training)
         while True:
-            known = derive(examples, terms=f"filter(terms, term -> {one_of('term', terms.tolist())})")
-            known = known.toArrow().sort_by("doc_id")
-            truth, (slots, bounds) = known["label"].to_numpy(), _known(terms, *from_lists(known["terms"]))
-            model = _fit(terms, as_lists(slots, bounds), truth, training)
-            errors = truth - sigmoid(model.margins(slots, bounds)[0])
-            terms = np.union1d(terms, _paired_terms(examples, known["doc_id"].to_numpy(), errors, training))
-            if len(terms) == len(model.terms):
-                return model
+            terms = np.union1d(fit.model.terms, _paired_terms(examples, fit.doc_ids, fit.errors, training))
+            to_beat = fit.deviance - training.min_evidence * (len(terms) - len(fit.model.terms))
+            if not 0 < to_beat < fit.deviance or (wider := _fit_terms(examples, terms, training)).deviance > to_beat:
+                return fit.model
+            fit = wider
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -183,6 +189,18 @@ def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
     return np.sort(scored.toArrow()["term"].to_numpy())
 
 
+def _fit_terms(examples: DataFrame, terms: np.ndarray, training: Training) -> _Fit:
+    """Fit a model on some terms, and score the examples with it a batch at a time."""
+    known = derive(examples, terms=f"filter(terms, term -> {one_of('term', terms.tolist())})").toArrow()
+    known = known.sort_by("doc_id")
+    doc_ids, truth = known["doc_id"].to_numpy(), known["label"].to_numpy()
+    batches = (_known(terms, *from_lists(batch["terms"])) for batch in known.to_batches(training.batch_rows))
+    texts = [as_lists(slots.astype(np.int32), bounds) for slots, bounds in batches]
+    model = _fit(terms, pa.chunked_array(texts, pa.list_(pa.int32())).combine_chunks(), truth, training)
+    margins = np.concatenate([[], *(model.margins(*from_lists(batch))[0] for batch in texts)])
+    return _Fit(model, doc_ids, truth - sigmoid(margins), 2 * np.logaddexp(0, margins * (1 - 2 * truth)).sum())
+
+
 def _paired_terms(examples: DataFrame, doc_ids: np.ndarray, errors: np.ndarray, training: Training) -> np.ndarray:
     """The terms of pairs that explain errors of the model, from a batch in which large errors are likelier drawn."""
     random = np.random.default_rng(training.seed)
