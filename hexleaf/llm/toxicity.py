@@ -9,7 +9,7 @@ inflections. They count by presence and are not averaged, so that a long text do
 
 Any hash bucket can get parameters, and there is no limit to how many do. Fitting starts with the terms that bear on the
 label alone. Then the factors of all buckets are trained on what is still wrong, the terms whose pairs explain some of
-that join, and the model is fitted again, until no more join (after Blondel et al., "Convex factorization machines",
+that join, and the model is fitted again while that helps (after Blondel et al., "Convex factorization machines",
 2015). The parameters of all other buckets stay zero.
 """
 
@@ -55,12 +55,14 @@ class Training:
 
     A term joins if the G statistic of its association with the label reaches `min_evidence` (10.8: p < 0.001), and a
     pair if its score statistic does, after a correction for the number of all pairs. The terms of pairs stay only if
-    they then lower the deviance by that much each.
+    they then lower the deviance by that much each. Pairs are sought while the wrongly judged examples are more than
+    the share `tolerated_errors` of those with the rarer label; 0 seeks until none is left, at a fit for each search.
     Each step hides the share `dropout` of the terms, so that none relies on the others that it usually comes with.
     """
 
     max_examples: int = 40_000
     min_evidence: float = 10.8
+    tolerated_errors: float = 0.2
     rank: int = 8
     steps: int = 400
     batch_rows: int = 4096
@@ -96,6 +98,7 @@ class _Fit(NamedTuple):
     doc_ids: np.ndarray
     errors: np.ndarray
     deviance: float
+    error_share: float
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> FactorizationMachine:
@@ -114,12 +117,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     with staging(docs.sparkSession) as stage:
         examples = _without_copies(stage(latest(described, ["doc_id"], "terms")))
         fit = _fit_terms(examples, _telling_terms(examples, training), training)
-        while True:
+        while fit.error_share > training.tolerated_errors:
             terms = np.union1d(fit.model.terms, _paired_terms(examples, fit.doc_ids, fit.errors, training))
             to_beat = fit.deviance - training.min_evidence * (len(terms) - len(fit.model.terms))
             if not 0 < to_beat < fit.deviance or (wider := _fit_terms(examples, terms, training)).deviance > to_beat:
-                return fit.model
+                break
             fit = wider
+    return fit.model
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -198,7 +202,8 @@ def _fit_terms(examples: DataFrame, terms: np.ndarray, training: Training) -> _F
     texts = [as_lists(slots.astype(np.int32), bounds) for slots, bounds in batches]
     model = _fit(terms, pa.chunked_array(texts, pa.list_(pa.int32())).combine_chunks(), truth, training)
     margins = np.concatenate([[], *(model.margins(*from_lists(batch))[0] for batch in texts)])
-    return _Fit(model, doc_ids, truth - sigmoid(margins), 2 * np.logaddexp(0, margins * (1 - 2 * truth)).sum())
+    deviance, rarer = 2 * np.logaddexp(0, margins * (1 - 2 * truth)).sum(), np.bincount(truth, minlength=2).min()
+    return _Fit(model, doc_ids, truth - sigmoid(margins), deviance, np.sum((margins >= 0) != truth) / max(rarer, 1))
 
 
 def _paired_terms(examples: DataFrame, doc_ids: np.ndarray, errors: np.ndarray, training: Training) -> np.ndarray:
