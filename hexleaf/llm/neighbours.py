@@ -1,12 +1,13 @@
 """Approximate nearest neighbours by Euclidean distance, over shards that each have a robust-pruned graph.
 
-Rows are dealt to shards by a hash of their id, so shards are even whatever the vectors are, and every row is indexed.
-Only equal vectors share a point, and every point is a node. A tight cluster has a graph of its own, which a search
-enters when it reaches the cluster's leader. Queries visit every shard in blocks, and the best answers are merged.
+Every row is indexed in the cell of its nearest centroid (see `routing`). A cell with too many rows for one shard is
+dealt to several by a hash of the id, so shards are bounded whatever the vectors are. Only equal vectors share a point,
+and every point is a node. A tight cluster has a graph of its own, which a search enters when it reaches the cluster's
+leader. Queries visit the shards of their nearest cells in blocks, and the best answers are merged.
 
 Tables of vectors have a `vec_id` and an `embedding`. Rows take no part if the id is null, or if the vector is null,
 empty or zero or has a null or non-finite component. Vectors are only compared with those of their own length, and
-repeated rows count once.
+repeated rows count once. An id with different vectors is asked by the least of them, and is an answer at most once.
 """
 
 from collections.abc import Callable
@@ -18,13 +19,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hexleaf.functions.arrays import ranges
-from hexleaf.functions.expressions import derive
+from hexleaf.functions.expressions import derive, named
 from hexleaf.llm.batches import as_lists, bounds_of, from_lists
+from hexleaf.llm.groups import measured
+from hexleaf.llm.routing import Layout, RoutingSettings, as_matrix, fit_layout, probes_needed, read_layout, route
 from hexleaf.llm.vector_graph import GraphSettings, beam_search, build_graph, find_leaders
 from hexleaf.operators.joins import spread
+from hexleaf.scratch import staged
 
-INDEX = "dimensions int, shard int, point int, leader int, vec_ids array<bigint>, embedding {}, edges array<int>"
+# The first point of a shard carries the centroid of its cell, so that the table alone is enough to search.
+INDEX = (
+    "dimensions int, cell int, shard int, point int, leader int, vec_ids array<bigint>, embedding {}, "
+    "edges array<int>, centroid array<double>"
+)
 
+_CELL = ["dimensions", "cell"]
 _QUERIES_PER_BLOCK = 16_384
 _QUERIES_AT_ONCE = 256
 _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -42,16 +51,27 @@ class _Shard(NamedTuple):
 _Proposer = Callable[[_Shard, np.ndarray], np.ndarray]
 
 
-def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -> DataFrame:
+def build_index(
+    vectors: DataFrame, settings: GraphSettings = GraphSettings(), routing: RoutingSettings = RoutingSettings()
+) -> DataFrame:
     """The graphs as a table with the columns of `INDEX`, a row per point. Store it before searching it."""
     usable = _usable(vectors)
-    shards = usable.count() // settings.shard_rows + 1
-    dealt = spread(derive(usable, shard=f"int(pmod(xxhash64(vec_id), {shards}))"), "dimensions", "shard")
+    layout = fit_layout(usable, settings.shard_rows, routing)
+    housed = route(usable, layout, probes=1)
+    sizes = housed.groupBy(*_CELL).agg(*named(shards=f"greatest(bigint(round(count(*) / {settings.shard_rows})), 1)"))
+    dealt = derive(housed.join(measured(staged(sizes)), _CELL), shard="int(pmod(xxhash64(vec_id), shards))")
+    shards = spread(dealt.drop("shards"), *_CELL, "shard").groupBy(*_CELL, "shard")
     schema = INDEX.format(usable.schema["embedding"].dataType.simpleString())
-    return dealt.groupBy("dimensions", "shard").applyInArrow(lambda shard: _index_shard(shard, settings), schema)
+    return shards.applyInArrow(lambda shard: _index_shard(shard, layout, settings), schema)
 
 
-def search(index: DataFrame, queries: DataFrame, k: int, settings: GraphSettings = GraphSettings()) -> DataFrame:
+def search(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    settings: GraphSettings = GraphSettings(),
+    routing: RoutingSettings = RoutingSettings(),
+) -> DataFrame:
     """For each query the `k` nearest rows found, never its own: query_id, rank from 1, vec_id and score.
 
     The score is the exact distance in double precision, and ties go to the lower id.
@@ -67,17 +87,18 @@ def search(index: DataFrame, queries: DataFrame, k: int, settings: GraphSettings
                 is_found[asking[:, None], np.where(beams < 0, -1, run.start + beams)] = True
         return is_found[:, :-1]
 
-    return _answer(index, queries, k, by_beam)
+    layout, asked = read_layout(index), _asked(queries)
+    return _answer(index, route(asked, layout, probes_needed(index, asked, layout, k, routing)), k, by_beam)
 
 
 def search_exactly(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """As `search`, but by brute force: what to measure the recall of some queries against."""
+    """As `search`, but by brute force in every cell: what to measure the recall of some queries against."""
 
     def by_distance(shard: _Shard, targets: np.ndarray) -> np.ndarray:
         distances = np.array([_distances(shard.points, target) for target in targets])
         return distances <= np.sort(distances, axis=1)[:, [min(k, len(shard.points) - 1)]]
 
-    return _answer(index, queries, k, by_distance)
+    return _answer(index, route(_asked(queries), read_layout(index), probes=None), k, by_distance)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -92,9 +113,14 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0)")
 
 
-def _index_shard(shard: pa.Table, settings: GraphSettings) -> pa.Table:
+def _asked(queries: DataFrame) -> DataFrame:
+    copies = derive(_usable(queries), copy="row_number() OVER (PARTITION BY vec_id ORDER BY embedding)")
+    return staged(copies.where("copy = 1").drop("copy"))
+
+
+def _index_shard(shard: pa.Table, layout: Layout, settings: GraphSettings) -> pa.Table:
     shard = _one_per_id(shard)
-    vectors, firsts, points = np.unique(_matrix(shard), axis=0, return_index=True, return_inverse=True)
+    vectors, firsts, points = np.unique(as_matrix(shard), axis=0, return_index=True, return_inverse=True)
     shuffled = np.random.default_rng(0).permutation(len(vectors))
     leaders = shuffled[find_leaders(_rescaled(vectors, vectors)[shuffled])]
     leaders_first = np.argsort(np.where(leaders == shuffled, -1, leaders), kind="stable")
@@ -104,33 +130,43 @@ def _index_shard(shard: pa.Table, settings: GraphSettings) -> pa.Table:
     edges = np.vstack([build_graph(nodes, settings) for (nodes,) in frames])
     points, rows = numbers[points.ravel()], shard.take(firsts[order])
     members = shard["vec_id"].to_numpy()[np.argsort(points, kind="stable")]
+    cells = layout.get(vectors.shape[1])
+    centroid = cells.centroids[rows["cell"][0].as_py()] if cells else None
     return pa.table(
         {
             "dimensions": rows["dimensions"],
+            "cell": rows["cell"],
             "shard": rows["shard"],
             "point": numbers[order],
             "leader": numbers[leaders],
             "vec_ids": as_lists(members, bounds_of(np.bincount(points))),
             "embedding": rows["embedding"],
             "edges": as_lists(edges.ravel(), np.arange(len(edges) + 1) * settings.degree),
+            "centroid": pa.array([centroid, *[None] * (len(rows) - 1)], pa.list_(pa.float64())),
         }
     )
 
 
-def _answer(index: DataFrame, queries: DataFrame, k: int, propose: _Proposer) -> DataFrame:
-    """Let every block of queries meet every shard once, and merge the answers."""
-    queries = _usable(queries)
-    blocks = queries.count() // _QUERIES_PER_BLOCK + 1
-    (last_shard,) = index.selectExpr("coalesce(max(shard), 0)").first()
-    meeting = ("dimensions", "shard", "block")
-    shards = derive(index, block=f"explode(sequence(0, {blocks - 1}))")
-    queries = derive(queries, block=f"int(pmod(xxhash64(vec_id), {blocks}))")
-    queries = derive(queries, shard=f"explode(sequence(0, {last_shard}))")
+def _answer(index: DataFrame, visits: DataFrame, k: int, propose: _Proposer) -> DataFrame:
+    """Let the queries that visit a cell meet each of its shards in bounded blocks, and merge the answers.
+
+    Cells that no query visits are not shuffled.
+    """
+    loads = visits.groupBy(*_CELL).agg(*named(blocks=f"int(ceil(count(*) / {_QUERIES_PER_BLOCK}))"))
+    sizes = index.where("point = 0").groupBy(*_CELL).agg(*named(last_shard="max(shard)"))
+    cells = measured(staged(loads.join(sizes, _CELL)))
+    shards = index.drop("centroid").join(cells, _CELL)
+    shards = shards.selectExpr("* EXCEPT (blocks, last_shard)", "explode(sequence(0, blocks - 1)) AS block")
+    queries = visits.join(cells, _CELL).selectExpr(
+        *visits.columns, "int(pmod(xxhash64(vec_id), blocks)) AS block", "explode(sequence(0, last_shard)) AS shard"
+    )
+    meeting = (*_CELL, "shard", "block")
     meetings = spread(shards, *meeting).groupBy(*meeting).cogroup(spread(queries, *meeting).groupBy(*meeting))
     answers = meetings.applyInArrow(
         lambda shard, block: _answer_block(shard, block, k, propose), "query_id bigint, vec_id bigint, score double"
     )
-    ranked = derive(answers, rank="row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id)")
+    merged = answers.repartition("query_id").groupBy("query_id", "vec_id").agg(*named(score="min(score)"))
+    ranked = derive(merged, rank="row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id)")
     return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
 
 
@@ -139,7 +175,7 @@ def _answer_block(shard: pa.Table, block: pa.Table, k: int, propose: _Proposer)
     if not len(shard) or not len(block):
         return _ANSWERS.empty_table()
     shard, block = shard.sort_by("point"), _one_per_id(block)
-    points, leaders = _matrix(shard), shard["leader"].to_numpy()
+    points, leaders = as_matrix(shard), shard["leader"].to_numpy()
     graph = _Shard(points, leaders, from_lists(shard["edges"])[0].reshape(len(points), -1))
     members, bounds = from_lists(shard["vec_ids"])
     # Rows of one point tie, so only its k lowest ids can be answers, and one more if a query's own is among them.
@@ -147,7 +183,7 @@ def _answer_block(shard: pa.Table, block: pa.Table, k: int, propose: _Proposer)
     answers = []
     for start in range(0, len(block), _QUERIES_AT_ONCE):
         part = block.slice(start, _QUERIES_AT_ONCE)
-        targets = _matrix(part)
+        targets = as_matrix(part)
         is_proposed = propose(graph, targets)
         query, point = np.nonzero(is_proposed)
         distances = [_distances(points[chosen], target) for chosen, target in zip(is_proposed, targets)]
@@ -176,14 +212,10 @@ def _in_own_frame(nodes: np.ndarray, *others: np.ndarray, is_cluster: bool) -> l
 def _one_per_id(rows: pa.Table) -> pa.Table:
     """In order of id. Of different vectors with one id, the one with the lowest sum stays."""
     ids = rows["vec_id"].to_numpy()
-    order = np.lexsort([_matrix(rows).sum(axis=1), ids])
+    order = np.lexsort([as_matrix(rows).sum(axis=1), ids])
     return rows.take(order[np.unique(ids[order], return_index=True)[1]])
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return from_lists(rows["embedding"])[0].reshape(len(rows), -1).astype(np.float64)
-
-
 def _distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(vectors - others).sum(axis=-1))
 

@@ -13,6 +13,7 @@ _ENTRY_POINTS = 32
 _EXPANDED_AT_ONCE = 4
 _POINTS_AT_ONCE = 256
 _PIVOTS = 256
+_VALUES_IN_CACHE = 2**15
 _NEAR_COPY_DISTANCE = 0.15
 _NONE = -1
 
@@ -68,21 +69,22 @@ def beam_search(points: np.ndarray, edges: np.ndarray, targets: np.ndarray, widt
     until none is left.
     """
     rows = np.arange(len(targets))[:, None]
-    # The last column takes the marks of the padding. A stamp tells which of several edges to one point came last.
+    # The first column takes the marks of the padding. A stamp tells which of several edges to one point came last.
     stamps = np.zeros((len(targets), len(points) + 1), np.int16)
-    stamps[:, _NONE] = _NONE
+    stamps[:, 0] = _NONE
     beam = np.full((len(targets), width), _NONE)
     distances = np.full(beam.shape, np.inf, points.dtype)
     is_open = np.full(beam.shape, False)
     offered = np.tile(np.arange(min(len(points), _ENTRY_POINTS)), (len(targets), 1))
     trail = []
     while True:
-        row, column = np.nonzero(stamps[rows, offered] == 0)
-        stamps[row, offered[row, column]] = column + 1
-        is_last = stamps[row, offered[row, column]] == column + 1
-        row, column = row[is_last], column[is_last]
+        marks = (rows * stamps.shape[1] + 1 + offered).ravel()
+        fresh = np.flatnonzero(stamps.take(marks) == 0)
+        marks, stamp = marks[fresh], (fresh % offered.shape[1] + 1).astype(stamps.dtype)
+        stamps.put(marks, stamp)
+        fresh = fresh[stamps.take(marks) == stamp]
         offered_distances = np.full(offered.shape, np.inf, points.dtype)
-        offered_distances[row, column] = _squared_lengths(points[offered[row, column]] - targets[row])
+        offered_distances.put(fresh, _squared_gaps(points, offered.take(fresh), targets, fresh // offered.shape[1]))
         is_new = np.isfinite(offered_distances)
 
         distances = np.hstack([distances, offered_distances])
@@ -142,5 +144,15 @@ def _mirror(points: np.ndarray, edges: np.ndarray, starts: np.ndarray, ends: np.
         edges[full, settings.degree :] = _NONE
 
 
+def _squared_gaps(points: np.ndarray, chosen: np.ndarray, targets: np.ndarray, asking: np.ndarray) -> np.ndarray:
+    """The squared distance of each chosen point from its target, in steps that stay in the processor's cache."""
+    gaps, step = np.empty(len(chosen), points.dtype), _VALUES_IN_CACHE // points.shape[1] + 1
+    for start in range(0, len(chosen), step):
+        offsets = points.take(chosen[start : start + step], axis=0)
+        offsets -= targets.take(asking[start : start + step], axis=0)
+        gaps[start : start + step] = _squared_lengths(offsets)
+    return gaps
+
+
 def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", vectors, vectors)

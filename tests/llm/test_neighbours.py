@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from hexleaf.llm import neighbours, queries
+from hexleaf.llm.routing import RoutingSettings, probes_needed, read_layout
 from hexleaf.llm.vector_graph import GraphSettings, beam_search, build_graph, robust_prune
 from hexleaf.scratch import staged
 from tests.builders import frame, tuples
@@ -76,6 +77,40 @@ def test_recall_over_many_shards_and_query_blocks_with_a_hot_vector(spark, monke
     assert tuples(found.where("query_id = 0"), "vec_id", "score") == [(3 * n, 0.0) for n in range(1, 11)]
 
 
+def routed(spark, matrix: np.ndarray, routing: RoutingSettings = RoutingSettings()) -> tuple[int, int, float]:
+    """The cells of an index with small shards, how many of them a query probes, and the recall of 60 queries."""
+    vectors, step = dict(enumerate(matrix.tolist())), len(matrix) // 60
+    rows = table(spark, [*vectors.items(), (-1, [1.0]), (-2, [3e38] * matrix.shape[1])])
+    index = staged(neighbours.build_index(rows, GraphSettings(shard_rows=200), routing))
+    asked, layout = rows.where(f"vec_id % {step} = 0"), read_layout(index)
+    probes = probes_needed(index, neighbours._usable(asked), layout, 10, routing)
+    found = set(tuples(neighbours.search(index, asked, 10, routing=routing), "query_id", "vec_id"))
+    exact = brute_force(vectors, range(0, len(matrix), step))
+    return len(layout[matrix.shape[1]].numbers), probes, np.mean([(row[0], row[2]) in found for row in exact])
+
+
+@pytest.mark.parametrize("rows", [1200, 12_000])
+def test_clustered_vectors_need_few_probes_however_many_there_are(spark, rows):
+    draw = np.random.default_rng(3)
+    matrix = draw.choice(draw.normal(size=(rows // 100, 16)), rows) + draw.normal(0, 0.2, (rows, 16))
+    cells, probes, recall = routed(spark, matrix)
+    assert cells > rows // 250 and probes <= 2 and recall >= 0.95
+
+
+def test_evenly_spread_vectors_get_the_probes_that_their_recall_needs(spark):
+    matrix = np.random.default_rng(4).normal(size=(6000, 16))
+    cells, probes, recall = routed(spark, matrix, RoutingSettings(trial_queries=20))
+    assert 2 < probes < cells and recall >= 0.9
+
+
+def test_an_id_with_different_vectors_is_asked_and_answered_once(spark):
+    matrix = np.random.default_rng(5).normal(size=(200, 4))
+    rows = table(spark, [(number % 100, vector) for number, vector in enumerate(matrix.tolist())])
+    index = staged(neighbours.build_index(rows, GraphSettings(shard_rows=50)))
+    found = tuples(neighbours.search(index, rows, 10), "query_id", "vec_id")
+    assert len(found) == len(set(found)) == 1000
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     usable = {0: [1.0, 0.0], 7: [1.0, 1.0], 5: [1.0, -1.0], 9: [1.0, 0.0], 2: [3e38, 3e38], 3: [1e-40, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
