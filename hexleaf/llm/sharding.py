@@ -60,7 +60,12 @@ def assign_shards(docs: DataFrame, shards: int, tokens: str = WORD_COUNT) -> Dat
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write the texts of documents with distinct ids into a new folder per shard, in files that follow the slots."""
+    """Write the texts of documents into a new folder per shard, in files that follow the slots.
+
+    Texts find their slots by id, so null and repeated ids are refused before anything is written.
+    """
+    if unclear := assignment.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").first():
+        raise ValueError(f"every document needs an id of its own, but {unclear['count']} have {unclear['doc_id']}")
     placed = docs.select("doc_id", "text").join(assignment.select("doc_id", "shard", "slot"), "doc_id")
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)

@@ -1,5 +1,6 @@
 """Shards are balanced in all three dimensions, keep equal texts together, and number their rows."""
 
+import math
 import zlib
 from collections import Counter, defaultdict
 
@@ -28,6 +29,37 @@ def test_a_group_goes_where_its_dot_product_is_highest_among_the_shards_that_it_
     assert room.tolist() == [[-3, 1, 6], [3, 6, 1], [0.5, 99, 99]]
 
 
+def place_plainly(demands: list[list[float]], rooms: list[list[float]]) -> list[int]:
+    chosen = []
+    for demand in demands:
+        fitting = {shard: room for shard, room in enumerate(rooms) if room[0] >= demand[0]}
+        merits = {shard: math.sumprod(room, demand) / math.hypot(*room) for shard, room in fitting.items()}
+        merits = merits or {shard: room[0] for shard, room in enumerate(rooms)}
+        chosen.append(best := max(merits, key=merits.get))
+        rooms[best] = [free - taken for free, taken in zip(rooms[best], demand)]
+    return chosen
+
+
+@pytest.mark.parametrize("shards", [1, 2, 7])
+def test_placement_equals_trying_every_shard_for_every_group(shards):
+    draw = np.random.default_rng(shards)
+    demands = draw.pareto(1.5, (400, 3))
+    room = draw.uniform(0.8, 1.1, (shards, 3)) * demands.sum(axis=0) / shards
+    assert place_plainly(demands.tolist(), room.tolist()) == sharding.place(demands, room).tolist()
+
+
+def test_ties_go_to_the_lowest_shard_whether_or_not_a_group_fits():
+    assert sharding.place(np.ones((6, 3)), np.ones((3, 3))).tolist() == [0, 1, 2, 0, 1, 2]
+
+
+@pytest.mark.parametrize("doc_id", [0, None])
+def test_shards_are_not_written_for_repeated_or_null_ids(spark, tmp_path, doc_id):
+    docs = documents(spark, ["a", "b"], (doc_id, "c"))
+    with pytest.raises(ValueError, match="id of its own"):
+        sharding.write_shards(docs, docs.selectExpr("doc_id", "0 AS shard", "0 AS slot"), str(tmp_path / "shards"))
+    assert not (tmp_path / "shards").exists()
+
+
 @pytest.mark.parametrize(("copies", "row_slack"), [(10, 1.02), (150, 1.2)])
 def test_bytes_tokens_and_rows_are_balanced_together_over_several_lanes(spark, copies, row_slack):
     """150 copies are half a shard's rows but almost none of its bytes, which even the longest texts barely offset."""
