@@ -7,8 +7,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from hexleaf.llm import language, quality, queries, toxicity
+from hexleaf.llm.batches import mix
 from hexleaf.llm.boosting import Boosting, fit_forest
 from tests.builders import frame, records, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, replaced, with_clashes
@@ -161,6 +163,35 @@ def test_odd_rows_and_labels_are_learned_from_and_scored(spark, fit, score, unle
     assert tuples(score(docs, fit(docs, labels(spark, [1] * 40))))[0][1] > 0.9
 
 
+def plain_subwords(text: str) -> list[int]:
+    marked = [f"<{word}>" for word in regex.findall(r"[\pL\pM]+", text.lower())]
+    grams = [word[at : at + n] for word in marked for n in range(1, 5) for at in range(len(word) - n + 1)]
+    buckets = []
+    for gram in (gram for gram in grams if gram not in "<>"):
+        state = np.zeros(1, np.uint64)
+        for letter in gram:
+            state = mix(state + ord(letter))
+        buckets.append(int(state[0]) >> 47)
+    return buckets
+
+
+def test_language_scores_equal_a_softmax_of_the_plain_mean_of_subword_embeddings():
+    draw, names = np.random.default_rng(0), ("aa", "bb", "cc")
+    embeddings, weights = draw.normal(size=(2**17, 4)), draw.normal(size=(4, 3))
+    model = language.LanguageModel(names, embeddings, weights, np.full(2**17, True), 0.5, half_trust_subwords=16)
+    texts = ["x", "Año, AÑO; año-2 naïve", "東京 タワー", *(prose(1, 40, syllables) for syllables in SYLLABLES.values())]
+    for text, predicted, score, _ in zip(texts, *model.predict(pa.array(texts)), strict=True):
+        buckets = plain_subwords(text)
+        powers = np.exp(embeddings[buckets].mean(axis=0) @ weights * len(buckets) / (len(buckets) + 16) / 0.5)
+        assert (predicted, score) == (names[powers.argmax()], pytest.approx(powers.max() / powers.sum()))
+
+
+def test_equally_likely_languages_give_the_first():
+    model = language.LanguageModel(("aa", "bb"), np.zeros((2**17, 1)), np.ones((1, 2)), np.full(2**17, True))
+    predicted, scores, _ = model.predict(pa.array(["word"]))
+    assert (predicted[0], scores[0]) == ("aa", 0.5)
+
+
 def test_language_scores_are_calibrated_and_unknown_or_unclear_texts_rejected(spark):
     examples = [(prose(seed, 60, SYLLABLES[lang]), lang) for seed in range(80) for lang in SYLLABLES]
     examples += [(text, "aa") for text in ODD_TEXTS] + [("kalo", None), ("42", "digits")]

@@ -74,7 +74,7 @@ def test_distinct_words_give_the_ids_of_whole_texts(name):
 
 @pytest.mark.parametrize(("capacity", "size_classes"), [(64, 512), (101, 16)])
 def test_every_id_comes_back_from_the_assembled_sequences(spark, capacity, size_classes):
-    texts = [*ODD_TEXTS[:-1], "a " * (capacity - 1), "a " * capacity, *(prose(seed, seed) for seed in range(60))]
+    texts = [*ODD_TEXTS, "a " * (capacity - 1), "a " * capacity, *(prose(seed, seed) for seed in range(60))]
     pieces = tokens.cut_into_pieces(documents(spark, texts), tokenizer_file(), 2, capacity)
     packed = packing.pack_pieces(pieces, capacity, size_classes)
     assembled = records(packing.assemble_sequences(packed, capacity, padding_id=70_000))
