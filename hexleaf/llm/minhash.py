@@ -1,8 +1,9 @@
 """Shingle sets, their MinHash signatures, and the inverted join of one bounded tile of documents."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from math import comb
+from functools import cached_property, reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +14,21 @@ from hexleaf.functions.arrays import ranges
 from hexleaf.llm.batches import as_lists, bounds_of, from_lists, hash_strings, mix, slice_sums, spaced_words
 
 SKETCH = "n_shingles bigint, fingerprint binary, signature array<bigint>"
+# In a block, no document weighs less than this many shingles.
+LEAST_WEIGHT = 1024
 
 _CELLS_AT_ONCE = 2**22
+_FINE_BITS = 2048
+_SHINGLES_AT_ONCE = 128
+_SMALL_TO_LARGE = [("n_shingles", "ascending"), ("doc_id", "ascending")]
 
 
 @dataclass(frozen=True)
 class Similarity:
     """Sets of `shingle_words`-word shingles are similar if 100 * intersection >= `percent` * union.
 
-    `miss_rate` bounds the chance that a pair exactly at that limit has too few collisions to be examined. It falls
-    steeply for more similar pairs.
+    `miss_rate` bounds the chance that a pair exactly at that limit has too few collisions to be examined, in its
+    signatures or in its fine signatures. It falls steeply for more similar pairs.
     """
 
     percent: int = 80
@@ -33,12 +39,17 @@ class Similarity:
     @cached_property
     def min_collisions(self) -> int:
         """The match threshold: collisions are binomial, with the similarity as the chance at each coordinate."""
-        chance, n = self.percent / 100, self.coordinates
-        at_most = np.cumsum([comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in range(n + 1)])
+        at_most = _binomial_tails(self.coordinates, self.percent / 100)
         if at_most[0] > self.miss_rate:
-            raise ValueError(f"{n} coordinates are too few for a similarity of {self.percent}%")
+            raise ValueError(f"{self.coordinates} coordinates are too few for a similarity of {self.percent}%")
         return int(np.argmax(at_most > self.miss_rate))
 
+    @cached_property
+    def max_differing_bits(self) -> int:
+        """The match threshold of fine signatures, for what `min_collisions` leaves of the miss rate."""
+        left = self.miss_rate - _binomial_tails(self.coordinates, self.percent / 100)[self.min_collisions - 1]
+        return _FINE_BITS - int(np.argmax(_binomial_tails(_FINE_BITS, (100 + self.percent) / 200) > left))
+
     def holds(self, common, size, other_size):
         return 100 * common >= self.percent * (size + other_size - common)
 
@@ -71,35 +82,67 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [_distinct(hashes[start : start + count]) for start, count in zip(starts, counts)]
 
 
+def fine_signatures(sets: pa.Array) -> pa.ListArray:
+    """One bit of each of 2,048 more coordinates (Li and König, "b-bit minwise hashing", 2010).
+
+    Two sets differ in a bit with a chance of half their distance. So 256 bytes tell 75% from 85%, which a signature
+    cannot.
+    """
+    shingles, bounds = from_lists(sets)
+    keys = (shingles >> 32).astype(np.uint32)[:, None] | 1
+    multipliers = mix(np.arange(1, _FINE_BITS + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    words = np.empty((len(sets), _FINE_BITS // 64), np.int64)
+    for row, (start, end) in enumerate(pairwise(bounds)):
+        parts = (keys[at : min(at + _SHINGLES_AT_ONCE, end)] for at in range(start, end, _SHINGLES_AT_ONCE))
+        minima = reduce(np.minimum, ((part * multipliers).min(axis=0) for part in parts))
+        words[row] = np.packbits(mix(minima.astype(np.uint64)) & 1 == 1).view(np.int64)
+    return as_lists(words.ravel(), np.arange(len(sets) + 1) * words.shape[1])
+
+
+def screen_tile(tile: pa.Table, similarity: Similarity, block_documents: int) -> pa.Table:
+    """From signatures alone, the documents whose full sets must be compared: tile, doc_id, home and `part`.
+
+    Pairs with the same `home` or `side` are skipped. The tile is cut into blocks whose sets fit a task, and a part
+    holds those documents of two blocks that have a retained pair between them. So a set is asked for at most once per
+    partner and at most once per block.
+    """
+    tile = tile.sort_by(_SMALL_TO_LARGE)
+    sizes, homes, sides = (tile[name].to_numpy() for name in ("n_shingles", "home", "side"))
+    signatures, bits = _matrix(tile["signature"]), _matrix(tile["fine_signature"]).view(np.uint64)
+    blocks = bounds_of(np.maximum(sizes, LEAST_WEIGHT))[:-1] // (block_documents * LEAST_WEIGHT)
+    n_blocks, visits = blocks[-1] + 1, []
+    for block, probes in groupby(enumerate(_merged_lists(tile, similarity)), lambda probed: blocks[probed[0]]):
+        is_partner = np.full(len(tile), False)
+        for probe, met in probes:
+            met = met[(homes[met] != homes[probe]) & (sides[met] != sides[probe])]
+            met = met[_collisions(signatures, met, probe) >= similarity.min_collisions]
+            met = met[np.bitwise_count(bits[met] ^ bits[probe]).sum(axis=1) <= similarity.max_differing_bits]
+            is_partner[met] = True
+            visits.append(probe * n_blocks + _distinct(blocks[met]))
+        visits.append(np.flatnonzero(is_partner) * n_blocks + block)
+    members, visited = np.divmod(_distinct(np.concatenate(visits)), n_blocks)
+    parts = np.minimum(blocks[members], visited) * n_blocks + np.maximum(blocks[members], visited)
+    return tile.select(["tile", "doc_id", "home"]).take(members).append_column("part", pa.array(parts))
+
+
 def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Enough links(doc_id, other_id) to connect all similar documents of a tile that share a `prefix` entry.
 
-    Documents are probed from small to large. A probe merges only the lists of its prefix, and in each skips to the
-    first document large enough to match. Its other, longer lists are never walked: the collisions of a candidate are
-    counted in its signature (Li, Lu and Lu, "Efficient merging and filtering algorithms for approximate string
-    searches", 2008). Documents already connected to the probe, as are those with its `home`, are skipped too.
+    Links are confirmed on the full sets. Documents already connected to the probe, as are those with its `home`, are
+    skipped.
     """
-    tile = tile.sort_by([("n_shingles", "ascending"), ("doc_id", "ascending")])
+    tile = tile.sort_by(_SMALL_TO_LARGE)
     ids, sizes, labels = (tile[name].to_numpy().copy() for name in ("doc_id", "n_shingles", "home"))
-    signatures = from_lists(tile["signature"])[0].reshape(len(ids), -1)
-    entries, prefix_bounds = from_lists(tile["prefix"])
-    owners = np.repeat(np.arange(len(ids)), np.diff(prefix_bounds))
-    list_starts = np.unique(entries, return_inverse=True)[1] * len(ids)
-    postings = np.sort(list_starts + owners)
-    smallest_partners = np.searchsorted(100 * sizes, similarity.percent * sizes)
-    firsts = np.searchsorted(postings, list_starts + smallest_partners[owners])
-    lengths = np.searchsorted(postings, list_starts + owners) - firsts
-    postings %= len(ids)
+    signatures = _matrix(tile["signature"])
     shared, shared_bounds, n_shared = _shared_shingles(*from_lists(tile["shingles"]))
     shared_sizes = np.diff(shared_bounds)
 
     links = []
     is_in_probe = np.full(n_shared, False)
-    for probe, (start, end) in enumerate(zip(prefix_bounds, prefix_bounds[1:])):
-        met = np.flatnonzero(np.bincount(postings[ranges(firsts[start:end], lengths[start:end])]))
+    for probe, met in enumerate(_merged_lists(tile, similarity)):
         most_in_common = np.minimum(shared_sizes[met], shared_sizes[probe])
         met = met[(labels[met] != labels[probe]) & similarity.holds(most_in_common, sizes[met], sizes[probe])]
-        collisions = np.count_nonzero(signatures[met] == signatures[probe], axis=1)
+        collisions = _collisions(signatures, met, probe)
         likeliest_first = np.argsort(-collisions)[: np.count_nonzero(collisions >= similarity.min_collisions)]
         own = shared[shared_bounds[probe] : shared_bounds[probe + 1]]
         is_in_probe[own] = True
@@ -114,6 +157,39 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"doc_id": ends[:, 0], "other_id": ends[:, 1]})
 
 
+def _merged_lists(tile: pa.Table, similarity: Similarity) -> Iterator[np.ndarray]:
+    """For each document of a tile that is sorted from small to large, the earlier ones in the lists of its `prefix`.
+
+    A probe skips in each list to the first document large enough to match. Its other, longer lists are never walked:
+    the collisions of a candidate are counted in its signature (Li, Lu and Lu, "Efficient merging and filtering
+    algorithms for approximate string searches", 2008).
+    """
+    sizes = tile["n_shingles"].to_numpy()
+    entries, prefix_bounds = from_lists(tile["prefix"])
+    owners = np.repeat(np.arange(len(tile)), np.diff(prefix_bounds))
+    list_starts = np.unique(entries, return_inverse=True)[1] * len(tile)
+    postings = np.sort(list_starts + owners)
+    smallest_partners = np.searchsorted(100 * sizes, similarity.percent * sizes)
+    firsts = np.searchsorted(postings, list_starts + smallest_partners[owners])
+    lengths = np.searchsorted(postings, list_starts + owners) - firsts
+    postings %= len(tile)
+    for start, end in pairwise(prefix_bounds):
+        yield np.flatnonzero(np.bincount(postings[ranges(firsts[start:end], lengths[start:end])]))
+
+
+def _collisions(signatures: np.ndarray, others: np.ndarray, probe: int) -> np.ndarray:
+    return (signatures.take(others, axis=0) == signatures[probe]).sum(axis=1, dtype=np.int32)
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return from_lists(lists)[0].reshape(len(lists), -1)
+
+
+def _binomial_tails(trials: int, chance: float) -> np.ndarray:
+    """For each number from 0, the chance of at most that many successes."""
+    return np.cumsum(reduce(np.convolve, [[1 - chance, chance]] * trials))
+
+
 def _shared_shingles(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """The sets without the shingles that only one of them has, renumbered from 0, and how many numbers that takes."""
     _, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)

@@ -9,8 +9,9 @@
 4. Shingles that a document alone has limit what it can match. That exact bound keeps the pages of one template apart
    without comparing them, however many they are.
 5. Only where a list holds documents that may match and are not yet known to be connected do they meet, in tiles of
-   bounded size, which count collisions and confirm the retained pairs on their full sets. No list is capped, and no
-   pairs are emitted but those that connect something.
+   bounded size. A tile gets nothing but signatures, so it holds thousands of documents, and counts their collisions.
+6. Full sets are fetched only for the pairs that a tile retains, to confirm them. No list is capped, and no pairs are
+   emitted but those that connect something.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,14 +24,15 @@ from hexleaf.functions.arrays import lowest_connected
 from hexleaf.functions.expressions import derive, named
 from hexleaf.llm.batches import map_texts
 from hexleaf.llm.groups import look_up, measured, with_group_figures, without_ids
-from hexleaf.llm.minhash import SKETCH, Similarity, link_tile, sketch
+from hexleaf.llm.minhash import LEAST_WEIGHT, SKETCH, Similarity, fine_signatures, link_tile, screen_tile, sketch
 from hexleaf.operators.graph import fold_into_stars
-from hexleaf.operators.joins import spread
+from hexleaf.operators.joins import spread, task_count
 from hexleaf.scratch import Stage, staged, staging
 
 BLOCK_DOCUMENTS = 512
 
-_SHINGLES_PER_BLOCK_DOCUMENT = 1024
+_SIGNATURES_PER_SET = 16
+_LANE_DOCUMENTS = 64
 _LINKS_PER_TASK = 1_000_000
 
 
@@ -53,9 +55,12 @@ def near_duplicate_classes(
         sets = stage(_full_sets(texts, suspects, similarity))
         parties = stage(_with_reach(_compare_with_anchors(sets, similarity), sets, similarity))
         anchor_links = parties.where("is_linked").selectExpr("doc_id", "anchor AS other_id")
-        tiles = _tiles(suspects, parties, block_documents, stage).join(sets.drop("anchor"), "doc_id")
-        tiles = spread(tiles, "tile").groupBy("tile")
-        tile_links = tiles.applyInArrow(lambda tile: link_tile(tile, similarity), "doc_id bigint, other_id bigint")
+        listed = parties.join(suspects.select("doc_id", "prefix", "commonest"), "doc_id")
+        tiles = stage(_tiles(listed, block_documents * _SIGNATURES_PER_SET, stage))
+        retained = stage(_retained(tiles, _signatures(tiles, sets, stage), similarity, block_documents))
+        parts = retained.join(suspects.select("doc_id", "prefix"), "doc_id").join(sets.drop("anchor", "lane"), "doc_id")
+        parts = spread(parts, "tile", "part").groupBy("tile", "part")
+        tile_links = parts.applyInArrow(lambda part: link_tile(part, similarity), "doc_id bigint, other_id bigint")
         lowest = _lowest_reachable(stage(anchor_links.union(tile_links).where("doc_id != other_id")))
 
         classes = originals.join(lowest, "doc_id", "left").selectExpr("fingerprint", "coalesce(lowest, doc_id) lowest")
@@ -76,9 +81,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _suspects(originals: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """The documents that share a prefix entry with another: doc_id, those entries as `prefix`, and `anchor`.
+    """The documents that share a prefix entry with another: doc_id, those entries as `prefix`, `anchor` and `lane`.
 
-    Figures of the lists are stored before they are joined back, so that adaptive execution may split a long list.
+    Each also has the `commonest` entry of its signature. The longer its lists are, the more lanes it draws from, so
+    the followers of an anchor never crowd one task. Figures of the lists are stored before they are joined back, so
+    that adaptive execution may split a long list.
     """
     postings = originals.selectExpr("doc_id", "explode(signature) AS entry")
     lengths = stage(postings.groupBy("entry").agg(*named(length="count(*)")).where("length > 1"))
@@ -86,17 +93,22 @@ def _suspects(originals: DataFrame, similarity: Similarity, stage: Stage) -> Dat
     shared = shared.agg(*named(lists="sort_array(collect_list(struct(length, entry)))", typicality="sum(length)"))
     # The entries that no other document has are the rarest of all, and have used up that much of the prefix.
     prefixes = shared.where(f"size(lists) >= {similarity.min_collisions}").selectExpr(
-        "doc_id", "typicality", f"slice(lists.entry, 1, size(lists) - {similarity.min_collisions - 1}) AS prefix"
+        "doc_id",
+        "typicality",
+        "element_at(lists, -1).entry AS commonest",
+        f"slice(lists.entry, 1, size(lists) - {similarity.min_collisions - 1}) AS prefix",
     )
-    posted = stage(prefixes).selectExpr("doc_id", "typicality", "explode(prefix) AS entry")
+    posted = stage(prefixes).selectExpr("* EXCEPT (prefix)", "explode(prefix) AS entry")
     lists = posted.groupBy("entry").agg(*named(leader="min(struct(-typicality AS rank, doc_id))", length="count(*)"))
     led = posted.join(stage(lists.where("length > 1")), "entry")
-    return stage(led.groupBy("doc_id").agg(*named(prefix="collect_list(entry)", anchor="min(leader).doc_id")))
+    lane = f"pmod(xxhash64(doc_id), least(max(length) DIV {_LANE_DOCUMENTS} + 1, {task_count(originals)}))"
+    figures = named(prefix="collect_list(entry)", anchor="min(leader).doc_id", lane=lane, commonest="min(commonest)")
+    return stage(led.groupBy("doc_id").agg(*figures))
 
 
 def _full_sets(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """The suspects' sets, made anew from their texts: storing them for the whole corpus would take twice its size."""
-    chosen = texts.join(measured(suspects.select("doc_id", "anchor")), "doc_id")
+    chosen = texts.join(measured(suspects.select("doc_id", "anchor", "lane")), "doc_id")
     sets = map_texts(chosen, lambda batch: sketch(batch, similarity, True), f"{SKETCH}, shingles array<bigint>")
     copies = derive(sets, copy="row_number() OVER (PARTITION BY doc_id, fingerprint ORDER BY anchor)")
     return copies.where("copy = 1").drop("copy", "fingerprint")
@@ -105,7 +117,8 @@ def _full_sets(texts: DataFrame, suspects: DataFrame, similarity: Similarity) ->
 def _compare_with_anchors(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """doc_id, n_shingles, anchor, and whether the document `is_linked` to its anchor."""
     anchors = sets.selectExpr("doc_id AS anchor", "struct(n_shingles, signature, shingles) AS other")
-    pairs = sets.where("doc_id != anchor").join(anchors, "anchor")
+    followers = sets.where("doc_id != anchor")
+    pairs = followers.join(followers.select("anchor", "lane").distinct().join(anchors, "anchor"), ["anchor", "lane"])
     collisions = "size(array_intersect(signature, other.signature))"
     common = "size(array_intersect(shingles, other.shingles))"
     is_similar = f"{100 + similarity.percent}L * {common} >= {similarity.percent} * (n_shingles + other.n_shingles)"
@@ -124,40 +137,83 @@ def _with_reach(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     return counted.selectExpr(*docs.columns, f"{both_sizes} - n_shingles AS reach")
 
 
-def _tiles(suspects: DataFrame, parties: DataFrame, block_documents: int, stage: Stage) -> DataFrame:
-    """Which documents must still meet: tile, doc_id, home, and as `prefix` the lists in which they meet.
+def _in_blocks(members: DataFrame, block_documents: int, stage: Stage) -> DataFrame:
+    """doc_id, n_shingles, reach, prefix and `party`, whose `place` is a key and a number of blocks.
 
     The documents of an anchor form parties, by whether they are linked to it and by whether they are aloof: able to
-    match only smaller sets, and so never each other. A party is cut into blocks. A tile is two blocks, and holds just
-    those documents of each that share a list with the other's party and could match its sizes.
+    match only smaller sets, and so never each other. A large party is cut into blocks. Small ones with the same
+    commonest entry, as are those of one template, share blocks, so that one visit meets them all.
     """
+    limit, keys = block_documents * LEAST_WEIGHT, ["anchor", "is_linked", "is_aloof"]
     sized = with_group_figures(
-        derive(parties, is_aloof="reach < n_shingles"),
-        ["anchor", "is_linked", "is_aloof"],
+        derive(members, is_aloof="reach < n_shingles", weight=f"greatest(n_shingles, {LEAST_WEIGHT})"),
+        keys,
         "doc_id",
-        weight=("sum", f"greatest(n_shingles, {_SHINGLES_PER_BLOCK_DOCUMENT})"),
+        party_weight=("sum", "weight"),
         smallest=("min", "n_shingles"),
         furthest=("max", "reach"),
+        theme=("min", "commonest"),
+    )
+    name, is_small = f"xxhash64({', '.join(keys)})", f"party_weight <= {limit // 2}"
+    pooled = stage(derive(sized, pool=f"if({is_small}, theme, {name})"))
+    blocks = f"int(ceil(pool_weight / {limit}))"
+    key = f"if({is_small}, xxhash64(pool, pmod({name}, {blocks})), pool)"
+    place = f"struct({key} AS key, if({is_small}, 1, {blocks}) AS blocks) AS place"
+    return with_group_figures(pooled, ["pool"], "doc_id", pool_weight=("sum", "weight")).selectExpr(
+        "doc_id", "n_shingles", "reach", "prefix", f"struct({', '.join(keys)}, smallest, furthest, {place}) AS party"
     )
-    blocks = f"int(ceil(weight / {block_documents * _SHINGLES_PER_BLOCK_DOCUMENT}))"
-    party = f"struct(anchor, is_linked, is_aloof, smallest, furthest, {blocks} AS blocks) AS party"
-    members = sized.join(suspects.drop("anchor"), "doc_id").selectExpr("doc_id", "n_shingles", "reach", "prefix", party)
-    posted = stage(members).selectExpr("* EXCEPT (prefix)", "explode(prefix) AS entry")
+
+
+def _tiles(members: DataFrame, block_documents: int, stage: Stage) -> DataFrame:
+    """Which documents must still meet: tile, doc_id, home, side, and as `prefix` the lists in which they meet.
+
+    A tile is two blocks, and holds just those documents of each that share a list with a party in the other and could
+    match its sizes. Its blocks are its sides, unless a block meets itself. Entries are cut to 32 bits, which may add a
+    candidate but never loses one.
+    """
+    placed = stage(_in_blocks(members, block_documents, stage))
+    posted = placed.selectExpr("* EXCEPT (prefix)", "explode(prefix) AS entry")
     present = stage(posted.selectExpr("entry", "party AS other").distinct())
     visits = posted.join(present, "entry").where(
         """NOT (party.is_linked AND other.is_linked AND party.anchor = other.anchor)
            AND NOT (party.is_aloof AND other.is_aloof) AND reach >= other.smallest AND other.furthest >= n_shingles"""
     )
-    visits = visits.groupBy("doc_id", "party", "other").agg(*named(prefix="collect_set(entry)"))
-    own = "xxhash64(party, int(pmod(xxhash64(doc_id), party.blocks)))"
-    return derive(visits, block="explode(sequence(0, other.blocks - 1))").selectExpr(
-        f"xxhash64(sort_array(array({own}, xxhash64(other, block)))) AS tile",
+    visits = visits.groupBy("doc_id", "party", *named(to="other.place")).agg(*named(prefix="collect_set(hash(entry))"))
+    blocks = derive(
+        derive(visits, block="explode(sequence(0, to.blocks - 1))"),
+        own="xxhash64(party.place.key, int(pmod(xxhash64(doc_id), party.place.blocks)))",
+        visited="xxhash64(to.key, block)",
+    )
+    return blocks.selectExpr(
+        "xxhash64(least(own, visited), greatest(own, visited)) AS tile",
         "doc_id",
         "if(party.is_linked, party.anchor, doc_id) AS home",
+        "if(own = visited, doc_id, own) AS side",
         "prefix",
     )
 
 
+def _signatures(tiles: DataFrame, sets: DataFrame, stage: Stage) -> DataFrame:
+    """What tiles need of their documents: the size, a byte of each coordinate, and the fine signature."""
+
+    def refine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_columns("shingles").append_column("fine_signature", fine_signatures(batch["shingles"]))
+
+    needed = sets.join(measured(stage(tiles.select("doc_id").distinct())), "doc_id").selectExpr(
+        "doc_id", "n_shingles", "transform(signature, entry -> tinyint(shiftright(entry, 56))) AS signature", "shingles"
+    )
+    columns = "doc_id bigint, n_shingles bigint, signature array<tinyint>, fine_signature array<bigint>"
+    return stage(needed.mapInArrow(refine, columns))
+
+
+def _retained(tiles: DataFrame, signatures: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
+    """Where full sets must go: tile, doc_id, home, and the `part` of the tile."""
+    met = spread(tiles.join(signatures, "doc_id"), "tile").groupBy("tile")
+    columns = "tile bigint, doc_id bigint, home bigint, part bigint"
+    return met.applyInArrow(lambda tile: screen_tile(tile, similarity, block_documents), columns)
+
+
 def _lowest_reachable(links: DataFrame) -> DataFrame:
     """doc_id and `lowest` for the documents that reach a lower one. Each task first folds its own share of links."""
     tasks = links.count() // _LINKS_PER_TASK + 1

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from hexleaf.llm import near_duplicates, queries
-from hexleaf.llm.minhash import Similarity, sketch
+from hexleaf.llm.minhash import Similarity, fine_signatures, sketch
 from hexleaf.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.builders import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, no_broadcasts, prose, replaced
@@ -44,7 +44,25 @@ def tangled_texts() -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize(("percent", "block_documents"), [(85, 512), (80, 7)])
+def filled_forms(count: int, slots: int, values: int) -> list[str]:
+    """Pages of one template whose slots draw from small pools, so that no page has a shingle of its own."""
+    draw, pieces = random.Random(2), [prose(slot + 20, 9) for slot in range(slots)]
+    return [" ".join(f"{piece} value{draw.randrange(values)}" for piece in pieces) for _ in range(count)]
+
+
+def count_results(monkeypatch, step: str) -> list[int]:
+    """A list that gets the number of rows from each call of a step."""
+
+    def counted(*arguments):
+        counts.append((rows := run(*arguments)).count())
+        return rows
+
+    counts, run = [], getattr(near_duplicates, step)
+    monkeypatch.setattr(near_duplicates, step, counted)
+    return counts
+
+
+@pytest.mark.parametrize(("percent", "block_documents"), [(85, 512), (80, 7), (85, 1)])
 def test_classes_equal_those_of_all_pairs(spark, percent, block_documents):
     texts = tangled_texts()
     found = near_duplicate_classes(documents(spark, texts), Similarity(percent), block_documents)
@@ -60,12 +78,7 @@ def test_classes_are_the_same_when_nothing_is_broadcast_and_links_span_tasks(spa
 
 
 def test_large_groups_of_near_copies_and_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
-    def counted(*arguments):
-        sent.append((tiles := make_tiles(*arguments)).count())
-        return tiles
-
-    sent, make_tiles = [], near_duplicates._tiles
-    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    sent = count_results(monkeypatch, "_tiles")
     original, template = prose(6, 200), prose(7, 100)
     texts = [original, *(replaced(original, number % 200, mark=f"edit{number}") for number in range(1500))]
     texts += [f"{template} page{number} {prose(number + 10, 12 + number % 9)}" for number in range(1500)]
@@ -74,6 +87,16 @@ def test_large_groups_of_near_copies_and_of_one_template_are_not_compared_in_pai
     assert sent[0] < len(texts)
 
 
+@pytest.mark.parametrize(("block_documents", "most_visits"), [(512, 1), (16, 8)])
+def test_filled_forms_have_their_sets_fetched_only_for_close_pairs(spark, monkeypatch, block_documents, most_visits):
+    sent, fetched = count_results(monkeypatch, "_tiles"), count_results(monkeypatch, "_retained")
+    texts = filled_forms(1000, slots=10, values=4)
+    found = tuples(near_duplicate_classes(documents(spark, texts), Similarity(85), block_documents), *COLUMNS)
+    assert found == all_pairs(dict(enumerate(texts)), 85)
+    assert 0 < sum(not kept for *_, kept in found) < fetched[0] < 2 * len(texts)
+    assert sent[0] <= most_visits * len(texts)
+
+
 def test_the_limit_itself_links_and_odd_texts_have_defined_sets(spark):
     words = [f"w{number}" for number in range(104)]
     at_the_limit = [" ".join(words), " ".join(words[:89]), " ".join(words[16:])]
@@ -105,6 +128,18 @@ def test_collisions_are_binomial_in_the_similarity():
         assert Similarity(percent=10, coordinates=8).min_collisions
 
 
+@pytest.mark.parametrize(("words", "shift"), [(13, 1), (94, 10), (364, 40)])
+def test_fine_signatures_differ_binomially_in_half_the_distance(words, shift):
+    texts = [" ".join(f"{pair}-{word + by}" for word in range(words)) for pair in range(1000) for by in (0, shift)]
+    sets = sketch(pa.array(texts), Similarity(), with_sets=True)[3]
+    bits = np.array(fine_signatures(sets).to_pylist()).view(np.uint64)
+    differing = np.bitwise_count(bits[::2] ^ bits[1::2]).sum(axis=1)
+    assert differing.mean() == pytest.approx(2048 * 0.1, abs=1.5)
+    assert differing.var() == pytest.approx(2048 * 0.1 * 0.9, rel=0.15)
+    assert differing.max() <= Similarity().max_differing_bits < 2048 * 0.14
+    assert Similarity(percent=100).max_differing_bits == 0
+
+
 def test_the_query_equals_all_pairs(spark, larger_data_dir):
     texts = dict(tuples(queries.read(spark, larger_data_dir, "documents"), "doc_id", "text"))
     assert tuples(queries.near_duplicate_classes(spark, larger_data_dir)) == all_pairs(texts, 85)
