@@ -79,8 +79,9 @@ def build_grid(
     else:
         cells, zones = grid.hexagon_geography(outlines, settings), grid.hexagon_zones(outlines, georefs, settings)
         pairs = grid.adjacent_pairs(outlines, "zone_no").withColumnRenamed("neighbour", "neighbour_no")
-    cells = cells.join(first_ids, "tile").selectExpr("first_id + zone_no AS cell_idx", *cells.columns)
-    pairs = pairs.join(first_ids, "tile").selectExpr(
+    numbered = first_ids.attach(cells, "tile", salt_by=["zone_no"])
+    cells = numbered.selectExpr("first_id + zone_no AS cell_idx", *cells.columns)
+    pairs = first_ids.attach(pairs, "tile", salt_by=["zone_no"]).selectExpr(
         "tile", "first_id + zone_no AS cell_idx", "first_id + neighbour_no AS neighbour_idx"
     )
     stored_cells = lake.grid("cells")
@@ -132,7 +133,7 @@ def current_grid(lake: Lake, delivered: Grid | None = None) -> Grid:
     )
 
 
-def _first_ids(lake: Lake, tiles: DataFrame, delivered: Grid | None) -> DataFrame:
+def _first_ids(lake: Lake, tiles: DataFrame, delivered: Grid | None) -> Lookup:
     """The id of each tile's zone 0, above all ids in the grids and in silver."""
     users = [table.read() for table in (lake.grid("cells"), lake.silver) if table.exists()]
     users += [delivered.cells] if delivered else []
@@ -142,4 +143,4 @@ def _first_ids(lake: Lake, tiles: DataFrame, delivered: Grid | None) -> DataFram
         (highest,) = ids.selectExpr("greatest(max(cell_idx), 0)").first()
     numbered = running_totals(tiles, [], "left(tile, 3)", ["tile"], place="1")
     first_id = f"shiftleft({highest >> _ZONE_BITS} + place, {_ZONE_BITS})"
-    return checkpointed(numbered.selectExpr("tile", f"{first_id} AS first_id"))
+    return Lookup(numbered.selectExpr("tile", f"{first_id} AS first_id"))

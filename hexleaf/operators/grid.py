@@ -18,7 +18,7 @@ from hexleaf.functions.georeference import AFFINE, footprint, map_x, map_y
 from hexleaf.functions.numbers import percent
 from hexleaf.functions.projection import utm_to_lonlat
 from hexleaf.operators.blocks import BLOCK_COLUMNS, CONTENT, POSITION, Rasters, tile_blocks
-from hexleaf.operators.joins import Lookup, spread
+from hexleaf.operators.joins import Lookup, never_broadcast, spread
 from hexleaf.operators.ordering import running_totals, summarise
 from hexleaf.operators.scanline import burn, covered_spans
 from hexleaf.operators.zonal import CLASSES_ONLY, UNASSIGNED, WATER_COUNTS, scenes_on_hand, work_list, zone_totals
@@ -52,7 +52,7 @@ def adjacent_pairs(cells: DataFrame, name: str) -> DataFrame:
         "tile", name, "hex_q + dq AS q", "hex_r + dr AS r"
     )
     standing = cells.selectExpr("tile", f"{name} AS neighbour", "bigint(hex_q) AS q", "bigint(hex_r) AS r")
-    return looking.join(standing, ["tile", "q", "r"]).drop("q", "r")
+    return looking.join(never_broadcast(standing), ["tile", "q", "r"]).drop("q", "r")
 
 
 def cell_neighbours(cells: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def hexagon_zones(hexagons: DataFrame, georefs: DataFrame, settings: Settings =
     spans = ", ".join(f"{map_x(*at)} / {literal(width)} - {map_y(*at)} / {literal(2 * pitch)}" for at in corners)
     blocks = tile_blocks(georefs, size).select("tile", *POSITION, "height", "width", *AFFINE)
     crossed = derive(blocks, hex_q=f"explode_outer(sequence(floor(least({spans})) - 1, ceil(greatest({spans})) + 1))")
-    crossed = spread(crossed.join(columns, ["tile", "hex_q"], "left"), "tile", *POSITION)
+    crossed = spread(crossed.join(never_broadcast(columns), ["tile", "hex_q"], "left"), "tile", *POSITION)
     legends = crossed.groupBy(*blocks.columns).agg(*named(columns="sort_array(collect_list(column))"))
 
     def paint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +152,7 @@ def water_scenes(manifest: DataFrame, rasters: Rasters, chosen: Collection[str]
 def with_pixels_and_water(cells: DataFrame, zones: DataFrame, scenes: Lookup, rasters: Rasters) -> DataFrame:
     """Add each cell's `pixels_in_tile`, and its `water_pct` in its tile's scene among `water_scenes`."""
     water = zone_totals(scenes, rasters, zones, CLASSES_ONLY, **WATER_COUNTS)
-    counted = cells.join(zone_sizes(zones), ZONE, "left").join(water, ZONE, "left")
+    counted = cells.join(never_broadcast(zone_sizes(zones)), ZONE, "left").join(never_broadcast(water), ZONE, "left")
     return counted.selectExpr(
         *cells.columns,
         "coalesce(n_pixels, 0) AS pixels_in_tile",

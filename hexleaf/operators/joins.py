@@ -30,6 +30,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the join with these rows shuffle both of its sides.
+
+    Spark sizes generated rows, also checkpointed ones, by the table that they came from. It would take millions of
+    cells for as small as the list of their tiles, and collect them on the driver.
+    """
+    return rows.hint("merge")
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from hexleaf.counters import Counters
 from hexleaf.functions.expressions import derive, literal, named
 from hexleaf.functions.numbers import quantile
-from hexleaf.operators.joins import Lookup
+from hexleaf.operators.joins import Lookup, never_broadcast
 from hexleaf.scratch import checkpointed
 
 OVERALL = "*"
@@ -62,7 +62,7 @@ def running_totals(
     )
     local = derive(bucketed, **{name: f"sum({sql}) OVER ({in_bucket})" for name, sql in amounts.items()})
     chained = (sql for name in amounts for sql in (f"{name} + {name}_offset AS {name}", f"{name}_total"))
-    return local.join(offsets, bucket_key).selectExpr(*rows.columns, *chained)
+    return local.join(never_broadcast(offsets), bucket_key).selectExpr(*rows.columns, *chained)
 
 
 def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from hexleaf.functions.spectral import BANDS, WATER_CLASS, is_observed, is_valid
 from hexleaf.operators.blocks import PLACE, POSITION, STACKS_PER_TILE, BandBlocks, Rasters, band_values, with_stack
 from hexleaf.operators.catalog import CAPTURE_DAY
 from hexleaf.operators.clouds import NEAR_CLOUD, near_cloud_blocks
-from hexleaf.operators.joins import Lookup, spread
+from hexleaf.operators.joins import Lookup, never_broadcast, spread
 from hexleaf.operators.silver import with_shares
 from hexleaf.scratch import checkpointed
 
@@ -30,6 +30,7 @@ CLASSES_ONLY = {"SCL": "scl"}
 
 _TILE_BLOCK = ["tile", *POSITION]
 _POLYGONS_PER_LANE = 64
+_LISTED_TILES = 256
 _HASHED_BYTES_PER_TASK = 256 * 2**20
 _COUNTS = {"observed_count": "count_if(is_observed)", "valid_count": "count(clear_ndvi)"}
 _NDVI = {"ndvi_mean": "avg(clear_ndvi)", "ndvi_std": "stddev_pop(clear_ndvi)"}
@@ -58,13 +59,12 @@ def zone_totals(
 
     The aggregates can use a column per band and, given all four, is_observed, clear_ndvi and clear_ndwi.
     """
-    # As a list, of at most the tiles that cover the globe, the condition reaches the scan and skips other zones.
-    runs = Lookup(_zone_runs(zones.where(one_of("tile", scenes.figures["tiles"]))))
+    runs = Lookup(_zone_runs(_zones_under(scenes, zones)))
     blocks, editions, tasks = rasters.aligned(scenes, bands)
     # The scenes of a stack ride along with its runs. As a join key, the scene would make Spark shuffle the blocks.
     numbers = "map_from_entries(collect_list(struct(edition, scene_no)))"
     stacks = with_stack(editions).groupBy("tile", "stack").agg(*named(scene_nos=numbers))
-    outlines = runs.rows.join(stacks, "tile")
+    outlines = runs.rows.join(never_broadcast(stacks), "tile")
     strategy = "shuffle_hash" if STACKS_PER_TILE * runs.bytes <= tasks * _HASHED_BYTES_PER_TASK else "merge"
     overlaid = derive(blocks.join(outlines.hint(strategy), PLACE), scene_no="try_element_at(scene_nos, edition)")
     lines = overlaid.where("scene_no IS NOT NULL").selectExpr("*", "posexplode(run_zones) AS (run, zone_no)")
@@ -139,6 +139,14 @@ def measure_areas(scenes: Lookup, rasters: Rasters, spans: DataFrame) -> DataFra
     return measured.selectExpr("polygon_id", "scene_id", "pixel_count", *_COUNTS, *_NDVI)
 
 
+def _zones_under(scenes: Lookup, zones: DataFrame) -> DataFrame:
+    """A short list of tiles reaches the scan and skips other zones. A long one would swell every plan, so is joined."""
+    tiles = scenes.figures["tiles"]
+    if len(tiles) <= _LISTED_TILES:
+        return zones.where(one_of("tile", tiles))
+    return Lookup(scenes.rows.select("tile").distinct()).restrict(zones, "tile")
+
+
 def _zone_runs(zones: DataFrame) -> DataFrame:
     """Zone blocks as the runs of equal, assigned pixels within their lines."""
 
@@ -179,8 +187,9 @@ def _for_every_scene(scenes: Lookup, pieces: DataFrame, totals: DataFrame, area:
     """Each area, sized by the `length` of its pieces, with every scene of its tile. Missing counts are 0."""
     sizes = pieces.groupBy("tile", area).agg(*named(pixel_count="sum(length)"))
     counts = [name for name, kind in totals.drop("scene_no", area).dtypes if kind == "bigint"]
-    return scenes.attach(sizes, "tile", salt_by=[area]).join(totals, ["scene_no", area], "left").fillna(0, counts)
+    expected = scenes.attach(sizes, "tile", salt_by=[area])
+    return expected.join(never_broadcast(totals), ["scene_no", area], "left").fillna(0, counts)
 
 
 def _with_cells(totals: DataFrame, cells: DataFrame) -> DataFrame:
-    return totals.join(cells.select("tile", "zone_no", "cell_idx"), ["tile", "zone_no"])
+    return totals.join(never_broadcast(cells.select("tile", "zone_no", "cell_idx")), ["tile", "zone_no"])
