@@ -12,6 +12,7 @@ BROADCAST_LIMIT_SETTING = "spark.hexleaf.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 _BYTES_PER_FIELD = 24
 _SALTS = 64
+_SALTED_KEYS = 1000
 _BLOCK_POSITION = ("block_row", "block_col")
 
 
@@ -42,13 +43,26 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join with each key split over many tasks: `rows` by a hash of `salt_by`, `other` copied to all of them.
+    """Join with each busy key split over many tasks: `rows` by a hash of `salt_by`, `other` copied to all of them.
+
+    The keys of `rows` are counted first. Beyond the thousand busiest, no key has a thousandth of the rows, so the rest
+    are joined whole and their matches are shuffled only once.
 
     Neither side is broadcast. Spark would go by the size of the files, and rasters shrink a hundredfold there.
     """
-    salted = rows.selectExpr("*", f"pmod(hash({', '.join(salt_by)}), {_SALTS}) AS salt")
-    copies = other.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
-    return spread(salted, *keys, "salt").join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("key_rows")).where(f"key_rows > {_SALTS}")
+    busy = F.broadcast(checkpointed(sizes.orderBy(F.desc("key_rows")).limit(_SALTED_KEYS)))
+    salts = f"if(key_rows IS NULL, 1, {_SALTS})"
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(busy, list(keys), "left").selectExpr("* EXCEPT (key_rows)", f"{salt} AS salt")
+
+    salted = with_salt(rows, f"pmod(hash({', '.join(salt_by)}), {salts})")
+    copies = with_salt(other, f"explode(sequence(0, {salts} - 1))")
+    # Spark moves a join that only filters below the spreading, which would then be a second shuffle.
+    if how not in ("left_semi", "left_anti"):
+        salted = spread(salted, *keys, "salt")
+    return salted.join(never_broadcast(copies), [*keys, "salt"], how).drop("salt")
 
 
 class Lookup:

@@ -2,9 +2,10 @@
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hexleaf.session import setting
 
@@ -32,3 +33,11 @@ def shuffled_columns(plan: str) -> list[str]:
     """The columns that go through each shuffle of an executed plan."""
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     return [name for columns in inputs for name in re.findall(r"(\w+)#\d+", columns)]
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a plan, and count the rows that go through its shuffles, to the three digits that Spark shows."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return sum(int(float(count)) for count in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue()))

@@ -2,8 +2,12 @@
 
 import re
 
+import pytest
+
+from hexleaf.operators import joins
 from hexleaf.plans import spatial
-from tests.execution import executed_plans
+from tests.comparison import assert_same_rows
+from tests.execution import executed_plans, shuffled_rows
 
 
 def test_a_new_grid_broadcasts_nothing_that_has_a_row_per_cell_or_block(spark, odd_data_dir):
@@ -11,3 +15,12 @@ def test_a_new_grid_broadcasts_nothing_that_has_a_row_per_cell_or_block(spark, o
         spatial.grid_build(spark, odd_data_dir)
     broadcast = " ".join(re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", "\n".join(plans)))
     assert "first_id" in broadcast and not re.search("zone_no|hex_q|neighbour|bucket|run_zones", broadcast)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_copies_only_the_matches_of_busy_keys(spark, how):
+    heavy = spark.range(1000).selectExpr("CASE WHEN id < 400 THEN 0 WHEN id >= 500 THEN id END AS k", "id")
+    other = spark.range(800).selectExpr("nullif(id, 1) AS k", "-id AS v")
+    joined = joins.salted_join(heavy, other, ["k"], ["id"], how)
+    assert 1000 < shuffled_rows(joined) <= 1000 + 800 + 63
+    assert_same_rows(joined, heavy.join(other, "k", how))
