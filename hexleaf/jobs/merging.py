@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from hexleaf.counters import Counters
 from hexleaf.functions.expressions import derive, named, one_of
-from hexleaf.operators.joins import Lookup, broadcast_if_small, row_bytes
+from hexleaf.operators.joins import Lookup, broadcast_if_small, never_broadcast, row_bytes
 from hexleaf.scratch import checkpointed, staging
 from hexleaf.sources.tables import Partitioning, Table
 
@@ -52,7 +52,7 @@ def merge_into(
     arriving = derive(source, copies=f"count(*) OVER (PARTITION BY {', '.join(keys)})", is_deletion=delete_where)
     is_same = " AND ".join(f"`{name}` <=> before.`{name}`" for name in schema.names if name != version)
     pairs = derive(
-        arriving.join(stored, keys, "left"),
+        arriving.join(never_broadcast(stored), keys, "left"),
         is_change=f"if(is_deletion, before IS NOT NULL, before IS NULL OR NOT ({is_same}))",
         is_unseen="false",
     )
@@ -80,10 +80,7 @@ def merge_into(
         if announce:
             announce(changes)
         rows = changes.where("after IS NOT NULL").select("after.*")
-        if losing:
-            kept = table.read(losing).join(broadcast_if_small(changes.select(*keys), key_bytes), keys, "left_anti")
-            rows = kept.unionByName(rows, allowMissingColumns=True)
-        table.replace(rows, losing)
+        _replace_keys(table, rows, changes.select(*keys), key_bytes, losing)
     elif not exists:
         table.clear(schema)
     elif schema.names != table.version().schema.names:
@@ -145,6 +142,27 @@ def replace_changed(table: Table, rows: DataFrame, counters: Counters | None = N
         return table.replace(rows.where(one_of(table.partitioning.sql, changed)), changed) if changed else stored
 
 
+def _replace_keys(table: Table, rows: DataFrame, keys: DataFrame, key_bytes: int, losing: list[str]) -> None:
+    """Store rows in place of those that the `losing` partitions hold under these keys.
+
+    Only the scenes with a change are joined and shuffled. The task that reads any other row writes it again.
+    """
+    if not losing:
+        table.replace(rows, losing)
+        return
+    stored, untouched = table.read(losing), None
+    if table.home and (scenes := Lookup(keys.select(table.home.column).distinct())).fits:
+        untouched = scenes.attach(stored, table.home.column, how="left_anti")
+        stored, replaced = scenes.restrict(stored, table.home.column), never_broadcast(keys)
+    else:
+        replaced = broadcast_if_small(keys, key_bytes)
+    rows = stored.join(replaced, keys.columns, "left_anti").unionByName(rows, allowMissingColumns=True)
+    if untouched is not None:
+        packed = derive(rows, goes_to=table.partition_sql).hint("rebalance", "goes_to").drop("goes_to")
+        rows = packed.unionByName(untouched, allowMissingColumns=True)
+    table.replace(rows, losing, rebalance=untouched is None)
+
+
 def _candidates(table: Table, keys: DataFrame, version: int | None = None) -> DataFrame:
     """The stored rows that can match some keys. Those of other scenes go at the scan, before any shuffle."""
     if not table.home:

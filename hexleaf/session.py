@@ -1,13 +1,19 @@
 """A Spark session tuned for tables whose rows are raster blocks."""
 
+from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
 from hexleaf.config import DEFAULTS, Settings
 
 _PIXELS_PER_BATCH = 2048 * 1024
+_SHORT_SCAN_BYTES = 16 * 2**20
+_SCANS_LOCK = Lock()
+_short_scan_users: Counter[SparkSession] = Counter()
+_short_scan_settings: dict[SparkSession, ExitStack] = {}
 
 
 def build_session(
@@ -52,3 +58,25 @@ def setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator
             spark.conf.unset(name)
         else:
             spark.conf.set(name, earlier)
+
+
+@contextmanager
+def short_scans(spark: SparkSession) -> Iterator[None]:
+    """Read files in small pieces until the block ends, for jobs whose tasks sort or hash all that they read.
+
+    Measurements take twenty times more room in memory than in Parquet. Blocks may overlap in threads, and the last
+    one to end restores the setting.
+    """
+    with _SCANS_LOCK:
+        if not _short_scan_users[spark]:
+            _short_scan_settings[spark] = stack = ExitStack()
+            stack.enter_context(setting(spark, "spark.sql.files.maxPartitionBytes", _SHORT_SCAN_BYTES))
+        _short_scan_users[spark] += 1
+    try:
+        yield
+    finally:
+        with _SCANS_LOCK:
+            _short_scan_users[spark] -= 1
+            if not _short_scan_users[spark]:
+                del _short_scan_users[spark]
+                _short_scan_settings.pop(spark).close()

@@ -11,6 +11,7 @@ Readers see the old version until that file exists. A table has one writer at a
 
 import json
 from collections.abc import Callable, Collection, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 from hexleaf.counters import Counters
 from hexleaf.files import Folder, NumberedFiles
 from hexleaf.functions.expressions import derive, literal
+from hexleaf.session import short_scans
 
 # A row may be megabytes of pixels, so the writer must not wait for a hundred before it looks at its buffers.
 WRITE_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "4"}
@@ -198,7 +200,9 @@ class Table:
         is_stray = f"{self.home.sql} != {place}" if self.home else "false"
         found = Counters(filled=f"collect_set({place})", with_strays=f"collect_set(if({is_stray}, {place}, NULL))")
         rows = found.watch(counters.watch(rows) if counters else rows)
-        rows.write.partitionBy(*levels).options(**WRITE_OPTIONS).parquet(f"{self.path}/{folder}")
+        # The writer sorts a task's rows by partition, and without a shuffle those are all that the task has read.
+        with short_scans(self.spark) if levels and not rebalance else nullcontext():
+            rows.write.partitionBy(*levels).options(**WRITE_OPTIONS).parquet(f"{self.path}/{folder}")
         filled, with_strays = found.read().values()
         written = {value: f"{folder}/{levels[0]}={value}" if levels else folder for value in filled}
         if with_strays:

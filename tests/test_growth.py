@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from hexleaf.jobs import silver
 from hexleaf.operators import joins
 from hexleaf.plans import spatial
+from hexleaf.session import setting, short_scans
+from tests.builders import frame, load, tuples
 from tests.comparison import assert_same_rows
 from tests.execution import executed_plans, shuffled_rows
 
@@ -24,3 +27,26 @@ def test_a_salted_join_copies_only_the_matches_of_busy_keys(spark, how):
     joined = joins.salted_join(heavy, other, ["k"], ["id"], how)
     assert 1000 < shuffled_rows(joined) <= 1000 + 800 + 63
     assert_same_rows(joined, heavy.join(other, "k", how))
+
+
+def test_a_merge_does_not_shuffle_the_scenes_that_it_leaves_alone(spark, lake):
+    first, second = "S2A_T_20250701_0_L2A", "S2B_T_20250701_0_L2A"
+    silver.stage_loads(lake, frame(spark, "measurement_loads", [load(first, 1), load(first, 2), load(second, 1)]))
+    silver.merge_staged(lake)
+    silver.stage_loads(lake, frame(spark, "measurement_loads", [load(first, 2, ndvi=0.25, load_no=2)]))
+    with executed_plans(spark) as plans:
+        silver.merge_staged(lake)
+    (write,) = (plan for plan in plans if "WriteFiles" in plan and "LeftAnti" in plan)
+    assert ") Union" in write and ") Exchange" not in write.partition(") Union")[2]
+    stored = tuples(lake.silver.read(), "scene_id", "cell_idx", "ndvi_mean")
+    assert stored == [(first, 1, 0.5), (first, 2, 0.25), (second, 1, 0.5)]
+
+
+def test_overlapping_short_scans_restore_the_sessions_setting(spark):
+    name, first, second = "spark.sql.files.maxPartitionBytes", short_scans(spark), short_scans(spark)
+    with setting(spark, name, "100m"):
+        first.__enter__()
+        with second:
+            first.__exit__(None, None, None)
+            assert spark.conf.get(name) == str(16 * 2**20)
+        assert spark.conf.get(name) == "100m"
