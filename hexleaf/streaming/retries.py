@@ -11,6 +11,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 # A signal asks for a scene, or with `finished_at` says that its attempt with that `tried_at` was the last one needed.
 SIGNALS = "scene_id string, finished_at bigint"
 
+# The stored state is keyed by shard, so this cannot change for a stream that has run.
+_SHARDS = 1024
+
 
 class Patience(NamedTuple):
     """The second attempt is in the next batch, the third after `first_wait`, and each later wait is twice as long.
@@ -30,26 +33,39 @@ def due_scenes(signals: DataFrame, patience: Patience = Patience()) -> DataFrame
 
     A scene leaves the state when it is finished or has had all its attempts. Asking for it again starts afresh. Timers
     run on the clock and there is no watermark, so no signal is ever too late.
+
+    The state is keyed by a shard of the scenes, whose timer is that of its next scene. A call into Python for every
+    key costs far more than the bookkeeping for a scene does.
     """
 
-    def track(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def track(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         now = state.getCurrentProcessingTimeMs()
-        is_asked, finished_at = False, -1
+        waiting = {scene: entry for scene, *entry in zip(*state.get)} if state.exists else {}
+        finished = {}
         for batch in batches:
-            is_asked |= batch["finished_at"].isna().any()
-            finished_at = max([finished_at, *batch["finished_at"].dropna()])
-        if not (is_asked or state.exists):
-            return
-        asked_at, attempt = (now, 1) if is_asked else state.get
-        is_finished = not is_asked and finished_at >= asked_at
-        if is_finished or attempt >= patience.attempts:
-            state.remove()
+            for scene, finished_at in zip(batch["scene_id"].tolist(), batch["finished_at"].tolist()):
+                if pd.isna(finished_at):
+                    waiting[scene] = (now, 1, -1)
+                else:
+                    finished[scene] = max(finished.get(scene, -1), finished_at)
+        due, kept = [], []
+        for scene, (asked_at, attempt, due_at) in waiting.items():
+            if due_at >= now and scene not in finished:
+                kept.append((scene, asked_at, attempt, due_at))
+            elif attempt == 1 or finished.get(scene, -1) < asked_at:
+                due.append((scene, attempt, now))
+                if attempt < patience.attempts:
+                    kept.append((scene, asked_at, attempt + 1, now + patience.milliseconds_after(attempt)))
+        if kept:
+            state.update(tuple(map(list, zip(*kept))))
+            state.setTimeoutDuration(max(1, min(due_at for *_, due_at in kept) - now))
         else:
-            state.update((asked_at, attempt + 1))
-            state.setTimeoutDuration(patience.milliseconds_after(attempt))
-        if not is_finished:
-            yield pd.DataFrame({"scene_id": key, "attempt": attempt, "tried_at": now})
-
-    due, kept = "scene_id string, attempt int, tried_at bigint", "asked_at bigint, next_attempt int"
-    scenes = signals.where("scene_id IS NOT NULL").groupBy("scene_id")
-    return scenes.applyInPandasWithState(track, due, kept, "update", GroupStateTimeout.ProcessingTimeTimeout)
+            state.remove()
+        if due:
+            yield pd.DataFrame(due, columns=["scene_id", "attempt", "tried_at"])
+
+    attempts = "scene_id string, attempt int, tried_at bigint"
+    entries = "scene_id array<string>, asked_at array<bigint>, next_attempt array<int>, due_at array<bigint>"
+    scenes = signals.where("scene_id IS NOT NULL").selectExpr("*", f"pmod(xxhash64(scene_id), {_SHARDS}) AS shard")
+    timeout = GroupStateTimeout.ProcessingTimeTimeout
+    return scenes.groupBy("shard").applyInPandasWithState(track, attempts, entries, "update", timeout)

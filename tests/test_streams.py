@@ -149,3 +149,14 @@ def test_state_and_attempts_stay_bounded_and_a_late_signal_starts_afresh(signal)
         due, kept = signal(patience, (f"s{batch}",))
         assert due == [(f"s{n}", batch - n + 1) for n in range(max(batch - 2, 0), batch + 1)] and kept <= 2
     assert signal(patience, ("s0",)) == ([("s0", 1), ("s2", 3), ("s3", 2)], 2)
+
+
+def test_many_scenes_share_their_keys_of_state_and_each_keeps_its_own_timer(signal):
+    patience, scenes = retries.Patience(), [f"s{n:04d}" for n in range(3000)]
+    due, kept = signal(patience, *((scene,) for scene in scenes))
+    assert due == [(scene, 1) for scene in scenes] and kept <= 1024
+    due, _ = signal(patience, *((scene, 2**50) for scene in scenes[::2]))
+    assert due == [(scene, 2) for scene in scenes[1::2]]
+    due, _ = signal(patience, *((scene,) for scene in scenes[:1000]))
+    assert due == [(scene, 1) for scene in scenes[:1000]]
+    assert signal(patience, ("unknown", 0))[0] == [(scene, 2) for scene in scenes[:1000]]
