@@ -49,3 +49,8 @@ def scene_month(scene_id: str, separator: str = "") -> str:
 def scene_tile(scene_id: str) -> str:
     """The tile written in a scene id, or else the whole id. It only places rows; the manifest has the true tile."""
     return f"coalesce(nullif(split_part({scene_id}, '_', 2), ''), {scene_id})"
+
+
+def scene_order(scene_id: str) -> str:
+    """A scene id from its date on. It only places rows, so that those of one month lie together."""
+    return f"substring_index({scene_id}, '_', -3)"

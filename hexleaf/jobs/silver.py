@@ -8,13 +8,14 @@ from hexleaf.jobs.lake import Lake
 from hexleaf.jobs.merging import Merge, merge_into
 from hexleaf.operators.blocks import Rasters, sound_blocks
 from hexleaf.operators.catalog import ALL_SCENES, Selection
+from hexleaf.operators.joins import tasks_to_hold
 from hexleaf.operators.silver import MEASUREMENT_KEY, SILVER_COLUMNS, silver_as_of
 from hexleaf.operators.zonal import measure_scenes, scenes_on_hand, work_list
 
 
 def adopt_loads(lake: Lake, loads: DataFrame) -> DataFrame:
     """Start silver from a history of measurement loads. Each row keeps its `load_no`."""
-    return lake.silver.replace(silver_as_of(loads))
+    return lake.silver.replace(silver_as_of(loads), rebalance=tasks_to_hold(loads) == 1)
 
 
 def stage_loads(lake: Lake, loads: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from hexleaf.counters import Counters
 from hexleaf.scratch import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.hexleaf.broadcastLimitBytes"
+ROWS_PER_TASK_SETTING = "spark.hexleaf.rowsPerTask"
 _DEFAULT_BROADCAST_LIMIT = 128 * 2**20
+_DEFAULT_ROWS_PER_TASK = 500_000
 _BYTES_PER_FIELD = 24
 _SALTS = 64
 _SALTED_KEYS = 1000
@@ -22,6 +24,20 @@ def task_count(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def rows_per_task(rows: DataFrame) -> int:
+    """How many measurements a task is given to sort or hash."""
+    return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+
+
+def tasks_to_hold(rows: DataFrame) -> int:
+    """How many tasks it takes to hold these rows in memory: one, or else at least one per core.
+
+    The rows are counted, which is cheap if they are stored. The size of their files says too little.
+    """
+    needed = -(-rows.select().count() // rows_per_task(rows))
+    return 1 if needed <= 1 else max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal small rows out to all tasks before each is expanded into much more work.
 

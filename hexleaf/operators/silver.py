@@ -1,10 +1,13 @@
 """The silver table, with one row per scene and cell, and the history of loads that feeds it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hexleaf.functions.expressions import derive, named
+from hexleaf.functions.keys import scene_order
 from hexleaf.functions.numbers import rounded_percent
 from hexleaf.functions.times import year_month
+from hexleaf.operators.joins import tasks_to_hold
 from hexleaf.operators.ordering import latest
 
 SILVER_COLUMNS = """scene_id string, cell_idx bigint, tile string, observed_on date, ndvi_mean double, ndvi_std double,
@@ -28,9 +31,19 @@ def with_shares(measurements: DataFrame) -> DataFrame:
 
 
 def silver_as_of(loads: DataFrame, version: int | None = None) -> DataFrame:
-    """Silver after the given load, by default the newest, with the `load_no` that each row came from."""
-    known = loads if version is None else loads.where(f"load_no <= {version:d}")
-    rows = with_shares(latest(known.drop("loaded_at"), MEASUREMENT_KEY, "load_no"))
+    """Silver after the given load, by default the newest, with the `load_no` that each row came from.
+
+    Few rows are superseded within one file, so dropping them before the shuffle means holding nearly all that a task
+    reads. Loads too many for one task are therefore first cut into ranges of a bounded size. These follow the scenes'
+    dates, so that the result can be stored by month without another shuffle.
+    """
+    known = (loads if version is None else loads.where(f"load_no <= {version:d}")).drop("loaded_at")
+    key = MEASUREMENT_KEY
+    if (tasks := tasks_to_hold(known)) > 1:
+        order = scene_order("scene_id")
+        known = derive(known.repartitionByRange(tasks, F.expr(order), *key), scene_order=order)
+        key = ["scene_order", *key]
+    rows = with_shares(latest(known, key, "load_no").drop("scene_order"))
     return rows.selectExpr("* EXCEPT (load_no)", "load_no")
 
 

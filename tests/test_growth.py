@@ -6,8 +6,10 @@ import pytest
 
 from hexleaf.jobs import silver
 from hexleaf.operators import joins
+from hexleaf.operators.silver import silver_as_of
 from hexleaf.plans import spatial
 from hexleaf.session import setting, short_scans
+from hexleaf.sources.inputs import Inputs
 from tests.builders import frame, load, tuples
 from tests.comparison import assert_same_rows
 from tests.execution import executed_plans, shuffled_rows
@@ -50,3 +52,13 @@ def test_overlapping_short_scans_restore_the_sessions_setting(spark):
             first.__exit__(None, None, None)
             assert spark.conf.get(name) == str(16 * 2**20)
         assert spark.conf.get(name) == "100m"
+
+
+def test_many_loads_are_stored_with_one_shuffle_into_tasks_of_a_bounded_size(spark, lake, odd_data_dir):
+    loads = Inputs(spark, odd_data_dir).read("measurement_loads")
+    with setting(spark, joins.ROWS_PER_TASK_SETTING, loads.count() // 20), executed_plans(spark) as plans:
+        stored = silver.adopt_loads(lake, loads)
+    (plan,) = (plan for plan in plans if "WindowGroupLimit" in plan)
+    before_shuffle, after_shuffle = plan.split(") Exchange")
+    assert ") Sort" not in before_shuffle and int(re.search(r"(\d+)\), REPARTITION_BY_NUM", after_shuffle)[1]) >= 20
+    assert_same_rows(stored, silver_as_of(loads))
