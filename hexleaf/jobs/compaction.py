@@ -4,16 +4,21 @@ import math
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hexleaf.functions.expressions import derive, named
+from hexleaf.functions.expressions import array_of, derive, named
 from hexleaf.operators.commit_log import files_to_read
-from hexleaf.operators.joins import spread
+from hexleaf.operators.joins import rows_per_task
 from hexleaf.operators.silver import MONTH
 from hexleaf.scratch import checkpointed
+from hexleaf.session import short_scans
 from hexleaf.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# One task sorts a whole file, and may hold this many times the usual rows to keep files large.
+_TASK_LOADS_PER_FILE = 4
+
 
 def data_files(stored: DataFrame) -> DataFrame:
     """The files behind stored measurements: month, size, rows, range of cells and a checksum of the rows."""
@@ -33,12 +38,16 @@ def compact(
 ) -> DataFrame:
     """Rewrite these months, or all, as files of about the target size with separate ranges of cells.
 
+    A file stays smaller where its rows compress so well that a task could not sort that many in memory.
     The new files take over only after their rows are shown to be those of the old ones. Returns a report by month.
     """
     stored = table.read(months)
     before = checkpointed(_months(data_files(stored)))
     sizes = before.collect()
-    wanted_files = {month.year_month: math.ceil(month.bytes / target_file_bytes) for month in sizes}
+    file_rows = _TASK_LOADS_PER_FILE * rows_per_task(stored)
+    wanted_files = {
+        month.year_month: math.ceil(max(month.bytes / target_file_bytes, month.n_rows / file_rows)) for month in sizes
+    }
     new_files = None
 
     def verify(written: DataFrame) -> None:
@@ -63,7 +72,8 @@ def compact_and_count(table: Table, cells: DataFrame, target_file_bytes: int = T
     def counted(state: str) -> DataFrame:
         files = table.read().groupBy("cell_idx", *named(month=MONTH, file="xxhash64(_metadata.file_path)")).count()
         figures = {f"rows_{state}": "sum(count)", f"files_{state}": "count(*)", "n_months": "count(DISTINCT month)"}
-        return checkpointed(files.groupBy("cell_idx").agg(*named(**figures)))
+        with short_scans(table.spark):
+            return checkpointed(files.groupBy("cell_idx").agg(*named(**figures)))
 
     before = counted("before").drop("n_months")
     compact(table, target_file_bytes)
@@ -72,9 +82,11 @@ def compact_and_count(table: Table, cells: DataFrame, target_file_bytes: int = T
 
 
 def _clustered(table: Table, wanted_files: dict[str, int]) -> DataFrame:
-    """A month that fits in one file goes to one task; the others are cut into ranges of cells."""
+    """A month that fits in one file gets a task of its own; the others are cut into ranges of cells."""
     large = {month: count for month, count in wanted_files.items() if count > 1}
-    rows = spread(derive(table.read(wanted_files.keys() - large), year_month=MONTH), "year_month")
+    small = sorted(wanted_files.keys() - large)
+    task = F.expr(f"int(array_position({array_of(small)}, year_month))" if small else "0")
+    rows = derive(table.read(small), year_month=MONTH).repartitionById(max(1, len(small)), task)
     if large:
         to_cut = derive(table.read(large), year_month=MONTH)
         rows = rows.union(to_cut.repartitionByRange(sum(large.values()), "year_month", "cell_idx"))
@@ -92,7 +104,8 @@ def _contents(months: list) -> set[tuple]:
 
 def _report(compacted: DataFrame, before: DataFrame, files: DataFrame) -> DataFrame:
     cells = compacted.groupBy(*named(year_month=MONTH), "cell_idx").agg(*named(valid_pixels="sum(valid_count)"))
-    cells = checkpointed(cells)
+    with short_scans(cells.sparkSession):
+        cells = checkpointed(cells)
     lookups = files_to_read(files, cells, table_key="year_month").join(cells, ["year_month", "cell_idx"])
     figures = {"n_cells": "count(*)", "valid_pixels": "sum(valid_pixels)", "max_files_per_cell": "max(n_to_read)"}
     months = lookups.groupBy("year_month").agg(*named(**figures))

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from hexleaf.jobs import silver
+from hexleaf.jobs import compaction, silver
 from hexleaf.operators import joins
 from hexleaf.operators.silver import silver_as_of
 from hexleaf.plans import spatial
@@ -62,3 +62,12 @@ def test_many_loads_are_stored_with_one_shuffle_into_tasks_of_a_bounded_size(spa
     before_shuffle, after_shuffle = plan.split(") Exchange")
     assert ") Sort" not in before_shuffle and int(re.search(r"(\d+)\), REPARTITION_BY_NUM", after_shuffle)[1]) >= 20
     assert_same_rows(stored, silver_as_of(loads))
+
+
+def test_a_month_of_more_rows_than_a_task_can_sort_is_compacted_in_ranges_of_cells(spark, lake):
+    loads = [load(f"S2A_T_20250701_{n}_L2A", cell_idx) for n in range(3) for cell_idx in range(40)]
+    cells = silver.adopt_loads(lake, frame(spark, "measurement_loads", loads)).select("cell_idx").distinct()
+    with setting(spark, joins.ROWS_PER_TASK_SETTING, 10):
+        counts = compaction.compact_and_count(lake.silver, cells)
+    assert tuples(counts, "rows_before", "rows_after", "files_after") == [(3, 3, 1)] * 40
+    assert len(lake.silver.read().inputFiles()) == 3
