@@ -16,6 +16,7 @@ SILVER_COLUMNS = """scene_id string, cell_idx bigint, tile string, observed_on d
 BOOKKEEPING = ("year_month", "load_no")
 COUNTS = ("pixel_count", "observed_count", "valid_count")
 MEASUREMENT_KEY = ["scene_id", "cell_idx"]
+LANE_KEY = ["lane", *MEASUREMENT_KEY]
 MONTH = year_month("observed_on")
 
 
@@ -30,6 +31,14 @@ def with_shares(measurements: DataFrame) -> DataFrame:
     )
 
 
+def in_lanes(measurements: DataFrame, tasks: int) -> DataFrame:
+    """Deal measurements out by a `lane`, to be grouped or joined by `LANE_KEY` without another shuffle.
+
+    A scene's cells with close ids share a lane, because rows that stay together compress far better.
+    """
+    return derive(measurements, lane="hash(scene_id, shiftright(cell_idx, 8))").repartition(tasks, "lane")
+
+
 def silver_as_of(loads: DataFrame, version: int | None = None) -> DataFrame:
     """Silver after the given load, by default the newest, with the `load_no` that each row came from.
 

@@ -8,8 +8,9 @@ from hexleaf.functions.keys import satellite
 from hexleaf.functions.numbers import percent
 from hexleaf.functions.times import days_of, in_growing_season, in_summer_window, season, within, year_month
 from hexleaf.operators.catalog import CAPTURE_DAY, HREFS
+from hexleaf.operators.joins import tasks_to_hold
 from hexleaf.operators.ordering import latest
-from hexleaf.operators.silver import BOOKKEEPING, COUNTS, MEASUREMENT_KEY, with_shares
+from hexleaf.operators.silver import BOOKKEEPING, COUNTS, LANE_KEY, MEASUREMENT_KEY, in_lanes, with_shares
 
 _SIDES = ("before", "after")
 
@@ -90,10 +91,14 @@ def clear_observations_of_loads(loads: DataFrame, settings: Settings = DEFAULTS)
     """`clear_observations` of the fact that these loads make, without the tile.
 
     Rows are judged before the current ones are picked, so their three counts need not be shuffled. A row that fails
-    loses its date but stays until then, because it still supersedes the rows before it.
+    loses its date but stays until then, because it still supersedes the rows before it. Loads too many for one task
+    are dealt out first, so that no task hashes all that it reads.
     """
     judged = derive(with_shares(loads), observed_on=f"if({is_clear(settings)}, observed_on, NULL)")
-    current = latest(judged.drop("tile", "year_month", "loaded_at"), MEASUREMENT_KEY, "load_no")
+    judged, key = judged.drop("tile", "year_month", "loaded_at"), MEASUREMENT_KEY
+    if (tasks := tasks_to_hold(loads)) > 1:
+        judged, key = in_lanes(judged, tasks), LANE_KEY
+    current = latest(judged, key, "load_no").drop("lane")
     return with_calendar(current.where("observed_on IS NOT NULL").drop("load_no"), settings)
 
 

@@ -7,11 +7,11 @@ import pytest
 from hexleaf.jobs import compaction, silver
 from hexleaf.operators import joins
 from hexleaf.operators.silver import silver_as_of
-from hexleaf.plans import spatial
+from hexleaf.plans import spatial, statements, warehouse
 from hexleaf.session import setting, short_scans
 from hexleaf.sources.inputs import Inputs
 from tests.builders import frame, load, tuples
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tests.execution import executed_plans, shuffled_rows
 
 
@@ -71,3 +71,13 @@ def test_a_month_of_more_rows_than_a_task_can_sort_is_compacted_in_ranges_of_cel
         counts = compaction.compact_and_count(lake.silver, cells)
     assert tuples(counts, "rows_before", "rows_after", "files_after") == [(3, 3, 1)] * 40
     assert len(lake.silver.read().inputFiles()) == 3
+
+
+def test_many_loads_are_dealt_out_before_their_current_rows_are_hashed(spark, odd_data_dir):
+    rows = Inputs(spark, odd_data_dir).read("measurement_loads").count()
+    with setting(spark, joins.ROWS_PER_TASK_SETTING, rows // 20), executed_plans(spark) as plans:
+        found = warehouse.top_losses(spark, odd_data_dir)
+    (plan,) = (plan for plan in plans if "max_by" in plan)
+    before_shuffle, after_shuffle, *_ = plan.split(") Exchange")
+    assert "Aggregate" not in before_shuffle and int(re.search(r"(\d+)\), REPARTITION_BY_NUM", after_shuffle)[1]) >= 20
+    assert_same_rows(found, run_sql(statements.load()["top_losses"], odd_data_dir))
