@@ -81,12 +81,17 @@ def refresh_fact(lake: Lake) -> None:
 
 
 def update_fact(
-    lake: Lake, silver: DataFrame | None = None, full_refresh: bool = False, cutoff: date | None = None
+    lake: Lake,
+    silver: DataFrame | None = None,
+    full_refresh: bool = False,
+    cutoff: date | None = None,
+    rebalance: bool = True,
 ) -> DataFrame:
     """Bring the fact up to date from silver rows, by default the lake's own, and return it.
 
     An incremental update only upserts rows from the cutoff onwards. So it misses older rows that came late or
     were reprocessed, and keeps a row that has lost its last valid pixel. A full refresh or `refresh_fact` mends both.
+    A full refresh from given rows needs no `rebalance` if they already lie together by month.
     """
     fact = lake.model("fact_measurement")
     cutoff = None if full_refresh or not fact.exists() else cutoff or lookback_cutoff(lake)
@@ -95,7 +100,7 @@ def update_fact(
         fact.replace(star.fact_measurement(lake.silver.read()), rebalance=False)
         lake.fact_backlog.clear(_fact_rules(lake))
     elif cutoff is None:
-        fact.replace(star.fact_measurement(silver))
+        fact.replace(star.fact_measurement(silver), rebalance=rebalance)
     elif silver is None:
         recent = lake.silver.read([month for month in lake.silver.version().folders if month >= f"{cutoff:%Y-%m}"])
         _merge_fact(lake, star.fact_measurement(recent.where(f"observed_on >= {literal(cutoff)}")))

@@ -13,8 +13,8 @@ from hexleaf.functions.expressions import derive, literal, named, one_of
 from hexleaf.functions.numbers import settled
 from hexleaf.functions.times import within
 from hexleaf.operators import tallies
-from hexleaf.operators.joins import Lookup, salted_join
-from hexleaf.operators.silver import MEASUREMENT_KEY
+from hexleaf.operators.joins import Lookup, salted_join, tasks_to_hold
+from hexleaf.operators.silver import LANE_KEY, MEASUREMENT_KEY, in_lanes
 
 Models = Mapping[str, DataFrame]
 
@@ -160,12 +160,19 @@ def broken_rows(fact: DataFrame, cells: DataFrame, manifest: DataFrame, settings
 
 
 def fact_drift(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
-    """The keys at which a stored fact differs from a full refresh, as 'missing', 'stale' or 'obsolete'."""
+    """The keys at which a stored fact differs from a full refresh, as 'missing', 'stale' or 'obsolete'.
+
+    Both are counted to size the comparison, so pass stored rows.
+    """
     content = f"struct({', '.join(name for name in refreshed.columns if name not in MEASUREMENT_KEY)})"
-    have = stored.selectExpr(*MEASUREMENT_KEY, f"{content} AS have")
-    want = refreshed.selectExpr(*MEASUREMENT_KEY, f"{content} AS want")
+    both = derive(stored.select(refreshed.columns), is_stored="true").union(derive(refreshed, is_stored="false"))
+    sides = named(
+        haves=f"collect_list(if(is_stored, {content}, NULL))", wants=f"collect_list(if(is_stored, NULL, {content}))"
+    )
+    keys = in_lanes(both, tasks_to_hold(both)).groupBy(*LANE_KEY).agg(*sides)
     return (
-        have.join(want, MEASUREMENT_KEY, "full")
+        keys.selectExpr("*", "explode_outer(haves) AS have")
+        .selectExpr("*", "explode_outer(wants) AS want")
         .where("have IS DISTINCT FROM want")
         .selectExpr(
             *MEASUREMENT_KEY,

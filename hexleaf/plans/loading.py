@@ -14,6 +14,7 @@ from hexleaf.jobs.lake import Lake
 from hexleaf.operators.catalog import ALL_SCENES, Selection
 from hexleaf.operators.change import land_report
 from hexleaf.operators.inspection import pixel_totals
+from hexleaf.operators.joins import tasks_to_hold
 from hexleaf.operators.silver import cell_totals, current_silver
 from hexleaf.plans.views import Views
 from hexleaf.sources.inputs import Inputs
@@ -128,6 +129,11 @@ def fact_incremental(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, base_load: int = BASE_LOAD
 ) -> DataFrame:
     """Store the fact as of `base_load`, update it from today's silver with the lookback, and return it."""
-    views, lake = Views(spark, data_dir, settings), Lake.scratch(spark, settings)
-    warehouse.update_fact(lake, current_silver(views.loads.where(f"load_no <= {base_load:d}")), full_refresh=True)
+    return updated_fact(Lake.scratch(spark, settings), Views(spark, data_dir, settings), base_load)
+
+
+def updated_fact(lake: Lake, views: Views, base_load: int = BASE_LOAD) -> DataFrame:
+    """The steps of `fact_incremental`, for a caller that goes on using the same silver."""
+    earlier = views.loads.where(f"load_no <= {base_load:d}")
+    warehouse.update_fact(lake, current_silver(earlier), full_refresh=True, rebalance=tasks_to_hold(earlier) == 1)
     return warehouse.update_fact(lake, views.silver)

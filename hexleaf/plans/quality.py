@@ -11,6 +11,7 @@ from hexleaf.operators.blocks import BLOCK_KEY
 from hexleaf.plans import loading
 from hexleaf.plans.views import Views
 from hexleaf.plans.warehouse import new_warehouse
+from hexleaf.scratch import staged
 
 _DELIVERY_KEYS = {
     "catalog_items": ["scene_id"],
@@ -33,8 +34,9 @@ def fact_violations(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def fact_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows that the incremental update of the fact gets wrong, which tells when a full refresh is due."""
-    updated = loading.fact_incremental(spark, data_dir, settings)
-    return quality.fact_drift(updated, Views(spark, data_dir, settings).fact)
+    views = Views(spark, data_dir, settings)
+    views.silver = staged(views.silver)
+    return quality.fact_drift(loading.updated_fact(Lake.scratch(spark, settings), views), views.fact)
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

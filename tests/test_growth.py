@@ -7,7 +7,7 @@ import pytest
 from hexleaf.jobs import compaction, silver
 from hexleaf.operators import joins
 from hexleaf.operators.silver import silver_as_of
-from hexleaf.plans import spatial, statements, warehouse
+from hexleaf.plans import quality, spatial, statements, warehouse
 from hexleaf.session import setting, short_scans
 from hexleaf.sources.inputs import Inputs
 from tests.builders import frame, load, tuples
@@ -81,3 +81,14 @@ def test_many_loads_are_dealt_out_before_their_current_rows_are_hashed(spark, od
     before_shuffle, after_shuffle, *_ = plan.split(") Exchange")
     assert "Aggregate" not in before_shuffle and int(re.search(r"(\d+)\), REPARTITION_BY_NUM", after_shuffle)[1]) >= 20
     assert_same_rows(found, run_sql(statements.load()["top_losses"], odd_data_dir))
+
+
+def test_drift_is_found_with_one_shuffle_into_tasks_of_a_bounded_size(spark, odd_data_dir):
+    rows = warehouse.fact_measurement(spark, odd_data_dir).count()
+    with setting(spark, joins.ROWS_PER_TASK_SETTING, rows // 10):
+        drift = quality.fact_drift(spark, odd_data_dir)
+    with executed_plans(spark) as plans:
+        found = drift.toArrow()
+    _, after_shuffle = plans[-1].split(") Exchange")
+    assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", after_shuffle)[1]) >= 10
+    assert_same_rows(found, run_sql(statements.load()["fact_drift"], odd_data_dir))
