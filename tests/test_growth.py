@@ -7,7 +7,7 @@ import pytest
 from hexleaf.jobs import compaction, silver
 from hexleaf.operators import joins
 from hexleaf.operators.silver import silver_as_of
-from hexleaf.plans import quality, spatial, statements, warehouse
+from hexleaf.plans import QUERIES, quality, spatial, statements, warehouse
 from hexleaf.session import setting, short_scans
 from hexleaf.sources.inputs import Inputs
 from tests.builders import frame, load, tuples
@@ -39,7 +39,7 @@ def test_a_merge_does_not_shuffle_the_scenes_that_it_leaves_alone(spark, lake):
     with executed_plans(spark) as plans:
         silver.merge_staged(lake)
     (write,) = (plan for plan in plans if "WriteFiles" in plan and "LeftAnti" in plan)
-    assert ") Union" in write and ") Exchange" not in write.partition(") Union")[2]
+    assert ") Union" in write and ") Exchange" not in write.rpartition(") Union")[2]
     stored = tuples(lake.silver.read(), "scene_id", "cell_idx", "ndvi_mean")
     assert stored == [(first, 1, 0.5), (first, 2, 0.25), (second, 1, 0.5)]
 
@@ -92,3 +92,17 @@ def test_drift_is_found_with_one_shuffle_into_tasks_of_a_bounded_size(spark, odd
     _, after_shuffle = plans[-1].split(") Exchange")
     assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", after_shuffle)[1]) >= 10
     assert_same_rows(found, run_sql(statements.load()["fact_drift"], odd_data_dir))
+
+
+STORING_LOADS = [
+    "changed_rows_refresh",
+]
+
+
+@pytest.mark.parametrize("name", STORING_LOADS)
+def test_a_query_that_stores_many_loads_cuts_them_into_ranges_and_equals_its_sql(spark, odd_data_dir, name):
+    rows = Inputs(spark, odd_data_dir).read("measurement_loads").count()
+    with setting(spark, joins.ROWS_PER_TASK_SETTING, rows // 8), executed_plans(spark) as plans:
+        found = QUERIES[name](spark, odd_data_dir)
+    assert any("rangepartitioning(substring_index(scene_id" in plan for plan in plans)
+    assert_same_rows(found, run_sql(statements.load()[name], odd_data_dir))
