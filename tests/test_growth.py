@@ -106,3 +106,10 @@ def test_a_query_that_stores_many_loads_cuts_them_into_ranges_and_equals_its_sql
         found = QUERIES[name](spark, odd_data_dir)
     assert any("rangepartitioning(substring_index(scene_id" in plan for plan in plans)
     assert_same_rows(found, run_sql(statements.load()[name], odd_data_dir))
+
+
+def test_months_that_fit_in_one_file_are_compacted_by_a_task_each(spark, lake):
+    loads = [load(f"S2A_T_2025{month:02d}01_0_L2A", 1, f"2025-{month:02d}-01") for month in range(1, 13)]
+    silver.adopt_loads(lake, frame(spark, "measurement_loads", loads))
+    assert tuples(compaction.compact(lake.silver), "files_after", "max_files_per_cell") == [(1, 1)] * 12
+    assert len({re.search(r"/part-(\d+)", path)[1] for path in lake.silver.read().inputFiles()}) == 12
