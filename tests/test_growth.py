@@ -113,3 +113,17 @@ def test_months_that_fit_in_one_file_are_compacted_by_a_task_each(spark, lake):
     silver.adopt_loads(lake, frame(spark, "measurement_loads", loads))
     assert tuples(compaction.compact(lake.silver), "files_after", "max_files_per_cell") == [(1, 1)] * 12
     assert len({re.search(r"/part-(\d+)", path)[1] for path in lake.silver.read().inputFiles()}) == 12
+
+
+READING_OBSERVATIONS = [
+    "cell_year_composite",
+]
+
+
+@pytest.mark.parametrize("name", READING_OBSERVATIONS)
+def test_a_query_on_many_observations_deals_them_out_and_gives_the_same_rows(spark, odd_data_dir, name):
+    rows = Inputs(spark, odd_data_dir).read("measurement_loads").count()
+    with setting(spark, joins.ROWS_PER_TASK_SETTING, rows // 8), executed_plans(spark) as plans:
+        found = QUERIES[name](spark, odd_data_dir)
+    assert any("hashpartitioning(lane" in plan for plan in plans)
+    assert_same_rows(found, QUERIES[name](spark, odd_data_dir))
