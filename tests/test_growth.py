@@ -117,6 +117,7 @@ def test_months_that_fit_in_one_file_are_compacted_by_a_task_each(spark, lake):
 
 READING_OBSERVATIONS = [
     "cell_year_composite",
+    "conversion_distance",
 ]
 
 
