@@ -10,9 +10,10 @@ from hexleaf.operators.silver import silver_as_of
 from hexleaf.plans import QUERIES, quality, spatial, statements, warehouse
 from hexleaf.session import setting, short_scans
 from hexleaf.sources.inputs import Inputs
-from tests.builders import frame, load, tuples
+from tests.builders import at, deliver, frame, load, tuples
 from tests.comparison import assert_same_rows, run_sql
 from tests.execution import executed_plans, shuffled_rows
+from tests.odd_tables import odd_tables
 
 
 def test_a_new_grid_broadcasts_nothing_that_has_a_row_per_cell_or_block(spark, odd_data_dir):
@@ -115,16 +116,28 @@ def test_months_that_fit_in_one_file_are_compacted_by_a_task_each(spark, lake):
     assert len({re.search(r"/part-(\d+)", path)[1] for path in lake.silver.read().inputFiles()}) == 12
 
 
+@pytest.fixture(scope="module")
+def checked_data_dir(spark, tmp_path_factory) -> str:
+    """The odd tables, with made-up spot checks of all cells and one area around them."""
+    tables, verdicts = odd_tables(), ("stable", "conversion")
+    cells = enumerate(row["cell_idx"] for row in tables["grid_cells"])
+    checks = [(n, cell_idx, at("2026-09-01"), verdicts[n % 2], None) for n, cell_idx in cells]
+    ring = [{"lon": lon, "lat": lat} for lon, lat in ((-80.0, 43.5), (-79.0, 43.5), (-79.0, 44.5), (-80.0, 44.5))]
+    areas = [(1, "T", "district", "around", [*ring, ring[0]])]
+    return deliver(tmp_path_factory.mktemp("checked"), **tables, spot_checks=checks, area_polygons=areas)
+
+
 READING_OBSERVATIONS = [
     "cell_year_composite",
     "conversion_distance",
+    "label_confusion",
 ]
 
 
 @pytest.mark.parametrize("name", READING_OBSERVATIONS)
-def test_a_query_on_many_observations_deals_them_out_and_gives_the_same_rows(spark, odd_data_dir, name):
-    rows = Inputs(spark, odd_data_dir).read("measurement_loads").count()
+def test_a_query_on_many_observations_deals_them_out_and_gives_the_same_rows(spark, checked_data_dir, name):
+    rows = Inputs(spark, checked_data_dir).read("measurement_loads").count()
     with setting(spark, joins.ROWS_PER_TASK_SETTING, rows // 8), executed_plans(spark) as plans:
-        found = QUERIES[name](spark, odd_data_dir)
+        found = QUERIES[name](spark, checked_data_dir)
     assert any("hashpartitioning(lane" in plan for plan in plans)
-    assert_same_rows(found, QUERIES[name](spark, odd_data_dir))
+    assert_same_rows(found, QUERIES[name](spark, checked_data_dir))
