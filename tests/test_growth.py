@@ -131,6 +131,7 @@ READING_OBSERVATIONS = [
     "cell_year_composite",
     "conversion_distance",
     "label_confusion",
+    "change_classifier",
 ]
 
 
