@@ -132,6 +132,7 @@ READING_OBSERVATIONS = [
     "conversion_distance",
     "label_confusion",
     "change_classifier",
+    "loss_onset",
 ]
 
 
