@@ -133,6 +133,7 @@ READING_OBSERVATIONS = [
     "label_confusion",
     "change_classifier",
     "loss_onset",
+    "loss_patches",
 ]
 
 
