@@ -134,6 +134,7 @@ READING_OBSERVATIONS = [
     "change_classifier",
     "loss_onset",
     "loss_patches",
+    "threshold_calibration",
 ]
 
 
