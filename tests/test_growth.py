@@ -136,6 +136,7 @@ READING_OBSERVATIONS = [
     "loss_patches",
     "threshold_calibration",
     "vegetation_change",
+    "change_summary",
 ]
 
 
