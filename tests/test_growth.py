@@ -97,6 +97,7 @@ def test_drift_is_found_with_one_shuffle_into_tasks_of_a_bounded_size(spark, odd
 
 STORING_LOADS = [
     "changed_rows_refresh",
+    "silver_merge",
 ]
 
 
