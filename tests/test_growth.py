@@ -138,6 +138,7 @@ READING_OBSERVATIONS = [
     "threshold_calibration",
     "vegetation_change",
     "change_summary",
+    "area_loss_report",
 ]
 
 
