@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from hexleaf.functions.expressions import array_of, derive, named
 from hexleaf.operators.commit_log import files_to_read
-from hexleaf.operators.joins import rows_per_task
+from hexleaf.operators.joins import bounded_tasks, rows_per_task
 from hexleaf.operators.silver import MONTH
-from hexleaf.scratch import checkpointed
+from hexleaf.scratch import checkpointed, staging
 from hexleaf.session import short_scans
 from hexleaf.sources.tables import Table
 
@@ -103,12 +103,16 @@ def _contents(months: list) -> set[tuple]:
 
 
 def _report(compacted: DataFrame, before: DataFrame, files: DataFrame) -> DataFrame:
-    cells = compacted.groupBy(*named(year_month=MONTH), "cell_idx").agg(*named(valid_pixels="sum(valid_count)"))
-    with short_scans(cells.sparkSession):
-        cells = checkpointed(cells)
-    lookups = files_to_read(files, cells, table_key="year_month").join(cells, ["year_month", "cell_idx"])
-    figures = {"n_cells": "count(*)", "valid_pixels": "sum(valid_pixels)", "max_files_per_cell": "max(n_to_read)"}
-    months = lookups.groupBy("year_month").agg(*named(**figures))
+    cells = compacted.where("cell_idx IS NOT NULL").groupBy(*named(year_month=MONTH), "cell_idx")
+    cells = cells.agg(*named(valid_pixels="sum(valid_count)"))
+    with staging(cells.sparkSession) as stage:
+        with bounded_tasks(compacted):
+            cells = stage(cells)
+        with bounded_tasks(cells):
+            totals = cells.groupBy("year_month").agg(*named(n_cells="count(*)", valid_pixels="sum(valid_pixels)"))
+            lookups = files_to_read(files, cells, table_key="year_month").groupBy("year_month")
+            months = checkpointed(totals.join(lookups.agg(*named(max_files_per_cell="max(n_to_read)")), "year_month"))
+    figures = months.columns[1:]
     earlier = before.selectExpr("year_month", "files AS files_before", "bytes AS bytes_before")
     return (
         months.join(earlier, "year_month")

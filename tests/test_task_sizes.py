@@ -85,3 +85,11 @@ def test_a_query_sizes_its_shuffles_by_its_rows_and_keeps_its_result(spark, clea
     statement = statements.load().get(name)
     assert found.num_rows
     assert_same_rows(found, run_sql(statement, clearing_dir) if statement else QUERIES[name](spark, clearing_dir))
+
+
+def test_a_compaction_sizes_the_shuffles_of_its_report_by_the_cells(spark, lake, clearing_dir):
+    silver.adopt_loads(lake, Inputs(spark, clearing_dir).read("measurement_loads"))
+    with crowded_plans(spark) as plans:
+        report = tuples(compaction.compact(lake.silver), "n_rows", "n_cells", "valid_pixels", "max_files_per_cell")
+    assert fewest_pieces(plans, "year_month bucket") > SESSION_TASKS
+    assert report == [(36, 9, 720, 1)] * 2
