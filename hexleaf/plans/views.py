@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hexleaf.config import Settings
 from hexleaf.operators import catalog, change, commit_log, grid, runs, series, silver, star
 from hexleaf.operators.blocks import BandBlocks, sound_blocks
+from hexleaf.operators.joins import bounded_tasks
 from hexleaf.sources.inputs import Inputs
 
 
@@ -86,7 +87,8 @@ class Views:
 
     @cached_property
     def composite(self) -> DataFrame:
-        return change.cell_year_composite(self.observations, self.regions)
+        with bounded_tasks(self.loads):
+            return change.cell_year_composite(self.observations, self.regions)
 
     @cached_property
     def changes(self) -> DataFrame:

@@ -22,6 +22,7 @@ SIZES = (PARTITIONS, "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.ad
 # The keys of each query's largest shuffles.
 SHUFFLES = {
     "changed_rows_refresh": ["scene_id cell_idx", "cell_idx year"],
+    "cell_year_composite": ["cell_idx year"],
 }
 
 
