@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from hexleaf.config import DEFAULTS, Settings
 from hexleaf.functions.expressions import derive, literal, named, one_of
 from hexleaf.functions.numbers import median, settled
+from hexleaf.operators.grid import SIDES
+from hexleaf.operators.joins import bounded_tasks
 from hexleaf.operators.ordering import OVERALL, Quantile, summarise, summarise_many, with_overall, with_rank
 from hexleaf.operators.star import land_cells
 from hexleaf.scratch import checkpointed
@@ -99,18 +101,19 @@ def label_changes(
     composite: DataFrame, regions: DataFrame, neighbours: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The change table without its ranks, which most analyses do not need. It is computed once."""
-    deltas = checkpointed(year_over_year(composite, settings))
-    in_context = deltas.join(neighbour_context(deltas, neighbours), "cell_idx", "left")
-    labelled = in_context.join(regions, "cell_idx").selectExpr(
-        "cell_idx",
-        *(place for place in _PLACES if place in regions.columns),
-        *_yearly_figures(settings),
-        "neighbour_delta_summer",
-        "n_neighbours",
-        "delta_summer - neighbour_delta_summer AS local_excess",
-        f"{change_label(settings)} AS label",
-    )
-    return checkpointed(labelled)
+    with bounded_tasks(regions, SIDES):
+        deltas = checkpointed(year_over_year(composite, settings))
+        in_context = deltas.join(neighbour_context(deltas, neighbours), "cell_idx", "left")
+        labelled = in_context.join(regions, "cell_idx").selectExpr(
+            "cell_idx",
+            *(place for place in _PLACES if place in regions.columns),
+            *_yearly_figures(settings),
+            "neighbour_delta_summer",
+            "n_neighbours",
+            "delta_summer - neighbour_delta_summer AS local_excess",
+            f"{change_label(settings)} AS label",
+        )
+        return checkpointed(labelled)
 
 
 def rank_losses(changes: DataFrame) -> DataFrame:

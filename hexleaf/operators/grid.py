@@ -28,6 +28,7 @@ ZONE = ["tile", "zone_no"]
 _PIXELS_PER_BATCH = 2**20
 # Axial steps from a hexagon to its six neighbours.
 _STEPS = ((1, 0), (0, 1), (-1, 1), (-1, 0), (0, -1), (1, -1))
+SIDES = len(_STEPS)
 # A hexagon's corners, anticlockwise, in half widths east and half edges north of its centre.
 _CORNERS = ((1, -1), (1, 1), (0, 2), (-1, 1), (-1, -1), (0, -2))
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from hexleaf.functions.expressions import named
 from hexleaf.operators.change import IS_LOSS
 from hexleaf.operators.graph import connected_components, nearest_sources
-from hexleaf.operators.grid import cell_neighbours
+from hexleaf.operators.grid import SIDES, cell_neighbours
+from hexleaf.operators.joins import bounded_tasks
 from hexleaf.scratch import checkpointed
 
 REGION_CELLS = 128
@@ -14,8 +15,9 @@ REGION_CELLS = 128
 def loss_patches(changes: DataFrame, cells: DataFrame, region_cells: int = REGION_CELLS) -> DataFrame:
     """Chains of adjacent cells that lost vegetation, each named by its lowest cell."""
     losses = changes.where(IS_LOSS).select("cell_idx", "label", "delta_summer")
-    lost = checkpointed(cells.join(losses, "cell_idx"))
-    patches = connected_components(lost.selectExpr(*_node(region_cells)), _edges(lost))
+    with bounded_tasks(cells, SIDES):
+        lost = checkpointed(cells.join(losses, "cell_idx"))
+        patches = connected_components(lost.selectExpr(*_node(region_cells)), _edges(lost))
     members = lost.join(patches.selectExpr("node AS cell_idx", "component AS patch_id"), "cell_idx")
     return members.groupBy("patch_id", "tile").agg(
         *named(
@@ -33,9 +35,10 @@ def conversion_distance(
 ) -> DataFrame:
     """For each land cell, the steps over land to the nearest converted cell; null if none can be reached."""
     land = cells.join(regions.where("is_land").select("cell_idx"), "cell_idx", "left_semi")
-    labelled = checkpointed(land.join(changes.select("cell_idx", "label"), "cell_idx", "left"))
-    nodes = labelled.selectExpr(*_node(region_cells), "label <=> 'conversion' AS is_source")
-    nearest = nearest_sources(nodes, _edges(labelled))
+    with bounded_tasks(cells, SIDES):
+        labelled = checkpointed(land.join(changes.select("cell_idx", "label"), "cell_idx", "left"))
+        nodes = labelled.selectExpr(*_node(region_cells), "label <=> 'conversion' AS is_source")
+        nearest = nearest_sources(nodes, _edges(labelled))
     return labelled.select("cell_idx", "tile").join(
         nearest.selectExpr("node AS cell_idx", "hops", "source AS nearest_conversion"), "cell_idx"
     )

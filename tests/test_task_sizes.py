@@ -23,6 +23,7 @@ SIZES = (PARTITIONS, "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.ad
 SHUFFLES = {
     "changed_rows_refresh": ["scene_id cell_idx", "cell_idx year"],
     "cell_year_composite": ["cell_idx year"],
+    "conversion_distance": ["cell_idx year", "tile q r", "node"],
 }
 
 
