@@ -24,6 +24,7 @@ SHUFFLES = {
     "changed_rows_refresh": ["scene_id cell_idx", "cell_idx year"],
     "cell_year_composite": ["cell_idx year"],
     "conversion_distance": ["cell_idx year", "tile q r", "node"],
+    "label_confusion": ["cell_idx year", "tile q r"],
 }
 
 
