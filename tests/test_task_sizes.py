@@ -25,6 +25,7 @@ SHUFFLES = {
     "cell_year_composite": ["cell_idx year"],
     "conversion_distance": ["cell_idx year", "tile q r", "node"],
     "label_confusion": ["cell_idx year", "tile q r"],
+    "change_classifier": ["cell_idx year", "tile q r"],
 }
 
 
