@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hexleaf.config import DEFAULTS, Settings
 from hexleaf.operators import series
 from hexleaf.operators.change import IS_LOSS
-from hexleaf.operators.joins import Lookup
+from hexleaf.operators.joins import Lookup, bounded_tasks
 from hexleaf.operators.star import clear_observations_of_loads
 from hexleaf.plans.views import Views
+from hexleaf.scratch import checkpointed
 
 
 def daily_ndvi_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -29,9 +30,10 @@ def loss_onset(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     """When each detected loss began. Only the cells with a loss get a series."""
     views = Views(spark, data_dir, settings)
     lost = Lookup(views.changes.where(IS_LOSS).select("cell_idx"))
-    loads = lost.restrict(views.loads, "cell_idx", salt_by=["scene_id"])
-    points = series.daily_points(clear_observations_of_loads(loads, settings), views.regions)
-    return series.loss_onset(points, views.changes, settings=settings)
+    with bounded_tasks(views.loads):
+        loads = lost.restrict(views.loads, "cell_idx", salt_by=["scene_id"])
+        points = series.daily_points(clear_observations_of_loads(loads, settings), views.regions)
+        return checkpointed(series.loss_onset(points, views.changes, settings=settings))
 
 
 def season_curve_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -26,6 +26,7 @@ SHUFFLES = {
     "conversion_distance": ["cell_idx year", "tile q r", "node"],
     "label_confusion": ["cell_idx year", "tile q r"],
     "change_classifier": ["cell_idx year", "tile q r"],
+    "loss_onset": ["cell_idx year", "tile q r", "cell_idx observed_on"],
 }
 
 
