@@ -27,6 +27,7 @@ SHUFFLES = {
     "label_confusion": ["cell_idx year", "tile q r"],
     "change_classifier": ["cell_idx year", "tile q r"],
     "loss_onset": ["cell_idx year", "tile q r", "cell_idx observed_on"],
+    "loss_patches": ["cell_idx year", "tile q r"],
 }
 
 
