@@ -28,6 +28,7 @@ SHUFFLES = {
     "change_classifier": ["cell_idx year", "tile q r"],
     "loss_onset": ["cell_idx year", "tile q r", "cell_idx observed_on"],
     "loss_patches": ["cell_idx year", "tile q r"],
+    "threshold_calibration": ["cell_idx year", "tile q r"],
 }
 
 
