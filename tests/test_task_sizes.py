@@ -29,6 +29,7 @@ SHUFFLES = {
     "loss_onset": ["cell_idx year", "tile q r", "cell_idx observed_on"],
     "loss_patches": ["cell_idx year", "tile q r"],
     "threshold_calibration": ["cell_idx year", "tile q r"],
+    "vegetation_change": ["cell_idx year", "tile q r"],
 }
 
 
