@@ -30,6 +30,7 @@ SHUFFLES = {
     "loss_patches": ["cell_idx year", "tile q r"],
     "threshold_calibration": ["cell_idx year", "tile q r"],
     "vegetation_change": ["cell_idx year", "tile q r"],
+    "change_summary": ["cell_idx year", "tile q r"],
 }
 
 
