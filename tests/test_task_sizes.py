@@ -31,6 +31,7 @@ SHUFFLES = {
     "threshold_calibration": ["cell_idx year", "tile q r"],
     "vegetation_change": ["cell_idx year", "tile q r"],
     "change_summary": ["cell_idx year", "tile q r"],
+    "silver_merge": ["scene_id cell_idx"],
 }
 
 
