@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from hexleaf.functions.expressions import array_of, derive, derive_fenced, literal, named
 from hexleaf.functions.projection import is_utm, lonlat_to_utm, utm_to_lonlat
 from hexleaf.operators.change import IS_LOSS, LOSS_ORDER
+from hexleaf.operators.joins import bounded_tasks
 from hexleaf.operators.ordering import summarise
 from hexleaf.scratch import checkpointed
 
@@ -93,8 +94,10 @@ def area_loss_report(polygons: DataFrame, changes: DataFrame, cells: DataFrame)
     centres = changes.select("cell_idx", "lon", "lat", "delta_summer", "label").join(
         cells.select("cell_idx", "area_km2"), "cell_idx"
     )
+    with bounded_tasks(cells, len(_SQUARE_SIDES)):
+        inside = checkpointed(derive(points_in_polygons(centres, areas), loss=LOSS_ORDER))
     losses = summarise(
-        checkpointed(derive(points_in_polygons(centres, areas), loss=LOSS_ORDER)),
+        inside,
         ["polygon_id"],
         "delta_summer",
         {"median_delta": 0.5},

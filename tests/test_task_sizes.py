@@ -32,6 +32,7 @@ SHUFFLES = {
     "vegetation_change": ["cell_idx year", "tile q r"],
     "change_summary": ["cell_idx year", "tile q r"],
     "silver_merge": ["scene_id cell_idx"],
+    "area_loss_report": ["cell_idx year", "tile q r", "polygon_id strip"],
 }
 
 
