@@ -9,6 +9,8 @@ from hexleaf.config import DEFAULTS, Settings
 from hexleaf.functions.expressions import array_of, derive, named, one_of
 from hexleaf.functions.numbers import settled
 from hexleaf.operators.change import LABELS, LABEL_INPUTS, change_label
+from hexleaf.operators.joins import bounded_tasks, never_broadcast
+from hexleaf.scratch import checkpointed
 
 # Candidate values, in hundredths, for the four thresholds of `Settings` that began as guesses.
 CANDIDATES = {
@@ -28,9 +30,18 @@ def reviewed_labels(checks: DataFrame) -> DataFrame:
     return cells.agg(*named(reviewed_label="max_by(verdict, struct(checked_at, check_id))"))
 
 
+def with_reviewed_labels(cells: DataFrame, checks: DataFrame, how: str = "inner") -> DataFrame:
+    """Join stored cells to their `reviewed_label`, in tasks of a bounded size. It is computed once.
+
+    Verdicts take so little room in Parquet that Spark would broadcast millions of them to every task.
+    """
+    with bounded_tasks(cells), bounded_tasks(checks):
+        return checkpointed(cells.join(never_broadcast(reviewed_labels(checks)), "cell_idx", how))
+
+
 def label_confusion(changes: DataFrame, checks: DataFrame) -> DataFrame:
     """The cells for every pair of a rule label and a verdict, with their share of either."""
-    checked = changes.selectExpr("cell_idx", "label AS rule_label").join(reviewed_labels(checks), "cell_idx")
+    checked = with_reviewed_labels(changes.selectExpr("cell_idx", "label AS rule_label"), checks)
     pair = ["rule_label", "reviewed_label"]
     labels = f"explode({array_of(LABELS)})"
     rule_labels = changes.sparkSession.sql(f"SELECT {labels} AS rule_label")

@@ -6,9 +6,11 @@ from contextlib import contextmanager
 
 import pytest
 
+from hexleaf.config import DEFAULTS
 from hexleaf.jobs import compaction, silver
-from hexleaf.operators import joins
+from hexleaf.operators import calibration, change, joins
 from hexleaf.plans import QUERIES, statements
+from hexleaf.plans.views import Views
 from hexleaf.session import setting
 from hexleaf.sources.inputs import Inputs
 from tests.builders import at, cell, deliver, load, tuples
@@ -57,6 +59,16 @@ def clearing_dir(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def changes(spark, clearing_dir):
+    return Views(spark, clearing_dir, DEFAULTS).changes
+
+
+@pytest.fixture(scope="module")
+def checks(spark, clearing_dir):
+    return Inputs(spark, clearing_dir).read("spot_checks")
+
+
 @contextmanager
 def crowded_plans(spark) -> Iterator[list[str]]:
     """`executed_plans` in a session whose tasks are too few for the rows."""
@@ -71,6 +83,10 @@ def fewest_pieces(plans: list[str], keys: str) -> int:
     return min(map(int, re.findall(rf"hashpartitioning\({columns}(\d+)\), ENSURE_REQUIREMENTS", "\n".join(plans))))
 
 
+def broadcasts_cells(plans: list[str]) -> bool:
+    return bool(re.search(r"\) BroadcastExchange\nInput .*cell_idx#", "\n".join(plans)))
+
+
 def test_overlapping_blocks_get_the_most_tasks_wanted_and_restore_the_session(spark):
     def sizes() -> list[str | None]:
         return [spark.conf.get(name, None) for name in SIZES]
@@ -104,3 +120,10 @@ def test_a_compaction_sizes_the_shuffles_of_its_report_by_the_cells(spark, lake,
         report = tuples(compaction.compact(lake.silver), "n_rows", "n_cells", "valid_pixels", "max_files_per_cell")
     assert fewest_pieces(plans, "year_month bucket") > SESSION_TASKS
     assert report == [(36, 9, 720, 1)] * 2
+
+
+def test_a_confusion_matrix_meets_its_verdicts_in_bounded_tasks(spark, changes, checks, clearing_dir):
+    with crowded_plans(spark) as plans:
+        found = calibration.label_confusion(changes, checks).toArrow()
+    assert not broadcasts_cells(plans) and fewest_pieces(plans, "cell_idx") > SESSION_TASKS
+    assert_same_rows(found, run_sql(statements.load()["label_confusion"], clearing_dir))
