@@ -11,7 +11,7 @@ from hexleaf.functions.expressions import array_of, derive, literal, named, one_
 from hexleaf.functions.numbers import settled
 from hexleaf.functions.spectral import CLEAR_CLASSES, CLOUD_CLASSES, is_observed
 from hexleaf.operators.blocks import align_bands, band_values, present_positions
-from hexleaf.operators.calibration import reviewed_labels
+from hexleaf.operators.calibration import with_reviewed_labels
 from hexleaf.operators.change import LABELS, LABEL_INPUTS
 from hexleaf.operators.joins import Lookup
 from hexleaf.scratch import checkpointed
@@ -24,15 +24,18 @@ _IS_CLOUD = one_of("scl", CLOUD_CLASSES)
 
 def change_examples(changes: DataFrame, checks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every cell with its features, its verdict if it has one, and its subset. Every fifth cell is held out."""
-    examples = changes.join(reviewed_labels(checks), "cell_idx", "left").selectExpr(
+    features = _change_features(settings)
+    cells = changes.selectExpr(
+        "cell_idx", "label AS rule_label", *(f"coalesce({settled(figure)}, 0) AS {figure}" for figure in features)
+    )
+    return with_reviewed_labels(cells, checks, "left").selectExpr(
         "cell_idx",
-        "label AS rule_label",
+        "rule_label",
         "reviewed_label",
         """CASE WHEN reviewed_label IS NULL THEN 'unlabelled'
                 WHEN cell_idx % 5 = 0 THEN 'test' ELSE 'train' END AS subset""",
-        *(f"coalesce({settled(figure)}, 0) AS {figure}" for figure in _change_features(settings)),
+        *features,
     )
-    return checkpointed(examples)
 
 
 def fit_change_model(examples: DataFrame, settings: Settings = DEFAULTS) -> PipelineModel | None:

@@ -8,7 +8,7 @@ import pytest
 
 from hexleaf.config import DEFAULTS
 from hexleaf.jobs import compaction, silver
-from hexleaf.operators import calibration, change, joins
+from hexleaf.operators import calibration, change, classifiers, joins
 from hexleaf.plans import QUERIES, statements
 from hexleaf.plans.views import Views
 from hexleaf.session import setting
@@ -127,3 +127,12 @@ def test_a_confusion_matrix_meets_its_verdicts_in_bounded_tasks(spark, changes,
         found = calibration.label_confusion(changes, checks).toArrow()
     assert not broadcasts_cells(plans) and fewest_pieces(plans, "cell_idx") > SESSION_TASKS
     assert_same_rows(found, run_sql(statements.load()["label_confusion"], clearing_dir))
+
+
+def test_training_examples_meet_their_verdicts_in_bounded_tasks(spark, changes, checks):
+    with crowded_plans(spark) as plans:
+        examples = classifiers.change_examples(changes, checks.where("cell_idx IN (0, 3)"))
+    assert not broadcasts_cells(plans) and fewest_pieces(plans, "cell_idx") > SESSION_TASKS
+    checked = {0: ("conversion", "test"), 3: ("stable", "train")}
+    expected = [(n, *checked.get(n, (None, "unlabelled"))) for n in range(9)]
+    assert tuples(examples, "cell_idx", "reviewed_label", "subset") == expected
