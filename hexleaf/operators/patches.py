@@ -15,19 +15,18 @@ REGION_CELLS = 128
 def loss_patches(changes: DataFrame, cells: DataFrame, region_cells: int = REGION_CELLS) -> DataFrame:
     """Chains of adjacent cells that lost vegetation, each named by its lowest cell."""
     losses = changes.where(IS_LOSS).select("cell_idx", "label", "delta_summer")
+    figures = named(
+        n_cells="count(*)",
+        n_conversion="count_if(label = 'conversion')",
+        area_km2="sum(area_km2)",
+        mean_delta="avg(delta_summer)",
+        min_delta="min(delta_summer)",
+    )
     with bounded_tasks(cells, SIDES):
-        lost = checkpointed(cells.join(losses, "cell_idx"))
+        lost = checkpointed(cells.select("cell_idx", "tile", "hex_q", "hex_r", "area_km2").join(losses, "cell_idx"))
         patches = connected_components(lost.selectExpr(*_node(region_cells)), _edges(lost))
-    members = lost.join(patches.selectExpr("node AS cell_idx", "component AS patch_id"), "cell_idx")
-    return members.groupBy("patch_id", "tile").agg(
-        *named(
-            n_cells="count(*)",
-            n_conversion="count_if(label = 'conversion')",
-            area_km2="sum(area_km2)",
-            mean_delta="avg(delta_summer)",
-            min_delta="min(delta_summer)",
-        )
-    )
+        members = lost.join(patches.selectExpr("node AS cell_idx", "component AS patch_id"), "cell_idx")
+        return checkpointed(members.groupBy("patch_id", "tile").agg(*figures))
 
 
 def conversion_distance(

@@ -8,14 +8,14 @@ import pytest
 
 from hexleaf.config import DEFAULTS
 from hexleaf.jobs import compaction, silver
-from hexleaf.operators import calibration, change, classifiers, joins
+from hexleaf.operators import calibration, change, classifiers, joins, patches
 from hexleaf.plans import QUERIES, statements
 from hexleaf.plans.views import Views
 from hexleaf.session import setting
 from hexleaf.sources.inputs import Inputs
 from tests.builders import at, cell, deliver, load, tuples
 from tests.comparison import assert_same_rows, run_sql
-from tests.execution import executed_plans
+from tests.execution import executed_plans, shuffled_columns
 
 SESSION_TASKS = 2
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -136,3 +136,12 @@ def test_training_examples_meet_their_verdicts_in_bounded_tasks(spark, changes,
     checked = {0: ("conversion", "test"), 3: ("stable", "train")}
     expected = [(n, *checked.get(n, (None, "unlabelled"))) for n in range(9)]
     assert tuples(examples, "cell_idx", "reviewed_label", "subset") == expected
+
+
+def test_patches_are_measured_in_bounded_tasks_from_the_columns_that_they_need(spark, changes, clearing_dir):
+    cells = Inputs(spark, clearing_dir).read("grid_cells")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1), crowded_plans(spark) as plans:
+        found = tuples(patches.loss_patches(changes, cells), "patch_id", "tile", "n_cells", "mean_delta", "min_delta")
+    assert fewest_pieces(plans, "patch_id tile") > SESSION_TASKS
+    assert not {"lat", "lon", "water_pct"} & set(shuffled_columns("\n".join(plans)))
+    assert found == [(0, "T", 3, -0.625, -0.625)]
