@@ -79,7 +79,7 @@ def calibrate_thresholds(
         change_label(settings, **{name: regional if name == "neighbour_max" else local for name in candidates})
         for local, regional in extremes
     ]
-    checked = changes.join(reviewed_labels(checks), "cell_idx")
+    checked = with_reviewed_labels(changes.select("cell_idx", *LABEL_INPUTS, peak), checks)
     kinds = checked.groupBy(
         "reviewed_label", *named(sides=f"array({', '.join(sides)})", labels=f"array({', '.join(labels)})")
     ).agg(*named(n_cells="count(*)", example=f"first(struct({', '.join([*LABEL_INPUTS, peak])}))"))

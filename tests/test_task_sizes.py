@@ -145,3 +145,10 @@ def test_patches_are_measured_in_bounded_tasks_from_the_columns_that_they_need(s
     assert fewest_pieces(plans, "patch_id tile") > SESSION_TASKS
     assert not {"lat", "lon", "water_pct"} & set(shuffled_columns("\n".join(plans)))
     assert found == [(0, "T", 3, -0.625, -0.625)]
+
+
+def test_a_calibration_meets_its_verdicts_in_bounded_tasks(spark, changes, checks, clearing_dir):
+    with crowded_plans(spark) as plans:
+        found = calibration.calibrate_thresholds(changes, checks).toArrow()
+    assert not broadcasts_cells(plans) and fewest_pieces(plans, "cell_idx") > SESSION_TASKS
+    assert_same_rows(found, run_sql(statements.load()["threshold_calibration"], clearing_dir))
