@@ -175,7 +175,9 @@ def update_composites(lake: Lake) -> DataFrame:
 
 
 def store_change(lake: Lake, changes: DataFrame, note: dict | None = None) -> DataFrame:
-    return lake.model("vegetation_change").replace(change.rank_losses(changes), note=note)
+    # A task sorts its cells and as many ranks.
+    with bounded_tasks(changes, copies=2):
+        return lake.model("vegetation_change").replace(change.rank_losses(changes), note=note)
 
 
 def store_stage_runs(lake: Lake, log_lines: DataFrame, months: list[str] | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 import pytest
 
 from hexleaf.config import DEFAULTS
-from hexleaf.jobs import compaction, silver
+from hexleaf.jobs import compaction, silver, warehouse
 from hexleaf.operators import calibration, change, classifiers, joins, patches
 from hexleaf.plans import QUERIES, statements
 from hexleaf.plans.views import Views
@@ -152,3 +152,10 @@ def test_a_calibration_meets_its_verdicts_in_bounded_tasks(spark, changes, check
         found = calibration.calibrate_thresholds(changes, checks).toArrow()
     assert not broadcasts_cells(plans) and fewest_pieces(plans, "cell_idx") > SESSION_TASKS
     assert_same_rows(found, run_sql(statements.load()["threshold_calibration"], clearing_dir))
+
+
+def test_losses_are_ranked_and_stored_in_bounded_tasks(spark, lake, changes):
+    with crowded_plans(spark) as plans:
+        stored = warehouse.store_change(lake, changes)
+    assert fewest_pieces(plans, "value") > SESSION_TASKS
+    assert tuples(stored, "cell_idx", "loss_rank") == [(n, 1 if n < 3 else 4) for n in range(9)]
