@@ -143,9 +143,9 @@ def change_summary(changes: DataFrame) -> DataFrame:
     """The typical and the bad change, and the cells with each label, per tile and overall as tile '*'."""
     counts = {f"n_{label}": f"count_if(label = '{label}')" for label in LABELS}
     quantiles = {"median_delta": 0.5, "p10_delta": 0.1}
-    tiles = summarise(
-        with_overall(changes, "tile"), ["tile"], "delta_summer", quantiles, n_cells="count(*)", **counts
-    )
+    twice = with_overall(changes, "tile")
+    with bounded_tasks(changes, copies=2):
+        tiles = checkpointed(summarise(twice, ["tile"], "delta_summer", quantiles, n_cells="count(*)", **counts))
     always = changes.sparkSession.sql(f"SELECT '{OVERALL}' AS tile")
     complete = tiles.join(always, "tile", "full").fillna(0, ["n_cells", *counts])
     return complete.selectExpr("tile", "n_cells", *quantiles, *counts)

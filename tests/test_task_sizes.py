@@ -159,3 +159,10 @@ def test_losses_are_ranked_and_stored_in_bounded_tasks(spark, lake, changes):
         stored = warehouse.store_change(lake, changes)
     assert fewest_pieces(plans, "value") > SESSION_TASKS
     assert tuples(stored, "cell_idx", "loss_rank") == [(n, 1 if n < 3 else 4) for n in range(9)]
+
+
+def test_the_quantiles_of_a_summary_are_sorted_in_bounded_tasks(spark, changes, clearing_dir):
+    with crowded_plans(spark) as plans:
+        found = change.change_summary(changes).toArrow()
+    assert fewest_pieces(plans, "tile value") > SESSION_TASKS
+    assert_same_rows(found, run_sql(statements.load()["change_summary"], clearing_dir))
